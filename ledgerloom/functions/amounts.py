@@ -37,17 +37,18 @@ def scaled(amount: str, decimals: str | int = DEFAULT_DECIMALS) -> str:
 
 
 def _wide(high: str, low: str) -> str:
-    return f"named_struct('high', {raw(high)}, 'low', {raw(low)})"
+    return f"named_struct('high', {raw(f'nvl({high}, 0)')}, 'low', {raw(f'nvl({low}, 0)')})"
 
 
 def _split(amount: str) -> tuple[str, str]:
-    # Most amounts are below the base; the test spares them two slow decimal divisions.
+    # Most amounts are below the base; the test spares them two slow divisions and an addition.
     is_large = f"({amount} >= {_BASE} OR {amount} <= -{_BASE})"
-    return f"IF({is_large}, {amount} div {_BASE}, 0)", f"IF({is_large}, {amount} % {_BASE}, {amount})"
+    high = f"IF({is_large}, {amount} div {_BASE}, NULL)"
+    return high, f"IF({is_large}, {amount} % {_BASE}, {amount})"
 
 
 def _sum_parts(high: str, low: str, window: str) -> str:
-    return _wide(*(f"coalesce(sum({raw(part)}) {window}, 0)" for part in (high, low)))
+    return _wide(f"sum({raw(high)}) {window}", f"sum({raw(low)}) {window}")
 
 
 def _quotient(number: str, divisor: str | int) -> str:
@@ -73,7 +74,7 @@ def wide_sum(amount: str, window: str = "") -> str:
 
 def wide_total(wide: str, window: str = "") -> str:
     """Aggregate wide sums further, over a group or a window."""
-    return _sum_parts(f"{wide}.high", f"{wide}.low", window)
+    return _sum_parts(f"IF({wide}.high = 0, NULL, {wide}.high)", f"{wide}.low", window)
 
 
 def _combine(left: str, operator: str, right: str) -> str:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 Value = str | int | float | bool | date | datetime | None
 
+# The window frame of all rows before the current one.
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def named(**definitions: str) -> list[Column]:
     """Aliased columns for ``select``, ``groupBy`` and ``agg``."""
@@ -63,8 +66,18 @@ def tier(
     return f"CASE {branches} WHEN {value} IS NOT NULL THEN {literal(below)} END"
 
 
+def sort_friendly[Key](keys: Sequence[Key]) -> list[Key]:
+    """The keys of a group, with the chain moved out of first place.
+
+    Spark sorts by a short prefix of the first key, and compares whole rows only where that ties.
+    """
+    if len(keys) > 1 and keys[0] == "blockchain":
+        return [keys[1], keys[0], *keys[2:]]
+    return list(keys)
+
+
 def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """A window clause. With an order and no frame it runs through the current row and its ties."""
-    partitioning = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    partitioning = f"PARTITION BY {', '.join(sort_friendly(keys))}" if keys else ""
     ordering = f"ORDER BY {', '.join(order)}" if order else ""
     return f"OVER ({partitioning} {ordering} {frame})"

@@ -1,46 +1,61 @@
 """Joins along a transaction's call tree.
 
-A trace lies beneath a call if the call's ``trace_address`` is a prefix of its own. Listing each
-trace's prefixes makes that an equi-join, whose size is the number of traces times their depth.
+A trace lies beneath a call if the call's ``trace_address`` is a prefix of its own. Calls and traces
+are shuffled once, by transaction, and never paired. Of calls that share a path, the first counts.
 """
 
 from pyspark.sql import DataFrame
 
 from ledgerloom.chains import TRACE_KEY, TX_KEY
-from ledgerloom.functions.expressions import named
-from ledgerloom.operators.lookups import lookup
-from ledgerloom.operators.reshape import first_per_key, last_per_key
+from ledgerloom.functions.expressions import EARLIER_ROWS, exprs, over, struct_of
+from ledgerloom.operators.reshape import last_per_key
 
+# In the order of paths, a call is followed by everything beneath it, up to this bound.
+_SUBTREE_END = f"array_append(trace_address, {2**63 - 1})"
 
-def _with_enclosing_calls(traces: DataFrame, calls: DataFrame, **columns: str) -> DataFrame:
-    """One row per trace and enclosing path. Of calls that share a path, the first stands for it."""
-    paths = first_per_key(
-        calls.select(*TX_KEY, *named(_path="trace_address", _call="trace_index", **columns)),
-        [*TX_KEY, "_path"],
-        ["_call"],
-    )
-    return lookup(
-        traces.selectExpr("*", "explode(sequence(0, size(trace_address))) AS _depth"),
-        paths,
-        [*TX_KEY, ("slice(trace_address, 1, _depth)", "_path")],
-        "inner",
-        **{name: name for name in columns},
+
+def _merge(traces: DataFrame, calls: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Traces and calls in one table. A call has ``_call``, which is greater the more it spans."""
+    details = struct_of(*(f"{sql} AS `{name}`" for name, sql in columns.items()))
+    call = f"struct({_SUBTREE_END} AS reach, -trace_index AS seniority, {details} AS details)"
+    return traces.unionByName(
+        calls.selectExpr(*TX_KEY, "trace_address", f"{call} AS _call"), allowMissingColumns=True
     )
 
 
 def under_deepest_call(traces: DataFrame, calls: DataFrame, **columns: str) -> DataFrame:
-    """The traces at or beneath one of ``calls``, with ``columns`` from the nearest such call."""
-    enclosed = _with_enclosing_calls(traces, calls, **columns)
-    return last_per_key(enclosed, TRACE_KEY, ["_depth"]).drop("_depth")
+    """The traces at or beneath one of ``calls``, with ``columns`` from the nearest such call.
+
+    A trace is listed under each prefix of its path, where it meets the call that has that path.
+    """
+    depths = "sequence(IF(_call IS NULL, 0, size(trace_address)), size(trace_address))"
+    return (
+        _merge(traces, calls, columns)
+        .withColumns(exprs(_calls=f"count(_call) {over(TX_KEY)}"))
+        .where("_calls > 0")
+        .withColumns(exprs(_depth=f"explode({depths})"))
+        .withColumns(exprs(_above=f"max(_call) {over([*TX_KEY, 'slice(trace_address, 1, _depth)'])}"))
+        .where("_call IS NULL AND _above IS NOT NULL")
+        .transform(last_per_key, TRACE_KEY, ["_depth"])
+        .selectExpr(*traces.columns, "_above.details.*")
+    )
 
 
 def under_outermost_call(traces: DataFrame, calls: DataFrame, **columns: str) -> DataFrame:
     """The traces at or beneath one of ``calls``, with ``columns`` from the one nearest the root."""
-    enclosed = _with_enclosing_calls(traces, calls, **columns)
-    return first_per_key(enclosed, TRACE_KEY, ["_depth"]).drop("_depth")
+    return (
+        _merge(traces, calls, columns)
+        .withColumns(exprs(_above=f"max(_call) {over(TX_KEY, ['trace_address'])}"))
+        .where("_call IS NULL AND trace_address < _above.reach")
+        .selectExpr(*traces.columns, "_above.details.*")
+    )
 
 
 def outermost_calls(calls: DataFrame) -> DataFrame:
     """The calls that lie beneath none of the others."""
-    topped = under_outermost_call(calls, calls, _top="trace_index")
-    return topped.where("_top = trace_index").drop("_top")
+    earlier = over(TX_KEY, ["trace_address", "trace_index"], EARLIER_ROWS)
+    return (
+        calls.withColumns(exprs(_covered=f"max({_SUBTREE_END}) {earlier}"))
+        .where("_covered IS NULL OR _covered < trace_address")
+        .drop("_covered")
+    )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.expressions import sort_friendly
+
 # A column name that both sides share, or a pair of expressions: one for each side.
 JoinKey = str | tuple[str, str]
 
@@ -19,9 +21,9 @@ def lookup(
     come straight from a shuffle, which a table that was just grouped by the join key doesn't. The
     keys are therefore restated as new expressions, and the table gets a shuffle of its own.
     """
-    pairs = {f"_key{i}": (key, key) if isinstance(key, str) else key for i, key in enumerate(on)}
+    pairs = {f"_key{i}": _sides(key) for i, key in enumerate(sort_friendly(on))}
     keyed = table.selectExpr(
-        *(f"IF({theirs} IS NULL, NULL, {theirs}) AS {key}" for key, (_, theirs) in pairs.items()),
+        *(f"greatest({theirs}, {theirs}) AS {key}" for key, (_, theirs) in pairs.items()),
         *(f"{sql} AS `{name}`" for name, sql in columns.items()),
     )
     condition = " AND ".join(f"({ours}) = {key}" for key, (ours, _) in pairs.items())
@@ -43,5 +45,9 @@ def not_in(rows: DataFrame, table: DataFrame, on: Sequence[JoinKey]) -> DataFram
     return lookup(rows, _distinct_keys(table, on), on, "left_anti")
 
 
+def _sides(key: JoinKey) -> tuple[str, str]:
+    return (key, key) if isinstance(key, str) else key
+
+
 def _distinct_keys(table: DataFrame, on: Sequence[JoinKey]) -> DataFrame:
-    return table.selectExpr(*(key if isinstance(key, str) else key[1] for key in on)).distinct()
+    return table.selectExpr(*(_sides(key)[1] for key in on)).distinct()

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.expressions import named, struct_of
+from ledgerloom.functions.expressions import named, sort_friendly, struct_of
 
 
 def first_per_key(
@@ -33,7 +33,7 @@ def _pick(
 ) -> DataFrame:
     others = struct_of(*(name for name in rows.columns if name not in keys))
     return (
-        rows.groupBy(*keys)
+        rows.groupBy(*sort_friendly(keys))
         .agg(*named(_row=f"{function}({others}, {struct_of(*order)})", **aggregates))
         .selectExpr(*keys, "_row.*", *aggregates)
     )

@@ -11,12 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.amounts import wide_add, wide_total
-from ledgerloom.functions.expressions import exprs, named, over, struct_of
+from ledgerloom.functions.expressions import EARLIER_ROWS, exprs, named, over, struct_of
 
 BLOCKS_PER_SLICE = 1024
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
 
 def block_slice(block: str) -> str:
     """A chain caps the size of its blocks, so a run of blocks holds a bounded number of rows."""
@@ -107,11 +105,11 @@ def scan(
     values, inside, summaries, outside, results = {}, {}, {}, {}, {}
     for name, running in outputs.items():
         value, own, others = f"_value_{name}", f"_inside_{name}", f"_outside_{name}"
-        frame = "" if running.includes_row else _EARLIER_ROWS
+        frame = "" if running.includes_row else EARLIER_ROWS
         values[value] = running.value
         inside[own] = fold(running, value, slice_keys, order, frame)
         summaries[value] = running.fold(value, "")
-        outside[others] = fold(running, value, keys, ["_slice"], _EARLIER_ROWS)
+        outside[others] = fold(running, value, keys, ["_slice"], EARLIER_ROWS)
         results[name] = running.combine(own, others)
 
     placed = rows.withColumns(exprs(_slice=slice_by, _place=struct_of(*order)))
@@ -128,28 +126,21 @@ def scan(
 
 
 def as_of_join(
-    rows: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slice_by: str = BLOCK_SLICE,
-    inclusive: bool = False,
-    **columns: str,
+    rows: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: str
 ) -> DataFrame:
-    """Add ``columns`` from the key's last change before each row, or null if there is none.
+    """Add ``columns`` from the key's last change strictly before each row, or nulls without one.
 
-    Both sides have the ``keys`` and ``order`` columns. With ``inclusive``, a change that ties with
-    the row counts too. The sides are merged into one history, so no pairs are formed.
+    Both sides have the ``keys`` and an ``order`` that starts with the block number. They are merged
+    into one history, so no pairs are formed.
     """
     payload = struct_of(*(f"{sql} AS `{name}`" for name, sql in columns.items()))
-    history = rows.selectExpr("*", "0 AS _turn").unionByName(
-        changes.selectExpr(*keys, *order, f"{-1 if inclusive else 1} AS _turn", f"{payload} AS _new"),
-        allowMissingColumns=True,
+    history = rows.unionByName(
+        changes.selectExpr(*keys, *order, f"{payload} AS _change"), allowMissingColumns=True
     )
     return (
-        scan(history, keys, [*order, "_turn"], slice_by, _match=last_known("_new"))
-        .where("_turn = 0")
-        .selectExpr("* EXCEPT (_turn, _new, _match)", "_match.*")
+        scan(history, keys, [*order, "_change IS NOT NULL"], _match=last_known("_change"))
+        .where("_change IS NULL")
+        .selectExpr(*rows.columns, "_match.*")
     )
 
 

@@ -98,7 +98,8 @@ def treasury_ledger(spark: SparkSession, source_dir: str, **options) -> DataFram
     """Post treasury transfers to accounts, with running holdings, book value and revaluation."""
     run = Run(spark, source_dir, **options)
     inputs = run.history(TREASURY_LEDGER)
-    postings = post_transfers(load_transfers(inputs), load_registry(inputs))
+    registry = load_registry(inputs)
+    postings = post_transfers(load_transfers(inputs, of_category(registry, "treasury")), registry)
     ledger = run.replace(TREASURY_LEDGER, mark_to_market(postings))
     run.stored(REVALUATIONS).replace(revaluation_postings(ledger))
     return ledger

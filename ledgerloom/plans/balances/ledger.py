@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.chains import ZERO_ADDRESS
-from ledgerloom.functions.amounts import WIDE, narrow, negate, scaled, wide_sum, wide_total
+from ledgerloom.functions.amounts import WIDE, narrow, negate, scaled, wide_total, widen
 from ledgerloom.functions.expressions import exprs, literal, named, over
 from ledgerloom.functions.times import day_of, hour_of
 from ledgerloom.operators.calendars import expand_days, with_last_day
@@ -68,53 +68,48 @@ IS_OVERDRAWN = "balance < -0.001D"
 PRICE_DELAY = timedelta(minutes=10)
 
 
-def hourly_changes(token_events: DataFrame) -> DataFrame:
-    """Each account's wide net ``change`` per hour.
-
-    However busy an account is, this leaves it one row per hour, which bounds the windows below.
-    """
+def double_entries(token_events: DataFrame) -> DataFrame:
+    """A wide ``change`` for each wallet that an event credits or debits."""
     entries = unfold(
-        erc20_moves(token_events, BALANCE_EVENTS).where("amount_raw IS NOT NULL"),
+        erc20_moves(token_events, BALANCE_EVENTS).drop("event_name", "block_number").distinct(),
         {"wallet_address": "to_address", "gain": "amount_raw"},
         {"wallet_address": "from_address", "gain": negate("amount_raw")},
-    )
-    return (
-        entries.where(f"wallet_address != {literal(ZERO_ADDRESS)}")
-        .withColumns(exprs(token_address="contract_address", block_hour=hour_of("block_time")))
-        .groupBy(*HOURLY_CHANGES.key)
-        .agg(*named(change=wide_sum("gain")))
+    ).where(f"gain IS NOT NULL AND wallet_address != {literal(ZERO_ADDRESS)}")
+    return entries.withColumnRenamed("contract_address", "token_address").withColumns(
+        exprs(block_hour=hour_of("block_time"), change=widen("gain"))
     )
 
 
-def _accumulate(changes: DataFrame, period: str) -> DataFrame:
-    return changes.withColumns(
-        exprs(
-            total=wide_total("change", over(ACCOUNT_KEY, [period])),
-            recency_index=f"row_number() {over(ACCOUNT_KEY, [f'{period} DESC'])}",
-        )
-    )
+def hourly_changes(token_events: DataFrame) -> DataFrame:
+    """However busy an account is, it gets one row per hour, which bounds the windows over it."""
+    hours = double_entries(token_events).groupBy(*HOURLY_CHANGES.key)
+    return hours.agg(*named(change=wide_total("change")))
 
 
-def _in_token_units(totals: DataFrame, tokens: DataFrame) -> DataFrame:
+def _running_balances(changes: DataFrame, tokens: DataFrame, period: str) -> DataFrame:
     return (
-        with_token(totals, tokens, "token_address", symbol="symbol", decimals="decimals")
+        changes.withColumns(exprs(total=wide_total("change", over(ACCOUNT_KEY, [period]))))
+        .transform(with_token, tokens, "token_address", symbol="symbol", decimals="decimals")
         .withColumns(exprs(balance_raw=narrow("total"), balance=scaled("balance_raw", "decimals")))
-        .drop("total", "decimals")
+        .drop("change", "total", "decimals")
     )
 
 
 def hourly_balances(changes: DataFrame, tokens: DataFrame) -> DataFrame:
-    balances = _in_token_units(_accumulate(changes, "block_hour"), tokens)
-    return balances.withColumns(exprs(change_raw=narrow("change")))
+    recency = f"row_number() {over(ACCOUNT_KEY, ['block_hour DESC'])}"
+    numbered = changes.withColumns(exprs(change_raw=narrow("change"), recency_index=recency))
+    return _running_balances(numbered, tokens, "block_hour")
 
 
 def day_end_balances(changes: DataFrame, tokens: DataFrame, through: date) -> DataFrame:
     """Each account's balance after every day with a change, and the ``last_day`` it holds for."""
-    daily = changes.groupBy(*ACCOUNT_KEY, *named(block_date=day_of("block_hour"))).agg(
-        *named(change=wide_total("change"), last_change_hour="max(block_hour)")
+    return (
+        changes.groupBy(*ACCOUNT_KEY, *named(block_date=day_of("block_hour")))
+        .agg(*named(change=wide_total("change"), last_change_hour="max(block_hour)"))
+        .withColumns(exprs(is_latest=f"lead(false, 1, true) {over(ACCOUNT_KEY, ['block_date'])}"))
+        .transform(with_last_day, ACCOUNT_KEY, through)
+        .transform(_running_balances, tokens, "block_date")
     )
-    totals = with_last_day(_accumulate(daily, "block_date"), ACCOUNT_KEY, through)
-    return _in_token_units(totals.drop("change"), tokens)
 
 
 def overdrawn_tokens(day_ends: DataFrame) -> DataFrame:
@@ -148,14 +143,14 @@ def priced_grid(day_ends: DataFrame, prices: DataFrame) -> DataFrame:
 def priced_latest(day_ends: DataFrame, prices: DataFrame, run_time: datetime) -> DataFrame:
     minute = literal((run_time - PRICE_DELAY).replace(second=0, microsecond=0))
     return (
-        day_ends.where("recency_index = 1")
+        day_ends.where("is_latest")
         .transform(with_price, prices.where(f"price_minute = {minute}"), "token_address", at=minute)
         .withColumns(exprs(balance_usd="balance * price_usd"))
     )
 
 
 def load_day_end_balances(inputs: Inputs) -> DataFrame:
-    changes = inputs.shared(HOURLY_CHANGES, lambda: hourly_changes(inputs["token_events"]))
+    changes = inputs.shared(HOURLY_CHANGES, lambda: double_entries(inputs["token_events"]))
     return day_end_balances(changes, load_tokens(inputs), inputs.run.run_date)
 
 

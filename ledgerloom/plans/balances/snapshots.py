@@ -131,7 +131,7 @@ def refresh_subset_balances(
     run: Run, wallets: Sequence[str] | None = None, tokens: Sequence[str] | None = None
 ) -> None:
     """Rewrite the days of one run's window, starting from each holding's state before it."""
-    inputs = run.recent(SUBSET_BALANCES)
+    inputs = run.recent(SUBSET_BALANCES, days=1)
     first_day = inputs.since and inputs.since.date()
     tomorrow = datetime.combine(run.run_date + timedelta(days=1), time.min)
     readings = _watched_readings(inputs.history, wallets, tokens)

@@ -19,6 +19,7 @@ WITH sources AS (
     LEFT JOIN address_registry d ON d.blockchain = c.blockchain AND d.address = deployer
 )
 SELECT * REPLACE (array_to_string(
-    [upper(w[1]) || lower(w[2:]) FOR w IN string_split(replace(contract_project, '_', ' '), ' ')],
+    [upper(replace(w[1], 'ß', 'ss')) || lower(w[2:])
+        FOR w IN string_split(replace(contract_project, '_', ' '), ' ')],
     ' ') AS contract_project)
 FROM sources

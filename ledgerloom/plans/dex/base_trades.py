@@ -61,7 +61,7 @@ def normalise_swaps(swaps: DataFrame, pools: DataFrame, transactions: DataFrame)
     Version 2 reports what went in and what came out. Version 3 reports one signed amount per token,
     negative for the one that left the pool.
     """
-    trades = (
+    return (
         _swaps_in_pools(swaps, pools)
         .where(f"{_PROBLEM} IS NULL")
         .selectExpr(
@@ -89,9 +89,9 @@ def normalise_swaps(swaps: DataFrame, pools: DataFrame, transactions: DataFrame)
                 maker="IF(is_v2, pool_address, NULL)",
             ),
         )
+        .transform(with_transaction, transactions, tx_from="from_address", tx_to="to_address")
         .distinct()
     )
-    return with_transaction(trades, transactions, tx_from="from_address", tx_to="to_address")
 
 
 def swaps_left_out(swaps: DataFrame, pools: DataFrame, trades: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ opposite lane, where it can close one. A few windows over the lanes answer every
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.chains import BLOCK_KEY, EVENT_KEY
-from ledgerloom.functions.expressions import exprs, named, over
+from ledgerloom.functions.expressions import EARLIER_ROWS, exprs, named, over
 from ledgerloom.operators.reshape import unfold
 from ledgerloom.plans.dex.trades import load_trades
 from ledgerloom.run import Run
@@ -113,7 +113,7 @@ def find_sandwiched(trades: DataFrame) -> DataFrame:
     bracket = """IF((is_front OR is_back) AND last_back > evt_index + 1L,
         struct(last_back AS reach, tx_from AS sender), NULL)"""
     so_far = over(_LANE, ["evt_index"])
-    earlier = over(_LANE, ["evt_index"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    earlier = over(_LANE, ["evt_index"], EARLIER_ROWS)
     overlap = "IF(bracket.sender != rival.sender, least(bracket.reach, rival.reach), NULL)"
     return (
         _in_lanes(flag_attacks(trades))

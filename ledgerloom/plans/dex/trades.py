@@ -4,15 +4,18 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.chains import EVENT_KEY
+from ledgerloom.chains import EVENT_KEY, TX_KEY
 from ledgerloom.functions.amounts import scaled
 from ledgerloom.functions.expressions import exprs, literal
 from ledgerloom.functions.times import month_of
+from ledgerloom.operators.lookups import only_in
 from ledgerloom.operators.reshape import unfold
-from ledgerloom.plans.dex.base_trades import load_base_trades
-from ledgerloom.plans.prices.valuation import load_prices, with_price
+from ledgerloom.plans.dex.base_trades import load_base_trades, normalise_swaps
+from ledgerloom.plans.dex.pools import load_pools
+from ledgerloom.plans.prices.valuation import load_prices, minute_prices, with_price
 from ledgerloom.plans.registries.tokens import load_tokens, with_token
 from ledgerloom.run import Inputs, Run
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.table import BY_MONTH_CHAIN_PROJECT, Table
 from ledgerloom.storage.validation import same_row_count, unique_key
 
@@ -115,17 +118,19 @@ def dex_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame:
 
 def refresh_scheduled_trades(run: Run) -> None:
     """One scheduled load, which sees only the swaps and prices that had arrived by its run time."""
-    window = run.recent(SCHEDULED_TRADES)
+    inputs = run.recent(SCHEDULED_TRADES, days=1)
     has_arrived = f"loaded_at <= {literal(run.run_time)}"
-    inputs = replace(
-        window.history,
-        conditions={
-            "swap_events": f"{has_arrived} AND {window.in_window()}",
-            "minute_prices": f"{has_arrived} AND {window.in_window('price_minute')}",
-        },
+    swaps = inputs["swap_events"].where(has_arrived)
+    transactions = inputs.history["chain_transactions"]
+    if inputs.since:
+        # Knowing how few hashes a window has, Spark picks them out in the scan, without a shuffle.
+        transactions = only_in(transactions, materialize(swaps.select(*TX_KEY)), TX_KEY)
+    trades = enrich_trades(
+        normalise_swaps(swaps, load_pools(inputs), transactions),
+        load_tokens(inputs),
+        minute_prices(inputs["minute_prices"].where(has_arrived)),
     )
-    trades = load_trades(inputs).withColumns(exprs(written_at=literal(run.run_time)))
-    run.merge(SCHEDULED_TRADES, trades)
+    run.merge(SCHEDULED_TRADES, trades.withColumns(exprs(written_at=literal(run.run_time))))
     run.stored(SCHEDULED_TRADES).compact()
 
 

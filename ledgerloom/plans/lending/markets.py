@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.chains import EVENT_KEY, TX_KEY
 from ledgerloom.functions.amounts import DEFAULT_DECIMALS, negate, scaled
-from ledgerloom.functions.expressions import exprs, translate
-from ledgerloom.operators.lookups import lookup
+from ledgerloom.functions.expressions import exprs, one_of, translate
+from ledgerloom.operators.lookups import lookup, on_chain, only_in
 from ledgerloom.plans.prices.valuation import (
     load_prices,
     resolve_placeholder,
@@ -77,10 +77,12 @@ def book_supply(
     The market keeps one signed balance per user. Only the part above zero is mirrored in shares,
     which the market mints or burns in its very next event; the rest is debt.
     """
+    markets = events.where(one_of("event_name", SUPPLY_EVENTS))
+    share_moves = erc20_moves(only_in(token_events, markets, on_chain("contract_address")))
     next_event = [*TX_KEY, "contract_address", ("evt_index + 1L", "evt_index")]
     return (
         well_formed(events, *SUPPLY_EVENTS)
-        .transform(lookup, erc20_moves(token_events), next_event, shares="amount_raw")
+        .transform(lookup, share_moves.distinct(), next_event, shares="amount_raw")
         .withColumns(
             exprs(
                 is_supply="event_name = 'Supply'",

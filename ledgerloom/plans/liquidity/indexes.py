@@ -10,6 +10,7 @@ from ledgerloom.functions.expressions import exprs, literal, named, one_of, over
 from ledgerloom.functions.times import day_of, midnight, minute_of
 from ledgerloom.operators.calendars import expand_days
 from ledgerloom.run import Run
+from ledgerloom.session import shuffle_tasks
 from ledgerloom.sources.events import well_formed
 from ledgerloom.storage.table import BY_DAY, Table
 
@@ -63,10 +64,9 @@ def fill_minutes(updates: DataFrame, run_time: datetime) -> DataFrame:
         greatest(first_minute, {midnight("block_date")}),
         least(last_minute, {midnight("block_date + 1")} - INTERVAL 1 MINUTE),
         INTERVAL 1 MINUTE)"""
-    tasks = updates.sparkSession.sparkContext.defaultParallelism
     return (
         expand_days(states, day_of("first_minute"), day_of("last_minute"))
-        .repartition(tasks, *INDEX_KEY, "block_date")
+        .repartition(shuffle_tasks(updates.sparkSession), *INDEX_KEY, "block_date")
         .withColumns(exprs(block_minute=f"explode({minutes})"))
     )
 

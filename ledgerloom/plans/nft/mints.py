@@ -44,9 +44,10 @@ _PAYER = (*TX_KEY, "buyer")
 
 
 def payments_by_sender(traces: DataFrame, token_events: DataFrame) -> DataFrame:
-    """Coin and token payments, with the sender as the ``buyer`` of whatever it minted."""
+    """Coin and token payments, repeats included. The sender is the ``buyer`` of what it minted."""
     in_coin = native_payments(traces).selectExpr(
         *TX_KEY,
+        "trace_index AS place",
         "from_address AS buyer",
         f"{NATIVE_TOKEN} AS token_address",
         "value_raw AS amount_raw",
@@ -54,7 +55,7 @@ def payments_by_sender(traces: DataFrame, token_events: DataFrame) -> DataFrame:
     )
     in_tokens = erc20_moves(token_events).where("amount_raw IS NOT NULL")
     return in_coin.union(
-        in_tokens.selectExpr(*TX_KEY, "from_address", "contract_address", "amount_raw", "true")
+        in_tokens.selectExpr(*EVENT_KEY, "from_address", "contract_address", "amount_raw", "true")
     )
 
 
@@ -74,8 +75,10 @@ def price_mints(
         .drop("items_in_tx", "from_address", "executed_by")
     )
     purchase = [*_PAYER, "block_time"]
+    purchases = mints.select(*purchase).distinct()
     offered = (
-        payments.join(mints.select(*purchase).distinct(), list(_PAYER))
+        lookup(payments, purchases, _PAYER, "inner", block_time="block_time")
+        .distinct()
         .groupBy(*purchase, "is_token", "token_address")
         .agg(*named(total=wide_sum("amount_raw")))
         .transform(with_value, tokens, prices, amount_raw=wide_double("total"))

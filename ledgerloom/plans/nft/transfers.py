@@ -55,8 +55,8 @@ def unroll_nft_transfers(token_events: DataFrame, transactions: DataFrame) -> Da
             "to_address",
             f"inline({_ITEMS})",
         )
-        .distinct()
         .transform(with_transaction, transactions, executed_by="from_address")
+        .distinct()
     )
 
 

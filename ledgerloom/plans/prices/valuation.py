@@ -72,7 +72,7 @@ def with_price(
     rows: DataFrame, prices: DataFrame, token: str, name: str = "price_usd", at: str = "block_time"
 ) -> DataFrame:
     """Add the minute price of ``token``. The minute is part of the key and spreads a hot token."""
-    keys = [*on_chain(token, "token_address"), (minute_of(at), "price_minute")]
+    keys = [(minute_of(at), "price_minute"), *on_chain(token, "token_address")]
     return lookup(rows, prices, keys, **{name: "price"})
 
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.chains import TRACE_KEY, TX_KEY
-from ledgerloom.functions.amounts import RAW, narrow, scaled, wide_subtract, wide_sum
+from ledgerloom.functions.amounts import RAW, narrow, scaled, wide_sum
 from ledgerloom.functions.expressions import exprs, literal, named
 from ledgerloom.functions.payloads import (
     address_argument,
@@ -77,6 +77,14 @@ SWAP_METHODS = (
 
 _SWAP_KEY = (*TX_KEY, "swap_index")
 
+# The sums that describe a swap, by the sign with which a transfer counts toward each.
+_FLOWS = {
+    "sent": "int(transfer_from <=> taker)",
+    "received": "int(transfer_to <=> receiver)",
+    "net_sent": "int(transfer_from <=> taker) - int(transfer_to <=> taker)",
+    "net_received": "int(transfer_to <=> receiver) - int(transfer_from <=> receiver)",
+}
+
 
 def decode_swap_calls(calls: DataFrame, methods: Sequence[SwapMethod]) -> DataFrame:
     """The calls of the listed methods, with what each ``declared``."""
@@ -105,53 +113,51 @@ def decode_swap_calls(calls: DataFrame, methods: Sequence[SwapMethod]) -> DataFr
 
 
 def token_flows(swaps: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Per swap and token: what the taker ``sold`` and the receiver ``bought``, net of refunds."""
+    """Per swap and token, the ``_FLOWS`` of its taker and receiver, and the ``largest`` transfer."""
     beneath = under_outermost_call(
         transfers, swaps, swap_index="trace_index", taker="taker", receiver="declared.receiver"
     )
-    sums = {
-        f"{direction}_{party}": wide_sum(f"IF(transfer_{direction} = {party}, amount_raw, NULL)")
-        for direction in ("from", "to")
-        for party in ("taker", "receiver")
-    }
     return (
-        beneath.groupBy(*_SWAP_KEY, "token_address")
-        .agg(*named(**sums, transfers="count(*)", largest="max(amount_raw)", block_time="min(block_time)"))
-        .withColumns(
-            exprs(
-                sold=wide_subtract("from_taker", "to_taker"),
-                bought=wide_subtract("to_receiver", "from_receiver"),
+        beneath.withColumns(exprs(**{name: f"amount_raw * ({sign})" for name, sign in _FLOWS.items()}))
+        .groupBy(*_SWAP_KEY, "token_address")
+        .agg(
+            *named(
+                **{name: wide_sum(name) for name in _FLOWS},
+                transfers="count(*)",
+                largest="max(amount_raw)",
+                block_time="min(block_time)",
             )
         )
-        .withColumns(exprs(sold=narrow("sold"), bought=narrow("bought")))
-        .drop(*sums)
+        .withColumns(exprs(**{name: narrow(name) for name in _FLOWS}))
     )
 
 
 def observed_swaps(flows: DataFrame, tokens: DataFrame, prices: DataFrame) -> DataFrame:
     """Per swap, its ``sold`` and ``bought`` side, and the ``largest`` transfer on its route.
 
-    Of several candidates for a side, a priced one wins, then a trusted one, then the most valuable.
+    The sides are net of refunds, except in a swap that ends in the token it began with. Of several
+    candidates for a side, a priced one wins, then a trusted one, then the most valuable.
     """
 
     def best(amount: str) -> str:
         units = scaled(amount, "decimals")
-        return f"""max(struct({units} * price_usd IS NOT NULL AS is_priced, is_trusted,
-            {units} * price_usd AS usd, token_address, symbol, {amount} AS amount_raw, {units} AS amount
-        )) FILTER (WHERE {amount} > 0)"""
+        candidate = f"""struct(
+            {units} * price_usd IS NOT NULL AS is_priced, is_trusted, {units} * price_usd AS usd,
+            token_address, symbol, {amount} AS amount_raw, {units} AS amount)"""
+        return f"max({candidate}) FILTER (WHERE {amount} > 0)"
 
+    is_round_trip = "net_sent IS NULL OR net_received IS NULL"
     return (
         with_units(flows, tokens, "token_address")
         .transform(with_token, tokens, "token_address", is_trusted="is_trusted")
         .transform(with_price, prices, "token_address")
         .withColumns(exprs(is_trusted=f"(is_trusted OR token_address = {NATIVE_TOKEN}) IS TRUE"))
         .groupBy(*_SWAP_KEY)
-        .agg(
-            *named(
-                sold=best("sold"),
-                bought=best("bought"),
-                largest=best("largest"),
-                transfers="sum(transfers)",
+        .agg(*named(**{name: best(name) for name in (*_FLOWS, "largest")}, transfers="sum(transfers)"))
+        .withColumns(
+            exprs(
+                sold=f"IF({is_round_trip}, sent, net_sent)",
+                bought=f"IF({is_round_trip}, received, net_received)",
             )
         )
     )

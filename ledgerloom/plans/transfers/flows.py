@@ -116,20 +116,23 @@ def exchange_flows(spark: SparkSession, source_dir: str, **options) -> DataFrame
     inputs = run.recent(EXCHANGE_FLOWS)
     exchanges = of_category(load_registry(inputs), "exchange")
     run.insert_new(EXCHANGE_FIRST_USE, first_use(inputs["chain_traces"], exchanges))
-    return run.merge(EXCHANGE_FLOWS, signed_exchange_flows(load_transfers(inputs), exchanges))
+    flows = signed_exchange_flows(load_transfers(inputs, exchanges), exchanges)
+    return run.merge(EXCHANGE_FLOWS, flows)
 
 
 def owner_transfer_summary(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Total the lifetime inflow and outflow of every known address, per token."""
     run = Run(spark, source_dir, **options)
     inputs = run.history(OWNER_SUMMARY)
-    return run.replace(OWNER_SUMMARY, lifetime_totals(load_transfers(inputs), load_registry(inputs)))
+    registry = load_registry(inputs)
+    return run.replace(OWNER_SUMMARY, lifetime_totals(load_transfers(inputs, registry), registry))
 
 
 def counterparty_activity_daily(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Total the daily flows between known addresses and the owners they deal with."""
     run = Run(spark, source_dir, **options)
     inputs = run.recent(COUNTERPARTY_ACTIVITY)
-    totals = daily_totals_between(load_transfers(inputs), load_registry(inputs))
+    registry = load_registry(inputs)
+    totals = daily_totals_between(load_transfers(inputs, registry), registry)
     # The owner's name is part of the key; a renamed owner mustn't count under both names.
     return run.merge(COUNTERPARTY_ACTIVITY, totals, retire=inputs.in_window("block_date"))

@@ -6,6 +6,7 @@ from ledgerloom.chains import EVENT_HEADER, EVENT_KEY, TRACE_KEY, ZERO_ADDRESS
 from ledgerloom.functions.amounts import DEFAULT_DECIMALS, scaled
 from ledgerloom.functions.expressions import exprs, literal, named
 from ledgerloom.plans.prices.valuation import NATIVE_SYMBOL, NATIVE_TOKEN, load_prices, with_price
+from ledgerloom.plans.registries.addresses import with_known
 from ledgerloom.plans.registries.tokens import load_tokens, with_token
 from ledgerloom.run import Inputs, Run
 from ledgerloom.sources.records import (
@@ -43,9 +44,7 @@ TRANSFERS = Table(
 MAX_TRANSFER_USD = 25_000_000_000
 
 
-def collect_transfers(
-    traces: DataFrame, token_events: DataFrame, transactions: DataFrame
-) -> DataFrame:
+def collect_movements(traces: DataFrame, token_events: DataFrame) -> DataFrame:
     """Native payments and erc20 events. Wrapping counts as a mint, and unwrapping as a burn."""
     zero = literal(ZERO_ADDRESS)
     of_coins = native_payments(traces).select(
@@ -69,10 +68,25 @@ def collect_transfers(
             token_standard="'erc20'",
         ),
     )
+    return of_coins.unionByName(of_tokens, allowMissingColumns=True)
+
+
+def involving(transfers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The transfers that have one of ``addresses`` at either end."""
+    return (
+        with_known(transfers, addresses, "from_address", _sent="true")
+        .transform(with_known, addresses, "to_address", _received="true")
+        .where("_sent OR _received")
+        .drop("_sent", "_received")
+    )
+
+
+def confirm_movements(movements: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The distinct movements whose transaction is known."""
     place = "coalesce(concat('event-', evt_index), concat('trace-', trace_index))"
     return (
-        of_coins.unionByName(of_tokens, allowMissingColumns=True)
-        .transform(with_transaction, transactions, tx_from="from_address", tx_index="tx_index")
+        with_transaction(movements, transactions, tx_from="from_address", tx_index="tx_index")
+        .distinct()
         .withColumns(exprs(unique_key=f"concat_ws('/', blockchain, tx_hash, {place})"))
     )
 
@@ -95,20 +109,23 @@ def value_transfers(transfers: DataFrame, tokens: DataFrame, prices: DataFrame)
     )
 
 
-def load_base_transfers(inputs: Inputs) -> DataFrame:
-    return inputs.shared(
-        BASE_TRANSFERS,
-        lambda: collect_transfers(
-            inputs["chain_traces"], inputs["token_events"], inputs["chain_transactions"]
-        ),
-    )
+def load_base_transfers(inputs: Inputs, addresses: DataFrame | None = None) -> DataFrame:
+    """The transfers. Given ``addresses``, those that involve none of them may be left out."""
+
+    def derive() -> DataFrame:
+        movements = collect_movements(inputs["chain_traces"], inputs["token_events"])
+        wanted = movements if addresses is None else involving(movements, addresses)
+        return confirm_movements(wanted, inputs["chain_transactions"])
+
+    return inputs.shared(BASE_TRANSFERS, derive)
 
 
-def load_transfers(inputs: Inputs) -> DataFrame:
+def load_transfers(inputs: Inputs, addresses: DataFrame | None = None) -> DataFrame:
+    """Like ``load_base_transfers``, with values."""
     return inputs.shared(
         TRANSFERS,
         lambda: value_transfers(
-            load_base_transfers(inputs), load_tokens(inputs), load_prices(inputs)
+            load_base_transfers(inputs, addresses), load_tokens(inputs), load_prices(inputs)
         ),
     )
 

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerloom.functions.expressions import exprs, literal, named
 from ledgerloom.operators.reshape import unfold
@@ -50,7 +51,8 @@ class TolerantReader:
         path, declared = source_path(self._source_dir, name), SOURCE_SCHEMAS[name]
         problems = schema_problems(stored_schema(self._spark, path), declared)
         self.problems.update((name, *problem) for problem in problems.items())
-        return self._spark.read.schema(declared).parquet(path).drop(*problems)
+        sound = [field for field in StructType.fromDDL(declared) if field.name not in problems]
+        return self._spark.read.schema(StructType(sound)).parquet(path)
 
 
 def find_failures(tests: TestSuite, read: TolerantReader) -> dict[str, DataFrame]:

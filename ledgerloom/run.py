@@ -1,7 +1,7 @@
 """One run of a job: where it reads, where it writes, and how far back it looks."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,8 @@ from ledgerloom.storage.table import Table
 
 # No job reads the clock, so that every result can be reproduced. A scheduler passes its own time.
 DEFAULT_RUN_TIME = datetime(2024, 3, 3, 12)
-DEFAULT_LOOKBACK_DAYS = 1
+# Rows arrive up to four days late, and then wait up to a day for the next run.
+DEFAULT_LOOKBACK_DAYS = 5
 
 # The sources that a look-back window narrows, by their time column. The others describe tokens,
 # pools and addresses, and are needed whole.
@@ -105,15 +106,16 @@ class Run:
     ) -> "Inputs":
         """The input for refreshing ``table``: everything at first, then the look-back window.
 
-        The window starts at a midnight and always reaches back to the previous run, so skipped runs
-        leave no gap. It also reaches back to the oldest row that one of the sources in
-        ``late_rows_of`` has received since then.
+        The window starts at a midnight. If daily runs were skipped, it starts where the first of
+        them would have. It also reaches back to the oldest row that one of the sources in
+        ``late_rows_of`` has received since the previous run, however late that is.
         """
         last_run = self.last_run_time(table)
         if last_run is None:
             return self.history(table)
         lookback = timedelta(days=days if self.lookback_days is None else self.lookback_days)
-        first_days = [self.run_date - lookback, last_run.date()]
+        first_due = min(self.run_date, last_run.date() + timedelta(days=1))
+        first_days = [first_due - lookback, last_run.date()]
         for name in late_rows_of:
             arrived = self.source(name).where(f"loaded_at > {literal(last_run)}")
             first_days.append(arrived.selectExpr(day_of("min(block_time)")).first()[0] or date.max)
@@ -159,21 +161,14 @@ class Run:
 
 @dataclass(frozen=True)
 class Inputs:
-    """What a run sees while it builds the table ``target``.
-
-    ``since`` is the start of the look-back window, if there is one. ``conditions`` gives single
-    sources a filter of their own in its place.
-    """
+    """What a run sees while it builds ``target``; with ``since``, only its look-back window."""
 
     run: Run
     target: Table
     since: datetime | None = None
-    conditions: Mapping[str, str] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.run.source(name)
-        if name in self.conditions:
-            return rows.where(self.conditions[name])
         if self.since and name in _WINDOWED_SOURCES:
             return rows.where(self.in_window(_WINDOWED_SOURCES[name]))
         return rows
@@ -205,7 +200,7 @@ class Inputs:
 
     def shared(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
         """Another job's table: read if this run has already stored it, and derived otherwise."""
-        if table != self.target and not self.conditions and self.run.is_current(table):
+        if table != self.target and self.run.is_current(table):
             return self.run.stored(table).read(self.since)
         return derive()
 

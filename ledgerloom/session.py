@@ -18,6 +18,9 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column costs more than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs that run in one session share many stages; keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -35,3 +38,9 @@ def enable_skew_handling(spark: SparkSession) -> None:
     """Switch on skew splitting in a session that was started elsewhere."""
     for name, value in SKEW_SETTINGS.items():
         spark.conf.set(name, value)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle feeds before Spark merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -33,18 +33,14 @@ def _erc20_events(token_events: DataFrame, names: tuple[str, ...]) -> DataFrame:
 
 
 def erc20_moves(token_events: DataFrame, names: tuple[str, ...] = ("Transfer",)) -> DataFrame:
-    """Distinct erc20 events of these names. ``amount_raw`` is a number, null if it is unusable."""
-    return (
-        _erc20_events(token_events, names)
-        .selectExpr(
-            *EVENT_HEADER,
-            "event_name",
-            "contract_address",
-            "from_address",
-            "to_address",
-            f"{usable('amount_raw')} AS amount_raw",
-        )
-        .distinct()
+    """The erc20 events of these names, repeats included. An unusable ``amount_raw`` is null."""
+    return _erc20_events(token_events, names).selectExpr(
+        *EVENT_HEADER,
+        "event_name",
+        "contract_address",
+        "from_address",
+        "to_address",
+        f"{usable('amount_raw')} AS amount_raw",
     )
 
 
@@ -61,5 +57,8 @@ def unusable_erc20_moves(token_events: DataFrame) -> DataFrame:
 def with_transaction(
     rows: DataFrame, transactions: DataFrame, how: str = "inner", **columns: str
 ) -> DataFrame:
-    """Add ``columns`` of each row's transaction. By default, rows without one are dropped."""
+    """Add ``columns`` of each row's transaction. By default, rows without one are dropped.
+
+    Drop repeated rows after this join, not before: that reuses its shuffle.
+    """
     return lookup(rows, transactions, TX_KEY, how, **columns)

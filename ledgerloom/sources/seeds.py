@@ -1,5 +1,7 @@
 """Hand-kept lists as CSV files."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # RFC 4180 quoting. Padding is kept, an unquoted empty field is null and a quoted one is empty text.
@@ -10,9 +12,6 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Spark also reads every field that equals ``nullValue`` as null, by default a quoted empty one.
-# Unicode reserves this character for internal use, so no field of a list equals it.
-_NO_NULL_MARK = "￿"
 
 
 def write_seed(rows: DataFrame, path: str) -> None:
@@ -22,9 +21,6 @@ def write_seed(rows: DataFrame, path: str) -> None:
 
 def read_seed(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Load a list by its declared types. A wrong header or an ill-typed value fails the job."""
-    return (
-        spark.read.schema(ddl)
-        .options(**_DIALECT, nullValue=_NO_NULL_MARK)
-        .options(multiLine="true", mode="FAILFAST", enforceSchema="false")
-        .csv(path)
-    )
+    # Spark reads any field that equals ``nullValue`` as null, which by default hits quoted empties.
+    reader = spark.read.schema(ddl).options(**_DIALECT, nullValue=uuid.uuid4().hex)
+    return reader.csv(path, multiLine=True, mode="FAILFAST", enforceSchema=False)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import exprs
+from ledgerloom.session import shuffle_tasks
 from ledgerloom.sources.schemas import SchemaError, declared_types
 from ledgerloom.sources.tables import fixed_rows
 from ledgerloom.storage.files import Files
@@ -33,6 +34,8 @@ Check = Callable[[DataFrame], None]
 SMALL_FILE_BYTES = 16 * 2**20
 # A partition goes to this many writers at first; Spark then joins small shares and splits big ones.
 _WRITERS_PER_PARTITION = 8
+# With no more tasks than this, a file per task and partition is cheaper than another shuffle.
+_FEW_TASKS = 32
 
 
 class SchemaDriftError(SchemaError):
@@ -211,7 +214,7 @@ class StoredTable:
             rows = rows.withColumns(exprs(**derived))
         if compact:
             rows = rows.hint("rebalance", *partition_by)
-        elif partition_by:
+        elif partition_by and shuffle_tasks(self._spark) > _FEW_TASKS:
             writer = f"pmod(xxhash64({', '.join(self.table.key)}), {_WRITERS_PER_PARTITION})"
             rows = rows.withColumns(exprs(_writer=writer))
             rows = rows.hint("rebalance", *partition_by, "_writer").drop("_writer")

@@ -27,10 +27,11 @@ def unique_key(table: Table, within: str = "true") -> Check:
 
 
 def same_row_count(table: Table, origin: DataFrame, within: str = "true") -> Check:
-    """The table has one row for each row of ``origin``: no join has dropped or multiplied any."""
+    """The table has as many rows as ``origin`` has keys: no join has dropped or multiplied any."""
 
     def check(rows: DataFrame) -> None:
-        signs = rows.where(within).selectExpr("1 AS sign").union(origin.selectExpr("-1"))
+        expected = origin.select(*table.key).distinct().selectExpr("-1")
+        signs = rows.where(within).selectExpr("1 AS sign").union(expected)
         if surplus := signs.selectExpr("sum(sign)").first()[0]:
             raise ValidationError(f"{table.name}: {surplus:+d} rows compared with its origin")
 

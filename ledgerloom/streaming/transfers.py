@@ -38,7 +38,8 @@ def stream_token_transfers(
     def store(events: DataFrame, _: int) -> None:
         first, last = events.selectExpr(minute_of("min(block_time)"), "max(block_time)").first()
         quotes = feed.where(f"price_minute BETWEEN {literal(first)} AND {literal(last)}")
-        transfers.insert_new(value_transfers(erc20_moves(events), tokens, minute_prices(quotes)))
+        moves = erc20_moves(events).distinct()
+        transfers.insert_new(value_transfers(moves, tokens, minute_prices(quotes)))
 
     stream = open_stream(run, "token_events", files_per_batch)
     await_streams(start_stream(run, STREAMED_TRANSFERS, stream, store))

@@ -11,6 +11,9 @@ from ledgerloom.sources.schemas import SOURCE_SCHEMAS
 
 Rows = list[dict]
 
+# Signed running sums can cancel to almost nothing, and are promised only to the cent.
+_TOLERANCES = {"book_usd": 0.01, "revaluation_usd": 0.01}
+
 
 def rows_of(frame: DataFrame) -> Rows:
     return frame.toArrow().to_pylist()
@@ -32,9 +35,9 @@ def run_sql(sql: str, source_dir: Path | str) -> Rows:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
-def _same(actual: object, expected: object) -> bool:
+def _same(column: str, actual: object, expected: object) -> bool:
     if isinstance(actual, float) and expected is not None:
-        return math.isclose(actual, expected, rel_tol=1e-7, abs_tol=1e-30)
+        return math.isclose(actual, expected, rel_tol=1e-7, abs_tol=_TOLERANCES.get(column, 0))
     return actual == expected
 
 
@@ -56,6 +59,6 @@ def assert_same_rows(actual: Rows, expected: Rows, ignore: Sequence[str] = ()) -
     assert not (surplus or missing), f"{exact}\nsurplus: {surplus[:2]}\nmissing: {missing[:2]}"
     assert len(actual) == len(expected) == len(found)
     for identity, row in found.items():
-        other = wanted[identity]
-        wrong = {name: (row[name], other[name]) for name in columns if not _same(row[name], other[name])}
+        pairs = {name: (row[name], wanted[identity][name]) for name in columns}
+        wrong = {name: pair for name, pair in pairs.items() if not _same(name, *pair)}
         assert not wrong, f"{identity}: {wrong}"

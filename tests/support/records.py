@@ -92,10 +92,15 @@ def known(entry_id: int, known_address: str, category: str, **changes) -> dict:
     return row | changes
 
 
+def arrow_table(ddl: str, rows: list[dict] | list[tuple]) -> pa.Table:
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
+
+
 def write_rows(path: Path, name: str, rows: list[dict]) -> None:
-    schema = to_arrow_schema(StructType.fromDDL(SOURCE_SCHEMAS[name]))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    pq.write_table(arrow_table(SOURCE_SCHEMAS[name], rows), path)
 
 
 def write_sources(folder: Path, **tables: list[dict]) -> Path:
