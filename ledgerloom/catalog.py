@@ -16,6 +16,7 @@ FOUNDATIONS = (
     "token_metadata",
     "address_registry",
     "signature_registry",
+    "prices_with_native",
     "dex_pools",
     "dex_base_trades",
     "dex_trades",

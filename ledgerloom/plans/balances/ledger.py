@@ -8,7 +8,7 @@ from ledgerloom.chains import ZERO_ADDRESS
 from ledgerloom.functions.amounts import WIDE, narrow, negate, scaled, wide_total, widen
 from ledgerloom.functions.expressions import exprs, literal, named, over
 from ledgerloom.functions.times import day_of, hour_of
-from ledgerloom.operators.calendars import expand_days, with_last_day
+from ledgerloom.operators.calendars import expand_days, spread, with_last_day
 from ledgerloom.operators.lookups import not_in
 from ledgerloom.operators.reshape import unfold
 from ledgerloom.plans.prices.valuation import (
@@ -134,7 +134,7 @@ def compliant_only(day_ends: DataFrame) -> DataFrame:
 
 def priced_grid(day_ends: DataFrame, prices: DataFrame) -> DataFrame:
     return (
-        expand_days(day_ends, "block_date", "last_day")
+        expand_days(spread(day_ends, ACCOUNT_KEY), "block_date", "last_day")
         .transform(with_midnight_price, prices, "token_address")
         .withColumns(exprs(balance_usd="balance * price_usd"))
     )

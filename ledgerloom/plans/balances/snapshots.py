@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.functions.amounts import DEFAULT_DECIMALS, scaled, usable
 from ledgerloom.functions.expressions import exprs, literal, one_of
 from ledgerloom.functions.times import day_of
-from ledgerloom.operators.calendars import expand_days, with_last_day
+from ledgerloom.operators.calendars import expand_days, spread, with_last_day
 from ledgerloom.operators.reshape import last_per_key
 from ledgerloom.plans.prices.valuation import NATIVE_TOKEN, load_prices, with_midnight_price
 from ledgerloom.plans.registries.addresses import load_registry, of_category, with_known
@@ -82,10 +82,11 @@ def carry_forward(
     """
     priced_as = f"""CASE token_standard
         WHEN 'native' THEN {NATIVE_TOKEN} WHEN 'erc20' THEN token_address END"""
+    periods = with_last_day(snapshots, HOLDING_KEY, through).where("balance > 0")
+    if first_day is None:
+        periods = spread(periods, HOLDING_KEY)
     return (
-        with_last_day(snapshots, HOLDING_KEY, through)
-        .where("balance > 0")
-        .withColumnRenamed("block_date", "last_updated")
+        periods.withColumnRenamed("block_date", "last_updated")
         .transform(expand_days, f"greatest(last_updated, {literal(first_day)})", "last_day")
         .transform(with_midnight_price, prices, priced_as)
         .withColumns(exprs(balance_usd="balance * price_usd"))

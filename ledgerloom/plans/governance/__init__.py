@@ -1,6 +1,6 @@
 """Votes and voting power."""
 
 from ledgerloom.plans.governance.locks import vote_lock_balances
-from ledgerloom.plans.governance.proposals import proposal_tally
+from ledgerloom.plans.governance.proposals import proposal_tally, proposal_votes
 
-__all__ = ["proposal_tally", "vote_lock_balances"]
+__all__ = ["proposal_tally", "proposal_votes", "vote_lock_balances"]

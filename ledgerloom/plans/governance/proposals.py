@@ -4,13 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.chains import EVENT_ORDER
+from ledgerloom.chains import EVENT_KEY, EVENT_ORDER
 from ledgerloom.functions.amounts import negate, scaled, wide_double, wide_sum
-from ledgerloom.functions.expressions import exprs, literal, named, struct_of
+from ledgerloom.functions.expressions import exprs, literal, named, struct_of, translate
 from ledgerloom.functions.times import to_epoch
+from ledgerloom.operators.lookups import lookup
 from ledgerloom.run import Run
 from ledgerloom.sources.events import well_formed
-from ledgerloom.storage.table import Table
+from ledgerloom.storage.table import BY_MONTH, Table
 
 PROPOSALS = Table(
     "proposal_tally",
@@ -19,17 +20,26 @@ PROPOSALS = Table(
     top_voter_percentage double, proposal_status string""",
     key=("blockchain", "contract_address", "proposal_id"),
 )
+VOTES = Table(
+    "proposal_votes",
+    """blockchain string, tx_hash string, evt_index int, block_time timestamp_ntz,
+    contract_address string, proposal_id string, voter string, choice string, votes double,
+    votes_percentage double""",
+    key=EVENT_KEY,
+    partition_by=BY_MONTH,
+)
 
-SUPPORT_CODES = {"weight_for": "1", "weight_against": "0", "weight_abstain": "2"}
+# What the support code of a vote means.
+CHOICES = {"0": "against", "1": "for", "2": "abstain"}
 
 
 def tally_votes(events: DataFrame, run_time: datetime) -> DataFrame:
     """One row per proposal. It passes if the weight for it isn't below that of all other votes."""
-    is_for = f"support = '{SUPPORT_CODES['weight_for']}'"
+    choice = translate("support", CHOICES)
     weights = {
-        **{name: f"IF(support = '{code}', weight, NULL)" for name, code in SUPPORT_CODES.items()},
+        **{f"weight_{name}": f"IF({choice} = '{name}', weight, NULL)" for name in CHOICES.values()},
         "total": "weight",
-        "lead": f"IF({is_for}, weight, {negate('weight')})",
+        "lead": f"IF({choice} = 'for', weight, {negate('weight')})",
     }
     return (
         well_formed(events, "ProposalCreated", "VoteCast", "ProposalCanceled")
@@ -58,7 +68,25 @@ def tally_votes(events: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
+def weigh_votes(events: DataFrame) -> DataFrame:
+    votes = well_formed(events, "VoteCast")
+    turnout = votes.groupBy(*PROPOSALS.key).agg(*named(total=wide_sum("weight")))
+    return lookup(votes, turnout, PROPOSALS.key, turnout=wide_double("total")).withColumns(
+        exprs(
+            choice=translate("support", CHOICES),
+            votes=scaled("weight"),
+            votes_percentage="try_divide(100 * double(weight), turnout)",
+        )
+    )
+
+
 def proposal_tally(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Tally governance votes. Every run sees all proposals, as they close without an event."""
     run = Run(spark, source_dir, **options)
     return run.merge(PROPOSALS, tally_votes(run.source("decoded_events"), run.run_time))
+
+
+def proposal_votes(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """List every vote with its choice and its share of all the weight cast on its proposal."""
+    run = Run(spark, source_dir, **options)
+    return run.report(VOTES, weigh_votes(run.source("decoded_events")))

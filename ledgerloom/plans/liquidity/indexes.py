@@ -8,9 +8,8 @@ from ledgerloom.chains import EVENT_ORDER
 from ledgerloom.functions.amounts import scaled
 from ledgerloom.functions.expressions import exprs, literal, named, one_of, over, struct_of
 from ledgerloom.functions.times import day_of, midnight, minute_of
-from ledgerloom.operators.calendars import expand_days
+from ledgerloom.operators.calendars import expand_days, spread
 from ledgerloom.run import Run
-from ledgerloom.session import shuffle_tasks
 from ledgerloom.sources.events import well_formed
 from ledgerloom.storage.table import BY_DAY, Table
 
@@ -66,7 +65,7 @@ def fill_minutes(updates: DataFrame, run_time: datetime) -> DataFrame:
         INTERVAL 1 MINUTE)"""
     return (
         expand_days(states, day_of("first_minute"), day_of("last_minute"))
-        .repartition(shuffle_tasks(updates.sparkSession), *INDEX_KEY, "block_date")
+        .transform(spread, INDEX_KEY)
         .withColumns(exprs(block_minute=f"explode({minutes})"))
     )
 

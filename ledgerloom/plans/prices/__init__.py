@@ -5,6 +5,7 @@ from ledgerloom.plans.prices.feeds import (
     prices_daily_bars,
     prices_forward_fill,
     prices_latest,
+    prices_with_native,
 )
 from ledgerloom.plans.prices.oracles import oracle_feed_prices
 
@@ -14,4 +15,5 @@ __all__ = [
     "prices_daily_bars",
     "prices_forward_fill",
     "prices_latest",
+    "prices_with_native",
 ]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.functions.expressions import exprs, literal, named, over
 from ledgerloom.functions.times import day_of, minute_of, seconds_between
 from ledgerloom.operators.reshape import last_per_key
-from ledgerloom.plans.prices.valuation import valid_quotes
+from ledgerloom.plans.prices.valuation import ASSET_PRICES, load_prices, valid_quotes
 from ledgerloom.run import Run
 from ledgerloom.storage.table import Table
 
@@ -116,6 +116,12 @@ def latency_summary(feed: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
+def prices_with_native(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Keep one price per asset and minute, with each chain's native coin as the zero address."""
+    run = Run(spark, source_dir, **options)
+    return run.merge(ASSET_PRICES, load_prices(run.recent(ASSET_PRICES)))
+
+
 def prices_forward_fill(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """List minute prices with the last, not yet final hour filled forward, also as a SQL view."""
     run = Run(spark, source_dir, **options)

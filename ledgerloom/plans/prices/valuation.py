@@ -15,9 +15,18 @@ from ledgerloom.operators.lookups import lookup, on_chain
 from ledgerloom.operators.reshape import unfold
 from ledgerloom.plans.registries.tokens import with_token
 from ledgerloom.run import Inputs
+from ledgerloom.storage.table import BY_MONTH, Table
 
 ASSET_KEY = ("blockchain", "token_address")
 
+ASSET_PRICES = Table(
+    "prices_with_native",
+    "blockchain string, token_address string, price_minute timestamp_ntz, price double",
+    key=(*ASSET_KEY, "price_minute"),
+    partition_by=BY_MONTH,
+    time_column="price_minute",
+)
+
 NATIVE_TOKEN = literal(ZERO_ADDRESS)
 NATIVE_SYMBOL = translate("blockchain", {name: c.symbol for name, c in NATIVE_COINS.items()})
 NATIVE_DECIMALS = translate("blockchain", {name: c.decimals for name, c in NATIVE_COINS.items()})
@@ -55,7 +64,10 @@ def minute_prices(feed: DataFrame) -> DataFrame:
 
 
 def daily_prices(feed: DataFrame, statistic: str) -> DataFrame:
-    """One ``price`` per asset and ``block_date``: an aggregate of that day's distinct quotes."""
+    """One ``price`` per asset and ``block_date``: an aggregate of that day's distinct quotes.
+
+    A day has 1,440 minutes, so even an exact median holds little.
+    """
     return (
         asset_quotes(feed)
         .distinct()
@@ -65,7 +77,7 @@ def daily_prices(feed: DataFrame, statistic: str) -> DataFrame:
 
 
 def load_prices(inputs: Inputs) -> DataFrame:
-    return minute_prices(inputs["minute_prices"])
+    return inputs.shared(ASSET_PRICES, lambda: minute_prices(inputs["minute_prices"]))
 
 
 def with_price(

@@ -1,6 +1,10 @@
 """The chain whose transactions are lists of program instructions."""
 
-from ledgerloom.plans.programs.accounts import program_account_balances, program_stake_delegations
+from ledgerloom.plans.programs.accounts import (
+    program_account_balances,
+    program_stake_delegations,
+    program_token_accounts,
+)
 from ledgerloom.plans.programs.logs import program_log_hops
 from ledgerloom.plans.programs.swaps import program_bot_trades, program_swaps
 
@@ -10,4 +14,5 @@ __all__ = [
     "program_log_hops",
     "program_stake_delegations",
     "program_swaps",
+    "program_token_accounts",
 ]

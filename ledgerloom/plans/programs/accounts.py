@@ -23,6 +23,11 @@ ACCOUNT_BALANCES = Table(
 LATEST_ACCOUNT_BALANCES = replace(
     ACCOUNT_BALANCES, name="program_account_balances_latest", key=("address",), partition_by=()
 )
+TOKEN_ACCOUNTS = Table(
+    "program_token_accounts",
+    "address string, mint string, owner_address string, last_seen timestamp_ntz",
+    key=("address",),
+)
 DELEGATIONS = Table(
     "program_stake_delegations",
     """tx_id string, instruction_number int, block_time timestamp_ntz, stake_account string,
@@ -35,23 +40,36 @@ DELEGATIONS = Table(
 _INSTRUCTION_ORDER = ("block_slot", "tx_index", "instruction_number", "tx_id")
 
 
+def account_entries(transactions: DataFrame) -> DataFrame:
+    """The accounts that successful transactions touched, with each entry's ``place`` in order."""
+    place = "struct(block_slot, tx_index, position, tx_id) AS place"
+    return (
+        transactions.where("success")
+        .selectExpr("*", "posexplode(account_activity) AS (position, entry)")
+        .selectExpr("entry.*", "block_slot", "block_time", place)
+        .where("address IS NOT NULL")
+    )
+
+
 def closing_balances(transactions: DataFrame) -> DataFrame:
     """Each account's last change of a day. Most entries change nothing, and are dropped first."""
     changes = (
-        transactions.where("success")
-        .selectExpr("*", "posexplode(account_activity) AS (position, entry)")
-        .where("entry.address IS NOT NULL AND entry.pre_balance != entry.post_balance")
-        .selectExpr(
-            "entry.address",
-            f"{day_of('block_time')} AS block_date",
-            "entry.mint",
-            "entry.owner_address",
-            "entry.post_balance AS balance_raw",
-            "block_slot",
-            "struct(tx_index, position, tx_id) AS place",
-        )
+        account_entries(transactions)
+        .where("pre_balance != post_balance")
+        .withColumns(exprs(block_date=day_of("block_time"), balance_raw="post_balance"))
+        .drop("block_time", "pre_balance", "post_balance")
+    )
+    return last_per_key(changes, ACCOUNT_BALANCES.key, ["place"])
+
+
+def token_account_owners(transactions: DataFrame) -> DataFrame:
+    """Each token account as last seen. It can change hands, or be reopened for another mint."""
+    sightings = (
+        account_entries(transactions)
+        .where("mint IS NOT NULL")
+        .selectExpr("address", "mint", "owner_address", "block_time AS last_seen", "place")
     )
-    return last_per_key(changes, ACCOUNT_BALANCES.key, ["block_slot", "place"])
+    return last_per_key(sightings, TOKEN_ACCOUNTS.key, ["place"])
 
 
 def stake_instructions(transactions: DataFrame) -> DataFrame:
@@ -114,6 +132,13 @@ def program_account_balances(spark: SparkSession, source_dir: str, **options) ->
     return daily.withColumns(exprs(is_latest=f"block_date = max(block_date) {over(['address'])}"))
 
 
+def program_token_accounts(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Register the current mint and owner of every token account."""
+    run = Run(spark, source_dir, **options)
+    transactions = run.recent(TOKEN_ACCOUNTS)["program_transactions"]
+    return run.merge(TOKEN_ACCOUNTS, token_account_owners(transactions))
+
+
 def program_stake_delegations(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Find the validator of each stake account, including accounts split from another."""
     run = Run(spark, source_dir, **options)

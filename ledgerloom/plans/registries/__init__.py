@@ -1,8 +1,14 @@
 """Lists that other jobs look things up in: tokens, known addresses, methods and names."""
 
 from ledgerloom.plans.registries.addresses import address_registry
-from ledgerloom.plans.registries.names import name_records_latest
+from ledgerloom.plans.registries.names import name_records_by_address, name_records_latest
 from ledgerloom.plans.registries.signatures import signature_registry
 from ledgerloom.plans.registries.tokens import token_metadata
 
-__all__ = ["address_registry", "name_records_latest", "signature_registry", "token_metadata"]
+__all__ = [
+    "address_registry",
+    "name_records_by_address",
+    "name_records_latest",
+    "signature_registry",
+    "token_metadata",
+]

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.chains import EVENT_HEADER, EVENT_ORDER
+from ledgerloom.chains import EVENT_HEADER, EVENT_ORDER, ZERO_ADDRESS
+from ledgerloom.functions.expressions import literal
 from ledgerloom.operators.reshape import last_per_key
 from ledgerloom.run import Run
 from ledgerloom.sources.events import well_formed
@@ -14,6 +15,12 @@ NAME_RECORDS = Table(
     block_time timestamp_ntz, tx_hash string, changes bigint""",
     key=("blockchain", "node"),
 )
+ADDRESS_NAMES = Table(
+    "name_records_by_address",
+    """blockchain string, address string, domain_name string, node string,
+    block_time timestamp_ntz, tx_hash string, names bigint""",
+    key=("blockchain", "address"),
+)
 
 
 def resolve_names(events: DataFrame) -> DataFrame:
@@ -24,7 +31,19 @@ def resolve_names(events: DataFrame) -> DataFrame:
     return last_per_key(changes, NAME_RECORDS.key, EVENT_ORDER, changes="count(*)")
 
 
+def name_addresses(records: DataFrame) -> DataFrame:
+    """Each address's newest name among those that still point to it."""
+    assigned = records.where(f"address != {literal(ZERO_ADDRESS)}")
+    return last_per_key(assigned, ADDRESS_NAMES.key, EVENT_ORDER, names="count(*)")
+
+
 def name_records_latest(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Find the address that each registered name points to now."""
     run = Run(spark, source_dir, **options)
     return run.report(NAME_RECORDS, resolve_names(run.source("decoded_events")))
+
+
+def name_records_by_address(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Find the name to show for each address that has one."""
+    run = Run(spark, source_dir, **options)
+    return run.report(ADDRESS_NAMES, name_addresses(resolve_names(run.source("decoded_events"))))

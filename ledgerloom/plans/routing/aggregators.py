@@ -194,10 +194,10 @@ def aggregator_swaps(
     """List one valued swap per outermost swap call on a router, checked against its transfers."""
     run = Run(spark, source_dir, **options)
     inputs = run.recent(AGGREGATOR_SWAPS)
-    traces = inputs["chain_traces"]
+    traces, transactions = inputs["chain_traces"], inputs["chain_transactions"]
     calls = decode_swap_calls(router_calls(traces, load_registry(inputs)), methods)
     swaps = materialize(outermost_calls(calls))
     flows = token_flows(swaps, transfers_in_calls(traces))
-    reconciled = reconcile_swaps(swaps, observed_swaps(flows, load_tokens(inputs), load_prices(inputs)))
-    sent = with_transaction(reconciled, inputs["chain_transactions"], "left", tx_from="from_address")
-    return run.merge(AGGREGATOR_SWAPS, sent)
+    observed = observed_swaps(flows, load_tokens(inputs), load_prices(inputs))
+    sent = with_transaction(swaps, transactions, "left", tx_from="from_address")
+    return run.merge(AGGREGATOR_SWAPS, reconcile_swaps(sent, observed))

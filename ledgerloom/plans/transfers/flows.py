@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.functions.amounts import narrow, wide_sum
 from ledgerloom.functions.expressions import exprs, named
 from ledgerloom.functions.times import day_of
 from ledgerloom.operators.reshape import unfold
@@ -40,6 +41,14 @@ COUNTERPARTY_ACTIVITY = Table(
     partition_by=BY_CHAIN,
     time_column="block_date",
 )
+GROUP_FLOWS = Table(
+    "address_group_flows",
+    """blockchain string, block_date date, from_category string, to_category string,
+    token_address string, transfers bigint, amount_raw decimal(38,0), amount_usd double""",
+    key=("blockchain", "block_date", "from_category", "to_category", "token_address"),
+    partition_by=BY_MONTH,
+    time_column="block_date",
+)
 
 # A direction without transfers has nulls, not zeros.
 _DIRECTED_TOTALS = {
@@ -110,6 +119,19 @@ def daily_totals_between(transfers: DataFrame, registry: DataFrame) -> DataFrame
     )
 
 
+def flows_between_groups(transfers: DataFrame, registry: DataFrame) -> DataFrame:
+    return (
+        with_known(transfers, registry, "from_address", "inner", from_category="category")
+        .transform(with_known, registry, "to_address", "inner", to_category="category")
+        .withColumns(exprs(block_date=day_of("block_time")))
+        .groupBy(*GROUP_FLOWS.key)
+        .agg(
+            *named(transfers="count(*)", total=wide_sum("amount_raw"), amount_usd="sum(amount_usd)")
+        )
+        .withColumns(exprs(amount_raw=narrow("total")))
+    )
+
+
 def exchange_flows(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """List the signed flows into and out of the wallets of centralised exchanges."""
     run = Run(spark, source_dir, **options)
@@ -136,3 +158,12 @@ def counterparty_activity_daily(spark: SparkSession, source_dir: str, **options)
     totals = daily_totals_between(load_transfers(inputs, registry), registry)
     # The owner's name is part of the key; a renamed owner mustn't count under both names.
     return run.merge(COUNTERPARTY_ACTIVITY, totals, retire=inputs.in_window("block_date"))
+
+
+def address_group_flows(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Total the daily flows from one kind of known address to another, per token."""
+    run = Run(spark, source_dir, **options)
+    inputs = run.recent(GROUP_FLOWS)
+    registry = load_registry(inputs)
+    flows = flows_between_groups(load_transfers(inputs, registry), registry)
+    return run.merge(GROUP_FLOWS, flows, retire=inputs.in_window("block_date"))

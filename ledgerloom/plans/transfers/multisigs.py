@@ -1,16 +1,18 @@
-"""Native-coin flows of multi-signature wallets."""
+"""What multi-signature wallets execute, send and receive."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.chains import TRACE_KEY
 from ledgerloom.functions.amounts import negate, scaled
 from ledgerloom.functions.expressions import exprs, named
+from ledgerloom.functions.payloads import selector
 from ledgerloom.operators.lookups import lookup
+from ledgerloom.plans.network.gas import EXECUTION_FEE
 from ledgerloom.plans.prices.valuation import load_prices, with_coin_price
 from ledgerloom.plans.transfers.flows import transfer_ends
 from ledgerloom.run import Run
 from ledgerloom.sources.events import well_formed
-from ledgerloom.sources.records import native_payments
+from ledgerloom.sources.records import native_payments, with_transaction
 from ledgerloom.storage.table import BY_MONTH, Table
 
 MULTISIGS = Table(
@@ -25,6 +27,14 @@ MULTISIG_FLOWS = Table(
     key=(*TRACE_KEY, "wallet_address"),
     partition_by=BY_MONTH,
 )
+MULTISIG_TRANSACTIONS = Table(
+    "multisig_transactions",
+    """blockchain string, tx_hash string, trace_index int, block_time timestamp_ntz,
+    wallet_address string, implementation string, selector string, method_name string,
+    success boolean, executed_by string, tx_fee double""",
+    key=TRACE_KEY,
+    partition_by=BY_MONTH,
+)
 
 # A wallet's address is known in advance, and is often funded days before the wallet is created.
 LOOKBACK_DAYS = 10
@@ -54,6 +64,26 @@ def signed_wallet_flows(traces: DataFrame, wallets: DataFrame, prices: DataFrame
     )
 
 
+def wallet_executions(traces: DataFrame, wallets: DataFrame, transactions: DataFrame) -> DataFrame:
+    """A wallet is a proxy, so all that it executes is a call delegated to its implementation."""
+    return (
+        traces.where("call_type = 'delegatecall'")
+        .select(
+            *TRACE_KEY,
+            "block_time",
+            "success",
+            *named(
+                wallet_address="from_address",
+                implementation="to_address",
+                selector=selector("call_data"),
+                method_name="substring_index(method_signature, '(', 1)",
+            ),
+        )
+        .transform(lookup, wallets, MULTISIGS.key, "left_semi")
+        .transform(with_transaction, transactions, executed_by="from_address", tx_fee=EXECUTION_FEE)
+    )
+
+
 def multisig_native_flows(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """List the signed native-coin flows of multi-signature wallets."""
     run = Run(spark, source_dir, **options)
@@ -61,3 +91,13 @@ def multisig_native_flows(spark: SparkSession, source_dir: str, **options) -> Da
     wallets = run.insert_new(MULTISIGS, multisig_wallets(inputs["decoded_events"]))
     flows = signed_wallet_flows(inputs["chain_traces"], wallets, load_prices(inputs))
     return run.merge(MULTISIG_FLOWS, flows)
+
+
+def multisig_transactions(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """List the calls that multi-signature wallets executed, with who sent them and at what cost."""
+    run = Run(spark, source_dir, **options)
+    inputs = run.recent(MULTISIG_TRANSACTIONS)
+    history = inputs.history
+    wallets = history.shared(MULTISIGS, lambda: multisig_wallets(history["decoded_events"]))
+    executions = wallet_executions(inputs["chain_traces"], wallets, inputs["chain_transactions"])
+    return run.merge(MULTISIG_TRANSACTIONS, executions)

@@ -36,6 +36,8 @@ SMALL_FILE_BYTES = 16 * 2**20
 _WRITERS_PER_PARTITION = 8
 # With no more tasks than this, a file per task and partition is cheaper than another shuffle.
 _FEW_TASKS = 32
+# A table that only gains rows is compacted once a partition has been added to this often.
+_MAX_APPENDS = 24
 
 
 class SchemaDriftError(SchemaError):
@@ -69,15 +71,9 @@ class StoredTable:
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """The stored rows, or only those from ``since`` on. A table not yet written is empty."""
-        version = self.version() or self._empty_version()
+        version = self._current()
         return self._scan(version, version.folders, since)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` would go to."""
-        version = self.version() or self._empty_version()
-        folders = version.folders and version.folders_in(self._partitions(rows))
-        return self._scan(version, folders)
-
     def replace(self, rows: DataFrame, checks: Sequence[Check] = ()) -> None:
         """Make ``rows`` the whole table."""
         current = self.version()
@@ -103,7 +99,10 @@ class StoredTable:
         with persisted(batch):
             stored = self._scan(base, base.folders_in(self._partitions(batch)))
             new_rows = _match_keys(batch, stored, by or self.table.key, "left_anti")
-            self._publish(base, base.folders + self._write(new_rows))
+            folders = base.folders + self._write(new_rows)
+        self._publish(base, folders)
+        if max(Counter(map(partition_of, folders)).values()) > _MAX_APPENDS:
+            self.compact()
 
     def merge(self, rows: DataFrame, retire: str = "false", checks: Sequence[Check] = ()) -> None:
         """Replace the stored rows that have a key of ``rows``, and insert the other ``rows``.
@@ -119,11 +118,12 @@ class StoredTable:
             touched = self._partitions(batch) | self._partitions_losing_rows(base, batch, retire)
             stored = self._scan(base, base.folders_in(touched)).where(f"({retire}) IS NOT TRUE")
             merged = _match_keys(stored, batch, self.table.key, "left_anti").unionByName(batch)
-            self._publish(base, base.folders_outside(touched) + self._write(merged), checks)
+            written = self._write(merged) if touched else []
+        self._publish(base, base.folders_outside(touched) + written, checks)
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
         """Rewrite the partitions that consist of several files of a small average size."""
-        version = self.version() or self._empty_version()
+        version = self._current()
         file_counts, sizes = Counter(), Counter()
         for folder in version.folders:
             file_count, size = self._files.usage(f"{self._data}/{folder}")
@@ -140,16 +140,19 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of stopped runs, for a retention policy to remove."""
-        in_use = set((self.version() or self._empty_version()).folders)
+        in_use = set(self._current().folders)
         folders = self._files.matching(self._data, self._folder_pattern("*"))
         return [f"{self._data}/{folder}" for folder in folders if folder not in in_use]
 
+    def _current(self) -> Version:
+        return self.version() or self._empty_version()
+
     def _empty_version(self, number: int = 0) -> Version:
         return Version(number, declared_types(self.table.stored_schema), folders=[])
 
     def _align(self, rows: DataFrame) -> tuple[Version, DataFrame]:
         """The version to build on and the batch, given the same columns by the drift policy."""
-        base, batch = self.version() or self._empty_version(), self.table.conform(rows)
+        base, batch = self._current(), self.table.conform(rows)
         declared = declared_types(self.table.stored_schema)
         added = [name for name in declared if name not in base.columns]
         missing = [name for name in base.columns if name not in declared]
@@ -172,7 +175,7 @@ class StoredTable:
     def _partitions(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` fall in: one small record per folder."""
         if not self.table.partition_by:
-            return {()}
+            return set() if rows.isEmpty() else {()}
         derived = self.table.derived_partitions()
         values = (f"string({derived.get(name, name)})" for name in self.table.partition_by)
         return set(map(tuple, rows.selectExpr(*values).distinct().collect()))
