@@ -32,7 +32,6 @@ log = logging.getLogger(__name__)
 Check = Callable[[DataFrame], None]
 
 SMALL_FILE_BYTES = 16 * 2**20
-# A partition goes to this many writers at first; Spark then joins small shares and splits big ones.
 _WRITERS_PER_PARTITION = 8
 # With no more tasks than this, a file per task and partition is cheaper than another shuffle.
 _FEW_TASKS = 32
@@ -78,7 +77,7 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         current = self.version()
         base = self._empty_version(current.number if current else 0)
-        self._publish(base, self._write(self.table.conform(rows)), checks)
+        self._publish(base, self._write_whole(self.table.conform(rows)), checks)
 
     def append(self, rows: DataFrame) -> None:
         base, batch = self._align(rows)
@@ -94,7 +93,7 @@ class StoredTable:
         """Append the rows whose key, or whose ``by`` columns, the table doesn't hold yet."""
         base, batch = self._align(rows)
         if not base.folders:
-            self._publish(base, self._write(batch))
+            self._publish(base, self._write_whole(batch))
             return
         with persisted(batch):
             stored = self._scan(base, base.folders_in(self._partitions(batch)))
@@ -112,7 +111,7 @@ class StoredTable:
         """
         base, batch = self._align(rows)
         if not base.folders:
-            self._publish(base, self._write(batch), checks)
+            self._publish(base, self._write_whole(batch), checks)
             return
         with persisted(batch):
             touched = self._partitions(batch) | self._partitions_losing_rows(base, batch, retire)
@@ -135,7 +134,7 @@ class StoredTable:
             if file_count > 1 and sizes[partition] < file_count * small_file_bytes
         }
         if scattered:
-            written = self._write(self._scan(version, version.folders_in(scattered)), compact=True)
+            written = self._write(self._scan(version, version.folders_in(scattered)), writers=1)
             self._publish(version, version.folders_outside(scattered) + written)
 
     def unused_folders(self) -> list[str]:
@@ -210,17 +209,22 @@ class StoredTable:
             )
         )
 
-    def _write(self, rows: DataFrame, compact: bool = False) -> list[str]:
-        """Write ``rows`` to a new place that no reader knows yet, and list its folders."""
+    def _write_whole(self, rows: DataFrame) -> list[str]:
+        is_scattered = self.table.partition_by and shuffle_tasks(self._spark) > _FEW_TASKS
+        return self._write(rows, _WRITERS_PER_PARTITION if is_scattered else None)
+
+    def _write(self, rows: DataFrame, writers: int | None = _WRITERS_PER_PARTITION) -> list[str]:
+        """Write ``rows`` to a new place that no reader knows yet, and list its folders.
+
+        Each partition is dealt to ``writers`` tasks, whose shares Spark then merges or splits by
+        size. With None, the rows are written by the tasks that have them.
+        """
         partition_by = self.table.partition_by
         if derived := self.table.derived_partitions():
             rows = rows.withColumns(exprs(**derived))
-        if compact:
-            rows = rows.hint("rebalance", *partition_by)
-        elif partition_by and shuffle_tasks(self._spark) > _FEW_TASKS:
-            writer = f"pmod(xxhash64({', '.join(self.table.key)}), {_WRITERS_PER_PARTITION})"
-            rows = rows.withColumns(exprs(_writer=writer))
-            rows = rows.hint("rebalance", *partition_by, "_writer").drop("_writer")
+        if writers:
+            writer = exprs(_writer=f"pmod(xxhash64({', '.join(self.table.key)}), {writers})")
+            rows = rows.withColumns(writer).hint("rebalance", *partition_by, *writer).drop(*writer)
         write_id = uuid.uuid4().hex
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
             f"{self._data}/{WRITE_COLUMN}={write_id}", partitionBy=list(partition_by) or None
