@@ -14,7 +14,9 @@ log = logging.getLogger("ledgerloom")
 
 
 def _utc_time(text: str) -> datetime:
-    time = datetime.now(UTC).replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
+    if text == "now":
+        return datetime.now(UTC).replace(microsecond=0, tzinfo=None)
+    time = datetime.fromisoformat(text)
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
@@ -35,7 +37,9 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shared], help="build or refresh tables")
     run.set_defaults(command=_run_jobs)
     choices = ["all", *jobs_by_sector(), *all_jobs()]
-    run.add_argument("names", nargs="+", choices=choices, metavar="NAME", help="job, sector or 'all'")
+    run.add_argument(
+        "names", nargs="+", choices=choices, metavar="NAME", help="job, sector or 'all'"
+    )
     run.add_argument("--output-dir", required=True, help="the folder of stored tables")
     run.add_argument("--lookback-days", type=int, help="how far back a refresh recomputes")
     run.add_argument("--full-refresh", action="store_true", help="rebuild from the whole history")

@@ -1,7 +1,7 @@
 """Second statements of the jobs' results, in DuckDB SQL, for testing the Spark code against.
 
-Each ``sql/NAME.sql`` file lies beside the code that it checks and holds one SELECT. It favours plain
-logic over speed. A first line ``-- uses: a, b`` names the other files that it selects from.
+Each ``sql/NAME.sql`` file lies beside the code that it checks and holds one SELECT. It favours
+plain logic over speed. A first line ``-- uses: a, b`` names the other files that it selects from.
 """
 
 from functools import cache

@@ -47,7 +47,8 @@ def amount_argument(call_data: str, position: int) -> str:
     """The unsigned number in the word at ``position``; null if missing or beyond 38 digits."""
     start = _word_start(position)
     upper, lower = (
-        raw(f"conv(hex(substring({call_data}, {start + offset}, 8)), 16, 10)") for offset in (16, 24)
+        raw(f"conv(hex(substring({call_data}, {start + offset}, 8)), 16, 10)")
+        for offset in (16, 24)
     )
     fits_128_bits = f"substring({call_data}, {start}, 16) = X'{'00' * 16}'"
     value = f"try_add(try_multiply({upper}, {2**64}), {lower})"

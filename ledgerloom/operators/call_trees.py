@@ -34,7 +34,9 @@ def under_deepest_call(traces: DataFrame, calls: DataFrame, **columns: str) -> D
         .withColumns(exprs(_calls=f"count(_call) {over(TX_KEY)}"))
         .where("_calls > 0")
         .withColumns(exprs(_depth=f"explode({depths})"))
-        .withColumns(exprs(_above=f"max(_call) {over([*TX_KEY, 'slice(trace_address, 1, _depth)'])}"))
+        .withColumns(
+            exprs(_above=f"max(_call) {over([*TX_KEY, 'slice(trace_address, 1, _depth)'])}")
+        )
         .where("_call IS NULL AND _above IS NOT NULL")
         .transform(last_per_key, TRACE_KEY, ["_depth"])
         .selectExpr(*traces.columns, "_above.details.*")

@@ -11,9 +11,10 @@ from ledgerloom.storage.scratch import materialize
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's ``rank`` within its non-null keys, and the ``population`` it is ranked in.
 
-    Ranks count from 1 in ascending ``order``, and ties share one. Spark's range partitioner cuts the
-    order into ranges of even size; a row's rank is its rank in its range plus the sizes of the
-    ranges before. The ranges are written down first, so that a task that is run again sees the same.
+    Ranks count from 1 in ascending ``order``, and ties share one. Spark's range partitioner cuts
+    the order into ranges of even size; a row's rank is its rank in its range plus the sizes of the
+    ranges before. The ranges are written down first, so that a task that is run again sees the
+    same.
     """
     sort_columns = named(**{f"_sort{i}": sql for i, sql in enumerate([*keys, *order])})
     ranged = materialize(

@@ -164,7 +164,9 @@ def trailing_rows(
     return (
         scan(rows, keys, order, _number=running_count())
         .selectExpr("*", f"explode({chunks}) AS _chunk")
-        .withColumns(exprs(**{name: f"collect_list({sql}) {frame}" for name, sql in columns.items()}))
+        .withColumns(
+            exprs(**{name: f"collect_list({sql}) {frame}" for name, sql in columns.items()})
+        )
         .where(f"_chunk = {own_chunk}")
         .drop("_number", "_chunk")
     )

@@ -24,7 +24,11 @@ FEE_REVENUE = Table(
 
 # The treasury's share of the fees, from each day on.
 Schedule = Sequence[tuple[date, float]]
-TREASURY_SCHEDULE: Schedule = ((date.min, 0.25), (date(2024, 2, 8), 0.35), (date(2024, 2, 20), 0.175))
+TREASURY_SCHEDULE: Schedule = (
+    (date.min, 0.25),
+    (date(2024, 2, 8), 0.35),
+    (date(2024, 2, 20), 0.175),
+)
 
 
 def daily_fee_revenue(

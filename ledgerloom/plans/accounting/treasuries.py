@@ -39,6 +39,7 @@ REVALUATION_ACCOUNT = 39000
 
 def post_transfers(transfers: DataFrame, registry: DataFrame) -> DataFrame:
     """One signed posting per priced transfer and end that is a treasury."""
+    known_account = translate("category", COUNTERPARTY_ACCOUNTS)
     other_account = f"IF(is_incoming, {INCOME_ACCOUNT}, {EXPENSE_ACCOUNT})"
     return (
         transfer_ends(transfers.where("amount_usd IS NOT NULL"))
@@ -52,7 +53,7 @@ def post_transfers(transfers: DataFrame, registry: DataFrame) -> DataFrame:
             "price_usd",
             "address AS treasury_address",
             "IF(is_incoming, 'in', 'out') AS side",
-            f"coalesce({translate('category', COUNTERPARTY_ACCOUNTS)}, {other_account}) AS account_code",
+            f"coalesce({known_account}, {other_account}) AS account_code",
             f"IF(is_incoming, amount_raw, {negate('amount_raw')}) AS change",
             "IF(is_incoming, amount_usd, 0 - amount_usd) AS value_usd",
         )
@@ -78,12 +79,18 @@ def mark_to_market(postings: DataFrame) -> DataFrame:
 
 
 def revaluation_postings(ledger: DataFrame) -> DataFrame:
-    """Each change in a holding's revaluation; with them, its postings add up to its market value."""
+    """Each change in a holding's revaluation. With these, postings add up to market value."""
     marks = last_per_key(
         ledger.select(*REVALUATIONS.key, "revaluation_usd"), REVALUATIONS.key, ["revaluation_usd"]
     )
     return (
-        scan(marks, HOLDING_KEY, ["block_time"], hour_of("block_time"), before=previous("revaluation_usd"))
+        scan(
+            marks,
+            HOLDING_KEY,
+            ["block_time"],
+            hour_of("block_time"),
+            before=previous("revaluation_usd"),
+        )
         .withColumns(
             exprs(
                 value_usd="revaluation_usd - coalesce(before, 0)",

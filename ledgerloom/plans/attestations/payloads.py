@@ -46,7 +46,7 @@ _TEXT = f"""CASE kind
 
 
 def payload_values(attested: DataFrame) -> DataFrame:
-    """One ``value`` per run of like words, numbered by ``turn`` within its attestation and ``kind``.
+    """One ``value`` per run of like words, with its ``turn`` among the runs of its ``kind``.
 
     Offsets, and the length that precedes a string, belong to the encoding and are dropped.
     """
@@ -79,7 +79,9 @@ def assign_values(attested: DataFrame, schema_fields: DataFrame) -> DataFrame:
     ).withColumns(exprs(turn=f"row_number() {same_kind}"))
     slot = {name: name for name in ("field_index", "data_type", "field_name", "kind", "turn")}
     fields = lookup(attested, slots, on_chain("schema_uid"), "inner", **slot)
-    return lookup(fields, payload_values(attested), [*EVENT_KEY, "kind", "turn"], decoded_value="value")
+    return lookup(
+        fields, payload_values(attested), [*EVENT_KEY, "kind", "turn"], decoded_value="value"
+    )
 
 
 def attestation_fields(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -72,7 +72,9 @@ def split_schemas(events: DataFrame) -> DataFrame:
     )
     return (
         first_per_key(schemas, ["blockchain", "schema_uid"], EVENT_ORDER)
-        .selectExpr("blockchain", "schema_uid", "posexplode(split(schema, ',')) AS (position, piece)")
+        .selectExpr(
+            "blockchain", "schema_uid", "posexplode(split(schema, ',')) AS (position, piece)"
+        )
         .withColumns(exprs(words="split(trim(piece), ' ')"))
         .where("size(words) = 2")
         .withColumns(exprs(field_index="position + 1", data_type="words[0]", field_name="words[1]"))

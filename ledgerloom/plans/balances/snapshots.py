@@ -61,7 +61,12 @@ def describe_readings(readings: DataFrame, tokens: DataFrame) -> DataFrame:
     return (
         readings.withColumns(exprs(balance_raw=usable("balance_raw")))
         .transform(
-            with_token, tokens, "token_address", symbol="symbol", decimals="decimals", name="token_name"
+            with_token,
+            tokens,
+            "token_address",
+            symbol="symbol",
+            decimals="decimals",
+            name="token_name",
         )
         .withColumns(
             exprs(
@@ -96,7 +101,9 @@ def carry_forward(
 def load_snapshots(inputs: Inputs) -> DataFrame:
     return inputs.shared(
         SNAPSHOTS,
-        lambda: describe_readings(closing_readings(inputs["balance_readings"]), load_tokens(inputs)),
+        lambda: describe_readings(
+            closing_readings(inputs["balance_readings"]), load_tokens(inputs)
+        ),
     )
 
 
@@ -154,7 +161,7 @@ def subset_balances_incremental(
     """Maintain daily balances of some wallets or tokens; by default, exchanges and treasuries.
 
     A new table is built in full as of ``backfill_days`` before the run time, and then brought up to
-    date one day at a time. An existing table gets a single refresh.
+    date one day at a time. A table that is a day old gets a single refresh.
     """
     run = Run(spark, source_dir, **options)
     for daily_run in run.backfill(SUBSET_BALANCES, backfill_days):

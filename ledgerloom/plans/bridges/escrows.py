@@ -27,7 +27,7 @@ def escrow_events(events: DataFrame) -> DataFrame:
 
 
 def pair_escrows(escrows: DataFrame) -> DataFrame:
-    """An order filled in parts reuses its hashlock, so the n-th source goes with the n-th target."""
+    """An order filled in parts reuses its hashlock, so the two sides are paired by number."""
     numbered = scan(
         escrows,
         ["hashlock", "side"],
@@ -36,9 +36,10 @@ def pair_escrows(escrows: DataFrame) -> DataFrame:
         number=running_count(),
     )
     escrow = struct_of(*EVENT_KEY, "block_time", "amount_raw")
+    sides = {side: f"max({escrow}) FILTER (WHERE side = '{side}')" for side in ("src", "dst")}
     return (
         numbered.groupBy("hashlock", "number")
-        .agg(*named(**{side: f"max({escrow}) FILTER (WHERE side = '{side}')" for side in ("src", "dst")}))
+        .agg(*named(**sides))
         .where("src IS NOT NULL")
         .select(
             "src.*",

@@ -26,7 +26,8 @@ BRIDGE_SENDS = Table(
 def infer_cargo(events: DataFrame, transactions: DataFrame, token_events: DataFrame) -> DataFrame:
     """Give a transaction's first message what the transaction carried.
 
-    That is the coin it sent beyond the fees or, if it sent exactly the fees, its last token transfer.
+    That is the coin it sent beyond the fees or, if it sent exactly the fees, its last token
+    transfer.
     """
     sending = only_in(token_events, events.where("event_name = 'MessageSent'"), TX_KEY)
     last_tokens = (
@@ -41,7 +42,9 @@ def infer_cargo(events: DataFrame, transactions: DataFrame, token_events: DataFr
     return (
         well_formed(events, "MessageSent")
         .withColumns(
-            exprs(fees=wide_sum("fee", over(TX_KEY)), first_message=f"min(evt_index) {over(TX_KEY)}")
+            exprs(
+                fees=wide_sum("fee", over(TX_KEY)), first_message=f"min(evt_index) {over(TX_KEY)}"
+            )
         )
         .withColumns(exprs(fees=narrow("fees")))
         .transform(with_transaction, transactions, sender="from_address", value_raw="value_raw")
@@ -62,6 +65,8 @@ def bridge_sends(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Work out what value each cross-chain message carried, apart from its fees."""
     run = Run(spark, source_dir, **options)
     inputs = run.recent(BRIDGE_SENDS)
-    sends = infer_cargo(inputs["decoded_events"], inputs["chain_transactions"], inputs["token_events"])
+    sends = infer_cargo(
+        inputs["decoded_events"], inputs["chain_transactions"], inputs["token_events"]
+    )
     valued = with_value(sends, load_tokens(inputs), load_prices(inputs), "currency_contract")
     return run.merge(BRIDGE_SENDS, valued)

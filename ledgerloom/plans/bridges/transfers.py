@@ -23,7 +23,8 @@ BRIDGE_FLOWS = Table(
 )
 
 DEPARTURE, ARRIVAL = "TransferSent", "TransferBonded"
-# How long before its arrival a departure may lie, and, as chains keep their own clocks, how long after.
+# How long before its arrival a departure may lie, and, as chains keep their own clocks, how long
+# after.
 MAX_DAYS_BEFORE = 30
 MAX_DAYS_AFTER = 1
 
@@ -31,8 +32,8 @@ MAX_DAYS_AFTER = 1
 def earliest_departures(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
     """The key of each arrival that has a departure in reach, with the earliest such ``departure``.
 
-    An arrival leaves a probe at the start of its reach on each other chain that sent its id, and the
-    probe reads the next departure there. So an id that is used over and over causes no pairs.
+    An arrival leaves a probe at the start of its reach on each other chain that sent its id, and
+    the probe reads the next departure there. So an id that is used over and over causes no pairs.
     """
     senders = departures.groupBy("transfer_id").agg(*named(chains="collect_set(blockchain)"))
     probes = lookup(arrivals, senders, ["transfer_id"], "inner", chains="chains").selectExpr(
@@ -66,7 +67,9 @@ def match_arrivals(
     arrivals: DataFrame, departures: DataFrame, tokens: DataFrame, prices: DataFrame
 ) -> DataFrame:
     return (
-        lookup(arrivals, earliest_departures(arrivals, departures), EVENT_KEY, departure="departure")
+        lookup(
+            arrivals, earliest_departures(arrivals, departures), EVENT_KEY, departure="departure"
+        )
         .transform(with_value, tokens, prices)
         .withColumns(
             exprs(

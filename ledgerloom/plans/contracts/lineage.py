@@ -61,7 +61,9 @@ def deployer_lineages(contracts: DataFrame, shared_factories: DataFrame) -> Data
 
     A factory may have made millions of contracts, but it is climbed only once.
     """
-    lineages = contracts.selectExpr("blockchain", "deployer", "array(deployer) AS lineage").distinct()
+    lineages = contracts.selectExpr(
+        "blockchain", "deployer", "array(deployer) AS lineage"
+    ).distinct()
     factories = materialize(
         only_in(contracts, contracts, on_chain("contract_address", "deployer"))
         .transform(with_known, shared_factories, "contract_address", "left_anti")
@@ -70,7 +72,9 @@ def deployer_lineages(contracts: DataFrame, shared_factories: DataFrame) -> Data
     top = on_chain("element_at(lineage, -1)", "contract_address")
     for _ in range(MAX_FACTORY_DEPTH):
         lineages = lookup(lineages, factories, top, parent="deployer").selectExpr(
-            "blockchain", "deployer", "nvl2(parent, array_append(lineage, parent), lineage) AS lineage"
+            "blockchain",
+            "deployer",
+            "IF(parent IS NULL, lineage, array_append(lineage, parent)) AS lineage",
         )
     return lineages
 

@@ -43,11 +43,17 @@ def name_contracts(
         f"IF(deployer_category = '{SHARED_FACTORY}', 'Deterministic Deployer', NULL)",
     )
     return (
-        with_known(contracts, registry, "contract_address", own_owner="owner_name", label="label_name")
+        with_known(
+            contracts, registry, "contract_address", own_owner="owner_name", label="label_name"
+        )
         .transform(with_known, registry, "creator_address", creator_owner="owner_name")
         .transform(with_known, registry, "deployer", deployer_category="category")
-        .transform(lookup, pools, on_chain("contract_address", "pool_address"), pool_project="project")
-        .transform(with_token, tokens, "contract_address", token_symbol="symbol", token="token_name")
+        .transform(
+            lookup, pools, on_chain("contract_address", "pool_address"), pool_project="project"
+        )
+        .transform(
+            with_token, tokens, "contract_address", token_symbol="symbol", token="token_name"
+        )
         .withColumns(
             exprs(
                 contract_project=_title_case(project),

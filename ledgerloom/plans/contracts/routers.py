@@ -20,7 +20,8 @@ NFT_ROUTERS = Table(
     key=(*CONTRACT_KEY, "deployer"),
 )
 
-# A router has more than this many transactions from strangers, over more than this many collections.
+# A router has more than this many transactions from strangers, over more than this many
+# collections.
 OUTSIDE_TX_THRESHOLD = 10
 COLLECTION_THRESHOLD = 2
 
@@ -36,7 +37,9 @@ def discover_routers(
         .distinct()
     )
     received = only_in(
-        transactions.selectExpr(*TX_KEY, "to_address AS contract_address", "from_address AS sender"),
+        transactions.selectExpr(
+            *TX_KEY, "to_address AS contract_address", "from_address AS sender"
+        ),
         candidates,
         CONTRACT_KEY,
     )

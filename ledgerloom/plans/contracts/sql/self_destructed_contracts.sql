@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT *, (block_number, tx_index, tx_hash, trace_index) AS place FROM chain_traces WHERE success
+    SELECT *, (block_number, tx_index, tx_hash, trace_index) AS place
+    FROM chain_traces WHERE success
 ),
 created AS (
     SELECT *, place < max(place) OVER (PARTITION BY blockchain, contract_address) AS is_recreated

@@ -45,7 +45,10 @@ def fee_changes(events: DataFrame) -> DataFrame:
 def rate_trades(trades: DataFrame, pools: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply the pool's last change before each trade, or else the rate it was announced with."""
     announced = lookup(
-        trades.select(*EVENT_HEADER, "pool_address", "amount_usd"), pools, POOL_KEY, fee_ppm="fee_ppm"
+        trades.select(*EVENT_HEADER, "pool_address", "amount_usd"),
+        pools,
+        POOL_KEY,
+        fee_ppm="fee_ppm",
     )
     return (
         as_of_join(

@@ -3,7 +3,8 @@
 WITH sampled AS (
     SELECT s.*, own.symbol
     FROM trade_sides s
-    JOIN token_metadata own ON own.blockchain = s.blockchain AND own.contract_address = token_address
+    JOIN token_metadata own
+        ON own.blockchain = s.blockchain AND own.contract_address = token_address
     JOIN token_metadata o ON o.blockchain = s.blockchain AND o.contract_address = other_token
     WHERE amount_usd > 0 AND amount > 0 AND o.is_trusted AND NOT own.is_trusted
         AND own.symbol IS NOT NULL

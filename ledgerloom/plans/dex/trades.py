@@ -140,7 +140,7 @@ def dex_trades_incremental(
     """Keep a trade table current with daily look-back merges, while swaps and prices arrive late.
 
     A new table is built in full as of ``backfill_days`` before the run time, and then brought up to
-    date one day at a time. An existing table gets a single refresh.
+    date one day at a time. A table that is a day old gets a single refresh.
     """
     run = Run(spark, source_dir, **options)
     for daily_run in run.backfill(SCHEDULED_TRADES, backfill_days):

@@ -30,6 +30,7 @@ PROJECTION = timedelta(days=365)
 def lock_states(events: DataFrame) -> DataFrame:
     """Each lock's amount and end after every day with an event, from its first deposit on."""
     is_deposit = "event_name = 'LockDeposit'"
+    terms = struct_of(*EVENT_ORDER, "unlock_time")
     so_far = over(LOCK_KEY, ["block_date"])
     return (
         well_formed(events, "LockDeposit", "LockWithdraw")
@@ -44,14 +45,19 @@ def lock_states(events: DataFrame) -> DataFrame:
         .agg(
             *named(
                 change=wide_sum("change"),
-                deposit=f"max({struct_of(*EVENT_ORDER, 'unlock_time')}) FILTER (WHERE {is_deposit})",
+                deposit=f"max({terms}) FILTER (WHERE {is_deposit})",
             )
         )
         .withColumns(
-            exprs(locked=wide_total("change", so_far), unlock_epoch=f"(max(deposit) {so_far}).unlock_time")
+            exprs(
+                locked=wide_total("change", so_far),
+                unlock_epoch=f"(max(deposit) {so_far}).unlock_time",
+            )
         )
         .where("unlock_epoch IS NOT NULL")
-        .select(*LOCK_BALANCES.key, "unlock_epoch", *named(locked_amount=scaled(wide_double("locked"))))
+        .select(
+            *LOCK_BALANCES.key, "unlock_epoch", *named(locked_amount=scaled(wide_double("locked")))
+        )
     )
 
 

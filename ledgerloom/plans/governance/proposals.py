@@ -48,11 +48,13 @@ def tally_votes(events: DataFrame, run_time: datetime) -> DataFrame:
         .agg(
             *named(
                 **{name: wide_sum(name) for name in weights},
-                end_time=f"min_by(end_time, {struct_of(*EVENT_ORDER)}) FILTER (WHERE end_time IS NOT NULL)",
+                end_time=f"""min_by(end_time, {struct_of(*EVENT_ORDER)})
+                    FILTER (WHERE event_name = 'ProposalCreated')""",
                 is_cancelled="bool_or(event_name = 'ProposalCanceled')",
                 voters="count(DISTINCT voter)",
                 top_weight="max(weight)",
-                top_voter=f"min_by(voter, struct({negate('weight')}, voter)) FILTER (WHERE voter IS NOT NULL)",
+                top_voter=f"""min_by(voter, struct({negate("weight")}, voter))
+                    FILTER (WHERE event_name = 'VoteCast')""",
             )
         )
         .where("end_time IS NOT NULL")

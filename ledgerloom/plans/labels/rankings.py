@@ -75,7 +75,9 @@ def marked_profits(trades: DataFrame, feed: DataFrame) -> DataFrame:
     """The takers whose traded amounts are worth more at the latest quotes than they were then."""
     latest = last_per_key(asset_quotes(feed).drop("symbol"), ASSET_KEY, ["price_minute", "price"])
     return (
-        lookup(trade_sides(trades).where("amount IS NOT NULL"), latest, ASSET_KEY, "inner", now="price")
+        lookup(
+            trade_sides(trades).where("amount IS NOT NULL"), latest, ASSET_KEY, "inner", now="price"
+        )
         .groupBy("blockchain", *named(address="taker"))
         .agg(*named(total_profit="sum(amount * now - amount_usd)", volume="sum(amount_usd)"))
         .where("total_profit > 0 AND volume > 0")
@@ -127,4 +129,6 @@ def smart_trader_labels(spark: SparkSession, source_dir: str, **options) -> Data
 def nft_volume_labels(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Label the top 1, 5 and 10 percent of NFT traders by USD volume."""
     run = Run(spark, source_dir, **options)
-    return run.report(NFT_VOLUME_LABELS, top_nft_traders(load_sales(run.history(NFT_VOLUME_LABELS))))
+    return run.report(
+        NFT_VOLUME_LABELS, top_nft_traders(load_sales(run.history(NFT_VOLUME_LABELS)))
+    )

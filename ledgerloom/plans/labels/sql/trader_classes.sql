@@ -18,7 +18,8 @@ months AS (
     GROUP BY blockchain, from_address, date_trunc('month', block_time)
 )
 SELECT tx_from AS address,
-    prefix || if(basis < 1e5, 'Turtle', if(basis < 5e5, 'Shark', 'Whale')) || ' trader' AS label_name,
+    prefix || if(basis < 1e5, 'Turtle', if(basis < 5e5, 'Shark', 'Whale')) || ' trader'
+        AS label_name,
     basis AS label_basis
 FROM traders
 UNION ALL

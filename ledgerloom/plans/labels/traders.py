@@ -102,7 +102,9 @@ def size_classes(trades: DataFrame, run_time: datetime) -> DataFrame:
 def likely_bots(transactions: DataFrame, institutions: DataFrame, run_time: datetime) -> DataFrame:
     """Senders with an inhuman month on a chain where they are still active."""
     return (
-        transactions.groupBy("blockchain", *named(address="from_address", month=month_of("block_time")))
+        transactions.groupBy(
+            "blockchain", *named(address="from_address", month=month_of("block_time"))
+        )
         .agg(*named(sent="count(*)", last_sent="max(block_time)"))
         .groupBy("blockchain", "address")
         .agg(*named(sent="max(sent)", last_sent="max(last_sent)"))

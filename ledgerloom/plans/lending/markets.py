@@ -131,7 +131,9 @@ def lending_borrow_ledger(spark: SparkSession, source_dir: str, **options) -> Da
     inputs = run.recent(BORROW_LEDGER)
     events = inputs["decoded_events"]
     run.merge(BORROW_LEDGER.quarantine, malformed(events, *BORROW_EVENTS))
-    return run.merge(BORROW_LEDGER, book_borrowing(events, load_tokens(inputs), load_prices(inputs)))
+    return run.merge(
+        BORROW_LEDGER, book_borrowing(events, load_tokens(inputs), load_prices(inputs))
+    )
 
 
 def lending_supply_ledger(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -150,4 +152,6 @@ def lending_flash_loans(spark: SparkSession, source_dir: str, **options) -> Data
     inputs = run.recent(FLASH_LOANS)
     events = inputs["decoded_events"]
     run.merge(FLASH_LOANS.quarantine, malformed(events, "FlashLoan"))
-    return run.merge(FLASH_LOANS, book_flash_loans(events, load_tokens(inputs), load_prices(inputs)))
+    return run.merge(
+        FLASH_LOANS, book_flash_loans(events, load_tokens(inputs), load_prices(inputs))
+    )

@@ -45,4 +45,6 @@ def nft_loan_lifecycle(spark: SparkSession, source_dir: str, **options) -> DataF
     """Complete every event of an NFT-backed loan with the parties known from its earlier events."""
     run = Run(spark, source_dir, **options)
     inputs = run.history(LOAN_EVENTS)
-    return run.report(LOAN_EVENTS, complete_loan_events(inputs["decoded_events"], load_prices(inputs)))
+    return run.report(
+        LOAN_EVENTS, complete_loan_events(inputs["decoded_events"], load_prices(inputs))
+    )

@@ -13,7 +13,8 @@ WITH moves AS (
     WHERE e.event_name IN ('Supply', 'Withdraw')
 )
 SELECT blockchain, tx_hash, evt_index, block_time,
-    if(is_supply, ['repay', 'supply', 'repay + supply'], ['borrow', 'withdraw', 'borrow + withdraw'])
+    if(is_supply, ['repay', 'supply', 'repay + supply'],
+        ['borrow', 'withdraw', 'borrow + withdraw'])
         [outcome] AS action_name,
     p ->> 'user' AS depositor, token_address, supply_change_raw,
     TRY_CAST((supply_change_raw::VARCHAR::BIGNUM + if(is_supply, -moved, moved)::VARCHAR::BIGNUM)

@@ -51,11 +51,12 @@ def fill_minutes(updates: DataFrame, run_time: datetime) -> DataFrame:
     of minutes.
     """
     so_far = over(INDEX_KEY, ["block_minute"])
+    before_next = f"lead(block_minute) {so_far} - INTERVAL 1 MINUTE"
     states = updates.select(
         *INDEX_KEY,
         *named(
             first_minute="block_minute",
-            last_minute=f"least(lead(block_minute) {so_far} - INTERVAL 1 MINUTE, {literal(run_time)})",
+            last_minute=f"least({before_next}, {literal(run_time)})",
             **{f"{name}_amount": f"coalesce((max({name}) {so_far}).amount, 0)" for name in SERIES},
         ),
     ).where("first_minute <= last_minute")

@@ -34,12 +34,19 @@ def pool_timeline(swaps: DataFrame, events: DataFrame) -> DataFrame:
     place = ("blockchain", "contract_address AS pool_address", *EVENT_ORDER)
     ticks = (
         swaps.where(f"tick BETWEEN -{MAX_TICK} AND {MAX_TICK}")
-        .transform(only_in, events.where("event_name = 'RangeChanged'"), on_chain("contract_address"))
+        .transform(
+            only_in, events.where("event_name = 'RangeChanged'"), on_chain("contract_address")
+        )
         .selectExpr(*place, "tick", "false AS is_change")
         .distinct()
     )
     changes = well_formed(events, "RangeChanged").selectExpr(
-        *place, "owner AS owner_address", "tick_lower", "tick_upper", "liquidity", "true AS is_change"
+        *place,
+        "owner AS owner_address",
+        "tick_lower",
+        "tick_upper",
+        "liquidity",
+        "true AS is_change",
     )
     return scan(
         ticks.unionByName(changes, allowMissingColumns=True),

@@ -58,7 +58,10 @@ def hourly_block_times(blocks: DataFrame, earlier_hours: DataFrame) -> DataFrame
     order, never blocks. ``earlier_hours`` supplies that block for the first hour of a window.
     """
     hours = _per_hour(
-        blocks, blocks="count(*)", first_block_time="min(block_time)", last_block_time="max(block_time)"
+        blocks,
+        blocks="count(*)",
+        first_block_time="min(block_time)",
+        last_block_time="max(block_time)",
     )
     span = exact_seconds_between("coalesce(before, first_block_time)", "last_block_time")
     return (
@@ -82,7 +85,9 @@ def with_hourly_activity(
         tx_per_second=f"count(*) / {SECONDS_PER_HOUR}",
     )
     newcomers = _per_hour(senders, "first_seen", new_addresses="count(*)")
-    contracts = _per_hour(contract_creations(traces), new_contracts="count(DISTINCT contract_address)")
+    contracts = _per_hour(
+        contract_creations(traces), new_contracts="count(DISTINCT contract_address)"
+    )
     for figures in (traffic, newcomers, contracts):
         hours = hours.join(figures, list(_CHAIN_HOUR), "left")
     return hours
@@ -147,5 +152,9 @@ def address_pair_metrics(spark: SparkSession, source_dir: str, **options) -> Dat
     run = Run(spark, source_dir, **options)
     inputs = run.recent(PAIR_METRICS, late_rows_of=["chain_transactions"])
     transactions = inputs["chain_transactions"]
-    profiles = extend_profiles(inputs.carried(ADDRESS_PROFILES), transactions, inputs["chain_traces"])
-    return run.merge(PAIR_METRICS, hourly_pairs(transactions, run.replace(ADDRESS_PROFILES, profiles)))
+    profiles = extend_profiles(
+        inputs.carried(ADDRESS_PROFILES), transactions, inputs["chain_traces"]
+    )
+    return run.merge(
+        PAIR_METRICS, hourly_pairs(transactions, run.replace(ADDRESS_PROFILES, profiles))
+    )

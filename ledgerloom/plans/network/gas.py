@@ -104,14 +104,20 @@ def gas_price_distribution(transactions: DataFrame) -> DataFrame:
                 quantiles="approx_percentile(gwei, array(0.1, 0.5, 0.9), 1000)",
             )
         )
-        .withColumns(exprs(gas_p10="quantiles[0]", gas_median="quantiles[1]", gas_p90="quantiles[2]"))
+        .withColumns(
+            exprs(gas_p10="quantiles[0]", gas_median="quantiles[1]", gas_p90="quantiles[2]")
+        )
     )
 
 
-def price_user_operations(events: DataFrame, transactions: DataFrame, prices: DataFrame) -> DataFrame:
+def price_user_operations(
+    events: DataFrame, transactions: DataFrame, prices: DataFrame
+) -> DataFrame:
     return (
         well_formed(events, "UserOperation")
-        .transform(with_transaction, transactions, "left", bundler="from_address", tx_fee=EXECUTION_FEE)
+        .transform(
+            with_transaction, transactions, "left", bundler="from_address", tx_fee=EXECUTION_FEE
+        )
         .transform(with_coin_price, prices)
         .withColumns(
             exprs(
@@ -135,7 +141,9 @@ def gas_fees(spark: SparkSession, source_dir: str, **options) -> DataFrame:
 def gas_price_quantiles(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Describe the gas prices of each chain and minute, in gwei."""
     run = Run(spark, source_dir, **options)
-    return run.merge(GAS_PRICES, gas_price_distribution(run.recent(GAS_PRICES)["chain_transactions"]))
+    return run.merge(
+        GAS_PRICES, gas_price_distribution(run.recent(GAS_PRICES)["chain_transactions"])
+    )
 
 
 def user_operations(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -38,7 +38,9 @@ def read_inscriptions(transactions: DataFrame) -> DataFrame:
     """Every inscription, even if its JSON is broken, with the members that could be read."""
     text = f"make_valid_utf8(string(substring(call_data, {PREFIX.index(b'{') + 1})))"
     return (
-        transactions.where(f"success AND substring(call_data, 1, {len(PREFIX)}) = X'{PREFIX.hex()}'")
+        transactions.where(
+            f"success AND substring(call_data, 1, {len(PREFIX)}) = X'{PREFIX.hex()}'"
+        )
         .withColumns(exprs(full_inscription=text))
         .transform(computed_once, body=json_object("full_inscription", _MEMBERS))
         .withColumns(

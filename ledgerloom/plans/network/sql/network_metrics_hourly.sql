@@ -1,7 +1,8 @@
 -- uses: contract_creations
 WITH gaps AS (
     SELECT blockchain, date_trunc('hour', block_time) AS block_hour,
-        epoch(block_time - lag(block_time) OVER (PARTITION BY blockchain ORDER BY block_time)) AS gap
+        epoch(block_time - lag(block_time) OVER (PARTITION BY blockchain ORDER BY block_time))
+            AS gap
     FROM chain_blocks
 ),
 sent AS (

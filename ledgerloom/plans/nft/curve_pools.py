@@ -33,7 +33,8 @@ CURVE_SALES = Table(
     partition_by=BY_CHAIN_MONTH,
 )
 
-# buyFromCurve(trader, ids) and sellToCurve(trader, ids) on a pool; moveItem(from, to, id) on an NFT.
+# buyFromCurve(trader, ids) and sellToCurve(trader, ids) on a pool; moveItem(from, to, id) on an
+# NFT.
 BUY_SELECTOR = "0x313ecbc1"
 SELL_SELECTOR = "0xf57c7900"
 MOVE_ITEM_SELECTOR = "0xd31422b9"
@@ -44,7 +45,9 @@ _CALL_KEY = (*TX_KEY, "call_trace_index")
 def pool_actions(traces: DataFrame) -> DataFrame:
     """The payments and item moves that a pool made while it served a buy or a sell."""
     calls = successful_calls(traces)
-    is_buy, is_sell = (calls_method("call_data", method) for method in (BUY_SELECTOR, SELL_SELECTOR))
+    is_buy, is_sell = (
+        calls_method("call_data", method) for method in (BUY_SELECTOR, SELL_SELECTOR)
+    )
     is_move = calls_method("call_data", MOVE_ITEM_SELECTOR, words=3)
     actions = calls.where(f"value_raw > 0 OR {is_move}").select(
         *TRACE_KEY,
@@ -70,6 +73,7 @@ def pool_actions(traces: DataFrame) -> DataFrame:
 
 def payouts_per_call(actions: DataFrame, fee_wallets: DataFrame) -> DataFrame:
     """What the pool paid to the platform, to its customer and, as a royalty, to anyone else."""
+    first_payee = "min_by(to_address, trace_index)"
     role = """CASE WHEN is_fee THEN 'platform'
         WHEN array_contains(customers, to_address) THEN 'customer' ELSE 'royalty' END"""
     return (
@@ -81,8 +85,8 @@ def payouts_per_call(actions: DataFrame, fee_wallets: DataFrame) -> DataFrame:
                 platform_fee=wide_sum("IF(role = 'platform', value_raw, NULL)"),
                 royalty_fee=wide_sum("IF(role = 'royalty', value_raw, NULL)"),
                 to_customer=wide_sum("IF(role = 'customer', value_raw, NULL)"),
-                platform_fee_address="min_by(to_address, trace_index) FILTER (WHERE role = 'platform')",
-                royalty_fee_address="min_by(to_address, trace_index) FILTER (WHERE role = 'royalty')",
+                platform_fee_address=f"{first_payee} FILTER (WHERE role = 'platform')",
+                royalty_fee_address=f"{first_payee} FILTER (WHERE role = 'royalty')",
             )
         )
     )
@@ -100,7 +104,9 @@ def traded_items(actions: DataFrame, token_events: DataFrame) -> DataFrame:
             "block_number",
             "block_time",
             "token_id",
-            *named(nft_contract_address="contract_address", seller="from_address", buyer="to_address"),
+            *named(
+                nft_contract_address="contract_address", seller="from_address", buyer="to_address"
+            ),
         )
         .distinct()
     )

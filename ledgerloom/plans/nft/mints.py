@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.chains import EVENT_KEY, TX_KEY, ZERO_ADDRESS
 from ledgerloom.functions.amounts import scaled, wide_double, wide_sum
 from ledgerloom.functions.expressions import exprs, literal, named, over
-from ledgerloom.operators.lookups import lookup
+from ledgerloom.operators.lookups import lookup, only_in
 from ledgerloom.operators.reshape import first_per_key
 from ledgerloom.plans.nft.transfers import NFT_TRANSFERS, load_nft_transfers
 from ledgerloom.plans.prices.valuation import (
@@ -77,10 +77,11 @@ def price_mints(
     purchase = [*_PAYER, "block_time"]
     purchases = mints.select(*purchase).distinct()
     offered = (
-        lookup(payments, purchases, _PAYER, "inner", block_time="block_time")
+        only_in(payments, mints, _PAYER)
         .distinct()
-        .groupBy(*purchase, "is_token", "token_address")
+        .groupBy(*_PAYER, "is_token", "token_address")
         .agg(*named(total=wide_sum("amount_raw")))
+        .transform(lookup, purchases, _PAYER, "inner", block_time="block_time")
         .transform(with_value, tokens, prices, amount_raw=wide_double("total"))
     )
     chosen = first_per_key(

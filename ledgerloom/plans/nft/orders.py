@@ -71,14 +71,14 @@ def _classify_lines(lines: DataFrame, fee_wallets: DataFrame) -> DataFrame:
     order = over(EVENT_KEY)
     is_money = "token_standard IN ('native', 'erc20')"
     is_nft = "token_standard IN ('erc721', 'erc1155')"
+    is_first_offer = "side = 'offer' AND line_index = 1"
     category = f"CASE WHEN {is_nft} THEN 'Buy' WHEN token_standard = 'erc20' THEN 'Sell' END"
     is_payout = f"side = 'consideration' AND {is_money}"
     is_proceeds = "is_price AND line_index = first_price_line"
+    is_royalty = f"{is_payout} AND is_fee IS NULL AND NOT ({is_proceeds})"
     return (
         with_known(lines, fee_wallets, "recipient", is_fee="true")
-        .withColumns(
-            exprs(trade_category=f"max(IF(side = 'offer' AND line_index = 1, {category}, NULL)) {order}")
-        )
+        .withColumns(exprs(trade_category=f"max(IF({is_first_offer}, {category}, NULL)) {order}"))
         .withColumns(
             exprs(
                 is_item=f"{is_nft} AND (side = 'offer') = (trade_category = 'Buy')",
@@ -91,7 +91,7 @@ def _classify_lines(lines: DataFrame, fee_wallets: DataFrame) -> DataFrame:
             exprs(
                 price="IF(is_price, amount_raw, NULL)",
                 platform_fee=f"IF({is_payout} AND is_fee, amount_raw, NULL)",
-                royalty_fee=f"IF({is_payout} AND is_fee IS NULL AND NOT ({is_proceeds}), amount_raw, NULL)",
+                royalty_fee=f"IF({is_royalty}, amount_raw, NULL)",
             )
         )
     )

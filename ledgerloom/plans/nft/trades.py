@@ -36,7 +36,9 @@ def with_marker(transactions: DataFrame, aggregators: DataFrame) -> DataFrame:
     markers = (
         aggregators.where("data_marker IS NOT NULL")
         .groupBy("blockchain")
-        .agg(*named(entries=f"sort_array(collect_list({entry}))", longest="max(length(data_marker))"))
+        .agg(
+            *named(entries=f"sort_array(collect_list({entry}))", longest="max(length(data_marker))")
+        )
     )
     tail = to_hex("substring(call_data, -least(longest, length(call_data)))")
     return lookup(
@@ -57,7 +59,9 @@ def attribute_aggregators(
     )
     parties = ("buyer", "seller", "tx_to")
     for party in parties:
-        sales = with_known(sales, aggregators, party, **{f"_{party}": "struct(address, owner_name)"})
+        sales = with_known(
+            sales, aggregators, party, **{f"_{party}": "struct(address, owner_name)"}
+        )
     aggregator = f"coalesce({', '.join(f'_{party}' for party in parties)})"
     return sales.withColumns(
         exprs(

@@ -33,7 +33,8 @@ _ITEMS = f"""IF(event_name = 'TransferBatch',
     filter(
         zip_with(token_ids, amounts_raw,
             (id, text) -> named_struct('token_id', id, 'amount', {usable("text")})),
-        item -> item.token_id IS NOT NULL AND item.amount > 0 AND item.amount < {BATCH_AMOUNT_LIMIT}),
+        item -> item.token_id IS NOT NULL
+            AND item.amount > 0 AND item.amount < {BATCH_AMOUNT_LIMIT}),
     array(named_struct(
         'token_id', token_id,
         'amount', IF(token_standard = 'erc721', {raw("1")}, {usable("amount_raw")}))))"""

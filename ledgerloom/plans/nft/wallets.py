@@ -69,4 +69,6 @@ def nft_wallet_profit(spark: SparkSession, source_dir: str, **options) -> DataFr
     run = Run(spark, source_dir, **options)
     inputs = run.history(WALLET_PROFIT)
     honest_sales = load_flagged_sales(inputs).where("NOT is_wash_trade")
-    return run.report(WALLET_PROFIT, realised_profit(wallet_actions(honest_sales, load_mints(inputs))))
+    return run.report(
+        WALLET_PROFIT, realised_profit(wallet_actions(honest_sales, load_mints(inputs)))
+    )

@@ -68,7 +68,9 @@ def flag_wash_trades(
             .where(f"trades >= {SUSPICIOUS_REPEATS}")
         )
         tested = lookup(tested, repeats, [*ITEM_KEY, party], **{f"is_repeat_{party}": "true"})
-        tested = lookup(tested, funders, on_chain(party, "address"), **{f"{party}_funder": "funder"})
+        tested = lookup(
+            tested, funders, on_chain(party, "address"), **{f"{party}_funder": "funder"}
+        )
 
     flags = {name: f"({test}) IS TRUE" for name, test in _TESTS.items()}
     return tested.withColumns(exprs(**flags, is_wash_trade=" OR ".join(flags)))

@@ -4,7 +4,8 @@ SELECT e.blockchain, tx_hash, evt_index, e.block_time, project,
         ELSE 'liquidate' END || if((p ->> 'isLong') = 'false', '-short', '-long') AS trade_type,
     coalesce(i.symbol, p ->> 'indexToken') AS virtual_asset,
     coalesce(c.symbol, p ->> 'collateralToken') AS underlying_asset,
-    virtual_asset || if((p ->> 'indexToken') = (p ->> 'collateralToken'), '', '-' || underlying_asset)
+    virtual_asset
+        || if((p ->> 'indexToken') = (p ->> 'collateralToken'), '', '-' || underlying_asset)
         AS market,
     (p ->> 'size')::DOUBLE / 1e30 AS volume_usd, (p ->> 'collateral')::DOUBLE / 1e30 AS margin_usd,
     if(event_name = 'LiquidatePosition', 0, (p ->> 'fee')::DOUBLE / 1e30) AS fee_usd,

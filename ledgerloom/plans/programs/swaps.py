@@ -46,16 +46,18 @@ def _first_match(items: str, predicate: str) -> str:
 
 
 def pair_swap_legs(transactions: DataFrame) -> DataFrame:
-    """Pair each swap with the two transfers that follow it, inside its row and without a shuffle."""
+    """Pair each swap with the two transfers that follow it, within its row and with no shuffle."""
     bought = _first_match(
         _legs(BOUGHT_LEG_OFFSETS),
         "leg -> leg.mint != sold.mint AND nvl(leg.inner_index, 0) > nvl(sold.inner_index, 0)",
     )
     legs = _first_match(
-        f"transform({_legs(SOLD_LEG_OFFSETS)}, sold -> named_struct('sold', sold, 'bought', {bought}))",
+        f"transform({_legs(SOLD_LEG_OFFSETS)}, sold -> struct(sold AS sold, {bought} AS bought))",
         "pair -> pair.bought IS NOT NULL",
     )
-    caller = _first_match("instructions", "i -> i.outer_index = swap.outer_index AND i.inner_index IS NULL")
+    caller = _first_match(
+        "instructions", "i -> i.outer_index = swap.outer_index AND i.inner_index IS NULL"
+    )
     swaps = f"""transform(instructions, (swap, position) -> IF(swap.action_name = 'swap', struct(
         position + 1 AS instruction_number,
         swap.to_account AS pool_id,
@@ -81,13 +83,14 @@ def attribute_to_bots(
     swaps: DataFrame, transactions: DataFrame, fee_wallets: DataFrame, prices: DataFrame
 ) -> DataFrame:
     """The swaps of transactions that paid a bot's fee wallet, unless that wallet itself traded."""
+    coin = NATIVE_COINS[PROGRAM_CHAIN]
     received = f"sum({raw('post_balance')} - pre_balance)"
     fees = (
         transactions.selectExpr("tx_id", "inline(account_activity)")
         .where("mint IS NULL AND post_balance > pre_balance")
         .transform(lookup, fee_wallets, ["address"], "inner", bot_name="owner_name")
         .groupBy("tx_id")
-        .agg(*named(bot_name="min(bot_name)", fee=scaled(received, NATIVE_COINS[PROGRAM_CHAIN].decimals)))
+        .agg(*named(bot_name="min(bot_name)", fee=scaled(received, coin.decimals)))
     )
     return (
         lookup(swaps, fee_wallets, [("trader", "address")], "left_anti")

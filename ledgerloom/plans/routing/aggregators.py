@@ -113,12 +113,14 @@ def decode_swap_calls(calls: DataFrame, methods: Sequence[SwapMethod]) -> DataFr
 
 
 def token_flows(swaps: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Per swap and token, the ``_FLOWS`` of its taker and receiver, and the ``largest`` transfer."""
+    """Per swap and token, what its taker and receiver moved, and the ``largest`` transfer."""
     beneath = under_outermost_call(
         transfers, swaps, swap_index="trace_index", taker="taker", receiver="declared.receiver"
     )
     return (
-        beneath.withColumns(exprs(**{name: f"amount_raw * ({sign})" for name, sign in _FLOWS.items()}))
+        beneath.withColumns(
+            exprs(**{name: f"amount_raw * ({sign})" for name, sign in _FLOWS.items()})
+        )
         .groupBy(*_SWAP_KEY, "token_address")
         .agg(
             *named(
@@ -146,6 +148,7 @@ def observed_swaps(flows: DataFrame, tokens: DataFrame, prices: DataFrame) -> Da
             token_address, symbol, {amount} AS amount_raw, {units} AS amount)"""
         return f"max({candidate}) FILTER (WHERE {amount} > 0)"
 
+    leaders = {name: best(name) for name in (*_FLOWS, "largest")}
     is_round_trip = "net_sent IS NULL OR net_received IS NULL"
     return (
         with_units(flows, tokens, "token_address")
@@ -153,7 +156,7 @@ def observed_swaps(flows: DataFrame, tokens: DataFrame, prices: DataFrame) -> Da
         .transform(with_price, prices, "token_address")
         .withColumns(exprs(is_trusted=f"(is_trusted OR token_address = {NATIVE_TOKEN}) IS TRUE"))
         .groupBy(*_SWAP_KEY)
-        .agg(*named(**{name: best(name) for name in (*_FLOWS, "largest")}, transfers="sum(transfers)"))
+        .agg(*named(**leaders, transfers="sum(transfers)"))
         .withColumns(
             exprs(
                 sold=f"IF({is_round_trip}, sent, net_sent)",
@@ -169,7 +172,9 @@ def reconcile_swaps(swaps: DataFrame, observed: DataFrame) -> DataFrame:
     sides = {}
     for side in ("sold", "bought"):
         sides[f"token_{side}_address"] = f"coalesce({side}.token_address, declared.{side}_token)"
-        sides |= {f"token_{side}_{part}": f"{side}.{part}" for part in ("symbol", "amount_raw", "amount")}
+        sides |= {
+            f"token_{side}_{part}": f"{side}.{part}" for part in ("symbol", "amount_raw", "amount")
+        }
     return lookup(swaps, observed, [*TX_KEY, ("trace_index", "swap_index")], **found).withColumns(
         exprs(
             **sides,

@@ -77,7 +77,8 @@ def match_orders(events: DataFrame, tokens: DataFrame, prices: DataFrame) -> Dat
 
     factors = ("buy_amount", "sell_limit", "sell_amount", "buy_limit")
     improvement = cross_difference(*(f"{factor}_limbs" for factor in factors))
-    return computed_once(trades, **{f"{factor}_limbs": limbs(factor) for factor in factors}).withColumns(
+    split = {f"{factor}_limbs": limbs(factor) for factor in factors}
+    return computed_once(trades, **split).withColumns(
         exprs(
             order_type="IF(flags % 2 = 0, 'SELL', 'BUY')",
             partial_fill="flags % 4 >= 2",

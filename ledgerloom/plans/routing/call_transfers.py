@@ -29,7 +29,9 @@ TRANSFER_FROM_SELECTOR = "0x23b872dd"
 
 def router_calls(traces: DataFrame, registry: DataFrame) -> DataFrame:
     routers = of_category(registry, "dex_router")
-    return with_known(successful_calls(traces), routers, "to_address", "inner", project="owner_name")
+    return with_known(
+        successful_calls(traces), routers, "to_address", "inner", project="owner_name"
+    )
 
 
 def transfers_in_calls(traces: DataFrame) -> DataFrame:

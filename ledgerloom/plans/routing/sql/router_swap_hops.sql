@@ -2,7 +2,8 @@
 WITH swaps AS (
     SELECT blockchain, tx_hash, p, evt_index AS swap_evt_index, count(*) OVER tx AS swaps_in_tx,
         lag(evt_index) OVER (tx ORDER BY evt_index) AS previous_index
-    FROM valid_events WHERE event_name = 'RouterSwap' WINDOW tx AS (PARTITION BY blockchain, tx_hash)
+    FROM valid_events WHERE event_name = 'RouterSwap'
+    WINDOW tx AS (PARTITION BY blockchain, tx_hash)
 )
 SELECT blockchain, tx_hash, evt_index, swap_evt_index, p ->> 'tokenIn' AS token_in,
     p ->> 'tokenOut' AS token_out, swaps_in_tx::INT AS swaps_in_tx,

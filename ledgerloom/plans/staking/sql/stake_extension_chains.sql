@@ -16,5 +16,6 @@ links AS (
     WHERE s.n = l.n + 1 AND event_name = 'TrancheExtended' AND (p ->> 'tranche') = current_tranche
 )
 SELECT * EXCLUDE (total, n), TRY_CAST(total::VARCHAR AS DECIMAL(38, 0)) AS total_raw,
-    n = max(n) OVER (PARTITION BY blockchain, contract_address, token_id, n - chain_level) AS is_last
+    n = max(n) OVER (PARTITION BY blockchain, contract_address, token_id, n - chain_level)
+        AS is_last
 FROM links

@@ -2,7 +2,8 @@
 WITH announced AS (
     SELECT *, p ->> 'pubkey' AS pubkey, p ->> 'credentials' AS credentials,
         (p ->> 'amountGwei')::HUGEINT || '000000000' AS wei,
-        row_number() OVER (PARTITION BY blockchain, tx_hash, contract_address, wei ORDER BY evt_index)
+        row_number() OVER (
+            PARTITION BY blockchain, tx_hash, contract_address, wei ORDER BY evt_index)
             AS turn
     FROM valid_events WHERE event_name = 'StakeDeposit'
 ),
@@ -15,7 +16,8 @@ paid AS (
 )
 SELECT blockchain, tx_hash, evt_index, a.block_number, a.block_time, pubkey,
     (p ->> 'amountGwei')::DOUBLE / 1e9 AS amount_staked, depositor, from_address AS tx_from,
-    CASE WHEN credentials LIKE '0x01%' THEN '0x' || right(credentials, 40) END AS withdrawal_address,
+    CASE WHEN credentials LIKE '0x01%' THEN '0x' || right(credentials, 40) END
+        AS withdrawal_address,
     (SELECT owner_name FROM address_registry r
         WHERE r.blockchain = a.blockchain AND category = 'staking_entity'
             AND address IN (depositor, from_address, pubkey, credentials)

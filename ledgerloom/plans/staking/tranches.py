@@ -32,8 +32,8 @@ STAKE_KEY = ("blockchain", "contract_address", "token_id")
 def follow_extensions(events: DataFrame) -> DataFrame:
     """Follow chains of any length in two scans, without recursion.
 
-    The first scan links each event to the one before it. The second gives each event the head of its
-    run of links; the run is a chain if that is a deposit. Level and total are then differences
+    The first scan links each event to the one before it. The second gives each event the head of
+    its run of links; the run is a chain if that is a deposit. Level and total are then differences
     between the event's running figures and those of its head.
     """
     steps = well_formed(events, "TrancheDeposit", "TrancheExtended").selectExpr(
@@ -55,6 +55,7 @@ def follow_extensions(events: DataFrame) -> DataFrame:
     )
     head = f"""IF(NOT is_deposit AND tranche = tranche_before, NULL,
         struct(is_deposit, tranche, number, {wide_subtract("total", "amount")} AS total_before))"""
+    is_extended = "NOT next_step.is_deposit AND next_step.tranche = current_tranche"
     return (
         scan(materialize(linked), STAKE_KEY, EVENT_ORDER, head=last_known(head))
         .where("head.is_deposit")
@@ -64,7 +65,7 @@ def follow_extensions(events: DataFrame) -> DataFrame:
                 chain_level="int(number - head.number + 1)",
                 initial_tranche="head.tranche",
                 total_raw=narrow("total"),
-                is_last="(NOT next_step.is_deposit AND next_step.tranche = current_tranche) IS NOT TRUE",
+                is_last=f"({is_extended}) IS NOT TRUE",
             )
         )
     )

@@ -74,7 +74,7 @@ def pair_deposits(
 
 
 def number_validators(deposits: DataFrame) -> DataFrame:
-    """One row per public key. A chain numbers its validators in the order of their first deposit."""
+    """One row per public key. A chain numbers its validators by their first deposit."""
     first_deposits = first_per_key(
         deposits.select("blockchain", "pubkey", *EVENT_ORDER, "entity"),
         ["blockchain", "pubkey"],
@@ -88,7 +88,9 @@ def number_validators(deposits: DataFrame) -> DataFrame:
 
 def split_withdrawals(blocks: DataFrame) -> DataFrame:
     return (
-        blocks.selectExpr(*BLOCK_KEY, "block_time", "posexplode(withdrawals) AS (item_index, entry)")
+        blocks.selectExpr(
+            *BLOCK_KEY, "block_time", "posexplode(withdrawals) AS (item_index, entry)"
+        )
         .withColumns(exprs(amount=scaled("entry.amount_gwei", GWEI_DECIMALS)))
         .select(
             *BLOCK_KEY,
@@ -114,7 +116,9 @@ def validator_flows(deposits: DataFrame, blocks: DataFrame) -> DataFrame:
         "tx_hash",
         "pubkey",
         "amount_staked",
-        *named(item_index="evt_index", flow_type="'deposit'", amount_full="0D", amount_partial="0D"),
+        *named(
+            item_index="evt_index", flow_type="'deposit'", amount_full="0D", amount_partial="0D"
+        ),
     )
 
     def identify(flows: DataFrame, known: str, missing: str) -> DataFrame:

@@ -144,4 +144,6 @@ def token_transfers(spark: SparkSession, source_dir: str, **options) -> DataFram
     inputs = run.recent(TRANSFERS)
     base = load_base_transfers(inputs)
     valued = value_transfers(base, load_tokens(inputs), load_prices(inputs))
-    return run.merge(TRANSFERS, valued, checks=[same_row_count(TRANSFERS, base, inputs.in_window())])
+    return run.merge(
+        TRANSFERS, valued, checks=[same_row_count(TRANSFERS, base, inputs.in_window())]
+    )

@@ -35,7 +35,10 @@ def vault_moves(events: DataFrame) -> DataFrame:
     amount = f"""CASE event_name WHEN 'Reinvest' THEN total_deposits
         WHEN 'VaultDeposit' THEN amount_raw ELSE {negate("amount_raw")} END"""
     return well_formed(events, *VAULT_EVENTS).selectExpr(
-        *EVENT_HEADER, "contract_address", "event_name = 'Reinvest' AS is_reset", f"{amount} AS amount"
+        *EVENT_HEADER,
+        "contract_address",
+        "event_name = 'Reinvest' AS is_reset",
+        f"{amount} AS amount",
     )
 
 
@@ -81,6 +84,8 @@ def vault_balance_intervals(spark: SparkSession, source_dir: str, **options) ->
     """Keep each vault's balance as validity intervals. A later run closes the open ones."""
     run = Run(spark, source_dir, **options)
     inputs = run.recent(BALANCE_INTERVALS, late_rows_of=["decoded_events"])
-    intervals = balance_intervals(vault_moves(inputs["decoded_events"]), inputs.stored_before_window())
+    intervals = balance_intervals(
+        vault_moves(inputs["decoded_events"]), inputs.stored_before_window()
+    )
     # A late event with the time of a stored one leaves that one without an interval.
     return run.merge(BALANCE_INTERVALS, intervals, retire=inputs.in_window("from_time"))

@@ -48,15 +48,19 @@ def annualise(ratios: DataFrame) -> DataFrame:
     step = f"""IF(before.ratio > 0 AND after.ratio > 0, struct(
         after.ratio / before.ratio AS growth,
         {exact_seconds_between("before.block_time", "after.block_time")} AS gap), NULL)"""
-    steps = f"array_compact(zip_with(recent, slice(recent, 2, {RECENT_STEPS}), (before, after) -> {step}))"
+    successors = f"slice(recent, 2, {RECENT_STEPS})"
+    steps = f"array_compact(zip_with(recent, {successors}, (before, after) -> {step}))"
 
     def weighted_mean(field: str) -> str:
         weighted = f"transform(steps, (step, i) -> step.{field} * pow(2, i + 1))"
-        return f"try_divide(aggregate({weighted}, 0D, (a, b) -> a + b), pow(2, size(steps) + 1) - 2)"
+        weights = "pow(2, size(steps) + 1) - 2"
+        return f"try_divide(aggregate({weighted}, 0D, (a, b) -> a + b), {weights})"
 
     apy = f"least(pow(growth, {SECONDS_PER_YEAR} / gap) - 1, {MAX_APY})"
     return (
-        trailing_rows(ratios, VAULT_KEY, EVENT_ORDER, RECENT_STEPS + 1, recent="struct(ratio, block_time)")
+        trailing_rows(
+            ratios, VAULT_KEY, EVENT_ORDER, RECENT_STEPS + 1, recent="struct(ratio, block_time)"
+        )
         .transform(computed_once, steps=steps)
         .withColumns(exprs(growth=weighted_mean("growth"), gap=weighted_mean("gap")))
         .withColumns(exprs(apy=f"IF(gap > 0, {apy}, NULL)"))
@@ -67,5 +71,7 @@ def vault_yields(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Estimate a vault's annual yield at each reinvestment, weighted toward the latest ones."""
     run = Run(spark, source_dir, **options)
     inputs = run.recent(YIELDS, late_rows_of=["decoded_events"])
-    ratios = latest_ratios(inputs.stored_before_window()).union(share_ratios(inputs["decoded_events"]))
+    ratios = latest_ratios(inputs.stored_before_window()).union(
+        share_ratios(inputs["decoded_events"])
+    )
     return run.merge(YIELDS, annualise(ratios).where(inputs.in_window()))

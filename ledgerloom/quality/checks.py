@@ -41,7 +41,7 @@ class Unique:
 
 @dataclass(frozen=True)
 class RefersTo:
-    """A row fails if no row of ``parent`` matches it. ``columns`` maps its names to the parent's."""
+    """A row fails if no row of ``parent`` matches. ``columns`` maps its names to the parent's."""
 
     parent: str
     columns: Mapping[str, str]

@@ -25,7 +25,9 @@ log = logging.getLogger(__name__)
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column, with how many of the table's rows have a value in it."""
-    counts = rows.selectExpr("count(*) AS row_count", *(f"count({c}) AS _{c}" for c in rows.columns))
+    counts = rows.selectExpr(
+        "count(*) AS row_count", *(f"count({c}) AS _{c}" for c in rows.columns)
+    )
     profiles = ({"column_name": literal(c), "non_null_count": f"_{c}"} for c in rows.columns)
     return unfold(counts, *profiles).select("column_name", "row_count", "non_null_count")
 

@@ -23,8 +23,8 @@ def compare_with_expected(
 ) -> DataFrame:
     """Each expected row once per test that it fails.
 
-    Exactly one actual row must agree with it on the ``match_on`` expressions, and that row must then
-    agree on every ``checked`` column. In both, null equals null.
+    Exactly one actual row must agree with it on the ``match_on`` expressions, and that row must
+    then agree on every ``checked`` column. In both, null equals null.
     """
     match = struct_of(*(f"{sql} AS key{i}" for i, sql in enumerate(match_on)))
     found = actual.groupBy(*named(_match=match)).agg(
@@ -64,5 +64,9 @@ def expected_row_check(
     """List every difference between the hand-kept token listings and the automated ones."""
     run = Run(spark, source_dir, **options)
     listings = run.source("token_listings")
-    automated, by_hand = (listings.where(f"list_source = '{name}'") for name in ("automated", "static"))
-    return run.replace(LISTING_DIFFERENCES, compare_with_expected(automated, by_hand, match_on, checked))
+    automated, by_hand = (
+        listings.where(f"list_source = '{name}'") for name in ("automated", "static")
+    )
+    return run.replace(
+        LISTING_DIFFERENCES, compare_with_expected(automated, by_hand, match_on, checked)
+    )

@@ -37,7 +37,9 @@ def newest_rows(rows: DataFrame, table_name: str, check_time: datetime) -> DataF
     event_name = "event_name" if "event_name" in rows.columns else "string(NULL)"
     return (
         rows.groupBy("blockchain", *named(event_name=event_name))
-        .agg(*named(newest_time=f"max(block_time) FILTER (WHERE loaded_at <= {literal(check_time)})"))
+        .agg(
+            *named(newest_time=f"max(block_time) FILTER (WHERE loaded_at <= {literal(check_time)})")
+        )
         .withColumns(exprs(table_name=literal(table_name)))
     )
 
@@ -57,7 +59,8 @@ def source_freshness(
         exprs(
             age_seconds=seconds_between("newest_time", literal(run_time)),
             freshness=f"""CASE
-                WHEN newest_time IS NULL OR newest_time < {literal(run_time - error_after)} THEN 'error'
+                WHEN newest_time IS NULL THEN 'error'
+                WHEN newest_time < {literal(run_time - error_after)} THEN 'error'
                 WHEN newest_time < {literal(run_time - warn_after)} THEN 'warn'
                 ELSE 'pass' END""",
         )

@@ -81,7 +81,9 @@ def source_quality_report(
     read = TolerantReader(spark, run.source_dir)
     failures = find_failures(tests, read)
     run.replace(SCHEMA_PROBLEMS, fixed_rows(spark, SCHEMA_PROBLEMS.schema, sorted(read.problems)))
-    all_failures = reduce(DataFrame.union, failures.values(), fixed_rows(spark, FAILING_ROWS.schema))
+    all_failures = reduce(
+        DataFrame.union, failures.values(), fixed_rows(spark, FAILING_ROWS.schema)
+    )
     counts = run.replace(FAILING_ROWS, all_failures).groupBy("check_name").agg(*named(n="count(*)"))
 
     sizes = (
@@ -94,6 +96,8 @@ def source_quality_report(
     report = (
         reduce(DataFrame.union, sizes)
         .join(counts, "check_name", "left")
-        .withColumns(exprs(failing_rows="IF(ran, coalesce(n, 0), NULL)", passed="failing_rows <=> 0"))
+        .withColumns(
+            exprs(failing_rows="IF(ran, coalesce(n, 0), NULL)", passed="failing_rows <=> 0")
+        )
     )
     return run.report(QUALITY_REPORT, report)

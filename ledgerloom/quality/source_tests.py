@@ -21,7 +21,9 @@ SOURCE_TESTS = {
         ),
     },
     "token_events": {
-        "token_standard_accepted": accepted_values("token_standard", ["erc20", "erc721", "erc1155"]),
+        "token_standard_accepted": accepted_values(
+            "token_standard", ["erc20", "erc721", "erc1155"]
+        ),
         "token_amount_usable": FailsWhere(
             f"amount_raw IS NOT NULL AND ({usable('amount_raw')} >= 0) IS NOT TRUE"
         ),

@@ -11,6 +11,7 @@ WITH sources AS (
 SELECT table_name, blockchain, event_name,
     max(block_time) FILTER (loaded_at <= '2024-03-03 23:00') AS newest_time,
     trunc(epoch(TIMESTAMP '2024-03-03 23:00' - newest_time))::BIGINT AS age_seconds,
-    CASE WHEN age_seconds <= 43200 THEN 'pass' WHEN age_seconds <= 86400 THEN 'warn' ELSE 'error' END
+    CASE WHEN age_seconds <= 43200 THEN 'pass' WHEN age_seconds <= 86400 THEN 'warn'
+        ELSE 'error' END
         AS freshness
 FROM sources GROUP BY table_name, blockchain, event_name

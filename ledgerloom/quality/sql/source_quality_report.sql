@@ -1,7 +1,8 @@
 WITH swaps AS (
     SELECT count(*) OVER (PARTITION BY blockchain, tx_hash, evt_index) > 1 AS swap_key_unique,
         recipient IS NULL AS swap_recipient_filled,
-        (blockchain, contract_address) NOT IN (SELECT (blockchain, pool_address) FROM pool_creations)
+        (blockchain, contract_address)
+            NOT IN (SELECT (blockchain, pool_address) FROM pool_creations)
             AS swap_pool_known
     FROM swap_events
 ),

@@ -1,7 +1,7 @@
 """One run of a job: where it reads, where it writes, and how far back it looks."""
 
+import dataclasses
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,12 +72,17 @@ class Run:
         return self.run_time.date()
 
     def backfill(self, table: Table, days: int) -> list["Run"]:
-        """This run, preceded by one for each of the ``days`` before it if ``table`` is new."""
-        if self.full_refresh or self.stored(table).version():
+        """This run, preceded by the daily runs of the last ``days`` that ``table`` has missed."""
+        if self.full_refresh:
             return [self]
-        times = (self.run_time - timedelta(days=back) for back in range(days, 0, -1))
-        folders = (self.spark, self.source_dir, self.output_dir)
-        return [*(Run(*folders, run_time, self.lookback_days) for run_time in times), self]
+        last_run = self.last_run_time(table) or datetime.min
+        due = (self.run_time - timedelta(days=back) for back in range(days, 0, -1))
+        missed = (
+            Run(self.spark, self.source_dir, self.output_dir, run_time, self.lookback_days)
+            for run_time in due
+            if run_time > last_run
+        )
+        return [*missed, self]
 
     def source(self, name: str) -> DataFrame:
         if name not in self._sources:
@@ -125,7 +130,8 @@ class Run:
         """The input from the day of the table's newest row on, or everything if it has none."""
         if self.last_run_time(table) is None:
             return self.history(table)
-        newest = self.stored(table).read().selectExpr(day_of(f"max({table.time_column})")).first()[0]
+        newest_day = day_of(f"max({table.time_column})")
+        newest = self.stored(table).read().selectExpr(newest_day).first()[0]
         return Inputs(self, table, since=newest and datetime.combine(newest, time.min))
 
     def replace(self, table: Table, rows: DataFrame, checks: Sequence[Check] = ()) -> DataFrame:
@@ -142,7 +148,9 @@ class Run:
         self.stored(table).merge(rows, retire, checks)
         return self.read(table)
 
-    def insert_new(self, table: Table, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+    def insert_new(
+        self, table: Table, rows: DataFrame, by: Sequence[str] | None = None
+    ) -> DataFrame:
         """Add the rows that the table doesn't hold yet and read it back."""
         if self.full_refresh:
             return self.replace(table, rows)
@@ -159,7 +167,7 @@ class Run:
         return table.without_extra(self.stored(table).read())
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Inputs:
     """What a run sees while it builds ``target``; with ``since``, only its look-back window."""
 
@@ -176,11 +184,11 @@ class Inputs:
     @property
     def history(self) -> "Inputs":
         """The same input without the window."""
-        return replace(self, since=None)
+        return dataclasses.replace(self, since=None)
 
     def widened(self, days: int) -> "Inputs":
         """The same input, with a window that starts this much earlier."""
-        return replace(self, since=self.since and self.since - timedelta(days=days))
+        return dataclasses.replace(self, since=self.since and self.since - timedelta(days=days))
 
     def in_window(self, time_column: str = "block_time") -> str:
         """The condition that a time lies in the window."""

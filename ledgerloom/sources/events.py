@@ -13,8 +13,8 @@ from ledgerloom.operators.reshape import computed_once
 
 _POSITION = "account indexToken collateralToken isLong size:raw collateral:raw fee:raw"
 
-# The required fields of each event. A field is a JSON string unless it is marked: ':raw' is a string
-# that holds a usable raw amount, and ':list' is an array.
+# The required fields of each event. A field is a JSON string unless it is marked: ':raw' is a
+# string that holds a usable raw amount, and ':list' is an array.
 EVENT_FIELDS = {
     "OrderFulfilled": "offerer recipient offer:list consideration:list",
     "Listed": "tokenId onlyTo price:raw",
@@ -108,7 +108,9 @@ def decode(events: DataFrame, *names: str) -> DataFrame:
         column, is_declared = _column_name(field), one_of("event_name", owners)
         members[field] = "array<string>" if kind == "list" else "variant"
         columns[column] = f"IF({is_declared}, {_read_field(field, kind)}, NULL)"
-        problems.append(f"WHEN {is_declared} AND {column} IS NULL THEN 'missing or invalid {field}'")
+        problems.append(
+            f"WHEN {is_declared} AND {column} IS NULL THEN 'missing or invalid {field}'"
+        )
 
     problem = f"CASE WHEN _params IS NULL THEN 'not a JSON object' {' '.join(problems)} END"
     return (

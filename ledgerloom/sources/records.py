@@ -49,7 +49,9 @@ def unusable_erc20_moves(token_events: DataFrame) -> DataFrame:
     return (
         _erc20_events(token_events, BALANCE_EVENTS)
         .where(f"{usable('amount_raw')} IS NULL")
-        .selectExpr(*EVENT_KEY, "block_time", "'unusable amount' AS reason", "amount_raw AS payload")
+        .selectExpr(
+            *EVENT_KEY, "block_time", "'unusable amount' AS reason", "amount_raw AS payload"
+        )
         .distinct()
     )
 

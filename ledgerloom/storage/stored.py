@@ -1,10 +1,10 @@
 """Replacing, merging into, appending to and compacting a stored table."""
 
+import dataclasses
 import logging
 import uuid
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -165,10 +165,11 @@ class StoredTable:
         if self.table.on_drift == "ignore":
             nulls = {name: f"CAST(NULL AS {base.columns[name]})" for name in missing}
             return base, batch.drop(*added).withColumns(exprs(**nulls))
-        synced = replace(base, columns=declared)
+        synced = dataclasses.replace(base, columns=declared)
         if missing:
             # Left in the old files, a dropped column would reappear if it were ever added again.
-            synced = replace(synced, folders=self._write(self._scan(synced, synced.folders)))
+            rewritten = self._write(self._scan(synced, synced.folders))
+            synced = dataclasses.replace(synced, folders=rewritten)
         return synced, batch
 
     def _partitions(self, rows: DataFrame) -> set[Partition]:
@@ -179,7 +180,9 @@ class StoredTable:
         values = (f"string({derived.get(name, name)})" for name in self.table.partition_by)
         return set(map(tuple, rows.selectExpr(*values).distinct().collect()))
 
-    def _partitions_losing_rows(self, base: Version, batch: DataFrame, retire: str) -> set[Partition]:
+    def _partitions_losing_rows(
+        self, base: Version, batch: DataFrame, retire: str
+    ) -> set[Partition]:
         partitions = set()
         if retire != "false":
             partitions |= self._partitions(self._scan(base, base.folders).where(retire))
@@ -232,7 +235,8 @@ class StoredTable:
         return self._files.matching(self._data, self._folder_pattern(write_id))
 
     def _folder_pattern(self, write_id: str) -> str:
-        return "/".join([f"{WRITE_COLUMN}={write_id}", *(f"{c}=*" for c in self.table.partition_by)])
+        partitions = (f"{column}=*" for column in self.table.partition_by)
+        return "/".join([f"{WRITE_COLUMN}={write_id}", *partitions])
 
     def _publish(self, base: Version, folders: list[str], checks: Sequence[Check] = ()) -> None:
         version = Version(base.number + 1, base.columns, folders, {**base.notes, **self._notes})

@@ -53,6 +53,8 @@ def stream_gas_hourly(
     too_late = transactions.where(is_late)
     await_streams(
         start_stream(run, HOURLY_GAS, changed_hours, lambda batch, _: totals.merge(batch)),
-        start_stream(run, LATE_TRANSACTIONS, too_late, lambda batch, _: late_rows.insert_new(batch)),
+        start_stream(
+            run, LATE_TRANSACTIONS, too_late, lambda batch, _: late_rows.insert_new(batch)
+        ),
     )
     return totals.read()

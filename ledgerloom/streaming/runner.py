@@ -31,7 +31,9 @@ def open_stream(run: Run, name: str, files_per_batch: int | None = None) -> Data
         batch_size = FILES_PER_BATCH
     else:
         path = _replay_folder(run, name, snapshot)
-        batch_size = math.ceil(len(Files(run.spark, path).matching(path, "part-*")) / REPLAY_BATCHES)
+        batch_size = math.ceil(
+            len(Files(run.spark, path).matching(path, "part-*")) / REPLAY_BATCHES
+        )
     reader = run.spark.readStream.schema(SOURCE_SCHEMAS[name])
     return reader.option("maxFilesPerTrigger", files_per_batch or batch_size).parquet(path)
 
@@ -45,7 +47,9 @@ def _replay_folder(run: Run, name: str, snapshot: DataFrame) -> str:
         folder = f"{replays}/{name}-{uuid.uuid4().hex}"
         rows_per_file = math.ceil(snapshot.count() / REPLAY_FILES)
         snapshot.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        files.publish_text(f"{replays}/{name}.json", json.dumps({"folder": folder, "origin": origin}))
+        files.publish_text(
+            f"{replays}/{name}.json", json.dumps({"folder": folder, "origin": origin})
+        )
     replay = json.loads(files.read_text(f"{replays}/{name}.json"))
     if replay["origin"] != origin:
         raise ValueError(f"{source} isn't the file that was replayed; add new rows as new files")

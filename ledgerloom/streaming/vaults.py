@@ -33,10 +33,10 @@ _PLACE = struct_of(*EVENT_ORDER)
 
 
 def advance_balances(balances: DataFrame, journal: DataFrame, batch_id: int) -> DataFrame:
-    """The new state of the vaults for which this batch added to the journal, unless it has been applied.
+    """The new state of the vaults that this batch touches, unless it has been applied already.
 
-    A vault normally gains just its new moves. If it got a later reset, it starts again from that, with
-    all the moves that follow it, including those that arrived before it.
+    A vault normally gains just its new moves. If it got a later reset, it starts again from that,
+    with all the moves that follow it, including those that arrived before it.
     """
     is_new = f"batch_id = {batch_id}"
     vaults = (
@@ -51,7 +51,9 @@ def advance_balances(balances: DataFrame, journal: DataFrame, batch_id: int) ->
         )
         .join(balances, list(VAULT_KEY), "left")
         .where(f"last_batch_id IS NULL OR last_batch_id < {batch_id}")
-        .withColumns(exprs(reset="greatest(last_reset, new_reset)", restarts="NOT reset <=> last_reset"))
+        .withColumns(
+            exprs(reset="greatest(last_reset, new_reset)", restarts="NOT reset <=> last_reset")
+        )
     )
     changes = (
         lookup(journal, vaults, VAULT_KEY, "inner", reset="reset", restarts="restarts")
@@ -76,9 +78,11 @@ def advance_balances(balances: DataFrame, journal: DataFrame, batch_id: int) ->
 
 
 def _from_first_block(moves: DataFrame) -> str:
-    """The condition for the blocks from each chain's first in ``moves`` on, for Parquet to skip by."""
+    """A condition that lets Parquet skip each chain's blocks before its first in ``moves``."""
     chains = moves.groupBy("blockchain").agg(*named(block="min(block_number)")).collect()
-    bounds = (f"blockchain = {literal(chain)} AND block_number >= {block}" for chain, block in chains)
+    bounds = (
+        f"blockchain = {literal(chain)} AND block_number >= {block}" for chain, block in chains
+    )
     return " OR ".join(bounds) or "false"
 
 

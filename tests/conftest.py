@@ -66,7 +66,9 @@ def for_each_job(request: pytest.FixtureRequest) -> Iterator[Callable[..., dict[
 
     A job on tiny input mostly waits for planning, so several of them run at once.
     """
-    calls = (getattr(i, "callspec", None) for i in request.session.items if i.module is request.module)
+    calls = (
+        getattr(i, "callspec", None) for i in request.session.items if i.module is request.module
+    )
     jobs = dict.fromkeys(call.params["job"] for call in calls if call and "job" in call.params)
     with ThreadPoolExecutor(max_workers=6) as pool:
         yield lambda scenario: {job: pool.submit(scenario, job) for job in jobs}

@@ -48,7 +48,9 @@ def assert_same_rows(actual: Rows, expected: Rows, ignore: Sequence[str] = ()) -
         return
     columns = [name for name in actual[0] if name not in ignore]
     assert columns == [name for name in expected[0] if name not in ignore]
-    inexact = {name for row in actual + expected for name in columns if isinstance(row[name], float)}
+    inexact = {
+        name for row in actual + expected for name in columns if isinstance(row[name], float)
+    }
     exact = [name for name in columns if name not in inexact]
 
     def by_identity(rows: Rows) -> dict[str, dict]:

@@ -49,7 +49,9 @@ def _loops(trades: Rows) -> Iterator[Rows]:
     for trade in trades:
         net[trade["token_bought_address"]] += int(trade["token_bought_amount_raw"])
         net[trade["token_sold_address"]] -= int(trade["token_sold_amount_raw"])
-    route = [t for t in trades if min(net[t["token_bought_address"]], net[t["token_sold_address"]]) >= 0]
+    route = [
+        t for t in trades if min(net[t["token_bought_address"]], net[t["token_sold_address"]]) >= 0
+    ]
     opening = 0
     while opening < len(route):
         if end := _loop_end(route, opening):
@@ -65,7 +67,9 @@ def arbitrages(source_dir: Path) -> Rows:
         {name: trade[name] for name in ("blockchain", "tx_hash", "evt_index")}
         | {"loop_number": loop_number, "step_number": step_number}
         | {name: trade[name] for name in details}
-        for _, trades in groupby(run_sql(sql, source_dir), lambda t: (t["blockchain"], t["tx_hash"]))
+        for _, trades in groupby(
+            run_sql(sql, source_dir), lambda t: (t["blockchain"], t["tx_hash"])
+        )
         for loop_number, loop in enumerate(_loops(list(trades)), 1)
         for step_number, trade in enumerate(loop, 1)
     ]

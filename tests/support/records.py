@@ -1,4 +1,4 @@
-"""Builders of made-up raw records, with a default for every column that a test doesn't care about."""
+"""Builders of made-up raw records, with defaults for the columns that a test leaves out."""
 
 import json
 from datetime import datetime
@@ -43,7 +43,9 @@ def trace(index: int, path: list[int], caller: str, callee: str | None, **change
     return _placed(defaults | {"value_raw": 0, "success": True, "call_data": b""}, changes)
 
 
-def token_event(index: int, token: str, sender: str | None, receiver: str | None, **changes) -> dict:
+def token_event(
+    index: int, token: str, sender: str | None, receiver: str | None, **changes
+) -> dict:
     defaults = {"evt_index": index, "contract_address": token, "token_standard": "erc20"}
     defaults |= {"event_name": "Transfer", "from_address": sender, "to_address": receiver}
     return _placed(defaults, changes)

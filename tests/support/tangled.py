@@ -26,12 +26,17 @@ MINUTES = [
 WALLETS = [address(0xA0 + i) for i in range(16)]
 TOKENS = [address(0xB0 + i) for i in range(5)]
 POOLS = [*TOKENS[:2], address(0xD0), address(0xD1)]
-COLLECTIONS = POOLS[1:3]
+COLLECTIONS = POOLS[1:]
 CATEGORIES = """exchange treasury bridge dex_router nft_aggregator fee_wallet project_deployer
     deterministic_deployer staking_entity rollup_inbox rollup_verifier nft_aggregator treasury
     staking_entity""".split()
 NAMES = [None, "", "birch", "fen_SWAP labs", 'Öl, "Ltd."\r\n\\ ', "  padded  ", "ßig__x"]
 ACCOUNTS = ["Fee1", "fee1", "Acc2", "Acc3", None]
+EVENT_NAMES = [
+    *EVENT_FIELDS,
+    *["OrderFulfilled"] * 9,
+    *["TrancheExtended", "StakeDeposit", "AuctionTrade", "Settlement"] * 2,
+]
 COMMITMENTS = [b"", b"one", b"two"]
 INSCRIPTIONS = [
     b'{"p":"x-20","op":"mint","tick":"\xe6\x9c\xa8","amt":"0012"}',
@@ -45,7 +50,19 @@ INSCRIPTIONS = [
     b'{"op":"mint","amt":"1"}\xff',
     b'{"op":"mint","amt":"1',
 ]
-WORDS = [0, 1, 2, 64, 10**18 - 1, 10**18, 0xA1 << 152, 2**255, 0x4869 << 240, 0x20 << 248, 0x7F << 248]
+WORDS = [
+    0,
+    1,
+    2,
+    64,
+    10**18 - 1,
+    10**18,
+    0xA1 << 152,
+    2**255,
+    0x4869 << 240,
+    0x20 << 248,
+    0x7F << 248,
+]
 
 
 class Tangle:
@@ -103,7 +120,9 @@ class Tangle:
 
     def place(self) -> dict:
         """The place of an event or trace: mostly that of a transaction."""
-        place = self.usually(self.pick(self.pick([self.places, self.places[:12]])), self.new_place())
+        place = self.usually(
+            self.pick(self.pick([self.places, self.places[:12]])), self.new_place()
+        )
         time = self.usually(place["block_time"], self.moment())
         index = self.random.randrange(40)
         return place | {"block_time": time, "loaded_at": self.arrival(time), "evt_index": index}
@@ -111,12 +130,16 @@ class Tangle:
     def block(self) -> dict:
         def withdrawal() -> dict | None:
             amount = self.pick([None, 5, 20 * 10**9 - 1, 20 * 10**9, 32 * 10**9, 33 * 10**9])
-            return self.usually({"validator_index": self.pick([0, 1, 2, 99, None]), "amount_gwei": amount})
+            return self.usually(
+                {"validator_index": self.pick([0, 1, 2, 99, None]), "amount_gwei": amount}
+            )
 
         def blob() -> dict | None:
             body = self.pick([None, b"", b"\0\0", b"\0\x01\0\x10\0", b"\x10\x01"])
             commitment = self.usually(self.pick(COMMITMENTS))
-            return self.usually({"blob_index": self.pick(range(6)), "commitment": commitment, "body": body})
+            return self.usually(
+                {"blob_index": self.pick(range(6)), "commitment": commitment, "body": body}
+            )
 
         return self.new_place() | {
             "block_hash": f"0x{self.random.getrandbits(64):x}",
@@ -147,7 +170,7 @@ class Tangle:
 
         return place | {
             "from_address": self.pick([*WALLETS[:3], self.wallet()]),
-            "to_address": self.usually(self.pick([WALLETS[-1], self.wallet()])),
+            "to_address": self.usually(self.pick([POOLS[1], self.wallet()])),
             "value_raw": self.pick([0, 1, 5, 15, COIN, LARGEST]),
             "gas_limit": self.pick([0, 21_000, 10**7]),
             "gas_used": self.pick([21_000, 21_000, 10**6]),
@@ -236,7 +259,9 @@ class Tangle:
             "itemType": item_type,
             "token": self.pick(COLLECTIONS if is_nft else [ZERO_ADDRESS, self.pick(TOKENS)]),
             "identifier": self.identifier(),
-            "amount": self.usually("1" if is_nft else str(self.random.randrange(10**19)), "x", "-9"),
+            "amount": self.usually(
+                "1" if is_nft else str(self.random.randrange(10**19)), "x", "-9"
+            ),
             "recipient": self.wallet(),
         }
         return self.usually({name: value for name, value in item.items() if self.chance(0.97)})
@@ -246,7 +271,9 @@ class Tangle:
         terms = {
             "revocable": self.pick([True, False, "true", None]),
             "expirationTime": self.pick([0, 1, 2**32 - 1, 2**32, "12", -4]),
-            "data": self.usually("0x" + self.pick([digits, digits.upper(), digits + "ab"]), "0xa", 5),
+            "data": self.usually(
+                "0x" + self.pick([digits, digits.upper(), digits + "ab"]), "0xa", 5
+            ),
         }
         text = json.dumps({"data": self.pick([terms, json.dumps(terms)])})
         return self.usually(text, text[:-1], "{}")
@@ -265,7 +292,10 @@ class Tangle:
             "feed": ["A / B", "A / B / C", "A/B", ""],
             "onlyTo": [ZERO_ADDRESS] * 4 + WALLETS[:1],
             "credentials": ["0x01" + "ab" * 31, "0x01", WALLETS[8]],
-            "schema": ["uint8 a, string b,bool c,int d", "address a,,x  y,bytes32 b, string, string c"],
+            "schema": [
+                "uint8 a, string b,bool c,int d",
+                "address a,,x  y,bytes32 b, string, string c",
+            ],
             "decimals": ["0", "8", "38", "39", "-1"],
             "quantity": ["0", "1", "3", "10001"],
             "feePpm": ["0", "500", "1000000", "1000001", "-1"],
@@ -288,10 +318,12 @@ class Tangle:
             return self.request()
         if name.lower().endswith(("token", "reserve")):
             return self.token()
-        return self.identifier() if name.lower().endswith(("id", "hashlock")) else self.wallet()
+        if name.lower().endswith(("id", "hashlock")):
+            return self.identifier()
+        return self.pick([WALLETS[0], self.wallet()])
 
     def decoded_event(self) -> dict:
-        name = self.pick([*EVENT_FIELDS, *["OrderFulfilled"] * 9, *["TrancheExtended"] * 2])
+        name = self.pick(EVENT_NAMES)
         declarations = (text.partition(":") for text in EVENT_FIELDS[name].split())
         extra = self.usually({}, {"repayer": "x", "amount": "3", "lender": "y", "note": {"a": [1]}})
         params = extra | {field: self.field(field, kind) for field, _, kind in declarations}
@@ -346,10 +378,10 @@ class Tangle:
         return place | {
             "tx_id": place["tx_hash"],
             "block_slot": place["block_number"],
-            "signer": self.pick(ACCOUNTS[:-1]),
+            "signer": self.usually("fee1", "Fee1"),
             "success": self.chance(0.9),
             "account_keys": [],
-            "instructions": self.some(instruction, 12),
+            "instructions": self.some(instruction, 20),
             "log_messages": self.usually(self.some(log_line, 4)),
             "account_activity": self.some(activity, 12),
         }
@@ -417,7 +449,9 @@ def tangled_tables(seed: int) -> dict[str, list[dict]]:
         "pool_creations": tangle.rows(30, tangle.pool_creation, EVENT_KEY, repeats=True),
         "swap_events": tangle.rows(700, tangle.swap, EVENT_KEY, repeats=True),
         "decoded_events": tangle.rows(5000, tangle.decoded_event, EVENT_KEY, repeats=True),
-        "balance_readings": tangle.rows(300, tangle.balance_reading, (*holding, "block_number"), True),
+        "balance_readings": tangle.rows(
+            300, tangle.balance_reading, (*holding, "block_number"), True
+        ),
         "program_transactions": tangle.rows(80, tangle.program_transaction, ("tx_id",)),
         "minute_prices": tangle.rows(300, tangle.quote, (*series, "price_minute"), repeats=True),
         "token_listings": [tangle.listing(listing_id) for listing_id in range(36)],

@@ -39,7 +39,11 @@ def test_sums_and_shares_are_exact_even_if_partial_sums_overflow(frame):
     groups += [[LARGEST, LARGEST, -LARGEST], [LARGEST, 1], [LARGEST, 1, -1], [-LARGEST, -1, 1]]
     rows = frame("id int, x decimal(38,0)", [(i, x) for i, xs in enumerate(groups) for x in xs])
     sums = rows.groupBy("id").agg(*named(total=amounts.wide_sum("x")))
-    results = [amounts.narrow("total"), amounts.wide_share("total", "3"), amounts.wide_double("total")]
+    results = [
+        amounts.narrow("total"),
+        amounts.wide_share("total", "3"),
+        amounts.wide_double("total"),
+    ]
     for index, total, third, rounded in tuples_of(sums, "id", *results):
         expected = sum(groups[index])
         assert total == fitted(expected)
@@ -55,9 +59,14 @@ def test_the_sum_of_nothing_is_zero(frame):
 def test_a_difference_of_products_suffers_no_cancellation(frame):
     random = Random(2)
     cases = [tuple(draw(random) for _ in range(4)) for _ in range(300)]
-    cases += [(LARGEST, LARGEST - 2, LARGEST - 1, LARGEST - 1), (6 * 10**36, 10**30, 10**36, 6 * 10**30)]
+    cases += [
+        (LARGEST, LARGEST - 2, LARGEST - 1, LARGEST - 1),
+        (6 * 10**36, 10**30, 10**36, 6 * 10**30),
+    ]
     rows = frame(", ".join(f"{name} decimal(38,0)" for name in "abcd"), cases)
     split = rows.select("*", *named(**{f"{name}_": amounts.limbs(name) for name in "abcd"}))
-    for *factors, result in tuples_of(split, *"abcd", amounts.cross_difference("a_", "b_", "c_", "d_")):
+    for *factors, result in tuples_of(
+        split, *"abcd", amounts.cross_difference("a_", "b_", "c_", "d_")
+    ):
         a, b, c, d = map(int, factors)
         assert math.isclose(result, a * b - c * d, rel_tol=1e-14)

@@ -37,7 +37,9 @@ REGISTRY = [
 def call_tree(tx_hash: str, *calls: tuple, **shared) -> list[dict]:
     """Traces from ``(path, caller, callee, call data, value)``."""
     return [
-        trace(index, path, caller, callee, call_data=data, value_raw=value, tx_hash=tx_hash, **shared)
+        trace(
+            index, path, caller, callee, call_data=data, value_raw=value, tx_hash=tx_hash, **shared
+        )
         for index, (path, caller, callee, data, value) in enumerate(calls)
     ]
 
@@ -85,8 +87,11 @@ def test_aggregator_swaps(spark, sources):
         token_listings=[listing(1, THIN), listing(2, STABLE, list_source="trusted")],
         minute_prices=[quote(1000.0, THIN), quote(1.0, STABLE), quote(50.0)],
     )
-    sides = (f"token_{side}_{part}" for side in ("sold", "bought") for part in ("address", "amount"))
-    assert tuples_of(aggregator_swaps(spark, source), "tx_hash", *sides, "is_reconciled", "amount_usd") == [
+    sides = (
+        f"token_{side}_{part}" for side in ("sold", "bought") for part in ("address", "amount")
+    )
+    swaps = aggregator_swaps(spark, source)
+    assert tuples_of(swaps, "tx_hash", *sides, "is_reconciled", "amount_usd") == [
         ("loop", STABLE, 40, STABLE, 41, True, 41),
         ("nested", THIN, 40, STABLE, 9, True, 9),
         ("refunded", ZERO_ADDRESS, 2, THIN, 5, False, 100),
@@ -119,7 +124,8 @@ def test_limit_order_fills(spark, sources):
             *[taken(11, 7, 25), taken(12, 7, 75), taken(13, 2**200, 6), taken(14, 9, 3)] * 2,
         ],
     )
-    columns = "trace_index evt_index match_status offer_id maker taker amounts_agree fill_proportion"
+    columns = """trace_index evt_index match_status offer_id maker taker amounts_agree
+        fill_proportion"""
     assert tuples_of(limit_order_matching(spark, source), *columns.split()) == [
         (None, 14, "event_only", "9", None, None, None, None),
         (1, 11, "matched", "7", ARTIST, USER, True, 0.25),
@@ -134,7 +140,13 @@ def test_curve_pool_sales(spark, sources):
         data = call_data(curve_pools.MOVE_ITEM_SELECTOR, seller, buyer, token_id)
         return path, POOL, COLLECTION, data, 0
 
-    moved = [(POOL, USER, 1), (POOL, USER, 2**255), (USER, POOL, 3), (POOL, USER, 4), (USER, FRIEND, 5)]
+    moved = [
+        (POOL, USER, 1),
+        (POOL, USER, 2**255),
+        (USER, POOL, 3),
+        (POOL, USER, 4),
+        (USER, FRIEND, 5),
+    ]
     source = sources(
         known_addresses=REGISTRY,
         chain_traces=call_tree(
@@ -154,7 +166,9 @@ def test_curve_pool_sales(spark, sources):
             move([2, 0], *moved[3]),
         ),
         token_events=[
-            token_event(index, COLLECTION, seller, buyer, token_standard="erc721", token_id=str(item))
+            token_event(
+                index, COLLECTION, seller, buyer, token_standard="erc721", token_id=str(item)
+            )
             for index, (seller, buyer, item) in [*enumerate(moved)] * 2
         ],
     )
@@ -190,9 +204,12 @@ class TestOnSampleTables:
         assert compared > 500
 
     def test_every_fill_event_finds_its_call(self, spark, sample):
-        events = run_sql(f"{crosscheck_sql('valid_events')} WHERE event_name = 'OfferTaken'", sample)
+        events = run_sql(
+            f"{crosscheck_sql('valid_events')} WHERE event_name = 'OfferTaken'", sample
+        )
         fills = limit_order_matching(spark, sample).where("evt_index IS NOT NULL")
-        assert tuples_of(fills, "match_status", "amounts_agree") == [("matched", True)] * len(events)
+        outcomes = tuples_of(fills, "match_status", "amounts_agree")
+        assert outcomes == [("matched", True)] * len(events)
 
     def test_curve_pools_charge_one_platform_rate_on_buys_and_sells(self, spark, sample):
         sales = nft_pool_curve_trades(spark, sample)

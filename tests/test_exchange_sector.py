@@ -99,8 +99,12 @@ def test_a_block_full_of_attacks_forms_no_pairs(spark, market):
     count = 30_000
     senders = ("attacker", "victim", "attacker")
     source = market(
-        chain_transactions=[transaction(tx_hash=f"0x{i}", from_address=senders[i % 3]) for i in range(count)],
-        swap_events=[swap(i, POOL, tx_hash=f"0x{i}", amount0=("-5", "-5", "5")[i % 3]) for i in range(count)],
+        chain_transactions=[
+            transaction(tx_hash=f"0x{i}", from_address=senders[i % 3]) for i in range(count)
+        ],
+        swap_events=[
+            swap(i, POOL, tx_hash=f"0x{i}", amount0=("-5", "-5", "5")[i % 3]) for i in range(count)
+        ],
     )
     caught = dex.dex_sandwiched(spark, source).groupBy("tx_from", "is_victim").count()
     # Each of the attacker's trades but the last opens a bracket, and is itself inside that.

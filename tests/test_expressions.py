@@ -21,7 +21,15 @@ def binary(data: bytes) -> str:
 
 
 @pytest.mark.parametrize(
-    "value", [None, True, -3, 0.1, "it's a \\ back\nslash", date(1, 1, 1), datetime(2024, 2, 29, 23, 30)]
+    "value", [
+        None,
+        True,
+        -3,
+        0.1,
+        "it's a \\ back\nslash",
+        date(1, 1, 1),
+        datetime(2024, 2, 29, 23, 30),
+    ]
 )
 def test_a_literal_evaluates_to_its_value(evaluate, value):
     assert evaluate(literal(value)) == value
@@ -71,7 +79,16 @@ def test_byte_counts(evaluate, data):
 # The texts are made up, and broken on purpose.
 @pytest.mark.parametrize(
     "text",
-    ['{"a":"1"', '{"a":"1"}}', '{"a":"1"} x', '{"a":"1"},{}', '[{"a":"1"}]', "{'a':'1'}", '{"a":1}', ""],
+    [
+        '{"a":"1"',
+        '{"a":"1"}}',
+        '{"a":"1"} x',
+        '{"a":"1"},{}',
+        '[{"a":"1"}]',
+        "{'a':'1'}",
+        '{"a":1}',
+        "",
+    ],
 )
 def test_only_a_whole_json_object_with_a_string_gives_a_string(evaluate, text):
     def member(source: str) -> str | None:

@@ -2,7 +2,6 @@
 
 import statistics
 from datetime import date
-from itertools import product
 from random import Random
 
 import pytest
@@ -63,7 +62,9 @@ def test_trailing_rows_reach_across_chunks(history):
 def test_an_as_of_join_takes_the_last_change_strictly_before(frame):
     rows = frame("key string, block_number int", [("a", 1), ("a", 5), ("a", 9000), ("b", 9000)])
     changes = frame("key string, block_number int, rate int", [("a", 2, 20), ("a", 5, None)])
-    joined = scans.as_of_join(rows, changes, ["key"], ["block_number"], rate="rate", at="block_number")
+    joined = scans.as_of_join(
+        rows, changes, ["key"], ["block_number"], rate="rate", at="block_number"
+    )
     assert tuples_of(joined) == [
         ("a", 1, None, None),
         ("a", 5, 20, 2),
@@ -77,7 +78,8 @@ def test_ranks_add_up_over_ranges(history, settings, keys):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     ranked = with_rank(history, keys, ["place % 23"])
     expected = (f"rank() {over(keys, ['place % 23'])}", f"count(*) {over(keys)}")
-    assert tuples_of(ranked, "place", "rank", "population") == tuples_of(history, "place", *expected)
+    ranks = tuples_of(ranked, "place", "rank", "population")
+    assert ranks == tuples_of(history, "place", *expected)
 
 
 def test_medians_are_exact(frame):
@@ -103,12 +105,16 @@ def test_an_overlap_join_finds_each_pair_once(frame):
     boxes = [(1, i, *span(0), *span(-4000)) for i in range(150)]
     joined = overlap_join(
         frame("key int, probe int, step bigint, low int, high int", probes),
-        frame("key int, box int, first_step bigint, last_step bigint, box_low int, box_high int", boxes),
+        frame(
+            "key int, box int, first_step bigint, last_step bigint, box_low int, box_high int",
+            boxes,
+        ),
         ["key"],
     )
     expected = [
         (probe, box, max(low, bottom), min(high, top))
-        for (_, probe, step, low, high), (_, box, first, last, bottom, top) in product(probes, boxes)
+        for _, probe, step, low, high in probes
+        for _, box, first, last, bottom, top in boxes
         if first <= step <= last and max(low, bottom) < min(high, top)
     ]
     assert len(expected) > 300
@@ -122,14 +128,21 @@ def test_call_tree_joins(frame):
         for i in range(200)
     ]
     rows = frame(
-        "blockchain string, tx_hash string, trace_index int, trace_address array<bigint>, hit boolean",
+        """blockchain string, tx_hash string, trace_index int, trace_address array<bigint>,
+        hit boolean""",
         traces,
     )
     enclosing = {
-        index: [(len(top), i) for _, t, i, top, hit in traces if hit and (t, top) == (tx, path[: len(top)])]
+        index: [
+            (len(top), i)
+            for _, t, i, top, hit in traces
+            if hit and (t, top) == (tx, path[: len(top)])
+        ]
         for _, tx, index, path, _ in traces
     }
-    deepest = [(i, min(calls, key=lambda c: (-c[0], c[1]))[1]) for i, calls in enclosing.items() if calls]
+    deepest = [
+        (i, min(calls, key=lambda c: (-c[0], c[1]))[1]) for i, calls in enclosing.items() if calls
+    ]
     outermost = [(i, min(calls)[1]) for i, calls in enclosing.items() if calls]
 
     def matches(join) -> list[tuple]:
@@ -148,8 +161,14 @@ def test_pairing_uses_no_row_twice(frame):
 
 
 def test_days_are_filled_up_to_the_next_state_and_the_end(frame):
-    states = [(None, date(2024, 2, 28), 1), (None, date(2024, 3, 1), None), (None, date(2024, 3, 9), 3)]
-    filled = fill_days(frame("key int, block_date date, value int", states), ["key"], date(2024, 3, 2))
+    states = [
+        (None, date(2024, 2, 28), 1),
+        (None, date(2024, 3, 1), None),
+        (None, date(2024, 3, 9), 3),
+    ]
+    filled = fill_days(
+        frame("key int, block_date date, value int", states), ["key"], date(2024, 3, 2)
+    )
     assert tuples_of(filled, "string(block_date)", "value") == [
         ("2024-02-28", 1),
         ("2024-02-29", 1),

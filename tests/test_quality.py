@@ -22,14 +22,18 @@ def test_a_test_that_cannot_run_does_not_stop_the_others(spark, sources, tmp_pat
     source = sources(swap_events=[swap(1, address(1)), swap(1, address(1)), swap(2, address(1))])
     path = f"{source}/swap_events.parquet"
     pq.write_table(pq.read_table(path).drop_columns("recipient"), path)
-    tests = {"swap_events": {"filled": not_null("recipient"), "once": Unique(("evt_index", "tick"))}}
+    tests = {
+        "swap_events": {"filled": not_null("recipient"), "once": Unique(("evt_index", "tick"))}
+    }
 
     report = source_quality_report(spark, source, tests, output_dir=tmp_path)
 
     assert tuples_of(report) == [("filled", 3, None, False), ("once", 3, 2, False)]
     run = Run(spark, source, tmp_path)
     assert tuples_of(run.read(SCHEMA_PROBLEMS)) == [("swap_events", "recipient", "is missing")]
-    failing = tuples_of(run.read(FAILING_ROWS), "check_name", "get_json_object(row_json, '$.evt_index')")
+    failing = tuples_of(
+        run.read(FAILING_ROWS), "check_name", "get_json_object(row_json, '$.evt_index')"
+    )
     assert failing == [("once", "1")] * 2
 
 

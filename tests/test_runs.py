@@ -33,7 +33,9 @@ def february(day: int, hour: int = 0) -> datetime:
     ],
 )
 def test_where_a_window_starts(spark, sources, tmp_path, options, late_rows_of, start):
-    source = sources(chain_transactions=[transaction(block_time=february(2, 7), loaded_at=february(21))])
+    source = sources(
+        chain_transactions=[transaction(block_time=february(2, 7), loaded_at=february(21))]
+    )
     first = Run(spark, source, tmp_path, february(20, 9))
     assert first.recent(GAS_PRICES).since is None
     first.replace(GAS_PRICES, first.read(GAS_PRICES))
@@ -43,8 +45,13 @@ def test_where_a_window_starts(spark, sources, tmp_path, options, late_rows_of,
 
 def test_a_refresh_leaves_older_rows_alone_and_a_full_refresh_does_not(spark, sources, tmp_path):
     def prices(gwei: int, **options) -> list[tuple]:
-        sent = [transaction(tx_hash=f"0x{d}", block_time=february(d), gas_price=gwei * 10**9) for d in (1, 28)]
-        table = gas_price_quantiles(spark, sources(chain_transactions=sent), output_dir=tmp_path, **options)
+        sent = [
+            transaction(tx_hash=f"0x{d}", block_time=february(d), gas_price=gwei * 10**9)
+            for d in (1, 28)
+        ]
+        table = gas_price_quantiles(
+            spark, sources(chain_transactions=sent), output_dir=tmp_path, **options
+        )
         return tuples_of(table, "day(block_minute)", "gas_max")
 
     assert prices(1) == [(1, 1), (28, 1)]
@@ -88,15 +95,24 @@ def test_only_recently_active_senders_are_summarised_again(spark, sources, tmp_p
         transaction(tx_hash=f"0x{day}", from_address=sender, block_time=february(day))
         for sender, day in (("idle", 1), ("busy", 2), ("busy", 21))
     ]
-    address_summary(spark, sources(chain_transactions=sent[:2]), output_dir=tmp_path, run_time=february(20))
-    summary = address_summary(spark, sources(chain_transactions=sent), output_dir=tmp_path, run_time=february(21))
-    assert tuples_of(summary, "address", "tx_count", "recency_days") == [("busy", 2, 0), ("idle", 1, 19)]
+    address_summary(
+        spark, sources(chain_transactions=sent[:2]), output_dir=tmp_path, run_time=february(20)
+    )
+    summary = address_summary(
+        spark, sources(chain_transactions=sent), output_dir=tmp_path, run_time=february(21)
+    )
+    assert tuples_of(summary, "address", "tx_count", "recency_days") == [
+        ("busy", 2, 0),
+        ("idle", 1, 19),
+    ]
 
 
 def test_the_latency_log_never_rewrites_a_check(spark, sources, tmp_path):
     def check(hour: int, last_quote: int) -> list[tuple]:
         source = sources(minute_prices=[quote(1.0, price_minute=february(10, last_quote))])
-        log = price_latency_monitor(spark, source, [1, 0], output_dir=tmp_path, run_time=february(10, hour))
+        log = price_latency_monitor(
+            spark, source, [1, 0], output_dir=tmp_path, run_time=february(10, hour)
+        )
         return tuples_of(log, "hour(recorded_at)", "latency_p50 / 3600")
 
     assert check(hour=5, last_quote=1) == [(4, 3), (5, 4)]
@@ -111,7 +127,9 @@ def test_the_command_line_describes_every_job(capsys):
 def test_a_failing_job_does_not_stop_the_others(sources, tmp_path):
     command = ["run", "--source-dir", sources(), "--output-dir", str(tmp_path)]
     assert main([*command, "token_metadata", "--run-time", "2024-03-03T13:00+01:00"]) == 0
-    assert "2024-03-03T12:00:00" in next(tmp_path.glob("token_metadata/versions/*.json")).read_text()
+    assert "2024-03-03T12:00:00" in next(
+        tmp_path.glob("token_metadata/versions/*.json")
+    ).read_text()
     assert main([*command, "stream_gas_hourly", "expected_row_check", "--full-refresh"]) == 1
     assert (tmp_path / "expected_row_check").is_dir()
 

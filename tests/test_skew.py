@@ -17,7 +17,9 @@ def largest_share_of_hot_key(rows: DataFrame) -> float:
 
 
 def skewed(spark) -> DataFrame:
-    return spark.range(0, ROWS, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id AS block_number")
+    return spark.range(0, ROWS, 1, 8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "id AS block_number"
+    )
 
 
 def test_a_lookup_in_a_large_grouped_table_splits_the_hot_key(spark, settings):

@@ -16,9 +16,12 @@ from tests.support.records import arrow_table, event
 
 
 def test_a_missing_or_mistyped_source_column_fails(spark, tmp_path):
-    ddl = SOURCE_SCHEMAS["swap_events"].replace("tick int", "tick string").replace("sender string,", "")
+    ddl = SOURCE_SCHEMAS["swap_events"]
+    ddl = ddl.replace("tick int", "tick string").replace("sender string,", "")
     pq.write_table(arrow_table(f"{ddl}, extra int", []), tmp_path / "swap_events.parquet")
-    with pytest.raises(SchemaError, match="swap_events: sender is missing; tick is string, not int$"):
+    with pytest.raises(
+        SchemaError, match="swap_events: sender is missing; tick is string, not int$"
+    ):
         read_source(spark, str(tmp_path), "swap_events")
 
 
@@ -31,7 +34,9 @@ def test_every_value_survives_csv(spark, frame, tmp_path):
     assert tuples_of(read_seed(spark, path, ddl)) == rows
 
 
-@pytest.mark.parametrize("text", ["id,day\n1,yesterday\n", "id,day\n1.5,2024-01-01\n", "day,id\n1,\n"])
+@pytest.mark.parametrize(
+    "text", ["id,day\n1,yesterday\n", "id,day\n1.5,2024-01-01\n", "day,id\n1,\n"]
+)
 def test_a_list_that_breaks_its_declaration_fails(spark, tmp_path: Path, text):
     (tmp_path / "list.csv").write_text(text)
     with pytest.raises(Py4JJavaError):
@@ -49,7 +54,10 @@ def test_events_are_either_decoded_or_quarantined_once(frame):
         event(6, "LockWithdraw", None),
         event(7, "Revoked", None),
     ]
-    events, names = frame(SOURCE_SCHEMAS["decoded_events"], records * 2), ("LockDeposit", "LockWithdraw")
+    events, names = frame(SOURCE_SCHEMAS["decoded_events"], records * 2), (
+        "LockDeposit",
+        "LockWithdraw",
+    )
     decoded = tuples_of(well_formed(events, *names), "evt_index", "amount_raw", "unlock_time")
     assert decoded == [(1, 5, None)]
     assert tuples_of(malformed(events, *names), "evt_index", "reason") == [

@@ -21,7 +21,12 @@ TABLE = Table(
     partition_by=("block_month", "project"),
 )
 JANUARY, FEBRUARY = datetime(2024, 1, 5), datetime(2024, 2, 5)
-ROWS = [(None, "a", FEBRUARY, 0), (1, "a", JANUARY, 10), (2, "a", FEBRUARY, 20), (3, "b", FEBRUARY, 30)]
+ROWS = [
+    (None, "a", FEBRUARY, 0),
+    (1, "a", JANUARY, 10),
+    (2, "a", FEBRUARY, 20),
+    (3, "b", FEBRUARY, 30),
+]
 
 
 @pytest.fixture
@@ -60,7 +65,13 @@ def test_a_merge_matches_null_keys_and_rewrites_only_its_partitions(stored, batc
     untouched = files(stored, "2024-01-01") | files(stored, "project=b")
     for _ in range(2):
         stored.merge(batch((None, "a", FEBRUARY, 1), (4, "a", FEBRUARY, 40)))
-        assert tuples_of(stored.read(), "id", "value") == [(None, 1), (1, 10), (2, 20), (3, 30), (4, 40)]
+        assert tuples_of(stored.read(), "id", "value") == [
+            (None, 1),
+            (1, 10),
+            (2, 20),
+            (3, 30),
+            (4, 40),
+        ]
     assert untouched < files(stored)
 
 
@@ -75,7 +86,9 @@ def test_a_key_can_move_to_another_partition(stored, declared, batch):
 
 
 def test_inserting_leaves_stored_keys_alone(stored, batch):
-    stored.insert_new(batch((None, "a", FEBRUARY, 1), (2, "a", FEBRUARY, 21), (4, "c", JANUARY, 40)))
+    stored.insert_new(
+        batch((None, "a", FEBRUARY, 1), (2, "a", FEBRUARY, 21), (4, "c", JANUARY, 40))
+    )
     assert values(stored) == {None: 0, 1: 10, 2: 20, 3: 30, 4: 40}
 
 
@@ -94,7 +107,9 @@ def test_any_text_can_be_a_partition_value(declared, batch):
 
 
 def test_a_write_that_stops_changes_nothing(stored, batch):
-    failing = batch(*ROWS).selectExpr("* EXCEPT (value)", "IF(id = 3, raise_error('stop'), 0) AS value")
+    failing = batch(*ROWS).selectExpr(
+        "* EXCEPT (value)", "IF(id = 3, raise_error('stop'), 0) AS value"
+    )
     for write in (stored.replace, stored.merge, stored.append, stored.replace_partitions):
         with pytest.raises(PySparkException):
             write(failing)

@@ -4,7 +4,16 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from ledgerloom.plans import accounting, balances, labels, network, nft, prices, registries, transfers
+from ledgerloom.plans import (
+    accounting,
+    balances,
+    labels,
+    network,
+    nft,
+    prices,
+    registries,
+    transfers,
+)
 from ledgerloom.plans.accounting.rewards import PAYOUTS, SECTOR_PAYOUTS
 from ledgerloom.plans.accounting.treasuries import REVALUATIONS
 from ledgerloom.plans.balances.coins import book_coin_records
@@ -58,7 +67,10 @@ def test_revaluation_postings_bring_the_books_to_market_value(run_job):
         ],
         minute_prices=[quote(10.0), quote(15.0, price_minute=later)],
     )
-    assert tuples_of(ledger, "account_code", "book_usd", "market_usd") == [(31000, 30, 30), (32000, 15, 30)]
+    assert tuples_of(ledger, "account_code", "book_usd", "market_usd") == [
+        (31000, 30, 30),
+        (32000, 15, 30),
+    ]
     assert tuples_of(run.read(REVALUATIONS), "block_time", "value_usd") == [(later, 15)]
 
 
@@ -83,7 +95,10 @@ def test_each_kind_of_payout_has_its_own_table(run_job):
 
 def test_edition_ids_can_pass_38_digits_and_absurd_quantities_are_quarantined(run_job):
     sale = {"buyer": WALLET, "priorTokenId": LARGEST - 1, "totalPrice": 6 * COIN}
-    events = [event(quantity, "EditionMinted", sale | {"quantity": quantity}) for quantity in (0, 3, 10_001)]
+    events = [
+        event(quantity, "EditionMinted", sale | {"quantity": quantity})
+        for quantity in (0, 3, 10_001)
+    ]
     mints, run = run_job(nft.nft_edition_mints, decoded_events=events)
     assert tuples_of(mints, "mint_number", "token_id", "price") == [
         (number, str(LARGEST - 1 + number), 2) for number in (1, 2, 3)
@@ -103,7 +118,8 @@ def test_fee_components_and_blob_places_are_stored(run_job):
     assert fee.components == {"base_fee": 1, "priority_fee": 2, "l1_fee": 0, "blob_fee": 0}
     assert fee.components_usd == {name: 10 * amount for name, amount in fee.components.items()}
     run_job(network.blob_usage, **tables)
-    assert tuples_of(run.read(BLOB_SUBMISSIONS), "blob_indexes", "blob_count") == [([0, 1], 2), ([2], 1)]
+    submissions = run.read(BLOB_SUBMISSIONS)
+    assert tuples_of(submissions, "blob_indexes", "blob_count") == [([0, 1], 2), ([2], 1)]
 
 
 def test_results_are_offered_as_sql_views(spark, run_job):
@@ -143,7 +159,12 @@ def test_a_restatement_leaves_the_other_days_of_each_chain_alone(run_job):
 
 def test_a_bot_is_a_busy_and_recent_sender_that_is_no_institution(run_job):
     old = datetime(2024, 1, 5)
-    senders = {"bot": (1001, NOON), "keen": (1000, NOON), "retired": (1001, old), "venue": (1001, NOON)}
+    senders = {
+        "bot": (1001, NOON),
+        "keen": (1000, NOON),
+        "retired": (1001, old),
+        "venue": (1001, NOON),
+    }
     sent = [
         transaction(tx_hash=f"{sender}{i}", from_address=sender, block_time=time)
         for sender, (count, time) in senders.items()
@@ -182,7 +203,12 @@ def test_subset_balances_carry_in_old_readings_and_drop_emptied_ones(spark, sour
     readings = [reading(wallet, COIN) for wallet in (WALLET, OTHER, address(3))]
     assert refresh(readings, 11) == [(WALLET, 10), (WALLET, 11), (OTHER, 10), (OTHER, 11)]
     emptied = reading(OTHER, 0, block_number=200, block_time=NOON.replace(day=11))
-    assert refresh([*readings, emptied], 12) == [(WALLET, 10), (WALLET, 11), (WALLET, 12), (OTHER, 10)]
+    assert refresh([*readings, emptied], 12) == [
+        (WALLET, 10),
+        (WALLET, 11),
+        (WALLET, 12),
+        (OTHER, 10),
+    ]
 
 
 def test_coin_records_count_once_across_deliveries(spark, frame, sources, tmp_path):
