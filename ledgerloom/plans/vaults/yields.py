@@ -68,7 +68,10 @@ def annualise(ratios: DataFrame) -> DataFrame:
 
 
 def vault_yields(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Estimate a vault's annual yield at each reinvestment, weighted toward the latest ones."""
+    """Estimate a vault's annual yield at each reinvestment, weighted toward the latest ones.
+
+    The stored ratios and times record each vault's steps, and a later run continues from those.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(YIELDS, late_rows_of=["decoded_events"])
     ratios = latest_ratios(inputs.stored_before_window()).union(

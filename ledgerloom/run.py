@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.functions.expressions import literal
 from ledgerloom.functions.times import day_of
 from ledgerloom.operators.lookups import only_in
-from ledgerloom.session import enable_skew_handling
+from ledgerloom.session import enable_adaptive_execution
 from ledgerloom.sources.tables import read_source
 from ledgerloom.storage.scratch import materialize, new_scratch_path
 from ledgerloom.storage.stored import Check, StoredTable
@@ -56,7 +56,7 @@ class Run:
         lookback_days: int | None = None,
         full_refresh: bool = False,
     ):
-        enable_skew_handling(spark)
+        enable_adaptive_execution(spark)
         self.spark = spark
         self.source_dir = str(source_dir).rstrip("/")
         self.run_time = run_time

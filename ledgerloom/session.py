@@ -4,15 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Joins on a token, pool or address rely on Spark splitting oversized partitions at run time.
-SKEW_SETTINGS = {
+# The jobs rely on Spark to split the partitions of hot keys, and to merge small ones, at run time.
+ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 SESSION_SETTINGS = {
-    **SKEW_SETTINGS,
+    **ADAPTIVE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -34,9 +35,9 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def enable_skew_handling(spark: SparkSession) -> None:
-    """Switch on skew splitting in a session that was started elsewhere."""
-    for name, value in SKEW_SETTINGS.items():
+def enable_adaptive_execution(spark: SparkSession) -> None:
+    """Apply the adaptive settings to a session that was started elsewhere."""
+    for name, value in ADAPTIVE_SETTINGS.items():
         spark.conf.set(name, value)
 
 
@@ -44,3 +45,10 @@ def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds before Spark merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def session_with_tasks(spark: SparkSession, tasks: int) -> SparkSession:
+    """A second session on the same cluster whose shuffles feed this many tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
+    return session

@@ -38,6 +38,9 @@ _FEW_TASKS = 32
 # A table that only gains rows is compacted once a partition has been added to this often.
 _MAX_APPENDS = 24
 
+_COMPACTED = "compaction"
+_COMPACTED_FOLDER = f"{WRITE_COLUMN}={_COMPACTED}"
+
 
 class SchemaDriftError(SchemaError):
     """A batch was refused because its columns differ from the stored table's."""
@@ -121,10 +124,11 @@ class StoredTable:
         self._publish(base, base.folders_outside(touched) + written, checks)
 
     def compact(self, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
-        """Rewrite the partitions that consist of several files of a small average size."""
+        """Rewrite those partitions that have come to consist of several files, small on average."""
         version = self._current()
+        changed = {partition_of(f) for f in version.folders if not f.startswith(_COMPACTED_FOLDER)}
         file_counts, sizes = Counter(), Counter()
-        for folder in version.folders:
+        for folder in version.folders_in(changed):
             file_count, size = self._files.usage(f"{self._data}/{folder}")
             file_counts[partition_of(folder)] += file_count
             sizes[partition_of(folder)] += size
@@ -134,7 +138,8 @@ class StoredTable:
             if file_count > 1 and sizes[partition] < file_count * small_file_bytes
         }
         if scattered:
-            written = self._write(self._scan(version, version.folders_in(scattered)), writers=1)
+            rows = self._scan(version, version.folders_in(scattered))
+            written = self._write(rows, writers=1, label=_COMPACTED)
             self._publish(version, version.folders_outside(scattered) + written)
 
     def unused_folders(self) -> list[str]:
@@ -216,7 +221,9 @@ class StoredTable:
         is_scattered = self.table.partition_by and shuffle_tasks(self._spark) > _FEW_TASKS
         return self._write(rows, _WRITERS_PER_PARTITION if is_scattered else None)
 
-    def _write(self, rows: DataFrame, writers: int | None = _WRITERS_PER_PARTITION) -> list[str]:
+    def _write(
+        self, rows: DataFrame, writers: int | None = _WRITERS_PER_PARTITION, label: str = "load"
+    ) -> list[str]:
         """Write ``rows`` to a new place that no reader knows yet, and list its folders.
 
         Each partition is dealt to ``writers`` tasks, whose shares Spark then merges or splits by
@@ -228,7 +235,7 @@ class StoredTable:
         if writers:
             writer = exprs(_writer=f"pmod(xxhash64({', '.join(self.table.key)}), {writers})")
             rows = rows.withColumns(writer).hint("rebalance", *partition_by, *writer).drop(*writer)
-        write_id = uuid.uuid4().hex
+        write_id = f"{label}-{uuid.uuid4().hex}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
             f"{self._data}/{WRITE_COLUMN}={write_id}", partitionBy=list(partition_by) or None
         )

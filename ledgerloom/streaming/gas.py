@@ -8,8 +8,9 @@ from ledgerloom.chains import TX_KEY
 from ledgerloom.functions.expressions import named
 from ledgerloom.functions.times import hour_of
 from ledgerloom.run import Run
+from ledgerloom.session import session_with_tasks
 from ledgerloom.sources.schemas import SOURCE_SCHEMAS
-from ledgerloom.storage.table import Table
+from ledgerloom.storage.table import BY_MONTH, Table
 from ledgerloom.streaming.runner import await_streams, open_stream, start_stream
 
 HOURLY_GAS = Table(
@@ -18,7 +19,12 @@ HOURLY_GAS = Table(
     gas_used bigint, gas_price_max bigint, gas_price_mean double""",
     key=("blockchain", "block_hour"),
 )
-LATE_TRANSACTIONS = Table("stream_gas_too_late", SOURCE_SCHEMAS["chain_transactions"], key=TX_KEY)
+LATE_TRANSACTIONS = Table(
+    "stream_gas_too_late", SOURCE_SCHEMAS["chain_transactions"], key=TX_KEY, partition_by=BY_MONTH
+)
+
+# Spark would keep a state store per shuffle task, but the tasks that scan reduce the rows to hours.
+STATE_STORES = 2
 
 
 def hourly_gas(transactions: DataFrame) -> DataFrame:
@@ -46,15 +52,16 @@ def stream_gas_hourly(
     before, and so depend on batch sizes. Without one, the state is one row per chain and hour.
     """
     run = Run(spark, source_dir, **options)
-    transactions = open_stream(run, "chain_transactions", files_per_batch)
     is_late = f"loaded_at > block_time + INTERVAL {int(max_delay.total_seconds())} SECONDS"
     totals, late_rows = run.stored(HOURLY_GAS), run.stored(LATE_TRANSACTIONS)
-    changed_hours = hourly_gas(transactions.where(f"NOT {is_late}"))
-    too_late = transactions.where(is_late)
+
+    def transactions(session: SparkSession) -> DataFrame:
+        return open_stream(run, "chain_transactions", files_per_batch, session)
+
+    in_time = transactions(session_with_tasks(spark, STATE_STORES)).where(f"NOT {is_late}")
+    too_late = transactions(spark).where(is_late)
     await_streams(
-        start_stream(run, HOURLY_GAS, changed_hours, lambda batch, _: totals.merge(batch)),
-        start_stream(
-            run, LATE_TRANSACTIONS, too_late, lambda batch, _: late_rows.insert_new(batch)
-        ),
+        start_stream(run, HOURLY_GAS, hourly_gas(in_time), lambda hours, _: totals.merge(hours)),
+        start_stream(run, LATE_TRANSACTIONS, too_late, lambda rows, _: late_rows.insert_new(rows)),
     )
     return totals.read()

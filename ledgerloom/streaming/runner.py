@@ -5,7 +5,7 @@ import math
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.run import Run
@@ -19,8 +19,10 @@ FILES_PER_BATCH = 1_000
 REPLAY_FILES, REPLAY_BATCHES = 4, 2
 
 
-def open_stream(run: Run, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a raw table as a stream, with its declared schema.
+def open_stream(
+    run: Run, name: str, files_per_batch: int | None = None, session: SparkSession | None = None
+) -> DataFrame:
+    """Read a raw table as a stream, with its declared schema, in the run's or another session.
 
     A folder is followed as it gains files. A single file is a finished snapshot, and is replayed.
     """
@@ -31,10 +33,9 @@ def open_stream(run: Run, name: str, files_per_batch: int | None = None) -> Data
         batch_size = FILES_PER_BATCH
     else:
         path = _replay_folder(run, name, snapshot)
-        batch_size = math.ceil(
-            len(Files(run.spark, path).matching(path, "part-*")) / REPLAY_BATCHES
-        )
-    reader = run.spark.readStream.schema(SOURCE_SCHEMAS[name])
+        file_count = len(Files(run.spark, path).matching(path, "part-*"))
+        batch_size = math.ceil(file_count / REPLAY_BATCHES)
+    reader = (session or run.spark).readStream.schema(SOURCE_SCHEMAS[name])
     return reader.option("maxFilesPerTrigger", files_per_batch or batch_size).parquet(path)
 
 
