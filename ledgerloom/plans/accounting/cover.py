@@ -26,7 +26,7 @@ COVER_STATS = Table(
 
 def value_allocations(events: DataFrame, tokens: DataFrame, feed: DataFrame) -> DataFrame:
     """Split each cover's sum assured over its pools, in proportion to what they were allocated."""
-    allocations = well_formed(events, "CoverAllocated")
+    allocations = materialize(well_formed(events, "CoverAllocated"))
     covers = allocations.groupBy(*COVER_KEY).agg(*named(total=wide_sum("allocation")))
     share = "try_divide(double(allocation), allocated)"
     return (
@@ -47,7 +47,6 @@ def value_allocations(events: DataFrame, tokens: DataFrame, feed: DataFrame) ->
 
 
 def summarise_cover(allocations: DataFrame) -> DataFrame:
-    allocations = materialize(allocations)
     totals = allocations.groupBy(*COVER_STATS.key).agg(
         *named(
             covers="count(DISTINCT contract_address, cover_id)",

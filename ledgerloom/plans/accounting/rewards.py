@@ -94,7 +94,7 @@ def reward_payouts(spark: SparkSession, source_dir: str, **options) -> DataFrame
     run = Run(spark, source_dir, **options)
     # The table that is written last tells how far the previous run got.
     inputs = run.recent(list(SECTOR_PAYOUTS.values())[-1])
-    events = inputs["decoded_events"]
+    events = inputs.events(*PAYOUT_SECTORS)
     run.merge(PAYOUTS.quarantine, malformed(events, *PAYOUT_SECTORS))
     payouts = price_payouts(events, load_tokens(inputs), load_prices(inputs))
     payouts = materialize(PAYOUTS.conform(payouts))

@@ -6,11 +6,7 @@ from ledgerloom.chains import EVENT_KEY
 from ledgerloom.functions.expressions import exprs, named, over
 from ledgerloom.functions.payloads import ADDRESS_BYTES, WORD_BYTES
 from ledgerloom.operators.lookups import lookup, on_chain
-from ledgerloom.plans.attestations.records import (
-    ATTESTATIONS,
-    load_schema_fields,
-    read_attestations,
-)
+from ledgerloom.plans.attestations.records import load_attestations, load_schema_fields
 from ledgerloom.run import Run
 from ledgerloom.storage.table import BY_MONTH, Table
 
@@ -88,5 +84,5 @@ def attestation_fields(spark: SparkSession, source_dir: str, **options) -> DataF
     """Guess typed values from attestation payloads and assign them to the schema's fields."""
     run = Run(spark, source_dir, **options)
     inputs = run.recent(ATTESTATION_FIELDS)
-    attested = inputs.shared(ATTESTATIONS, lambda: read_attestations(inputs["decoded_events"]))
-    return run.merge(ATTESTATION_FIELDS, assign_values(attested, load_schema_fields(inputs)))
+    fields = assign_values(load_attestations(inputs), load_schema_fields(inputs))
+    return run.merge(ATTESTATION_FIELDS, fields)

@@ -10,7 +10,8 @@ from ledgerloom.functions.times import from_epoch
 from ledgerloom.operators.lookups import lookup, only_in
 from ledgerloom.operators.reshape import computed_once, first_per_key
 from ledgerloom.run import Inputs, Run
-from ledgerloom.sources.events import malformed, well_formed
+from ledgerloom.sources.events import well_formed
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.table import BY_MONTH, Table
 
 ATTESTATIONS = Table(
@@ -81,6 +82,13 @@ def split_schemas(events: DataFrame) -> DataFrame:
     )
 
 
+def load_attestations(inputs: Inputs) -> DataFrame:
+    """The attestations, cheap to read twice. Their state may be left out."""
+    return inputs.shared(
+        ATTESTATIONS, lambda: materialize(read_attestations(inputs["decoded_events"]))
+    )
+
+
 def load_schema_fields(inputs: Inputs) -> DataFrame:
     history = inputs.history
     return history.shared(SCHEMA_FIELDS, lambda: split_schemas(history["decoded_events"]))
@@ -90,9 +98,8 @@ def attestations(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Keep every attestation with its terms and its state. A revocation updates an old row."""
     run = Run(spark, source_dir, **options)
     inputs = run.recent(ATTESTATIONS, late_rows_of=["decoded_events"])
-    events = inputs["decoded_events"]
-    run.merge(ATTESTATIONS.quarantine, malformed(events, "Attested", "Revoked"))
-    revocations = well_formed(inputs.history["decoded_events"], "Revoked")
+    events = inputs.screened_events("Attested", "Revoked")
+    revocations = well_formed(run.source("decoded_events") if inputs.since else events, "Revoked")
     new = read_attestations(events)
     newly_revoked = only_in(
         inputs.stored_before_window(), revocations.where(inputs.in_window()), _ATTESTATION_ID

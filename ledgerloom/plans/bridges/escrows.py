@@ -8,6 +8,7 @@ from ledgerloom.functions.times import hour_of, seconds_between
 from ledgerloom.operators.scans import running_count, scan
 from ledgerloom.run import Run
 from ledgerloom.sources.events import well_formed
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.table import BY_MONTH, Table
 
 SETTLEMENTS = Table(
@@ -29,7 +30,7 @@ def escrow_events(events: DataFrame) -> DataFrame:
 def pair_escrows(escrows: DataFrame) -> DataFrame:
     """An order filled in parts reuses its hashlock, so the two sides are paired by number."""
     numbered = scan(
-        escrows,
+        materialize(escrows),
         ["hashlock", "side"],
         ["block_time", "blockchain", *EVENT_ORDER],
         hour_of("block_time"),

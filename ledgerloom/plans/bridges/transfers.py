@@ -10,7 +10,8 @@ from ledgerloom.operators.scans import following, scan
 from ledgerloom.plans.prices.valuation import load_prices, with_value
 from ledgerloom.plans.registries.tokens import load_tokens
 from ledgerloom.run import Run
-from ledgerloom.sources.events import malformed, well_formed
+from ledgerloom.sources.events import well_formed
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.table import BY_MONTH, Table
 
 BRIDGE_FLOWS = Table(
@@ -86,10 +87,9 @@ def bridge_flows(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Match bridge arrivals to their departures on other chains and value them."""
     run = Run(spark, source_dir, **options)
     inputs = run.recent(BRIDGE_FLOWS).widened(MAX_DAYS_AFTER)
-    events = inputs["decoded_events"]
-    run.merge(BRIDGE_FLOWS.quarantine, malformed(events, DEPARTURE, ARRIVAL))
-    departures = well_formed(inputs.widened(MAX_DAYS_BEFORE)["decoded_events"], DEPARTURE)
-    flows = match_arrivals(
-        well_formed(events, ARRIVAL), departures, load_tokens(inputs), load_prices(inputs)
-    )
+    events = inputs.widened(MAX_DAYS_BEFORE).screened_events(DEPARTURE, ARRIVAL)
+    legs = materialize(well_formed(events, DEPARTURE, ARRIVAL))
+    departures = legs.where(f"event_name = '{DEPARTURE}'")
+    arrivals = legs.where(f"event_name = '{ARRIVAL}' AND {inputs.in_window()}")
+    flows = match_arrivals(arrivals, departures, load_tokens(inputs), load_prices(inputs))
     return run.merge(BRIDGE_FLOWS, flows)

@@ -36,13 +36,10 @@ def discover_routers(
         .transform(with_known, deployers, "deployer", "inner", owner_name="owner_name")
         .distinct()
     )
-    received = only_in(
-        transactions.selectExpr(
-            *TX_KEY, "to_address AS contract_address", "from_address AS sender"
-        ),
-        candidates,
-        CONTRACT_KEY,
+    sent = transactions.selectExpr(
+        *TX_KEY, "to_address AS contract_address", "from_address AS sender"
     )
+    received = materialize(only_in(sent, candidates, CONTRACT_KEY))
     per_sender = received.groupBy(*CONTRACT_KEY, "sender").agg(*named(sent="count(*)"))
     totals = per_sender.groupBy(*CONTRACT_KEY).agg(*named(sent="sum(sent)"))
     reach = (

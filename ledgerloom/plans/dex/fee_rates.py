@@ -77,7 +77,7 @@ def swap_fee_rates(spark: SparkSession, source_dir: str, **options) -> DataFrame
     """Give every trade the fee rate that its pool charged at that moment."""
     run = Run(spark, source_dir, **options)
     inputs = run.recent(CLOSING_RATES)
-    changes = fee_changes(inputs.history["decoded_events"])
+    changes = materialize(fee_changes(inputs.history["decoded_events"]))
     run.merge(TRADE_FEES, rate_trades(load_trades(inputs), load_pools(inputs), changes))
     rated_trades = run.stored(TRADE_FEES).read(inputs.since)
     run.merge(CLOSING_RATES, closing_rates(rated_trades, changes.where(inputs.in_window())))

@@ -11,6 +11,7 @@ from ledgerloom.functions.times import to_epoch
 from ledgerloom.operators.lookups import lookup
 from ledgerloom.run import Run
 from ledgerloom.sources.events import well_formed
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.table import BY_MONTH, Table
 
 PROPOSALS = Table(
@@ -71,7 +72,7 @@ def tally_votes(events: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def weigh_votes(events: DataFrame) -> DataFrame:
-    votes = well_formed(events, "VoteCast")
+    votes = materialize(well_formed(events, "VoteCast"))
     turnout = votes.groupBy(*PROPOSALS.key).agg(*named(total=wide_sum("weight")))
     return lookup(votes, turnout, PROPOSALS.key, turnout=wide_double("total")).withColumns(
         exprs(

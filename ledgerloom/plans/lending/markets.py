@@ -15,7 +15,7 @@ from ledgerloom.plans.prices.valuation import (
 )
 from ledgerloom.plans.registries.tokens import load_tokens
 from ledgerloom.run import Run
-from ledgerloom.sources.events import malformed, well_formed
+from ledgerloom.sources.events import well_formed
 from ledgerloom.sources.records import erc20_moves
 from ledgerloom.storage.table import BY_CHAIN_PROJECT_MONTH, Table
 
@@ -129,8 +129,7 @@ def lending_borrow_ledger(spark: SparkSession, source_dir: str, **options) -> Da
     """Keep one signed, priced ledger of borrows, repayments and liquidations."""
     run = Run(spark, source_dir, **options)
     inputs = run.recent(BORROW_LEDGER)
-    events = inputs["decoded_events"]
-    run.merge(BORROW_LEDGER.quarantine, malformed(events, *BORROW_EVENTS))
+    events = inputs.screened_events(*BORROW_EVENTS)
     return run.merge(
         BORROW_LEDGER, book_borrowing(events, load_tokens(inputs), load_prices(inputs))
     )
@@ -140,8 +139,7 @@ def lending_supply_ledger(spark: SparkSession, source_dir: str, **options) -> Da
     """Split money-market deposits and withdrawals into changes of supply and of debt."""
     run = Run(spark, source_dir, **options)
     inputs = run.recent(SUPPLY_LEDGER)
-    events = inputs["decoded_events"]
-    run.merge(SUPPLY_LEDGER.quarantine, malformed(events, *SUPPLY_EVENTS))
+    events = inputs.screened_events(*SUPPLY_EVENTS)
     ledger = book_supply(events, inputs["token_events"], load_tokens(inputs), load_prices(inputs))
     return run.merge(SUPPLY_LEDGER, ledger)
 
@@ -150,8 +148,7 @@ def lending_flash_loans(spark: SparkSession, source_dir: str, **options) -> Data
     """Keep a priced ledger of flash loans and their fees."""
     run = Run(spark, source_dir, **options)
     inputs = run.recent(FLASH_LOANS)
-    events = inputs["decoded_events"]
-    run.merge(FLASH_LOANS.quarantine, malformed(events, "FlashLoan"))
+    events = inputs.screened_events("FlashLoan")
     return run.merge(
         FLASH_LOANS, book_flash_loans(events, load_tokens(inputs), load_prices(inputs))
     )

@@ -9,6 +9,7 @@ from ledgerloom.operators.scans import following, last_known, scan
 from ledgerloom.plans.prices.valuation import load_prices, with_coin_price
 from ledgerloom.run import Run
 from ledgerloom.sources.events import well_formed
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.table import BY_MONTH, Table
 
 LOAN_EVENTS = Table(
@@ -25,9 +26,10 @@ LOAN_KEY = ("blockchain", "contract_address", "lien_id")
 
 def complete_loan_events(events: DataFrame, prices: DataFrame) -> DataFrame:
     """Fill in the parties from the loan's earlier events. Loans never seen taken are left out."""
+    history = well_formed(events, "LoanTaken", "LoanRefinanced", "LoanRepaid", "LoanSeized")
     return (
         scan(
-            well_formed(events, "LoanTaken", "LoanRefinanced", "LoanRepaid", "LoanSeized"),
+            materialize(history),
             LOAN_KEY,
             EVENT_ORDER,
             lender=last_known("lender"),

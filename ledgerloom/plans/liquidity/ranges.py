@@ -49,7 +49,7 @@ def pool_timeline(swaps: DataFrame, events: DataFrame) -> DataFrame:
         "true AS is_change",
     )
     return scan(
-        ticks.unionByName(changes, allowMissingColumns=True),
+        materialize(ticks.unionByName(changes, allowMissingColumns=True)),
         POOL_KEY,
         [*EVENT_ORDER, "is_change"],
         step=running_sum("int(NOT is_change)"),

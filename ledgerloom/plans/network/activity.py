@@ -152,9 +152,6 @@ def address_pair_metrics(spark: SparkSession, source_dir: str, **options) -> Dat
     run = Run(spark, source_dir, **options)
     inputs = run.recent(PAIR_METRICS, late_rows_of=["chain_transactions"])
     transactions = inputs["chain_transactions"]
-    profiles = extend_profiles(
-        inputs.carried(ADDRESS_PROFILES), transactions, inputs["chain_traces"]
-    )
-    return run.merge(
-        PAIR_METRICS, hourly_pairs(transactions, run.replace(ADDRESS_PROFILES, profiles))
-    )
+    known, traces = inputs.carried(ADDRESS_PROFILES), inputs["chain_traces"]
+    profiles = run.replace(ADDRESS_PROFILES, extend_profiles(known, transactions, traces))
+    return run.merge(PAIR_METRICS, hourly_pairs(transactions, profiles))

@@ -16,7 +16,7 @@ from ledgerloom.plans.prices.valuation import (
 )
 from ledgerloom.plans.registries.tokens import load_tokens
 from ledgerloom.run import Inputs, Run
-from ledgerloom.sources.events import malformed, well_formed
+from ledgerloom.sources.events import well_formed
 from ledgerloom.sources.records import erc20_moves, native_payments
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.table import BY_MONTH, Table
@@ -138,7 +138,6 @@ def nft_edition_mints(spark: SparkSession, source_dir: str, **options) -> DataFr
     """Expand edition sales into one priced row per minted token."""
     run = Run(spark, source_dir, **options)
     inputs = run.recent(EDITION_MINTS)
-    events = inputs["decoded_events"]
     oversized = f"IF(quantity > {MAX_EDITION_QUANTITY}, 'oversized quantity', NULL)"
-    run.merge(EDITION_MINTS.quarantine, malformed(events, "EditionMinted", or_else=oversized))
+    events = inputs.screened_events("EditionMinted", or_else=oversized)
     return run.merge(EDITION_MINTS, expand_editions(events, load_prices(inputs)))

@@ -9,7 +9,7 @@ from ledgerloom.functions.json_text import json_object
 from ledgerloom.operators.reshape import computed_once, unfold
 from ledgerloom.plans.registries.addresses import load_registry, of_category, with_known
 from ledgerloom.run import Inputs, Run
-from ledgerloom.sources.events import malformed, well_formed
+from ledgerloom.sources.events import well_formed
 from ledgerloom.storage.table import BY_CHAIN_MONTH, BY_DAY, Table
 
 SALE_KEY = (*EVENT_KEY, "line_index")
@@ -147,9 +147,8 @@ def load_base_sales(inputs: Inputs) -> DataFrame:
 def nft_order_lines(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Unroll the offer and consideration lists of marketplace orders into typed lines."""
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(ORDER_LINES)
-    run.merge(ORDER_LINES.quarantine, malformed(inputs["decoded_events"], "OrderFulfilled"))
-    return run.merge(ORDER_LINES, load_order_lines(inputs))
+    events = run.recent(ORDER_LINES).screened_events("OrderFulfilled")
+    return run.merge(ORDER_LINES, unroll_orders(events))
 
 
 def nft_base_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame:

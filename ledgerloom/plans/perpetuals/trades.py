@@ -7,7 +7,7 @@ from ledgerloom.functions.amounts import scaled
 from ledgerloom.functions.expressions import exprs, translate
 from ledgerloom.plans.registries.tokens import load_tokens, with_token
 from ledgerloom.run import Run
-from ledgerloom.sources.events import malformed, well_formed
+from ledgerloom.sources.events import well_formed
 from ledgerloom.sources.records import with_transaction
 from ledgerloom.storage.table import BY_MONTH, Table
 
@@ -57,7 +57,6 @@ def perpetual_trades(spark: SparkSession, source_dir: str, **options) -> DataFra
     """Normalise perpetual position events into one trade record."""
     run = Run(spark, source_dir, **options)
     inputs = run.recent(PERPETUAL_TRADES)
-    events = inputs["decoded_events"]
-    run.merge(PERPETUAL_TRADES.quarantine, malformed(events, *POSITION_EVENTS))
+    events = inputs.screened_events(*POSITION_EVENTS)
     trades = normalise_positions(events, inputs["chain_transactions"], load_tokens(inputs))
     return run.merge(PERPETUAL_TRADES, trades)

@@ -10,6 +10,7 @@ from ledgerloom.operators.reshape import last_per_key
 from ledgerloom.operators.scans import block_slice, last_known, scan
 from ledgerloom.plans.programs.swaps import INSTRUCTION_KEY
 from ledgerloom.run import Run
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.table import BY_MONTH, Table
 
 ACCOUNT_BALANCES = Table(
@@ -105,7 +106,7 @@ def resolve_delegations(instructions: DataFrame) -> DataFrame:
     """A split-off account starts out with the validator that its source had last chosen itself."""
     return (
         scan(
-            instructions,
+            materialize(instructions),
             ["from_account"],
             _INSTRUCTION_ORDER,
             block_slice("block_slot"),

@@ -12,7 +12,7 @@ from ledgerloom.operators.reshape import computed_once, first_per_key
 from ledgerloom.plans.network.gas import EXECUTION_FEE
 from ledgerloom.plans.prices.valuation import load_prices, with_coin_price, with_value
 from ledgerloom.plans.registries.tokens import load_tokens
-from ledgerloom.run import Inputs, Run
+from ledgerloom.run import Run
 from ledgerloom.sources.events import decode, well_formed
 from ledgerloom.sources.records import with_transaction
 from ledgerloom.storage.table import BY_MONTH, Table
@@ -118,27 +118,21 @@ def summarise_batches(
     )
 
 
-def load_auction_trades(inputs: Inputs) -> DataFrame:
-    return inputs.shared(
-        AUCTION_TRADES,
-        lambda: match_orders(inputs["decoded_events"], load_tokens(inputs), load_prices(inputs)),
-    )
-
-
 def auction_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Pair batch-auction trades with their orders and measure the surplus over the limit price."""
     run = Run(spark, source_dir, **options)
-    return run.merge(AUCTION_TRADES, load_auction_trades(run.recent(AUCTION_TRADES)))
+    inputs = run.recent(AUCTION_TRADES)
+    events = inputs.events("AuctionTrade", "Settlement")
+    return run.merge(AUCTION_TRADES, match_orders(events, load_tokens(inputs), load_prices(inputs)))
 
 
 def auction_batches(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Report the size, value, interactions and cost of every settled batch."""
     run = Run(spark, source_dir, **options)
     inputs = run.recent(AUCTION_BATCHES)
-    batches = summarise_batches(
-        load_auction_trades(inputs),
-        inputs["decoded_events"],
-        inputs["chain_transactions"],
-        load_prices(inputs),
+    events, prices = inputs.events("AuctionTrade", "Settlement", "Interaction"), load_prices(inputs)
+    trades = inputs.shared(
+        AUCTION_TRADES, lambda: match_orders(events, load_tokens(inputs), prices)
     )
+    batches = summarise_batches(trades, events, inputs["chain_transactions"], prices)
     return run.merge(AUCTION_BATCHES, batches)

@@ -45,7 +45,7 @@ def follow_extensions(events: DataFrame) -> DataFrame:
         f"{widen('amount_raw')} AS amount",
     )
     linked = scan(
-        steps,
+        materialize(steps),
         STAKE_KEY,
         EVENT_ORDER,
         number=running_count(),

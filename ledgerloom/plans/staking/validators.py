@@ -12,7 +12,7 @@ from ledgerloom.operators.scans import running_count, scan
 from ledgerloom.plans.network.gas import GWEI_DECIMALS
 from ledgerloom.plans.registries.addresses import load_registry, of_category, with_known
 from ledgerloom.run import Inputs, Run
-from ledgerloom.sources.events import malformed, well_formed
+from ledgerloom.sources.events import well_formed
 from ledgerloom.sources.records import native_payments, with_transaction
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.table import BY_MONTH, Table
@@ -130,24 +130,20 @@ def validator_flows(deposits: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def _deposits_of(events: DataFrame, inputs: Inputs) -> DataFrame:
+    entities = of_category(load_registry(inputs), "staking_entity")
+    return pair_deposits(events, inputs["chain_traces"], inputs["chain_transactions"], entities)
+
+
 def load_deposits(inputs: Inputs) -> DataFrame:
-    return inputs.shared(
-        DEPOSITS,
-        lambda: pair_deposits(
-            inputs["decoded_events"],
-            inputs["chain_traces"],
-            inputs["chain_transactions"],
-            of_category(load_registry(inputs), "staking_entity"),
-        ),
-    )
+    return inputs.shared(DEPOSITS, lambda: _deposits_of(inputs["decoded_events"], inputs))
 
 
 def staking_deposits(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Pair staking deposits with the payments behind them and attribute them to entities."""
     run = Run(spark, source_dir, **options)
     inputs = run.recent(DEPOSITS)
-    run.merge(DEPOSITS.quarantine, malformed(inputs["decoded_events"], "StakeDeposit"))
-    return run.merge(DEPOSITS, load_deposits(inputs))
+    return run.merge(DEPOSITS, _deposits_of(inputs.screened_events("StakeDeposit"), inputs))
 
 
 def staking_flows(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -46,14 +46,16 @@ def late_row_restatement(
     """Count daily transfers as they stood at ``closed_at``, and restate days that got rows since.
 
     Distinct counts can't be patched, so each affected chain and day is recomputed from all of its
-    events. The old partitions go and the new ones come in a single step.
+    events. The old partitions go and the new ones come in a single step. A later run looks only at
+    what has arrived since the one before.
     """
     run = Run(spark, source_dir, **options)
     transfers = dated_transfers(run.source("token_events"))
-    is_late = f"loaded_at >= {literal(closed_at)}"
-    stored = run.stored(DAILY_COUNTS)
-    if run.last_run_time(DAILY_COUNTS) is None:
-        stored.replace(daily_counts(transfers.where(f"NOT {is_late}"), AS_CLOSED))
-    affected = only_in(transfers, transfers.where(is_late), DAILY_COUNTS.partition_by)
+    stored, last_run = run.stored(DAILY_COUNTS), run.last_run_time(DAILY_COUNTS)
+    if last_run is None:
+        on_time = transfers.where(f"loaded_at < {literal(closed_at)}")
+        run.at(closed_at).stored(DAILY_COUNTS).replace(daily_counts(on_time, AS_CLOSED))
+    arrived = transfers.where(f"loaded_at >= {literal(max(closed_at, last_run or closed_at))}")
+    affected = only_in(transfers, arrived, DAILY_COUNTS.partition_by)
     stored.replace_partitions(daily_counts(affected, RESTATED))
     return stored.read()

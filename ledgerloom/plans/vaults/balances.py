@@ -59,7 +59,7 @@ def balance_intervals(moves: DataFrame, earlier_intervals: DataFrame) -> DataFra
         opening_balances(earlier_intervals)
     )
     summed = scan(
-        history,
+        materialize(history),
         VAULT_KEY,
         EVENT_ORDER,
         total=running_wide_sum("amount"),

@@ -10,6 +10,7 @@ from ledgerloom.operators.scans import trailing_rows
 from ledgerloom.plans.vaults.balances import VAULT_KEY
 from ledgerloom.run import Run
 from ledgerloom.sources.events import well_formed
+from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.table import BY_MONTH, Table
 
 YIELDS = Table(
@@ -74,7 +75,6 @@ def vault_yields(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(YIELDS, late_rows_of=["decoded_events"])
-    ratios = latest_ratios(inputs.stored_before_window()).union(
-        share_ratios(inputs["decoded_events"])
-    )
+    carried = latest_ratios(inputs.stored_before_window())
+    ratios = materialize(carried.union(share_ratios(inputs["decoded_events"])))
     return run.merge(YIELDS, annualise(ratios).where(inputs.in_window()))

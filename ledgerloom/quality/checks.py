@@ -1,4 +1,4 @@
-"""The kinds of data test. Each finds the rows of a table that fail it."""
+"""The kinds of data test. Each marks the rows of a table that fail it."""
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
@@ -7,15 +7,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import Value, literal, named, one_of, struct_of
-from ledgerloom.operators.lookups import lookup, not_in
+from ledgerloom.operators.lookups import lookup
 
 # Reads a table by name.
 Reader = Callable[[str], DataFrame]
 
 
 class DataTest(Protocol):
-    def failing_rows(self, rows: DataFrame, read: Reader) -> DataFrame:
-        """The ``rows`` that fail, repeats included. ``read`` gives access to other tables."""
+    def mark(self, rows: DataFrame, flag: str, read: Reader) -> DataFrame:
+        """Add the column ``flag``, true for the rows that fail. ``read`` gives other tables."""
 
 
 @dataclass(frozen=True)
@@ -24,8 +24,8 @@ class FailsWhere:
 
     condition: str
 
-    def failing_rows(self, rows: DataFrame, read: Reader) -> DataFrame:
-        return rows.where(self.condition)
+    def mark(self, rows: DataFrame, flag: str, read: Reader) -> DataFrame:
+        return rows.selectExpr("*", f"{self.condition} AS {flag}")
 
 
 @dataclass(frozen=True)
@@ -34,9 +34,9 @@ class Unique:
 
     key: tuple[str, ...]
 
-    def failing_rows(self, rows: DataFrame, read: Reader) -> DataFrame:
+    def mark(self, rows: DataFrame, flag: str, read: Reader) -> DataFrame:
         repeated = rows.groupBy(*self.key).agg(*named(_copies="count(*)")).where("_copies > 1")
-        return lookup(rows, repeated, [struct_of(*self.key)], "left_semi")
+        return lookup(rows, repeated, [struct_of(*self.key)], **{flag: "true"})
 
 
 @dataclass(frozen=True)
@@ -46,8 +46,10 @@ class RefersTo:
     parent: str
     columns: Mapping[str, str]
 
-    def failing_rows(self, rows: DataFrame, read: Reader) -> DataFrame:
-        return not_in(rows, read(self.parent), list(self.columns.items()))
+    def mark(self, rows: DataFrame, flag: str, read: Reader) -> DataFrame:
+        parents = read(self.parent).select(*self.columns.values()).distinct()
+        matched = lookup(rows, parents, list(self.columns.items()), _found="true")
+        return matched.selectExpr(*rows.columns, f"_found IS NULL AS {flag}")
 
 
 def not_null(column: str) -> FailsWhere:

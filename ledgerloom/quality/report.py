@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerloom.functions.expressions import exprs, literal, named
+from ledgerloom.functions.expressions import exprs, literal, named, struct_of
 from ledgerloom.operators.reshape import unfold
 from ledgerloom.quality.checks import DataTest
 from ledgerloom.quality.source_tests import SOURCE_TESTS
@@ -35,7 +35,7 @@ SCHEMA_PROBLEMS = Table(
 )
 
 # Tests by table and name.
-TestSuite = Mapping[str, Mapping[str, DataTest]]
+Suite = Mapping[str, Mapping[str, DataTest]]
 
 log = logging.getLogger(__name__)
 
@@ -55,23 +55,36 @@ class TolerantReader:
         return self._spark.read.schema(StructType(sound)).parquet(path)
 
 
-def find_failures(tests: TestSuite, read: TolerantReader) -> dict[str, DataFrame]:
-    """The failing rows of each test that can run. One that lacks a column it needs can't."""
+def run_tests(
+    table_name: str, tests: Mapping[str, DataTest], read: TolerantReader
+) -> tuple[DataFrame, DataFrame]:
+    """One table's failing rows, found in a single pass, and one row per test with its scope.
+
+    A test that lacks a column it needs is skipped, and its row says that it never ``ran``.
+    """
+    rows = marked = read(table_name)
     failures = {}
-    for table_name, table_tests in tests.items():
-        rows = read(table_name)
-        for name, test in table_tests.items():
-            try:
-                failures[name] = test.failing_rows(rows, read).selectExpr(
-                    literal(name), literal(table_name), "to_json(struct(*))"
-                )
-            except AnalysisException as error:
-                log.error("%s can't run: %s", name, error.getMessage())
-    return failures
+    for number, (name, test) in enumerate(tests.items()):
+        try:
+            marked = test.mark(marked, f"_fails{number}", read)
+        except AnalysisException as error:
+            log.error("%s can't run: %s", name, error.getMessage())
+        else:
+            failures[name] = f"IF(_fails{number}, {literal(name)}, NULL)"
+    failed_tests = f"array_compact(CAST(array({', '.join(failures.values())}) AS array<string>))"
+    failing_rows = marked.select(
+        *named(
+            check_name=f"explode({failed_tests})",
+            table_name=literal(table_name),
+            row_json=f"to_json({struct_of(*rows.columns)})",
+        )
+    )
+    scopes = ({"check_name": literal(name), "ran": literal(name in failures)} for name in tests)
+    return failing_rows, unfold(rows.selectExpr("count(*) AS checked_rows"), *scopes)
 
 
 def source_quality_report(
-    spark: SparkSession, source_dir: str, tests: TestSuite = SOURCE_TESTS, **options
+    spark: SparkSession, source_dir: str, tests: Suite = SOURCE_TESTS, **options
 ) -> DataFrame:
     """Run declared data tests over the raw tables; store failing rows and schema problems.
 
@@ -79,25 +92,11 @@ def source_quality_report(
     """
     run = Run(spark, source_dir, **options)
     read = TolerantReader(spark, run.source_dir)
-    failures = find_failures(tests, read)
-    run.replace(SCHEMA_PROBLEMS, fixed_rows(spark, SCHEMA_PROBLEMS.schema, sorted(read.problems)))
-    all_failures = reduce(
-        DataFrame.union, failures.values(), fixed_rows(spark, FAILING_ROWS.schema)
-    )
-    counts = run.replace(FAILING_ROWS, all_failures).groupBy("check_name").agg(*named(n="count(*)"))
+    outcomes = [run_tests(name, table_tests, read) for name, table_tests in tests.items()]
+    failing_rows, scopes = (reduce(DataFrame.union, parts) for parts in zip(*outcomes))
 
-    sizes = (
-        unfold(
-            read(table_name).selectExpr("count(*) AS checked_rows"),
-            *({"check_name": literal(name), "ran": literal(name in failures)} for name in names),
-        )
-        for table_name, names in tests.items()
-    )
-    report = (
-        reduce(DataFrame.union, sizes)
-        .join(counts, "check_name", "left")
-        .withColumns(
-            exprs(failing_rows="IF(ran, coalesce(n, 0), NULL)", passed="failing_rows <=> 0")
-        )
-    )
+    run.replace(SCHEMA_PROBLEMS, fixed_rows(spark, SCHEMA_PROBLEMS.schema, sorted(read.problems)))
+    counts = run.replace(FAILING_ROWS, failing_rows).groupBy("check_name").agg(*named(n="count(*)"))
+    verdicts = exprs(failing_rows="IF(ran, coalesce(n, 0), NULL)", passed="failing_rows <=> 0")
+    report = scopes.join(counts, "check_name", "left").withColumns(verdicts)
     return run.report(QUALITY_REPORT, report)

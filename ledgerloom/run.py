@@ -6,10 +6,11 @@ from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.functions.expressions import literal
+from ledgerloom.functions.expressions import literal, one_of
 from ledgerloom.functions.times import day_of
 from ledgerloom.operators.lookups import only_in
 from ledgerloom.session import enable_adaptive_execution
+from ledgerloom.sources.events import malformed
 from ledgerloom.sources.tables import read_source
 from ledgerloom.storage.scratch import materialize, new_scratch_path
 from ledgerloom.storage.stored import Check, StoredTable
@@ -71,18 +72,17 @@ class Run:
     def run_date(self) -> date:
         return self.run_time.date()
 
+    def at(self, run_time: datetime) -> "Run":
+        """A run over the same folders at another time."""
+        return Run(self.spark, self.source_dir, self.output_dir, run_time, self.lookback_days)
+
     def backfill(self, table: Table, days: int) -> list["Run"]:
         """This run, preceded by the daily runs of the last ``days`` that ``table`` has missed."""
         if self.full_refresh:
             return [self]
         last_run = self.last_run_time(table) or datetime.min
         due = (self.run_time - timedelta(days=back) for back in range(days, 0, -1))
-        missed = (
-            Run(self.spark, self.source_dir, self.output_dir, run_time, self.lookback_days)
-            for run_time in due
-            if run_time > last_run
-        )
-        return [*missed, self]
+        return [*(self.at(run_time) for run_time in due if run_time > last_run), self]
 
     def source(self, name: str) -> DataFrame:
         if name not in self._sources:
@@ -194,6 +194,16 @@ class Inputs:
         """The condition that a time lies in the window."""
         return f"{time_column} >= {literal(self.since)}" if self.since else "true"
 
+    def events(self, *names: str) -> DataFrame:
+        """A copy of the protocol events of these names, so that several readers share one scan."""
+        return materialize(self["decoded_events"].where(one_of("event_name", names)))
+
+    def screened_events(self, *names: str, or_else: str = "NULL") -> DataFrame:
+        """Like ``events``, after adding the malformed ones to the target's quarantine table."""
+        events = self.events(*names)
+        self.run.merge(self.target.quarantine, malformed(events, *names, or_else=or_else))
+        return events
+
     def touched(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The whole history of those keys that have a row in the window."""
         return only_in(rows, rows.where(self.in_window()), keys) if self.since else rows

@@ -21,15 +21,8 @@ def binary(data: bytes) -> str:
 
 
 @pytest.mark.parametrize(
-    "value", [
-        None,
-        True,
-        -3,
-        0.1,
-        "it's a \\ back\nslash",
-        date(1, 1, 1),
-        datetime(2024, 2, 29, 23, 30),
-    ]
+    "value",
+    [None, True, -3, 0.1, "it's a \\ back\nslash", date(1, 1, 1), datetime(2024, 2, 29, 23, 30)],
 )
 def test_a_literal_evaluates_to_its_value(evaluate, value):
     assert evaluate(literal(value)) == value

@@ -127,9 +127,8 @@ def test_the_command_line_describes_every_job(capsys):
 def test_a_failing_job_does_not_stop_the_others(sources, tmp_path):
     command = ["run", "--source-dir", sources(), "--output-dir", str(tmp_path)]
     assert main([*command, "token_metadata", "--run-time", "2024-03-03T13:00+01:00"]) == 0
-    assert "2024-03-03T12:00:00" in next(
-        tmp_path.glob("token_metadata/versions/*.json")
-    ).read_text()
+    (version,) = tmp_path.glob("token_metadata/versions/*.json")
+    assert "2024-03-03T12:00:00" in version.read_text()
     assert main([*command, "stream_gas_hourly", "expected_row_check", "--full-refresh"]) == 1
     assert (tmp_path / "expected_row_check").is_dir()
 

@@ -27,7 +27,7 @@ def test_a_missing_or_mistyped_source_column_fails(spark, tmp_path):
 
 def test_every_value_survives_csv(spark, frame, tmp_path):
     texts = [None, "", " ", "  padded ", 'a,"b"', '""', '"', "x\ny", "x\r\ny\r", "\\", '\\"', "#1"]
-    texts += ["木 é 🌳", "null", "\t", "﻿mark", "\0", "￿"]
+    texts += ["木 é 🌳", "null", "\t", "\ufeffmark", "\0", "\uffff"]
     rows = [(i, text, date(2024, 2, 29) if i % 2 else None, text) for i, text in enumerate(texts)]
     ddl, path = "id bigint, text string, day date, last string", str(tmp_path / "list")
     write_seed(frame(ddl, rows), path)
@@ -54,10 +54,8 @@ def test_events_are_either_decoded_or_quarantined_once(frame):
         event(6, "LockWithdraw", None),
         event(7, "Revoked", None),
     ]
-    events, names = frame(SOURCE_SCHEMAS["decoded_events"], records * 2), (
-        "LockDeposit",
-        "LockWithdraw",
-    )
+    events = frame(SOURCE_SCHEMAS["decoded_events"], records * 2)
+    names = ("LockDeposit", "LockWithdraw")
     decoded = tuples_of(well_formed(events, *names), "evt_index", "amount_raw", "unlock_time")
     assert decoded == [(1, 5, None)]
     assert tuples_of(malformed(events, *names), "evt_index", "reason") == [
