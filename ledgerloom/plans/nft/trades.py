@@ -26,37 +26,35 @@ SALES = Table(
 )
 
 
-def with_marker(transactions: DataFrame, aggregators: DataFrame) -> DataFrame:
-    """Add ``marker``, the aggregator entry with the longest marker that ends the call data.
+def with_marked_transaction(
+    sales: DataFrame, transactions: DataFrame, aggregators: DataFrame
+) -> DataFrame:
+    """Add the transaction's ends and ``marker``, the longest one that ends its call data.
 
-    The markers come from a hand-kept list, so a chain has a handful. They are matched before the
-    transactions are joined to anything, so that call data isn't shuffled.
+    The markers come from a hand-kept list, so a chain has a handful. Only as much of the call data
+    as the longest of them could match is shuffled.
     """
     entry = "struct(-length(data_marker) AS rank, address, data_marker, owner_name)"
     markers = (
         aggregators.where("data_marker IS NOT NULL")
         .groupBy("blockchain")
-        .agg(
-            *named(entries=f"sort_array(collect_list({entry}))", longest="max(length(data_marker))")
-        )
+        .agg(*named(entries=f"sort_array(collect_list({entry}))"))
+    )
+    measured = lookup(transactions, markers, ["blockchain"], longest="-entries[0].rank")
+    tail = "substring(call_data, -least(nvl(longest, 1), length(call_data)))"
+    matching = f"filter(entries, entry -> endswith({to_hex('tail')}, entry.data_marker))"
+    return (
+        with_transaction(sales, measured, tx_from="from_address", tx_to="to_address", tail=tail)
+        .transform(lookup, markers, ["blockchain"], entries="entries")
+        .withColumns(exprs(marker=f"get({matching}, 0)"))
     )
-    tail = to_hex("substring(call_data, -least(longest, length(call_data)))")
-    return lookup(
-        transactions, markers, ["blockchain"], entries="entries", longest="longest"
-    ).withColumns(exprs(marker=f"get(filter(entries, e -> endswith({tail}, e.data_marker)), 0)"))
 
 
 def attribute_aggregators(
     sales: DataFrame, transactions: DataFrame, aggregators: DataFrame
 ) -> DataFrame:
     """Name the aggregator behind each sale, and put the real trader where it acted as a party."""
-    sales = with_transaction(
-        sales,
-        with_marker(transactions, aggregators),
-        tx_from="from_address",
-        tx_to="to_address",
-        marker="marker",
-    )
+    sales = with_marked_transaction(sales, transactions, aggregators)
     parties = ("buyer", "seller", "tx_to")
     for party in parties:
         sales = with_known(

@@ -7,7 +7,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import Value, literal, named, one_of, struct_of
-from ledgerloom.operators.lookups import lookup
+from ledgerloom.operators.lookups import lookup, not_in
+from ledgerloom.storage.scratch import materialize
 
 # Reads a table by name.
 Reader = Callable[[str], DataFrame]
@@ -36,7 +37,7 @@ class Unique:
 
     def mark(self, rows: DataFrame, flag: str, read: Reader) -> DataFrame:
         repeated = rows.groupBy(*self.key).agg(*named(_copies="count(*)")).where("_copies > 1")
-        return lookup(rows, repeated, [struct_of(*self.key)], **{flag: "true"})
+        return _mark_keys(rows, repeated.drop("_copies"), flag)
 
 
 @dataclass(frozen=True)
@@ -47,9 +48,13 @@ class RefersTo:
     columns: Mapping[str, str]
 
     def mark(self, rows: DataFrame, flag: str, read: Reader) -> DataFrame:
-        parents = read(self.parent).select(*self.columns.values()).distinct()
-        matched = lookup(rows, parents, list(self.columns.items()), _found="true")
-        return matched.selectExpr(*rows.columns, f"_found IS NULL AS {flag}")
+        keys = rows.select(*self.columns).distinct()
+        return _mark_keys(rows, not_in(keys, read(self.parent), list(self.columns.items())), flag)
+
+
+def _mark_keys(rows: DataFrame, bad_keys: DataFrame, flag: str) -> DataFrame:
+    """Bad keys are usually few. Written down, Spark sees that and leaves the wide rows in place."""
+    return lookup(rows, materialize(bad_keys), [struct_of(*bad_keys.columns)], **{flag: "true"})
 
 
 def not_null(column: str) -> FailsWhere:

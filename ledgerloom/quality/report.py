@@ -63,23 +63,24 @@ def run_tests(
     A test that lacks a column it needs is skipped, and its row says that it never ``ran``.
     """
     rows = marked = read(table_name)
-    failures = {}
+    flags = {}
     for number, (name, test) in enumerate(tests.items()):
         try:
             marked = test.mark(marked, f"_fails{number}", read)
         except AnalysisException as error:
             log.error("%s can't run: %s", name, error.getMessage())
         else:
-            failures[name] = f"IF(_fails{number}, {literal(name)}, NULL)"
-    failed_tests = f"array_compact(CAST(array({', '.join(failures.values())}) AS array<string>))"
-    failing_rows = marked.select(
-        *named(
-            check_name=f"explode({failed_tests})",
-            table_name=literal(table_name),
-            row_json=f"to_json({struct_of(*rows.columns)})",
-        )
+            flags[name] = f"_fails{number}"
+
+    verdicts = [{"check_name": literal(name), "_fails": flags.get(name, "false")} for name in tests]
+    as_json = f"to_json({struct_of(*rows.columns)})"
+    failing_rows = (
+        marked.where(" OR ".join(verdict["_fails"] for verdict in verdicts))
+        .transform(unfold, *verdicts)
+        .where("_fails")
+        .select("check_name", *named(table_name=literal(table_name), row_json=as_json))
     )
-    scopes = ({"check_name": literal(name), "ran": literal(name in failures)} for name in tests)
+    scopes = ({"check_name": literal(name), "ran": literal(name in flags)} for name in tests)
     return failing_rows, unfold(rows.selectExpr("count(*) AS checked_rows"), *scopes)
 
 

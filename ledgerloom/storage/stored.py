@@ -80,28 +80,28 @@ class StoredTable:
         """Make ``rows`` the whole table."""
         current = self.version()
         base = self._empty_version(current.number if current else 0)
-        self._publish(base, self._write_whole(self.table.conform(rows)), checks)
+        self._publish(base, self._write_batch(self.table.conform(rows)), checks)
 
     def append(self, rows: DataFrame) -> None:
         base, batch = self._align(rows)
-        self._publish(base, base.folders + self._write(batch))
+        self._publish(base, base.folders + self._write_batch(batch))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the partitions that ``rows`` fall in."""
         base, batch = self._align(rows)
-        written = self._write(batch)
+        written = self._write_batch(batch)
         self._publish(base, base.folders_outside(set(map(partition_of, written))) + written)
 
     def insert_new(self, rows: DataFrame, by: Sequence[str] | None = None) -> None:
         """Append the rows whose key, or whose ``by`` columns, the table doesn't hold yet."""
         base, batch = self._align(rows)
         if not base.folders:
-            self._publish(base, self._write_whole(batch))
+            self._publish(base, self._write_batch(batch))
             return
         with persisted(batch):
             stored = self._scan(base, base.folders_in(self._partitions(batch)))
             new_rows = _match_keys(batch, stored, by or self.table.key, "left_anti")
-            folders = base.folders + self._write(new_rows)
+            folders = base.folders + self._write_batch(new_rows)
         self._publish(base, folders)
         if max(Counter(map(partition_of, folders)).values()) > _MAX_APPENDS:
             self.compact()
@@ -114,7 +114,7 @@ class StoredTable:
         """
         base, batch = self._align(rows)
         if not base.folders:
-            self._publish(base, self._write_whole(batch), checks)
+            self._publish(base, self._write_batch(batch), checks)
             return
         with persisted(batch):
             touched = self._partitions(batch) | self._partitions_losing_rows(base, batch, retire)
@@ -217,7 +217,7 @@ class StoredTable:
             )
         )
 
-    def _write_whole(self, rows: DataFrame) -> list[str]:
+    def _write_batch(self, rows: DataFrame) -> list[str]:
         is_scattered = self.table.partition_by and shuffle_tasks(self._spark) > _FEW_TASKS
         return self._write(rows, _WRITERS_PER_PARTITION if is_scattered else None)
 
