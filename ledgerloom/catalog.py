@@ -36,6 +36,7 @@ FOUNDATIONS = (
     "contract_creator_lineage",
     "self_destructed_contracts",
     "staking_deposits",
+    "aggregator_swaps",
     "auction_trades",
     "attestations",
     "attestation_schema_fields",

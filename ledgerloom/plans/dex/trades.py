@@ -44,6 +44,11 @@ SCHEDULED_TRADES = replace(
 
 SIDES = ("bought", "sold")
 
+# A name for the pair that is the same in both directions of trade.
+TOKEN_PAIR = """IF(lower(token_bought_symbol) > lower(token_sold_symbol),
+    concat(token_sold_symbol, '-', token_bought_symbol),
+    concat(token_bought_symbol, '-', token_sold_symbol))"""
+
 
 def enrich_trades(base_trades: DataFrame, tokens: DataFrame, prices: DataFrame) -> DataFrame:
     """Value each trade by one of its sides. Thin tokens have wild prices, so trusted ones lead."""
@@ -72,9 +77,7 @@ def enrich_trades(base_trades: DataFrame, tokens: DataFrame, prices: DataFrame)
                 IF(token_sold_trusted, token_sold_amount * token_sold_price, NULL),
                 token_bought_amount * token_bought_price,
                 token_sold_amount * token_sold_price)""",
-            token_pair="""IF(lower(token_bought_symbol) > lower(token_sold_symbol),
-                concat(token_sold_symbol, '-', token_bought_symbol),
-                concat(token_bought_symbol, '-', token_sold_symbol))""",
+            token_pair=TOKEN_PAIR,
             taker="coalesce(taker, tx_from)",
             block_month=month_of("block_time"),
         )

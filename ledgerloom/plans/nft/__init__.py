@@ -1,6 +1,10 @@
 """NFT movements, mints, sales and the figures derived from them."""
 
-from ledgerloom.plans.nft.collections import nft_collection_stats, nft_floor_price_daily
+from ledgerloom.plans.nft.collections import (
+    nft_collection_stats,
+    nft_current_listings,
+    nft_floor_price_daily,
+)
 from ledgerloom.plans.nft.curve_pools import nft_pool_curve_trades
 from ledgerloom.plans.nft.mints import nft_edition_mints, nft_mints
 from ledgerloom.plans.nft.orders import nft_base_trades, nft_order_lines
@@ -13,6 +17,7 @@ __all__ = [
     "nft_approvals",
     "nft_base_trades",
     "nft_collection_stats",
+    "nft_current_listings",
     "nft_edition_mints",
     "nft_floor_price_daily",
     "nft_mints",

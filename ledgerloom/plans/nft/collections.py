@@ -1,6 +1,6 @@
-"""Daily figures per NFT collection."""
+"""What the items of each NFT collection sold for, and what they are offered at."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,7 @@ from ledgerloom.functions.amounts import scaled
 from ledgerloom.functions.expressions import exprs, literal, named, over, struct_of
 from ledgerloom.functions.times import day_of
 from ledgerloom.operators.calendars import calendar_per_key, expand_days, with_last_day
-from ledgerloom.operators.lookups import only_in
+from ledgerloom.operators.lookups import lookup, only_in
 from ledgerloom.plans.nft.trades import load_sales
 from ledgerloom.plans.nft.transfers import load_nft_transfers
 from ledgerloom.plans.prices.valuation import (
@@ -41,6 +41,12 @@ FLOOR_PRICES = Table(
     floor_price double, floor_price_usd double""",
     key=(*_LISTED_COLLECTION, "block_date"),
 )
+CURRENT_LISTINGS = Table(
+    "nft_current_listings",
+    """blockchain string, contract_address string, token_id string, listed_time timestamp_ntz,
+    tx_hash string, price double, price_usd double""",
+    key=_LISTED_ITEM,
+)
 
 _SALE_STATS = {
     "trades": "count(*)",
@@ -71,20 +77,29 @@ def on_full_calendar(stats: DataFrame, known_days: DataFrame, through: date) ->
     return calendar.join(stats, list(COLLECTION_STATS.key), "left").fillna(0, list(_SALE_STATS))
 
 
-def asking_prices(listings: DataFrame, transfers: DataFrame, through: date) -> DataFrame:
-    """One row per item and day that it ends on public sale, with its ``ask``.
+def listing_history(listings: DataFrame, transfers: DataFrame) -> DataFrame:
+    """The events of the items that were ever listed. ``state`` sorts by event and has the ``ask``.
 
-    A delisting or a transfer ends the offer, and so does a listing for one buyer only.
+    A delisting or a transfer leaves no ask, and neither does a listing for one buyer only.
     """
-    is_public = f"only_to = {literal(ZERO_ADDRESS)} AND price > 0"
-    placed = (*_LISTED_ITEM, *EVENT_ORDER, f"{day_of('block_time')} AS block_date")
-    history = listings.selectExpr(
-        *placed, "false AS is_transfer", f"IF({is_public}, {scaled('price')}, NULL) AS ask"
-    ).union(only_in(transfers, listings, _LISTED_ITEM).selectExpr(*placed, "true", "NULL"))
+
+    def states(events: DataFrame, is_transfer: bool, ask: str) -> DataFrame:
+        tie_break = f"{literal(is_transfer)} AS is_transfer"
+        state = struct_of(*EVENT_ORDER, tie_break, "block_time", f"double({ask}) AS ask")
+        return events.selectExpr(*_LISTED_ITEM, "block_time", f"{state} AS state")
+
+    public_ask = f"IF(only_to = {literal(ZERO_ADDRESS)} AND price > 0, {scaled('price')}, NULL)"
+    moves = only_in(transfers, listings, _LISTED_ITEM)
+    return states(listings, False, public_ask).union(states(moves, True, "NULL"))
+
+
+def asking_prices(listings: DataFrame, transfers: DataFrame, through: date) -> DataFrame:
+    """One row per item and day that it ends on public sale, with its ``ask``."""
     return (
-        history.groupBy(*_LISTED_ITEM, "block_date")
-        .agg(*named(event=f"max({struct_of(*EVENT_ORDER, 'is_transfer', 'ask')})"))
-        .withColumns(exprs(ask=f"(max(event) {over(_LISTED_ITEM, ['block_date'])}).ask"))
+        listing_history(listings, transfers)
+        .groupBy(*_LISTED_ITEM, *named(block_date=day_of("block_time")))
+        .agg(*named(state="max(state)"))
+        .withColumns(exprs(ask=f"(max(state) {over(_LISTED_ITEM, ['block_date'])}).ask"))
         .transform(with_last_day, _LISTED_ITEM, through)
         .where("ask IS NOT NULL")
         .transform(expand_days, "block_date", "last_day")
@@ -111,6 +126,34 @@ def daily_floor_prices(
     )
 
 
+def open_listings(
+    events: DataFrame, transfers: DataFrame, prices: DataFrame, run_time: datetime
+) -> DataFrame:
+    """The items on public sale at the run time, valued at the coin's last price by then."""
+    now = literal(run_time)
+    coin_prices = (
+        prices.where(f"token_address = {NATIVE_TOKEN} AND price_minute <= {now}")
+        .groupBy("blockchain")
+        .agg(*named(price="max_by(price, price_minute)"))
+    )
+    return (
+        listing_history(materialize(well_formed(events, "Listed", "Delisted")), transfers)
+        .where(f"block_time <= {now}")
+        .groupBy(*_LISTED_ITEM)
+        .agg(*named(state="max(state)"))
+        .where("state.ask IS NOT NULL")
+        .transform(lookup, coin_prices, ["blockchain"], coin_price="price")
+        .withColumns(
+            exprs(
+                listed_time="state.block_time",
+                tx_hash="state.tx_hash",
+                price="state.ask",
+                price_usd="state.ask * coin_price",
+            )
+        )
+    )
+
+
 def nft_collection_stats(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Report daily volume and price range per collection, on a full calendar."""
     run = Run(spark, source_dir, **options)
@@ -128,3 +171,13 @@ def nft_floor_price_daily(spark: SparkSession, source_dir: str, **options) -> Da
         inputs["decoded_events"], load_nft_transfers(inputs), load_prices(inputs), run.run_date
     )
     return run.report(FLOOR_PRICES, floors)
+
+
+def nft_current_listings(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """List the NFTs that anyone could buy now, with their price."""
+    run = Run(spark, source_dir, **options)
+    inputs = run.history(CURRENT_LISTINGS)
+    listings = open_listings(
+        inputs["decoded_events"], load_nft_transfers(inputs), load_prices(inputs), run.run_time
+    )
+    return run.report(CURRENT_LISTINGS, listings)

@@ -1,19 +1,8 @@
--- uses: valid_events, nft_transfers, coin_prices
-WITH history AS (
-    SELECT blockchain, contract_address, p ->> 'tokenId' AS token_id, block_number, evt_index,
-        tx_hash, block_time, event_name,
-        CASE WHEN event_name = 'Listed' AND (p ->> 'onlyTo') = '0x' || repeat('0', 40)
-            THEN (p ->> 'price')::DOUBLE / 1e18 END AS ask
-    FROM valid_events WHERE event_name IN ('Listed', 'Delisted')
-    UNION ALL
-    SELECT blockchain, contract_address, token_id, block_number, evt_index, tx_hash, block_time,
-        'Transfer', NULL
-    FROM nft_transfers
-),
-reach AS (
+-- uses: listing_events, coin_prices
+WITH reach AS (
     SELECT *,
         unnest(generate_series(block_time::DATE, DATE '2024-03-03', INTERVAL 1 DAY)) AS midnight
-    FROM history
+    FROM listing_events
 ),
 items AS (
     SELECT blockchain, contract_address, token_id, midnight,

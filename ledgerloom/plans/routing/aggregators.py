@@ -26,7 +26,7 @@ from ledgerloom.plans.prices.valuation import (
 from ledgerloom.plans.registries.addresses import load_registry
 from ledgerloom.plans.registries.tokens import load_tokens, with_token
 from ledgerloom.plans.routing.call_transfers import router_calls, transfers_in_calls
-from ledgerloom.run import Run
+from ledgerloom.run import Inputs, Run
 from ledgerloom.sources.records import with_transaction
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.table import BY_MONTH, Table
@@ -193,16 +193,23 @@ def reconcile_swaps(swaps: DataFrame, observed: DataFrame) -> DataFrame:
     )
 
 
-def aggregator_swaps(
-    spark: SparkSession, source_dir: str, methods: Sequence[SwapMethod] = SWAP_METHODS, **options
-) -> DataFrame:
-    """List one valued swap per outermost swap call on a router, checked against its transfers."""
-    run = Run(spark, source_dir, **options)
-    inputs = run.recent(AGGREGATOR_SWAPS)
+def _swaps_of(methods: Sequence[SwapMethod], inputs: Inputs) -> DataFrame:
     traces, transactions = inputs["chain_traces"], inputs["chain_transactions"]
     calls = decode_swap_calls(router_calls(traces, load_registry(inputs)), methods)
     swaps = materialize(outermost_calls(calls))
     flows = token_flows(swaps, transfers_in_calls(traces))
     observed = observed_swaps(flows, load_tokens(inputs), load_prices(inputs))
     sent = with_transaction(swaps, transactions, "left", tx_from="from_address")
-    return run.merge(AGGREGATOR_SWAPS, reconcile_swaps(sent, observed))
+    return reconcile_swaps(sent, observed)
+
+
+def load_aggregator_swaps(inputs: Inputs) -> DataFrame:
+    return inputs.shared(AGGREGATOR_SWAPS, lambda: _swaps_of(SWAP_METHODS, inputs))
+
+
+def aggregator_swaps(
+    spark: SparkSession, source_dir: str, methods: Sequence[SwapMethod] = SWAP_METHODS, **options
+) -> DataFrame:
+    """List one valued swap per outermost swap call on a router, checked against its transfers."""
+    run = Run(spark, source_dir, **options)
+    return run.merge(AGGREGATOR_SWAPS, _swaps_of(methods, run.recent(AGGREGATOR_SWAPS)))

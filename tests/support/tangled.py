@@ -13,6 +13,8 @@ from datetime import datetime, timedelta
 from random import Random
 
 from ledgerloom.chains import EVENT_KEY, NATIVE_PLACEHOLDER, TRACE_KEY, TX_KEY, ZERO_ADDRESS
+from ledgerloom.plans.routing.aggregators import SWAP_METHODS
+from ledgerloom.plans.routing.order_books import FILL_SELECTOR
 from ledgerloom.sources.events import EVENT_FIELDS
 from tests.support.records import COIN, LARGEST, address, call_data
 
@@ -37,6 +39,7 @@ EVENT_NAMES = [
     *["OrderFulfilled"] * 9,
     *["TrancheExtended", "StakeDeposit", "AuctionTrade", "Settlement"] * 2,
 ]
+SELECTORS = [*(method.selector for method in SWAP_METHODS), FILL_SELECTOR]
 COMMITMENTS = [b"", b"one", b"two"]
 INSCRIPTIONS = [
     b'{"p":"x-20","op":"mint","tick":"\xe6\x9c\xa8","amt":"0012"}',
@@ -159,6 +162,7 @@ class Tangle:
                 b"\0\x01",
                 call_data("0xa9059cbb", self.wallet(), number),
                 call_data("0x23b872dd", self.wallet(), self.wallet(), number),
+                call_data(self.pick(SELECTORS), self.pick(TOKENS), self.wallet(), number),
                 b"data:," + self.pick(INSCRIPTIONS),
             ]
         )

@@ -4,10 +4,10 @@ from collections import defaultdict
 
 import pytest
 
-from ledgerloom.chains import ZERO_ADDRESS
+from ledgerloom.chains import NATIVE_PLACEHOLDER, ZERO_ADDRESS
 from ledgerloom.crosscheck import crosscheck_sql
 from ledgerloom.plans.nft import curve_pools, nft_pool_curve_trades
-from ledgerloom.plans.routing import aggregator_swaps, limit_order_matching
+from ledgerloom.plans.routing import aggregator_swaps, aggregator_trades, limit_order_matching
 from ledgerloom.plans.routing.aggregators import SWAP_METHODS
 from ledgerloom.plans.routing.call_transfers import TRANSFER_FROM_SELECTOR, TRANSFER_SELECTOR
 from ledgerloom.plans.routing.order_books import FILL_SELECTOR
@@ -100,6 +100,24 @@ def test_aggregator_swaps(spark, sources):
     ]
 
 
+def test_swaps_and_auction_trades_share_one_record(spark, sources):
+    order = {"orderUid": "0x1", "owner": FRIEND, "sellToken": STABLE, "sellAmount": 98}
+    order |= {"buyToken": NATIVE_PLACEHOLDER, "buyAmount": 2 * COIN}
+    packed = ([], USER, ROUTER, call_data(SELECTORS["swapPacked"], 40, POOL), 0)
+    source = sources(
+        chain_traces=call_tree("0xa1", packed, pull([0], THIN, 40), pay([1], STABLE, USER, 9)),
+        decoded_events=[event(0, "AuctionTrade", order)] * 2,
+        known_addresses=REGISTRY,
+        token_listings=[listing(1, THIN), listing(2, STABLE)],
+        minute_prices=[quote(1.0, STABLE), quote(50.0)],
+    )
+    columns = "order_kind taker token_pair token_sold_amount token_bought_amount amount_usd"
+    assert tuples_of(aggregator_trades(spark, source), *columns.split()) == [
+        ("auction", FRIEND, "ALD-T2", 98, 2, 100),
+        ("swap", USER, "T1-T2", 40, 9, 9),
+    ]
+
+
 def test_limit_order_fills(spark, sources):
     def fill(path: list[int], caller: str, offer_id: int, amount: int) -> tuple:
         return path, caller, BOOK, call_data(FILL_SELECTOR, offer_id, amount), 0
