@@ -24,10 +24,12 @@ def raw(number: str) -> str:
 
 
 def negate(amount: str) -> str:
+    """The negative, with all 38 digits."""
     return f"(0 - {amount})"
 
 
 def magnitude(amount: str) -> str:
+    """The absolute value, with all 38 digits."""
     return f"IF({amount} < 0, {negate(amount)}, {amount})"
 
 
@@ -64,6 +66,7 @@ def _same_sign_parts(wide: str) -> tuple[str, str]:
 
 
 def widen(amount: str) -> str:
+    """A raw amount as a wide sum, taking null as 0."""
     return _wide(*_split(amount))
 
 

@@ -70,6 +70,7 @@ def unpadded_length(data: str) -> str:
 
 
 def calldata_gas(data: str) -> str:
+    """The gas that a transaction pays for carrying ``data``."""
     other_bytes = f"bigint(octet_length(replace(string({data}), chr(0), '')))"
     surcharge = OTHER_BYTE_GAS - ZERO_BYTE_GAS
     return f"({ZERO_BYTE_GAS} * bigint(length({data})) + {surcharge} * {other_bytes})"

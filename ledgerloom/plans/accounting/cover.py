@@ -47,6 +47,7 @@ def value_allocations(events: DataFrame, tokens: DataFrame, feed: DataFrame) ->
 
 
 def summarise_cover(allocations: DataFrame) -> DataFrame:
+    """Allocations without a value count as covers, but not toward the sum or the median."""
     totals = allocations.groupBy(*COVER_STATS.key).agg(
         *named(
             covers="count(DISTINCT contract_address, cover_id)",
@@ -60,7 +61,10 @@ def summarise_cover(allocations: DataFrame) -> DataFrame:
 
 
 def cover_owner_stats(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Total the insurance cover per owner and staking pool."""
+    """Sum up the cover that each owner holds with each staking pool.
+
+    Several pools back one cover, and each is credited with its part only.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.history(COVER_STATS)
     allocations = value_allocations(

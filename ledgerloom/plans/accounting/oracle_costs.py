@@ -51,7 +51,10 @@ def daily_operator_gas(transactions: DataFrame, events: DataFrame, prices: DataF
 
 
 def operator_gas_daily(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Total the gas that each oracle operator spent per day on fulfilled and reverted reports."""
+    """Total the gas that each oracle operator spent per day, by outcome.
+
+    Fees without a price add nothing to the USD totals.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(OPERATOR_GAS)
     costs = daily_operator_gas(

@@ -34,6 +34,7 @@ TREASURY_SCHEDULE: Schedule = (
 def daily_fee_revenue(
     events: DataFrame, tokens: DataFrame, feed: DataFrame, schedule: Schedule
 ) -> DataFrame:
+    """Fees accrue all day, so they are valued at the day's mean quote."""
     return (
         well_formed(events, "ProtocolFee")
         .withColumns(exprs(pool_address="contract_address", block_date=day_of("block_time")))
@@ -56,7 +57,10 @@ def daily_fee_revenue(
 def protocol_fee_revenue(
     spark: SparkSession, source_dir: str, schedule: Schedule = TREASURY_SCHEDULE, **options
 ) -> DataFrame:
-    """Total daily protocol fees per pool and token, and the treasury's share under ``schedule``."""
+    """Value each pool's daily protocol fees, and the treasury's part of them.
+
+    Governance changes that part from time to time; ``schedule`` lists from which day each applies.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.history(FEE_REVENUE)
     revenue = daily_fee_revenue(

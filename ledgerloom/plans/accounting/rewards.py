@@ -66,6 +66,7 @@ def accrue_operator_rewards(events: DataFrame, tokens: DataFrame, feed: DataFram
 
 
 def price_payouts(events: DataFrame, tokens: DataFrame, prices: DataFrame) -> DataFrame:
+    """A referral is genuine only if it paid something to someone other than the user."""
     is_genuine = f"referrer NOT IN ({literal(ZERO_ADDRESS)}, user_address) AND amount_raw > 0"
     return (
         well_formed(events, *PAYOUT_SECTORS)
@@ -80,7 +81,10 @@ def price_payouts(events: DataFrame, tokens: DataFrame, prices: DataFrame) -> Da
 
 
 def operator_rewards_daily(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Spread lump payments to oracle operators evenly over the days in which they were earned."""
+    """Turn the lump sums paid to oracle operators into daily earnings.
+
+    That makes them comparable with the operators' daily gas costs.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.history(OPERATOR_REWARDS)
     rewards = accrue_operator_rewards(
@@ -90,7 +94,10 @@ def operator_rewards_daily(spark: SparkSession, source_dir: str, **options) -> D
 
 
 def reward_payouts(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Price referral rewards, airdrop claims and social share trades, with a table for each."""
+    """Value referral rewards, airdrop claims and social share trades alike.
+
+    Each sector has its own table with the same columns; the result is all three together.
+    """
     run = Run(spark, source_dir, **options)
     # The table that is written last tells how far the previous run got.
     inputs = run.recent(list(SECTOR_PAYOUTS.values())[-1])

@@ -102,7 +102,10 @@ def revaluation_postings(ledger: DataFrame) -> DataFrame:
 
 
 def treasury_ledger(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Post treasury transfers to accounts, with running holdings, book value and revaluation."""
+    """Keep each treasury's books: postings, holdings, and gains from price moves.
+
+    Each change in those gains is also stored as a posting of its own.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.history(TREASURY_LEDGER)
     registry = load_registry(inputs)

@@ -31,6 +31,7 @@ PLAIN_TRANSFER_GAS = 21_000
 
 
 def first_payments(traces: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Each address's first payment. A contract can be funded by the trace that creates it."""
     payments = (
         native_payments(traces)
         .select(
@@ -84,13 +85,20 @@ def load_first_funding(inputs: Inputs) -> DataFrame:
 
 
 def first_funded_by(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Find who first sent native coin to each address. Later runs add only new addresses."""
+    """Record where each address got its first native coin.
+
+    A new address can't act until it is funded, so the funder hints at its owner. A stored address
+    is never revisited.
+    """
     run = Run(spark, source_dir, **options)
     return run.insert_new(FIRST_FUNDING, load_first_funding(run.recent(FIRST_FUNDING)))
 
 
 def first_activity(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Find every address's first transaction and its method. Later runs add only new addresses."""
+    """Record the first thing that each address did.
+
+    It shows what brings people to a chain. A stored address is never revisited.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(FIRST_ACTIVITY)
     firsts = first_transactions(inputs["chain_transactions"], load_signatures(inputs))

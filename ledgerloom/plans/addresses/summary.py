@@ -24,6 +24,7 @@ CADENCES = {"Daily": 1, "Weekly": 7, "Monthly": 30, "Yearly": 365}
 
 
 def cadence_label(per_day: str, noun: str) -> str:
+    """A label such as 'Weekly User' for a number of actions per day."""
     floors = [(1 / days, f"{cadence} {noun}") for cadence, days in CADENCES.items()]
     return tier(per_day, floors, below="Sparse Trader")
 
@@ -33,6 +34,7 @@ def _band(days: str) -> str:
 
 
 def summarise_senders(transactions: DataFrame, run_time: datetime) -> DataFrame:
+    """Transactions with a gas price of zero are the chain's own, and cost nothing."""
     now = literal(run_time)
     fee = "IF(gas_price = 0, 0, double(gas_used) * gas_price + coalesce(l1_fee, 0))"
     return (
@@ -60,7 +62,11 @@ def summarise_senders(transactions: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def address_summary(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Summarise every sender. Later runs update those that were active in the last seven days."""
+    """Profile each sender: how long, how lately and how often it was active.
+
+    A refresh recomputes only the senders of the last seven days, so the others keep the recency of
+    their last update.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(ADDRESS_SUMMARY, LOOKBACK_DAYS)
     transactions = inputs.touched(run.source("chain_transactions"), ["blockchain", "from_address"])

@@ -81,7 +81,11 @@ def assign_values(attested: DataFrame, schema_fields: DataFrame) -> DataFrame:
 
 
 def attestation_fields(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Guess typed values from attestation payloads and assign them to the schema's fields."""
+    """Give each field of an attestation the value that its payload seems to hold.
+
+    Payloads often break their schema, so values are recognised by their look, not by their
+    position.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(ATTESTATION_FIELDS)
     fields = assign_values(load_attestations(inputs), load_schema_fields(inputs))

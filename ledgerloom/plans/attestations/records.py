@@ -60,6 +60,7 @@ def read_attestations(events: DataFrame) -> DataFrame:
 
 
 def with_revocations(attested: DataFrame, revocations: DataFrame) -> DataFrame:
+    """Add each attestation's state. Only the contract that made it can revoke it."""
     earliest = revocations.groupBy(*_ATTESTATION_ID).agg(*named(revoked_at="min(block_time)"))
     return lookup(attested, earliest, _ATTESTATION_ID, revocation_time="revoked_at").withColumns(
         exprs(attestation_state="IF(revocation_time IS NULL, 'valid', 'revoked')")
@@ -95,7 +96,10 @@ def load_schema_fields(inputs: Inputs) -> DataFrame:
 
 
 def attestations(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Keep every attestation with its terms and its state. A revocation updates an old row."""
+    """Keep every attestation with its terms, and whether it still stands.
+
+    A refresh also updates old attestations that have been revoked since.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(ATTESTATIONS, late_rows_of=["decoded_events"])
     events = inputs.screened_events("Attested", "Revoked")
@@ -109,6 +113,9 @@ def attestations(spark: SparkSession, source_dir: str, **options) -> DataFrame:
 
 
 def attestation_schema_fields(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Split the text of attestation schemas into typed fields."""
+    """List the typed fields that each attestation schema declares.
+
+    A schema is free text, so pieces that aren't a type and a name are skipped.
+    """
     run = Run(spark, source_dir, **options)
     return run.merge(SCHEMA_FIELDS, load_schema_fields(run.history(SCHEMA_FIELDS)))

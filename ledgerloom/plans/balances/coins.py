@@ -41,6 +41,7 @@ def sign_records(records: DataFrame) -> DataFrame:
 
 
 def daily_coin_flows(signed_records: DataFrame) -> DataFrame:
+    """What each wallet received and spent per day, and its balance afterwards."""
     return (
         signed_records.selectExpr(
             *WALLET_KEY,

@@ -96,6 +96,7 @@ def _running_balances(changes: DataFrame, tokens: DataFrame, period: str) -> Dat
 
 
 def hourly_balances(changes: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The running balance after each hour's change; ``recency_index`` 1 marks the latest."""
     recency = f"row_number() {over(ACCOUNT_KEY, ['block_hour DESC'])}"
     numbered = changes.withColumns(exprs(change_raw=narrow("change"), recency_index=recency))
     return _running_balances(numbered, tokens, "block_hour")
@@ -128,11 +129,13 @@ def overdrawn_tokens(day_ends: DataFrame) -> DataFrame:
 
 
 def compliant_only(day_ends: DataFrame) -> DataFrame:
+    """The balances of the tokens that never overdraw any wallet."""
     day_ends = materialize(day_ends)
     return not_in(day_ends, day_ends.where(IS_OVERDRAWN), ASSET_KEY)
 
 
 def priced_grid(day_ends: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each balance on every day that it held, at the price with which that day began."""
     return (
         expand_days(spread(day_ends, ACCOUNT_KEY), "block_date", "last_day")
         .transform(with_midnight_price, prices, "token_address")
@@ -141,6 +144,7 @@ def priced_grid(day_ends: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def priced_latest(day_ends: DataFrame, prices: DataFrame, run_time: datetime) -> DataFrame:
+    """Each account's last balance, at the price of one minute shortly before the run."""
     minute = literal((run_time - PRICE_DELAY).replace(second=0, microsecond=0))
     return (
         day_ends.where("is_latest")
@@ -155,7 +159,11 @@ def load_day_end_balances(inputs: Inputs) -> DataFrame:
 
 
 def rolling_balances_hourly(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Book token events as double entries; list each wallet's hourly change and balance."""
+    """Derive each wallet's token balances from events, hour by hour.
+
+    Only the hourly changes are kept between runs, because one late event alters every balance after
+    it.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(HOURLY_CHANGES, late_rows_of=["token_events"])
     run.merge(HOURLY_CHANGES.quarantine, unusable_erc20_moves(inputs["token_events"]))
@@ -164,14 +172,22 @@ def rolling_balances_hourly(spark: SparkSession, source_dir: str, **options) ->
 
 
 def noncompliant_tokens(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """List the tokens whose events drive some wallet below zero by the end of a day."""
+    """Name the tokens whose events don't explain their balances.
+
+    No wallet can end a day below zero, so such a token must mint or move without an event. The
+    balance tables leave it out.
+    """
     run = Run(spark, source_dir, **options)
     day_ends = load_day_end_balances(run.history(NONCOMPLIANT_TOKENS))
     return run.report(NONCOMPLIANT_TOKENS, overdrawn_tokens(day_ends))
 
 
 def wallet_balance_grid(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Derive priced balances of compliant tokens for every wallet and day up to the run."""
+    """Give every wallet a priced balance of each of its tokens for every day.
+
+    With no gaps, holdings on any day are a plain filter. It is published only if no balance is
+    overdrawn.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.history(BALANCE_GRID)
     grid = priced_grid(compliant_only(load_day_end_balances(inputs)), load_prices(inputs))
@@ -179,7 +195,10 @@ def wallet_balance_grid(spark: SparkSession, source_dir: str, **options) -> Data
 
 
 def wallet_balances_latest(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """List every wallet's current balances of compliant tokens, with their USD value."""
+    """Show what every wallet holds now, and what that is worth.
+
+    Tokens whose events don't explain their balances are left out.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.history(LATEST_BALANCES)
     day_ends = compliant_only(load_day_end_balances(inputs))

@@ -108,13 +108,19 @@ def load_snapshots(inputs: Inputs) -> DataFrame:
 
 
 def balance_snapshots_daily(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Reduce raw balance readings to described end-of-day snapshots."""
+    """Keep each holding's last reading of every day on which it was read.
+
+    Readings come from the chain's state, so they are right even for tokens whose events aren't.
+    """
     run = Run(spark, source_dir, **options)
     return run.merge(SNAPSHOTS, load_snapshots(run.recent(SNAPSHOTS)))
 
 
 def balances_daily(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Carry end-of-day balances forward to the run's day and price them."""
+    """Fill the days between balance readings, and value each day's holdings.
+
+    A holding has a row only while its balance is above zero.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.history(DAILY_BALANCES)
     balances = carry_forward(load_snapshots(inputs), load_prices(inputs), run.run_date)
@@ -158,7 +164,10 @@ def subset_balances_incremental(
     backfill_days: int = 3,
     **options,
 ) -> DataFrame:
-    """Maintain daily balances of some wallets or tokens; by default, exchanges and treasuries.
+    """Keep daily balances of chosen ``wallets`` or ``tokens`` only.
+
+    A grid for all wallets is too large to refresh often. Without either list, exchanges and
+    treasuries are followed.
 
     A new table is built in full as of ``backfill_days`` before the run time, and then brought up to
     date one day at a time. A table that is a day old gets a single refresh.

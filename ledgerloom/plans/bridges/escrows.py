@@ -23,6 +23,7 @@ SETTLEMENTS = Table(
 
 
 def escrow_events(events: DataFrame) -> DataFrame:
+    """The distinct escrows on either side of a swap."""
     escrows = well_formed(events, "EscrowCreated").where("side IN ('src', 'dst')")
     return escrows.select(*EVENT_HEADER, "hashlock", "side", "amount_raw")
 
@@ -58,7 +59,11 @@ def pair_escrows(escrows: DataFrame) -> DataFrame:
 
 
 def cross_chain_settlements(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Pair the source and destination escrows of cross-chain swaps, fill by fill."""
+    """Pair the two escrows of each fill of a cross-chain swap.
+
+    A refresh recomputes the hashlocks that have a new event, so a late destination completes its
+    stored row.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(SETTLEMENTS, late_rows_of=["decoded_events"])
     escrows = inputs.touched(escrow_events(run.source("decoded_events")), ["hashlock"])

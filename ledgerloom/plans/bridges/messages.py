@@ -62,7 +62,10 @@ def infer_cargo(events: DataFrame, transactions: DataFrame, token_events: DataFr
 
 
 def bridge_sends(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Work out what value each cross-chain message carried, apart from its fees."""
+    """Infer what each cross-chain message carried, and value it.
+
+    Only a transaction's first message shows the cargo, so that it is counted once.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(BRIDGE_SENDS)
     sends = infer_cargo(

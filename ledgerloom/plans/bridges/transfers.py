@@ -67,6 +67,7 @@ def earliest_departures(arrivals: DataFrame, departures: DataFrame) -> DataFrame
 def match_arrivals(
     arrivals: DataFrame, departures: DataFrame, tokens: DataFrame, prices: DataFrame
 ) -> DataFrame:
+    """Each arrival with its departure, if it has one, and its value on arriving."""
     return (
         lookup(
             arrivals, earliest_departures(arrivals, departures), EVENT_KEY, departure="departure"
@@ -84,7 +85,10 @@ def match_arrivals(
 
 
 def bridge_flows(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Match bridge arrivals to their departures on other chains and value them."""
+    """Tell where each bridge arrival came from, how long it took and what it was worth.
+
+    An arrival whose departure isn't known keeps its row.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(BRIDGE_FLOWS).widened(MAX_DAYS_AFTER)
     events = inputs.widened(MAX_DAYS_BEFORE).screened_events(DEPARTURE, ARRIVAL)

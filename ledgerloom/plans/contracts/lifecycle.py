@@ -23,6 +23,7 @@ SELF_DESTRUCTS = Table(
 
 
 def life_events(traces: DataFrame) -> DataFrame:
+    """The successful creations and destructions of contracts."""
     return traces.where(
         "success AND trace_type IN ('create', 'suicide') AND contract_address IS NOT NULL"
     ).selectExpr(*CONTRACT_KEY, *TRACE_ORDER, "block_time", "trace_type = 'create' AS is_creation")
@@ -58,7 +59,11 @@ def load_self_destructs(inputs: Inputs) -> DataFrame:
 
 
 def self_destructed_contracts(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Pair contract creations with their self-destruction."""
+    """List the contracts that destroyed themselves, and whether they came back.
+
+    Code at one address can be replaced this way. A refresh revisits only the addresses with new
+    traces.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.after_newest(SELF_DESTRUCTS)
     events = inputs.touched(life_events(run.source("chain_traces")), CONTRACT_KEY)

@@ -132,7 +132,11 @@ def _extend_lineage(inputs: Inputs, window: str) -> None:
 
 
 def contract_creator_lineage(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Trace every contract back to its original creator, and rank copies of the same code."""
+    """Name the account behind each contract, and count earlier copies of its code.
+
+    Most contracts are made by factories, whose address says nothing about the project. A refresh
+    continues from the newest stored creation.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.after_newest(LINEAGE)
     if inputs.since is None:

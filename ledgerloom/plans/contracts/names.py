@@ -65,12 +65,16 @@ def name_contracts(
 
 
 def flag_destroyed(contracts: DataFrame, self_destructs: DataFrame) -> DataFrame:
+    """A contract that was created again after its destruction counts as alive."""
     flagged = lookup(contracts, self_destructs, CONTRACT_KEY, is_self_destruct="NOT is_recreated")
     return flagged.fillna({"is_self_destruct": False})
 
 
 def contract_name_mapping(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Name every contract and its project; offer its explorer link as a SQL function."""
+    """Give each contract the best name and project that any source has for it.
+
+    It also registers ``explorer_url``, so that SQL users can build the same links.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.history(CONTRACT_NAMES)
     register_sql_function(spark, "explorer_url")

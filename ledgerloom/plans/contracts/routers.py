@@ -60,7 +60,10 @@ def discover_routers(
 
 
 def nft_router_discovery(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Discover contracts of known deployers that act as NFT routers."""
+    """Spot new NFT routers among the contracts of known deployers.
+
+    They are candidates for the hand-kept address list.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.history(NFT_ROUTERS)
     routers = discover_routers(

@@ -98,6 +98,7 @@ def lossless_routes(base_trades: DataFrame) -> DataFrame:
 
 
 def find_arbitrages(base_trades: DataFrame) -> DataFrame:
+    """The trades of each loop, numbered within their transaction and within the loop."""
     loops = _loop_finder()("route.token_sold_address", "route.token_bought_address")
     steps = "slice(route, bounds[0] + 1, bounds[1] - bounds[0] + 1)"
     return (
@@ -111,7 +112,10 @@ def find_arbitrages(base_trades: DataFrame) -> DataFrame:
 
 
 def dex_atomic_arbitrages(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Find loops of trades inside one transaction that end in their first token without loss."""
+    """Find transactions that trade in a circle and come out no poorer.
+
+    Such volume comes from bots that level prices, not from demand. Each trade of a loop is a row.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(ARBITRAGES)
     # A late swap can reveal that a stored loop made a loss after all.

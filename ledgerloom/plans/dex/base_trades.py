@@ -118,7 +118,11 @@ def load_base_trades(inputs: Inputs) -> DataFrame:
 
 
 def dex_base_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Normalise swap events into trades, and quarantine those that can't be."""
+    """Turn swap events into trades: what was bought and sold, and by whom.
+
+    Amounts stay raw and nothing is priced, so a corrected price or token list never invalidates
+    this table. Swaps that give no trade go to quarantine with the reason.
+    """
     run = Run(spark, source_dir, **options)
     run.merge(BASE_TRADES, load_base_trades(run.recent(BASE_TRADES)))
 

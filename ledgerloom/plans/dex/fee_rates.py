@@ -35,6 +35,7 @@ MILLION = 1_000_000
 
 
 def fee_changes(events: DataFrame) -> DataFrame:
+    """The distinct changes to a rate between 0 and 100%."""
     return (
         well_formed(events, "FeeChanged")
         .where(f"fee_ppm BETWEEN 0 AND {MILLION}")
@@ -74,7 +75,11 @@ def closing_rates(rated_trades: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def swap_fee_rates(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Give every trade the fee rate that its pool charged at that moment."""
+    """Work out the fee that each trade paid, at its pool's rate of that moment.
+
+    Pools can change their rate even within a block. Their closing rate per active minute is stored
+    too.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(CLOSING_RATES)
     changes = materialize(fee_changes(inputs.history["decoded_events"]))

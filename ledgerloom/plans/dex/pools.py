@@ -37,6 +37,7 @@ def announced_pools(creations: DataFrame) -> DataFrame:
 
 
 def with_pool_symbols(pools: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Add the symbols of a pool's tokens, in their order; an unknown one is null."""
     return (
         pools.transform(with_token, tokens, "tokens[0]", symbol0="symbol")
         .transform(with_token, tokens, "tokens[1]", symbol1="symbol")
@@ -54,6 +55,9 @@ def load_named_pools(inputs: Inputs) -> DataFrame:
 
 
 def dex_pools(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Register every exchange pool with its tokens, symbols and fee."""
+    """Keep one row per exchange pool, with its two tokens and its fee.
+
+    Swap events name only their pool, so this is what gives them tokens and a project.
+    """
     run = Run(spark, source_dir, **options)
     return run.merge(POOLS, load_named_pools(run.history(POOLS)))

@@ -72,9 +72,12 @@ def _in_other_transactions(entries: DataFrame, name: str, extreme: str, value: s
 
 
 def flag_attacks(trades: DataFrame) -> DataFrame:
-    """The trades of every pool and block with room for an attack, with their role in one."""
+    """The trades of every pool and block with room for an attack, with their role in one.
+
+    All columns of ``trades`` are carried along, so pass only those that are needed.
+    """
     crowded = (
-        trades.selectExpr(*_TRADE, f"count(*) {over(_VENUE)} AS neighbours")
+        trades.selectExpr("*", f"count(*) {over(_VENUE)} AS neighbours")
         .where("neighbours >= 3")
         .drop("neighbours")
     )
@@ -89,7 +92,7 @@ def flag_attacks(trades: DataFrame) -> DataFrame:
         .withColumns(exprs(first_close=first_close))
         .transform(_in_other_transactions, "last_back", "max", "IF(opens, NULL, evt_index)")
         .transform(_in_other_transactions, "closable_from", "min", "first_close")
-        .groupBy(*_TRADE)
+        .groupBy(*trades.columns)
         .agg(
             *named(
                 is_front="count_if(first_close <= last_back) > 0",
@@ -100,7 +103,8 @@ def flag_attacks(trades: DataFrame) -> DataFrame:
 
 
 def find_sandwiches(trades: DataFrame) -> DataFrame:
-    return flag_attacks(trades).where("is_front OR is_back")
+    """The trades that open or close at least one attack."""
+    return flag_attacks(trades.select(*_TRADE)).where("is_front OR is_back")
 
 
 def find_sandwiched(trades: DataFrame) -> DataFrame:
@@ -116,7 +120,7 @@ def find_sandwiched(trades: DataFrame) -> DataFrame:
     earlier = over(_LANE, ["evt_index"], EARLIER_ROWS)
     overlap = "IF(bracket.sender != rival.sender, least(bracket.reach, rival.reach), NULL)"
     return (
-        _in_lanes(flag_attacks(trades))
+        _in_lanes(flag_attacks(trades.select(*_TRADE)))
         .transform(_in_other_transactions, "last_back", "max", closing_index)
         .where("opens")
         .withColumns(exprs(bracket=bracket))
@@ -128,12 +132,19 @@ def find_sandwiched(trades: DataFrame) -> DataFrame:
 
 
 def dex_sandwiches(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Find the front and back trades of sandwich attacks."""
+    """Find the trades with which attackers surround someone else's trade.
+
+    A trade comes once, flagged as the front or the back of an attack, or as both.
+    """
     run = Run(spark, source_dir, **options)
     return run.merge(SANDWICHES, find_sandwiches(load_trades(run.recent(SANDWICHES))))
 
 
 def dex_sandwiched(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Find the trades caught inside sandwich attacks."""
+    """Find the trades that lie within an attack, and which of them are victims.
+
+    Their value measures how much volume got a worse price. The attacker's opening trade is among
+    them.
+    """
     run = Run(spark, source_dir, **options)
     return run.merge(SANDWICHED, find_sandwiched(load_trades(run.recent(SANDWICHED))))

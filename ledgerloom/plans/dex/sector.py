@@ -45,6 +45,7 @@ MAX_UNPRICED_PERCENT = 5
 
 
 def monthly_volume(trades: DataFrame) -> DataFrame:
+    """Trades, takers and volume per chain, project and month."""
     return trades.groupBy(*MONTHLY_VOLUME.key).agg(
         *named(
             trades="count(*)",
@@ -64,6 +65,7 @@ def match_swaps_to_trades(swaps: DataFrame, trades: DataFrame) -> DataFrame:
 
 
 def reconcile_days(matched_swaps: DataFrame) -> DataFrame:
+    """Counts and verdicts per chain and day."""
     return (
         matched_swaps.groupBy(*RECONCILIATION.key)
         .agg(
@@ -85,7 +87,9 @@ def reconcile_days(matched_swaps: DataFrame) -> DataFrame:
 
 
 def dex_sector_build(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Build and test the exchange sector's four tables, and report monthly volume per project.
+    """Build the exchange sector's four tables, and sum up each project's month.
+
+    Each table must pass a test of its key before the next one reads it.
 
     A table that was already finished for this run time is kept, so a stopped build resumes.
     """
@@ -97,7 +101,11 @@ def dex_sector_build(spark: SparkSession, source_dir: str, **options) -> DataFra
 
 
 def trade_reconciliation(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Reconcile each day's trades with its raw swaps, and store the swaps that have no trade."""
+    """Account for each day's raw swaps: how many became trades, and got a price.
+
+    It shows a missing pool or price feed before anyone relies on the volume. The swaps without a
+    trade are stored for a closer look.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.history(RECONCILIATION)
     matched = materialize(match_swaps_to_trades(inputs["swap_events"], load_trades(inputs)))

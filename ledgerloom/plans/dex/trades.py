@@ -109,7 +109,11 @@ def load_trades(inputs: Inputs) -> DataFrame:
 
 
 def dex_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Give every exchange trade its symbols, token amounts, pair name and USD value."""
+    """Keep the main trade table, with symbols, token amounts and USD values.
+
+    Volume, price and label jobs all start from it. It is published only if it has exactly one row
+    per base trade.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(TRADES)
     base_trades = load_base_trades(inputs)
@@ -140,7 +144,10 @@ def refresh_scheduled_trades(run: Run) -> None:
 def dex_trades_incremental(
     spark: SparkSession, source_dir: str, backfill_days: int = 3, **options
 ) -> DataFrame:
-    """Keep a trade table current with daily look-back merges, while swaps and prices arrive late.
+    """Load trades day by day, each load seeing only what had arrived by then.
+
+    A load recomputes its own day and the one before, and stamps those rows with ``written_at``.
+    Whatever arrives later than that waits for a full refresh.
 
     A new table is built in full as of ``backfill_days`` before the run time, and then brought up to
     date one day at a time. A table that is a day old gets a single refresh.

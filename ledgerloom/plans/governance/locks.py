@@ -62,6 +62,7 @@ def lock_states(events: DataFrame) -> DataFrame:
 
 
 def project_voting_power(states: DataFrame, through: date) -> DataFrame:
+    """One token that stays locked for another year is worth one vote."""
     day_end = f"bigint(unix_date(block_date) + 1) * {SECONDS_PER_DAY}"
     years_left = f"greatest(unlock_second - {day_end}, 0) / {SECONDS_PER_YEAR}"
     return (
@@ -72,7 +73,10 @@ def project_voting_power(states: DataFrame, through: date) -> DataFrame:
 
 
 def vote_lock_balances(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """List daily locked balances and their decaying voting power, projected a year ahead."""
+    """Project each wallet's locked tokens and voting power to a year after the run.
+
+    The days to come show what happens if nobody renews a lock.
+    """
     run = Run(spark, source_dir, **options)
     states = lock_states(run.source("decoded_events"))
     return run.report(LOCK_BALANCES, project_voting_power(states, run.run_date + PROJECTION))

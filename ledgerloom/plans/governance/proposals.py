@@ -72,6 +72,7 @@ def tally_votes(events: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def weigh_votes(events: DataFrame) -> DataFrame:
+    """Votes with an unknown support code have no choice, but count toward the turnout."""
     votes = materialize(well_formed(events, "VoteCast"))
     turnout = votes.groupBy(*PROPOSALS.key).agg(*named(total=wide_sum("weight")))
     return lookup(votes, turnout, PROPOSALS.key, turnout=wide_double("total")).withColumns(
@@ -84,12 +85,18 @@ def weigh_votes(events: DataFrame) -> DataFrame:
 
 
 def proposal_tally(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Tally governance votes. Every run sees all proposals, as they close without an event."""
+    """Count the votes on each proposal, and tell how it stands.
+
+    Proposals close without an event, so every run looks at all of them.
+    """
     run = Run(spark, source_dir, **options)
     return run.merge(PROPOSALS, tally_votes(run.source("decoded_events"), run.run_time))
 
 
 def proposal_votes(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """List every vote with its choice and its share of all the weight cast on its proposal."""
+    """List every vote, with its share of all the weight cast on its proposal.
+
+    It shows how few voters decide a proposal.
+    """
     run = Run(spark, source_dir, **options)
     return run.report(VOTES, weigh_votes(run.source("decoded_events")))

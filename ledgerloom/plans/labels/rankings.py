@@ -86,6 +86,7 @@ def marked_profits(trades: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def most_profitable(profits: DataFrame) -> DataFrame:
+    """The top of each chain's traders, by the share of the others that they beat."""
     return (
         with_rank(profits, ["blockchain"], ["profit_multiple"])
         .withColumns(exprs(profit_rank="coalesce(try_divide(rank - 1, population - 1), 0)"))
@@ -94,6 +95,7 @@ def most_profitable(profits: DataFrame) -> DataFrame:
 
 
 def top_nft_traders(sales: DataFrame) -> DataFrame:
+    """A sale counts for its buyer and its seller, but once if they are the same."""
     volumes = (
         unfold(sales, {"address": "buyer"}, {"address": "nullif(seller, buyer)"})
         .where("address IS NOT NULL AND price_usd IS NOT NULL")
@@ -109,7 +111,11 @@ def top_nft_traders(sales: DataFrame) -> DataFrame:
 
 
 def smart_trader_labels(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Find the most profitable tenth of the traders who behave like people."""
+    """Single out the people whose trades have paid off best.
+
+    Contracts, attackers and clockwork traders are ruled out first; the top tenth of the rest
+    remains.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.history(SMART_TRADERS)
     trades = inputs.reusable(TRADES, load_trades)
@@ -127,7 +133,10 @@ def smart_trader_labels(spark: SparkSession, source_dir: str, **options) -> Data
 
 
 def nft_volume_labels(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Label the top 1, 5 and 10 percent of NFT traders by USD volume."""
+    """Label the biggest NFT traders by their place in one ranking of all chains.
+
+    Buying and selling both count toward a trader's volume.
+    """
     run = Run(spark, source_dir, **options)
     return run.report(
         NFT_VOLUME_LABELS, top_nft_traders(load_sales(run.history(NFT_VOLUME_LABELS)))

@@ -40,6 +40,7 @@ MAX_HUMAN_TRANSACTIONS = 1_000
 
 
 def describe_behaviour(base_trades: DataFrame) -> DataFrame:
+    """One row per trader. One who traded on a single day has no pace yet."""
     days = f"datediff({day_of('max(block_time)')}, {day_of('min(block_time)')})"
     return (
         base_trades.groupBy("blockchain", *named(address="coalesce(taker, tx_from)"))
@@ -116,7 +117,10 @@ def likely_bots(transactions: DataFrame, institutions: DataFrame, run_time: date
 
 
 def trader_behaviour_labels(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Label traders by how often they trade and on how many exchanges."""
+    """Label traders by their pace and by the number of exchanges they use.
+
+    The labels are also stored one per row, in a record that any kind of label fits.
+    """
     run = Run(spark, source_dir, **options)
     base_trades = load_base_trades(run.history(TRADER_BEHAVIOUR))
     behaviour = run.replace(TRADER_BEHAVIOUR, describe_behaviour(base_trades))
@@ -125,7 +129,10 @@ def trader_behaviour_labels(spark: SparkSession, source_dir: str, **options) ->
 
 
 def trader_classes(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Class addresses across chains as active or former traders by size, or as likely bots."""
+    """Sort addresses into traders of three sizes, present or former, and likely bots.
+
+    One key controls an address on every chain, so chains are pooled here.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.history(TRADER_CLASSES)
     exchanges = of_category(load_registry(inputs), "exchange").select("address")

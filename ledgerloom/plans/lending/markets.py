@@ -106,10 +106,12 @@ def book_supply(
 
 
 def flash_loan_events(events: DataFrame) -> DataFrame:
+    """The distinct flash loans of more than nothing."""
     return well_formed(events, "FlashLoan").where("amount_raw > 0")
 
 
 def book_flash_loans(events: DataFrame, tokens: DataFrame, prices: DataFrame) -> DataFrame:
+    """The loans with their amount and fee in token units."""
     return (
         flash_loan_events(events)
         .withColumns(exprs(token_address=resolve_placeholder("reserve"), recipient="user_address"))
@@ -126,7 +128,10 @@ def book_flash_loans(events: DataFrame, tokens: DataFrame, prices: DataFrame) ->
 
 
 def lending_borrow_ledger(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Keep one signed, priced ledger of borrows, repayments and liquidations."""
+    """Book every change in what borrowers owe, with its USD value.
+
+    Amounts are signed, so a borrower's sum is the principal still out.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(BORROW_LEDGER)
     events = inputs.screened_events(*BORROW_EVENTS)
@@ -136,7 +141,10 @@ def lending_borrow_ledger(spark: SparkSession, source_dir: str, **options) -> Da
 
 
 def lending_supply_ledger(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Split money-market deposits and withdrawals into changes of supply and of debt."""
+    """Tell how much of each deposit or withdrawal was savings, and how much was debt.
+
+    The market reports both with the same event.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(SUPPLY_LEDGER)
     events = inputs.screened_events(*SUPPLY_EVENTS)
@@ -145,7 +153,10 @@ def lending_supply_ledger(spark: SparkSession, source_dir: str, **options) -> Da
 
 
 def lending_flash_loans(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Keep a priced ledger of flash loans and their fees."""
+    """Book the loans that were taken and repaid within one transaction.
+
+    They need no collateral and leave no debt, so they are kept out of the borrowing ledger.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(FLASH_LOANS)
     events = inputs.screened_events("FlashLoan")

@@ -44,7 +44,10 @@ def complete_loan_events(events: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def nft_loan_lifecycle(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Complete every event of an NFT-backed loan with the parties known from its earlier events."""
+    """Show lender, borrower and collection on every event of an NFT-backed loan.
+
+    Repayments and seizures name only the loan, and the lender changes when it is refinanced.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.history(LOAN_EVENTS)
     return run.report(

@@ -72,7 +72,11 @@ def fill_minutes(updates: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def index_components_minutely(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Put the state series of each liquidity index on one minute grid."""
+    """Show the three components of each liquidity index for every minute.
+
+    They are reported at different times, and can be combined only on a shared grid. A refresh
+    starts from the stored minute before its window.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(INDEX_COMPONENTS, late_rows_of=["decoded_events"])
     updates = series_updates(inputs["decoded_events"])

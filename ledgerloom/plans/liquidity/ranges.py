@@ -121,7 +121,10 @@ def served_volume(swaps: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def range_liquidity_volume(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Work out the volume of each swap that a liquidity manager's price ranges served."""
+    """Credit each swap's volume to the owners of the price ranges it moved through.
+
+    Fees are earned in proportion, so this measures how well a manager placed its liquidity.
+    """
     run = Run(spark, source_dir, **options)
     volume = served_volume(run.source("swap_events"), run.source("decoded_events"))
     return run.report(RANGE_VOLUME, volume)

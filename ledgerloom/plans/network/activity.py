@@ -47,6 +47,7 @@ def _per_hour(rows: DataFrame, time: str = "block_time", **aggregates: str) -> D
 
 
 def extend_senders(known_senders: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The first-seen times, brought up to date. A late transaction can move one earlier."""
     sightings = known_senders.union(transactions.select("blockchain", "from_address", "block_time"))
     return sightings.groupBy(*_ADDRESS).agg(*named(first_seen="min(first_seen)"))
 
@@ -77,6 +78,7 @@ def hourly_block_times(blocks: DataFrame, earlier_hours: DataFrame) -> DataFrame
 def with_hourly_activity(
     hours: DataFrame, transactions: DataFrame, traces: DataFrame, senders: DataFrame
 ) -> DataFrame:
+    """Add traffic, new senders and new contracts; each is null for an hour without any."""
     traffic = _per_hour(
         transactions,
         tx_count="count(*)",
@@ -118,6 +120,7 @@ def extend_profiles(known: DataFrame, transactions: DataFrame, traces: DataFrame
 
 
 def hourly_pairs(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Transactions are counted per pair first, so a busy address is looked up less often."""
     pairs = (
         transactions.where("to_address IS NOT NULL")
         .withColumns(exprs(block_hour=hour_of("block_time")))
@@ -133,7 +136,11 @@ def hourly_pairs(transactions: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def network_metrics_hourly(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Report the hourly activity, block time and growth of each chain."""
+    """Chart each chain's hourly traffic, block time and newcomers.
+
+    When each sender was first seen is stored, so a refresh can tell newcomers without the whole
+    history.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(NETWORK_METRICS, late_rows_of=["chain_transactions"])
     transactions = inputs["chain_transactions"]
@@ -148,7 +155,11 @@ def network_metrics_hourly(spark: SparkSession, source_dir: str, **options) -> D
 
 
 def address_pair_metrics(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Report hourly traffic between senders and recipients, flagging new ones and contracts."""
+    """Count the hourly transactions between each sender and recipient.
+
+    Flags tell new addresses from returning ones and contracts from wallets, for studies of
+    adoption.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(PAIR_METRICS, late_rows_of=["chain_transactions"])
     transactions = inputs["chain_transactions"]

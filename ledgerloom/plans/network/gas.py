@@ -85,6 +85,8 @@ def split_fees(transactions: DataFrame, blocks: DataFrame, prices: DataFrame) ->
 
 
 def with_component_maps(fees: DataFrame) -> DataFrame:
+    """Add the components by name, in the native coin and in USD."""
+
     def as_map(factor: str) -> str:
         return f"map({', '.join(f'{name!r}, {name} * {factor}' for name in _COMPONENTS)})"
 
@@ -92,6 +94,7 @@ def with_component_maps(fees: DataFrame) -> DataFrame:
 
 
 def gas_price_distribution(transactions: DataFrame) -> DataFrame:
+    """The quantiles come from a mergeable sketch with a rank error of 0.1%."""
     return (
         transactions.withColumns(exprs(gwei=scaled("gas_price", GWEI_DECIMALS)))
         .groupBy("blockchain", *named(block_minute=minute_of("block_time")))
@@ -113,6 +116,7 @@ def gas_price_distribution(transactions: DataFrame) -> DataFrame:
 def price_user_operations(
     events: DataFrame, transactions: DataFrame, prices: DataFrame
 ) -> DataFrame:
+    """An operation whose transaction is missing stays, without a bundler."""
     return (
         well_formed(events, "UserOperation")
         .transform(
@@ -131,7 +135,11 @@ def price_user_operations(
 
 
 def gas_fees(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Work out the fee of every transaction, with its components and USD value."""
+    """Split each transaction's fee into its parts, and value it in USD.
+
+    The parts go to different parties: the base fee is burnt, the tip goes to the proposer, and the
+    rest pays for data. They are also stored as maps.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(GAS_FEES)
     fees = split_fees(inputs["chain_transactions"], inputs["chain_blocks"], load_prices(inputs))
@@ -139,7 +147,10 @@ def gas_fees(spark: SparkSession, source_dir: str, **options) -> DataFrame:
 
 
 def gas_price_quantiles(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Describe the gas prices of each chain and minute, in gwei."""
+    """Describe the gas prices paid on each chain in each minute, in gwei.
+
+    The low quantiles show what was enough to get into a block.
+    """
     run = Run(spark, source_dir, **options)
     return run.merge(
         GAS_PRICES, gas_price_distribution(run.recent(GAS_PRICES)["chain_transactions"])
@@ -147,7 +158,10 @@ def gas_price_quantiles(spark: SparkSession, source_dir: str, **options) -> Data
 
 
 def user_operations(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """List smart-account operations with their own fee and that of the bundle that carried them."""
+    """List what smart accounts did, with their own fee and that of their bundle.
+
+    A bundler pays for the transaction and charges each operation; the difference is its margin.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(USER_OPERATIONS)
     operations = price_user_operations(

@@ -65,7 +65,10 @@ def inscription_deploys(inscribed: DataFrame) -> DataFrame:
 
 
 def inscriptions(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Extract JSON inscriptions from call data; offer their mints and deploys as SQL views."""
+    """Read the token operations that people write into call data as JSON.
+
+    No contract runs them, so they leave no events. Mints and deploys are also offered as SQL views.
+    """
     run = Run(spark, source_dir, **options)
     transactions = run.recent(INSCRIPTIONS)["chain_transactions"]
     inscribed = run.merge(INSCRIPTIONS, read_inscriptions(transactions))

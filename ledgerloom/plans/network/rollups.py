@@ -59,6 +59,8 @@ def rollup_transactions(transactions: DataFrame, registry: DataFrame) -> DataFra
 
 
 def daily_rollup_accounts(fees: DataFrame) -> DataFrame:
+    """Every kind of cost and the revenue in one aggregation, so a day is always one row."""
+
     def total(value: str, condition: str) -> str:
         return f"coalesce(sum({value}) FILTER (WHERE {condition}), 0)"
 
@@ -110,7 +112,10 @@ def measure_blobs(submissions: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def rollup_economics(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Report the daily revenue, base-layer costs and profit of each rollup."""
+    """Set each rollup's daily fee income against what it paid its base chain.
+
+    Costs are split into posting data, verifying it and blobs.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(ROLLUP_ECONOMICS)
     transactions = rollup_transactions(inputs["chain_transactions"], load_registry(inputs))
@@ -119,7 +124,11 @@ def rollup_economics(spark: SparkSession, source_dir: str, **options) -> DataFra
 
 
 def blob_usage(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Match data blobs to the transactions that paid for them and measure how full they are."""
+    """Measure how much of each data blob was used, and who paid for it.
+
+    A blob costs the same however empty it is. The transactions with their places in the block are
+    stored too.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(BLOB_USAGE)
     run.merge(BLOB_SUBMISSIONS, number_blobs(inputs["chain_transactions"]))

@@ -109,6 +109,7 @@ def asking_prices(listings: DataFrame, transfers: DataFrame, through: date) -> D
 def daily_floor_prices(
     events: DataFrame, transfers: DataFrame, prices: DataFrame, through: date
 ) -> DataFrame:
+    """One row per collection and day from its first listing on, even with nothing on sale."""
     listings = materialize(well_formed(events, "Listed", "Delisted"))
     floors = (
         asking_prices(listings, transfers, through)
@@ -155,7 +156,10 @@ def open_listings(
 
 
 def nft_collection_stats(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Report daily volume and price range per collection, on a full calendar."""
+    """Chart each collection's daily volume and prices in the native coin.
+
+    Days without sales have rows of zeros, so that charts and averages don't skip them.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(COLLECTION_STATS)
     stats = daily_sale_stats(load_sales(inputs), load_prices(inputs))
@@ -164,7 +168,11 @@ def nft_collection_stats(spark: SparkSession, source_dir: str, **options) -> Dat
 
 
 def nft_floor_price_daily(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Find each collection's daily floor price from the listing state of all its items."""
+    """Find the lowest price at which each collection was on offer, day by day.
+
+    Listings last until they are withdrawn or the item moves, so the floor depends on all earlier
+    days.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.history(FLOOR_PRICES)
     floors = daily_floor_prices(
@@ -174,7 +182,10 @@ def nft_floor_price_daily(spark: SparkSession, source_dir: str, **options) -> Da
 
 
 def nft_current_listings(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """List the NFTs that anyone could buy now, with their price."""
+    """List the NFTs that anyone could buy now, with their price.
+
+    The cheapest of a collection is its present floor.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.history(CURRENT_LISTINGS)
     listings = open_listings(

@@ -138,7 +138,11 @@ def curve_sales(traces: DataFrame, token_events: DataFrame, fee_wallets: DataFra
 
 
 def nft_pool_curve_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Derive NFT sales, prices and fees from the call trees of bonding-curve pools."""
+    """Reconstruct the NFT sales of bonding-curve pools from what the pools did.
+
+    There is one row per item, keyed by its transfer event. The price includes the platform fee and
+    the royalty.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(CURVE_SALES)
     fee_wallets = of_category(load_registry(inputs), "fee_wallet")

@@ -129,13 +129,20 @@ def load_mints(inputs: Inputs) -> DataFrame:
 
 
 def nft_mints(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Price NFT mints by what the minter paid. Later runs add only new transactions."""
+    """Work out what each newly minted NFT cost.
+
+    A mint event has no price, so the buyer's payment in the same transaction stands for it. A
+    stored transaction is never revisited.
+    """
     run = Run(spark, source_dir, **options)
     return run.insert_new(MINTS, load_mints(run.recent(MINTS)), by=TX_KEY)
 
 
 def nft_edition_mints(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Expand edition sales into one priced row per minted token."""
+    """List each token of an edition sale, with its part of the price.
+
+    This makes editions comparable with NFTs that are minted one by one.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(EDITION_MINTS)
     oversized = f"IF(quantity > {MAX_EDITION_QUANTITY}, 'oversized quantity', NULL)"

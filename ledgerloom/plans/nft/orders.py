@@ -145,13 +145,20 @@ def load_base_sales(inputs: Inputs) -> DataFrame:
 
 
 def nft_order_lines(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Unroll the offer and consideration lists of marketplace orders into typed lines."""
+    """List what each side of a marketplace order gave, line by line.
+
+    An order is just two lists of items; what they mean is left to the sales table. Malformed orders
+    go to quarantine.
+    """
     run = Run(spark, source_dir, **options)
     events = run.recent(ORDER_LINES).screened_events("OrderFulfilled")
     return run.merge(ORDER_LINES, unroll_orders(events))
 
 
 def nft_base_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Turn order lines into one sale per NFT, with price, platform fee and royalty."""
+    """Read marketplace orders as sales: one per NFT, with its price and fees.
+
+    Amounts stay raw, so a corrected price or token list never invalidates this table.
+    """
     run = Run(spark, source_dir, **options)
     return run.merge(BASE_SALES, load_base_sales(run.recent(BASE_SALES)))

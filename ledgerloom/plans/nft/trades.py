@@ -72,6 +72,8 @@ def attribute_aggregators(
 
 
 def price_sales(sales: DataFrame, tokens: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the price in the currency's units and in USD, and the fees as percentages of it."""
+
     def percentage(fee: str) -> str:
         return f"IF(price_raw > 0, 100 * double({fee}) / double(price_raw), 0)"
 
@@ -101,7 +103,11 @@ def load_sales(inputs: Inputs) -> DataFrame:
 
 
 def nft_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Price NFT sales and name their aggregators; also offer the table as a SQL view."""
+    """Keep the main table of NFT sales, with USD prices and the real traders.
+
+    Where an aggregator bought or sold on someone's behalf, it is named, and the sender takes its
+    place. The table is also a SQL view of the same name.
+    """
     run = Run(spark, source_dir, **options)
     sales = run.merge(SALES, load_sales(run.recent(SALES)))
     sales.createOrReplaceTempView(SALES.name)

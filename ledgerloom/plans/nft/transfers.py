@@ -62,6 +62,7 @@ def unroll_nft_transfers(token_events: DataFrame, transactions: DataFrame) -> Da
 
 
 def collect_approvals(token_events: DataFrame) -> DataFrame:
+    """Approvals of one token and of all an owner's tokens, in one record."""
     for_all = "event_name = 'ApprovalForAll'"
     return (
         token_events.where(
@@ -93,12 +94,18 @@ def load_nft_transfers(inputs: Inputs) -> DataFrame:
 
 
 def nft_transfers(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Gather NFT movements from single and batch transfer events."""
+    """List every movement of an NFT, with batches taken apart.
+
+    Mints, floor prices and router discovery start from it.
+    """
     run = Run(spark, source_dir, **options)
     return run.merge(NFT_TRANSFERS, load_nft_transfers(run.recent(NFT_TRANSFERS)))
 
 
 def nft_approvals(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Gather the approvals that NFT owners give and withdraw."""
+    """List whom NFT owners allow, or no longer allow, to move their tokens.
+
+    Marketplaces need such approvals, and so do thieves.
+    """
     run = Run(spark, source_dir, **options)
     return run.merge(NFT_APPROVALS, collect_approvals(run.recent(NFT_APPROVALS)["token_events"]))

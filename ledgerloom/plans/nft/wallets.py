@@ -65,7 +65,10 @@ def realised_profit(actions: DataFrame) -> DataFrame:
 
 
 def nft_wallet_profit(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Total each wallet's realised NFT profit and loss, leaving out wash trades."""
+    """Add up what each wallet made or lost by buying and reselling NFTs.
+
+    Wash trades are left out, as their prices are made up.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.history(WALLET_PROFIT)
     honest_sales = load_flagged_sales(inputs).where("NOT is_wash_trade")

@@ -86,6 +86,9 @@ def load_flagged_sales(inputs: Inputs) -> DataFrame:
 
 
 def nft_wash_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Flag NFT sales that look like wash trading. A new sale can expose an old one."""
+    """Test every NFT sale for signs that one person was on both sides.
+
+    A new sale can expose an old one, so the table is always rebuilt.
+    """
     run = Run(spark, source_dir, **options)
     return run.replace(WASH_TRADES, load_flagged_sales(run.history(WASH_TRADES)))

@@ -30,6 +30,7 @@ USD_DECIMALS = 30
 
 
 def normalise_positions(events: DataFrame, transactions: DataFrame, tokens: DataFrame) -> DataFrame:
+    """A token without a known symbol is named by its address."""
     action = translate("event_name", POSITION_EVENTS)
     return (
         well_formed(events, *POSITION_EVENTS)
@@ -54,7 +55,10 @@ def normalise_positions(events: DataFrame, transactions: DataFrame, tokens: Data
 
 
 def perpetual_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Normalise perpetual position events into one trade record."""
+    """Book each opening, closing and liquidation of a position as a trade.
+
+    The events already state their sizes in USD, so no prices are needed.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(PERPETUAL_TRADES)
     events = inputs.screened_events(*POSITION_EVENTS)

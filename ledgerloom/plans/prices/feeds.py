@@ -71,6 +71,7 @@ def fill_open_minutes(feed: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def daily_bars(feed: DataFrame, before: datetime) -> DataFrame:
+    """Open, high, low, close and mean of each series' distinct quotes per day."""
     return (
         valid_quotes(feed)
         .where(f"price_minute < {literal(before)}")
@@ -91,6 +92,7 @@ def daily_bars(feed: DataFrame, before: datetime) -> DataFrame:
 
 
 def latest_quotes(feed: DataFrame) -> DataFrame:
+    """Each series' newest valid quote."""
     quotes = valid_quotes(feed).select(*SERIES_KEY, "price_minute", "price", "decimals")
     return last_per_key(quotes, SERIES_KEY, ["price_minute"])
 
@@ -117,13 +119,21 @@ def latency_summary(feed: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def prices_with_native(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Keep one price per asset and minute, with each chain's native coin as the zero address."""
+    """Keep one price per asset and minute, coins included.
+
+    Each chain's native coin is listed under the zero address, so a single join prices coins and
+    tokens.
+    """
     run = Run(spark, source_dir, **options)
     return run.merge(ASSET_PRICES, load_prices(run.recent(ASSET_PRICES)))
 
 
 def prices_forward_fill(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """List minute prices with the last, not yet final hour filled forward, also as a SQL view."""
+    """Give every live series a price for each minute of the last hour.
+
+    Quotes for recent minutes may still be on their way, and dashboards need a price now. Older gaps
+    are real and stay open. The result is also a SQL view of the same name.
+    """
     run = Run(spark, source_dir, **options)
     filled = run.report(FILLED_PRICES, fill_open_minutes(run.source("minute_prices"), run.run_time))
     filled.createOrReplaceTempView(FILLED_PRICES.name)
@@ -131,14 +141,17 @@ def prices_forward_fill(spark: SparkSession, source_dir: str, **options) -> Data
 
 
 def prices_daily_bars(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Condense each series to its open, high, low, close and mean for every finished day."""
+    """Condense each price series to one bar per finished day.
+
+    The running day is left out, as its close isn't known yet.
+    """
     run = Run(spark, source_dir, **options)
     today = datetime.combine(run.run_date, time.min)
     return run.replace(DAILY_BARS, daily_bars(run.source("minute_prices"), before=today))
 
 
 def prices_latest(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Find the latest price of every series.
+    """Find the newest quote of every series, however old it is.
 
     The latest quotes before the run's month are stored once a month, so that the other runs read
     only that table and the quotes that it doesn't cover.
@@ -162,7 +175,9 @@ def prices_latest(spark: SparkSession, source_dir: str, **options) -> DataFrame:
 def price_latency_monitor(
     spark: SparkSession, source_dir: str, hours_ago: Sequence[int] = (2, 1, 0), **options
 ) -> DataFrame:
-    """Log how stale the feeds are, catching up on the hourly checks that aren't logged yet.
+    """Log how far the price feeds lag, one row per hourly check.
+
+    The checks of ``hours_ago`` that aren't logged yet are made up for.
 
     Each row holds a quantile sketch, so the rows of a day or week can be merged into one.
     """

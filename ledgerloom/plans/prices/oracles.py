@@ -30,6 +30,7 @@ ORACLE_HOURLY_PRICES = Table(
 
 
 def answers_per_block(events: DataFrame) -> DataFrame:
+    """The mean answer per feed and block. Updates with absurd decimals are skipped."""
     return (
         well_formed(events, "AnswerUpdated")
         .where("decimals BETWEEN 0 AND 38")
@@ -50,7 +51,10 @@ def answers_per_hour(block_prices: DataFrame) -> DataFrame:
 
 
 def oracle_feed_prices(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Average the answers of each oracle feed per block and per hour."""
+    """Average what each on-chain oracle reported, per block and per hour.
+
+    These are the prices that contracts acted on, which can differ from the off-chain feed.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(ORACLE_HOURLY_PRICES)
     run.merge(ORACLE_BLOCK_PRICES, answers_per_block(inputs["decoded_events"]))

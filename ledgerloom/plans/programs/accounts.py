@@ -74,6 +74,7 @@ def token_account_owners(transactions: DataFrame) -> DataFrame:
 
 
 def stake_instructions(transactions: DataFrame) -> DataFrame:
+    """The successful delegate and split instructions that name both of their accounts."""
     return (
         transactions.where("success")
         .selectExpr("*", "posexplode(instructions) AS (position, step)")
@@ -123,7 +124,10 @@ def resolve_delegations(instructions: DataFrame) -> DataFrame:
 
 
 def program_account_balances(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Keep each account's daily balances and, in a table of its own, its latest one."""
+    """Keep each account's balance at the end of every day on which it changed.
+
+    Its latest balance is also kept in a table of its own, for cheap lookups.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(LATEST_ACCOUNT_BALANCES)
     daily = run.merge(ACCOUNT_BALANCES, closing_balances(inputs["program_transactions"]))
@@ -134,14 +138,20 @@ def program_account_balances(spark: SparkSession, source_dir: str, **options) ->
 
 
 def program_token_accounts(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Register the current mint and owner of every token account."""
+    """Keep the present mint and owner of every token account.
+
+    Transfers name token accounts, and this is what leads from those to people.
+    """
     run = Run(spark, source_dir, **options)
     transactions = run.recent(TOKEN_ACCOUNTS)["program_transactions"]
     return run.merge(TOKEN_ACCOUNTS, token_account_owners(transactions))
 
 
 def program_stake_delegations(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Find the validator of each stake account, including accounts split from another."""
+    """Tell which validator each stake account was delegated to, and when.
+
+    An account that is split off never delegates by itself, but inherits.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(DELEGATIONS)
     instructions = stake_instructions(inputs["program_transactions"]).unionByName(

@@ -32,6 +32,7 @@ _BASE64_LINE = r"^Program (?:data|log): ([A-Za-z0-9+/]+={0,2})\z"
 
 
 def decode_hops(transactions: DataFrame) -> DataFrame:
+    """One row per log line that holds a hop record; other lines are skipped."""
     fields, start = {}, len(HOP_TAG) + 1
     for name, size in HOP_FIELDS.items():
         key = to_hex(f"substring(record, {start}, {size})")
@@ -50,6 +51,9 @@ def decode_hops(transactions: DataFrame) -> DataFrame:
 
 
 def program_log_hops(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Decode the swap hops that a router writes into transaction logs."""
+    """Decode the route that a router logged for each of its transactions.
+
+    The log has every hop, even through pools whose instructions aren't understood.
+    """
     run = Run(spark, source_dir, **options)
     return run.merge(LOG_HOPS, decode_hops(run.recent(LOG_HOPS)["program_transactions"]))

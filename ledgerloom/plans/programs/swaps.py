@@ -18,6 +18,7 @@ PROGRAM_SWAPS = Table(
     """tx_id string, instruction_number int, block_time timestamp_ntz, trader string,
     pool_id string, trade_source string, sold_mint string, sold_amount bigint, bought_mint string,
     bought_amount bigint""",
+    extra="block_slot bigint, tx_index int",
     key=INSTRUCTION_KEY,
     partition_by=BY_MONTH,
 )
@@ -63,9 +64,10 @@ def pair_swap_legs(transactions: DataFrame) -> DataFrame:
         swap.to_account AS pool_id,
         IF(swap.inner_index IS NULL, 'direct', {caller}.program_id) AS trade_source,
         {legs} AS legs), NULL))"""
+    header = ("tx_id", "block_slot", "tx_index", "block_time", "signer AS trader")
     return (
         transactions.where("success")
-        .selectExpr("tx_id", "block_time", "signer AS trader", f"inline(array_compact({swaps}))")
+        .selectExpr(*header, f"inline(array_compact({swaps}))")
         .where("legs IS NOT NULL")
         .withColumns(
             exprs(
@@ -111,13 +113,19 @@ def load_program_swaps(inputs: Inputs) -> DataFrame:
 
 
 def program_swaps(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Build trades by pairing each swap instruction with the transfers that follow it."""
+    """Read trades from swap instructions and the transfers that carry them out.
+
+    ``trade_source`` names the program that routed a swap, if any did.
+    """
     run = Run(spark, source_dir, **options)
     return run.merge(PROGRAM_SWAPS, load_program_swaps(run.recent(PROGRAM_SWAPS)))
 
 
 def program_bot_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Attribute trades to trading bots by the fee that their transaction paid."""
+    """Tell which trades were placed through a trading bot, and what the bot charged.
+
+    The fee is repeated on each trade of a transaction; add it up where ``is_last_trade`` holds.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(BOT_TRADES)
     fee_wallets = of_category(load_registry(inputs), "bot_fee_wallet")

@@ -61,7 +61,10 @@ def load_registry(inputs: Inputs) -> DataFrame:
 def address_registry(
     spark: SparkSession, source_dir: str, csv_path: str | None = None, **options
 ) -> DataFrame:
-    """Load the address list from CSV and reduce it to one checked entry per address.
+    """Keep the list of known addresses, with one entry for each.
+
+    People edit the list by hand, so it comes as CSV, with untidy and repeated addresses. Entries
+    whose call-data markers can't be told apart are flagged.
 
     Without ``csv_path``, the table known_addresses is first exported as such a file.
     """

@@ -38,12 +38,18 @@ def name_addresses(records: DataFrame) -> DataFrame:
 
 
 def name_records_latest(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Find the address that each registered name points to now."""
+    """Resolve each registered name to its present address.
+
+    A name can be repointed at will; the count of its records shows how often it was.
+    """
     run = Run(spark, source_dir, **options)
     return run.report(NAME_RECORDS, resolve_names(run.source("decoded_events")))
 
 
 def name_records_by_address(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Find the name to show for each address that has one."""
+    """Pick the name to show for each address that has one.
+
+    This is the reverse of resolving a name, for labelling addresses in reports.
+    """
     run = Run(spark, source_dir, **options)
     return run.report(ADDRESS_NAMES, name_addresses(resolve_names(run.source("decoded_events"))))

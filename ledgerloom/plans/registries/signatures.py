@@ -44,6 +44,10 @@ def load_signatures(inputs: Inputs) -> DataFrame:
 
 
 def signature_registry(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Register the method signatures seen in traces. Later runs add only new ones."""
+    """Learn from traces which method signatures each selector stands for.
+
+    Other jobs use it to name calls that came without a signature. A stored signature is never
+    updated.
+    """
     run = Run(spark, source_dir, **options)
     return run.insert_new(SIGNATURES, collect_signatures(run.recent(SIGNATURES)["chain_traces"]))

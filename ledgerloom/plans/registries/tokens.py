@@ -40,6 +40,10 @@ def load_tokens(inputs: Inputs) -> DataFrame:
 
 
 def token_metadata(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Merge the automated and hand-kept token lists into one record per token."""
+    """Settle on one symbol, name and number of decimals for each token.
+
+    The token lists overlap and disagree. Every job that scales or names an amount looks here, so
+    that they all agree.
+    """
     run = Run(spark, source_dir, **options)
     return run.replace(TOKENS, load_tokens(run.history(TOKENS)), checks=[unique_key(TOKENS)])

@@ -210,6 +210,10 @@ def load_aggregator_swaps(inputs: Inputs) -> DataFrame:
 def aggregator_swaps(
     spark: SparkSession, source_dir: str, methods: Sequence[SwapMethod] = SWAP_METHODS, **options
 ) -> DataFrame:
-    """List one valued swap per outermost swap call on a router, checked against its transfers."""
+    """List each swap that a user asked a router for, with what really moved.
+
+    Only the outermost call counts, so a swap that passes several routers is one row. ``methods``
+    says how to read each kind of call; ``is_reconciled`` tells whether the transfers bear it out.
+    """
     run = Run(spark, source_dir, **options)
     return run.merge(AGGREGATOR_SWAPS, _swaps_of(methods, run.recent(AGGREGATOR_SWAPS)))

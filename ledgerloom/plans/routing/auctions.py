@@ -95,6 +95,7 @@ def match_orders(events: DataFrame, tokens: DataFrame, prices: DataFrame) -> Dat
 def summarise_batches(
     trades: DataFrame, events: DataFrame, transactions: DataFrame, prices: DataFrame
 ) -> DataFrame:
+    """One row per known transaction with auction trades."""
     counts = {
         "unwraps": f"count_if(selector = '{UNWRAP_SELECTOR}')",
         "token_approvals": f"count_if(selector = '{APPROVE_SELECTOR}')",
@@ -119,7 +120,10 @@ def summarise_batches(
 
 
 def auction_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Pair batch-auction trades with their orders and measure the surplus over the limit price."""
+    """Measure how much better than its limit each auction order was filled.
+
+    That surplus is what solvers compete on.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(AUCTION_TRADES)
     events = inputs.events("AuctionTrade", "Settlement")
@@ -127,7 +131,10 @@ def auction_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame
 
 
 def auction_batches(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Report the size, value, interactions and cost of every settled batch."""
+    """Sum up each settled batch: its trades, its outside calls and its cost.
+
+    Few swaps for many trades mean that orders were matched with each other.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(AUCTION_BATCHES)
     events, prices = inputs.events("AuctionTrade", "Settlement", "Interaction"), load_prices(inputs)

@@ -28,6 +28,7 @@ TRANSFER_FROM_SELECTOR = "0x23b872dd"
 
 
 def router_calls(traces: DataFrame, registry: DataFrame) -> DataFrame:
+    """The successful calls to a known router, with its owner as ``project``."""
     routers = of_category(registry, "dex_router")
     return with_known(
         successful_calls(traces), routers, "to_address", "inner", project="owner_name"
@@ -67,7 +68,10 @@ def transfers_in_calls(traces: DataFrame) -> DataFrame:
 
 
 def aggregator_call_transfers(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Parse transfers out of raw calls and attach each to the deepest router call above it."""
+    """Tell which router call caused each transfer.
+
+    Routers call one another, and a transfer belongs to the nearest one above it.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(ROUTED_TRANSFERS)
     traces = inputs["chain_traces"]

@@ -49,7 +49,10 @@ def assign_hops(base_trades: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def router_swap_hops(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Break each router swap into the pool trades that carried it."""
+    """Show the route of each router swap, pool by pool.
+
+    It tells which exchanges a router sends its volume to.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(ROUTER_HOPS)
     return run.merge(ROUTER_HOPS, assign_hops(load_base_trades(inputs), inputs["decoded_events"]))

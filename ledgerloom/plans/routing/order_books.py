@@ -83,6 +83,7 @@ def offers_with_fills(offer_events: DataFrame) -> DataFrame:
 def price_offers(
     offers: DataFrame, transactions: DataFrame, tokens: DataFrame, prices: DataFrame
 ) -> DataFrame:
+    """Add each offer's value when it was made, and the fee of the transaction that made it."""
     return (
         with_value(offers, tokens, prices, "sell_token", "sell_amount")
         .withColumnRenamed("amount_usd", "offer_usd")
@@ -151,7 +152,10 @@ def match_fills(calls: DataFrame, events: DataFrame, offers_made: DataFrame) ->
 
 
 def order_book_offers(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Keep every order-book offer with its fills, state and placement cost."""
+    """Keep the state of every offer, with what was filled and what placing it cost.
+
+    A refresh recomputes the offers that have a new event.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(OFFERS, late_rows_of=["decoded_events"])
     history = inputs.history
@@ -164,7 +168,10 @@ def order_book_offers(spark: SparkSession, source_dir: str, **options) -> DataFr
 
 
 def limit_order_matching(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Match limit-order fill calls to their event logs and assemble each fill from both."""
+    """Assemble each fill of an offer from its call and its event.
+
+    ``match_status`` tells whether both were found; the maker and token come from the offer itself.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(ORDER_FILLS, late_rows_of=["decoded_events"])
     fills = match_fills(

@@ -49,6 +49,7 @@ def auction_orders(events: DataFrame, tokens: DataFrame, prices: DataFrame) -> D
 
 
 def combine_orders(swaps: DataFrame, auctioned: DataFrame) -> DataFrame:
+    """Swaps are identified by their trace, and auction trades by their event."""
     routed = swaps.selectExpr(*TRACE_KEY, *_SHARED_COLUMNS, "'swap' AS order_kind")
     settled = auctioned.selectExpr(*EVENT_KEY, *_SHARED_COLUMNS, "'auction' AS order_kind")
     orders = routed.unionByName(settled, allowMissingColumns=True)
@@ -56,7 +57,10 @@ def combine_orders(swaps: DataFrame, auctioned: DataFrame) -> DataFrame:
 
 
 def aggregator_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Bring aggregator swaps and batch-auction trades into one valued record."""
+    """Bring aggregator swaps and batch-auction trades into one valued record.
+
+    It allows comparing the volume of all venues that route orders instead of holding liquidity.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(AGGREGATOR_TRADES)
     auctioned = auction_orders(inputs["decoded_events"], load_tokens(inputs), load_prices(inputs))

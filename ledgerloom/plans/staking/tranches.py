@@ -72,6 +72,9 @@ def follow_extensions(events: DataFrame) -> DataFrame:
 
 
 def stake_extension_chains(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Follow each staked deposit through its chain of extensions, with the running total."""
+    """Follow each stake from its deposit through all the periods it was rolled into.
+
+    An extension reports only what it adds, so the stake's size is a running total.
+    """
     run = Run(spark, source_dir, **options)
     return run.report(EXTENSION_CHAINS, follow_extensions(run.source("decoded_events")))

@@ -87,6 +87,7 @@ def number_validators(deposits: DataFrame) -> DataFrame:
 
 
 def split_withdrawals(blocks: DataFrame) -> DataFrame:
+    """The withdrawals in each block, divided into returned stake and rewards."""
     return (
         blocks.selectExpr(
             *BLOCK_KEY, "block_time", "posexplode(withdrawals) AS (item_index, entry)"
@@ -109,6 +110,7 @@ def split_withdrawals(blocks: DataFrame) -> DataFrame:
 
 
 def validator_flows(deposits: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Deposits and withdrawals in one record. Those of unknown validators are left out."""
     validators = materialize(number_validators(deposits))
     inflows = deposits.select(
         *BLOCK_KEY,
@@ -140,14 +142,21 @@ def load_deposits(inputs: Inputs) -> DataFrame:
 
 
 def staking_deposits(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Pair staking deposits with the payments behind them and attribute them to entities."""
+    """Find who paid for each validator deposit, and on whose behalf.
+
+    The deposit event names only the validator's key.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(DEPOSITS)
     return run.merge(DEPOSITS, _deposits_of(inputs.screened_events("StakeDeposit"), inputs))
 
 
 def staking_flows(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Number the validators and list their deposits and their full and partial withdrawals."""
+    """Book each validator's deposits, returned stake and rewards.
+
+    Withdrawals name a validator by its number only, which is therefore derived from the order of
+    deposits.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.history(STAKING_FLOWS)
     flows = validator_flows(inputs.reusable(DEPOSITS, load_deposits), inputs["chain_blocks"])

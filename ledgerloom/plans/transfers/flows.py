@@ -93,6 +93,7 @@ def first_use(traces: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def lifetime_totals(transfers: DataFrame, registry: DataFrame) -> DataFrame:
+    """Totals per known address and token. A transfer to oneself counts in both directions."""
     return (
         transfer_ends(transfers.where("amount_usd IS NOT NULL"))
         .transform(with_known, registry, "address", "inner", owner_name="owner_name")
@@ -120,6 +121,7 @@ def daily_totals_between(transfers: DataFrame, registry: DataFrame) -> DataFrame
 
 
 def flows_between_groups(transfers: DataFrame, registry: DataFrame) -> DataFrame:
+    """Daily totals by the categories of a transfer's two ends, priced or not."""
     return (
         with_known(transfers, registry, "from_address", "inner", from_category="category")
         .transform(with_known, registry, "to_address", "inner", to_category="category")
@@ -133,7 +135,10 @@ def flows_between_groups(transfers: DataFrame, registry: DataFrame) -> DataFrame
 
 
 def exchange_flows(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """List the signed flows into and out of the wallets of centralised exchanges."""
+    """Follow what enters and leaves the wallets of centralised exchanges.
+
+    Outflows are negative, so a sum is the net flow. When each wallet was first used is stored too.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(EXCHANGE_FLOWS)
     exchanges = of_category(load_registry(inputs), "exchange")
@@ -143,7 +148,10 @@ def exchange_flows(spark: SparkSession, source_dir: str, **options) -> DataFrame
 
 
 def owner_transfer_summary(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Total the lifetime inflow and outflow of every known address, per token."""
+    """Sum up all that each known address has received and sent, per token.
+
+    Only priced transfers count, which keeps out worthless tokens sent as spam.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.history(OWNER_SUMMARY)
     registry = load_registry(inputs)
@@ -151,7 +159,10 @@ def owner_transfer_summary(spark: SparkSession, source_dir: str, **options) -> D
 
 
 def counterparty_activity_daily(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Total the daily flows between known addresses and the owners they deal with."""
+    """Show, day by day, which known owners each known address deals with.
+
+    Both ends of a transfer are booked, so a day's inflows and outflows of a token balance.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(COUNTERPARTY_ACTIVITY)
     registry = load_registry(inputs)
@@ -161,7 +172,10 @@ def counterparty_activity_daily(spark: SparkSession, source_dir: str, **options)
 
 
 def address_group_flows(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Total the daily flows from one kind of known address to another, per token."""
+    """Total the daily flows from one kind of known address to another, per token.
+
+    It answers questions such as how much treasuries send to exchanges.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(GROUP_FLOWS)
     registry = load_registry(inputs)

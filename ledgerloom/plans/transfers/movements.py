@@ -131,7 +131,11 @@ def load_transfers(inputs: Inputs, addresses: DataFrame | None = None) -> DataFr
 
 
 def base_transfers(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Gather all coin and token movements from traces, transfer events and wrapping events."""
+    """Gather every movement of a coin or fungible token in one table.
+
+    Coins move in traces and tokens in events; later jobs needn't care which. An amount that can't
+    be used becomes null, and its text goes to quarantine.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(BASE_TRANSFERS)
     run.merge(BASE_TRANSFERS.quarantine, unusable_erc20_moves(inputs["token_events"]))
@@ -139,7 +143,11 @@ def base_transfers(spark: SparkSession, source_dir: str, **options) -> DataFrame
 
 
 def token_transfers(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Give every transfer its symbol, token amount and capped USD value."""
+    """Keep the main transfer table, with symbols, token amounts and USD values.
+
+    Flow and treasury jobs start from it. It is published only if it has exactly one row per base
+    transfer.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(TRANSFERS)
     base = load_base_transfers(inputs)

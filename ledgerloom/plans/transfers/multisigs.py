@@ -41,6 +41,7 @@ LOOKBACK_DAYS = 10
 
 
 def multisig_wallets(events: DataFrame) -> DataFrame:
+    """Each wallet once, however often its creation was announced."""
     return (
         well_formed(events, "WalletCreated")
         .groupBy("blockchain", *named(wallet_address="wallet"))
@@ -85,7 +86,10 @@ def wallet_executions(traces: DataFrame, wallets: DataFrame, transactions: DataF
 
 
 def multisig_native_flows(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """List the signed native-coin flows of multi-signature wallets."""
+    """Book the native coin that multi-signature wallets receive and send.
+
+    Amounts are signed, so a wallet's sum is its net flow. The list of wallets is stored too.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(MULTISIG_FLOWS, LOOKBACK_DAYS)
     wallets = run.insert_new(MULTISIGS, multisig_wallets(inputs["decoded_events"]))
@@ -94,7 +98,10 @@ def multisig_native_flows(spark: SparkSession, source_dir: str, **options) -> Da
 
 
 def multisig_transactions(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """List the calls that multi-signature wallets executed, with who sent them and at what cost."""
+    """List what multi-signature wallets executed, who sent it and at what cost.
+
+    Failed calls stay, as they were paid for too.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(MULTISIG_TRANSACTIONS)
     history = inputs.history

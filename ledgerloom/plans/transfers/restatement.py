@@ -25,12 +25,14 @@ AS_CLOSED, RESTATED = 1, 2
 
 
 def dated_transfers(token_events: DataFrame) -> DataFrame:
+    """The erc20 transfer events, repeats included, with their day."""
     return token_events.where("token_standard = 'erc20' AND event_name = 'Transfer'").withColumns(
         exprs(block_date=day_of("block_time"))
     )
 
 
 def daily_counts(transfers: DataFrame, revision: int) -> DataFrame:
+    """Distinct transfers and senders per token and day, marked with ``revision``."""
     return (
         transfers.select(*EVENT_KEY, "block_date", "contract_address", "from_address")
         .distinct()
@@ -43,7 +45,7 @@ def daily_counts(transfers: DataFrame, revision: int) -> DataFrame:
 def late_row_restatement(
     spark: SparkSession, source_dir: str, closed_at: datetime = DEFAULT_CLOSING_TIME, **options
 ) -> DataFrame:
-    """Count daily transfers as they stood at ``closed_at``, and restate days that got rows since.
+    """Count daily transfers as of ``closed_at``, and restate days that got rows since.
 
     Distinct counts can't be patched, so each affected chain and day is recomputed from all of its
     events. The old partitions go and the new ones come in a single step. A later run looks only at

@@ -81,7 +81,11 @@ def balance_intervals(moves: DataFrame, earlier_intervals: DataFrame) -> DataFra
 
 
 def vault_balance_intervals(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Keep each vault's balance as validity intervals. A later run closes the open ones."""
+    """Record each balance that a vault had, and from when to when.
+
+    Any moment then falls in one row. A refresh closes each vault's open interval and adds the new
+    ones.
+    """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(BALANCE_INTERVALS, late_rows_of=["decoded_events"])
     intervals = balance_intervals(

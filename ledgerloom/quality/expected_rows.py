@@ -61,7 +61,10 @@ def expected_row_check(
     checked: Sequence[str] = ("symbol", "decimals"),
     **options,
 ) -> DataFrame:
-    """List every difference between the hand-kept token listings and the automated ones."""
+    """Check the automated token listings against those that people verified.
+
+    Every difference is a stored row, so an empty table is a pass.
+    """
     run = Run(spark, source_dir, **options)
     listings = run.source("token_listings")
     automated, by_hand = (

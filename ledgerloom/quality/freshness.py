@@ -52,7 +52,11 @@ def source_freshness(
     error_after: timedelta = timedelta(hours=24),
     **options,
 ) -> DataFrame:
-    """Rate every source by the age of its newest row."""
+    """Rate every source by the age of its newest row.
+
+    One kind of event can stop while its table keeps growing, so each is rated apart. Pass the
+    report to ``require_fresh`` to stop a schedule on it.
+    """
     run = Run(spark, source_dir, run_time=run_time, **options)
     newest = (newest_rows(run.source(name), name, run_time) for name in MONITORED_TABLES)
     rated = reduce(DataFrame.union, newest).withColumns(

@@ -97,6 +97,7 @@ def schema_problems(actual: StructType, ddl: str) -> dict[str, str]:
 
 
 def require_schema(actual: StructType, ddl: str, table_name: str) -> None:
+    """Raise a ``SchemaError`` that names every column that isn't as declared."""
     if problems := schema_problems(actual, ddl):
         details = "; ".join(f"{name} {problem}" for name, problem in problems.items())
         raise SchemaError(f"{table_name}: {details}")

@@ -24,6 +24,7 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def stored_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema that the files at ``path`` really have."""
     return _footer_schema(spark, path, Files(spark, path).modified_at(path))
 
 

@@ -35,6 +35,7 @@ class Version:
 
 
 def partition_of(folder: str) -> Partition:
+    """The partition values in a folder's name, as text."""
     values = (unquote(segment.partition("=")[2]) for segment in folder.split("/")[1:])
     return tuple("" if value == _EMPTY_VALUE else value for value in values)
 

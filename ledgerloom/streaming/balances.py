@@ -35,7 +35,10 @@ def newer_readings(readings: DataFrame, current: DataFrame) -> DataFrame:
 def stream_latest_balances(
     spark: SparkSession, source_dir: str, files_per_batch: int | None = None, **options
 ) -> DataFrame:
-    """Upsert a stream of balance readings into a table of current balances."""
+    """Keep each holding's newest balance as readings stream in.
+
+    The block number decides what is newest, so late and repeated readings do no harm.
+    """
     run = Run(spark, source_dir, **options)
     balances = run.stored(CURRENT_BALANCES)
 

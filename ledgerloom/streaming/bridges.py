@@ -36,6 +36,7 @@ MAX_DAYS_APART = 1
 
 
 def bridge_events(events: DataFrame) -> DataFrame:
+    """The distinct departures and arrivals, in the form in which they wait."""
     sides = exprs(is_arrival=f"event_name = {literal(ARRIVAL)}")
     return WAITING_EVENTS.conform(well_formed(events, DEPARTURE, ARRIVAL).withColumns(sides))
 
@@ -70,7 +71,7 @@ def match_bridge_events(new_events: DataFrame, known_events: DataFrame) -> DataF
 def stream_bridge_matches(
     spark: SparkSession, source_dir: str, files_per_batch: int | None = None, **options
 ) -> DataFrame:
-    """Match streams of bridge departures and arrivals that lie within a day of each other.
+    """Pair bridge departures and arrivals within a day of each other, as they stream in.
 
     Either side may be read arbitrarily late, which a watermark would not allow. Events therefore
     wait in a stored table, of which a batch reads only the months it can match.

@@ -28,6 +28,7 @@ STATE_STORES = 2
 
 
 def hourly_gas(transactions: DataFrame) -> DataFrame:
+    """Totals per chain and hour, of a stream or of a table."""
     return transactions.groupBy("blockchain", *named(block_hour=hour_of("block_time"))).agg(
         *named(
             tx_count="count(*)",

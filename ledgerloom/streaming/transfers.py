@@ -26,7 +26,7 @@ STREAMED_TRANSFERS = Table(
 def stream_token_transfers(
     spark: SparkSession, source_dir: str, files_per_batch: int | None = None, **options
 ) -> DataFrame:
-    """Drop repeats from a stream of token transfers and add symbols, amounts and USD values.
+    """Value token transfers as they stream in, storing each once.
 
     A repeat may come at any distance, so it is looked up in its month of the stored table. Stream
     state would have to hold every key for ever.

@@ -89,7 +89,7 @@ def _from_first_block(moves: DataFrame) -> str:
 def stream_vault_balances(
     spark: SparkSession, source_dir: str, files_per_batch: int | None = None, **options
 ) -> DataFrame:
-    """Keep a running balance per vault from a stream of deposits, withdrawals and reported totals.
+    """Keep each vault's balance current as its events stream in.
 
     The state is a stored table, updated by aggregation, so a busy vault isn't tied to one task.
     """
