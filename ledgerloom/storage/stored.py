@@ -36,7 +36,7 @@ _WRITERS_PER_PARTITION = 8
 # With no more tasks than this, a file per task and partition is cheaper than another shuffle.
 _FEW_TASKS = 32
 # A table that only gains rows is compacted once a partition has been added to this often.
-_MAX_APPENDS = 24
+MAX_APPENDS = 24
 
 _COMPACTED = "compaction"
 _COMPACTED_FOLDER = f"{WRITE_COLUMN}={_COMPACTED}"
@@ -103,7 +103,7 @@ class StoredTable:
             new_rows = _match_keys(batch, stored, by or self.table.key, "left_anti")
             folders = base.folders + self._write_batch(new_rows)
         self._publish(base, folders)
-        if max(Counter(map(partition_of, folders)).values()) > _MAX_APPENDS:
+        if max(Counter(map(partition_of, folders)).values()) > MAX_APPENDS:
             self.compact()
 
     def merge(self, rows: DataFrame, retire: str = "false", checks: Sequence[Check] = ()) -> None:

@@ -8,7 +8,7 @@ from ledgerloom.plans import dex
 from ledgerloom.plans.dex.base_trades import BASE_TRADES
 from ledgerloom.plans.dex.fee_rates import CLOSING_RATES
 from ledgerloom.plans.dex.sector import SECTOR_TABLES, SWAPS_WITHOUT_TRADE
-from ledgerloom.plans.dex.trades import SCHEDULED_TRADES, TRADES
+from ledgerloom.plans.dex.trades import SCHEDULED_TRADES, TRADES, refresh_scheduled_trades
 from ledgerloom.run import Run
 from tests.support.compare import tuples_of
 from tests.support.records import NOON, address, event, listing, pool, quote, swap, transaction
@@ -94,6 +94,17 @@ def test_scheduled_loads_touch_only_their_window(spark, market, tmp_path):
     assert february_files < set(table.inputFiles())
 
 
+def test_a_backfill_makes_up_for_the_days_that_a_table_missed(spark, market, tmp_path):
+    run = Run(spark, market(), tmp_path)
+
+    def days_due() -> list[int]:
+        return [daily_run.run_date.day for daily_run in run.backfill(SCHEDULED_TRADES, 3)]
+
+    assert days_due() == [29, 1, 2, 3]
+    refresh_scheduled_trades(run.at(datetime(2024, 3, 1, 12)))
+    assert days_due() == [2, 3]
+
+
 def test_a_block_full_of_attacks_forms_no_pairs(spark, market):
     """With 30,000 trades in one block and pool, comparing them pair by pair wouldn't end."""
     count = 30_000

@@ -1,5 +1,6 @@
 """Look-back windows, the sharing of tables between jobs, and the command line."""
 
+import shutil
 from datetime import datetime
 
 import pytest
@@ -12,9 +13,11 @@ from ledgerloom.plans.prices import price_latency_monitor
 from ledgerloom.plans.registries import signature_registry, token_metadata
 from ledgerloom.plans.registries.tokens import load_tokens
 from ledgerloom.run import Run
+from ledgerloom.sources.schemas import SOURCE_SCHEMAS
 from ledgerloom.storage.scratch import materialize
-from tests.support.compare import tuples_of
-from tests.support.records import address, listing, quote, trace, transaction
+from tests.support.compare import rows_of, tuples_of
+from tests.support.expected import assert_expected
+from tests.support.records import address, listing, quote, trace, transaction, write_rows
 
 
 def february(day: int, hour: int = 0) -> datetime:
@@ -72,6 +75,26 @@ def test_a_stored_table_is_shared_only_within_its_run(spark, sources, tmp_path):
     assert not reads_stored_table(sources())
 
 
+@pytest.mark.parametrize(
+    ("upstream", "job", "source_name"),
+    [
+        ("dex_trades", "dex_prices_block", "swap_events"),
+        ("token_transfers", "treasury_ledger", "token_events"),
+        ("rolling_balances_hourly", "wallet_balances_latest", "token_events"),
+    ],
+)
+def test_a_stored_table_stands_in_for_its_source(
+    spark, data_dir, tmp_path, upstream, job, source_name
+):
+    sample, source, jobs = data_dir / "sf0.01", tmp_path / "sources", all_jobs()
+    source.mkdir()
+    for name in SOURCE_SCHEMAS:
+        shutil.copyfile(sample / f"{name}.parquet", source / f"{name}.parquet")
+    jobs[upstream](spark, source, output_dir=tmp_path)
+    write_rows(source / f"{source_name}.parquet", source_name, [])
+    assert_expected(job, rows_of(jobs[job](spark, source, output_dir=tmp_path)), sample)
+
+
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     (path,) = materialize(spark.range(1).coalesce(1)).inputFiles()
     context = spark.sparkContext

@@ -153,6 +153,13 @@ def test_compaction_merges_small_files_and_keeps_the_rows(stored, batch):
     assert (tuples_of(stored.read()), files(stored, "2024-01-01")) == (rows, january)
 
 
+def test_a_table_that_keeps_growing_is_compacted(stored, batch, monkeypatch):
+    monkeypatch.setattr("ledgerloom.storage.stored.MAX_APPENDS", 2)
+    for number in (4, 5):
+        stored.insert_new(batch((number, "b", FEBRUARY, 0)))
+    assert len(files(stored, "project=b")) == 1 and set(values(stored)) == {None, 1, 2, 3, 4, 5}
+
+
 def test_many_tasks_do_not_write_many_files(declared, batch, settings):
     settings({"spark.sql.shuffle.partitions": "200"})
     table = declared()

@@ -11,6 +11,7 @@ from ledgerloom.plans import (
     network,
     nft,
     prices,
+    programs,
     registries,
     transfers,
 )
@@ -23,7 +24,8 @@ from ledgerloom.plans.network.rollups import BLOB_SUBMISSIONS
 from ledgerloom.plans.nft.mints import EDITION_MINTS
 from ledgerloom.plans.transfers.flows import EXCHANGE_FIRST_USE
 from ledgerloom.run import Run
-from tests.support.compare import tuples_of
+from tests.support.compare import rows_of, tuples_of
+from tests.support.expected import assert_expected
 from tests.support.records import (
     COIN,
     LARGEST,
@@ -235,3 +237,26 @@ def test_the_address_list_can_come_from_a_csv_file(spark, sources, tmp_path):
     )
     registry = registries.address_registry(spark, sources(), csv_path=str(path))
     assert tuples_of(registry, "address", "owner_name", "label_name") == [("0xab", "New, Ltd.", "")]
+
+
+def test_a_sandwich_on_the_instruction_based_chain(run_job):
+    def trade(index: int, trader: str, *mints: str) -> dict:
+        legs = [
+            {"outer_index": 0, "inner_index": position, "action_name": "transfer", "mint": mint}
+            for position, mint in enumerate(mints, 1)
+        ]
+        steps = [{"outer_index": 0, "action_name": "swap", "to_account": "Pool"}, *legs]
+        return transaction(
+            tx_id=f"tx{index}", block_slot=1, tx_index=index, signer=trader, instructions=steps
+        )
+
+    slot = [
+        trade(0, "attacker", "A", "B"),
+        trade(1, "victim", "A", "B"),
+        trade(2, "attacker", "B", "A"),
+        trade(3, "loner", "A", "B"),
+        trade(4, "loner", "B", "A"),
+    ]
+    attacks, run = run_job(programs.program_sandwiches, program_transactions=slot)
+    assert tuples_of(attacks, "tx_id", "is_front") == [("tx0", True), ("tx2", False)]
+    assert_expected("program_sandwiches", rows_of(attacks), run.source_dir)
