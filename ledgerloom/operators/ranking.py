@@ -13,14 +13,14 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
     Ranks count from 1 in ascending ``order``, and ties share one. Spark's range partitioner cuts
     the order into ranges of even size; a row's rank is its rank in its range plus the sizes of the
-    ranges before. The ranges are written down first, so that a task that is run again sees the
-    same.
+    ranges before. The ranges are written down first, so that a repeated task sees the same ones.
     """
     sort_columns = named(**{f"_sort{i}": sql for i, sql in enumerate([*keys, *order])})
     ranged = materialize(
         rows.repartitionByRange(*sort_columns).selectExpr("*", "spark_partition_id() AS _range")
     )
     range_keys = [*keys, "_range"]
+    # These windows see one row per range, not the rows themselves.
     offsets = (
         ranged.groupBy(*range_keys)
         .agg(*named(_size="count(*)"))

@@ -26,8 +26,7 @@ BRIDGE_SENDS = Table(
 def infer_cargo(events: DataFrame, transactions: DataFrame, token_events: DataFrame) -> DataFrame:
     """Give a transaction's first message what the transaction carried.
 
-    That is the coin it sent beyond the fees or, if it sent exactly the fees, its last token
-    transfer.
+    That is the coin sent beyond the fees or, if only the fees were sent, its last token transfer.
     """
     sending = only_in(token_events, events.where("event_name = 'MessageSent'"), TX_KEY)
     last_tokens = (
