@@ -90,7 +90,7 @@ def operator_rewards_daily(spark: SparkSession, source_dir: str, **options) -> D
     rewards = accrue_operator_rewards(
         inputs["decoded_events"], load_tokens(inputs), inputs["minute_prices"]
     )
-    return run.merge(OPERATOR_REWARDS, rewards)
+    return run.merge_changes(OPERATOR_REWARDS, rewards)
 
 
 def reward_payouts(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -118,4 +118,4 @@ def attestation_schema_fields(spark: SparkSession, source_dir: str, **options) -
     A schema is free text, so pieces that aren't a type and a name are skipped.
     """
     run = Run(spark, source_dir, **options)
-    return run.merge(SCHEMA_FIELDS, load_schema_fields(run.history(SCHEMA_FIELDS)))
+    return run.merge_changes(SCHEMA_FIELDS, load_schema_fields(run.history(SCHEMA_FIELDS)))

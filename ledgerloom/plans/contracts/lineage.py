@@ -121,14 +121,13 @@ def _windows(first_day: date, last_day: date) -> Iterator[str]:
 
 def _extend_lineage(inputs: Inputs, window: str) -> None:
     """Add one window's creations. Creating an address again also changes rows already stored."""
-    stored = inputs.run.stored(LINEAGE)
-    known = stored.read()
+    known = inputs.carried(LINEAGE)
     created = describe_creations(
         inputs["chain_traces"].where(window), inputs["chain_transactions"].where(window)
     )
     earlier = known.withColumnRenamed("created_tx_hash", "tx_hash").select(*created.columns)
     traced = trace_creators(earlier.union(created), load_registry(inputs))
-    stored.merge(LINEAGE.conform(traced).subtract(known))
+    inputs.run.merge_changes(LINEAGE, traced)
 
 
 def contract_creator_lineage(spark: SparkSession, source_dir: str, **options) -> DataFrame:

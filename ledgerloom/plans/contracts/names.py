@@ -81,4 +81,4 @@ def contract_name_mapping(spark: SparkSession, source_dir: str, **options) -> Da
     contracts = name_contracts(
         load_lineage(inputs), load_registry(inputs), load_pools(inputs), load_tokens(inputs)
     )
-    return run.merge(CONTRACT_NAMES, flag_destroyed(contracts, load_self_destructs(inputs)))
+    return run.merge_changes(CONTRACT_NAMES, flag_destroyed(contracts, load_self_destructs(inputs)))

@@ -72,4 +72,4 @@ def nft_router_discovery(spark: SparkSession, source_dir: str, **options) -> Dat
         load_nft_transfers(inputs),
         of_category(load_registry(inputs), "project_deployer"),
     )
-    return run.merge(NFT_ROUTERS, routers)
+    return run.merge_changes(NFT_ROUTERS, routers)

@@ -60,4 +60,4 @@ def dex_pools(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     Swap events name only their pool, so this is what gives them tokens and a project.
     """
     run = Run(spark, source_dir, **options)
-    return run.merge(POOLS, load_named_pools(run.history(POOLS)))
+    return run.merge_changes(POOLS, load_named_pools(run.history(POOLS)))

@@ -90,7 +90,7 @@ def proposal_tally(spark: SparkSession, source_dir: str, **options) -> DataFrame
     Proposals close without an event, so every run looks at all of them.
     """
     run = Run(spark, source_dir, **options)
-    return run.merge(PROPOSALS, tally_votes(run.source("decoded_events"), run.run_time))
+    return run.merge_changes(PROPOSALS, tally_votes(run.source("decoded_events"), run.run_time))
 
 
 def proposal_votes(spark: SparkSession, source_dir: str, **options) -> DataFrame:

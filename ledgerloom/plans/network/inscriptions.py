@@ -30,8 +30,11 @@ _MEMBERS = {
 
 
 def _quantity(member: str, operation: str) -> str:
-    is_unsigned = f"NOT startswith(body.{member}, '-')"
-    return f"IF(operation = '{operation}' AND {is_unsigned}, {usable(f'body.{member}')}, NULL)"
+    text = f"body.{member}"
+    # The parser reads the number -0 as 0, so only the inscription itself shows that sign.
+    is_minus_zero = rf"""{text} = '0' AND full_inscription RLIKE r'"{member}"\s*:\s*-0'"""
+    is_signed = f"startswith({text}, '-') OR {is_minus_zero}"
+    return f"IF(operation = '{operation}' AND NOT ({is_signed}), {usable(text)}, NULL)"
 
 
 def read_inscriptions(transactions: DataFrame) -> DataFrame:

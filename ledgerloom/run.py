@@ -148,6 +148,12 @@ class Run:
         self.stored(table).merge(rows, retire, checks)
         return self.read(table)
 
+    def merge_changes(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Like ``merge``, for rows that are mostly stored already; unchanged partitions stay."""
+        if self.last_run_time(table):
+            rows = table.conform(rows).subtract(self.stored(table).read())
+        return self.merge(table, rows)
+
     def insert_new(
         self, table: Table, rows: DataFrame, by: Sequence[str] | None = None
     ) -> DataFrame:

@@ -46,6 +46,7 @@ INSCRIPTIONS = [
     b'{"p":20,"op":"mint","tick":null,"amt":99999999999999999999999999999999999999}',
     b'{"op":"mint","amt":1e3}',
     b'{"op":"mint","amt":5.0}',
+    b'{"op":"deploy","max": -0,"lim":0}',
     b'{"op":"deploy","max":"-1","lim":7,"amt":"3"} ',
     b'{"op":"mint","tick":"\xed\xa0\x80\xf0\x9f","amt":"1"}',
     b'{"op":"mint","amt":"1"}}',

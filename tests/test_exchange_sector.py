@@ -36,6 +36,14 @@ def test_a_trade_is_valued_by_its_trusted_side(spark, market):
     assert "/block_month=2024-02-01/blockchain=alder/project=sample/" in trades.inputFiles()[0]
 
 
+def test_the_pool_registry_is_rewritten_only_when_it_changes(spark, market, tmp_path):
+    files = dex.dex_pools(spark, market(), output_dir=tmp_path).inputFiles()
+    assert dex.dex_pools(spark, market(), output_dir=tmp_path).inputFiles() == files
+    another = market(pool_creations=[pool(address(0xD1), STABLE, THIN)])
+    pools = dex.dex_pools(spark, another, output_dir=tmp_path)
+    assert tuples_of(pools, "token_symbols") == [(["T1", "T2"],), (["T2", "T1"],)]
+
+
 def test_swaps_stay_in_quarantine_until_they_can_be_used(spark, market, tmp_path):
     time = datetime(2024, 3, 3)
     swaps = [

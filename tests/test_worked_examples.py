@@ -7,6 +7,7 @@ import pytest
 from ledgerloom.plans import (
     accounting,
     balances,
+    contracts,
     labels,
     network,
     nft,
@@ -42,6 +43,7 @@ from tests.support.records import (
     trace,
     transaction,
 )
+from tests.support.tangled import INSCRIPTIONS
 
 WALLET, OTHER, TOKEN = address(1), address(2), address(0xB0)
 
@@ -135,6 +137,28 @@ def test_results_are_offered_as_sql_views(spark, run_job):
     assert tuples_of(spark.table("prices_forward_fill"), "price") == [(3,)]
 
 
+def test_odd_inscriptions_are_read_as_python_reads_them(run_job):
+    sent = [
+        transaction(tx_hash=f"0x{i}", call_data=b"data:," + text)
+        for i, text in enumerate(INSCRIPTIONS)
+    ]
+    inscribed, run = run_job(network.inscriptions, chain_transactions=sent)
+    assert_expected("inscriptions", rows_of(inscribed), run.source_dir)
+
+
+def test_a_lineage_refresh_crosses_several_windows(run_job):
+    def creation(number: int, deployer: str, contract: str) -> dict:
+        place = {"block_number": number, "block_time": NOON + timedelta(days=40 * number)}
+        made = {"trace_type": "create", "contract_address": contract, "byte_code": b"same"}
+        return trace(number, [], deployer, None, **place, **made)
+
+    traces = [creation(0, WALLET, TOKEN), creation(1, TOKEN, address(3)), creation(2, OTHER, TOKEN)]
+    run_job(contracts.contract_creator_lineage, chain_traces=traces[:1])
+    lineage, run = run_job(contracts.contract_creator_lineage, chain_traces=traces)
+    assert tuples_of(lineage, "code_deploy_rank", "lineage") == [(1, [TOKEN, OTHER]), (2, [OTHER])]
+    assert_expected("contract_creator_lineage", rows_of(lineage), run.source_dir)
+
+
 def test_the_first_use_of_an_exchange_wallet_is_stored(run_job):
     traces = [trace(i, [], OTHER, WALLET, block_time=NOON - timedelta(days=i)) for i in (0, 1)]
     registry = [known(1, WALLET, "exchange"), known(2, OTHER, "exchange")]
