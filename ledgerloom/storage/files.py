@@ -48,5 +48,8 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{path} was published by another writer")
 
+    def remove(self, path: str) -> None:
+        self._system.delete(self._path(path), True)
+
     def remove_at_exit(self, path: str) -> None:
         self._system.deleteOnExit(self._path(path))

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.storage.files import Files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, beneath ``spark.checkpoint.dir``."""
@@ -34,9 +36,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    copy = written_to(path, rows)
     Files(spark, path).remove_at_exit(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return copy
+
+
+class Workspace:
+    """Intermediate tables that are removed when a ``with`` block ends.
+
+    Within the block Spark also drops the shuffle files of each finished step, so a job of many
+    steps needs the disk space of its largest step and not that of all of them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._root = new_scratch_path(spark, "work")
+        self._files = Files(spark, self._root)
+
+    def __enter__(self) -> "Workspace":
+        self._cleanup_before = self._spark.conf.get(_SHUFFLE_CLEANUP)
+        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._spark.conf.set(_SHUFFLE_CLEANUP, self._cleanup_before)
+        self._files.remove(self._root)
+
+    def new_path(self) -> str:
+        return f"{self._root}/{uuid.uuid4().hex}"
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for rows that are read only within the block."""
+        return written_to(self.new_path(), rows)
+
+
+def written_to(path: str, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a new folder and read them back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
