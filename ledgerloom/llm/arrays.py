@@ -70,6 +70,18 @@ def slices(
             start += size
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until each has so many rows, or there are no more."""
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 class Words:
     """The words of a batch of non-null texts: their runs of bytes that are not separators.
 
@@ -107,3 +119,34 @@ class Words:
 
     def _bytes_between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return self._eight_bytes[starts] & _LOW_BYTES[np.minimum(ends - starts, 8)]
+
+
+class Grouping:
+    """The groups of equal records in a matrix of non-negative integers with a row per field.
+
+    Attributes:
+        keys: The distinct records, sorted.
+        sizes: How often each occurs.
+    """
+
+    def __init__(self, records: np.ndarray):
+        key, span = records[0], int(records[0].max(initial=0)) + 1
+        for field in records[1:]:
+            radix = int(field.max(initial=0)) + 1
+            if span * radix >= 2**63:
+                key, span = np.unique(key, return_inverse=True)[1], len(key)
+            key, span = key * radix + field, span * radix
+        self._order = np.argsort(key)
+        self._offsets = run_offsets(key[self._order])
+        self.keys = records.take(self._order[self._offsets[:-1]], axis=1)
+        self.sizes = np.diff(self._offsets)
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Each group's sum of the records' ``values``."""
+        return run_sums(values[self._order], self._offsets)
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """For each record, the one of the ``values`` that belongs to its group."""
+        spread = np.empty(len(self._order), values.dtype)
+        spread[self._order] = np.repeat(values, self.sizes)
+        return spread

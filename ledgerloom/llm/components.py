@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import named
+from ledgerloom.llm.arrays import gathered
 from ledgerloom.operators.lookups import lookup
 from ledgerloom.storage.scratch import Workspace
 
@@ -53,17 +54,6 @@ def star_links(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, count = [], 0
-    for batch in batches:
-        held.append(np.array([batch["node"], batch["parent"]]))
-        count += len(batch)
-        if count >= LINKS_AT_ONCE:
-            yield _stars_of(np.hstack(held))
-            held, count = [], 0
-    if held:
-        yield _stars_of(np.hstack(held))
-
-
-def _stars_of(links: np.ndarray) -> pa.RecordBatch:
-    nodes, places = np.unique(links, return_inverse=True)
-    return star_links(nodes, merged_roots(np.arange(len(nodes)), *places.reshape(2, -1)))
+    for links in gathered(batches, LINKS_AT_ONCE):
+        nodes, places = np.unique([links["node"], links["parent"]], return_inverse=True)
+        yield star_links(nodes, merged_roots(np.arange(len(nodes)), *places.reshape(2, -1)))

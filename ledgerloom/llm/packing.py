@@ -23,8 +23,6 @@ SEQUENCE_LENGTH = 2048
 # Ids are kept as little-endian unsigned 32-bit integers in a binary column.
 ID_BYTES = 4
 
-_BATCH_BYTES = 2**24
-
 
 def default_tokenizer_file() -> Path:
     return Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -111,21 +109,23 @@ def _tokenized(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
         # Spark already runs a task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, tokens_before = None, 0
-        for batch in slices(batches, _BATCH_BYTES):
+        for batch in filter(len, batches):
             encoder = encoder or TextEncoder(shared.value)
-            ids, offsets = encoder.encode(batch["text"])
-            ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
-            offsets = offsets + np.arange(len(offsets))
-            buffers = [None, pa.py_buffer(offsets * ID_BYTES), pa.py_buffer(ids)]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "tokens_before": tokens_before + offsets[:-1],
-                    "doc_tokens": np.diff(offsets),
-                    "ids": pa.Array.from_buffers(pa.large_binary(), len(batch), buffers).cast("binary"),
-                }
-            )
-            tokens_before += len(ids)
+            parts = list(slices([batch]))
+            for part, (ids, offsets) in zip(parts, encoder.encode([it["text"] for it in parts])):
+                ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
+                offsets = offsets + np.arange(len(offsets))
+                buffers = [None, pa.py_buffer(offsets * ID_BYTES), pa.py_buffer(ids)]
+                id_bytes = pa.Array.from_buffers(pa.large_binary(), len(part), buffers)
+                yield pa.record_batch(
+                    {
+                        "doc_id": part["doc_id"],
+                        "tokens_before": tokens_before + offsets[:-1],
+                        "doc_tokens": np.diff(offsets),
+                        "ids": id_bytes.cast(pa.binary()),
+                    }
+                )
+                tokens_before += len(ids)
 
     return (
         documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")

@@ -1,0 +1,160 @@
+"""Shuffling integer records in compressed parcels rather than as a row each.
+
+Operators that move a record per word would spend most of their time and disk on the overhead of rows.
+Instead a task sends all its records for one receiver as a single binary value. Spark still partitions,
+shuffles and recovers them. Records are held as a matrix of 64-bit integers with a row per field.
+"""
+
+import struct
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ledgerloom.llm.arrays import offsets_of, run_offsets
+
+MESSAGE = "receiver bigint, sender bigint, topic int, parcel binary"
+
+# A parcel's number of records, whether its first field holds differences, and its number of planes.
+_HEADER = "<I?B"
+# From so many records on, each plane is worth a code table of its own.
+_LARGE_PARCEL = 256
+
+
+def pack(fields: Sequence[np.ndarray], ascending: bool = False) -> bytes:
+    """One parcel of all the records. With ``ascending`` a sorted first field takes less room."""
+    return pack_runs(fields, np.array([0, len(fields[0])]), ascending)[0]
+
+
+def pack_runs(
+    fields: Sequence[np.ndarray], offsets: np.ndarray, ascending: bool = False
+) -> list[bytes]:
+    """A parcel per run of records. It holds planes: the n-th bytes of a field, unless all zero."""
+    matrix = np.array(fields, "<i8", order="C")
+    if ascending:
+        starts = offsets[offsets < offsets[-1]]
+        matrix[0, 1:] = np.diff(fields[0])
+        matrix[0, starts] = fields[0][starts]
+    used = np.flatnonzero(np.bitwise_or.reduce(matrix, axis=1).view(np.uint8)).astype(np.uint8)
+    planes = _bytes_of(matrix)[used >> 3, :, used & 7]
+    compressor, parcels = zstandard.ZstdCompressor(level=1), []
+    for start, end in pairwise(offsets.tolist()):
+        parts = [struct.pack(_HEADER, end - start, ascending, len(used)), used.tobytes()]
+        run = planes[:, start:end]
+        stream = compressor.compressobj(run.size)
+        for block in run if end - start >= _LARGE_PARCEL else [run]:
+            parts.append(stream.compress(block.tobytes()))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+        parcels.append(b"".join([*parts, stream.flush()]))
+    return parcels
+
+
+def unpack(parcels: Sequence[bytes], fields: int) -> np.ndarray:
+    """The records of all the parcels, in order."""
+    offsets = _offsets(parcels).tolist()
+    matrix = np.zeros((fields, offsets[-1]), "<i8")
+    matrix_bytes, decompressor = _bytes_of(matrix), zstandard.ZstdDecompressor()
+    header_size = struct.calcsize(_HEADER)
+    for parcel, (start, end) in zip(parcels, pairwise(offsets)):
+        size, ascending, plane_count = struct.unpack_from(_HEADER, parcel)
+        used = np.frombuffer(parcel, np.uint8, plane_count, header_size)
+        planes = np.frombuffer(decompressor.decompress(parcel[header_size + plane_count :]), np.uint8)
+        matrix_bytes[used >> 3, start:end, used & 7] = planes.reshape(plane_count, size)
+        if ascending:
+            np.cumsum(matrix[0, start:end], out=matrix[0, start:end])
+    return matrix
+
+
+def contents(rows: pa.Table, fields: int) -> np.ndarray:
+    """The records in a ``parcel`` column."""
+    return unpack(rows["parcel"].to_pylist(), fields)
+
+
+def receivers_of(hashes: np.ndarray, count: int) -> np.ndarray:
+    """Which of ``count`` equal ranges each unsigned 64-bit hash lies in."""
+    return ((hashes.view(np.uint64) >> 33) * count >> 31).astype(np.min_scalar_type(count))
+
+
+def send(
+    records: np.ndarray, receivers: np.ndarray, sender: int = 0, topic: int = 0
+) -> Iterator[dict]:
+    """A message for each receiver that has records. These are best sorted by their first field."""
+    order = np.argsort(receivers, kind="stable")
+    offsets = run_offsets(receivers[order])
+    parcels = pack_runs(records.take(order, axis=1), offsets, ascending=True)
+    for receiver, parcel in zip(receivers[order[offsets[:-1]]].tolist(), parcels):
+        yield {"receiver": receiver, "sender": sender, "topic": topic, "parcel": parcel}
+
+
+def reply(questions: pa.Table, answers: Sequence[np.ndarray]) -> Iterator[dict]:
+    """Return to each sender the ``answers`` that stand at the places of its records."""
+    asked = questions.to_pylist()
+    parcels = pack_runs(answers, _offsets([question["parcel"] for question in asked]))
+    for it, parcel in zip(asked, parcels):
+        yield it | {"receiver": it["sender"], "sender": it["receiver"], "parcel": parcel}
+
+
+def answers_in(replies: pa.Table, receivers: np.ndarray, fields: int) -> np.ndarray:
+    """The answers to records that were sent to these ``receivers``, in the order of the records."""
+    places = np.empty(len(receivers), np.int64)
+    places[np.argsort(receivers, kind="stable")] = np.arange(len(receivers))
+    return contents(replies.sort_by("sender"), fields).take(places, axis=1)
+
+
+def for_each_row(
+    rows: DataFrame, function: Callable[[dict], Iterable[dict]], schema: str = MESSAGE
+) -> DataFrame:
+    """The rows that ``function`` makes of each of a few large rows."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place in range(len(batch)):
+                (row,) = batch.slice(place, 1).to_pylist()
+                yield pa.RecordBatch.from_pylist(list(function(row)), arrow_schema)
+
+    return rows.mapInArrow(apply, schema)
+
+
+def for_each_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table], Iterable[dict]],
+    schema: str = MESSAGE,
+) -> DataFrame:
+    """The rows that ``function`` makes of each group of rows."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(function(group)), arrow_schema)
+
+    return rows.groupBy(*keys).applyInArrow(apply, schema)
+
+
+def deliver(
+    messages: DataFrame,
+    owners: DataFrame,
+    key: str,
+    function: Callable[[pa.Table, pa.Table], Iterable[dict]],
+    schema: str = MESSAGE,
+) -> DataFrame:
+    """The rows that ``function`` makes of the ``owners`` with a ``key`` and the messages to it."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(owned: pa.Table, received: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(function(owned, received)), arrow_schema)
+
+    return owners.groupBy(key).cogroup(messages.groupBy("receiver")).applyInArrow(apply, schema)
+
+
+def _offsets(parcels: Sequence[bytes]) -> np.ndarray:
+    return offsets_of([struct.unpack_from(_HEADER, parcel)[0] for parcel in parcels])
+
+
+def _bytes_of(matrix: np.ndarray) -> np.ndarray:
+    return matrix.view(np.uint8).reshape(*matrix.shape, 8)

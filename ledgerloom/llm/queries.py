@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.llm.corpus import read_table
 from ledgerloom.llm.decontamination import flag_contamination
+from ledgerloom.llm.language_model import katz_model
+from ledgerloom.llm.line_dedup import remove_repeated_lines
 from ledgerloom.llm.packing import pack_documents
+from ledgerloom.llm.personal_data import find_personal_data
 from ledgerloom.llm.quality import judge_quality
 from ledgerloom.llm.sharding import shuffle_into_shards
 from ledgerloom.llm.simhash import near_duplicate_groups
@@ -61,6 +64,48 @@ def simhash_components(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+
+    def listed(spans: str) -> str:
+        return f"concat_ws(',', transform({spans}, it -> concat_ws(':', it.kind, it.start, it.end)))"
+
+    return (
+        find_personal_data(read_table(spark, source_dir, "documents"))
+        .selectExpr("*", "filter(spans, it -> it.is_certain) AS certain")
+        .selectExpr(
+            "doc_id",
+            *(
+                f"bigint(size(filter(certain, it -> it.kind = '{kind}'))) AS n_{kind}"
+                for kind in ("email", "ip", "card", "phone")
+            ),
+            f"sha2({listed('certain')}, 256) AS base_sha256",
+            f"{listed('spans')} AS spans",
+        )
+    )
+
+
+def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat earlier ones, and which those were."""
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(documents).selectExpr("*", "bigint(size(removed_lines)) n_removed")
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of nine tenths of the corpus."""
+    held_out = in_fold(0, 10)
+    with katz_model(read_table(spark, source_dir, "documents"), f"NOT {held_out}") as model:
+        return model.score_corpus().selectExpr(
+            "doc_id",
+            f"{held_out} AS held_out",
+            "n_tokens",
+            "n_known",
+            f"{model.estimates.train_tokens}L AS train_tokens",
+            "unigram_score AS base_score",
+            "score",
+        )
+
+
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's main counts and its verdict. ``base_failed``: too short or too repetitive."""
     return judge_quality(read_table(spark, source_dir, "documents").select("doc_id", "text")).selectExpr(

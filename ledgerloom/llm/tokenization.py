@@ -1,5 +1,6 @@
 """Token ids for batches of texts, by a ``tokenizers`` file."""
 
+from collections.abc import Iterator, Sequence
 from itertools import batched, chain
 
 import numpy as np
@@ -9,7 +10,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerloom.llm.arrays import offsets_of, utf8_of
 
-_WORDS_PER_CALL = 256
+_WORDS_PER_TEXT = 128
+_TEXTS_PER_CALL = 32
 
 
 class TextEncoder:
@@ -21,13 +23,11 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._token_bytes = self._token_sizes() if self._works_word_by_word() else None
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null texts, one after the other, and the texts' offsets among them."""
-        if self._token_bytes is not None:
-            return self._encode_distinct_words(texts)
-        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        ids = chain.from_iterable(encoding.ids for encoding in encodings)
-        return np.fromiter(ids, np.uint32), offsets_of([len(encoding) for encoding in encodings])
+    def encode(self, batches: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each batch of non-null texts, all its ids in a row and the texts' offsets there."""
+        if self._token_bytes is None:
+            return map(self._encode_texts, batches)
+        return self._encode_distinct_words(batches)
 
     def _works_word_by_word(self) -> bool:
         """Whether tokens spell out the text's bytes, and never go on from a word over a space."""
@@ -50,29 +50,52 @@ class TextEncoder:
             sizes[token_id] = len(token.content.encode())
         return sizes
 
-    def _encode_distinct_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Most words of a batch are repeats, so the tokenizer is asked for each only once."""
-        words, first_words = _cut_into_words(texts)
-        words = words.dictionary_encode()
-        encodings = (
-            self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-            for some in batched(words.dictionary.to_pylist(), _WORDS_PER_CALL)
+    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encodings = chain.from_iterable(
+            self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            for some in batched(texts.to_pylist(), _TEXTS_PER_CALL)
         )
-        ids = np.fromiter(chain.from_iterable(only.ids for (only,) in encodings), np.uint32)
-        id_offsets = offsets_of(self._token_bytes[ids]).searchsorted(utf8_of(words.dictionary)[1])
-        spelled = pa.ListArray.from_arrays(id_offsets, ids).take(words.indices)
-        return spelled.values.to_numpy(), spelled.offsets.to_numpy()[first_words].astype(np.int64)
+        ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
+        return np.concatenate([np.zeros(0, np.uint32), *ids]), offsets_of(list(map(len, ids)))
+
+    def _encode_distinct_words(
+        self, batches: Sequence[pa.Array]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Most words are repeats, so the tokenizer is asked for each only once."""
+        words, first_words = zip(*map(_cut_into_words, batches))
+        encoded = pa.concat_arrays(words).dictionary_encode()
+        spellings = self._spell(encoded.dictionary)
+        for start, firsts in zip(offsets_of(list(map(len, words))), first_words):
+            spelled = spellings.take(encoded.indices.slice(start, firsts[-1]))
+            yield spelled.values.to_numpy(), spelled.offsets.to_numpy()[firsts].astype(np.int64)
+
+    def _spell(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Words that would be cut apart again are encoded as one text."""
+        data, offsets = utf8_of(words)
+        is_break = ~_word_ends(data)[offsets]
+        is_break[::_WORDS_PER_TEXT] = True
+        ids, _ = self._encode_texts(_strings(data, offsets[is_break]))
+        return pa.ListArray.from_arrays(offsets_of(self._token_bytes[ids]).searchsorted(offsets), ids)
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that follows a character which is certainly not white space."""
+    """The texts in pieces that are tokenized independently, and the texts' offsets among them."""
     data, offsets = utf8_of(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:] = (data > 0x20) & (data < 0x7F)
-    # The first bytes of U+00C0 to U+07FF: accented Latin letters, Greek, Cyrillic and others.
-    is_cut[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    is_cut[:-1] &= data == 0x20
+    is_cut = _word_ends(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words, cuts.searchsorted(offsets)
+    return _strings(data, cuts), cuts.searchsorted(offsets)
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether a space there follows a character that is surely not white space."""
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[1:] = (data > 0x20) & (data < 0x7F)
+    # The first bytes of U+00C0 to U+07FF: accented Latin letters, Greek, Cyrillic and others.
+    is_end[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    return is_end & np.append(data == 0x20, False)
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)
+    return pa.StringArray.from_buffers(len(offsets) - 1, *buffers)

@@ -1,0 +1,49 @@
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from ledgerloom.llm.arrays import Grouping, Words
+from ledgerloom.llm.parcels import answers_in, contents, pack, reply, send, unpack
+from tests.llm.texts import words_in
+
+quickly = settings(deadline=None, max_examples=60, database=None)
+LONGS = st.integers(-(2**63), 2**63 - 1)
+
+
+def matrix_of(records, fields):
+    return np.array(records, np.int64).reshape(-1, fields).T
+
+
+@quickly
+@given(st.lists(st.tuples(LONGS, LONGS)), st.booleans(), st.sampled_from([1, 300]))
+def test_a_parcel_restores_its_records(records, ascending, copies):
+    matrix = matrix_of(records * copies, 2)
+    assert np.array_equal(unpack([pack(matrix, ascending)], 2), matrix)
+
+
+@quickly
+@given(st.lists(st.tuples(LONGS, st.integers(0, 4)), min_size=1))
+def test_answers_come_back_in_the_order_of_the_questions(records):
+    values, receivers = matrix_of(records, 2)
+    questions = pa.Table.from_pylist(list(send(values[None], receivers))[::-1])
+    replies = pa.Table.from_pylist(list(reply(questions, ~contents(questions, 1))))
+    assert np.array_equal(answers_in(replies, receivers, 1)[0], ~values)
+
+
+@quickly
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**40])] * 3)))
+def test_records_too_wide_for_one_sort_key_are_grouped(records):
+    grouping = Grouping(matrix_of(records, 3))
+    found = zip(map(tuple, grouping.keys.T.tolist()), grouping.sizes.tolist())
+    assert list(found) == sorted(Counter(records).items())
+
+
+@quickly
+@given(st.lists(st.lists(st.sampled_from(["abcdefgh", "12345678", *"aé\0 \n"])).map("".join), min_size=1))
+def test_words_have_equal_hashes_only_if_they_are_equal(texts):
+    words = [word for text in texts for word in words_in(text)]
+    hashes = Words(pa.array(texts)).hashes().tolist()
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
