@@ -174,7 +174,7 @@ def _matches(overlap: Overlap) -> str:
     lowest = f"greatest(hit.first_hit - width + {overlap.shortest}, hit.shift, 0)"
     highest = "least(hit.last_hit, size(words) - width, size(item_words) - width + hit.shift)"
     differences = """size(filter(
-        slice(words, start + 1, width), (word, i) -> word != item_words[start - hit.shift + i]))"""
+        sequence(0, width - 1), i -> words[start + i] != item_words[start - hit.shift + i]))"""
     starts = f"""if({lowest} > {highest}, array(),
         filter(sequence({lowest}, {highest}), start -> {differences} <= tolerance))"""
     return bind("words", _WORDS, f"flatten(transform(alignments, hit -> {starts}))")

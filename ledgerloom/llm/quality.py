@@ -107,10 +107,11 @@ def _counts(stop_words: Sequence[str]) -> dict[str, str]:
 def _repeated_words() -> str:
     """Sorting brings equal windows together. It is spared where even their hashes all differ."""
     count = f"size(words) - {REPEAT_WINDOW - 1}"
-    window = f"slice(words, start, {REPEAT_WINDOW})"
-    hashes = f"transform(sequence(1, {count}), start -> xxhash64({window}))"
+    # Spelled out, because slice() would copy all the words for each window.
+    window = ", ".join(f"words[start + {step}]" for step in range(REPEAT_WINDOW))
+    hashes = f"transform(sequence(0, {count} - 1), start -> xxhash64({window}))"
     windows = f"""sort_array(transform(
-        sequence(1, {count}),
+        sequence(0, {count} - 1),
         start -> named_struct('phrase', concat_ws(' ', {window}), 'start', start)))"""
     repeated = """sort_array(filter(
         windows, (it, i) -> it.phrase IN (get(windows, i - 1).phrase, get(windows, i + 1).phrase)
