@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named
-from ledgerloom.llm.arrays import IS_BLANK, Words, mix, run_sums, slices
+from ledgerloom.llm.arrays import IS_BLANK, Words, mix, run_offsets, run_sums, slices
 from ledgerloom.llm.corpus import keyed_texts
 
 FEATURE_BITS = 22
 # Besides itself, a word stands for its first so many bytes, which it shares with its other forms.
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7)
 
 _IS_SEPARATOR = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
-_HARMLESS_BIAS = -7.0
+_HARMLESS_BIAS = -8.0
 
 
 @dataclass(frozen=True)
@@ -39,8 +39,8 @@ def fit_toxicity(
     labels: DataFrame,
     max_documents: int = 20_000,
     max_bytes: int = 2**24,
-    penalty: float = 1.0,
-    steps: int = 100,
+    penalty: float = 0.5,
+    steps: int = 80,
 ) -> SentenceModel:
     """Learn from the whole texts of those documents that ``labels`` marks as ``toxic`` 1 or 0.
 
@@ -96,8 +96,8 @@ class _Sentences:
 
     Attributes:
         features: A column of feature numbers for each distinct word.
-        word_ids: Each word's column in ``features``.
-        word_offsets: The offsets of the sentences among the words.
+        word_ids: The columns of the distinct words of one sentence after the other.
+        word_offsets: The offsets of the sentences among ``word_ids``.
         offsets: The offsets of the texts among the sentences.
     """
 
@@ -105,13 +105,17 @@ class _Sentences:
         self._words = words = Words(pc.utf8_lower(texts), _IS_SEPARATOR)
         stops = np.flatnonzero(np.logical_or.reduce([words.data == stop for stop in b".!?"]))
         ends = [[0], stops[IS_BLANK[words.data[stops + 1]]], np.flatnonzero(words.data == ord("\n"))]
-        self.word_offsets = np.unique(words.starts.searchsorted(np.concatenate(ends)))
-        self.offsets = self.word_offsets.searchsorted(words.offsets)
+        self._first_words = np.unique(words.starts.searchsorted(np.concatenate(ends)))
+        self.offsets = self._first_words.searchsorted(words.offsets)
 
         encoded = pa.array(words.hashes()).dictionary_encode()
-        self.word_ids = encoded.indices.to_numpy().astype(np.intp)
+        ids, sizes = encoded.indices.to_numpy(), np.diff(self._first_words)
+        pairs = np.sort(np.repeat(np.arange(len(sizes)) << 32, sizes) | ids)
+        pairs = pairs[run_offsets(pairs)[:-1]]
+        self.word_ids, self.word_offsets = pairs & 2**32 - 1, run_offsets(pairs >> 32)
+
         heads = np.empty(len(encoded.dictionary), np.uint64)
-        heads[self.word_ids] = words.heads()
+        heads[ids] = words.heads()
         stems = [mix(heads << 64 - 8 * size | size) for size in STEM_BYTES]
         hashes = np.array([encoded.dictionary.to_numpy(), *stems])
         self.features = (hashes >> 64 - FEATURE_BITS).astype(np.intp)
@@ -127,8 +131,8 @@ class _Sentences:
         places = np.array(
             [
                 words.text_starts[self.offsets.searchsorted(sentences, "right") - 1],
-                words.starts[self.word_offsets[sentences]],
-                words.ends[self.word_offsets[sentences + 1] - 1],
+                words.starts[self._first_words[sentences]],
+                words.ends[self._first_words[sentences + 1] - 1],
             ]
         )
         continuation_bytes = np.flatnonzero(words.data >> 6 == 2)
@@ -168,21 +172,25 @@ def _fit(sentences: _Sentences, is_toxic: np.ndarray, penalty: float, steps: int
     used, features = np.unique(sentences.features, return_inverse=True)
     features = features.reshape(sentences.features.shape)
     sentence_counts, word_counts = np.diff(sentences.offsets), np.diff(sentences.word_offsets)
-    # The bias comes last.
+
+    def by_feature(by_sentence: np.ndarray) -> np.ndarray:
+        by_word = np.bincount(sentences.word_ids, np.repeat(by_sentence, word_counts))
+        return np.bincount(features.ravel(), np.tile(by_word, len(features)))
+
+    # The bias comes last. Features of everyday words take small steps, as they move most sentences.
     values = np.append(np.zeros(len(used)), _HARMLESS_BIAS)
+    rates = np.append((1 + by_feature(np.repeat(~is_toxic, sentence_counts))) ** -0.35, 0.1)
     momentum, energy = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         hazards = sentences.hazards(values[features], values[-1])
         totals = np.clip(run_sums(hazards, sentences.offsets), 1e-12, 100)
         by_text = np.where(is_toxic, -1 / np.expm1(totals), 1)
         by_sentence = np.repeat(by_text, sentence_counts) * -np.expm1(-hazards)
-        by_word = np.bincount(sentences.word_ids, np.repeat(by_sentence, word_counts))
-        by_feature = np.bincount(features.ravel(), np.tile(by_word, len(features)))
-        gradient = np.append(by_feature + penalty, by_sentence.sum())
+        gradient = np.append(by_feature(by_sentence) + penalty, by_sentence.sum())
         momentum += 0.2 * (gradient - momentum)
         energy += 0.1 * (gradient**2 - energy)
         # The 1 in the divisor slows the features that few documents speak for.
-        values -= 0.5 * momentum / (1 - 0.8**step) / (np.sqrt(energy / (1 - 0.9**step)) + 1)
+        values -= rates * momentum / (1 - 0.8**step) / (np.sqrt(energy / (1 - 0.9**step)) + 1)
         np.maximum(values[:-1], 0, out=values[:-1])
     weights = np.zeros(2**FEATURE_BITS, np.float32)
     weights[used] = values[:-1]
