@@ -68,8 +68,8 @@ def test_scores_equal_the_textbook_model(documents, order):
     with katz_model(documents(rows, *CLASHING), "doc_id % 5 != 0", order, 2**14) as model:
         scores = model.score_corpus()
     textbook = TextbookKatz(trained, order)
-    expected = sorted((str(doc_id), *textbook.scores(text)) for doc_id, text in rows)
-    found = sorted((str(row[0]), *row[1:]) for row in scores.collect())
+    expected = sorted((doc_id is None, doc_id or 0, *textbook.scores(text)) for doc_id, text in rows)
+    found = sorted((row[0] is None, row[0] or 0, *row[1:]) for row in scores.collect())
     assert found == [pytest.approx(row, rel=1e-6) for row in expected]
 
 
