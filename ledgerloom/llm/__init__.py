@@ -1,8 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
-They take documents as a DataFrame with an integer ``doc_id`` and a ``text``. Unless an operator says
-otherwise, a null text counts as empty, a null or repeated ``doc_id`` is an id like any other, an empty
-table gives an empty result, and a result column replaces an input column of the same name.
+They take documents as a DataFrame with an integer ``doc_id`` and a ``text``. Unless an operator
+says otherwise, a null text counts as empty, a null or repeated ``doc_id`` is an id like any other,
+an empty table gives an empty result, and a result column replaces an input column of the same name.
 """
 
 import sys

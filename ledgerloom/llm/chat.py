@@ -57,7 +57,8 @@ def expand_conversations(
     turn = f"struct(turn IS NULL, turn, {role} AS role, coalesce(text, '') AS text)"
     format_turns = bind("role", "it.role", bind("text", "it.text", formatted))
     turn_ends = f"""aggregate(
-        parts, array({len(START)}), (ends, part) -> ends || array(element_at(ends, -1) + length(part)))"""
+        parts, array({len(START)}),
+        (ends, part) -> ends || array(element_at(ends, -1) + length(part)))"""
     is_last = "i = size(roles) - 1"
     is_target = f"roles[i] = '{TRAINED_ROLE}' OR {literal(keep_unanswered)} AND {is_last}"
     targets = f"""transform(
@@ -70,7 +71,9 @@ def expand_conversations(
     return (
         conversations.groupBy("conv_id")
         .agg(*named(turns=f"sort_array(collect_list({turn}))"))
-        .selectExpr("conv_id", "turns.role AS roles", f"transform(turns, it -> {format_turns}) parts")
+        .selectExpr(
+            "conv_id", "turns.role AS roles", f"transform(turns, it -> {format_turns}) parts"
+        )
         .selectExpr(
             "conv_id",
             f"'{START}' || concat_ws('', parts) AS whole",

@@ -48,7 +48,7 @@ def merged_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.n
 
 
 def star_links(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
-    """A link from each of ``nodes`` to the node at its place in ``roots``, unless that is itself."""
+    """A link from each of ``nodes`` to the one that ``roots`` names, unless that is itself."""
     is_leaf = nodes != nodes[roots]
     return pa.record_batch({"node": nodes[is_leaf], "parent": nodes[roots[is_leaf]]})
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.session import enable_adaptive_execution
 from ledgerloom.sources.tables import source_path, stored_schema
 
-# What tells documents apart even if ids are null or repeated. Null fields of a struct match in joins.
+# Tells documents apart even if ids are null or repeated. Null fields of a struct match in joins.
 DOCUMENT_KEY = "named_struct('doc_id', bigint(doc_id), 'digest', xxhash64(text))"
 DOCUMENT_KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
 
@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(stored_schema(spark, path)).parquet(path)
 
 
+def plain_texts(documents: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` and its ``text``, which is never null."""
+    return documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
+
+
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """Each row's ``document`` key and its ``text``, which is never null."""
     return documents.selectExpr(f"{DOCUMENT_KEY} AS document", "coalesce(text, '') AS text")

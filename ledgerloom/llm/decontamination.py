@@ -1,8 +1,8 @@
 """Finding benchmark passages in training texts by spaced seeds, with built-in functions only.
 
 A seed is the hash of the words that a mask picks from a stretch of text. Because a mask skips some
-places, a passage shares seeds with a copy in which words were replaced. Texts and benchmark items are
-joined on their seeds, and the words around each hit are then compared one by one.
+places, a passage shares seeds with a copy in which words were replaced. Texts and benchmark items
+are joined on their seeds, and the words around each hit are then compared one by one.
 """
 
 from collections.abc import Sequence
@@ -113,7 +113,9 @@ def find_overlaps(
         )
         return materialize(
             texts.join(work.table(compared), "document")
-            .selectExpr("document", "item.item_id", f"explode({_matches(overlap)}) AS start", "width")
+            .selectExpr(
+                "document", "item.item_id", f"explode({_matches(overlap)}) AS start", "width"
+            )
             .groupBy("document", "item_id")
             .agg(
                 *named(

@@ -1,8 +1,8 @@
 """Texts as blocks of word ids.
 
 A block holds a few megabytes of whole documents as ``tokens``, which point into its own list of
-``words``. Only these lists are matched with the vocabulary, so a frequent word is no hot key, and the
-vocabulary is never broadcast. Words are told apart by 64-bit hashes and numbered by frequency.
+``words``. Only these lists are matched with the vocabulary, so a frequent word is no hot key, and
+the vocabulary is never broadcast. Words are told apart by 64-bit hashes and numbered by frequency.
 """
 
 from collections.abc import Iterator
@@ -45,7 +45,9 @@ def hashed_blocks(documents: DataFrame, training: str, block_bytes: int) -> Data
 
     return (
         documents.selectExpr(
-            "bigint(doc_id) AS doc_id", "coalesce(text, '') AS text", f"({training}) <=> true training"
+            "bigint(doc_id) AS doc_id",
+            "coalesce(text, '') AS text",
+            f"({training}) IS TRUE AS training",
         )
         .mapInArrow(cut, _BLOCK)
         .selectExpr("monotonically_increasing_id() AS block", "*")

@@ -90,12 +90,14 @@ def katz_model(
 
     Its tables are removed when the ``with`` block ends; scores stay readable. Tokens are a text's
     words, with A-Z lowered, and an end mark. Nothing is pruned or sampled. A task works on
-    ``block_bytes`` of text, or on an eighth as many n-grams, and needs some 30 times that in memory.
-    Larger blocks make fewer and fuller parcels, so raise it with the corpus as far as memory allows.
+    ``block_bytes`` of text, or on an eighth as many n-grams, and needs some 30 times that in
+    memory. Larger blocks make fewer and fuller parcels, so raise it with the corpus as far as
+    memory allows.
 
     A null or empty text is the end mark alone. Repeated rows count each time, a row for which
-    ``training`` is null is only scored, and ids and other columns play no part. All unseen words are
-    one unknown word, which has the mass freed from the unigrams, or all of it if nothing was seen.
+    ``training`` is null is only scored, and ids and other columns play no part. All unseen words
+    are one unknown word, which has the mass freed from the unigrams, or all of it if nothing was
+    seen.
     """
     if order < 1:
         raise ValueError("order must be positive")
@@ -130,7 +132,7 @@ def _ask(orders: list[int], shards: int, row: dict) -> Iterator[dict]:
 
 
 def _look_up(rows: pa.Table, questions: pa.Table) -> Iterator[dict]:
-    """Answer with each n-gram's count and weight. Both are 0 if unseen; so is the top order's weight."""
+    """Answer with each n-gram's count and log weight; either is 0 if there is none."""
     for order in questions["topic"].unique().to_pylist():
         shard, asked = Shard(rows, order), questions.filter(pc.equal(questions["topic"], order))
         values = np.zeros((2, len(shard.counts) + 1), np.int64)
@@ -139,7 +141,9 @@ def _look_up(rows: pa.Table, questions: pa.Table) -> Iterator[dict]:
         yield from reply(asked, values.take(shard.find(contents(asked, order)), axis=1))
 
 
-def _evaluate(estimates: Estimates, shards: int, rows: pa.Table, replies: pa.Table) -> Iterator[dict]:
+def _evaluate(
+    estimates: Estimates, shards: int, rows: pa.Table, replies: pa.Table
+) -> Iterator[dict]:
     (row,) = rows.to_pylist()
     block, counts, weights = Block(row), {}, {}
     for order in estimates.discounts:
@@ -158,7 +162,9 @@ def _evaluate(estimates: Estimates, shards: int, rows: pa.Table, replies: pa.Tab
         "n_tokens": np.diff(offsets),
         "n_known": run_sums(np.sign(word_counts), offsets),
         "unigram_score": run_sums(np.log10((word_counts + ADDED_COUNT) / smoothed_total), offsets),
-        "score": run_sums(_log_probabilities(estimates, counts, weights, len(counts), places), offsets),
+        "score": run_sums(
+            _log_probabilities(estimates, counts, weights, len(counts), places), offsets
+        ),
     }
     yield from pa.table(scores).to_pylist()
 

@@ -1,7 +1,7 @@
 """The stored n-grams: a Parquet table, partitioned by order and bucketed by the n-gram's hash.
 
-As whole n-grams are hashed, shards are even however frequent a word or a context is. As the table is
-bucketed, lookups are shuffled to it and it stays where it is.
+As whole n-grams are hashed, shards are even however frequent a word or a context is. As the table
+is bucketed, lookups are shuffled to it and it stays where it is.
 """
 
 import uuid

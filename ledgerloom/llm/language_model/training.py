@@ -1,8 +1,8 @@
 """Counting n-grams and working out the backoff weights.
 
-After a context h, a seen word w has probability kept(hw) / count(h). The rest of the mass goes to the
-unseen words, in proportion to their probability after h', which is h less its first word. All sum to 1
-exactly if that probability is multiplied by
+After a context h, a seen word w has probability kept(hw) / count(h). The rest of the mass goes to
+the unseen words, in proportion to their probability after h', which is h less its first word. All
+sum to 1 exactly if that probability is multiplied by
 
     weight(h) = (sum of freed(hw) / count(h)) / (1 - sum of kept(h'w) / count(h')),
 
@@ -119,7 +119,9 @@ def store_weights(
         # An n-gram that ends a text is the context of nothing.
         logs = np.log10(np.where(freed > 0, weights, 1)).astype(np.float32)
         shard = rows["shard"][0].as_py()
-        yield {"shard": shard, "parcel": pack([logs.view(np.uint32)]), "part": WEIGHTS, "n": order - 1}
+        yield {
+            "shard": shard, "parcel": pack([logs.view(np.uint32)]), "part": WEIGHTS, "n": order - 1
+        }
 
     masses = for_each_group(table.read([COUNTS, SUFFIX_COUNTS], order), ["shard"], send_masses)
     contexts = table.read([COUNTS, SUFFIX_COUNTS], order - 1)

@@ -1,8 +1,8 @@
 """The filters that rule out nearly all lines before any text is fetched.
 
 Lines x and y that reach similarity t share at least t / (1 + t) (|x| + |y|) words. Where they first
-meet, on a word of both prefixes, that bounds their sizes (length filter), how late in either the word
-may come (positional filter) and the bits in which their bitmaps may differ.
+meet, on a word of both prefixes, that bounds their sizes (length filter), how late in either the
+word may come (positional filter) and the bits in which their bitmaps may differ.
 """
 
 from collections.abc import Iterator
@@ -74,15 +74,17 @@ def _entries(lines: pa.RecordBatch) -> np.ndarray:
     words = lines["prefix"].flatten().to_numpy()
     positions = ranges(np.zeros_like(lengths), lengths)
     previous = np.roll(words.view(np.uint32), 1) * (positions > 0)
-    sizes, *rest = (np.repeat(lines[it].to_numpy(), lengths) for it in ("size", "low", "high", "hash"))
+    sizes, *rest = (
+        np.repeat(lines[it].to_numpy(), lengths) for it in ("size", "low", "high", "hash")
+    )
     return np.array([words, sizes, previous, positions, *rest], np.int64)
 
 
 def _with_partners(records: np.ndarray, threshold: Fraction) -> np.ndarray:
     """The entries of a cell that have a partner. Each searches only until it has found one.
 
-    Two lines whose previous words are equal too have met there already. So near copies are suspected
-    on few of their words, and skip each other in bulk on the rest.
+    Two lines whose previous words are equal too have met there already. So near copies are
+    suspected on few of their words, and skip each other in bulk on the rest.
     """
     records = records.take(np.lexsort([records[2], records[0] << 32 | records[1]]), axis=1)
     words, sizes, previous, positions, low, high, _ = records
@@ -106,7 +108,9 @@ def _with_partners(records: np.ndarray, threshold: Fraction) -> np.ndarray:
         counts = np.minimum(ends[searching] - at, stride)
         left, right = np.repeat(searching, counts), ranges(at, counts)
         both = sizes[left] + sizes[right]
-        differing = sum(np.bitwise_count((it[left] ^ it[right]).view(np.uint64)) for it in (low, high))
+        differing = sum(
+            np.bitwise_count((it[left] ^ it[right]).view(np.uint64)) for it in (low, high)
+        )
         most_shared = np.minimum(rests[right], (both - differing) >> 1)
         passes = (most_shared * whole >= both * share) & (previous[left] != previous[right])
         has_partner[left[passes]] = True

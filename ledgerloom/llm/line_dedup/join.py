@@ -26,16 +26,16 @@ def remove_repeated_lines(
     cell_size: int = CELL_SIZE,
     part_size: int = PART_SIZE,
 ) -> DataFrame:
-    """The rows with each ``text`` rid of its repeated lines, whose numbers go in ``removed_column``.
+    """The rows with ``text`` rid of repeated lines, whose numbers go in ``removed_column``.
 
     A line is repeated if its set of words, with A-Z lowered, has a Jaccard similarity of
-    ``threshold`` or more with any earlier line, even one that goes itself. Lines count from 0 and are
-    ordered by ``doc_id`` and then by number; null ids come last, and texts with one id are ordered by
-    their hash. Rows with the same id and text are one document and get the same result.
+    ``threshold`` or more with any earlier line, even one that goes itself. Lines count from 0 and
+    are ordered by ``doc_id`` and then by number; null ids come last, and texts with one id are
+    ordered by their hash. Rows with the same id and text are one document and get the same result.
 
-    Lines without words always stay, so null and empty texts are unchanged. A text that loses all its
-    lines becomes empty and keeps its row. Other columns pass through. The two sizes bound the work of
-    a task and don't change the result.
+    Lines without words always stay, so null and empty texts are unchanged. A text that loses all
+    its lines becomes empty and keeps its row. Other columns pass through. The two sizes bound the
+    work of a task and don't change the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -49,7 +49,9 @@ def remove_repeated_lines(
         suspects = work.table(_with_words(entries, originals, texts))
         repeated = copies.union(_later_matches(suspects, similarity, part_size, work))
         removals = materialize(
-            repeated.groupBy("place.document").agg(*named(lines="sort_array(collect_set(place.line))"))
+            repeated.groupBy("place.document").agg(
+                *named(lines="sort_array(collect_set(place.line))")
+            )
         )
     staying = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"
     rewritten = bind("lines", r"split(row.text, '\n')", rf"array_join({staying}, '\n')")
@@ -88,8 +90,9 @@ def _with_words(entries: DataFrame, lines: DataFrame, texts: DataFrame) -> DataF
         .groupBy("place.document")
         .agg(*named(entries="collect_list(struct(word, position, place, bitmap))"))
     )
-    line = f"translate(lines[it.place.line], '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    worded = f"transform(entries, it -> struct(it AS entry, array_distinct({words_of(line)}) words))"
+    alphabets = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
+    words = words_of(f"translate(lines[it.place.line], {alphabets})")
+    worded = f"transform(entries, it -> struct(it AS entry, array_distinct({words}) AS words))"
     return (
         texts.join(by_document, "document")
         .selectExpr(f"inline({bind('lines', _LINES, worded)})")
@@ -120,7 +123,9 @@ def _later_matches(
         )
     )
     matched = tried.where("is_matched").select("line.place")
-    searching = not_in(tried.where("NOT (is_first OR is_matched)"), matched, [("line.place", "place")])
+    searching = not_in(
+        tried.where("NOT (is_first OR is_matched)"), matched, [("line.place", "place")]
+    )
     searched = tried.selectExpr(
         "word AS other_word", "pmod(xxhash64(line.place), parts) AS other_part", "line AS other"
     )
@@ -143,5 +148,7 @@ def _follows_and_matches(line: str, other: str, threshold: Fraction) -> str:
         f"size(array_intersect({line}.words, {other}.words))",
     ]
     whole = threshold.numerator + threshold.denominator
-    tests = (f"({shared}) * {whole}L >= {both} * {threshold.numerator}" for shared in shared_at_most)
+    tests = (
+        f"({shared}) * {whole}L >= {both} * {threshold.numerator}" for shared in shared_at_most
+    )
     return " AND ".join([f"{other}.place < {line}.place", *tests])

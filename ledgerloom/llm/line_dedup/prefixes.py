@@ -1,8 +1,8 @@
 """Each line's rarest words, which any similar line must share one of.
 
-If the words of all lines are put in one order, two sets with a Jaccard similarity of t or more have a
-common word among the first n - ceil(t n) + 1 of each. Any order is exact; putting the rare words first
-leaves the fewest candidates.
+If the words of all lines are put in one order, two sets with a Jaccard similarity of t or more have
+a common word among the first n - ceil(t n) + 1 of each. Any order is exact; putting the rare words
+first leaves the fewest candidates.
 """
 
 from collections.abc import Iterator
@@ -42,8 +42,9 @@ def frequency_levels(texts: DataFrame) -> np.ndarray:
 def with_prefixes(lines: DataFrame, levels: np.ndarray, threshold: Fraction) -> DataFrame:
     """Replace the ``text`` of lines that have words by what the filters need to know of their sets.
 
-    That is the set's ``size``, its ``prefix`` as 32-bit hashes, and a ``bitmap`` of 128 bits in which
-    each word flips one, so that two bitmaps differ in no more bits than their sets do in words.
+    That is the set's ``size``, its ``prefix`` as 32-bit hashes, and a ``bitmap`` of 128 bits in
+    which each word flips one, so that two bitmaps differ in no more bits than their sets do in
+    words.
     """
     shared = lines.sparkSession.sparkContext.broadcast(levels)
 
@@ -74,7 +75,9 @@ def _add_up_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             totals[message["receiver"]][counters % size] += counts
     for receiver, counts in totals.items():
         levels = np.minimum(_LEVELS_PER_DOUBLING * np.log2(counts + 1), 2**_LEVEL_BITS - 1)
-        yield pa.record_batch({"receiver": [receiver], "levels": [levels.astype(np.uint8).tobytes()]})
+        yield pa.record_batch(
+            {"receiver": [receiver], "levels": [levels.astype(np.uint8).tobytes()]}
+        )
 
 
 def _counters(hashes: np.ndarray) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Packing documents into training sequences: concatenate their tokens, and cut at fixed steps.
 
 The first pass tokenizes each partition and notes where each document starts within it. Prefix sums
-over the partitions' totals then place every document in one endless stream, and the second pass cuts
-it at the sequence boundaries. No token is shuffled.
+over the partitions' totals then place every document in one endless stream, and the second pass
+cuts it at the sequence boundaries. No token is shuffled.
 """
 
 import os
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named
 from ledgerloom.llm.arrays import offsets_of, slices
+from ledgerloom.llm.corpus import plain_texts
 from ledgerloom.llm.tokenization import TextEncoder
 from ledgerloom.storage.scratch import materialize
 
@@ -128,7 +129,7 @@ def _tokenized(documents: DataFrame, definition: str, end_id: int) -> DataFrame:
                 tokens_before += len(ids)
 
     return (
-        documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
+        plain_texts(documents)
         .mapInArrow(tokenize, "doc_id bigint, tokens_before bigint, doc_tokens bigint, ids binary")
         .selectExpr("*", "spark_partition_id() AS part")
     )

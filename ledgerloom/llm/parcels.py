@@ -1,8 +1,9 @@
 """Shuffling integer records in compressed parcels rather than as a row each.
 
-Operators that move a record per word would spend most of their time and disk on the overhead of rows.
-Instead a task sends all its records for one receiver as a single binary value. Spark still partitions,
-shuffles and recovers them. Records are held as a matrix of 64-bit integers with a row per field.
+Operators that move a record per word would spend most of their time and disk on the overhead of
+rows. Instead a task sends all its records for one receiver as a single binary value. Spark still
+partitions, shuffles and recovers them. Records are held as a matrix of 64-bit integers with a row
+per field.
 """
 
 import struct
@@ -63,7 +64,9 @@ def unpack(parcels: Sequence[bytes], fields: int) -> np.ndarray:
     for parcel, (start, end) in zip(parcels, pairwise(offsets)):
         size, ascending, plane_count = struct.unpack_from(_HEADER, parcel)
         used = np.frombuffer(parcel, np.uint8, plane_count, header_size)
-        planes = np.frombuffer(decompressor.decompress(parcel[header_size + plane_count :]), np.uint8)
+        planes = np.frombuffer(
+            decompressor.decompress(parcel[header_size + plane_count :]), np.uint8
+        )
         matrix_bytes[used >> 3, start:end, used & 7] = planes.reshape(plane_count, size)
         if ascending:
             np.cumsum(matrix[0, start:end], out=matrix[0, start:end])

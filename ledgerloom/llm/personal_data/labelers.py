@@ -30,7 +30,9 @@ GIVEN_NAMES = frozenset(
 )
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
 # Words after which a number or code is usually not about a person.
-COUNTER_CUES = frozenset("version release build section order invoice isbn serial sha commit".split())
+COUNTER_CUES = frozenset(
+    "version release build section order invoice isbn serial sha commit".split()
+)
 
 _CONTEXT_CHARS, _CONTEXT_WORDS = 48, 3
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "

@@ -1,4 +1,4 @@
-"""Learning without labels: how reliable each labeler is, and a classifier from their soft labels."""
+"""Learning without labels: each labeler's reliability, and a classifier from soft labels."""
 
 from collections.abc import Sequence
 

@@ -1,4 +1,4 @@
-"""One pass over the texts collects the votes; the models are then fitted and applied without them."""
+"""One pass over the texts collects the votes; the models are fitted and applied without them."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import offsets_of, slices
+from ledgerloom.llm.corpus import plain_texts
 from ledgerloom.llm.personal_data.labelers import KINDS, LABELERS, candidates
 from ledgerloom.llm.personal_data.learning import estimate_accuracies, fit_classifier, soft_labels
 from ledgerloom.storage.scratch import materialize
 
 _SPAN = "kind string, start bigint, end bigint, is_certain boolean"
+_VOTES = "votes array<int>, features array<string>"
 _SPAN_FIELDS = {"kind": "string", "start": "int64", "end": "int64", "is_certain": "bool"}
 _VOTE_FIELDS = {"votes": pa.list_(pa.int32()), "features": pa.list_(pa.string())}
 
@@ -23,24 +25,26 @@ def find_personal_data(documents: DataFrame, max_examples: int = 50_000) -> Data
     """For each row its ``doc_id`` and the ``spans`` of personal data in its whole text.
 
     A span has a ``kind`` and the code points from ``start`` to before ``end``. It ``is_certain`` if
-    it is a valid e-mail address, IPv4 address, card number or international phone number in standard
-    form; those are always reported, and the classifier adds the others. Spans are ordered by start
-    and then as in ``KINDS``, and may overlap.
+    it is a valid e-mail address, IPv4 address, card number or international phone number in
+    standard form; those are always reported, and the classifier adds the others. Spans are ordered
+    by start and then as in ``KINDS``, and may overlap.
 
     The labelers' reliabilities are estimated from all votes in the corpus. The classifier is fitted
     on at most ``max_examples`` spans, drawn evenly from each kind and pattern of votes.
 
-    A null or empty text has no spans. Each row gives one row, whatever its id, and other columns are
-    ignored.
+    A null or empty text has no spans. Each row gives one row, whatever its id, and other columns
+    are ignored.
     """
     voted = materialize(
-        documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text").mapInArrow(
+        plain_texts(documents).mapInArrow(
             _collect_votes,
-            f"doc_id bigint, spans array<struct<{_SPAN}, votes array<int>, features array<string>>>",
+            f"doc_id bigint, spans array<struct<{_SPAN}, {_VOTES}>>",
         )
     )
     weights = _learn(voted.selectExpr("doc_id", "inline(spans)"), max_examples)
-    return voted.mapInArrow(partial(_classify, weights), f"doc_id bigint, spans array<struct<{_SPAN}>>")
+    return voted.mapInArrow(
+        partial(_classify, weights), f"doc_id bigint, spans array<struct<{_SPAN}>>"
+    )
 
 
 def _collect_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +92,9 @@ def _vote_matrix(rows: pa.Table) -> np.ndarray:
     return pc.list_flatten(rows["votes"]).to_numpy().reshape(-1, len(LABELERS))
 
 
-def _classify(weights: dict[str, float], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _classify(
+    weights: dict[str, float], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def is_personal(span: dict) -> bool:
         return span["is_certain"] or sum(weights.get(name, 0) for name in span["features"]) > 0
 

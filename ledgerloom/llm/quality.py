@@ -56,9 +56,9 @@ def judge_quality(
     """Add each text's counts, the measures of its ``broken_rules``, and ``kept`` if it breaks none.
 
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_capitals``, ``n_stop_words``,
-    ``n_lines`` (those with a word), ``n_dup_lines`` (equal to an earlier one) and ``n_repeat_words``
-    (within eight words in a row that the text has more than once). Texts in other languages need
-    their own ``stop_words``.
+    ``n_lines`` (those with a word), ``n_dup_lines`` (equal to an earlier one) and
+    ``n_repeat_words`` (within eight words in a row that the text has more than once). Texts in
+    other languages need their own ``stop_words``.
 
     Each row is judged alone and whole, with no shuffle, so repeated rows get equal verdicts. A null
     or empty text has counts and ratios of zero. Input columns of the added names are replaced.

@@ -30,7 +30,7 @@ def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def shard_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document's place in 24 shuffled shards of equally many rows, with its size and checksum."""
+    """Each document's place in 24 shuffled shards of equal row counts, its size and checksum."""
     return shuffle_into_shards(read_table(spark, source_dir, "documents"), SHARDS).selectExpr(
         "doc_id",
         "octet_length(coalesce(text, '')) + 8L AS size",
@@ -45,7 +45,9 @@ def shard_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's toxicity and offending sentences. The labels of one in four are held out."""
     documents, held_out = read_table(spark, source_dir, "documents"), in_fold(2, 4)
-    model = fit_toxicity(documents, read_table(spark, source_dir, "labels").where(f"NOT {held_out}"))
+    model = fit_toxicity(
+        documents, read_table(spark, source_dir, "labels").where(f"NOT {held_out}")
+    )
     return score_toxicity(documents, model).selectExpr(
         "doc_id",
         f"{held_out} AS held_out",
@@ -68,7 +70,8 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the certain ones."""
 
     def listed(spans: str) -> str:
-        return f"concat_ws(',', transform({spans}, it -> concat_ws(':', it.kind, it.start, it.end)))"
+        each = "concat_ws(':', it.kind, it.start, it.end)"
+        return f"concat_ws(',', transform({spans}, it -> {each}))"
 
     return (
         find_personal_data(read_table(spark, source_dir, "documents"))
@@ -108,7 +111,8 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's main counts and its verdict. ``base_failed``: too short or too repetitive."""
-    return judge_quality(read_table(spark, source_dir, "documents").select("doc_id", "text")).selectExpr(
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return judge_quality(documents).selectExpr(
         "doc_id",
         "n_words",
         "word_chars",
@@ -124,5 +128,11 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with its checksum."""
     return pack_documents(read_table(spark, source_dir, "documents")).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
     )

@@ -38,7 +38,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
         rows.coalesce(MATRIX_CELLS // shards)
         .selectExpr("struct(*) AS row", f"xxhash64({seed}L, monotonically_increasing_id()) AS draw")
         .sortWithinPartitions("draw")
-        .selectExpr("row", "spark_partition_id() AS part", "monotonically_increasing_id() AS serial")
+        .selectExpr(
+            "row", "spark_partition_id() AS part", "monotonically_increasing_id() AS serial"
+        )
     )
     parts = permuted.groupBy("part").agg(*named(size="count(*)", first="min(serial)"))
     parts = parts.toArrow().sort_by("part")

@@ -28,11 +28,11 @@ from ledgerloom.storage.scratch import Workspace, materialize
 
 BITS = 64
 HASH_SEED = 42
-# The first rows of a Hadamard matrix. Any two differ in half their bits, so each tells something new.
+# The first rows of a Hadamard matrix. Any two differ in half their bits, so none is redundant.
 PIVOTS = np.array(
     [sum((row & bit).bit_count() % 2 << bit for bit in range(BITS)) for row in range(32)], np.uint64
 )
-# A cell with more fingerprints is cut into parts of this size, and a task gets two parts at a time.
+# A task searches at most two parts of so many fingerprints at a time. Larger cells are cut up.
 PART_SIZE = 4096
 
 _SHINGLES_AT_ONCE = 2**16
@@ -136,7 +136,9 @@ def block_masks(count: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _fingerprints(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fingerprints(
+    shingle_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         texts = batch["text"].cast(pa.binary()).to_pylist()
         prints = pa.array([fingerprint(text, shingle_words) for text in texts], pa.int64())

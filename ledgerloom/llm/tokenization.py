@@ -75,7 +75,9 @@ class TextEncoder:
         is_break = ~_word_ends(data)[offsets]
         is_break[::_WORDS_PER_TEXT] = True
         ids, _ = self._encode_texts(_strings(data, offsets[is_break]))
-        return pa.ListArray.from_arrays(offsets_of(self._token_bytes[ids]).searchsorted(offsets), ids)
+        return pa.ListArray.from_arrays(
+            offsets_of(self._token_bytes[ids]).searchsorted(offsets), ids
+        )
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named
 from ledgerloom.llm.arrays import IS_BLANK, Words, mix, run_offsets, run_sums, slices
-from ledgerloom.llm.corpus import keyed_texts
+from ledgerloom.llm.corpus import keyed_texts, plain_texts
 
 FEATURE_BITS = 22
 # Besides itself, a word stands for its first so many bytes, which it shares with its other forms.
@@ -44,9 +44,9 @@ def fit_toxicity(
 ) -> SentenceModel:
     """Learn from the whole texts of those documents that ``labels`` marks as ``toxic`` 1 or 0.
 
-    The model is fitted on a pseudo-random sample of at most ``max_documents`` labelled documents and
-    ``max_bytes`` of text. ``penalty`` is the L1 cost of a unit of weight, and no weight is negative:
-    harmless words don't excuse an insult.
+    The model is fitted on a pseudo-random sample of at most ``max_documents`` labelled documents
+    and ``max_bytes`` of text. ``penalty`` is the L1 cost of a unit of weight, and no weight is
+    negative: harmless words don't excuse an insult.
 
     Null labels and ids teach nothing, repeated rows count once, and of conflicting labels toxic
     wins. Without any toxic example the model finds everything harmless.
@@ -81,13 +81,16 @@ def score_toxicity(
                 {
                     "doc_id": batch["doc_id"],
                     "score": -np.expm1(-run_sums(hazards, sentences.offsets)),
-                    "offending": pa.ListArray.from_arrays(found.searchsorted(sentences.offsets), spans),
+                    "offending": pa.ListArray.from_arrays(
+                        found.searchsorted(sentences.offsets), spans
+                    ),
                 }
             )
 
-    return documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text").mapInArrow(
+    sentence = "struct<start bigint, end bigint, score double>"
+    return plain_texts(documents).mapInArrow(
         score,
-        "doc_id bigint, score double, offending array<struct<start bigint, end bigint, score double>>",
+        f"doc_id bigint, score double, offending array<{sentence}>",
     )
 
 
@@ -104,7 +107,9 @@ class _Sentences:
     def __init__(self, texts: pa.Array):
         self._words = words = Words(pc.utf8_lower(texts), _IS_SEPARATOR)
         stops = np.flatnonzero(np.logical_or.reduce([words.data == stop for stop in b".!?"]))
-        ends = [[0], stops[IS_BLANK[words.data[stops + 1]]], np.flatnonzero(words.data == ord("\n"))]
+        ends = [
+            [0], stops[IS_BLANK[words.data[stops + 1]]], np.flatnonzero(words.data == ord("\n"))
+        ]
         self._first_words = np.unique(words.starts.searchsorted(np.concatenate(ends)))
         self.offsets = self._first_words.searchsorted(words.offsets)
 
@@ -143,7 +148,7 @@ class _Sentences:
 def _training_sample(
     documents: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int
 ) -> pa.Table:
-    """The ``text`` and ``toxic`` of the sample. Sizes are fetched first, to keep within the bound."""
+    """The sample's ``text`` and ``toxic``. Sizes are fetched first, to keep within the bound."""
     texts = keyed_texts(documents)
     drawn = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")

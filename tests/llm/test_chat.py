@@ -28,7 +28,9 @@ def test_each_reply_is_one_example_with_all_turns_before_it(frame):
 
 
 def test_end_markers_can_be_trained_and_unanswered_turns_kept(frame):
-    examples = expand_conversations(frame(TURNS, DIALOGUE), keep_unanswered=True, train_closing=True)
+    examples = expand_conversations(
+        frame(TURNS, DIALOGUE), keep_unanswered=True, train_closing=True
+    )
     masks = [(it.text[it.loss_start : it.loss_end], it.is_last) for it in examples.collect()]
     assert masks == [("a&lt;/s>b</s>", False), ("Bye</s>", False), ("", True)]
 
@@ -39,7 +41,9 @@ def test_any_conversation_can_be_read_back(frame):
     roles = ["user", "assistant", "assistant", "system", "tool", None, "[INST]\n&lt;"]
 
     def text():
-        return rng.choice([None, "".join(rng.choices(pieces, k=rng.randrange(9)))] + [rng.choice(pieces)])
+        return rng.choice(
+            [None, "".join(rng.choices(pieces, k=rng.randrange(9)))] + [rng.choice(pieces)]
+        )
 
     ids, numbers = [None, *range(60)], [None, *range(8)]
     rows = [(rng.choice(ids), rng.choice(numbers), rng.choice(roles), text()) for _ in range(500)]

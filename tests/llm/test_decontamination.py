@@ -29,7 +29,9 @@ def by_sliding_all_windows(rows, items, overlap):
             starts = [
                 at
                 for at in range(len(text) - width + 1)
-                if any(sum(map(str.__ne__, it, text[at : at + width])) <= tolerance for it in windows)
+                if any(
+                    sum(map(str.__ne__, it, text[at : at + width])) <= tolerance for it in windows
+                )
             ]
             if starts:
                 found[doc_id, item_id, len(starts), starts[0], starts[-1] + width] += 1
@@ -50,7 +52,9 @@ def test_no_overlap_within_the_tolerance_is_missed(documents, frame, settings, b
 
     rows = [(doc_id, leak()) for doc_id in range(400)]
     benchmark = frame(ITEM, [*items, *items[:6], (50, None), (51, "")])
-    overlaps = find_overlaps(documents(rows + rows[:50]), benchmark, broadcast_seeds=broadcast_seeds)
+    overlaps = find_overlaps(
+        documents(rows + rows[:50]), benchmark, broadcast_seeds=broadcast_seeds
+    )
     found = Counter((row.document.doc_id, *row[1:]) for row in overlaps.collect())
     assert found == by_sliding_all_windows(rows, items, Overlap())
     assert 100 < len(found) < 350

@@ -68,7 +68,9 @@ def test_scores_equal_the_textbook_model(documents, order):
     with katz_model(documents(rows, *CLASHING), "doc_id % 5 != 0", order, 2**14) as model:
         scores = model.score_corpus()
     textbook = TextbookKatz(trained, order)
-    expected = sorted((doc_id is None, doc_id or 0, *textbook.scores(text)) for doc_id, text in rows)
+    expected = sorted(
+        (doc_id is None, doc_id or 0, *textbook.scores(text)) for doc_id, text in rows
+    )
     found = sorted((row[0] is None, row[0] or 0, *row[1:]) for row in scores.collect())
     assert found == [pytest.approx(row, rel=1e-6) for row in expected]
 
@@ -100,5 +102,7 @@ def test_nothing_to_train_on(documents, rows, expected):
 def test_good_turing_discounts_free_the_mass_of_the_singletons():
     census = [0, 10_000, 2_500, 1_100, 620, 400, 280, 0]
     discounts = Discounts.good_turing(census)
-    assert math.sumprod(discounts.by_count[:6], census[:6]) / PARTS == pytest.approx(10_000, rel=1e-3)
+    assert math.sumprod(
+        discounts.by_count[:6], census[:6]
+    ) / PARTS == pytest.approx(10_000, rel=1e-3)
     assert discounts.by_count[1] / PARTS == pytest.approx((1 - 0.5) / (1 - 0.168), abs=1e-3)

@@ -20,7 +20,10 @@ def by_comparing_all_lines(rows, threshold):
         for number, line in enumerate(lines):
             if words := frozenset(lowered_words(line)):
                 shares = ((len(words & other), len(words) + len(other)) for other in earlier)
-                if any(n * threshold.denominator >= (both - n) * threshold.numerator for n, both in shares):
+                if any(
+                    n * threshold.denominator >= (both - n) * threshold.numerator
+                    for n, both in shares
+                ):
                     removed.append(number)
                 earlier.add(words)
         staying = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -35,7 +38,9 @@ def lines_near_the_threshold(seed):
 
     def variant():
         kept = [word for word in rng.choice(stems) if rng.random() > 0.12]
-        return " ".join(rng.choice((word, word.upper())) for word in kept + rng.sample(words, rng.randrange(3)))
+        return " ".join(
+            rng.choice((word, word.upper())) for word in kept + rng.sample(words, rng.randrange(3))
+        )
 
     return [(doc_id, "\n".join(variant() for _ in range(6))) for doc_id in range(120)]
 

@@ -30,7 +30,9 @@ def ids_in(data):
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=2, max_size=6))
+@given(
+    st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=2, max_size=6)
+)
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoders, texts):
     encoder, plain = encoders
     batches = encoder.encode([pa.array(texts[:1]), pa.array(texts)[1:]])

@@ -11,6 +11,7 @@ from tests.llm.texts import words_in
 
 quickly = settings(deadline=None, max_examples=60, database=None)
 LONGS = st.integers(-(2**63), 2**63 - 1)
+PIECES = st.sampled_from(["abcdefgh", "12345678", *"aé\0 \n"])
 
 
 def matrix_of(records, fields):
@@ -42,7 +43,7 @@ def test_records_too_wide_for_one_sort_key_are_grouped(records):
 
 
 @quickly
-@given(st.lists(st.lists(st.sampled_from(["abcdefgh", "12345678", *"aé\0 \n"])).map("".join), min_size=1))
+@given(st.lists(st.lists(PIECES).map("".join), min_size=1))
 def test_words_have_equal_hashes_only_if_they_are_equal(texts):
     words = [word for text in texts for word in words_in(text)]
     hashes = Words(pa.array(texts)).hashes().tolist()

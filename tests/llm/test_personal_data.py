@@ -49,7 +49,9 @@ def test_certain_spans_are_exactly_the_valid_standard_forms(documents, sample_ro
     rows = [*noise, *sample_rows, *ODD_ROWS, (8000, "7" * 50_000 + ".1.1.1 +" + "1 " * 30_000)]
     found = Counter(
         (row.doc_id, tuple(span[:3] for span in row.spans if span.is_certain))
-        for row in find_personal_data(documents(rows, "spans", *CLASHING), max_examples=300).collect()
+        for row in find_personal_data(
+            documents(rows, "spans", *CLASHING), max_examples=300
+        ).collect()
     )
     assert found == Counter((doc_id, standard_spans(text)) for doc_id, text in rows)
     assert {span[0] for _, spans in found for span in spans} == set(STANDARD_FORMS)

@@ -4,7 +4,9 @@ from tests.llm.texts import CLASHING, ODD_ROWS, prose
 
 
 def write_corpus(folder, table, benchmark):
-    table.selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    table.selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(
+        f"{folder}/documents.parquet"
+    )
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
 
 

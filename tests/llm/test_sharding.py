@@ -14,7 +14,9 @@ from ledgerloom.llm.sharding import (
 from tests.llm.texts import CLASHING, ODD_ROWS
 
 
-@pytest.mark.parametrize("rows, shards", [(ODD_ROWS, 5), (ODD_ROWS, 24), ([], 3)], ids=["5", "24", "empty"])
+@pytest.mark.parametrize(
+    "rows, shards", [(ODD_ROWS, 5), (ODD_ROWS, 24), ([], 3)], ids=["5", "24", "empty"]
+)
 def test_every_row_gets_one_slot_of_shards_with_exact_sizes(documents, rows, shards):
     result = shuffle_into_shards(documents(rows, "shard", "Slot", *CLASHING), shards).collect()
     assert Counter((row.doc_id, row.text) for row in result) == Counter(rows)

@@ -55,8 +55,12 @@ def test_groups_equal_those_from_all_pairs(documents, sample_rows):
 def test_crowded_cells_lose_no_link(frame):
     rng = random.Random(4)
     prints = {-5 ^ sum(1 << bit for bit in rng.sample(range(26), 6)) for _ in range(120)}
-    links = close_fingerprints(frame("fingerprint bigint", [(it,) for it in prints]), 4, part_size=1000)
-    crowded = close_fingerprints(frame("fingerprint bigint", [(it,) for it in prints]), 4, part_size=4)
+    links = close_fingerprints(
+        frame("fingerprint bigint", [(it,) for it in prints]), 4, part_size=1000
+    )
+    crowded = close_fingerprints(
+        frame("fingerprint bigint", [(it,) for it in prints]), 4, part_size=4
+    )
     expected = groups_by_all_pairs(prints)
     assert groups_of(prints, links.collect()) == groups_of(prints, crowded.collect()) == expected
     assert 1 < len(set(expected.values())) < len(prints)

@@ -21,14 +21,18 @@ def test_held_out_documents_are_told_apart(spark, data_dir):
 def test_document_labels_teach_which_sentences_offend(documents, frame):
     insults = ["", "", "", "You grumpf!", "What a GRUMPFER."]
     rows = [(n, f"{prose(40, n)}. {insults[n % 5]} {prose(30, n + 500)}") for n in range(150)]
-    marks = [(n, int(n % 5 > 2)) for n in range(150)] + [(3, 0), (4, 1), (5, None), (None, 1), (9002, 1)]
+    marks = [(n, int(n % 5 > 2)) for n in range(150)] + [
+        (3, 0), (4, 1), (5, None), (None, 1), (9002, 1)
+    ]
     model = fit_toxicity(documents(rows + ODD_ROWS[:-1], "toxic"), frame(LABELS, marks))
 
     text = f"É😀 {prose(30_000, seed=900)}. Such a grumpfish bén, GRUMPF! The end.\nGrumpf"
     table = documents([(1, text), *ODD_ROWS], "score", *CLASHING)
     toxic, *others = score_toxicity(table, model).collect()
     assert toxic.score > 0.9
-    assert [text[it.start : it.end] for it in toxic.offending] == ["Such a grumpfish bén, GRUMPF", "Grumpf"]
+    assert [text[it.start : it.end] for it in toxic.offending] == [
+        "Such a grumpfish bén, GRUMPF", "Grumpf"
+    ]
     assert [row.doc_id for row in others] == [doc_id for doc_id, _ in ODD_ROWS]
     assert all(row.score < 0.3 and not row.offending for row in others)
     assert others[0].score == others[1].score == 0

@@ -3,10 +3,11 @@
 import random
 import re
 import string
+from itertools import product
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _VOCABULARY = ["the", "of", "and"] * 40 + [
-    f"{a}{b}{c}" for a in "bdfgklmnpr" for b in ("a", "é", "io", "u") for c in ("st", "n", "lle", "x")
+    "".join(parts) for parts in product("bdfgklmnpr", "a é io u".split(), "st n lle x".split())
 ]
 
 # Names that the operators use within their plans.
