@@ -22,23 +22,23 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat earlier ones, and bring ``n_chars`` up to date. All rows stay."""
+    """Remove the lines that repeat earlier ones, and update ``n_chars``. All rows stay."""
     cleaned = remove_repeated_lines(docs, removed_column=None)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates. Texts without words are one group."""
+    """Keep the first document of each group of near duplicates. Blank texts are one group."""
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark. Texts without words stay."""
+    """Drop the documents that hold a passage of the folder's benchmark. Blank texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row's tokens into the pieces of full sequences. A null text is an end token alone."""
+    """Cut every row's tokens into pieces of full sequences. A null text is just an end token."""
     return pack_documents(docs)
 
 
