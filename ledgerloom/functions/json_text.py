@@ -1,22 +1,48 @@
-"""Strict reading of JSON text."""
+"""Strict reading of JSON text.
 
+Spark stops reading at the end of the first value. So a text is read as the first of two elements of
+an array, and counts only if the second is found to be the end marker. No text can close the array
+early and forge the marker, because its name is drawn at random.
+"""
+
+import secrets
 from collections.abc import Mapping
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_END = f"end_{secrets.token_hex(8)}"
 
 
 def json_object(text: str, members: Mapping[str, str]) -> str:
-    """The listed members of a JSON object as a struct; they are null if the text isn't one.
+    """The listed members of a JSON object as a struct; null unless the whole text is one object.
 
     ``members`` maps names to Spark types. A ``string`` member takes any JSON value as text, whereas
-    a ``variant`` member keeps its JSON type for ``json_value``. Spark stops reading at the end of
-    the first value, so the text is nested in a wrapper that makes anything after it an error.
+    a ``variant`` member keeps its JSON type for ``json_value``.
     """
-    fields = ", ".join(f"`{name}`: {kind}" for name, kind in members.items())
-    wrapped = f"""concat('[{{"body":', {text}, '}}]')"""
-    return f"get(from_json({wrapped}, 'array<struct<body: struct<{fields}>>>', {_STRICT}), 0).body"
+    fields = ", ".join(f"`{name}`: {kind}" for name, kind in {**members, _END: "string"}.items())
+    return _whole_value(text, f"struct<{fields}>")
 
 
 def json_value(member: str, kind: str = "string") -> str:
     """A variant member as a ``string`` or ``boolean``; null if JSON gave it another type."""
     return f"IF(schema_of_variant({member}) = '{kind.upper()}', try_cast({member} AS {kind}), NULL)"
+
+
+def json_members(text: str) -> str:
+    """All members of a JSON object in order, repeats included; null unless the text is one object.
+
+    Each has its ``name``, the ``type`` of its value, and as ``value`` a string's content or the
+    JSON text of anything else. To tell the two apart, all strings are given a prefix before
+    parsing.
+    """
+    prefixed = rf"""regexp_replace({text}, r'"((?:[^"\\]++|\\.)*+"?)', '"s$1')"""
+    return f"""transform(map_entries({_whole_value(prefixed, "map<string, string>")}), it -> struct(
+        substring(it.key, 2) AS name,
+        CASE left(nvl(it.value, 'n'), 1) WHEN 's' THEN 'string' WHEN '[' THEN 'array'
+            WHEN '{{' THEN 'object' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
+            WHEN 'n' THEN 'null' ELSE 'number' END AS type,
+        IF(startswith(it.value, 's'), substring(it.value, 2), it.value) AS value))"""
+
+
+def _whole_value(text: str, kind: str) -> str:
+    pair = f"""from_json(concat('[', {text}, ',{{"{_END}":""}}]'), 'array<{kind}>', {_STRICT})"""
+    return f"transform(array({pair}), pair -> IF(get(pair, 1).{_END} = '', pair[0], NULL))[0]"
