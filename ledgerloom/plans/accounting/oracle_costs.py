@@ -2,15 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.chains import TX_KEY
 from ledgerloom.functions.amounts import scaled
 from ledgerloom.functions.expressions import exprs, named
 from ledgerloom.functions.times import day_of
-from ledgerloom.operators.lookups import on_chain, only_in
+from ledgerloom.operators.lookups import lookup, on_chain, only_in
 from ledgerloom.plans.network.gas import EXECUTION_FEE
 from ledgerloom.plans.prices.valuation import load_prices, with_coin_price
 from ledgerloom.run import Run
 from ledgerloom.storage.table import BY_MONTH, Table
 
+FEED_CALLS = Table(
+    "oracle_feed_calls",
+    """blockchain string, tx_hash string, block_time timestamp_ntz, operator_address string,
+    success boolean, fee double, fee_usd double""",
+    key=TX_KEY,
+    partition_by=BY_MONTH,
+)
 OPERATOR_GAS = Table(
     "operator_gas_daily",
     """blockchain string, operator_address string, block_date date, fulfilled_txs bigint,
@@ -24,27 +32,39 @@ OPERATOR_GAS = Table(
 _OUTCOMES = {"fulfilled": "success", "reverted": "NOT success"}
 
 
-def daily_operator_gas(transactions: DataFrame, events: DataFrame, prices: DataFrame) -> DataFrame:
-    """The fees of transactions sent to a contract that publishes answers, by their outcome.
-
-    Operators race to report, and all but the first pay for a transaction that reverts.
-    """
-    feeds = events.where("event_name = 'AnswerUpdated'")
-    totals = {}
-    for outcome, condition in _OUTCOMES.items():
-        totals[f"{outcome}_txs"] = f"count_if({condition})"
-        totals[f"{outcome}_fee"] = f"sum(IF({condition}, fee, 0))"
-        totals[f"{outcome}_fee_usd"] = f"sum(IF({condition}, fee * nvl(coin_price, 0), 0))"
+def feed_calls(transactions: DataFrame, events: DataFrame, prices: DataFrame) -> DataFrame:
+    """The transactions to a feed that reverted or made it publish an answer, with their fee."""
+    answers = events.where("event_name = 'AnswerUpdated'").select(*TX_KEY, "contract_address")
+    is_own_answer = [*TX_KEY, ("to_address", "contract_address")]
     return (
-        only_in(transactions, feeds, on_chain("to_address", "contract_address"))
+        only_in(transactions, answers, on_chain("to_address", "contract_address"))
+        .transform(lookup, answers.distinct(), is_own_answer, has_answer="true")
+        .where("has_answer OR NOT success")
         .transform(with_coin_price, prices)
         .withColumns(
             exprs(
                 operator_address="from_address",
-                block_date=day_of("block_time"),
                 fee=f"{EXECUTION_FEE} + {scaled('nvl(l1_fee, 0)')}",
+                fee_usd="fee * coin_price",
             )
         )
+    )
+
+
+def daily_operator_gas(calls: DataFrame) -> DataFrame:
+    """Fees per day and outcome, of the senders that have ever got a report through.
+
+    Operators race to report, and all but the first pay for a transaction that reverts.
+    """
+    totals = {}
+    for outcome, condition in _OUTCOMES.items():
+        count = totals[f"{outcome}_txs"] = f"count_if({condition})"
+        for fee in ("fee", "fee_usd"):
+            total = f"sum({fee}) FILTER (WHERE {condition})"
+            totals[f"{outcome}_{fee}"] = f"IF({count} = 0, 0, {total})"
+    return (
+        only_in(calls, calls.where("success"), on_chain("operator_address"))
+        .withColumns(exprs(block_date=day_of("block_time")))
         .groupBy(*OPERATOR_GAS.key)
         .agg(*named(**totals))
     )
@@ -53,11 +73,12 @@ def daily_operator_gas(transactions: DataFrame, events: DataFrame, prices: DataF
 def operator_gas_daily(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Total the gas that each oracle operator spent per day, by outcome.
 
-    Fees without a price add nothing to the USD totals.
+    A USD total skips the fees without a price, and is null if none has one. The calls are stored,
+    because a sender's first report turns its earlier reverts into an operator's.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(OPERATOR_GAS)
-    costs = daily_operator_gas(
+    inputs = run.recent(FEED_CALLS)
+    calls = feed_calls(
         inputs["chain_transactions"], inputs.history["decoded_events"], load_prices(inputs)
     )
-    return run.merge(OPERATOR_GAS, costs)
+    return run.report(OPERATOR_GAS, daily_operator_gas(run.merge(FEED_CALLS, calls)))

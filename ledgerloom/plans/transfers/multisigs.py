@@ -1,10 +1,12 @@
 """What multi-signature wallets execute, send and receive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.chains import TRACE_KEY
 from ledgerloom.functions.amounts import negate, scaled
-from ledgerloom.functions.expressions import exprs, named
+from ledgerloom.functions.expressions import exprs, named, one_of
 from ledgerloom.functions.payloads import selector
 from ledgerloom.operators.lookups import lookup
 from ledgerloom.plans.network.gas import EXECUTION_FEE
@@ -38,6 +40,8 @@ MULTISIG_TRANSACTIONS = Table(
 
 # A wallet's address is known in advance, and is often funded days before the wallet is created.
 LOOKBACK_DAYS = 10
+# The wallet's methods that execute a call which its owners have signed.
+EXECUTION_SELECTORS = ("0xbb934a23",)
 
 
 def multisig_wallets(events: DataFrame) -> DataFrame:
@@ -65,10 +69,12 @@ def signed_wallet_flows(traces: DataFrame, wallets: DataFrame, prices: DataFrame
     )
 
 
-def wallet_executions(traces: DataFrame, wallets: DataFrame, transactions: DataFrame) -> DataFrame:
-    """A wallet is a proxy, so all that it executes is a call delegated to its implementation."""
+def wallet_executions(
+    traces: DataFrame, wallets: DataFrame, transactions: DataFrame, selectors: Sequence[str]
+) -> DataFrame:
+    """A wallet is a proxy. It delegates every call, even a deposit, so the method has to tell."""
     return (
-        traces.where("call_type = 'delegatecall'")
+        traces.where(f"call_type = 'delegatecall' AND {one_of(selector('call_data'), selectors)}")
         .select(
             *TRACE_KEY,
             "block_time",
@@ -97,14 +103,18 @@ def multisig_native_flows(spark: SparkSession, source_dir: str, **options) -> Da
     return run.merge(MULTISIG_FLOWS, flows)
 
 
-def multisig_transactions(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+def multisig_transactions(
+    spark: SparkSession, source_dir: str, selectors: Sequence[str] = EXECUTION_SELECTORS, **options
+) -> DataFrame:
     """List what multi-signature wallets executed, who sent it and at what cost.
 
-    Failed calls stay, as they were paid for too.
+    An execution is a call of one of ``selectors``. Failed ones stay, as they were paid for too.
     """
     run = Run(spark, source_dir, **options)
     inputs = run.recent(MULTISIG_TRANSACTIONS)
     history = inputs.history
     wallets = history.shared(MULTISIGS, lambda: multisig_wallets(history["decoded_events"]))
-    executions = wallet_executions(inputs["chain_traces"], wallets, inputs["chain_transactions"])
+    executions = wallet_executions(
+        inputs["chain_traces"], wallets, inputs["chain_transactions"], selectors
+    )
     return run.merge(MULTISIG_TRANSACTIONS, executions)
