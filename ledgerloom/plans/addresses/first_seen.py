@@ -91,7 +91,7 @@ def first_funded_by(spark: SparkSession, source_dir: str, **options) -> DataFram
     is never revisited.
     """
     run = Run(spark, source_dir, **options)
-    return run.insert_new(FIRST_FUNDING, load_first_funding(run.recent(FIRST_FUNDING)))
+    return run.insert_new(FIRST_FUNDING, load_first_funding(run.recent_days(FIRST_FUNDING)))
 
 
 def first_activity(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -100,6 +100,6 @@ def first_activity(spark: SparkSession, source_dir: str, **options) -> DataFrame
     It shows what brings people to a chain. A stored address is never revisited.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(FIRST_ACTIVITY)
+    inputs = run.recent_days(FIRST_ACTIVITY)
     firsts = first_transactions(inputs["chain_transactions"], load_signatures(inputs))
     return run.insert_new(FIRST_ACTIVITY, firsts)

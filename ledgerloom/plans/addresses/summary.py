@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.amounts import scaled
 from ledgerloom.functions.expressions import exprs, literal, named, tier
-from ledgerloom.functions.times import days_between
+from ledgerloom.functions.times import day_of, days_between
 from ledgerloom.run import Run
-from ledgerloom.storage.table import Table
+from ledgerloom.storage.table import BY_MONTH, Table
 
+SENDER_DAYS = Table(
+    "sender_days",
+    """blockchain string, address string, block_date date, tx_count bigint,
+    first_time timestamp_ntz, last_time timestamp_ntz, fees_raw double""",
+    key=("blockchain", "address", "block_date"),
+    partition_by=BY_MONTH,
+    time_column="block_date",
+)
 ADDRESS_SUMMARY = Table(
     "address_summary",
     """blockchain string, address string, tx_count bigint, age_days int, recency_days int,
@@ -33,19 +41,31 @@ def _band(days: str) -> str:
     return tier(days, [(band, band) for band in DAY_BANDS], below=0, inclusive=False)
 
 
-def summarise_senders(transactions: DataFrame, run_time: datetime) -> DataFrame:
-    """Transactions with a gas price of zero are the chain's own, and cost nothing."""
+def sender_days(transactions: DataFrame) -> DataFrame:
+    """Daily totals. Transactions with a gas price of zero are the chain's own, and cost nothing."""
+    day = named(address="from_address", block_date=day_of("block_time"))
+    return transactions.groupBy("blockchain", *day).agg(
+        *named(
+            tx_count="count(*)",
+            first_time="min(block_time)",
+            last_time="max(block_time)",
+            fees_raw="sum(IF(gas_price = 0, 0, double(gas_used) * gas_price + nvl(l1_fee, 0)))",
+        )
+    )
+
+
+def summarise_senders(days: DataFrame, run_time: datetime) -> DataFrame:
+    """Each sender's profile at the run time, from its daily totals."""
     now = literal(run_time)
-    fee = "IF(gas_price = 0, 0, double(gas_used) * gas_price + coalesce(l1_fee, 0))"
     return (
-        transactions.groupBy("blockchain", *named(address="from_address"))
+        days.groupBy(*ADDRESS_SUMMARY.key)
         .agg(
             *named(
-                tx_count="count(*)",
-                age_days=days_between("min(block_time)", "max(block_time)"),
-                recency_days=days_between("max(block_time)", now),
-                days_known=days_between("min(block_time)", now),
-                gas_spent=scaled(f"sum({fee})"),
+                tx_count="sum(tx_count)",
+                age_days=days_between("min(first_time)", "max(last_time)"),
+                recency_days=days_between("max(last_time)", now),
+                days_known=days_between("min(first_time)", now),
+                gas_spent=scaled("sum(fees_raw)"),
             )
         )
         .withColumns(
@@ -65,9 +85,10 @@ def address_summary(spark: SparkSession, source_dir: str, **options) -> DataFram
     """Profile each sender: how long, how lately and how often it was active.
 
     A refresh recomputes only the senders of the last seven days, so the others keep the recency of
-    their last update.
+    their last update. It works from stored daily totals, and reads no old transactions.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(ADDRESS_SUMMARY, LOOKBACK_DAYS)
-    transactions = inputs.touched(run.source("chain_transactions"), ["blockchain", "from_address"])
-    return run.merge(ADDRESS_SUMMARY, summarise_senders(transactions, run.run_time))
+    inputs = run.recent_days(ADDRESS_SUMMARY, LOOKBACK_DAYS)
+    days = run.merge(SENDER_DAYS, sender_days(inputs["chain_transactions"]))
+    of_active = inputs.touched(days, ADDRESS_SUMMARY.key, "last_time")
+    return run.merge(ADDRESS_SUMMARY, summarise_senders(of_active, run.run_time))

@@ -101,7 +101,7 @@ def attestations(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     A refresh also updates old attestations that have been revoked since.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(ATTESTATIONS, late_rows_of=["decoded_events"])
+    inputs = run.recent(ATTESTATIONS)
     events = inputs.screened_events("Attested", "Revoked")
     revocations = well_formed(run.source("decoded_events") if inputs.since else events, "Revoked")
     new = read_attestations(events)

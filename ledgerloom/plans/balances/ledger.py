@@ -21,7 +21,7 @@ from ledgerloom.plans.registries.tokens import load_tokens, with_token
 from ledgerloom.run import Inputs, Run
 from ledgerloom.sources.records import BALANCE_EVENTS, erc20_moves, unusable_erc20_moves
 from ledgerloom.storage.scratch import materialize
-from ledgerloom.storage.table import BY_MONTH, Table
+from ledgerloom.storage.table import BY_DAY, BY_MONTH, Table
 from ledgerloom.storage.validation import no_rows_where
 
 ACCOUNT_KEY = ("blockchain", "wallet_address", "token_address")
@@ -54,6 +54,14 @@ BALANCE_GRID = Table(
     partition_by=BY_MONTH,
     time_column="block_date",
 )
+HOURLY_GRID = Table(
+    "wallet_balance_grid_hourly",
+    """blockchain string, wallet_address string, token_address string, block_hour timestamp_ntz,
+    balance_raw decimal(38,0), balance double, balance_usd double""",
+    key=HOURLY_CHANGES.key,
+    partition_by=BY_DAY,
+    time_column="block_hour",
+)
 LATEST_BALANCES = Table(
     "wallet_balances_latest",
     """blockchain string, wallet_address string, token_address string, symbol string,
@@ -143,6 +151,30 @@ def priced_grid(day_ends: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def priced_hourly_grid(
+    changes: DataFrame, tokens: DataFrame, prices: DataFrame, first: datetime, last: datetime
+) -> DataFrame:
+    """Each account's balance after every hour from ``first`` to ``last``, at its opening price.
+
+    All earlier changes are summed into the first hour, so the grid's hours bound the windows.
+    """
+    next_change = f"lead(block_hour) {over(ACCOUNT_KEY, ['block_hour'])}"
+    on_the_hour = f"price_minute >= {literal(first)} AND price_minute = {hour_of('price_minute')}"
+    return (
+        changes.where(f"block_hour <= {literal(last)}")
+        .groupBy(*ACCOUNT_KEY, *named(block_hour=f"greatest(block_hour, {literal(first)})"))
+        .agg(*named(change=wide_total("change")))
+        .withColumns(exprs(until=f"least({next_change} - INTERVAL 1 HOUR, {literal(last)})"))
+        .transform(_running_balances, tokens, "block_hour")
+        .selectExpr(
+            "*", "explode(sequence(0, int(CAST(until - block_hour AS INTERVAL HOUR)))) AS n"
+        )
+        .withColumns(exprs(block_hour="block_hour + n * INTERVAL 1 HOUR"))
+        .transform(with_price, prices.where(on_the_hour), "token_address", at="block_hour")
+        .withColumns(exprs(balance_usd="balance * price_usd"))
+    )
+
+
 def priced_latest(day_ends: DataFrame, prices: DataFrame, run_time: datetime) -> DataFrame:
     """Each account's last balance, at the price of one minute shortly before the run."""
     minute = literal((run_time - PRICE_DELAY).replace(second=0, microsecond=0))
@@ -165,7 +197,7 @@ def rolling_balances_hourly(spark: SparkSession, source_dir: str, **options) ->
     it.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(HOURLY_CHANGES, late_rows_of=["token_events"])
+    inputs = run.recent(HOURLY_CHANGES)
     run.merge(HOURLY_CHANGES.quarantine, unusable_erc20_moves(inputs["token_events"]))
     changes = run.merge(HOURLY_CHANGES, hourly_changes(inputs["token_events"]))
     return run.report(ROLLING_BALANCES, hourly_balances(changes, load_tokens(inputs)))
@@ -194,6 +226,27 @@ def wallet_balance_grid(spark: SparkSession, source_dir: str, **options) -> Data
     return run.replace(BALANCE_GRID, grid, checks=[no_rows_where(BALANCE_GRID, IS_OVERDRAWN)])
 
 
+def wallet_balance_grid_hourly(
+    spark: SparkSession, source_dir: str, hours: int = 24, **options
+) -> DataFrame:
+    """Give every wallet a priced balance of each of its tokens for each of the last ``hours``.
+
+    The balances come from the whole history. As in the daily grid, tokens whose events don't
+    explain their balances are left out.
+    """
+    run = Run(spark, source_dir, **options)
+    inputs = run.history(HOURLY_GRID)
+    tokens = load_tokens(inputs)
+    changes = inputs.reusable(HOURLY_CHANGES, lambda it: hourly_changes(it["token_events"]))
+    overdrawn = day_end_balances(changes, tokens, run.run_date).where(IS_OVERDRAWN)
+    last = run.run_time.replace(minute=0, second=0, microsecond=0)
+    first = last - timedelta(hours=hours - 1)
+    compliant = not_in(changes, overdrawn, ASSET_KEY)
+    return run.report(
+        HOURLY_GRID, priced_hourly_grid(compliant, tokens, load_prices(inputs), first, last)
+    )
+
+
 def wallet_balances_latest(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Show what every wallet holds now, and what that is worth.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.amounts import DEFAULT_DECIMALS, scaled, usable
 from ledgerloom.functions.expressions import exprs, literal, one_of
-from ledgerloom.functions.times import day_of
+from ledgerloom.functions.times import day_of, midnight
 from ledgerloom.operators.calendars import expand_days, spread, with_last_day
 from ledgerloom.operators.reshape import last_per_key
 from ledgerloom.plans.prices.valuation import NATIVE_TOKEN, load_prices, with_midnight_price
@@ -37,6 +37,11 @@ DAILY_BALANCES = Table(
     time_column="block_date",
 )
 SUBSET_BALANCES = replace(DAILY_BALANCES, name="subset_balances_incremental", partition_by=BY_DAY)
+SUBSET_STATE = Table(
+    "subset_last_readings",
+    f"{HOLDING_SCHEMA}, block_time timestamp_ntz, block_number bigint, balance_raw string",
+    key=(*HOLDING_KEY, "block_time"),
+)
 
 # The wallets that the subset table follows unless it is given a list.
 WATCHED_CATEGORIES = ("exchange", "treasury")
@@ -113,7 +118,7 @@ def balance_snapshots_daily(spark: SparkSession, source_dir: str, **options) ->
     Readings come from the chain's state, so they are right even for tokens whose events aren't.
     """
     run = Run(spark, source_dir, **options)
-    return run.merge(SNAPSHOTS, load_snapshots(run.recent(SNAPSHOTS)))
+    return run.merge(SNAPSHOTS, load_snapshots(run.recent_days(SNAPSHOTS)))
 
 
 def balances_daily(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -141,15 +146,39 @@ def _watched_readings(
     return with_known(readings, watched, "wallet_address", "left_semi")
 
 
+def _last_readings(
+    run: Run, first_day: date | None, wallets: Sequence[str] | None, tokens: Sequence[str] | None
+) -> DataFrame:
+    """Keep each watched holding's closing readings after ``first_day``, and the last one before.
+
+    With those, a run reads only the days that have new readings. It starts over if other holdings
+    are watched than before, or if its window starts earlier than the last one.
+    """
+    notes = {"watched": repr([wallets, tokens]), "first_day": str(first_day or date.min)}
+    inputs = run.recent_days(SUBSET_STATE, days=1).unless_lists_changed()
+    last = run.last_notes(SUBSET_STATE)
+    if last.get("watched") != notes["watched"] or last["first_day"] > notes["first_day"]:
+        inputs = inputs.history
+    tomorrow = datetime.combine(run.run_date + timedelta(days=1), time.min)
+    readings = (
+        SUBSET_STATE.conform(_watched_readings(inputs, wallets, tokens))
+        .union(inputs.stored_before_window())
+        .where(f"block_time < {literal(tomorrow)}")
+    )
+    closing = closing_readings(readings, first_day).withColumns(
+        exprs(block_time=midnight("block_date"))
+    )
+    run.stored(SUBSET_STATE, **notes).replace(closing)
+    return run.read(SUBSET_STATE).withColumns(exprs(block_date=day_of("block_time")))
+
+
 def refresh_subset_balances(
     run: Run, wallets: Sequence[str] | None = None, tokens: Sequence[str] | None = None
 ) -> None:
     """Rewrite the days of one run's window, starting from each holding's state before it."""
-    inputs = run.recent(SUBSET_BALANCES, days=1)
+    inputs = run.scheduled(SUBSET_BALANCES, days=1)
     first_day = inputs.since and inputs.since.date()
-    tomorrow = datetime.combine(run.run_date + timedelta(days=1), time.min)
-    readings = _watched_readings(inputs.history, wallets, tokens)
-    closing = closing_readings(readings.where(f"block_time < {literal(tomorrow)}"), first_day)
+    closing = _last_readings(run, first_day, wallets, tokens)
     snapshots = describe_readings(closing, load_tokens(inputs))
     balances = carry_forward(snapshots, load_prices(inputs), run.run_date, first_day)
     # A holding that has been emptied since the last run no longer has a row to replace the old one.
@@ -173,6 +202,6 @@ def subset_balances_incremental(
     date one day at a time. A table that is a day old gets a single refresh.
     """
     run = Run(spark, source_dir, **options)
-    for daily_run in run.backfill(SUBSET_BALANCES, backfill_days):
+    for daily_run in run.backfill(SUBSET_BALANCES, range(1, backfill_days + 1)):
         refresh_subset_balances(daily_run, wallets, tokens)
     return run.read(SUBSET_BALANCES)

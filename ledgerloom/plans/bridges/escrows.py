@@ -8,9 +8,15 @@ from ledgerloom.functions.times import hour_of, seconds_between
 from ledgerloom.operators.scans import running_count, scan
 from ledgerloom.run import Run
 from ledgerloom.sources.events import well_formed
-from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.table import BY_MONTH, Table
 
+ESCROWS = Table(
+    "cross_chain_escrows",
+    """blockchain string, tx_hash string, evt_index int, block_number bigint,
+    block_time timestamp_ntz, hashlock string, side string, amount_raw decimal(38,0)""",
+    key=EVENT_KEY,
+    partition_by=BY_MONTH,
+)
 SETTLEMENTS = Table(
     "cross_chain_settlements",
     """blockchain string, tx_hash string, evt_index int, hashlock string, fill_number int,
@@ -31,7 +37,7 @@ def escrow_events(events: DataFrame) -> DataFrame:
 def pair_escrows(escrows: DataFrame) -> DataFrame:
     """An order filled in parts reuses its hashlock, so the two sides are paired by number."""
     numbered = scan(
-        materialize(escrows),
+        escrows,
         ["hashlock", "side"],
         ["block_time", "blockchain", *EVENT_ORDER],
         hour_of("block_time"),
@@ -61,10 +67,10 @@ def pair_escrows(escrows: DataFrame) -> DataFrame:
 def cross_chain_settlements(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Pair the two escrows of each fill of a cross-chain swap.
 
-    A refresh recomputes the hashlocks that have a new event, so a late destination completes its
-    stored row.
+    Escrows are stored as they are parsed. A refresh pairs again the hashlocks that have a new one,
+    so a late destination completes its stored row.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(SETTLEMENTS, late_rows_of=["decoded_events"])
-    escrows = inputs.touched(escrow_events(run.source("decoded_events")), ["hashlock"])
-    return run.merge(SETTLEMENTS, pair_escrows(escrows))
+    inputs = run.recent_days(SETTLEMENTS)
+    escrows = run.merge(ESCROWS, escrow_events(inputs["decoded_events"]))
+    return run.merge(SETTLEMENTS, pair_escrows(inputs.touched(escrows, ["hashlock"])))

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.chains import TRACE_ORDER
 from ledgerloom.functions.expressions import exprs, literal, named
 from ledgerloom.functions.times import day_of
-from ledgerloom.operators.lookups import lookup, on_chain, only_in
+from ledgerloom.operators.lookups import lookup, not_in, on_chain, only_in
 from ledgerloom.operators.reshape import last_per_key
 from ledgerloom.operators.scans import running_count, scan
 from ledgerloom.plans.registries.addresses import load_registry, of_category, with_known
 from ledgerloom.run import Inputs, Run
 from ledgerloom.sources.records import contract_creations, with_transaction
 from ledgerloom.storage.scratch import materialize
+from ledgerloom.storage.stored import StoredTable
 from ledgerloom.storage.table import BY_MONTH, Table
 
 CONTRACT_KEY = ("blockchain", "contract_address")
@@ -56,8 +57,10 @@ def describe_creations(traces: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
-def deployer_lineages(contracts: DataFrame, shared_factories: DataFrame) -> DataFrame:
-    """One row per ``deployer``, with the ``lineage`` of deployers above it.
+def deployer_lineages(
+    contracts: DataFrame, all_contracts: DataFrame, shared_factories: DataFrame
+) -> DataFrame:
+    """One row per ``deployer`` of ``contracts``, with the ``lineage`` of deployers above it.
 
     A factory may have made millions of contracts, but it is climbed only once.
     """
@@ -65,7 +68,7 @@ def deployer_lineages(contracts: DataFrame, shared_factories: DataFrame) -> Data
         "blockchain", "deployer", "array(deployer) AS lineage"
     ).distinct()
     factories = materialize(
-        only_in(contracts, contracts, on_chain("contract_address", "deployer"))
+        only_in(all_contracts, all_contracts, on_chain("contract_address", "deployer"))
         .transform(with_known, shared_factories, "contract_address", "left_anti")
         .select(*CONTRACT_KEY, "deployer")
     )
@@ -79,12 +82,16 @@ def deployer_lineages(contracts: DataFrame, shared_factories: DataFrame) -> Data
     return lineages
 
 
-def trace_creators(creations: DataFrame, registry: DataFrame) -> DataFrame:
-    """The lineage and creator of each address's last creation, and its rank among equal code."""
+def trace_creators(
+    contracts: DataFrame, all_contracts: DataFrame, registry: DataFrame
+) -> DataFrame:
+    """Each contract's lineage and creator, and its rank among those with equal code.
+
+    With each contract, ``contracts`` must hold all others that have its code.
+    """
     shared_factories = of_category(registry, SHARED_FACTORY)
-    contracts = materialize(last_per_key(creations, CONTRACT_KEY, TRACE_ORDER))
     lineages = with_known(
-        deployer_lineages(contracts, shared_factories),
+        deployer_lineages(contracts, all_contracts, shared_factories),
         shared_factories,
         "element_at(lineage, -1)",
         is_shared="true",
@@ -103,13 +110,12 @@ def trace_creators(creations: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def load_lineage(inputs: Inputs) -> DataFrame:
-    return inputs.shared(
-        LINEAGE,
-        lambda: trace_creators(
-            describe_creations(inputs["chain_traces"], inputs["chain_transactions"]),
-            load_registry(inputs),
-        ),
-    )
+    def derive() -> DataFrame:
+        creations = describe_creations(inputs["chain_traces"], inputs["chain_transactions"])
+        contracts = materialize(last_per_key(creations, CONTRACT_KEY, TRACE_ORDER))
+        return trace_creators(contracts, contracts, load_registry(inputs))
+
+    return inputs.shared(LINEAGE, derive)
 
 
 def _windows(first_day: date, last_day: date) -> Iterator[str]:
@@ -119,28 +125,44 @@ def _windows(first_day: date, last_day: date) -> Iterator[str]:
         yield f"block_time >= {literal(start)} AND block_time < {literal(end)}"
 
 
-def _extend_lineage(inputs: Inputs, window: str) -> None:
-    """Add one window's creations. Creating an address again also changes rows already stored."""
-    known = inputs.carried(LINEAGE)
-    created = describe_creations(
-        inputs["chain_traces"].where(window), inputs["chain_transactions"].where(window)
+def _extended_lineage(inputs: Inputs, window: str) -> DataFrame:
+    """The rows that one window's creations add or change.
+
+    Besides their own, these can be the contracts that descend from a created address, and the
+    copies of any of their code, whose ranks may shift. No other contract is climbed or ranked
+    again.
+    """
+    stored = inputs.carried(LINEAGE)
+    created = materialize(
+        describe_creations(
+            inputs["chain_traces"].where(window), inputs["chain_transactions"].where(window)
+        )
     )
-    earlier = known.withColumnRenamed("created_tx_hash", "tx_hash").select(*created.columns)
-    traced = trace_creators(earlier.union(created), load_registry(inputs))
-    inputs.run.merge_changes(LINEAGE, traced)
+    known = stored.withColumnRenamed("created_tx_hash", "tx_hash")
+    ancestry = known.selectExpr("*", "explode(array_append(lineage, contract_address)) AS kin")
+    related = only_in(ancestry, created, on_chain("kin", "contract_address"))
+    affected = materialize(created.union(related.select(*created.columns)))
+    known = known.select(*created.columns)
+    copies = only_in(known, affected, on_chain("code_hash"))
+    contracts = materialize(last_per_key(affected.union(copies), CONTRACT_KEY, TRACE_ORDER))
+    all_contracts = not_in(known, contracts, CONTRACT_KEY).unionByName(contracts)
+    traced = LINEAGE.conform(trace_creators(contracts, all_contracts, load_registry(inputs)))
+    return traced.subtract(only_in(stored, contracts, CONTRACT_KEY))
 
 
 def contract_creator_lineage(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Name the account behind each contract, and count earlier copies of its code.
 
     Most contracts are made by factories, whose address says nothing about the project. A refresh
-    continues from the newest stored creation.
+    continues from the newest stored creation, or from an older day that has gained traces.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.after_newest(LINEAGE)
+    inputs = run.after_newest(LINEAGE).unless_lists_changed()
     if inputs.since is None:
         return run.replace(LINEAGE, load_lineage(inputs))
     last_day = inputs["chain_traces"].selectExpr(day_of("max(block_time)")).first()[0]
-    for window in _windows(inputs.since.date(), last_day or inputs.since.date()):
-        _extend_lineage(inputs, window)
-    return run.read(LINEAGE)
+    *earlier, last = _windows(inputs.since.date(), last_day or inputs.since.date())
+    for window in earlier:
+        # Published without the run's notes, which would claim that all traces have been seen.
+        StoredTable(spark, run.output_dir, LINEAGE).merge(_extended_lineage(inputs, window))
+    return run.merge(LINEAGE, _extended_lineage(inputs, last))

@@ -117,7 +117,7 @@ def dex_atomic_arbitrages(spark: SparkSession, source_dir: str, **options) -> Da
     Such volume comes from bots that level prices, not from demand. Each trade of a loop is a row.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(ARBITRAGES)
+    inputs = run.recent_days(ARBITRAGES)
     # A late swap can reveal that a stored loop made a loss after all.
     loops = find_arbitrages(load_base_trades(inputs))
     return run.merge(ARBITRAGES, loops, retire=inputs.in_window())

@@ -124,7 +124,7 @@ def dex_base_trades(spark: SparkSession, source_dir: str, **options) -> DataFram
     this table. Swaps that give no trade go to quarantine with the reason.
     """
     run = Run(spark, source_dir, **options)
-    run.merge(BASE_TRADES, load_base_trades(run.recent(BASE_TRADES)))
+    run.merge(BASE_TRADES, load_base_trades(run.recent_days(BASE_TRADES)))
 
     inputs = run.recent(BASE_TRADES.quarantine)
     trades = run.stored(BASE_TRADES).read(inputs.since)

@@ -108,6 +108,11 @@ def find_sandwiches(trades: DataFrame) -> DataFrame:
 
 
 def find_sandwiched(trades: DataFrame) -> DataFrame:
+    """The trades that lie within an attack, and whether each ``is_victim``."""
+    return within_attacks(flag_attacks(trades.select(*_TRADE)))
+
+
+def within_attacks(flagged: DataFrame) -> DataFrame:
     """The trades between an attacking trade and its sender's later, opposite attacking trade.
 
     Only the widest such bracket of each opening trade matters. Along the lane, ``widest`` is the
@@ -120,7 +125,7 @@ def find_sandwiched(trades: DataFrame) -> DataFrame:
     earlier = over(_LANE, ["evt_index"], EARLIER_ROWS)
     overlap = "IF(bracket.sender != rival.sender, least(bracket.reach, rival.reach), NULL)"
     return (
-        _in_lanes(flag_attacks(trades.select(*_TRADE)))
+        _in_lanes(flagged)
         .transform(_in_other_transactions, "last_back", "max", closing_index)
         .where("opens")
         .withColumns(exprs(bracket=bracket))
@@ -137,7 +142,7 @@ def dex_sandwiches(spark: SparkSession, source_dir: str, **options) -> DataFrame
     A trade comes once, flagged as the front or the back of an attack, or as both.
     """
     run = Run(spark, source_dir, **options)
-    return run.merge(SANDWICHES, find_sandwiches(load_trades(run.recent(SANDWICHES))))
+    return run.merge(SANDWICHES, find_sandwiches(load_trades(run.recent_days(SANDWICHES))))
 
 
 def dex_sandwiched(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -147,4 +152,4 @@ def dex_sandwiched(spark: SparkSession, source_dir: str, **options) -> DataFrame
     them.
     """
     run = Run(spark, source_dir, **options)
-    return run.merge(SANDWICHED, find_sandwiched(load_trades(run.recent(SANDWICHED))))
+    return run.merge(SANDWICHED, find_sandwiched(load_trades(run.recent_days(SANDWICHED))))

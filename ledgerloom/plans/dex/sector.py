@@ -95,8 +95,7 @@ def dex_sector_build(spark: SparkSession, source_dir: str, **options) -> DataFra
     """
     run = Run(spark, source_dir, **options)
     for table, load in SECTOR_TABLES:
-        if run.full_refresh or not run.is_current(table):
-            run.stored(table).replace(load(run.history(table)), checks=[unique_key(table)])
+        run.build(table, load, [unique_key(table)])
     return run.report(MONTHLY_VOLUME, monthly_volume(run.read(TRADES)))
 
 

@@ -4,18 +4,16 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.chains import EVENT_KEY, TX_KEY
+from ledgerloom.chains import EVENT_KEY
 from ledgerloom.functions.amounts import scaled
 from ledgerloom.functions.expressions import exprs, literal
 from ledgerloom.functions.times import month_of
-from ledgerloom.operators.lookups import only_in
 from ledgerloom.operators.reshape import unfold
-from ledgerloom.plans.dex.base_trades import load_base_trades, normalise_swaps
+from ledgerloom.plans.dex.base_trades import BASE_TRADES, load_base_trades, normalise_swaps
 from ledgerloom.plans.dex.pools import load_pools
 from ledgerloom.plans.prices.valuation import load_prices, minute_prices, with_price
 from ledgerloom.plans.registries.tokens import load_tokens, with_token
 from ledgerloom.run import Inputs, Run
-from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.table import BY_MONTH_CHAIN_PROJECT, Table
 from ledgerloom.storage.validation import same_row_count, unique_key
 
@@ -115,8 +113,8 @@ def dex_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     per base trade.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(TRADES)
-    base_trades = load_base_trades(inputs)
+    inputs = run.recent_days(TRADES)
+    base_trades = inputs.reusable(BASE_TRADES, load_base_trades)
     trades = enrich_trades(base_trades, load_tokens(inputs), load_prices(inputs))
     window = inputs.in_window()
     checks = [unique_key(TRADES, window), same_row_count(TRADES, base_trades, window)]
@@ -125,15 +123,11 @@ def dex_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame:
 
 def refresh_scheduled_trades(run: Run) -> None:
     """One scheduled load, which sees only the swaps and prices that had arrived by its run time."""
-    inputs = run.recent(SCHEDULED_TRADES, days=1)
+    inputs = run.scheduled(SCHEDULED_TRADES, days=1)
     has_arrived = f"loaded_at <= {literal(run.run_time)}"
     swaps = inputs["swap_events"].where(has_arrived)
-    transactions = inputs.history["chain_transactions"]
-    if inputs.since:
-        # Knowing how few hashes a window has, Spark picks them out in the scan, without a shuffle.
-        transactions = only_in(transactions, materialize(swaps.select(*TX_KEY)), TX_KEY)
     trades = enrich_trades(
-        normalise_swaps(swaps, load_pools(inputs), transactions),
+        normalise_swaps(swaps, load_pools(inputs), inputs.transactions_of(swaps)),
         load_tokens(inputs),
         minute_prices(inputs["minute_prices"].where(has_arrived)),
     )
@@ -153,6 +147,6 @@ def dex_trades_incremental(
     date one day at a time. A table that is a day old gets a single refresh.
     """
     run = Run(spark, source_dir, **options)
-    for daily_run in run.backfill(SCHEDULED_TRADES, backfill_days):
+    for daily_run in run.backfill(SCHEDULED_TRADES, range(1, backfill_days + 1)):
         refresh_scheduled_trades(daily_run)
     return run.read(SCHEDULED_TRADES)

@@ -14,7 +14,7 @@ from ledgerloom.plans.dex.sandwiches import SANDWICHES, find_sandwiches
 from ledgerloom.plans.dex.trades import TRADES, load_trades, trade_sides
 from ledgerloom.plans.nft.trades import load_sales
 from ledgerloom.plans.prices.valuation import ASSET_KEY, asset_quotes
-from ledgerloom.run import Run
+from ledgerloom.run import Inputs, Run
 from ledgerloom.storage.table import Table
 
 _TRADER = ("blockchain", "address")
@@ -110,26 +110,29 @@ def top_nft_traders(sales: DataFrame) -> DataFrame:
     )
 
 
-def smart_trader_labels(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Single out the people whose trades have paid off best.
-
-    Contracts, attackers and clockwork traders are ruled out first; the top tenth of the rest
-    remains.
-    """
-    run = Run(spark, source_dir, **options)
-    inputs = run.history(SMART_TRADERS)
+def load_smart_traders(inputs: Inputs) -> DataFrame:
     trades = inputs.reusable(TRADES, load_trades)
     attacks = inputs.shared(SANDWICHES, lambda: find_sandwiches(trades))
     machines = attacks.selectExpr("blockchain", "tx_from AS address").union(
         inputs["chain_traces"].select("blockchain", "contract_address").dropna()
     )
     judged = trades.where(
-        f"""block_time > {literal(run.run_time - JUDGED_PERIOD)} AND amount_usd IS NOT NULL
+        f"""block_time > {literal(inputs.run.run_time - JUDGED_PERIOD)} AND amount_usd IS NOT NULL
         AND token_bought_symbol != '' AND token_sold_symbol != ''"""
     )
     profits = marked_profits(judged, inputs["minute_prices"])
     of_people = lookup(profits, retail_takers(judged, machines), _TRADER, "left_semi")
-    return run.report(SMART_TRADERS, most_profitable(of_people))
+    return most_profitable(of_people)
+
+
+def smart_trader_labels(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Single out the people whose trades have paid off best.
+
+    Contracts, attackers and clockwork traders are ruled out first; the top tenth of the rest
+    remains.
+    """
+    run = Run(spark, source_dir, **options)
+    return run.report(SMART_TRADERS, load_smart_traders(run.history(SMART_TRADERS)))
 
 
 def nft_volume_labels(spark: SparkSession, source_dir: str, **options) -> DataFrame:

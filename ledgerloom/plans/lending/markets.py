@@ -133,7 +133,7 @@ def lending_borrow_ledger(spark: SparkSession, source_dir: str, **options) -> Da
     Amounts are signed, so a borrower's sum is the principal still out.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(BORROW_LEDGER)
+    inputs = run.recent_days(BORROW_LEDGER)
     events = inputs.screened_events(*BORROW_EVENTS)
     return run.merge(
         BORROW_LEDGER, book_borrowing(events, load_tokens(inputs), load_prices(inputs))
@@ -146,7 +146,7 @@ def lending_supply_ledger(spark: SparkSession, source_dir: str, **options) -> Da
     The market reports both with the same event.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(SUPPLY_LEDGER)
+    inputs = run.recent_days(SUPPLY_LEDGER)
     events = inputs.screened_events(*SUPPLY_EVENTS)
     ledger = book_supply(events, inputs["token_events"], load_tokens(inputs), load_prices(inputs))
     return run.merge(SUPPLY_LEDGER, ledger)
@@ -158,7 +158,7 @@ def lending_flash_loans(spark: SparkSession, source_dir: str, **options) -> Data
     They need no collateral and leave no debt, so they are kept out of the borrowing ledger.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(FLASH_LOANS)
+    inputs = run.recent_days(FLASH_LOANS)
     events = inputs.screened_events("FlashLoan")
     return run.merge(
         FLASH_LOANS, book_flash_loans(events, load_tokens(inputs), load_prices(inputs))

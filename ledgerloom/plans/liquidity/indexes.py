@@ -78,7 +78,7 @@ def index_components_minutely(spark: SparkSession, source_dir: str, **options) -
     starts from the stored minute before its window.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(INDEX_COMPONENTS, late_rows_of=["decoded_events"])
+    inputs = run.recent(INDEX_COMPONENTS)
     updates = series_updates(inputs["decoded_events"])
     if inputs.since:
         eve = inputs.since - timedelta(minutes=1)

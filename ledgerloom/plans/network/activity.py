@@ -142,7 +142,7 @@ def network_metrics_hourly(spark: SparkSession, source_dir: str, **options) -> D
     history.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(NETWORK_METRICS, late_rows_of=["chain_transactions"])
+    inputs = run.recent(NETWORK_METRICS)
     transactions = inputs["chain_transactions"]
     senders = run.replace(SENDERS, extend_senders(inputs.carried(SENDERS), transactions))
     metrics = with_hourly_activity(
@@ -161,7 +161,7 @@ def address_pair_metrics(spark: SparkSession, source_dir: str, **options) -> Dat
     adoption.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(PAIR_METRICS, late_rows_of=["chain_transactions"])
+    inputs = run.recent(PAIR_METRICS)
     transactions = inputs["chain_transactions"]
     known, traces = inputs.carried(ADDRESS_PROFILES), inputs["chain_traces"]
     profiles = run.replace(ADDRESS_PROFILES, extend_profiles(known, transactions, traces))

@@ -12,7 +12,7 @@ from ledgerloom.plans.prices.valuation import load_prices, with_coin_price
 from ledgerloom.run import Run
 from ledgerloom.sources.events import well_formed
 from ledgerloom.sources.records import with_transaction
-from ledgerloom.storage.table import BY_MONTH, Table
+from ledgerloom.storage.table import BY_MONTH, BY_MONTH_DAY, Table
 
 GAS_FEES = Table(
     "gas_fees",
@@ -21,7 +21,7 @@ GAS_FEES = Table(
     tx_fee double, tx_fee_usd double, gas_limit_usage double, block_proposer string""",
     extra="components map<string,double>, components_usd map<string,double>",
     key=TX_KEY,
-    partition_by=BY_MONTH,
+    partition_by=BY_MONTH_DAY,
 )
 GAS_PRICES = Table(
     "gas_price_quantiles",
@@ -141,7 +141,7 @@ def gas_fees(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     rest pays for data. They are also stored as maps.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(GAS_FEES)
+    inputs = run.recent_days(GAS_FEES)
     fees = split_fees(inputs["chain_transactions"], inputs["chain_blocks"], load_prices(inputs))
     return run.merge(GAS_FEES, with_component_maps(fees))
 
@@ -163,7 +163,7 @@ def user_operations(spark: SparkSession, source_dir: str, **options) -> DataFram
     A bundler pays for the transaction and charges each operation; the difference is its margin.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(USER_OPERATIONS)
+    inputs = run.recent_days(USER_OPERATIONS)
     operations = price_user_operations(
         inputs["decoded_events"], inputs["chain_transactions"], load_prices(inputs)
     )

@@ -73,7 +73,7 @@ def inscriptions(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     No contract runs them, so they leave no events. Mints and deploys are also offered as SQL views.
     """
     run = Run(spark, source_dir, **options)
-    transactions = run.recent(INSCRIPTIONS)["chain_transactions"]
+    transactions = run.recent_days(INSCRIPTIONS)["chain_transactions"]
     inscribed = run.merge(INSCRIPTIONS, read_inscriptions(transactions))
     inscription_mints(inscribed).createOrReplaceTempView("inscription_mints")
     inscription_deploys(inscribed).createOrReplaceTempView("inscription_deploys")

@@ -57,18 +57,22 @@ _SALE_STATS = {
 }
 
 
-def daily_sale_stats(sales: DataFrame, prices: DataFrame) -> DataFrame:
-    """Figures of single-item sales in the native coin, for the days that have any."""
+def single_item_sales(sales: DataFrame, prices: DataFrame) -> DataFrame:
+    """The paid sales of one item, with their day and their ``native_price``."""
     in_coin = f"IF(currency_contract = {NATIVE_TOKEN}, price, price_usd / coin_price)"
     return (
         sales.where("nft_contract_address IS NOT NULL AND nft_amount = 1 AND price > 0")
         .transform(with_coin_price, prices)
         .withColumns(exprs(native_price=in_coin, block_date=day_of("block_time")))
-        .groupBy(*COLLECTION_STATS.key)
-        .agg(*named(**_SALE_STATS))
     )
 
 
+def daily_sale_stats(sales: DataFrame, prices: DataFrame) -> DataFrame:
+    """Figures of single-item sales in the native coin, for the days that have any."""
+    days = single_item_sales(sales, prices).groupBy(*COLLECTION_STATS.key)
+    return days.agg(*named(**_SALE_STATS))
+
+
 def on_full_calendar(stats: DataFrame, known_days: DataFrame, through: date) -> DataFrame:
     """Add zero rows for the days without sales, from a collection's first day in either input."""
     stats = materialize(stats)

@@ -144,7 +144,7 @@ def nft_pool_curve_trades(spark: SparkSession, source_dir: str, **options) -> Da
     the royalty.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(CURVE_SALES)
+    inputs = run.recent_days(CURVE_SALES)
     fee_wallets = of_category(load_registry(inputs), "fee_wallet")
     sales = curve_sales(inputs["chain_traces"], inputs["token_events"], fee_wallets)
     return run.merge(CURVE_SALES, sales)

@@ -135,7 +135,7 @@ def nft_mints(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     stored transaction is never revisited.
     """
     run = Run(spark, source_dir, **options)
-    return run.insert_new(MINTS, load_mints(run.recent(MINTS)), by=TX_KEY)
+    return run.insert_new(MINTS, load_mints(run.recent_days(MINTS)), by=TX_KEY)
 
 
 def nft_edition_mints(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -144,7 +144,7 @@ def nft_edition_mints(spark: SparkSession, source_dir: str, **options) -> DataFr
     This makes editions comparable with NFTs that are minted one by one.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(EDITION_MINTS)
+    inputs = run.recent_days(EDITION_MINTS)
     oversized = f"IF(quantity > {MAX_EDITION_QUANTITY}, 'oversized quantity', NULL)"
     events = inputs.screened_events("EditionMinted", or_else=oversized)
     return run.merge(EDITION_MINTS, expand_editions(events, load_prices(inputs)))

@@ -135,6 +135,11 @@ def load_order_lines(inputs: Inputs) -> DataFrame:
     return inputs.shared(ORDER_LINES, lambda: unroll_orders(inputs["decoded_events"]))
 
 
+def screened_order_lines(inputs: Inputs) -> DataFrame:
+    """The lines of the well-formed orders, after the others have been put in quarantine."""
+    return unroll_orders(inputs.screened_events("OrderFulfilled"))
+
+
 def load_base_sales(inputs: Inputs) -> DataFrame:
     return inputs.shared(
         BASE_SALES,
@@ -151,8 +156,7 @@ def nft_order_lines(spark: SparkSession, source_dir: str, **options) -> DataFram
     go to quarantine.
     """
     run = Run(spark, source_dir, **options)
-    events = run.recent(ORDER_LINES).screened_events("OrderFulfilled")
-    return run.merge(ORDER_LINES, unroll_orders(events))
+    return run.merge(ORDER_LINES, screened_order_lines(run.recent_days(ORDER_LINES)))
 
 
 def nft_base_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -161,4 +165,4 @@ def nft_base_trades(spark: SparkSession, source_dir: str, **options) -> DataFram
     Amounts stay raw, so a corrected price or token list never invalidates this table.
     """
     run = Run(spark, source_dir, **options)
-    return run.merge(BASE_SALES, load_base_sales(run.recent(BASE_SALES)))
+    return run.merge(BASE_SALES, load_base_sales(run.recent_days(BASE_SALES)))

@@ -109,6 +109,6 @@ def nft_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     place. The table is also a SQL view of the same name.
     """
     run = Run(spark, source_dir, **options)
-    sales = run.merge(SALES, load_sales(run.recent(SALES)))
+    sales = run.merge(SALES, load_sales(run.recent_days(SALES)))
     sales.createOrReplaceTempView(SALES.name)
     return sales

@@ -99,7 +99,7 @@ def nft_transfers(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     Mints, floor prices and router discovery start from it.
     """
     run = Run(spark, source_dir, **options)
-    return run.merge(NFT_TRANSFERS, load_nft_transfers(run.recent(NFT_TRANSFERS)))
+    return run.merge(NFT_TRANSFERS, load_nft_transfers(run.recent_days(NFT_TRANSFERS)))
 
 
 def nft_approvals(spark: SparkSession, source_dir: str, **options) -> DataFrame:

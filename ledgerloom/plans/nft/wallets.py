@@ -1,15 +1,22 @@
-"""What wallets made or lost by trading NFTs."""
+"""What wallets made or lost by trading NFTs, and stand to on those they still hold."""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.chains import EVENT_ORDER
-from ledgerloom.functions.expressions import exprs, named
-from ledgerloom.operators.reshape import unfold
+from ledgerloom.functions.expressions import exprs, literal, named
+from ledgerloom.operators.lookups import lookup, only_in
+from ledgerloom.operators.ranking import with_rank
+from ledgerloom.operators.reshape import last_per_key, unfold
 from ledgerloom.operators.scans import previous, scan
+from ledgerloom.plans.nft.collections import daily_floor_prices, single_item_sales
 from ledgerloom.plans.nft.mints import load_mints
+from ledgerloom.plans.nft.trades import load_sales
+from ledgerloom.plans.nft.transfers import load_nft_transfers
 from ledgerloom.plans.nft.wash_trades import ITEM_KEY, load_flagged_sales
-from ledgerloom.plans.prices.valuation import NATIVE_TOKEN
-from ledgerloom.run import Run
+from ledgerloom.plans.prices.valuation import NATIVE_TOKEN, load_prices
+from ledgerloom.run import Inputs, Run
 from ledgerloom.storage.scratch import materialize
 from ledgerloom.storage.table import Table
 
@@ -19,8 +26,21 @@ WALLET_PROFIT = Table(
     spent double, received double, realized_profit double, realized_roi double""",
     key=("blockchain", "wallet_address"),
 )
+UNREALIZED_PROFIT = Table(
+    "nft_unrealized_profit",
+    """blockchain string, wallet_address string, open_positions bigint, collections bigint,
+    open_cost double, floor_value double, unrealized_profit double, unrealized_roi double""",
+    key=WALLET_PROFIT.key,
+)
 
+# A collection's floor is the mean of its lowest asks over so many days.
+FLOOR_DAYS = 3
+# Without any ask, it is this percentile of the prices of its last day with sales.
+LOW_SALE_PERCENT = 5
+
+_COLLECTION = ("blockchain", "nft_contract_address")
 _POSITION = (*ITEM_KEY, "wallet_address")
+_ACTION_ORDER = (*EVENT_ORDER, "price", "is_sell")
 
 
 def wallet_actions(sales: DataFrame, mints: DataFrame) -> DataFrame:
@@ -45,9 +65,9 @@ def wallet_actions(sales: DataFrame, mints: DataFrame) -> DataFrame:
 
 def realised_profit(actions: DataFrame) -> DataFrame:
     """Totals per wallet. A flip is a buy that the wallet's next action on that NFT sells again."""
-    order = [*EVENT_ORDER, "price", "is_sell"]
+    earlier = previous("struct(price, is_sell)")
     return (
-        scan(materialize(actions), _POSITION, order, earlier=previous("struct(price, is_sell)"))
+        scan(materialize(actions), _POSITION, _ACTION_ORDER, earlier=earlier)
         .withColumns(exprs(cost="IF(is_sell AND NOT earlier.is_sell, earlier.price, NULL)"))
         .groupBy(*WALLET_PROFIT.key)
         .agg(
@@ -64,14 +84,77 @@ def realised_profit(actions: DataFrame) -> DataFrame:
     )
 
 
+def asked_floors(daily_floors: DataFrame, today: date) -> DataFrame:
+    """Each collection's ``floor`` by its listings of the last days; null if it had none."""
+    return (
+        daily_floors.where(f"block_date > {literal(today - timedelta(days=FLOOR_DAYS))}")
+        .groupBy("blockchain", *named(nft_contract_address="contract_address"))
+        .agg(*named(floor="avg(floor_price)"))
+    )
+
+
+def paid_floors(sales: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each collection's ``floor`` by its last day of sales: an exact, nearest-rank percentile."""
+    day = (*_COLLECTION, "block_date")
+    priced = materialize(single_item_sales(sales, prices).select(*day, "native_price").dropna())
+    last_days = priced.groupBy(*_COLLECTION).agg(*named(block_date="max(block_date)"))
+    return (
+        with_rank(only_in(priced, last_days, day), _COLLECTION, ["native_price"])
+        .where(f"100 * (rank - 1) < {LOW_SALE_PERCENT} * population")
+        .groupBy(*_COLLECTION)
+        .agg(*named(floor="max(native_price)"))
+    )
+
+
+def unrealised_profit(actions: DataFrame, asked: DataFrame, paid: DataFrame) -> DataFrame:
+    """Totals per wallet of its open positions: those whose last action is a buy."""
+    return (
+        last_per_key(actions, _POSITION, _ACTION_ORDER)
+        .where("NOT is_sell")
+        .groupBy(*_COLLECTION, "wallet_address")
+        .agg(*named(items="count(*)", cost="sum(price)"))
+        .transform(lookup, asked, _COLLECTION, asked="floor")
+        .transform(lookup, paid, _COLLECTION, paid="floor")
+        .withColumns(exprs(value="items * coalesce(asked, paid, 0)"))
+        .groupBy(*UNREALIZED_PROFIT.key)
+        .agg(
+            *named(
+                open_positions="sum(items)",
+                collections="count(*)",
+                open_cost="sum(cost)",
+                floor_value="sum(value)",
+                unrealized_profit="sum(value - cost)",
+                unrealized_roi="try_divide(sum(value - cost), sum(cost))",
+            )
+        )
+    )
+
+
+def _honest_actions(inputs: Inputs) -> DataFrame:
+    return wallet_actions(load_flagged_sales(inputs).where("NOT is_wash_trade"), load_mints(inputs))
+
+
 def nft_wallet_profit(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Add up what each wallet made or lost by buying and reselling NFTs.
 
     Wash trades are left out, as their prices are made up.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.history(WALLET_PROFIT)
-    honest_sales = load_flagged_sales(inputs).where("NOT is_wash_trade")
-    return run.report(
-        WALLET_PROFIT, realised_profit(wallet_actions(honest_sales, load_mints(inputs)))
+    return run.report(WALLET_PROFIT, realised_profit(_honest_actions(run.history(WALLET_PROFIT))))
+
+
+def nft_unrealized_profit(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Mark the NFTs that each wallet bought and hasn't sold to their collection's floor.
+
+    A collection with neither a recent listing nor any sale counts as worthless.
+    """
+    run = Run(spark, source_dir, **options)
+    inputs = run.history(UNREALIZED_PROFIT)
+    prices, today = load_prices(inputs), run.run_date
+    floors = daily_floor_prices(inputs["decoded_events"], load_nft_transfers(inputs), prices, today)
+    profit = unrealised_profit(
+        _honest_actions(inputs), asked_floors(floors, today), paid_floors(
+            load_sales(inputs), prices
+        )
     )
+    return run.replace(UNREALIZED_PROFIT, profit)

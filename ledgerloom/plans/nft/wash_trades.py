@@ -31,6 +31,8 @@ SUSPICIOUS_REPEATS = 3
 # Addresses that fund countless strangers, so that sharing one as a funder means nothing.
 HUB_CATEGORIES = ("exchange", "bridge")
 
+_SALE_COLUMNS = """blockchain tx_hash evt_index line_index block_number block_time buyer seller
+    nft_contract_address token_id token_standard nft_amount currency_contract price""".split()
 _TESTS = {
     "same_party": "buyer = seller",
     "back_and_forth": "is_mirrored",
@@ -48,7 +50,7 @@ def flag_wash_trades(
 
     An item's history is reduced to its distinct parties first, so its sales are never paired.
     """
-    sales = materialize(sales)
+    sales = materialize(sales.select(*_SALE_COLUMNS))
     parties = unfold(sales, {"party": "buyer"}, {"party": "seller"})
     funders = materialize(
         only_in(funding, parties, on_chain("address", "party"))

@@ -60,7 +60,7 @@ def perpetual_trades(spark: SparkSession, source_dir: str, **options) -> DataFra
     The events already state their sizes in USD, so no prices are needed.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(PERPETUAL_TRADES)
+    inputs = run.recent_days(PERPETUAL_TRADES)
     events = inputs.screened_events(*POSITION_EVENTS)
     trades = normalise_positions(events, inputs["chain_transactions"], load_tokens(inputs))
     return run.merge(PERPETUAL_TRADES, trades)

@@ -125,7 +125,7 @@ def prices_with_native(spark: SparkSession, source_dir: str, **options) -> DataF
     tokens.
     """
     run = Run(spark, source_dir, **options)
-    return run.merge(ASSET_PRICES, load_prices(run.recent(ASSET_PRICES)))
+    return run.merge(ASSET_PRICES, load_prices(run.recent_days(ASSET_PRICES)))
 
 
 def prices_forward_fill(spark: SparkSession, source_dir: str, **options) -> DataFrame:

@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.chains import PROGRAM_CHAIN
 from ledgerloom.functions.expressions import exprs, literal, over
-from ledgerloom.plans.dex.sandwiches import flag_attacks
+from ledgerloom.plans.dex.sandwiches import flag_attacks, within_attacks
 from ledgerloom.plans.programs.swaps import INSTRUCTION_KEY, load_program_swaps
 from ledgerloom.run import Run
 from ledgerloom.storage.table import BY_MONTH, Table
 
+_SWAP_SCHEMA = """tx_id string, instruction_number int, block_slot bigint, block_time timestamp_ntz,
+    trader string, pool_id string, sold_mint string, sold_amount bigint, bought_mint string,
+    bought_amount bigint"""
+
 PROGRAM_SANDWICHES = Table(
     "program_sandwiches",
-    """tx_id string, instruction_number int, block_slot bigint, block_time timestamp_ntz,
-    trader string, pool_id string, sold_mint string, sold_amount bigint, bought_mint string,
-    bought_amount bigint, is_front boolean, is_back boolean""",
+    f"{_SWAP_SCHEMA}, is_front boolean, is_back boolean",
     key=INSTRUCTION_KEY,
     partition_by=BY_MONTH,
 )
+PROGRAM_VICTIMS = Table(
+    "program_sandwich_victims", _SWAP_SCHEMA, key=INSTRUCTION_KEY, partition_by=BY_MONTH
+)
 
 # What the columns of a swap are called in the trade record of the other chains.
 _TRADE_NAMES = {
@@ -27,9 +32,10 @@ _TRADE_NAMES = {
     "sold_mint": "token_sold_address",
     "bought_mint": "token_bought_address",
 }
+_SWAP_NAMES = {theirs: ours for ours, theirs in _TRADE_NAMES.items()}
 
 
-def find_program_sandwiches(swaps: DataFrame) -> DataFrame:
+def _flagged_as_trades(swaps: DataFrame) -> DataFrame:
     """A swap's place among those of its pool and slot takes the part of the event index."""
     in_pool = over(["pool_id", "block_slot"], ["tx_index", *INSTRUCTION_KEY])
     return (
@@ -37,16 +43,35 @@ def find_program_sandwiches(swaps: DataFrame) -> DataFrame:
         .withColumns(exprs(blockchain=literal(PROGRAM_CHAIN), evt_index=f"row_number() {in_pool}"))
         .withColumnsRenamed(_TRADE_NAMES)
         .transform(flag_attacks)
-        .where("is_front OR is_back")
-        .withColumnsRenamed({theirs: ours for ours, theirs in _TRADE_NAMES.items()})
     )
 
 
+def find_program_sandwiches(swaps: DataFrame) -> DataFrame:
+    """The swaps that open or close at least one attack."""
+    return _flagged_as_trades(swaps).where("is_front OR is_back").withColumnsRenamed(_SWAP_NAMES)
+
+
+def find_program_victims(swaps: DataFrame) -> DataFrame:
+    """The swaps within someone else's attack that trade in the direction of its front."""
+    caught = within_attacks(_flagged_as_trades(swaps))
+    return caught.where("is_victim").withColumnsRenamed(_SWAP_NAMES)
+
+
 def program_sandwiches(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Find the swaps with which attackers surround someone else's swap.
 
     The rule is that of the exchange sector, with a slot in place of a block.
     """
     run = Run(spark, source_dir, **options)
-    swaps = load_program_swaps(run.recent(PROGRAM_SANDWICHES))
+    swaps = load_program_swaps(run.recent_days(PROGRAM_SANDWICHES))
     return run.merge(PROGRAM_SANDWICHES, find_program_sandwiches(swaps))
+
+
+def program_sandwich_victims(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Find the swaps that got a worse price because an attacker surrounded them.
+
+    Their amounts measure the harm that such attacks do.
+    """
+    run = Run(spark, source_dir, **options)
+    swaps = load_program_swaps(run.recent_days(PROGRAM_VICTIMS))
+    return run.merge(PROGRAM_VICTIMS, find_program_victims(swaps))

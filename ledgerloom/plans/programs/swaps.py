@@ -118,7 +118,7 @@ def program_swaps(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     ``trade_source`` names the program that routed a swap, if any did.
     """
     run = Run(spark, source_dir, **options)
-    return run.merge(PROGRAM_SWAPS, load_program_swaps(run.recent(PROGRAM_SWAPS)))
+    return run.merge(PROGRAM_SWAPS, load_program_swaps(run.recent_days(PROGRAM_SWAPS)))
 
 
 def program_bot_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -127,7 +127,7 @@ def program_bot_trades(spark: SparkSession, source_dir: str, **options) -> DataF
     The fee is repeated on each trade of a transaction; add it up where ``is_last_trade`` holds.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(BOT_TRADES)
+    inputs = run.recent_days(BOT_TRADES)
     fee_wallets = of_category(load_registry(inputs), "bot_fee_wallet")
     trades = attribute_to_bots(
         load_program_swaps(inputs),

@@ -39,7 +39,7 @@ AGGREGATOR_SWAPS = Table(
     token_sold_symbol string, token_sold_amount_raw decimal(38,0), token_sold_amount double,
     token_bought_address string, token_bought_symbol string, token_bought_amount_raw decimal(38,0),
     token_bought_amount double, declared_amount_raw decimal(38,0), transfers bigint,
-    is_reconciled boolean, amount_usd double""",
+    is_reconciled boolean, amount_usd double, users array<string>, funded_users array<string>""",
     key=TRACE_KEY,
     partition_by=BY_MONTH,
 )
@@ -127,6 +127,7 @@ def token_flows(swaps: DataFrame, transfers: DataFrame) -> DataFrame:
                 **{name: wide_sum(name) for name in _FLOWS},
                 transfers="count(*)",
                 largest="max(amount_raw)",
+                parties="array_union(collect_set(transfer_from), collect_set(transfer_to))",
                 block_time="min(block_time)",
             )
         )
@@ -156,7 +157,9 @@ def observed_swaps(flows: DataFrame, tokens: DataFrame, prices: DataFrame) -> Da
         .transform(with_price, prices, "token_address")
         .withColumns(exprs(is_trusted=f"(is_trusted OR token_address = {NATIVE_TOKEN}) IS TRUE"))
         .groupBy(*_SWAP_KEY)
-        .agg(*named(**leaders, transfers="sum(transfers)"))
+        .agg(
+            *named(**leaders, transfers="sum(transfers)", parties="flatten(collect_list(parties))")
+        )
         .withColumns(
             exprs(
                 sold=f"IF({is_round_trip}, sent, net_sent)",
@@ -168,7 +171,8 @@ def observed_swaps(flows: DataFrame, tokens: DataFrame, prices: DataFrame) -> Da
 
 def reconcile_swaps(swaps: DataFrame, observed: DataFrame) -> DataFrame:
     """Set what each call declared against what moved, and value it by its most reliable side."""
-    found = {name: name for name in ("sold", "bought", "largest", "transfers")}
+    found = {name: name for name in ("sold", "bought", "largest", "transfers", "parties")}
+    users = "sort_array(array_distinct(array_compact(array(tx_from, taker, declared.receiver))))"
     sides = {}
     for side in ("sold", "bought"):
         sides[f"token_{side}_address"] = f"coalesce({side}.token_address, declared.{side}_token)"
@@ -182,6 +186,8 @@ def reconcile_swaps(swaps: DataFrame, observed: DataFrame) -> DataFrame:
             receiver="declared.receiver",
             declared_amount_raw="declared.sold_amount",
             transfers="coalesce(transfers, 0)",
+            users=users,
+            funded_users=f"array_intersect({users}, nvl(parties, array()))",
             is_reconciled="""(sold.amount_raw = coalesce(declared.sold_amount, sold.amount_raw)
                 AND sold.token_address = coalesce(declared.sold_token, sold.token_address)
                 AND bought.token_address = coalesce(declared.bought_token, bought.token_address)
@@ -214,6 +220,7 @@ def aggregator_swaps(
 
     Only the outermost call counts, so a swap that passes several routers is one row. ``methods``
     says how to read each kind of call; ``is_reconciled`` tells whether the transfers bear it out.
+    ``users`` are the sender, caller and receiver, and ``funded_users`` those whose funds moved.
     """
     run = Run(spark, source_dir, **options)
     return run.merge(AGGREGATOR_SWAPS, _swaps_of(methods, run.recent(AGGREGATOR_SWAPS)))

@@ -73,7 +73,7 @@ def aggregator_call_transfers(spark: SparkSession, source_dir: str, **options) -
     Routers call one another, and a transfer belongs to the nearest one above it.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(ROUTED_TRANSFERS)
+    inputs = run.recent_days(ROUTED_TRANSFERS)
     traces = inputs["chain_traces"]
     routed = under_deepest_call(
         transfers_in_calls(traces),

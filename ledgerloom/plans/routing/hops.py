@@ -54,5 +54,5 @@ def router_swap_hops(spark: SparkSession, source_dir: str, **options) -> DataFra
     It tells which exchanges a router sends its volume to.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(ROUTER_HOPS)
+    inputs = run.recent_days(ROUTER_HOPS)
     return run.merge(ROUTER_HOPS, assign_hops(load_base_trades(inputs), inputs["decoded_events"]))

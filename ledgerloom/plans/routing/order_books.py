@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.chains import EVENT_HEADER, EVENT_ORDER, TRACE_KEY, TX_KEY
+from ledgerloom.chains import EVENT_HEADER, EVENT_KEY, EVENT_ORDER, TRACE_KEY, TX_KEY
 from ledgerloom.functions.amounts import narrow, usable, wide_double, wide_subtract, wide_sum, widen
 from ledgerloom.functions.expressions import exprs, named, struct_of
 from ledgerloom.functions.payloads import amount_argument, calls_method
+from ledgerloom.functions.times import minute_of
 from ledgerloom.operators.call_trees import under_outermost_call
 from ledgerloom.operators.lookups import lookup
 from ledgerloom.operators.pairing import pair_in_order
@@ -15,13 +16,32 @@ from ledgerloom.plans.prices.valuation import load_prices, with_value
 from ledgerloom.plans.registries.addresses import load_registry
 from ledgerloom.plans.registries.tokens import load_tokens
 from ledgerloom.plans.routing.call_transfers import router_calls
-from ledgerloom.run import Run
+from ledgerloom.run import Inputs, Run
 from ledgerloom.sources.events import well_formed
 from ledgerloom.sources.records import successful_calls, with_transaction
-from ledgerloom.storage.table import BY_MONTH, Table
+from ledgerloom.storage.table import BY_MONTH, BY_MONTH_CHAIN_PROJECT, Table
 
 OFFER_KEY = ("blockchain", "contract_address", "offer_id")
 
+OFFER_EVENTS = Table(
+    "order_book_events",
+    """blockchain string, tx_hash string, evt_index int, block_number bigint,
+    block_time timestamp_ntz, project string, contract_address string, event_name string,
+    offer_id string, maker string, sell_token string, sell_amount decimal(38,0),
+    buy_amount decimal(38,0), offer_usd double, tx_from string, tx_cost double""",
+    key=EVENT_KEY,
+    partition_by=BY_MONTH,
+)
+BOOK_TRADES = Table(
+    "order_book_trades",
+    """blockchain string, tx_hash string, evt_index int, block_number bigint,
+    block_time timestamp_ntz, project string, contract_address string, offer_id string,
+    maker string, taker string, token_bought_address string, token_bought_symbol string,
+    token_bought_amount_raw decimal(38,0), token_sold_amount_raw decimal(38,0),
+    token_bought_amount double, amount_usd double""",
+    key=EVENT_KEY,
+    partition_by=BY_MONTH_CHAIN_PROJECT,
+)
 OFFERS = Table(
     "order_book_offers",
     """blockchain string, contract_address string, offer_id string, maker string,
@@ -51,7 +71,7 @@ FILL_SELECTOR = "0x2ed523ee"
 
 def offers_with_fills(offer_events: DataFrame) -> DataFrame:
     """One row per offer, from a single aggregation over its events of all three kinds."""
-    terms = struct_of(*EVENT_ORDER, "block_time", "maker", "sell_token", "sell_amount")
+    terms = struct_of(*EVENT_ORDER, "block_time", "maker", "sell_amount", "offer_usd", "tx_cost")
     is_fill = "event_name = 'OfferTaken'"
     return (
         offer_events.groupBy(*OFFER_KEY)
@@ -80,14 +100,37 @@ def offers_with_fills(offer_events: DataFrame) -> DataFrame:
     )
 
 
-def price_offers(
-    offers: DataFrame, transactions: DataFrame, tokens: DataFrame, prices: DataFrame
+def describe_offer_events(
+    events: DataFrame, transactions: DataFrame, tokens: DataFrame, prices: DataFrame
 ) -> DataFrame:
-    """Add each offer's value when it was made, and the fee of the transaction that made it."""
+    """The book's events with their transaction's sender and fee, and an offer's value when made."""
     return (
-        with_value(offers, tokens, prices, "sell_token", "sell_amount")
+        well_formed(events, "OfferMade", "OfferTaken", "OfferCancelled")
+        .transform(with_value, tokens, prices, "sell_token", "sell_amount")
         .withColumnRenamed("amount_usd", "offer_usd")
-        .transform(with_transaction, transactions, "left", tx_cost=EXECUTION_FEE)
+        .transform(
+            with_transaction, transactions, "left", tx_from="from_address", tx_cost=EXECUTION_FEE
+        )
+    )
+
+
+def value_fills(offer_events: DataFrame, tokens: DataFrame, prices: DataFrame) -> DataFrame:
+    """Fills as the taker sees them: buying what the maker sells. No event names the other token."""
+    offers = first_per_key(offer_events.where("event_name = 'OfferMade'"), OFFER_KEY, EVENT_ORDER)
+    return (
+        offer_events.where("event_name = 'OfferTaken' AND tx_from IS NOT NULL")
+        .drop("maker")
+        .transform(lookup, offers, OFFER_KEY, maker="maker", token_bought_address="sell_token")
+        .transform(with_value, tokens, prices, "token_bought_address", "sell_amount")
+        .withColumnsRenamed(
+            {
+                "tx_from": "taker",
+                "symbol": "token_bought_symbol",
+                "amount": "token_bought_amount",
+                "sell_amount": "token_bought_amount_raw",
+                "buy_amount": "token_sold_amount_raw",
+            }
+        )
     )
 
 
@@ -151,20 +194,43 @@ def match_fills(calls: DataFrame, events: DataFrame, offers_made: DataFrame) ->
     )
 
 
+def _events_of_active_offers(inputs: Inputs) -> DataFrame:
+    """Bring the stored events up to date, and read those of offers with one in the window."""
+    run = inputs.run
+    if run.is_due(OFFER_EVENTS):
+        new = run.recent_days(OFFER_EVENTS)
+        described = describe_offer_events(
+            new["decoded_events"], new["chain_transactions"], load_tokens(new), load_prices(new)
+        )
+        run.merge(OFFER_EVENTS, described)
+    return inputs.touched(run.read(OFFER_EVENTS), OFFER_KEY)
+
+
 def order_book_offers(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Keep the state of every offer, with what was filled and what placing it cost.
 
-    A refresh recomputes the offers that have a new event.
+    Events are parsed and priced once, and stored. A refresh sums up again the offers with a new
+    one.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(OFFERS, late_rows_of=["decoded_events"])
-    history = inputs.history
-    events = well_formed(history["decoded_events"], "OfferMade", "OfferTaken", "OfferCancelled")
-    offers = offers_with_fills(inputs.touched(events, OFFER_KEY))
-    transactions = history["chain_transactions"]
-    return run.merge(
-        OFFERS, price_offers(offers, transactions, load_tokens(history), load_prices(history))
-    )
+    return run.merge(OFFERS, offers_with_fills(_events_of_active_offers(run.recent_days(OFFERS))))
+
+
+def order_book_trades(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Book each fill of an offer as a trade, valued by the token that the taker got.
+
+    A refresh revisits all fills of the offers that have a new event, so a late offer completes
+    them.
+    """
+    run = Run(spark, source_dir, **options)
+    inputs = run.recent_days(BOOK_TRADES).unless_lists_changed()
+    events = _events_of_active_offers(inputs)
+    if inputs.since:
+        first_fill = events.where("event_name = 'OfferTaken'").selectExpr(
+            minute_of("min(block_time)")
+        )
+        inputs = Inputs(run, BOOK_TRADES, since=first_fill.first()[0] or inputs.since)
+    return run.merge(BOOK_TRADES, value_fills(events, load_tokens(inputs), load_prices(inputs)))
 
 
 def limit_order_matching(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -173,7 +239,7 @@ def limit_order_matching(spark: SparkSession, source_dir: str, **options) -> Dat
     ``match_status`` tells whether both were found; the maker and token come from the offer itself.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(ORDER_FILLS, late_rows_of=["decoded_events"])
+    inputs = run.recent(ORDER_FILLS)
     fills = match_fills(
         fill_calls(inputs["chain_traces"], load_registry(inputs)),
         inputs["decoded_events"],

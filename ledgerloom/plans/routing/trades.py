@@ -62,6 +62,6 @@ def aggregator_trades(spark: SparkSession, source_dir: str, **options) -> DataFr
     It allows comparing the volume of all venues that route orders instead of holding liquidity.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(AGGREGATOR_TRADES)
+    inputs = run.recent_days(AGGREGATOR_TRADES)
     auctioned = auction_orders(inputs["decoded_events"], load_tokens(inputs), load_prices(inputs))
     return run.merge(AGGREGATOR_TRADES, combine_orders(load_aggregator_swaps(inputs), auctioned))

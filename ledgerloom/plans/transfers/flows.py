@@ -134,15 +134,23 @@ def flows_between_groups(transfers: DataFrame, registry: DataFrame) -> DataFrame
     )
 
 
+def _refresh_first_use(run: Run, exchanges: DataFrame) -> None:
+    """A newly listed wallet needs the whole history, and a late trace can move a first use back."""
+    inputs = run.recent_days(EXCHANGE_FIRST_USE).unless_lists_changed()
+    uses = first_use(inputs["chain_traces"], exchanges).union(inputs.carried(EXCHANGE_FIRST_USE))
+    earliest = uses.groupBy(*EXCHANGE_FIRST_USE.key).agg(*named(first_used="min(first_used)"))
+    run.stored(EXCHANGE_FIRST_USE).replace(earliest)
+
+
 def exchange_flows(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Follow what enters and leaves the wallets of centralised exchanges.
 
     Outflows are negative, so a sum is the net flow. When each wallet was first used is stored too.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(EXCHANGE_FLOWS)
-    exchanges = of_category(load_registry(inputs), "exchange")
-    run.insert_new(EXCHANGE_FIRST_USE, first_use(inputs["chain_traces"], exchanges))
+    exchanges = of_category(load_registry(run.history(EXCHANGE_FLOWS)), "exchange")
+    _refresh_first_use(run, exchanges)
+    inputs = run.recent_days(EXCHANGE_FLOWS)
     flows = signed_exchange_flows(load_transfers(inputs, exchanges), exchanges)
     return run.merge(EXCHANGE_FLOWS, flows)
 
@@ -164,7 +172,7 @@ def counterparty_activity_daily(spark: SparkSession, source_dir: str, **options)
     Both ends of a transfer are booked, so a day's inflows and outflows of a token balance.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(COUNTERPARTY_ACTIVITY)
+    inputs = run.recent_days(COUNTERPARTY_ACTIVITY)
     registry = load_registry(inputs)
     totals = daily_totals_between(load_transfers(inputs, registry), registry)
     # The owner's name is part of the key; a renamed owner mustn't count under both names.
@@ -177,7 +185,7 @@ def address_group_flows(spark: SparkSession, source_dir: str, **options) -> Data
     It answers questions such as how much treasuries send to exchanges.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(GROUP_FLOWS)
+    inputs = run.recent_days(GROUP_FLOWS)
     registry = load_registry(inputs)
     flows = flows_between_groups(load_transfers(inputs, registry), registry)
     return run.merge(GROUP_FLOWS, flows, retire=inputs.in_window("block_date"))

@@ -16,7 +16,7 @@ from ledgerloom.sources.records import (
     unusable_erc20_moves,
     with_transaction,
 )
-from ledgerloom.storage.table import BY_MONTH, Table
+from ledgerloom.storage.table import BY_MONTH_DAY, Table
 from ledgerloom.storage.validation import same_row_count
 
 TRANSFER_KEY = (*EVENT_KEY, "trace_index")
@@ -28,7 +28,7 @@ BASE_TRANSFERS = Table(
     token_standard string, contract_address string, from_address string, to_address string,
     amount_raw decimal(38,0)""",
     key=TRANSFER_KEY,
-    partition_by=BY_MONTH,
+    partition_by=BY_MONTH_DAY,
 )
 TRANSFERS = Table(
     "token_transfers",
@@ -37,7 +37,7 @@ TRANSFERS = Table(
     symbol string, amount_raw decimal(38,0), amount double, price_usd double, amount_usd double""",
     extra="token_address string, decimals int",
     key=TRANSFER_KEY,
-    partition_by=BY_MONTH,
+    partition_by=BY_MONTH_DAY,
 )
 
 # No real transfer is worth this much; such a value comes from a bad price or bad decimals.
@@ -137,7 +137,7 @@ def base_transfers(spark: SparkSession, source_dir: str, **options) -> DataFrame
     be used becomes null, and its text goes to quarantine.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(BASE_TRANSFERS)
+    inputs = run.recent_days(BASE_TRANSFERS)
     run.merge(BASE_TRANSFERS.quarantine, unusable_erc20_moves(inputs["token_events"]))
     return run.merge(BASE_TRANSFERS, load_base_transfers(inputs))
 
@@ -149,8 +149,8 @@ def token_transfers(spark: SparkSession, source_dir: str, **options) -> DataFram
     transfer.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(TRANSFERS)
-    base = load_base_transfers(inputs)
+    inputs = run.recent_days(TRANSFERS)
+    base = inputs.reusable(BASE_TRANSFERS, load_base_transfers)
     valued = value_transfers(base, load_tokens(inputs), load_prices(inputs))
     return run.merge(
         TRANSFERS, valued, checks=[same_row_count(TRANSFERS, base, inputs.in_window())]

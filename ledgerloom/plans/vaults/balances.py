@@ -87,7 +87,7 @@ def vault_balance_intervals(spark: SparkSession, source_dir: str, **options) ->
     ones.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(BALANCE_INTERVALS, late_rows_of=["decoded_events"])
+    inputs = run.recent(BALANCE_INTERVALS)
     intervals = balance_intervals(
         vault_moves(inputs["decoded_events"]), inputs.stored_before_window()
     )

@@ -74,7 +74,7 @@ def vault_yields(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     The stored ratios and times record each vault's steps, and a later run continues from those.
     """
     run = Run(spark, source_dir, **options)
-    inputs = run.recent(YIELDS, late_rows_of=["decoded_events"])
+    inputs = run.recent(YIELDS)
     carried = latest_ratios(inputs.stored_before_window())
     ratios = materialize(carried.union(share_ratios(inputs["decoded_events"])))
     return run.merge(YIELDS, annualise(ratios).where(inputs.in_window()))

@@ -1,39 +1,30 @@
 """One run of a job: where it reads, where it writes, and how far back it looks."""
 
 import dataclasses
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, time, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.chains import TX_KEY
 from ledgerloom.functions.expressions import literal, one_of
 from ledgerloom.functions.times import day_of
-from ledgerloom.operators.lookups import only_in
+from ledgerloom.operators.lookups import not_in, only_in
 from ledgerloom.session import enable_adaptive_execution
+from ledgerloom.sources.arrivals import LISTS, Mark, Source, file_state, time_column
 from ledgerloom.sources.events import malformed
-from ledgerloom.sources.tables import read_source
 from ledgerloom.storage.scratch import materialize, new_scratch_path
 from ledgerloom.storage.stored import Check, StoredTable
 from ledgerloom.storage.table import Table
 
 # No job reads the clock, so that every result can be reproduced. A scheduler passes its own time.
 DEFAULT_RUN_TIME = datetime(2024, 3, 3, 12)
-# Rows arrive up to four days late, and then wait up to a day for the next run.
+# The days that a refresh recomputes even without new rows, to take in corrections and list entries.
 DEFAULT_LOOKBACK_DAYS = 5
 
-# The sources that a look-back window narrows, by their time column. The others describe tokens,
-# pools and addresses, and are needed whole.
-_WINDOWED_SOURCES = {
-    "chain_blocks": "block_time",
-    "chain_transactions": "block_time",
-    "chain_traces": "block_time",
-    "token_events": "block_time",
-    "swap_events": "block_time",
-    "decoded_events": "block_time",
-    "balance_readings": "block_time",
-    "program_transactions": "block_time",
-    "minute_prices": "price_minute",
-}
+# The sources that describe tokens, pools and addresses. No window narrows them.
+_NEEDED_WHOLE = (*LISTS, "pool_creations")
 
 
 class Run:
@@ -44,8 +35,9 @@ class Run:
         output_dir: The folder of stored tables. A job builds its table in full if it isn't there,
             and otherwise refreshes it. The default is a new folder in ``spark.checkpoint.dir``.
         run_time: The time, in UTC, that counts as now.
-        lookback_days: How many days before the run's own a refresh recomputes.
+        lookback_days: How many days before the run's own a refresh recomputes at least.
         full_refresh: Rebuild the job's tables from the whole history.
+        arrived_only: Hide the rows that arrived after the run time, to replay a past schedule.
     """
 
     def __init__(
@@ -56,6 +48,7 @@ class Run:
         run_time: datetime = DEFAULT_RUN_TIME,
         lookback_days: int | None = None,
         full_refresh: bool = False,
+        arrived_only: bool = False,
     ):
         enable_adaptive_execution(spark)
         self.spark = spark
@@ -63,10 +56,17 @@ class Run:
         self.run_time = run_time
         self.lookback_days = lookback_days
         self.full_refresh = full_refresh
+        self.arrived_only = arrived_only
         self.output_dir = str(output_dir or new_scratch_path(spark, "tables")).rstrip("/")
         self._keeps_reports = output_dir is not None
-        self._notes = {"run_time": run_time.isoformat(), "source_dir": self.source_dir}
-        self._sources: dict[str, DataFrame] = {}
+        self._identity = {
+            "run_time": run_time.isoformat(),
+            "source_dir": self.source_dir,
+            "arrived_only": arrived_only,
+        }
+        self._sources: dict[str, Source] = {}
+        self._follows_arrivals = False
+        self._is_refresh = False
 
     @property
     def run_date(self) -> date:
@@ -74,65 +74,117 @@ class Run:
 
     def at(self, run_time: datetime) -> "Run":
         """A run over the same folders at another time."""
-        return Run(self.spark, self.source_dir, self.output_dir, run_time, self.lookback_days)
+        folders = self.source_dir, self.output_dir
+        return Run(self.spark, *folders, run_time, self.lookback_days, False, self.arrived_only)
 
-    def backfill(self, table: Table, days: int) -> list["Run"]:
-        """This run, preceded by the daily runs of the last ``days`` that ``table`` has missed."""
+    def backfill(self, table: Table, days_before: Iterable[int]) -> list["Run"]:
+        """This run, preceded by those of so many days before it that ``table`` has missed."""
         if self.full_refresh:
             return [self]
         last_run = self.last_run_time(table) or datetime.min
-        due = (self.run_time - timedelta(days=back) for back in range(days, 0, -1))
+        due = sorted(self.run_time - timedelta(days=days) for days in days_before)
         return [*(self.at(run_time) for run_time in due if run_time > last_run), self]
 
     def source(self, name: str) -> DataFrame:
-        if name not in self._sources:
-            self._sources[name] = read_source(self.spark, self.source_dir, name)
-        return self._sources[name]
+        rows = self._open(name).rows
+        if not self.arrived_only or name in _NEEDED_WHOLE:
+            return rows
+        arrival = "loaded_at" if "loaded_at" in rows.columns else "block_time"
+        return rows.where(f"{arrival} <= {literal(self.run_time)}")
 
-    def stored(self, table: Table) -> StoredTable:
-        return StoredTable(self.spark, self.output_dir, table, self._notes)
+    def stored(self, table: Table, **notes: object) -> StoredTable:
+        """The table's folder. Each write records the run, its sources and these ``notes``."""
+        return StoredTable(self.spark, self.output_dir, table, lambda: self._notes() | notes)
 
     def is_current(self, table: Table) -> bool:
-        """Whether ``table`` was already written for this run time and these sources."""
+        """Whether ``table`` was written for this run time, from the sources as they are now.
+
+        If so, its sources count as this run's. A full refresh trusts only tables built in full.
+        """
         version = self.stored(table).version()
-        return bool(version) and self._notes.items() <= version.notes.items()
+        if not version or not self._identity.items() <= version.notes.items():
+            return False
+        if self.full_refresh and version.notes["is_refresh"]:
+            return False
+        marks = version.notes["sources"]
+        if any(file_state(self.spark, self.source_dir, it) != marks[it]["files"] for it in marks):
+            return False
+        for name in marks:
+            self._open(name)
+        return True
+
+    def is_due(self, table: Table) -> bool:
+        """Whether a job that resumes after a stop still has to write ``table``."""
+        return self.full_refresh or not self.is_current(table)
+
+    def last_notes(self, table: Table) -> dict:
+        """What the run that this one continues noted; nothing if ``table`` must be built anew."""
+        version = None if self.full_refresh else self.stored(table).version()
+        return version.notes if version else {}
 
     def last_run_time(self, table: Table) -> datetime | None:
         """The time of the run that this one continues, or None if it must build ``table`` anew."""
-        version = None if self.full_refresh else self.stored(table).version()
-        return datetime.fromisoformat(version.notes["run_time"]) if version else None
+        notes = self.last_notes(table)
+        return datetime.fromisoformat(notes["run_time"]) if notes else None
 
     def history(self, table: Table) -> "Inputs":
         """All the input there is, for building ``table``."""
         return Inputs(self, table)
 
-    def recent(
-        self, table: Table, days: int = DEFAULT_LOOKBACK_DAYS, late_rows_of: Sequence[str] = ()
-    ) -> "Inputs":
-        """The input for refreshing ``table``: everything at first, then the look-back window.
+    def scheduled(self, table: Table, days: int) -> "Inputs":
+        """Everything at first, and then only the look-back window. Older rows are never seen.
 
         The window starts at a midnight. If daily runs were skipped, it starts where the first of
-        them would have. It also reaches back to the oldest row that one of the sources in
-        ``late_rows_of`` has received since the previous run, however late that is.
+        them would have.
         """
         last_run = self.last_run_time(table)
         if last_run is None:
             return self.history(table)
+        self._is_refresh = True
         lookback = timedelta(days=days if self.lookback_days is None else self.lookback_days)
         first_due = min(self.run_date, last_run.date() + timedelta(days=1))
-        first_days = [first_due - lookback, last_run.date()]
-        for name in late_rows_of:
-            arrived = self.source(name).where(f"loaded_at > {literal(last_run)}")
-            first_days.append(arrived.selectExpr(day_of("min(block_time)")).first()[0] or date.max)
-        return Inputs(self, table, since=datetime.combine(min(first_days), time.min))
+        return Inputs(self, table, since=_midnight(min(first_due - lookback, last_run.date())))
+
+    def recent_days(
+        self, table: Table, days: int = DEFAULT_LOOKBACK_DAYS, also: Iterable[date] = ()
+    ) -> "Inputs":
+        """The look-back window, and every older day on which a source of ``table`` gained rows.
+
+        This is for tables in which no day depends on another, except for those named in ``also``.
+        """
+        self._follows_arrivals = True
+        window = self.scheduled(table, days)
+        if window.since is None:
+            return window
+        changed = map(_midnight, self._changed_days(table).union(also))
+        starts = [*sorted(start for start in changed if start < window.since), window.since]
+        gaps = ((start + timedelta(days=1), end) for start, end in pairwise(starts))
+        return Inputs(self, table, starts[0], tuple(gap for gap in gaps if gap[0] < gap[1]))
+
+    def recent(self, table: Table, days: int = DEFAULT_LOOKBACK_DAYS) -> "Inputs":
+        """The look-back window, reaching back to the oldest day that has gained rows."""
+        return dataclasses.replace(self.recent_days(table, days), gaps=())
 
     def after_newest(self, table: Table) -> "Inputs":
-        """The input from the day of the table's newest row on, or everything if it has none."""
-        if self.last_run_time(table) is None:
-            return self.history(table)
+        """The input from the day of the table's newest row on, or from an older changed day."""
+        inputs = self.recent(table, days=0)
+        if inputs.since is None:
+            return inputs
         newest_day = day_of(f"max({table.time_column})")
         newest = self.stored(table).read().selectExpr(newest_day).first()[0]
-        return Inputs(self, table, since=newest and datetime.combine(newest, time.min))
+        return Inputs(self, table, since=newest and min(_midnight(newest), inputs.since))
+
+    def lists_changed(self, table: Table) -> bool:
+        """Whether a hand-kept list that ``table`` was made from has been edited since."""
+        marks = self.last_notes(table).get("sources", {})
+        return any(self._open(name).changes(Mark(**marks[name])) for name in LISTS if name in marks)
+
+    def build(
+        self, table: Table, load: Callable[["Inputs"], DataFrame], checks: Sequence[Check] = ()
+    ) -> None:
+        """Store ``table`` from the whole history, unless that was done before a stop."""
+        if self.is_due(table):
+            self.stored(table).replace(load(self.history(table)), checks)
 
     def replace(self, table: Table, rows: DataFrame, checks: Sequence[Check] = ()) -> DataFrame:
         """Store ``rows`` as the whole table and read it back."""
@@ -148,11 +200,17 @@ class Run:
         self.stored(table).merge(rows, retire, checks)
         return self.read(table)
 
-    def merge_changes(self, table: Table, rows: DataFrame) -> DataFrame:
+    def merge_changes(
+        self,
+        table: Table,
+        rows: DataFrame,
+        since: datetime | None = None,
+        checks: Sequence[Check] = (),
+    ) -> DataFrame:
         """Like ``merge``, for rows that are mostly stored already; unchanged partitions stay."""
         if self.last_run_time(table):
-            rows = table.conform(rows).subtract(self.stored(table).read())
-        return self.merge(table, rows)
+            rows = table.conform(rows).exceptAll(self.stored(table).read(since))
+        return self.merge(table, rows, checks=checks)
 
     def insert_new(
         self, table: Table, rows: DataFrame, by: Sequence[str] | None = None
@@ -172,33 +230,74 @@ class Run:
     def read(self, table: Table) -> DataFrame:
         return table.without_extra(self.stored(table).read())
 
+    def _open(self, name: str) -> Source:
+        if name not in self._sources:
+            self._sources[name] = Source(self.spark, self.source_dir, name)
+        return self._sources[name]
+
+    def _notes(self) -> dict:
+        marks = {
+            name: dataclasses.asdict(source.count() if self._follows_arrivals else source.mark)
+            for name, source in self._sources.items()
+        }
+        return self._identity | {"is_refresh": self._is_refresh, "sources": marks}
+
+    def _changed_days(self, table: Table) -> set[date]:
+        """The days on which any source of ``table`` has rows that its last run didn't see."""
+        notes, days = self.last_notes(table), set()
+        for name, mark in notes.get("sources", {}).items():
+            if name not in LISTS:
+                days.update(map(date.fromisoformat, self._open(name).changes(Mark(**mark))))
+            if notes["arrived_only"] and "loaded_at" in self.source(name).columns:
+                hidden = self.source(name).where(
+                    f"loaded_at > {literal(self.last_run_time(table))}"
+                )
+                hidden_days = hidden.selectExpr(day_of(time_column(name))).distinct()
+                days.update(day for (day,) in hidden_days.collect())
+        return days
+
+
+def _midnight(day: date) -> datetime:
+    return datetime.combine(day, time.min)
+
 
 @dataclasses.dataclass(frozen=True)
 class Inputs:
-    """What a run sees while it builds ``target``; with ``since``, only its look-back window."""
+    """What a run sees while it builds ``target``; in a refresh, only a window.
+
+    The window runs from ``since`` on, except for the ``gaps``, each from a start to before an end.
+    """
 
     run: Run
     target: Table
     since: datetime | None = None
+    gaps: tuple[tuple[datetime, datetime], ...] = ()
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.run.source(name)
-        if self.since and name in _WINDOWED_SOURCES:
-            return rows.where(self.in_window(_WINDOWED_SOURCES[name]))
+        if self.since and name not in _NEEDED_WHOLE:
+            return rows.where(self.in_window(time_column(name)))
         return rows
 
     @property
     def history(self) -> "Inputs":
         """The same input without the window."""
-        return dataclasses.replace(self, since=None)
+        return dataclasses.replace(self, since=None, gaps=())
+
+    def unless_lists_changed(self) -> "Inputs":
+        """The whole history if a hand-kept list was edited, as that can change rows of any age."""
+        return self.history if self.run.lists_changed(self.target) else self
 
     def widened(self, days: int) -> "Inputs":
         """The same input, with a window that starts this much earlier."""
         return dataclasses.replace(self, since=self.since and self.since - timedelta(days=days))
 
-    def in_window(self, time_column: str = "block_time") -> str:
+    def in_window(self, column: str = "block_time") -> str:
         """The condition that a time lies in the window."""
-        return f"{time_column} >= {literal(self.since)}" if self.since else "true"
+        bounds = [f"({column} < {literal(a)} OR {column} >= {literal(b)})" for a, b in self.gaps]
+        return " AND ".join(
+            [f"{column} >= {literal(self.since)}", *bounds]
+        ) if self.since else "true"
 
     def events(self, *names: str) -> DataFrame:
         """A copy of the protocol events of these names, so that several readers share one scan."""
@@ -210,9 +309,22 @@ class Inputs:
         self.run.merge(self.target.quarantine, malformed(events, *names, or_else=or_else))
         return events
 
-    def touched(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def transactions_of(self, rows: DataFrame) -> DataFrame:
+        """The window's transactions, and older ones only if some of ``rows`` have none there."""
+        transactions = self["chain_transactions"]
+        if self.since is None:
+            return transactions
+        unmatched = materialize(not_in(rows.select(*TX_KEY), transactions, TX_KEY))
+        if unmatched.isEmpty():
+            return transactions
+        older = self.history["chain_transactions"].where(f"NOT ({self.in_window()})")
+        return transactions.union(only_in(older, unmatched, TX_KEY))
+
+    def touched(
+        self, rows: DataFrame, keys: Sequence[str], column: str = "block_time"
+    ) -> DataFrame:
         """The whole history of those keys that have a row in the window."""
-        return only_in(rows, rows.where(self.in_window()), keys) if self.since else rows
+        return only_in(rows, rows.where(self.in_window(column)), keys) if self.since else rows
 
     def carried(self, table: Table) -> DataFrame:
         """The rows that earlier runs left in a table. A full build carries none."""
@@ -220,12 +332,13 @@ class Inputs:
 
     def stored_before_window(self) -> DataFrame:
         """The rows of the target that this run won't recompute, and may continue from."""
-        return self.carried(self.target).where(f"NOT {self.in_window(self.target.time_column)}")
+        return self.carried(self.target).where(f"NOT ({self.in_window(self.target.time_column)})")
 
     def shared(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
         """Another job's table: read if this run has already stored it, and derived otherwise."""
         if table != self.target and self.run.is_current(table):
-            return self.run.stored(table).read(self.since)
+            rows = self.run.stored(table).read(self.since)
+            return rows.where(self.in_window(table.time_column)) if self.gaps else rows
         return derive()
 
     def reusable(self, table: Table, load: Callable[["Inputs"], DataFrame]) -> DataFrame:

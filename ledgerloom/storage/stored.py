@@ -4,14 +4,14 @@ import dataclasses
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import exprs
-from ledgerloom.session import shuffle_tasks
+from ledgerloom.operators.reshape import last_per_key
 from ledgerloom.sources.schemas import SchemaError, declared_types
 from ledgerloom.sources.tables import fixed_rows
 from ledgerloom.storage.files import Files
@@ -33,8 +33,6 @@ Check = Callable[[DataFrame], None]
 
 SMALL_FILE_BYTES = 16 * 2**20
 _WRITERS_PER_PARTITION = 8
-# With no more tasks than this, a file per task and partition is cheaper than another shuffle.
-_FEW_TASKS = 32
 # A table that only gains rows is compacted once a partition has been added to this often.
 MAX_APPENDS = 24
 
@@ -53,19 +51,19 @@ class SchemaDriftError(SchemaError):
 class StoredTable:
     """A declared table in a folder, for one writer at a time and any number of readers.
 
-    No write changes or removes a file, and each takes effect at once or not at all. ``notes`` are
-    recorded with every version that this object publishes.
+    No write changes or removes a file, and each takes effect at once or not at all. ``notes`` gives
+    what is recorded with each version that this object publishes.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, table: Table, notes: Mapping[str, str] | None = None
+        self, spark: SparkSession, root: str, table: Table, notes: Callable[[], dict] = dict
     ):
         self.table = table
         self.path = f"{root}/{table.name}"
         self._spark = spark
         self._data = f"{self.path}/data"
         self._files = Files(spark, self.path)
-        self._notes = dict(notes or {})
+        self._notes = notes
 
     def version(self) -> Version | None:
         """The published state of the table, or None if there is none yet."""
@@ -74,7 +72,16 @@ class StoredTable:
     def read(self, since: datetime | None = None) -> DataFrame:
         """The stored rows, or only those from ``since`` on. A table not yet written is empty."""
         version = self._current()
-        return self._scan(version, version.folders, since)
+        folders = [it for it in version.folders if self.table.reaches(partition_of(it), since)]
+        return self._resolved(self._scan(version, folders, since))
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of some days, from a table that is partitioned by day."""
+        version, level = self._current(), self.table.partition_by.index("block_date")
+        wanted = set(map(date.isoformat, days))
+        return self._scan(
+            version, [it for it in version.folders if partition_of(it)[level] in wanted]
+        )
 
     def replace(self, rows: DataFrame, checks: Sequence[Check] = ()) -> None:
         """Make ``rows`` the whole table."""
@@ -84,7 +91,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         base, batch = self._align(rows)
-        self._publish(base, base.folders + self._write_batch(batch))
+        self._extend(base, self._write_batch(batch))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the partitions that ``rows`` fall in."""
@@ -101,19 +108,21 @@ class StoredTable:
         with persisted(batch):
             stored = self._scan(base, base.folders_in(self._partitions(batch)))
             new_rows = _match_keys(batch, stored, by or self.table.key, "left_anti")
-            folders = base.folders + self._write_batch(new_rows)
-        self._publish(base, folders)
-        if max(Counter(map(partition_of, folders)).values()) > MAX_APPENDS:
-            self.compact()
+            written = self._write_batch(new_rows)
+        self._extend(base, written)
 
     def merge(self, rows: DataFrame, retire: str = "false", checks: Sequence[Check] = ()) -> None:
         """Replace the stored rows that have a key of ``rows``, and insert the other ``rows``.
 
         Stored rows for which the condition ``retire`` holds are dropped as well. Only the
-        partitions that gain or lose a row are rewritten.
+        partitions that gain or lose a row are rewritten. A table with ``newest_by`` needs not even
+        that: its rows are appended, and take the place of older ones when it is read.
         """
         base, batch = self._align(rows)
-        if not base.folders:
+        if self.table.newest_by and retire == "false" and not checks:
+            self._extend(base, self._write_batch(batch))
+            return
+        if not base.folders or retire == "true":
             self._publish(base, self._write_batch(batch), checks)
             return
         with persisted(batch):
@@ -138,7 +147,7 @@ class StoredTable:
             if file_count > 1 and sizes[partition] < file_count * small_file_bytes
         }
         if scattered:
-            rows = self._scan(version, version.folders_in(scattered))
+            rows = self._resolved(self._scan(version, version.folders_in(scattered)))
             written = self._write(rows, writers=1, label=_COMPACTED)
             self._publish(version, version.folders_outside(scattered) + written)
 
@@ -148,6 +157,17 @@ class StoredTable:
         folders = self._files.matching(self._data, self._folder_pattern("*"))
         return [f"{self._data}/{folder}" for folder in folders if folder not in in_use]
 
+    def _extend(self, base: Version, written: list[str]) -> None:
+        folders = base.folders + written
+        self._publish(base, folders)
+        if max(Counter(map(partition_of, folders)).values(), default=0) > MAX_APPENDS:
+            self.compact()
+
+    def _resolved(self, rows: DataFrame) -> DataFrame:
+        if not self.table.newest_by:
+            return rows
+        return last_per_key(rows, self.table.key, [self.table.newest_by]).select(*rows.columns)
+
     def _current(self) -> Version:
         return self.version() or self._empty_version()
 
@@ -218,8 +238,7 @@ class StoredTable:
         )
 
     def _write_batch(self, rows: DataFrame) -> list[str]:
-        is_scattered = self.table.partition_by and shuffle_tasks(self._spark) > _FEW_TASKS
-        return self._write(rows, _WRITERS_PER_PARTITION if is_scattered else None)
+        return self._write(rows, _WRITERS_PER_PARTITION if self.table.partition_by else None)
 
     def _write(
         self, rows: DataFrame, writers: int | None = _WRITERS_PER_PARTITION, label: str = "load"
@@ -246,7 +265,7 @@ class StoredTable:
         return "/".join([f"{WRITE_COLUMN}={write_id}", *partitions])
 
     def _publish(self, base: Version, folders: list[str], checks: Sequence[Check] = ()) -> None:
-        version = Version(base.number + 1, base.columns, folders, {**base.notes, **self._notes})
+        version = Version(base.number + 1, base.columns, folders, base.notes | self._notes())
         if checks:
             candidate = self._scan(version, folders)
             for check in checks:

@@ -15,6 +15,7 @@ DriftPolicy = Literal["fail", "ignore", "sync_all_columns"]
 
 BY_DAY = ("block_date",)
 BY_MONTH = ("block_month",)
+BY_MONTH_DAY = ("block_month", "block_date")
 BY_CHAIN = ("blockchain",)
 BY_CHAIN_MONTH = ("blockchain", "block_month")
 BY_CHAIN_PROJECT_MONTH = ("blockchain", "project", "block_month")
@@ -34,6 +35,7 @@ class Table:
         time_column: What undeclared calendar partitions and look-back windows go by.
         extra: Columns that are stored for later runs and other jobs, but not returned.
         keys_move: Whether a key can come back in another partition than the one that holds it.
+        newest_by: If set, a key may be stored many times, and the row highest in this counts.
         on_drift: What an incremental write does if the stored columns aren't the declared ones.
     """
 
@@ -44,6 +46,7 @@ class Table:
     time_column: str = "block_time"
     extra: str = ""
     keys_move: bool = False
+    newest_by: str | None = None
     on_drift: DriftPolicy = "fail"
 
     @property
@@ -76,6 +79,14 @@ class Table:
             if name not in declared_types(self.stored_schema)
         }
 
+    def reaches(self, partition: tuple[str, ...], start: datetime | None) -> bool:
+        """Whether a partition, given by its values as text, can hold rows from ``start`` on."""
+        if start is None:
+            return True
+        firsts = {"block_date": start.date(), "block_month": start.date().replace(day=1)}
+        values = zip(self.partition_by, partition)
+        return all(value >= firsts[name].isoformat() for name, value in values if name in firsts)
+
     def since(self, start: datetime) -> str:
         """The condition for rows from ``start`` on, in a form that also prunes partitions."""
         bounds = [f"{self.time_column} >= {literal(start)}"]

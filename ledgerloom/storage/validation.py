@@ -1,5 +1,7 @@
 """Tests that a newly written table must pass before it is published."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import named
@@ -11,16 +13,16 @@ class ValidationError(RuntimeError):
     """A table failed a test, and its previous version stays in place."""
 
 
-def unique_key(table: Table, within: str = "true") -> Check:
-    """No two rows share a key, and no part of a key is null.
+def unique_key(table: Table, within: str = "true", nullable: Sequence[str] = ()) -> Check:
+    """No two rows share a key, and no part of a key is null unless it is ``nullable``.
 
     A refresh passes its window as ``within``, so that it doesn't test the whole history again.
     """
 
     def check(rows: DataFrame) -> None:
-        has_null = " OR ".join(f"{column} IS NULL" for column in table.key)
+        faults = ["copies > 1", *(f"{it} IS NULL" for it in table.key if it not in nullable)]
         counts = rows.where(within).groupBy(*table.key).agg(*named(copies="count(*)"))
-        if offender := counts.where(f"copies > 1 OR {has_null}").first():
+        if offender := counts.where(" OR ".join(faults)).first():
             raise ValidationError(f"{table.name}: repeated or null key {offender.asDict()}")
 
     return check

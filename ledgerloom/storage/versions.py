@@ -25,7 +25,7 @@ class Version:
     number: int
     columns: dict[str, str]
     folders: list[str]
-    notes: dict[str, str] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
     def folders_in(self, partitions: set[Partition]) -> list[str]:
         return [folder for folder in self.folders if partition_of(folder) in partitions]
