@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.amounts import usable
-from ledgerloom.functions.expressions import struct_of
-from ledgerloom.operators.lookups import lookup
 from ledgerloom.operators.reshape import last_per_key
 from ledgerloom.plans.balances.snapshots import HOLDING_KEY, HOLDING_SCHEMA
 from ledgerloom.run import Run
@@ -16,20 +14,16 @@ CURRENT_BALANCES = Table(
     f"{HOLDING_SCHEMA}, block_number bigint, block_time timestamp_ntz, balance_raw decimal(38,0)",
     key=HOLDING_KEY,
     partition_by=BY_CHAIN,
+    newest_by="block_number",
 )
 
 
-def newer_readings(readings: DataFrame, current: DataFrame) -> DataFrame:
-    """Each holding's newest reading, if it is of a later block than the one in ``current``."""
+def newest_readings(readings: DataFrame) -> DataFrame:
+    """Each holding's reading of the highest block."""
     parsed = readings.selectExpr(
         *HOLDING_KEY, "block_number", "block_time", f"{usable('balance_raw')} AS balance_raw"
     )
-    # Inside a struct, null token addresses and ids compare as equal.
-    return (
-        last_per_key(parsed, HOLDING_KEY, ["block_number"])
-        .transform(lookup, current, [struct_of(*HOLDING_KEY)], current_block="block_number")
-        .where("current_block IS NULL OR block_number > current_block")
-    )
+    return last_per_key(parsed, HOLDING_KEY, ["block_number"])
 
 
 def stream_latest_balances(
@@ -37,13 +31,14 @@ def stream_latest_balances(
 ) -> DataFrame:
     """Keep each holding's newest balance as readings stream in.
 
-    The block number decides what is newest, so late and repeated readings do no harm.
+    The block number decides what is newest, so late and repeated readings do no harm, and a batch
+    is merged without reading or rewriting the stored balances.
     """
     run = Run(spark, source_dir, **options)
     balances = run.stored(CURRENT_BALANCES)
 
     def store(readings: DataFrame, _: int) -> None:
-        balances.merge(newer_readings(readings, balances.read()))
+        balances.merge(newest_readings(readings))
 
     stream = open_stream(run, "balance_readings", files_per_batch)
     await_streams(start_stream(run, CURRENT_BALANCES, stream, store))

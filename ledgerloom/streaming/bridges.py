@@ -1,7 +1,5 @@
 """Bridge departures and arrivals, matched as they stream in."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.chains import EVENT_KEY
@@ -12,7 +10,7 @@ from ledgerloom.plans.bridges.transfers import ARRIVAL, DEPARTURE
 from ledgerloom.run import Run
 from ledgerloom.sources.events import well_formed
 from ledgerloom.storage.scratch import persisted
-from ledgerloom.storage.table import BY_MONTH, Table
+from ledgerloom.storage.table import BY_MONTH_DAY, Table
 from ledgerloom.streaming.runner import await_streams, open_stream, start_stream
 
 WAITING_EVENTS = Table(
@@ -20,7 +18,7 @@ WAITING_EVENTS = Table(
     """blockchain string, tx_hash string, evt_index int, block_time timestamp_ntz,
     transfer_id string, is_arrival boolean, amount_raw decimal(38,0)""",
     key=EVENT_KEY,
-    partition_by=BY_MONTH,
+    partition_by=BY_MONTH_DAY,
 )
 BRIDGE_MATCHES = Table(
     "stream_bridge_matches",
@@ -29,11 +27,14 @@ BRIDGE_MATCHES = Table(
     fee_raw decimal(38,0)""",
     extra="block_time timestamp_ntz",
     key=tuple(f"{end}_{column}" for end in ("src", "dst") for column in EVENT_KEY),
-    partition_by=BY_MONTH,
+    partition_by=BY_MONTH_DAY,
 )
 
 MAX_DAYS_APART = 1
 
+_DAY = day_of("block_time")
+_NEARBY_DAY = f"explode(sequence({_DAY} - {MAX_DAYS_APART}, {_DAY} + {MAX_DAYS_APART}))"
+
 
 def bridge_events(events: DataFrame) -> DataFrame:
     """The distinct departures and arrivals, in the form in which they wait."""
@@ -43,12 +44,11 @@ def bridge_events(events: DataFrame) -> DataFrame:
 
 def match_bridge_events(new_events: DataFrame, known_events: DataFrame) -> DataFrame:
     """The matches of each new event among the known ones. The day is part of the join key."""
-    event, day = struct_of(*EVENT_KEY, "block_time", "amount_raw"), day_of("block_time")
-    nearby_days = f"sequence({day} - {MAX_DAYS_APART}, {day} + {MAX_DAYS_APART})"
-    keys = ["transfer_id", ("NOT is_arrival", "is_arrival"), ("nearby_day", day)]
+    event = struct_of(*EVENT_KEY, "block_time", "amount_raw")
+    keys = ["transfer_id", ("NOT is_arrival", "is_arrival"), ("nearby_day", _DAY)]
     identities = {name: name.replace("_", ".", 1) for name in BRIDGE_MATCHES.key}
     return (
-        new_events.withColumns(exprs(nearby_day=f"explode({nearby_days})"))
+        new_events.withColumns(exprs(nearby_day=_NEARBY_DAY))
         .transform(lookup, known_events, keys, "inner", other=event)
         .where("blockchain != other.blockchain")
         .where(f"abs(block_time - other.block_time) <= INTERVAL {MAX_DAYS_APART} DAYS")
@@ -74,16 +74,16 @@ def stream_bridge_matches(
     """Pair bridge departures and arrivals within a day of each other, as they stream in.
 
     Either side may be read arbitrarily late, which a watermark would not allow. Events therefore
-    wait in a stored table, of which a batch reads only the months it can match.
+    wait in a stored table, of which a batch reads only the days it can match.
     """
     run = Run(spark, source_dir, **options)
     waiting, matches = run.stored(WAITING_EVENTS), run.stored(BRIDGE_MATCHES)
 
     def store(batch: DataFrame, _: int) -> None:
         with persisted(bridge_events(batch)) as events:
-            if earliest := events.selectExpr("min(block_time)").first()[0]:
+            if days := events.selectExpr(_NEARBY_DAY).distinct().collect():
                 waiting.insert_new(events)
-                in_reach = waiting.read(since=earliest - timedelta(days=MAX_DAYS_APART))
+                in_reach = waiting.read_days(day for (day,) in days)
                 matches.insert_new(match_bridge_events(events, in_reach))
 
     stream = open_stream(run, "decoded_events", files_per_batch)

@@ -45,6 +45,7 @@ def stream_gas_hourly(
     source_dir: str,
     max_delay: timedelta = timedelta(hours=24),
     files_per_batch: int | None = None,
+    state_stores: int = STATE_STORES,
     **options,
 ) -> DataFrame:
     """Keep hourly transaction and gas totals current, setting aside rows that came too late.
@@ -59,7 +60,7 @@ def stream_gas_hourly(
     def transactions(session: SparkSession) -> DataFrame:
         return open_stream(run, "chain_transactions", files_per_batch, session)
 
-    in_time = transactions(session_with_tasks(spark, STATE_STORES)).where(f"NOT {is_late}")
+    in_time = transactions(session_with_tasks(spark, state_stores)).where(f"NOT {is_late}")
     too_late = transactions(spark).where(is_late)
     await_streams(
         start_stream(run, HOURLY_GAS, hourly_gas(in_time), lambda hours, _: totals.merge(hours)),

@@ -10,7 +10,7 @@ from ledgerloom.plans.registries.tokens import load_tokens
 from ledgerloom.plans.transfers.movements import value_transfers
 from ledgerloom.run import Run
 from ledgerloom.sources.records import erc20_moves
-from ledgerloom.storage.table import BY_MONTH, Table
+from ledgerloom.storage.table import BY_MONTH_DAY, Table
 from ledgerloom.streaming.runner import await_streams, open_stream, start_stream
 
 STREAMED_TRANSFERS = Table(
@@ -19,7 +19,7 @@ STREAMED_TRANSFERS = Table(
     contract_address string, from_address string, to_address string, symbol string, amount double,
     amount_usd double""",
     key=EVENT_KEY,
-    partition_by=BY_MONTH,
+    partition_by=BY_MONTH_DAY,
 )
 
 
@@ -28,7 +28,7 @@ def stream_token_transfers(
 ) -> DataFrame:
     """Value token transfers as they stream in, storing each once.
 
-    A repeat may come at any distance, so it is looked up in its month of the stored table. Stream
+    A repeat may come at any distance, so it is looked up in its day of the stored table. Stream
     state would have to hold every key for ever.
     """
     run = Run(spark, source_dir, **options)

@@ -1,15 +1,18 @@
 """Running vault balances from a stream of events that may repeat and come in any order."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.chains import EVENT_KEY, EVENT_ORDER
 from ledgerloom.functions.amounts import WIDE, narrow, wide_add, wide_sum
-from ledgerloom.functions.expressions import exprs, literal, named, one_of, struct_of
+from ledgerloom.functions.expressions import exprs, named, one_of, struct_of
+from ledgerloom.functions.times import day_of
 from ledgerloom.operators.lookups import lookup
 from ledgerloom.plans.vaults.balances import VAULT_EVENTS, VAULT_KEY, vault_moves
 from ledgerloom.run import Run
 from ledgerloom.storage.scratch import persisted
-from ledgerloom.storage.table import BY_MONTH, Table
+from ledgerloom.storage.table import BY_MONTH_DAY, Table
 from ledgerloom.streaming.runner import await_streams, open_stream, start_stream
 
 VAULT_JOURNAL = Table(
@@ -18,7 +21,7 @@ VAULT_JOURNAL = Table(
     block_time timestamp_ntz, contract_address string, is_reset boolean, amount decimal(38,0),
     batch_id bigint""",
     key=EVENT_KEY,
-    partition_by=BY_MONTH,
+    partition_by=BY_MONTH_DAY,
 )
 VAULT_BALANCES = Table(
     "stream_vault_balances",
@@ -77,13 +80,22 @@ def advance_balances(balances: DataFrame, journal: DataFrame, batch_id: int) ->
     )
 
 
-def _from_first_block(moves: DataFrame) -> str:
-    """A condition that lets Parquet skip each chain's blocks before its first in ``moves``."""
-    chains = moves.groupBy("blockchain").agg(*named(block="min(block_number)")).collect()
-    bounds = (
-        f"blockchain = {literal(chain)} AND block_number >= {block}" for chain, block in chains
+def record_moves(run: Run, moves: DataFrame) -> DataFrame:
+    """Add the new ``moves`` to the journal, and read the days that can hold them or later ones.
+
+    To know those days, the journal notes the highest block of each chain and day.
+    """
+    spans = moves.groupBy("blockchain", *named(day=f"string({day_of('block_time')})")).agg(
+        *named(first="min(block_number)", last="max(block_number)")
     )
-    return " OR ".join(bounds) or "false"
+    last_blocks, days = run.last_notes(VAULT_JOURNAL).get("last_blocks", {}), set()
+    for chain, day, first, last in spans.collect():
+        of_chain = last_blocks.setdefault(chain, {})
+        of_chain[day] = max(of_chain.get(day, last), last)
+        days.update(other for other, block in of_chain.items() if block >= first)
+    journal = run.stored(VAULT_JOURNAL, last_blocks=last_blocks)
+    journal.insert_new(moves)
+    return journal.read_days(map(date.fromisoformat, days))
 
 
 def stream_vault_balances(
@@ -94,13 +106,12 @@ def stream_vault_balances(
     The state is a stored table, updated by aggregation, so a busy vault isn't tied to one task.
     """
     run = Run(spark, source_dir, **options)
-    journal, balances = run.stored(VAULT_JOURNAL), run.stored(VAULT_BALANCES)
+    balances = run.stored(VAULT_BALANCES)
 
     def store(events: DataFrame, batch_id: int) -> None:
         with persisted(vault_moves(events)) as moves:
-            in_reach = _from_first_block(moves)
-            journal.insert_new(moves.withColumns(exprs(batch_id=f"{batch_id}L")))
-        balances.merge(advance_balances(balances.read(), journal.read().where(in_reach), batch_id))
+            journal = record_moves(run, moves.withColumns(exprs(batch_id=f"{batch_id}L")))
+        balances.merge(advance_balances(balances.read(), journal, batch_id))
 
     stream = open_stream(run, "decoded_events", files_per_batch)
     vault_events = stream.where(one_of("event_name", VAULT_EVENTS))
