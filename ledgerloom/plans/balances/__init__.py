@@ -4,6 +4,7 @@ from ledgerloom.plans.balances.ledger import (
     noncompliant_tokens,
     rolling_balances_hourly,
     wallet_balance_grid,
+    wallet_balance_grid_hourly,
     wallet_balances_latest,
 )
 from ledgerloom.plans.balances.snapshots import (
@@ -19,5 +20,6 @@ __all__ = [
     "rolling_balances_hourly",
     "subset_balances_incremental",
     "wallet_balance_grid",
+    "wallet_balance_grid_hourly",
     "wallet_balances_latest",
 ]

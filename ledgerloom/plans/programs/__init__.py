@@ -6,13 +6,14 @@ from ledgerloom.plans.programs.accounts import (
     program_token_accounts,
 )
 from ledgerloom.plans.programs.logs import program_log_hops
-from ledgerloom.plans.programs.sandwiches import program_sandwiches
+from ledgerloom.plans.programs.sandwiches import program_sandwich_victims, program_sandwiches
 from ledgerloom.plans.programs.swaps import program_bot_trades, program_swaps
 
 __all__ = [
     "program_account_balances",
     "program_bot_trades",
     "program_log_hops",
+    "program_sandwich_victims",
     "program_sandwiches",
     "program_stake_delegations",
     "program_swaps",

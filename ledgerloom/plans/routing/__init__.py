@@ -4,7 +4,11 @@ from ledgerloom.plans.routing.aggregators import aggregator_swaps
 from ledgerloom.plans.routing.auctions import auction_batches, auction_trades
 from ledgerloom.plans.routing.call_transfers import aggregator_call_transfers
 from ledgerloom.plans.routing.hops import router_swap_hops
-from ledgerloom.plans.routing.order_books import limit_order_matching, order_book_offers
+from ledgerloom.plans.routing.order_books import (
+    limit_order_matching,
+    order_book_offers,
+    order_book_trades,
+)
 from ledgerloom.plans.routing.trades import aggregator_trades
 
 __all__ = [
@@ -15,5 +19,6 @@ __all__ = [
     "auction_trades",
     "limit_order_matching",
     "order_book_offers",
+    "order_book_trades",
     "router_swap_hops",
 ]

@@ -9,6 +9,7 @@ from ledgerloom.plans.transfers.flows import (
 from ledgerloom.plans.transfers.movements import base_transfers, token_transfers
 from ledgerloom.plans.transfers.multisigs import multisig_native_flows, multisig_transactions
 from ledgerloom.plans.transfers.restatement import late_row_restatement
+from ledgerloom.plans.transfers.sector import token_sector_refresh
 
 __all__ = [
     "address_group_flows",
@@ -19,5 +20,6 @@ __all__ = [
     "multisig_native_flows",
     "multisig_transactions",
     "owner_transfer_summary",
+    "token_sector_refresh",
     "token_transfers",
 ]
