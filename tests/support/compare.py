@@ -43,9 +43,8 @@ def _same(column: str, actual: object, expected: object) -> bool:
 
 def assert_same_rows(actual: Rows, expected: Rows, ignore: Sequence[str] = ()) -> None:
     """The same columns and rows in any row order. Rows must differ in more than their doubles."""
-    if not actual or not expected:
-        assert actual[:3] == expected[:3]
-        return
+    assert actual or expected, "both sides are empty, which proves nothing"
+    assert actual and expected, f"found {actual[:2]}, but expected {expected[:2]}"
     columns = [name for name in actual[0] if name not in ignore]
     assert columns == [name for name in expected[0] if name not in ignore]
     inexact = {

@@ -3,8 +3,10 @@
 import json
 import math
 import re
+import tempfile
 from collections import Counter
 from collections.abc import Iterator
+from datetime import datetime
 from decimal import Decimal
 from fractions import Fraction
 from itertools import groupby
@@ -12,6 +14,10 @@ from pathlib import Path
 
 from ledgerloom.crosscheck import crosscheck_sql, has_crosscheck
 from tests.support.compare import Rows, assert_same_rows, run_sql
+from tests.support.records import copy_arrived
+
+# The sample tables hold no such attack, so these jobs have a worked example instead.
+NOT_IN_SAMPLES = ("program_sandwiches", "program_sandwich_victims")
 
 # Jobs with approximate quantiles: the SQL that lists their samples, the columns of its key, and
 # for each quantile the ranks, in percent, between which it must lie.
@@ -125,7 +131,43 @@ def auction_trades(source_dir: Path) -> Rows:
     return trades
 
 
+def event_param_members(source_dir: Path) -> Rows:
+    kinds = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
+    members = []
+    for event in run_sql("SELECT DISTINCT * FROM decoded_events", source_dir):
+        try:
+            params = dict(json.loads(event["params"]).items())
+        except (AttributeError, TypeError, ValueError):
+            continue
+        members += (
+            {
+                **{column: event[column] for column in ("blockchain", "tx_hash", "evt_index")},
+                "member_name": name,
+                **{column: event[column] for column in ("block_time", "project", "event_name")},
+                "value_type": kinds.get(type(value), "number"),
+                "text_value": value if isinstance(value, str) else None,
+                "list_length": len(value) if isinstance(value, list) else None,
+            }
+            for name, value in params.items()
+        )
+    return members
+
+
+def token_sector_refresh(source_dir: Path) -> Rows:
+    """For each run, the totals of a full build over the rows that had arrived."""
+    log = []
+    for month, day in ((2, 22), (3, 2), (3, 3)):
+        run_time = datetime(2024, month, day, 12)
+        with tempfile.TemporaryDirectory() as folder:
+            arrived = copy_arrived(Path(source_dir), Path(folder), run_time)
+            totals = run_sql(crosscheck_sql("token_sector_totals"), arrived)
+        log += ({"run_time": run_time} | row for row in totals)
+    return log
+
+
 BRUTE_FORCE_JOBS = {
+    "event_param_members": event_param_members,
+    "token_sector_refresh": token_sector_refresh,
     "dex_atomic_arbitrages": arbitrages,
     "inscriptions": inscriptions,
     "auction_trades": auction_trades,

@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -110,3 +111,13 @@ def write_sources(folder: Path, **tables: list[dict]) -> Path:
     for name in SOURCE_SCHEMAS:
         write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
     return folder
+
+
+def copy_arrived(source_dir: Path, folder: Path, time: datetime) -> Path:
+    """A copy of the raw tables with only the rows that had arrived by ``time``."""
+    for name in SOURCE_SCHEMAS:
+        table = pq.read_table(source_dir / f"{name}.parquet")
+        clocks = [column for column in ("loaded_at", "block_time") if column in table.column_names]
+        arrived = table.filter(pc.field(clocks[0]) <= time) if clocks else table
+        pq.write_table(arrived, folder / f"{name}.parquet")
+    return folder

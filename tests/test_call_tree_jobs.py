@@ -91,6 +91,8 @@ def test_aggregator_swaps(spark, sources):
         f"token_{side}_{part}" for side in ("sold", "bought") for part in ("address", "amount")
     )
     swaps = aggregator_swaps(spark, source)
+    users = tuples_of(swaps.where("tx_hash = 'siblings'"), "trace_index", "users", "funded_users")
+    assert users == [(0, [USER, FRIEND], [USER, FRIEND]), (3, [USER], [])]
     assert tuples_of(swaps, "tx_hash", *sides, "is_reconciled", "amount_usd") == [
         ("loop", STABLE, 40, STABLE, 41, True, 41),
         ("nested", THIN, 40, STABLE, 9, True, 9),

@@ -106,7 +106,7 @@ def test_a_backfill_makes_up_for_the_days_that_a_table_missed(spark, market, tmp
     run = Run(spark, market(), tmp_path)
 
     def days_due() -> list[int]:
-        return [daily_run.run_date.day for daily_run in run.backfill(SCHEDULED_TRADES, 3)]
+        return [daily_run.run_date.day for daily_run in run.backfill(SCHEDULED_TRADES, [1, 2, 3])]
 
     assert days_due() == [29, 1, 2, 3]
     refresh_scheduled_trades(run.at(datetime(2024, 3, 1, 12)))

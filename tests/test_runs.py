@@ -1,6 +1,5 @@
 """Look-back windows, the sharing of tables between jobs, and the command line."""
 
-import shutil
 from datetime import datetime
 
 import pytest
@@ -13,11 +12,10 @@ from ledgerloom.plans.prices import price_latency_monitor
 from ledgerloom.plans.registries import signature_registry, token_metadata
 from ledgerloom.plans.registries.tokens import load_tokens
 from ledgerloom.run import Run
-from ledgerloom.sources.schemas import SOURCE_SCHEMAS
 from ledgerloom.storage.scratch import materialize
 from tests.support.compare import rows_of, tuples_of
 from tests.support.expected import assert_expected
-from tests.support.records import address, listing, quote, trace, transaction, write_rows
+from tests.support.records import address, listing, quote, trace, transaction
 
 
 def february(day: int, hour: int = 0) -> datetime:
@@ -25,25 +23,26 @@ def february(day: int, hour: int = 0) -> datetime:
 
 
 @pytest.mark.parametrize(
-    ("options", "late_rows_of", "start"),
+    ("options", "late_days", "start"),
     [
         ({"run_time": february(21, 9)}, [], february(16)),
         ({"run_time": february(21, 9), "lookback_days": 1}, [], february(20)),
         ({"run_time": february(21, 9), "lookback_days": 0}, [], february(20)),
         ({"run_time": february(28, 9)}, [], february(16)),
-        ({"run_time": february(21, 9)}, ["chain_transactions", "swap_events"], february(2)),
+        ({"run_time": february(21, 9)}, [2, 9], february(2)),
         ({"run_time": february(21, 9), "full_refresh": True}, [], None),
     ],
 )
-def test_where_a_window_starts(spark, sources, tmp_path, options, late_rows_of, start):
-    source = sources(
-        chain_transactions=[transaction(block_time=february(2, 7), loaded_at=february(21))]
-    )
-    first = Run(spark, source, tmp_path, february(20, 9))
-    assert first.recent(GAS_PRICES).since is None
+def test_where_a_window_starts(spark, sources, tmp_path, options, late_days, start):
+    def sent(*days: int) -> str:
+        return sources(
+            chain_transactions=[transaction(block_time=february(day, 7)) for day in days]
+        )
+
+    first = Run(spark, sent(1, 9), tmp_path, february(20, 9))
+    assert first.recent(GAS_PRICES)["chain_transactions"].count() == 2
     first.replace(GAS_PRICES, first.read(GAS_PRICES))
-    later = Run(spark, source, tmp_path, **options)
-    assert later.recent(GAS_PRICES, late_rows_of=late_rows_of).since == start
+    assert Run(spark, sent(1, 9, *late_days), tmp_path, **options).recent(GAS_PRICES).since == start
 
 
 def test_a_refresh_leaves_older_rows_alone_and_a_full_refresh_does_not(spark, sources, tmp_path):
@@ -84,15 +83,12 @@ def test_a_stored_table_is_shared_only_within_its_run(spark, sources, tmp_path):
     ],
 )
 def test_a_stored_table_stands_in_for_its_source(
-    spark, data_dir, tmp_path, upstream, job, source_name
+    spark, data_dir, tmp_path, monkeypatch, upstream, job, source_name
 ):
-    sample, source, jobs = data_dir / "sf0.01", tmp_path / "sources", all_jobs()
-    source.mkdir()
-    for name in SOURCE_SCHEMAS:
-        shutil.copyfile(sample / f"{name}.parquet", source / f"{name}.parquet")
-    jobs[upstream](spark, source, output_dir=tmp_path)
-    write_rows(source / f"{source_name}.parquet", source_name, [])
-    assert_expected(job, rows_of(jobs[job](spark, source, output_dir=tmp_path)), sample)
+    sample, jobs, read = data_dir / "sf0.01", all_jobs(), Run.source
+    jobs[upstream](spark, sample, output_dir=tmp_path)
+    monkeypatch.setattr(Run, "source", lambda run, name: name != source_name and read(run, name))
+    assert_expected(job, rows_of(jobs[job](spark, sample, output_dir=tmp_path)), sample)
 
 
 def test_intermediate_rows_go_to_the_shared_folder(spark):

@@ -160,8 +160,17 @@ def test_a_table_that_keeps_growing_is_compacted(stored, batch, monkeypatch):
     assert len(files(stored, "project=b")) == 1 and set(values(stored)) == {None, 1, 2, 3, 4, 5}
 
 
-def test_many_tasks_do_not_write_many_files(declared, batch, settings):
-    settings({"spark.sql.shuffle.partitions": "200"})
+def test_a_table_that_resolves_keys_on_reading_is_merged_by_appending(stored, declared, batch):
+    table, before = declared(newest_by="value"), files(stored)
+    table.merge(batch((2, "a", FEBRUARY, 21), (3, "b", FEBRUARY, 29)))
+    assert before < files(table) and values(table) == {None: 0, 1: 10, 2: 21, 3: 30}
+    table.compact()
+    assert tuples_of(stored.read()) == tuples_of(table.read())
+
+
+@pytest.mark.parametrize("shuffle_tasks", ["8", "200"])
+def test_many_tasks_do_not_write_many_files(declared, batch, settings, shuffle_tasks):
+    settings({"spark.sql.shuffle.partitions": shuffle_tasks})
     table = declared()
     table.replace(batch(*((i, "a", JANUARY, i) for i in range(100))).repartition(40))
     assert len(files(table)) == 1 and table.read().count() == 100

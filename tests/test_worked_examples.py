@@ -1,6 +1,7 @@
 """Small cases for the thresholds, options and side tables that the sweeps over all jobs miss."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 
@@ -18,6 +19,7 @@ from ledgerloom.plans import (
 )
 from ledgerloom.plans.accounting.rewards import PAYOUTS, SECTOR_PAYOUTS
 from ledgerloom.plans.accounting.treasuries import REVALUATIONS
+from ledgerloom.plans.attestations.records import ATTESTATIONS, attestations
 from ledgerloom.plans.balances.coins import book_coin_records
 from ledgerloom.plans.labels.traders import LABEL_RECORDS
 from ledgerloom.plans.network.gas import GAS_FEES
@@ -284,3 +286,125 @@ def test_a_sandwich_on_the_instruction_based_chain(run_job):
     attacks, run = run_job(programs.program_sandwiches, program_transactions=slot)
     assert tuples_of(attacks, "tx_id", "is_front") == [("tx0", True), ("tx2", False)]
     assert_expected("program_sandwiches", rows_of(attacks), run.source_dir)
+    victims, run = run_job(programs.program_sandwich_victims, program_transactions=slot)
+    assert tuples_of(victims, "tx_id", "trader") == [("tx1", "victim")]
+    assert_expected("program_sandwich_victims", rows_of(victims), run.source_dir)
+
+
+def test_a_deposit_into_a_multisig_is_no_execution(run_job):
+    delegated = {"call_type": "delegatecall"}
+    executions, run = run_job(
+        transfers.multisig_transactions,
+        decoded_events=[event(0, "WalletCreated", {"wallet": WALLET})],
+        chain_transactions=[transaction()],
+        chain_traces=[
+            trace(1, [0], WALLET, OTHER, value_raw=5, **delegated),
+            trace(2, [1], WALLET, OTHER, call_data=bytes.fromhex("bb934a23"), **delegated),
+            trace(3, [2], WALLET, OTHER, call_data=b"view", **delegated),
+        ],
+    )
+    assert tuples_of(executions, "trace_index") == [(2,)]
+    assert_expected("multisig_transactions", rows_of(executions), run.source_dir)
+
+
+def test_only_reports_and_the_reverts_of_reporters_are_operator_gas(run_job):
+    def call(tx_hash: str, sender: str, **changes) -> dict:
+        return transaction(
+            tx_hash=tx_hash, from_address=sender, to_address=address(0xC0), **changes
+        )
+
+    costs, _ = run_job(
+        accounting.operator_gas_daily,
+        decoded_events=[event(0, "AnswerUpdated", {}, tx_hash="report")],
+        minute_prices=[quote(2e4)],
+        chain_transactions=[
+            call("report", "operator"),
+            call("lost race", "operator", success=False, block_time=NOON + timedelta(days=1)),
+            call("withdrawal", "operator"),
+            call("setting", "admin"),
+            call("failed setting", "admin", success=False),
+        ],
+    )
+    columns = ("fulfilled_txs", "round(fulfilled_fee_usd, 6)", "reverted_txs", "reverted_fee_usd")
+    assert tuples_of(costs, "operator_address", *columns) == [
+        ("operator", 0, 0, 1, None),
+        ("operator", 1, 1, 0, 0),
+    ]
+
+
+def test_text_after_a_json_object_spoils_it_everywhere(run_job):
+    # Deliberately corrupted JSON; the first ending is none.
+    endings = list(enumerate(["", ',"z":1', "}] junk", "] junk", ",{}"]))
+    mint, terms = 'data:,{"op":"mint","amt":"5"}', '{"data":{"revocable":true}}'
+    sent = [transaction(tx_hash=f"0x{n}", call_data=(mint + end).encode()) for n, end in endings]
+    inscribed, _ = run_job(network.inscriptions, chain_transactions=sent)
+    assert tuples_of(inscribed, "operation", "amount") == [(None, None)] * 4 + [("mint", 5)]
+
+    parties = dict.fromkeys(("uid", "schemaUid", "attester", "recipient"), "x")
+    events = [event(n, "Attested", parties | {"request": terms + end}) for n, end in endings]
+    events += [event(10 + n, "Revoked", '{"uid":"y"}' + end) for n, end in endings]
+    attested, run = run_job(attestations, decoded_events=events)
+    assert tuples_of(attested, "is_revocable") == [(None,)] * 4 + [(True,)]
+    assert tuples_of(run.read(ATTESTATIONS.quarantine), "evt_index") == [(11,), (12,), (13,), (14,)]
+
+
+def test_undeclared_event_parameters_are_listed_with_their_types(run_job):
+    params = r""" {"a":1, "a":"[2]", "A":[1,[2],{"k":1,"k":2}], "":null, "q\"":{"k":1,"k":2},
+        "t":false, "\u006e":-1e400, "s":"\\\u00e9\""} """
+    # Deliberately corrupted, or no object.
+    others = [params + "x", params[:30], '{"a":"open}', "[{}]", "{},{}", "null", "", None]
+    events = [event(n, "Unknown", text) for n, text in enumerate([params, *others])]
+    members, _ = run_job(registries.event_param_members, decoded_events=events * 2)
+    assert tuples_of(members, "member_name", "value_type", "text_value", "list_length") == [
+        ("", "null", None, None),
+        ("A", "array", None, 3),
+        ("a", "string", "[2]", None),
+        ("n", "number", None, None),
+        ('q"', "object", None, None),
+        ("s", "string", '\\é"', None),
+        ("t", "boolean", None, None),
+    ]
+
+
+def test_nft_holdings_follow_mints_batches_and_burns(run_job):
+    def moved(day: int, sender: str, receiver: str, **amounts: int) -> dict:
+        batch = {"token_ids": list(amounts), "amounts_raw": list(map(str, amounts.values()))}
+        batch |= {"token_standard": "erc1155", "event_name": "TransferBatch"}
+        return token_event(day, TOKEN, sender, receiver, block_time=NOON.replace(day=day), **batch)
+
+    events = [
+        moved(1, address(0), WALLET, a=5, b=1),
+        moved(2, WALLET, OTHER, a=2),
+        moved(3, WALLET, address(0), b=1),
+    ]
+    held, _ = run_job(nft.nft_holdings, token_events=events * 2, chain_transactions=[transaction()])
+    columns = ("wallet_address", "token_id", "day(block_date)", "amount_held", "is_current_owner")
+    assert tuples_of(held, *columns) == [
+        (WALLET, "a", 1, 5, False),
+        (WALLET, "a", 2, 3, True),
+        (WALLET, "b", 1, 1, False),
+        (WALLET, "b", 3, 0, False),
+        (OTHER, "a", 2, 2, True),
+    ]
+
+
+def test_the_hourly_grid_carries_old_balances_in(run_job):
+    eleven = datetime(2024, 3, 3, 11)
+    grid, _ = run_job(
+        partial(balances.wallet_balance_grid_hourly, hours=3),
+        token_listings=[listing(1, TOKEN)],
+        minute_prices=[quote(2.0, TOKEN, price_minute=eleven)],
+        token_events=[
+            token_event(1, TOKEN, address(0), WALLET, amount_raw="9"),
+            token_event(
+                2, TOKEN, WALLET, OTHER, amount_raw="4", block_time=eleven.replace(minute=59)
+            ),
+        ],
+    )
+    assert tuples_of(grid, "wallet_address", "hour(block_hour)", "balance", "balance_usd") == [
+        (WALLET, 10, 9, None),
+        (WALLET, 11, 5, 10),
+        (WALLET, 12, 5, None),
+        (OTHER, 11, 4, 8),
+        (OTHER, 12, 4, None),
+    ]
