@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named, translate
-from ledgerloom.llm.corpus import bind, keyed_texts, unwrapped, wrapped
+from ledgerloom.llm.corpus import keyed_texts, unwrapped, wrapped
 from ledgerloom.operators.lookups import lookup, not_in
 from ledgerloom.storage.scratch import Workspace, materialize
 
-# A benchmark with more seeds than this, of 40 bytes each, is joined by a shuffle.
-BROADCAST_SEEDS = 2_000_000
+# Before the join, seeds pass a Bloom filter of 2^22 slots of 64 bits. Only the slots in use are
+# broadcast, so that is at most four million rows of two integers for any benchmark.
+_SLOT = "shiftrightunsigned(seed, 42)"
+_SLOT_BITS = "(shiftleft(1L, int(seed & 63)) | shiftleft(1L, int(shiftright(seed, 6) & 63)))"
 
 _WORDS = r"array_remove(split(lower(text), r'[^\p{L}\p{N}\p{M}]+'), '')"
 
@@ -65,12 +67,14 @@ class Overlap:
     def shortest(self) -> int:
         return min(map(len, self.masks))
 
+    @property
+    def reach(self) -> int:
+        """How many words before a hit a window that holds it can start."""
+        return self.window - self.shortest
+
 
 def find_overlaps(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    overlap: Overlap = Overlap(),
-    broadcast_seeds: int = BROADCAST_SEEDS,
+    documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) that overlap.
 
@@ -82,40 +86,26 @@ def find_overlaps(
     find. One shorter than every mask is a mere phrase and matches nothing, like a null or empty
     text. Repeated rows of either table count once, and other columns are ignored.
     """
-    texts = keyed_texts(documents)
     widths = range(overlap.shortest, overlap.window + 1)
     width = f"least(size(words), {overlap.window})"
+    tolerance = translate(width, {size: overlap.tolerance(size) for size in widths})
+    steps = range(-overlap.reach, overlap.window)
+    around = f"array({', '.join(f'get(words, place + {step})' for step in steps)})"
+    items = benchmark.select("item_id", "text")
     with Workspace(documents.sparkSession) as work:
-        items = work.table(
-            benchmark.selectExpr("struct(item_id, xxhash64(text)) AS item", f"{_WORDS} AS words")
-            .where(f"size(words) >= {overlap.shortest}")
+        index = work.table(
+            _seeds(items, "item_id", overlap)
+            .select("item_id", "seed", *named(in_item=around, width=width, tolerance=tolerance))
             .distinct()
         )
-        index = _seeds(items, "item", overlap).withColumnRenamed("place", "item_place")
-        if index.count() <= broadcast_seeds:
-            index = F.broadcast(index)
-        # The hits of one copied passage all have the same shift between text and item.
-        hits = work.table(
-            _seeds(texts.selectExpr("document", f"{_WORDS} AS words"), "document", overlap)
-            .join(index, "seed")
-            .groupBy("document", "item", *named(shift="place - item_place"))
-            .agg(*named(first_hit="min(place)", last_hit="max(place)"))
-            .groupBy("document", "item")
-            .agg(*named(alignments="collect_list(struct(shift, first_hit, last_hit))"))
-        )
-        compared = lookup(
-            hits,
-            items,
-            ["item"],
-            item_words="words",
-            width=width,
-            tolerance=translate(width, {size: overlap.tolerance(size) for size in widths}),
-        )
+        slots = index.groupBy(*named(slot=_SLOT)).agg(*named(bits=f"bit_or({_SLOT_BITS})"))
+        may_hit = F.expr(f"slot = {_SLOT} AND (bits & {_SLOT_BITS}) = {_SLOT_BITS}")
         return materialize(
-            texts.join(work.table(compared), "document")
-            .selectExpr(
-                "document", "item.item_id", f"explode({_matches(overlap)}) AS start", "width"
-            )
+            _seeds(keyed_texts(documents), "document", overlap)
+            .join(F.broadcast(slots), may_hit, "left_semi")
+            .select("document", "place", "seed", *named(in_text=around))
+            .join(index, "seed")
+            .selectExpr("document", "item_id", "width", f"explode({_matches(overlap)}) AS start")
             .groupBy("document", "item_id")
             .agg(
                 *named(
@@ -156,27 +146,28 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
 
 
 def _seeds(texts: DataFrame, key: str, overlap: Overlap) -> DataFrame:
-    """The ``seed`` of every mask at every ``place`` of ``words`` where the mask fits."""
+    """A text's ``words`` as hashes, and the ``seed`` of each mask at each ``place`` it fits."""
     seeds = []
     for mask in overlap.masks:
-        picked = ", ".join(f"hashes[place + {place}]" for place in _hashed_places(mask))
-        fits = f"place + {len(mask)} <= size(hashes)"
+        picked = ", ".join(f"words[place + {place}]" for place in _hashed_places(mask))
+        fits = f"place + {len(mask)} <= size(words)"
         seeds.append(f"if({fits}, xxhash64({len(seeds)}, {picked}), NULL)")
     # An outer explode, because for an inner one Spark would split each text again to test its size.
     return (
-        texts.selectExpr(key, "transform(words, word -> xxhash64(word)) AS hashes")
-        .selectExpr(key, "hashes", "posexplode_outer(hashes) AS (place, hash)")
-        .selectExpr(key, "place", f"explode(array({', '.join(seeds)})) AS seed")
+        texts.selectExpr(key, f"transform({_WORDS}, word -> xxhash64(word)) AS words")
+        .selectExpr(key, "words", "posexplode_outer(words) AS (place, word)")
+        .selectExpr(key, "words", "place", f"explode(array({', '.join(seeds)})) AS seed")
         .where("seed IS NOT NULL")
     )
 
 
 def _matches(overlap: Overlap) -> str:
-    """The starts of the text's windows around its ``alignments`` that agree with the item."""
-    lowest = f"greatest(hit.first_hit - width + {overlap.shortest}, hit.shift, 0)"
-    highest = "least(hit.last_hit, size(words) - width, size(item_words) - width + hit.shift)"
-    differences = """size(filter(
-        sequence(0, width - 1), i -> words[start + i] != item_words[start - hit.shift + i]))"""
-    starts = f"""if({lowest} > {highest}, array(),
-        filter(sequence({lowest}, {highest}), start -> {differences} <= tolerance))"""
-    return bind("words", _WORDS, f"flatten(transform(alignments, hit -> {starts}))")
+    """The starts of the windows around a hit in which text and item agree closely enough.
+
+    Beyond the ends of either, the words around a hit are null, and so is the number of differences.
+    """
+    differences = """aggregate(
+        sequence(first, first + width - 1), 0, (sum, i) -> sum + int(in_text[i] != in_item[i]))"""
+    return f"""transform(
+        filter(sequence(0, {overlap.reach}), first -> {differences} <= tolerance),
+        first -> place - {overlap.reach} + first)"""

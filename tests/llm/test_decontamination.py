@@ -38,9 +38,9 @@ def by_sliding_all_windows(rows, items, overlap):
     return found
 
 
-@pytest.mark.parametrize("broadcast_seeds", [10**6, 0], ids=["broadcast", "shuffled"])
-def test_no_overlap_within_the_tolerance_is_missed(documents, frame, settings, broadcast_seeds):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_no_overlap_within_the_tolerance_is_missed(documents, frame, settings, broadcast_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     rng = random.Random(7)
     items = [(size, prose(size, seed=size)) for size in (4, 7, 9, 11, 12, 13, 14, 30)]
     items += [(40, "la " * 20), (None, prose(15, seed=99))]
@@ -52,9 +52,7 @@ def test_no_overlap_within_the_tolerance_is_missed(documents, frame, settings, b
 
     rows = [(doc_id, leak()) for doc_id in range(400)]
     benchmark = frame(ITEM, [*items, *items[:6], (50, None), (51, "")])
-    overlaps = find_overlaps(
-        documents(rows + rows[:50]), benchmark, broadcast_seeds=broadcast_seeds
-    )
+    overlaps = find_overlaps(documents(rows + rows[:50]), benchmark)
     found = Counter((row.document.doc_id, *row[1:]) for row in overlaps.collect())
     assert found == by_sliding_all_windows(rows, items, Overlap())
     assert 100 < len(found) < 350
