@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.session import enable_adaptive_execution
 from ledgerloom.storage.files import Files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -44,8 +45,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 class Workspace:
     """Intermediate tables that are removed when a ``with`` block ends.
 
-    Within the block Spark also drops the shuffle files of each finished step, so a job of many
-    steps needs the disk space of its largest step and not that of all of them.
+    Within the block Spark splits hot keys in joins and drops the shuffle files of each finished
+    step, so a job needs the disk space of its largest step and not that of all of them.
     """
 
     def __init__(self, spark: SparkSession):
@@ -54,6 +55,7 @@ class Workspace:
         self._files = Files(spark, self._root)
 
     def __enter__(self) -> "Workspace":
+        enable_adaptive_execution(self._spark)
         self._cleanup_before = self._spark.conf.get(_SHUFFLE_CLEANUP)
         self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
         return self
