@@ -1,4 +1,4 @@
-"""The command line: list jobs, run them, or gate a schedule on the freshness of the sources."""
+"""The command line: list and run jobs, gate a schedule on fresh sources, find unused folders."""
 
 import argparse
 import inspect
@@ -9,6 +9,9 @@ from datetime import UTC, datetime, timedelta
 from ledgerloom.catalog import all_jobs, jobs_by_sector
 from ledgerloom.quality.freshness import StaleSourceError, require_fresh, source_freshness
 from ledgerloom.session import build_session
+from ledgerloom.storage.files import Files
+from ledgerloom.storage.scratch import temporary_copies
+from ledgerloom.storage.versions import unused_folders
 
 log = logging.getLogger("ledgerloom")
 
@@ -48,6 +51,11 @@ def _parser() -> argparse.ArgumentParser:
     gate.set_defaults(command=_check_freshness)
     gate.add_argument("--warn-hours", type=_hours, default="12")
     gate.add_argument("--error-hours", type=_hours, default="24")
+
+    unused = commands.add_parser("unused", help="list the folders that no table needs any more")
+    unused.set_defaults(command=_list_unused)
+    unused.add_argument("--output-dir", required=True, help="the folder of stored tables")
+    unused.add_argument("--master", help="the Spark master")
     return parser
 
 
@@ -68,20 +76,30 @@ def _run_jobs(arguments: argparse.Namespace) -> int:
         if name not in chosen:
             continue
         try:
-            job(
-                spark,
-                arguments.source_dir,
-                output_dir=arguments.output_dir,
-                run_time=arguments.run_time,
-                lookback_days=arguments.lookback_days,
-                full_refresh=arguments.full_refresh,
-            )
+            with temporary_copies(spark):
+                job(
+                    spark,
+                    arguments.source_dir,
+                    output_dir=arguments.output_dir,
+                    run_time=arguments.run_time,
+                    lookback_days=arguments.lookback_days,
+                    full_refresh=arguments.full_refresh,
+                )
         except Exception:
             log.exception("%s failed", name)
             failures += 1
     return 1 if failures else 0
 
 
+def _list_unused(arguments: argparse.Namespace) -> int:
+    root = arguments.output_dir.rstrip("/")
+    files = Files(build_session(arguments.master), root)
+    for versions in files.matching(root, "*/versions"):
+        for folder in unused_folders(files, f"{root}/{versions.partition('/')[0]}"):
+            print(folder)
+    return 0
+
+
 def _check_freshness(arguments: argparse.Namespace) -> int:
     report = source_freshness(
         build_session(arguments.master),

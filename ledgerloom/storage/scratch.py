@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,9 @@ from ledgerloom.storage.files import Files
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The copies that were made within the innermost ``temporary_copies`` block.
+_copies: ContextVar[list[str]] = ContextVar("copies")
+
 
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, beneath ``spark.checkpoint.dir``."""
@@ -33,15 +37,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for several readers, by writing them to the shared folder.
 
     Unlike a cache, the copy outlives any executor, tells the planner its true size and lets each
-    reader skip columns. It is removed when the application ends.
+    reader skip columns. It is removed when the application ends, or by ``temporary_copies``.
     """
     spark = rows.sparkSession
     path = new_scratch_path(spark, "rows")
     copy = written_to(path, rows)
     Files(spark, path).remove_at_exit(path)
+    _copies.get([]).append(path)
     return copy
 
 
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``materialize`` writes within the block as soon as the block ends."""
+    token = _copies.set([])
+    try:
+        yield
+    finally:
+        for path in _copies.get():
+            Files(spark, path).remove(path)
+        _copies.reset(token)
+
+
 class Workspace:
     """Intermediate tables that are removed when a ``with`` block ends.
 

@@ -151,12 +151,6 @@ class StoredTable:
             written = self._write(rows, writers=1, label=_COMPACTED)
             self._publish(version, version.folders_outside(scattered) + written)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and of stopped runs, for a retention policy to remove."""
-        in_use = set(self._current().folders)
-        folders = self._files.matching(self._data, self._folder_pattern("*"))
-        return [f"{self._data}/{folder}" for folder in folders if folder not in in_use]
-
     def _extend(self, base: Version, written: list[str]) -> None:
         folders = base.folders + written
         self._publish(base, folders)

@@ -48,3 +48,15 @@ def latest_version(files: Files, table_path: str) -> Version | None:
 def publish_version(files: Files, table_path: str, version: Version) -> None:
     path = f"{table_path}/versions/{version.number:010d}.json"
     files.publish_text(path, json.dumps(asdict(version), indent=1))
+
+
+def unused_folders(files: Files, table_path: str) -> list[str]:
+    """Folders of earlier versions and of stopped runs, for a retention policy to remove.
+
+    A write that is still under way looks like a stopped one, so ask only while no job runs.
+    """
+    version = latest_version(files, table_path)
+    in_use = set(version.folders if version else [])
+    depth = max((folder.count("/") for folder in in_use), default=0)
+    folders = files.matching(f"{table_path}/data", f"{WRITE_COLUMN}=*" + "/*=*" * depth)
+    return [f"{table_path}/data/{folder}" for folder in folders if folder not in in_use]

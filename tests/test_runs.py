@@ -1,6 +1,7 @@
 """Look-back windows, the sharing of tables between jobs, and the command line."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,7 @@ from ledgerloom.plans.prices import price_latency_monitor
 from ledgerloom.plans.registries import signature_registry, token_metadata
 from ledgerloom.plans.registries.tokens import load_tokens
 from ledgerloom.run import Run
-from ledgerloom.storage.scratch import materialize
+from ledgerloom.storage.scratch import materialize, temporary_copies
 from tests.support.compare import rows_of, tuples_of
 from tests.support.expected import assert_expected
 from tests.support.records import address, listing, quote, trace, transaction
@@ -98,6 +99,14 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
     assert shared.removeprefix("file:") in path
 
 
+def test_only_the_copies_made_within_a_block_go_with_it(spark):
+    copies = [materialize(spark.range(1))]
+    with temporary_copies(spark):
+        copies.append(materialize(spark.range(1)))
+    paths = (Path(copy.inputFiles()[0].removeprefix("file:")) for copy in copies)
+    assert [path.exists() for path in paths] == [True, False]
+
+
 def test_the_signature_registry_only_gains_rows(spark, sources, tmp_path):
     def call(day: int, signature: str) -> dict:
         details = {"call_data": signature.encode(), "method_signature": signature}
@@ -152,6 +161,14 @@ def test_a_failing_job_does_not_stop_the_others(sources, tmp_path):
     assert (tmp_path / "expected_row_check").is_dir()
 
 
+def test_the_command_line_lists_superseded_folders(spark, sources, tmp_path, capsys):
+    source = sources(token_listings=[listing(1, address(1))])
+    old, _ = (token_metadata(spark, source, output_dir=tmp_path).inputFiles() for _ in range(2))
+    assert main(["unused", "--output-dir", str(tmp_path)]) == 0
+    (folder,) = capsys.readouterr().out.split()
+    assert folder in old[0]
+
+
 def test_the_freshness_gate_fails_on_a_stale_source(sources):
     source = sources(chain_transactions=[transaction(block_time=february(10))])
     command = ["freshness", "--source-dir", source, "--run-time", "2024-02-11T00:00"]

@@ -12,6 +12,7 @@ from ledgerloom.storage.files import Files
 from ledgerloom.storage.stored import SchemaDriftError, StoredTable
 from ledgerloom.storage.table import Table
 from ledgerloom.storage.validation import ValidationError, no_rows_where, same_row_count, unique_key
+from ledgerloom.storage.versions import unused_folders
 from tests.support.compare import tuples_of
 
 TABLE = Table(
@@ -116,7 +117,7 @@ def test_a_write_that_stops_changes_nothing(stored, batch):
         assert tuples_of(stored.read()) == ROWS
 
 
-def test_a_table_that_fails_its_test_is_not_published(stored, batch):
+def test_a_table_that_fails_its_test_is_not_published(spark, stored, batch):
     repeated = batch(ROWS[1], ROWS[1])
     for rows, check in [
         (repeated, unique_key(TABLE)),
@@ -127,7 +128,7 @@ def test_a_table_that_fails_its_test_is_not_published(stored, batch):
         with pytest.raises(ValidationError):
             stored.replace(rows, checks=[check])
     assert tuples_of(stored.read()) == ROWS
-    assert len(stored.unused_folders()) == 4
+    assert len(unused_folders(Files(spark, stored.path), stored.path)) == 4
 
 
 def test_a_reader_keeps_its_version_and_no_file_is_ever_removed(stored, batch):
