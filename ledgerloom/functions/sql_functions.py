@@ -12,10 +12,18 @@ def explorer_url(blockchain: str, identifier: str, page: str = "address") -> str
     return f"concat('https://', {blockchain}, '.example/{page}/', {identifier})"
 
 
+def html_link(url: str, label: str) -> str:
+    """An anchor for a dashboard. Anyone can name a token, so both parts are escaped."""
+    for character, entity in {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}.items():
+        url, label = (f"replace({text}, '{character}', '{entity}')" for text in (url, label))
+    return f"""concat('<a href="', {url}, '">', {label}, '</a>')"""
+
+
 # Each function's parameters and body.
 SQL_FUNCTIONS = {
     "explorer_url": ("chain string, address string", explorer_url("chain", "address")),
     "explorer_tx_url": ("chain string, tx_hash string", explorer_url("chain", "tx_hash", "tx")),
+    "html_link": ("url string, label string", html_link("url", "label")),
     "native_symbol": (
         "chain string",
         translate("chain", {chain: coin.symbol for chain, coin in NATIVE_COINS.items()}),

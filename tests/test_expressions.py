@@ -95,6 +95,7 @@ def test_sql_users_can_call_the_rules_by_name(spark, evaluate):
     register_sql_functions(spark)
     assert evaluate("explorer_url('alder', '0x1')") == "https://alder.example/address/0x1"
     assert evaluate("explorer_tx_url('alder', '0x2')") == "https://alder.example/tx/0x2"
+    assert evaluate("html_link('/?a&b', '<i>')") == '<a href="/?a&amp;b">&lt;i&gt;</a>'
     assert evaluate("token_units(raw_amount('2500'), 3)") == 2.5
     assert evaluate("array(native_symbol('birch'), native_symbol('rowan'))") == ["ALD", None]
     assert evaluate("method_selector(X'A9059CBB00')") == "0xa9059cbb"
