@@ -42,6 +42,8 @@ FOUNDATIONS = (
     "attestation_schema_fields",
     "program_swaps",
 )
+# These leave shared tables as of the run time, which other jobs don't rely on. They run last.
+REPLAYS = ("token_sector_refresh",)
 
 
 def jobs_by_sector() -> dict[str, dict[str, Job]]:
@@ -56,4 +58,5 @@ def jobs_by_sector() -> dict[str, dict[str, Job]]:
 def all_jobs() -> dict[str, Job]:
     """The jobs in a good order to run them in."""
     jobs = {name: job for sector in jobs_by_sector().values() for name, job in sector.items()}
-    return {name: jobs[name] for name in FOUNDATIONS} | jobs
+    names = [*FOUNDATIONS, *(name for name in jobs if name not in REPLAYS), *REPLAYS]
+    return {name: jobs[name] for name in names}

@@ -144,7 +144,9 @@ def _extended_lineage(inputs: Inputs, window: str) -> DataFrame:
     affected = materialize(created.union(related.select(*created.columns)))
     known = known.select(*created.columns)
     copies = only_in(known, affected, on_chain("code_hash"))
-    contracts = materialize(last_per_key(affected.union(copies), CONTRACT_KEY, TRACE_ORDER))
+    # A creation that is read again may have got its transaction since it was stored.
+    newest = [*TRACE_ORDER, "tx_from IS NOT NULL"]
+    contracts = materialize(last_per_key(affected.union(copies), CONTRACT_KEY, newest))
     all_contracts = not_in(known, contracts, CONTRACT_KEY).unionByName(contracts)
     traced = LINEAGE.conform(trace_creators(contracts, all_contracts, load_registry(inputs)))
     return traced.subtract(only_in(stored, contracts, CONTRACT_KEY))

@@ -1,7 +1,7 @@
 """The token sector on a schedule, kept complete while rows arrive late."""
 
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -116,10 +116,12 @@ def token_sector_refresh(
     A run sees only the rows that had arrived by its time. It recomputes the days that have gained a
     row in any source, however old, and rewrites those of them that changed.
 
-    The run is preceded by those that were due so many ``days_before`` it, unless the log has a
-    later one already. Pass none to run only once.
+    The run is preceded by those that were due so many ``days_before`` it, unless the tables have
+    got further already. Pass none to run only once.
     """
     run = Run(spark, source_dir, arrived_only=True, **options)
+    reached = run.last_run_time(BASE_TRANSFERS) or datetime.min
     for due in run.backfill(SECTOR_LOG, days_before):
-        refresh_token_sector(due)
+        if due is run or due.run_time >= reached:
+            refresh_token_sector(due)
     return run.read(SECTOR_LOG)

@@ -156,8 +156,12 @@ class Run:
         window = self.scheduled(table, days)
         if window.since is None:
             return window
-        changed = map(_midnight, self._changed_days(table).union(also))
+        changes = self._changed_days(table)
+        changed = map(_midnight, set(also).union(*changes.values()))
         starts = [*sorted(start for start in changed if start < window.since), window.since]
+        # A pool that is announced late makes trades of its swaps on all the days since.
+        pools_since = min(map(_midnight, changes.get("pool_creations", ())), default=window.since)
+        starts = [start for start in starts if start <= pools_since]
         gaps = ((start + timedelta(days=1), end) for start, end in pairwise(starts))
         return Inputs(self, table, starts[0], tuple(gap for gap in gaps if gap[0] < gap[1]))
 
@@ -242,18 +246,16 @@ class Run:
         }
         return self._identity | {"is_refresh": self._is_refresh, "sources": marks}
 
-    def _changed_days(self, table: Table) -> set[date]:
-        """The days on which any source of ``table`` has rows that its last run didn't see."""
-        notes, days = self.last_notes(table), set()
-        for name, mark in notes.get("sources", {}).items():
-            if name not in LISTS:
-                days.update(map(date.fromisoformat, self._open(name).changes(Mark(**mark))))
-            if notes["arrived_only"] and "loaded_at" in self.source(name).columns:
-                hidden = self.source(name).where(
-                    f"loaded_at > {literal(self.last_run_time(table))}"
-                )
-                hidden_days = hidden.selectExpr(day_of(time_column(name))).distinct()
-                days.update(day for (day,) in hidden_days.collect())
+    def _changed_days(self, table: Table) -> dict[str, set[date]]:
+        """For each source of ``table``, the days with rows that its last run didn't see."""
+        notes, days = self.last_notes(table), {}
+        was_hidden = f"loaded_at > {literal(self.last_run_time(table))}"
+        for name in notes.get("sources", {}).keys() - LISTS:
+            mark, rows = Mark(**notes["sources"][name]), self.source(name)
+            days[name] = set(map(date.fromisoformat, self._open(name).changes(mark)))
+            if notes["arrived_only"] and "loaded_at" in rows.columns:
+                hidden = rows.where(was_hidden).selectExpr(day_of(time_column(name))).distinct()
+                days[name].update(day for (day,) in hidden.collect())
         return days
 
 

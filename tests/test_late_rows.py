@@ -117,6 +117,13 @@ def test_late_rows_reach_a_table_through_the_stored_table_before_it(site):
     assert tuples_of(trades, "tx_hash") == [("0x2",), ("0x9",)]
 
 
+def test_a_late_pool_announcement_brings_in_the_swaps_of_all_later_days(site):
+    site.deliver(swap_events=[swap(1, POOL, **on(day)) for day in (5, 9)])
+    assert site.run(dex.dex_trades).count() == 0
+    site.deliver(pool_creations=[pool(POOL, TOKEN, OTHER, **on(2))])
+    assert site.run(dex.dex_trades).count() == 2
+
+
 def test_first_use_is_found_for_a_newly_listed_exchange_and_moved_by_a_late_trace(site):
     def first_uses() -> list[tuple]:
         site.run(transfers.exchange_flows)
