@@ -12,6 +12,9 @@ from tests.support.records import arrow_table, write_sources
 _SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "8g",
+    # By default every sort and aggregation of a few rows would clear a page of 32 MB or more.
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     # This zone set its clocks back on 1 March 2024, which must not show in any result.
     "spark.sql.session.timeZone": "Asia/Almaty",
     # The tests are many and tiny; the optimising compiler would never pay off.
