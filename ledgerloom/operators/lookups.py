@@ -45,6 +45,18 @@ def not_in(rows: DataFrame, table: DataFrame, on: Sequence[JoinKey]) -> DataFram
     return lookup(rows, _distinct_keys(table, on), on, "left_anti")
 
 
+def surely_not_in(rows: DataFrame, table: DataFrame, key: JoinKey) -> DataFrame:
+    """SQL's NOT IN, to which a null is an unknown key that might equal any other.
+
+    One null in ``table`` therefore leaves no row, and a row with a null key stays only if ``table``
+    is empty. Spark's own NOT IN would broadcast the table whatever its size.
+    """
+    ours, theirs = _sides(key)
+    has_null = table.selectExpr(f"bool_or(({theirs}) IS NULL)").scalar()
+    is_decidable = has_null.isNull() | (~has_null & F.expr(ours).isNotNull())
+    return not_in(rows.where(is_decidable), table, [key])
+
+
 def _sides(key: JoinKey) -> tuple[str, str]:
     return (key, key) if isinstance(key, str) else key
 

@@ -9,6 +9,7 @@ import pytest
 from ledgerloom.functions.expressions import over
 from ledgerloom.operators import call_trees, scans
 from ledgerloom.operators.calendars import fill_days
+from ledgerloom.operators.lookups import surely_not_in
 from ledgerloom.operators.medians import exact_median
 from ledgerloom.operators.overlaps import overlap_join
 from ledgerloom.operators.pairing import pair_in_order
@@ -175,3 +176,14 @@ def test_days_are_filled_up_to_the_next_state_and_the_end(frame):
         ("2024-03-01", None),
         ("2024-03-02", None),
     ]
+
+
+@pytest.mark.parametrize(
+    ("listed", "staying"),
+    [([], [None, 1, 2, 2]), ([1, 1], [2, 2]), ([1, None], []), ([None], [])],
+)
+def test_a_null_might_equal_any_key(frame, settings, listed, staying):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = frame("key int", [(None,), (1,), (2,), (2,)])
+    result = surely_not_in(rows, frame("other int", [(it,) for it in listed]), ("key", "other"))
+    assert [key for (key,) in tuples_of(result)] == staying
