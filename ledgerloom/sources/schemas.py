@@ -86,13 +86,24 @@ def declared_types(ddl: str) -> dict[str, str]:
     return column_types(StructType.fromDDL(ddl))
 
 
+@cache
+def _accepted_types(ddl: str) -> dict[str, list[str]]:
+    accepted = {}
+    for field in StructType.fromDDL(ddl):
+        accepted.setdefault(field.name, []).append(field.dataType.simpleString())
+    return accepted
+
+
 def schema_problems(actual: StructType, ddl: str) -> dict[str, str]:
-    """What is wrong with each declared column that is missing or mistyped. Extra ones are fine."""
+    """What is wrong with each declared column that is missing or mistyped. Extra ones are fine.
+
+    A column that is declared more than once may have any of its declared types.
+    """
     found = column_types(actual)
     return {
-        name: f"is {found[name]}, not {kind}" if name in found else "is missing"
-        for name, kind in declared_types(ddl).items()
-        if found.get(name) != kind
+        name: f"is {found[name]}, not {' or '.join(kinds)}" if name in found else "is missing"
+        for name, kinds in _accepted_types(ddl).items()
+        if found.get(name) not in kinds
     }
 
 

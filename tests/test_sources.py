@@ -8,7 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from ledgerloom.sources.events import malformed, well_formed
-from ledgerloom.sources.schemas import SOURCE_SCHEMAS, SchemaError
+from ledgerloom.sources.schemas import SOURCE_SCHEMAS, SchemaError, schema_problems
 from ledgerloom.sources.seeds import read_seed, write_seed
 from ledgerloom.sources.tables import read_source
 from tests.support.compare import tuples_of
@@ -25,6 +25,15 @@ def test_a_missing_or_mistyped_source_column_fails(spark, tmp_path):
         read_source(spark, str(tmp_path), "swap_events")
 
 
+def test_a_column_may_be_declared_with_alternative_types(frame):
+    declared = "id int, id bigint, amount double, amount decimal(38,0), day date"
+    assert schema_problems(frame("id bigint, amount string", []).schema, declared) == {
+        "amount": "is string, not double or decimal(38,0)",
+        "day": "is missing",
+    }
+    assert not schema_problems(frame("id int, amount double, day date", []).schema, declared)
+
+
 def test_every_value_survives_csv(spark, frame, tmp_path):
     texts = [None, "", " ", "  padded ", 'a,"b"', '""', '"', "x\ny", "x\r\ny\r", "\\", '\\"', "#1"]
     texts += ["木 é 🌳", "null", "\t", "\ufeffmark", "\0", "\uffff"]
