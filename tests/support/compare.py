@@ -1,7 +1,7 @@
 """Comparing sets of rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -25,9 +25,9 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
-def run_sql(sql: str, source_dir: Path | str) -> Rows:
+def run_sql(sql: str, source_dir: Path | str, tables: Iterable[str] = SOURCE_SCHEMAS) -> Rows:
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in SOURCE_SCHEMAS:
+        for name in tables:
             path = Path(source_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
