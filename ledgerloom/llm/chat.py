@@ -4,8 +4,9 @@ import re
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.expressions import literal, named, translate
+from ledgerloom.functions.expressions import exprs, literal, named, over, translate
 from ledgerloom.llm.corpus import bind
+from ledgerloom.session import shuffle_tasks
 
 # The template: what starts an example, and what opens and closes a turn of each role.
 START = "<s>"
@@ -17,6 +18,8 @@ MARKERS = {
 # A turn of any other role is [ROLE]role[/ROLE]text[/TURN].
 ROLE_OPENING, ROLE_CLOSING, OTHER_CLOSING = "[ROLE]", "[/ROLE]", "[/TURN]"
 TRAINED_ROLE = "assistant"
+# The examples of one conversation are written out so many at a time.
+BATCH_EXAMPLES = 64
 
 _OPENINGS = {role: opening for role, (opening, _) in MARKERS.items()}
 _CLOSINGS = {role: closing for role, (_, closing) in MARKERS.items()}
@@ -33,7 +36,10 @@ _ENTITIES = {"&": "&amp;", "<": "&lt;", "[": "&#91;"}
 
 
 def expand_conversations(
-    conversations: DataFrame, keep_unanswered: bool = False, train_closing: bool = False
+    conversations: DataFrame,
+    keep_unanswered: bool = False,
+    train_closing: bool = False,
+    batch_examples: int = BATCH_EXAMPLES,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training examples.
 
@@ -47,42 +53,21 @@ def expand_conversations(
     ``turn`` (nulls last), then role, then text. Rows without ``conv_id`` form one conversation.
     Other columns are ignored, and no rows give no examples. Nothing is cut: a task holds one
     conversation at a time, which is no more than its last example.
+
+    The output grows with the square of a conversation's length, so a long one is dealt to many
+    tasks in batches of ``batch_examples``. That number doesn't change the result.
     """
-    role = "coalesce(role, '')"
-    other_opening = f"concat('{ROLE_OPENING}', {escaped(role)}, '{ROLE_CLOSING}')"
-    formatted = f"""concat(
-        coalesce({translate("role", _OPENINGS)}, {other_opening}),
-        {escaped("coalesce(text, '')")},
-        {translate("role", _CLOSINGS, OTHER_CLOSING)})"""
-    turn = f"struct(turn IS NULL, turn, {role} AS role, coalesce(text, '') AS text)"
-    format_turns = bind("role", "it.role", bind("text", "it.text", formatted))
-    turn_ends = f"""aggregate(
-        parts, array({len(START)}),
-        (ends, part) -> ends || array(element_at(ends, -1) + length(part)))"""
-    is_last = "i = size(roles) - 1"
-    is_target = f"roles[i] = '{TRAINED_ROLE}' OR {literal(keep_unanswered)} AND {is_last}"
-    targets = f"""transform(
-        filter(sequence(0, size(roles) - 1), i -> {is_target}),
-        i -> named_struct(
-            'start', ends[i], 'end', ends[i + 1],
-            'is_reply', roles[i] = '{TRAINED_ROLE}', 'is_last', {is_last}))"""
+    if batch_examples < 1:
+        raise ValueError("batch_examples must be positive")
     opening, closing = MARKERS[TRAINED_ROLE]
     untrained = 0 if train_closing else len(closing)
+    transcripts = _transcripts(_formatted_turns(conversations), keep_unanswered)
     return (
-        conversations.groupBy("conv_id")
-        .agg(*named(turns=f"sort_array(collect_list({turn}))"))
-        .selectExpr(
-            "conv_id", "turns.role AS roles", f"transform(turns, it -> {format_turns}) parts"
-        )
+        _batches(transcripts, batch_examples)
+        .selectExpr("conv_id", "whole", "first", "posexplode(targets) AS (place, target)")
         .selectExpr(
             "conv_id",
-            f"'{START}' || concat_ws('', parts) AS whole",
-            f"{bind('ends', turn_ends, targets)} AS targets",
-        )
-        .selectExpr("conv_id", "whole", "posexplode(targets) AS (example, target)")
-        .selectExpr(
-            "conv_id",
-            "example",
+            "first + place AS example",
             "left(whole, target.end) AS text",
             f"if(target.is_reply, target.start + {len(opening)}, target.end) AS loss_start",
             f"if(target.is_reply, target.end - {untrained}, target.end) AS loss_end",
@@ -150,5 +135,50 @@ def parsed_turns(example: str) -> str:
     return f"transform({parts}, part -> {bind('header', f'regexp_substr(part, {header})', turn)})"
 
 
+def _formatted_turns(conversations: DataFrame) -> DataFrame:
+    """Each turn's ``part`` of the formatted conversation, its ``end`` there, and ``is_last``."""
+    other_opening = f"concat('{ROLE_OPENING}', {escaped('role')}, '{ROLE_CLOSING}')"
+    part = f"""concat(
+        coalesce({translate("role", _OPENINGS)}, {other_opening}),
+        {escaped("text")},
+        {translate("role", _CLOSINGS, OTHER_CLOSING)})"""
+    order = ["turn NULLS LAST", "role", "text"]
+    so_far = over(["conv_id"], order, "ROWS UNBOUNDED PRECEDING")
+    return conversations.select(
+        "conv_id", "turn", *named(role="coalesce(role, '')", text="coalesce(text, '')")
+    ).selectExpr(
+        "conv_id",
+        f"{part} AS part",
+        f"role = '{TRAINED_ROLE}' AS is_reply",
+        f"int({len(START)} + sum(length({part})) {so_far}) AS end",
+        f"lead(false, 1, true) {over(['conv_id'], order)} AS is_last",
+    )
+
+
+def _transcripts(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
+    """Each conversation's ``whole`` formatted text, and the ``targets`` at which examples end."""
+    is_target = f"is_reply OR {literal(keep_unanswered)} AND is_last"
+    target = "struct(end - length(part) AS start, end, is_reply, is_last)"
+    return turns.groupBy("conv_id").agg(
+        *named(
+            whole=f"'{START}' || concat_ws('', sort_array(collect_list(struct(end, part))).part)",
+            targets=f"sort_array(collect_list({target}) FILTER (WHERE {is_target}))",
+        )
+    )
+
+
+def _batches(transcripts: DataFrame, size: int) -> DataFrame:
+    """At most so many ``targets`` a row, from number ``first`` on. Only long conversations move."""
+    is_long = f"size(targets) > {size}"
+    dealt = (
+        transcripts.where(is_long)
+        .selectExpr("*", f"explode_outer(sequence(0, size(targets) - 1, {size})) AS first")
+        .selectExpr("conv_id", "whole", f"slice(targets, first + 1, {size}) AS targets", "first")
+        .withColumns(exprs(whole="left(whole, element_at(targets, -1).end)"))
+        .repartition(shuffle_tasks(transcripts.sparkSession), "conv_id", "first")
+    )
+    return transcripts.where(f"NOT {is_long}").selectExpr("*", "0 AS first").unionByName(dealt)
+
+
 def _any_of(strings: list[str]) -> str:
     return "|".join(map(re.escape, strings))

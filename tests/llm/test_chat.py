@@ -2,6 +2,9 @@
 
 import hashlib
 import random
+from collections import Counter
+
+import pytest
 
 from ledgerloom.llm.chat import CONTROL_STRINGS, conversation_digests, expand_conversations
 
@@ -35,7 +38,8 @@ def test_end_markers_can_be_trained_and_unanswered_turns_kept(frame):
     assert masks == [("a&lt;/s>b</s>", False), ("Bye</s>", False), ("", True)]
 
 
-def test_any_conversation_can_be_read_back(frame):
+@pytest.mark.parametrize("batch", [2, 64])
+def test_any_conversation_can_be_read_back(frame, batch):
     rng = random.Random(6)
     pieces = [*CONTROL_STRINGS, *"&<[]/\n\\$é", "&amp;", "&lt;", "&#91;", "amp;", "INST]", "/s>"]
     roles = ["user", "assistant", "assistant", "system", "tool", None, "[INST]\n&lt;"]
@@ -55,9 +59,22 @@ def test_any_conversation_can_be_read_back(frame):
         trained = "".join(said for _, _, role, said in turns if role == "assistant")
         expected[conv_id] = (len(turns), sha256(transcript), len(trained), sha256(trained))
     table = frame(TURNS, rows).selectExpr("*", "1 AS turns", "2 AS example")
-    digests = conversation_digests(expand_conversations(table, keep_unanswered=True))
+    examples = expand_conversations(table, keep_unanswered=True, batch_examples=batch)
+    digests = conversation_digests(examples)
     assert {row.conv_id: row[1:5] for row in digests.collect()} == expected
 
 
+def test_a_long_conversation_is_expanded_by_several_tasks(frame, settings):
+    settings({"spark.sql.shuffle.partitions": "8"})
+    long = [(2, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(401)]
+    table = frame(TURNS, [*DIALOGUE, *long, (3, 0, "user", "alone")])
+    dealt = expand_conversations(table, batch_examples=3).selectExpr("*", "spark_partition_id()")
+    rows = dealt.collect()
+    whole = expand_conversations(table, batch_examples=1000).collect()
+    assert sorted(row[:-1] for row in rows) == sorted(map(tuple, whole))
+    tasks = Counter(row[-1] for row in rows if row.conv_id == 2)
+    assert tasks.total() == 200 and max(tasks.values()) < 60
+
+
 def test_no_conversations(frame):
     assert conversation_digests(expand_conversations(frame(TURNS, []))).collect() == []
