@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.llm.chat import expand_conversations
 from ledgerloom.llm.corpus import read_table
 from ledgerloom.llm.decontamination import flag_contamination
 from ledgerloom.llm.language_model import katz_model
@@ -109,6 +110,11 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
         )
 
 
+def chat_examples(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A training example for each assistant turn, with the span of its loss mask."""
+    return expand_conversations(read_table(spark, source_dir, "conversations"))
+
+
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's main counts and its verdict. ``base_failed``: too short or too repetitive."""
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
