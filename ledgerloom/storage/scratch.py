@@ -1,10 +1,12 @@
 """Working space in the folder that all executors share."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,10 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The copies that were made within the innermost ``temporary_copies`` block.
 _copies: ContextVar[list[str]] = ContextVar("copies")
+# The cleanup settings that a session's open workspaces found. They share this stack, so that the
+# last to end restores the original in whatever order threads end them.
+_cleanup_before: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_cleanup_lock = threading.Lock()
 
 
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -42,9 +48,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_scratch_path(spark, "rows")
     copy = written_to(path, rows)
+    _remove_later(spark, path)
+    return copy
+
+
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the stages in turn, and ``materialize`` what each returns.
+
+    Once a result is written, the one before it and the stage's own copies are removed. So the
+    shared folder holds two results at most, however many stages there are.
+    """
+    spark, superseded = rows.sparkSession, None
+    for stage in stages:
+        path = new_scratch_path(spark, "stage")
+        with temporary_copies(spark):
+            rows = written_to(path, stage(rows))
+        _remove_later(spark, path)
+        if superseded:
+            Files(spark, superseded).remove(superseded)
+        superseded = path
+    return rows
+
+
+def _remove_later(spark: SparkSession, path: str) -> None:
     Files(spark, path).remove_at_exit(path)
     _copies.get([]).append(path)
-    return copy
 
 
 @contextmanager
@@ -73,12 +101,15 @@ class Workspace:
 
     def __enter__(self) -> "Workspace":
         enable_adaptive_execution(self._spark)
-        self._cleanup_before = self._spark.conf.get(_SHUFFLE_CLEANUP)
-        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        with _cleanup_lock:
+            found = self._spark.conf.get(_SHUFFLE_CLEANUP)
+            _cleanup_before.setdefault(self._spark, []).append(found)
+            self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
         return self
 
     def __exit__(self, *error) -> None:
-        self._spark.conf.set(_SHUFFLE_CLEANUP, self._cleanup_before)
+        with _cleanup_lock:
+            self._spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before[self._spark].pop())
         self._files.remove(self._root)
 
     def new_path(self) -> str:

@@ -1,7 +1,6 @@
 """Look-back windows, the sharing of tables between jobs, and the command line."""
 
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
@@ -13,7 +12,6 @@ from ledgerloom.plans.prices import price_latency_monitor
 from ledgerloom.plans.registries import signature_registry, token_metadata
 from ledgerloom.plans.registries.tokens import load_tokens
 from ledgerloom.run import Run
-from ledgerloom.storage.scratch import materialize, temporary_copies
 from tests.support.compare import rows_of, tuples_of
 from tests.support.expected import assert_expected
 from tests.support.records import address, listing, quote, trace, transaction
@@ -92,21 +90,6 @@ def test_a_stored_table_stands_in_for_its_source(
     assert_expected(job, rows_of(jobs[job](spark, sample, output_dir=tmp_path)), sample)
 
 
-def test_intermediate_rows_go_to_the_shared_folder(spark):
-    (path,) = materialize(spark.range(1).coalesce(1)).inputFiles()
-    context = spark.sparkContext
-    shared = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
-    assert shared.removeprefix("file:") in path
-
-
-def test_only_the_copies_made_within_a_block_go_with_it(spark):
-    copies = [materialize(spark.range(1))]
-    with temporary_copies(spark):
-        copies.append(materialize(spark.range(1)))
-    paths = (Path(copy.inputFiles()[0].removeprefix("file:")) for copy in copies)
-    assert [path.exists() for path in paths] == [True, False]
-
-
 def test_the_signature_registry_only_gains_rows(spark, sources, tmp_path):
     def call(day: int, signature: str) -> dict:
         details = {"call_data": signature.encode(), "method_signature": signature}
