@@ -88,9 +88,10 @@ LABEL_SOURCES = (
         {"trader_frequencies": "frequency_label", "trader_dex_diversity": "diversity_label"},
     ),
     LabelSource(
-        load_smart_traders, "dex", "persona", {
-            "smart_dex_traders": "'Top 10% Dex Traders (Retail)'"
-        }
+        load_smart_traders,
+        "dex",
+        "persona",
+        {"smart_dex_traders": "'Top 10% Dex Traders (Retail)'"},
     ),
     LabelSource(_nft_traders, "nft", "usage", {"nft_traders_volume_usd": "label_name"}),
     LabelSource(_miners, "infrastructure", "persona", {"miners": "'Miner'"}),

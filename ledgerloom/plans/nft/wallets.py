@@ -152,9 +152,5 @@ def nft_unrealized_profit(spark: SparkSession, source_dir: str, **options) -> Da
     inputs = run.history(UNREALIZED_PROFIT)
     prices, today = load_prices(inputs), run.run_date
     floors = daily_floor_prices(inputs["decoded_events"], load_nft_transfers(inputs), prices, today)
-    profit = unrealised_profit(
-        _honest_actions(inputs), asked_floors(floors, today), paid_floors(
-            load_sales(inputs), prices
-        )
-    )
-    return run.replace(UNREALIZED_PROFIT, profit)
+    asked, paid = asked_floors(floors, today), paid_floors(load_sales(inputs), prices)
+    return run.replace(UNREALIZED_PROFIT, unrealised_profit(_honest_actions(inputs), asked, paid))
