@@ -4,16 +4,20 @@ Each stage takes what the one before has kept. Its result is written as Parquet
 lost executor costs a part of one stage and never the stages before.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.cli import add_query, write_result
 from ledgerloom.llm.corpus import read_table
 from ledgerloom.llm.decontamination import drop_contaminated
 from ledgerloom.llm.line_dedup import remove_repeated_lines
 from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.quality import drop_low_quality
 from ledgerloom.llm.simhash import drop_near_duplicates
-from ledgerloom.storage.scratch import materialize
+from ledgerloom.storage.scratch import in_stages
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +57,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    stages = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return in_stages(read_table(spark, sf_dir, "documents"), stages)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    add_query(parser, run)
+    write_result(parser.parse_args())

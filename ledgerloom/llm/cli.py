@@ -2,13 +2,17 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.llm import queries
 from ledgerloom.session import build_session
 from ledgerloom.storage.scratch import temporary_copies
 
-COMMANDS = {
+Query = Callable[[SparkSession, str], DataFrame]
+
+COMMANDS: dict[str, Query] = {
     "quality": queries.quality_verdicts,
     "line-dedup": queries.deduplicated_lines,
     "near-dedup": queries.simhash_components,
@@ -22,21 +26,24 @@ COMMANDS = {
 }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="python -m ledgerloom.llm", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="OPERATOR")
-    for name, query in COMMANDS.items():
-        command = commands.add_parser(name, help=inspect.getdoc(query).splitlines()[0])
-        command.set_defaults(query=query)
-        command.add_argument("--source-dir", required=True, help="the folder of corpus tables")
-        command.add_argument("--output", required=True, help="a new folder for the Parquet result")
-        command.add_argument("--master", help="a Spark master, if spark-submit doesn't give one")
-    return parser
+def add_query(command: argparse.ArgumentParser, query: Query) -> None:
+    """Give a command the options with which ``write_result`` runs ``query``."""
+    command.set_defaults(query=query)
+    command.add_argument("--source-dir", required=True, help="the folder of corpus tables")
+    command.add_argument("--output", required=True, help="a new folder for the Parquet result")
+    command.add_argument("--master", help="a Spark master, if spark-submit doesn't give one")
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = _parser().parse_args(argv)
+def write_result(arguments: argparse.Namespace) -> None:
     spark = build_session(arguments.master)
     with temporary_copies(spark):
         arguments.query(spark, arguments.source_dir).write.parquet(arguments.output)
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(prog="python -m ledgerloom.llm", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="OPERATOR")
+    for name, query in COMMANDS.items():
+        add_query(commands.add_parser(name, help=inspect.getdoc(query).splitlines()[0]), query)
+    write_result(parser.parse_args(argv))
     return 0

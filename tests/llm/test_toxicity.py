@@ -21,9 +21,8 @@ def test_held_out_documents_are_told_apart(spark, data_dir):
 def test_document_labels_teach_which_sentences_offend(documents, frame):
     insults = ["", "", "", "You grumpf!", "What a GRUMPFER."]
     rows = [(n, f"{prose(40, n)}. {insults[n % 5]} {prose(30, n + 500)}") for n in range(150)]
-    marks = [(n, int(n % 5 > 2)) for n in range(150)] + [
-        (3, 0), (4, 1), (5, None), (None, 1), (9002, 1)
-    ]
+    marks = [(n, int(n % 5 > 2)) for n in range(150)]
+    marks += [(3, 0), (4, 1), (5, None), (None, 1), (9002, 1)]
     model = fit_toxicity(documents(rows + ODD_ROWS[:-1], "toxic"), frame(LABELS, marks))
 
     text = f"É😀 {prose(30_000, seed=900)}. Such a grumpfish bén, GRUMPF! The end.\nGrumpf"
