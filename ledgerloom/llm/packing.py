@@ -23,6 +23,8 @@ from ledgerloom.storage.scratch import materialize
 SEQUENCE_LENGTH = 2048
 # Ids are kept as little-endian unsigned 32-bit integers in a binary column.
 ID_BYTES = 4
+# The starts of up to so many partitions, two integers each, are broadcast. More are shuffled.
+MAX_BROADCAST_PARTS = 2**22
 
 
 def default_tokenizer_file() -> Path:
@@ -57,9 +59,11 @@ def pack_documents(
     part_starts = documents.sparkSession.createDataFrame(
         pa.table({"part": totals["part"], "base": offsets_of(totals["tokens"].to_numpy())[:-1]})
     )
+    if len(totals) <= MAX_BROADCAST_PARTS:
+        part_starts = F.broadcast(part_starts)
     first, last = (f"({token}) DIV {sequence_length}" for token in ("at", "at + doc_tokens - 1"))
     return (
-        tokenized.join(F.broadcast(part_starts), "part")
+        tokenized.join(part_starts, "part")
         .selectExpr("*", "base + tokens_before AS at")
         .selectExpr("*", f"explode(sequence({first}, {last})) AS sequence_id")
         .selectExpr("*", f"sequence_id * {sequence_length} - at AS window_start")
