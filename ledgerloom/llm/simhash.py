@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.functions.expressions import named
 from ledgerloom.llm.arrays import run_offsets, slices
@@ -70,10 +71,14 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
-    """One unchanged row of each group: that of its first document, once even if it is repeated."""
+    """One unchanged row of each group: that of its first document, once even if it is repeated.
+
+    Of rows with the same id and text, the one stays whose other columns come first as JSON text.
+    """
     firsts = near_duplicate_groups(documents, **options).where("document = first")
     rows = wrapped(documents).join(firsts.select("document"), "document", "left_semi")
-    return unwrapped(rows.dropDuplicates(["document"]))
+    details = F.to_json(F.col("row").dropFields("text"))
+    return unwrapped(rows.groupBy("document").agg(F.min_by("row", details).alias("row")))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

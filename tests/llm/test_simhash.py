@@ -89,5 +89,11 @@ def test_one_row_of_each_group_stays(documents):
     assert Counter(drop_near_duplicates(table).collect()) == Counter(expected)
 
 
+def test_other_columns_settle_a_tie_of_id_and_text(frame):
+    table = frame("doc_id bigint, text string, source string", [(1, "same", it) for it in "bac"])
+    tagged = table.selectExpr("*", "map('from', source) AS tags")
+    assert drop_near_duplicates(tagged).collect() == [(1, "same", "a", {"from": "a"})]
+
+
 def test_no_documents(documents):
     assert drop_near_duplicates(documents([])).collect() == []
