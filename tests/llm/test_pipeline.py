@@ -1,3 +1,7 @@
+from collections import Counter
+
+import pytest
+
 from corpus_pipeline import STAGES, run
 from ledgerloom.storage.scratch import materialize
 from tests.llm.texts import CLASHING, ODD_ROWS, prose
@@ -39,6 +43,27 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, documents, fra
     assert texts[2] == (prose(60, seed=22), len(prose(60, seed=22)))
 
 
+@pytest.mark.parametrize(
+    ("name", "staying"),
+    [
+        ("quality_rules", [9006, 9006, 9006, None]),
+        ("line_dedup", [9001, 9002, 9003, 9004, 9005, 9006, 9006, 9006, None, None]),
+        ("simhash_near_dedup", [9001, 9004, 9005, 9006, 9006, None]),
+        ("benchmark_decontamination", [9001, 9002, 9003, 9004, 9005, 9006, None, None]),
+        ("packing", [9001, 9002, 9003, 9004, 9005, 9006, 9006, 9006, None, None]),
+    ],
+)
+def test_a_stage_needs_no_other_to_remove_odd_rows(
+    spark, documents, frame, tmp_path, name, staying
+):
+    items = [(1, prose(40, seed=1)), (2, None), (None, "")]
+    benchmark = frame("item_id bigint, text string", items)
+    write_corpus(tmp_path, documents(ODD_ROWS[:-2], *CLASHING), benchmark)
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    result = dict(STAGES)[name](spark, docs, str(tmp_path))
+    assert Counter(row.doc_id for row in result.collect()) == Counter(staying)
+
+
 def test_an_empty_corpus(spark, documents, frame, tmp_path):
     write_corpus(tmp_path, documents([]), frame("item_id bigint, text string", []))
     assert run(spark, str(tmp_path)).collect() == []
