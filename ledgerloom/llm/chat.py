@@ -54,8 +54,8 @@ def expand_conversations(
     Other columns are ignored, and no rows give no examples. Nothing is cut: a task holds one
     conversation at a time, which is no more than its last example.
 
-    The output grows with the square of a conversation's length, so a long one is dealt to many
-    tasks in batches of ``batch_examples``. That number doesn't change the result.
+    The output grows with the square of a conversation's length, so one with more than
+    ``batch_examples`` examples is dealt to many tasks in such batches, and marked as ``is_long``.
     """
     if batch_examples < 1:
         raise ValueError("batch_examples must be positive")
@@ -64,7 +64,7 @@ def expand_conversations(
     transcripts = _transcripts(_formatted_turns(conversations), keep_unanswered)
     return (
         _batches(transcripts, batch_examples)
-        .selectExpr("conv_id", "whole", "first", "posexplode(targets) AS (place, target)")
+        .selectExpr("*", "posexplode(targets) AS (place, target)")
         .selectExpr(
             "conv_id",
             "first + place AS example",
@@ -72,6 +72,7 @@ def expand_conversations(
             f"if(target.is_reply, target.start + {len(opening)}, target.end) AS loss_start",
             f"if(target.is_reply, target.end - {untrained}, target.end) AS loss_end",
             "target.is_last",
+            "is_long",
         )
     )
 
@@ -82,6 +83,11 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
     Gives the number and the digest of the turns in the last example, the length and the digest of
     all text under the loss masks, and the length and number of the examples.
     """
+    # Taken apart, the short conversations still lie together and need no second shuffle.
+    return _digests(examples.where("NOT is_long")).union(_digests(examples.where("is_long")))
+
+
+def _digests(examples: DataFrame) -> DataFrame:
     reply = unescaped("substring(text, loss_start + 1, loss_end - loss_start)")
     transcript = r"concat_ws('', transform(turns, it -> concat(it.role, '\n', it.text, '\n')))"
     return (
@@ -174,10 +180,11 @@ def _batches(transcripts: DataFrame, size: int) -> DataFrame:
         transcripts.where(is_long)
         .selectExpr("*", f"explode_outer(sequence(0, size(targets) - 1, {size})) AS first")
         .selectExpr("conv_id", "whole", f"slice(targets, first + 1, {size}) AS targets", "first")
-        .withColumns(exprs(whole="left(whole, element_at(targets, -1).end)"))
+        .withColumns(exprs(whole="left(whole, element_at(targets, -1).end)", is_long="true"))
         .repartition(shuffle_tasks(transcripts.sparkSession), "conv_id", "first")
     )
-    return transcripts.where(f"NOT {is_long}").selectExpr("*", "0 AS first").unionByName(dealt)
+    short = transcripts.where(f"NOT {is_long}").selectExpr("*", "0 AS first", "false AS is_long")
+    return short.unionByName(dealt)
 
 
 def _any_of(strings: list[str]) -> str:

@@ -70,8 +70,9 @@ def test_a_long_conversation_is_expanded_by_several_tasks(frame, settings):
     table = frame(TURNS, [*DIALOGUE, *long, (3, 0, "user", "alone")])
     dealt = expand_conversations(table, batch_examples=3).selectExpr("*", "spark_partition_id()")
     rows = dealt.collect()
-    whole = expand_conversations(table, batch_examples=1000).collect()
-    assert sorted(row[:-1] for row in rows) == sorted(map(tuple, whole))
+    undealt = expand_conversations(table, batch_examples=1000)
+    expected = undealt.withColumn("is_long", undealt.conv_id == 2).collect()
+    assert sorted(row[:-1] for row in rows) == sorted(map(tuple, expected))
     tasks = Counter(row[-1] for row in rows if row.conv_id == 2)
     assert tasks.total() == 200 and max(tasks.values()) < 60
 
