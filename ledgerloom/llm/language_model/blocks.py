@@ -1,10 +1,11 @@
 """Texts as blocks of word ids.
 
-A block holds a few megabytes of whole documents as ``tokens``, which point into its own list of
+A block holds some megabytes of whole documents as ``tokens``, which point into its own list of
 ``words``. Only these lists are matched with the vocabulary, so a frequent word is no hot key, and
 the vocabulary is never broadcast. Words are told apart by 64-bit hashes and numbered by frequency.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,16 +33,28 @@ START, UNKNOWN = 0, 1
 # What stands in for a hash at the start and at the end of a text. The end is counted like a word.
 _START_HASH, _END_HASH = 0, 1
 
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 2**23, 2**27
+BYTES_PER_TOKEN = 8
+_PARCEL_RECORDS = 32
+
 _BLOCK = "training boolean, doc_ids array<bigint>, size bigint, words binary, tokens binary"
 
 
+def block_bytes_for(corpus_bytes: int) -> int:
+    """The block size that keeps parcels worth sending, as far as a task's memory allows.
+
+    Every block sends to every shard, and there are about as many shards as blocks. So the size must
+    grow with the square root of the corpus: it is 8 MB up to 270 GB, and 128 MB from 70 TB on.
+    """
+    wanted = math.isqrt(corpus_bytes * BYTES_PER_TOKEN * _PARCEL_RECORDS)
+    return min(max(wanted, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+
+
 def hashed_blocks(documents: DataFrame, training: str, block_bytes: int) -> DataFrame:
     """Blocks whose words are hashes with counts. All or none of a block meet ``training``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            halves = (batch.filter(pc.equal(batch["training"], flag)) for flag in (True, False))
-            yield from map(_hashed_block, slices(halves, block_bytes))
+        return map(_hashed_block, _full_blocks(batches, block_bytes))
 
     return (
         documents.selectExpr(
@@ -120,6 +133,19 @@ class Block:
         return self._words[grouping.keys], grouping
 
 
+def _full_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A partition's rows by ``training``, in blocks that are filled across Spark's batches."""
+    held = {True: [], False: []}
+    for batch in batches:
+        for flag, parts in held.items():
+            parts.append(batch.filter(pc.equal(batch["training"], flag)))
+            if sum(part["text"].nbytes for part in parts) > block_bytes:
+                blocks = list(slices([pa.concat_batches(parts)], block_bytes))
+                parts[:] = blocks[-1:]
+                yield from blocks[:-1]
+    yield from slices(map(pa.concat_batches, filter(None, held.values())), block_bytes)
+
+
 def _hashed_block(batch: pa.RecordBatch) -> pa.RecordBatch:
     streams = []
     for part in slices([batch]):

@@ -12,7 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgerloom.llm.arrays import run_sums
-from ledgerloom.llm.language_model.blocks import Block, Vocabulary, hashed_blocks
+from ledgerloom.llm.language_model.blocks import (
+    BYTES_PER_TOKEN,
+    Block,
+    Vocabulary,
+    block_bytes_for,
+    hashed_blocks,
+)
 from ledgerloom.llm.language_model.discounts import PARTS, Discounts
 from ledgerloom.llm.language_model.tables import (
     COUNTS,
@@ -31,7 +37,6 @@ ADDED_COUNT = 0.1
 # Blocks are scored in so many passes, so that only that share of the lookups is on disk at a time.
 SCORING_PASSES = 3
 
-_BYTES_PER_TOKEN = 8
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 
@@ -84,15 +89,15 @@ class KatzModel:
 
 @contextmanager
 def katz_model(
-    documents: DataFrame, training: str = "true", order: int = 3, block_bytes: int = 2**23
+    documents: DataFrame, training: str = "true", order: int = 3, block_bytes: int | None = None
 ) -> Iterator[KatzModel]:
     """A model of all n-grams up to ``order`` of the documents that meet the condition ``training``.
 
     Its tables are removed when the ``with`` block ends; scores stay readable. Tokens are a text's
     words, with A-Z lowered, and an end mark. Nothing is pruned or sampled. A task works on
     ``block_bytes`` of text, or on an eighth as many n-grams, and needs some 30 times that in
-    memory. Larger blocks make fewer and fuller parcels, so raise it with the corpus as far as
-    memory allows.
+    memory. It doesn't change the model, and by default grows from 8 to 128 MB with the corpus. No
+    block is larger than an input partition.
 
     A null or empty text is the end mark alone. Repeated rows count each time, a row for which
     ``training`` is null is only scored, and ids and other columns play no part. All unseen words
@@ -102,13 +107,16 @@ def katz_model(
     if order < 1:
         raise ValueError("order must be positive")
     spark = documents.sparkSession
+    if block_bytes is None:
+        corpus_bytes = documents.selectExpr("sum(octet_length(text))").first()[0]
+        block_bytes = block_bytes_for(corpus_bytes or 0)
     with Workspace(spark) as work:
         with Workspace(spark) as preparation:
             hashed = preparation.table(hashed_blocks(documents, training, block_bytes))
             totals = ("sum(size)", "sum(if(training, size - size(doc_ids), 0))")
             all_tokens, train_tokens = (total or 0 for total in hashed.selectExpr(*totals).first())
             shards = max(
-                math.ceil(all_tokens * _BYTES_PER_TOKEN / block_bytes),
+                math.ceil(all_tokens * BYTES_PER_TOKEN / block_bytes),
                 spark.sparkContext.defaultParallelism,
             )
             vocabulary = Vocabulary.of(hashed.where("training"), shards, preparation)

@@ -9,15 +9,20 @@ class Files:
     """The Hadoop file system that holds ``root``: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def matching(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths that match a glob pattern, relative to ``folder``."""
         depth = pattern.count("/") + 1
-        matches = self._system.globStatus(self._path(f"{folder}/{pattern}")) or []
-        paths = (status.getPath().toString() for status in matches)
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        matches = self._system.globStatus(self._path(f"{folder}/{pattern}"))
+        if not matches:
+            return []
+        # Joined in the JVM, as fetching thousands of paths one by one takes three calls each.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))
 
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()

@@ -6,6 +6,7 @@ from functools import cache
 import pytest
 
 from ledgerloom.llm.language_model import katz_model
+from ledgerloom.llm.language_model.blocks import block_bytes_for, hashed_blocks
 from ledgerloom.llm.language_model.discounts import PARTS, Discounts
 from tests.llm.texts import CLASHING, ODD_ROWS, lowered_words
 
@@ -99,6 +100,21 @@ def test_nothing_to_train_on(documents, rows, expected):
         assert model.score_corpus().collect() == expected
 
 
+def test_blocks_are_filled_however_small_the_batches_are(documents, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    table = documents([(n, "ten bytes.") for n in range(300)]).coalesce(1)
+    blocks = hashed_blocks(table, "doc_id % 4 != 0", block_bytes=500).collect()
+    for training, sizes in ((True, [50, 50, 50, 50, 25]), (False, [50, 25])):
+        ids = [block.doc_ids for block in blocks if block.training == training]
+        assert list(map(len, ids)) == sizes
+        assert sorted(sum(ids, [])) == [n for n in range(300) if (n % 4 != 0) == training]
+
+
+def test_blocks_grow_with_the_square_root_of_the_corpus_within_bounds():
+    corpus_sizes = [0, 2**38, 2**40, 2**44, 2**46, 2**50]
+    assert [block_bytes_for(size) >> 20 for size in corpus_sizes] == [8, 8, 16, 64, 128, 128]
+
+
 def test_good_turing_discounts_free_the_mass_of_the_singletons():
     census = [0, 10_000, 2_500, 1_100, 620, 400, 280, 0]
     discounts = Discounts.good_turing(census)
