@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ledgerloom.llm.arrays import Grouping, Words, slices
+from ledgerloom.llm.arrays import Grouping, Words, reuse_freed_memory, slices
 from ledgerloom.llm.parcels import (
     contents,
     deliver,
@@ -54,6 +54,7 @@ def hashed_blocks(documents: DataFrame, training: str, block_bytes: int) -> Data
     """Blocks whose words are hashes with counts. All or none of a block meet ``training``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         return map(_hashed_block, _full_blocks(batches, block_bytes))
 
     return (

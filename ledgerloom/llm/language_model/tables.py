@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.functions.expressions import one_of
-from ledgerloom.llm.arrays import mix
+from ledgerloom.llm.arrays import mix, places_among
 from ledgerloom.llm.parcels import contents, receivers_of
 
 # A shard's n-grams of one order with their counts, and two parts that line up with them: the count
@@ -24,6 +24,8 @@ COUNTS, SUFFIX_COUNTS, WEIGHTS = "counts", "suffix_counts", "weights"
 SHARD_ROW = "shard bigint, census array<bigint>, parcel binary, part string, n int"
 
 _MAX_BUCKETS = 100_000
+# So many hashes stay in the processor's cache through all the steps of mixing.
+_HASHED_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
@@ -71,12 +73,13 @@ class Shard:
 
     def find(self, ngrams: np.ndarray) -> np.ndarray:
         """The places of ``ngrams``; for those that aren't here, the place after the last."""
-        places = pc.index_in(_hashes(ngrams), pa.array(_hashes(self.ngrams)))
-        return places.fill_null(len(self.counts)).to_numpy()
+        return places_among(_hashes(self.ngrams), _hashes(ngrams))
 
 
 def _hashes(ngrams: np.ndarray) -> np.ndarray:
-    hashes = np.uint64(len(ngrams))
-    for words in ngrams:
-        hashes = mix(hashes + words.view(np.uint64))
+    hashes = np.full(ngrams.shape[1], len(ngrams), np.uint64)
+    for start in range(0, len(hashes), _HASHED_AT_ONCE):
+        some = slice(start, start + _HASHED_AT_ONCE)
+        for words in ngrams[:, some]:
+            hashes[some] = mix(hashes[some] + words.view(np.uint64))
     return hashes

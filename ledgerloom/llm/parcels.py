@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerloom.llm.arrays import offsets_of, run_offsets
+from ledgerloom.llm.arrays import offsets_of, reuse_freed_memory, run_offsets
 
 MESSAGE = "receiver bigint, sender bigint, topic int, parcel binary"
 
@@ -116,6 +116,7 @@ def for_each_row(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         for batch in batches:
             for place in range(len(batch)):
                 (row,) = batch.slice(place, 1).to_pylist()
@@ -134,6 +135,7 @@ def for_each_group(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(group: pa.Table) -> pa.Table:
+        reuse_freed_memory()
         return pa.Table.from_pylist(list(function(group)), arrow_schema)
 
     return rows.groupBy(*keys).applyInArrow(apply, schema)
@@ -150,6 +152,7 @@ def deliver(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(owned: pa.Table, received: pa.Table) -> pa.Table:
+        reuse_freed_memory()
         return pa.Table.from_pylist(list(function(owned, received)), arrow_schema)
 
     return owners.groupBy(key).cogroup(messages.groupBy("receiver")).applyInArrow(apply, schema)
