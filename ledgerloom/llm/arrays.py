@@ -1,7 +1,5 @@
 """NumPy helpers for the work within a task: runs, hashes, and the words of a batch of texts."""
 
-import ctypes
-import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -13,19 +11,6 @@ IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # The masks of the low 0 to 8 bytes of a 64-bit integer.
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
-# The numbers of two options of the GNU C allocator.
-_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
-
-
-def reuse_freed_memory() -> None:
-    """Let this process keep up to 192 MB of freed memory for its next arrays, where it can.
-
-    By default the pages of every large temporary go back to the system, and getting them anew can
-    cost more than the arithmetic on them.
-    """
-    if sys.platform == "linux" and (set_option := getattr(ctypes.CDLL(None), "mallopt", None)):
-        set_option(_M_MMAP_THRESHOLD, 32 * 2**20)
-        set_option(_M_TRIM_THRESHOLD, 192 * 2**20)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
