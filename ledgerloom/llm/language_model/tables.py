@@ -24,6 +24,8 @@ COUNTS, SUFFIX_COUNTS, WEIGHTS = "counts", "suffix_counts", "weights"
 SHARD_ROW = "shard bigint, census array<bigint>, parcel binary, part string, n int"
 
 _MAX_BUCKETS = 100_000
+# A task works through a bucket shard by shard. One shard alone is hardly worth starting it for.
+_SHARDS_PER_BUCKET = 4
 # So many hashes stay in the processor's cache through all the steps of mixing.
 _HASHED_AT_ONCE = 2**15
 
@@ -46,9 +48,10 @@ class NgramTable:
 def ngram_table(spark: SparkSession, path: str, shards: int) -> Iterator[NgramTable]:
     """An empty table at a new ``path``, which the catalog knows for the length of a block."""
     table = NgramTable(spark, f"ngrams_{uuid.uuid4().hex}", shards)
+    buckets = max(shards // _SHARDS_PER_BUCKET, spark.sparkContext.defaultParallelism)
     spark.sql(
         f"""CREATE TABLE {table.name} ({SHARD_ROW}) USING parquet PARTITIONED BY (part, n)
-        CLUSTERED BY (shard) INTO {min(shards, _MAX_BUCKETS)} BUCKETS LOCATION '{path}'"""
+        CLUSTERED BY (shard) INTO {min(buckets, _MAX_BUCKETS)} BUCKETS LOCATION '{path}'"""
     )
     try:
         yield table
