@@ -152,25 +152,31 @@ def priced_grid(day_ends: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def priced_hourly_grid(
-    changes: DataFrame, tokens: DataFrame, prices: DataFrame, first: datetime, last: datetime
+    changes: DataFrame, tokens: DataFrame, prices: DataFrame, first: datetime | None, last: datetime
 ) -> DataFrame:
-    """Each account's balance after every hour from ``first`` to ``last``, at its opening price.
+    """Each account's balance after every hour through ``last``, at that hour's opening price.
 
-    All earlier changes are summed into the first hour, so the grid's hours bound the windows.
+    An account begins with its first change. If ``first`` is given, all earlier changes are summed
+    into that hour.
     """
     next_change = f"lead(block_hour) {over(ACCOUNT_KEY, ['block_hour'])}"
-    on_the_hour = f"price_minute >= {literal(first)} AND price_minute = {hour_of('price_minute')}"
+    openings = prices.where(f"price_minute = {hour_of('price_minute')}")
+    if first:
+        openings = openings.where(f"price_minute >= {literal(first)}")
+        carried_in = named(block_hour=f"greatest(block_hour, {literal(first)})")
+        changes = changes.groupBy(*ACCOUNT_KEY, *carried_in).agg(
+            *named(change=wide_total("change"))
+        )
     return (
         changes.where(f"block_hour <= {literal(last)}")
-        .groupBy(*ACCOUNT_KEY, *named(block_hour=f"greatest(block_hour, {literal(first)})"))
-        .agg(*named(change=wide_total("change")))
         .withColumns(exprs(until=f"least({next_change} - INTERVAL 1 HOUR, {literal(last)})"))
         .transform(_running_balances, tokens, "block_hour")
+        .transform(spread, ACCOUNT_KEY, "block_hour")
         .selectExpr(
             "*", "explode(sequence(0, int(CAST(until - block_hour AS INTERVAL HOUR)))) AS n"
         )
         .withColumns(exprs(block_hour="block_hour + n * INTERVAL 1 HOUR"))
-        .transform(with_price, prices.where(on_the_hour), "token_address", at="block_hour")
+        .transform(with_price, openings, "token_address", at="block_hour")
         .withColumns(exprs(balance_usd="balance * price_usd"))
     )
 
@@ -227,20 +233,23 @@ def wallet_balance_grid(spark: SparkSession, source_dir: str, **options) -> Data
 
 
 def wallet_balance_grid_hourly(
-    spark: SparkSession, source_dir: str, hours: int = 24, **options
+    spark: SparkSession, source_dir: str, hours: int | None = None, **options
 ) -> DataFrame:
-    """Give every wallet a priced balance of each of its tokens for each of the last ``hours``.
+    """Give every wallet a priced balance of each of its tokens for every hour.
 
-    The balances come from the whole history. As in the daily grid, tokens whose events don't
-    explain their balances are left out.
+    The grid runs from each account's first change through the hour of the run. With ``hours`` only
+    so many of the last are built, still from the whole history. As in the daily grid, tokens whose
+    events don't explain their balances are left out.
     """
+    if hours is not None and hours < 1:
+        raise ValueError("hours must be positive")
     run = Run(spark, source_dir, **options)
     inputs = run.history(HOURLY_GRID)
     tokens = load_tokens(inputs)
     changes = inputs.reusable(HOURLY_CHANGES, lambda it: hourly_changes(it["token_events"]))
     overdrawn = day_end_balances(changes, tokens, run.run_date).where(IS_OVERDRAWN)
     last = run.run_time.replace(minute=0, second=0, microsecond=0)
-    first = last - timedelta(hours=hours - 1)
+    first = None if hours is None else last - timedelta(hours=hours - 1)
     compliant = not_in(changes, overdrawn, ASSET_KEY)
     return run.report(
         HOURLY_GRID, priced_hourly_grid(compliant, tokens, load_prices(inputs), first, last)

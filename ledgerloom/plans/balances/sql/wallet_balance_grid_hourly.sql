@@ -1,6 +1,6 @@
 -- uses: rolling_balances_hourly, noncompliant_tokens, asset_prices
 WITH reach AS (
-    SELECT *, unnest(generate_series(greatest(block_hour, TIMESTAMP '2024-03-02 13:00:00'),
+    SELECT *, unnest(generate_series(block_hour,
         TIMESTAMP '2024-03-03 12:00:00', INTERVAL 1 HOUR)) AS grid_hour
     FROM rolling_balances_hourly ANTI JOIN noncompliant_tokens USING (blockchain, token_address)
 )

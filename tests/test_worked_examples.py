@@ -408,3 +408,23 @@ def test_the_hourly_grid_carries_old_balances_in(run_job):
         (OTHER, 11, 4, 8),
         (OTHER, 12, 4, None),
     ]
+
+
+def test_the_hourly_grid_runs_from_each_first_change_through_the_run_hour(run_job):
+    minted, sent, last = datetime(2024, 2, 27, 5), datetime(2024, 3, 1, 7), datetime(2024, 3, 3, 12)
+    grid, _ = run_job(
+        balances.wallet_balance_grid_hourly,
+        token_listings=[listing(1, TOKEN)],
+        minute_prices=[quote(2.0, TOKEN, price_minute=hour) for hour in (minted, sent)],
+        token_events=[
+            token_event(1, TOKEN, address(0), WALLET, amount_raw="9", block_time=minted),
+            token_event(2, TOKEN, WALLET, OTHER, amount_raw="4", block_time=sent),
+        ],
+    )
+    hours = [minted + timedelta(hours=n) for n in range((last - minted) // timedelta(hours=1) + 1)]
+    held = [(WALLET, hour, 9 if hour < sent else 5) for hour in hours]
+    held += [(OTHER, hour, 4) for hour in hours if hour >= sent]
+    assert tuples_of(grid, "wallet_address", "block_hour", "balance", "balance_usd") == [
+        (wallet, hour, balance, 2 * balance if hour in (minted, sent) else None)
+        for wallet, hour, balance in held
+    ]
