@@ -93,7 +93,7 @@ KINDS = {
         cues="ip address host server client",
     ),
     "card": Kind(
-        hint=r"[0-9](?:[ -]?[0-9]){12}",
+        hint=r"[0-9](?:[ .-]?[0-9]){12}",
         strict=r"([0-9](?:[ -]?[0-9]){12,}+)",
         loose=r"(?<![0-9.])([0-9]{14,19}|[0-9]{4}(?:[ .-][0-9]{4}){3})(?![0-9])",
         is_valid=lambda span: 14 <= len(_digits(span)) <= 19 and _passes_luhn(_digits(span)),

@@ -5,9 +5,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from ledgerloom.llm.personal_data import find_personal_data
+from ledgerloom.llm.personal_data.labelers import KINDS, candidates
 from ledgerloom.llm.personal_data.learning import estimate_accuracies, fit_classifier
 from tests.llm.texts import CLASHING, ODD_ROWS
 
@@ -72,6 +74,36 @@ def test_the_classifier_adds_other_forms_and_leaves_look_alikes(documents):
     assert found == expected
 
 
+def test_a_card_number_with_dots_is_found(documents):
+    (row,) = find_personal_data(documents([(1, "card 4111.1111.1111.1111")])).collect()
+    assert ("card", 5, 24, False) in row.spans
+
+
+# Made up for the test, in the forms that each kind takes.
+FORMS = {
+    "email": ["jo@example.org", "jo [at] example [dot] org", "jo(at)example.org"],
+    "ip": ["192.0.2.1", "2001:db8:0:0:0:0:0:1"],
+    "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"],
+    "phone": ["+1 415 555 0133", "(415)555-0133", "415.555.0133"],
+    "national_id": ["123-45-6789"],
+    "secret": ["AKIAEXAMPLEEXAMPLE", "example_example_1", "1exampleexampleexample"],
+    "name": ["Mary Example", "Dr. Sample", "Mme Marie Exemple"],
+}
+
+
+@pytest.mark.parametrize("name", KINDS)
+def test_every_line_with_a_candidate_matches_the_hint(name):
+    rng = random.Random(7)
+    variants = (
+        "".join(rng.choice(" .-:_()+0aZé") if rng.random() < 0.1 else it for it in form)
+        for form in FORMS[name] * 2000
+    )
+    lines = sorted({line for line in variants if any(candidates(name, line))})
+    assert set(lines) > set(FORMS[name])
+    hinted = pc.match_substring_regex(lines, KINDS[name].hint).to_pylist()
+    assert [line for line, is_hinted in zip(lines, hinted) if not is_hinted] == []
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "nothing here")]])
 def test_nothing_to_learn_from(documents, rows):
     assert find_personal_data(documents(rows)).collect() == [(doc_id, []) for doc_id, _ in rows]
