@@ -12,7 +12,6 @@ IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, by the finaliser of SplitMix64."""
     mixed = values.astype(np.uint64)
@@ -49,49 +48,6 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
-def sorting_order(keys: np.ndarray) -> np.ndarray:
-    """The stable order of non-negative integers.
-
-    NumPy sorts values several times faster than it finds their order, so each key carries its place
-    in its low bits. Keys that are too wide for that are sorted digit by digit, the lowest first.
-    """
-    place_bits = len(keys).bit_length()
-
-    def by_digit(digits: np.ndarray) -> np.ndarray:
-        packed = digits.astype(np.uint64)
-        packed <<= place_bits
-        packed |= np.arange(len(keys), dtype=np.uint64)
-        packed.sort()
-        packed &= 2**place_bits - 1
-        return packed.view(np.int64)
-
-    order, digit_bits = by_digit(keys), 64 - place_bits
-    for shift in range(digit_bits, int(keys.max(initial=0)).bit_length(), digit_bits):
-        order = order[by_digit(keys[order] >> shift)]
-    return order
-
-
-def places_among(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each ``wanted`` unsigned 64-bit hash stands among the ``known``, or else their number.
-
-    Each known hash claims the slot that its high bits name. The few that lose theirs to another are
-    scrambled and searched in the same way, by those wanted hashes that met a stranger.
-    """
-    if not len(known) or not len(wanted):
-        return np.full(len(wanted), len(known))
-    bits = len(known).bit_length() + 1
-    table = np.full(2**bits, len(known), np.min_scalar_type(len(known)))
-    slots = (known >> 64 - bits).view(np.int64)
-    own_places = np.arange(len(known), dtype=table.dtype)
-    table[slots] = own_places
-    places = table[(wanted >> 64 - bits).view(np.int64)].astype(np.int64)
-    losers = np.flatnonzero(table[slots] != own_places)
-    unsure = np.flatnonzero((places < len(known)) & (known.take(places, mode="clip") != wanted))
-    among_losers = places_among(mix(known[losers]), mix(wanted[unsure]))
-    places[unsure] = np.append(losers, len(known))[among_losers]
-    return places
-
-
 def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts, one after the other, and their offsets."""
     texts = texts.cast(pa.large_binary())
@@ -163,34 +119,3 @@ class Words:
 
     def _bytes_between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return self._eight_bytes[starts] & _LOW_BYTES[np.minimum(ends - starts, 8)]
-
-
-class Grouping:
-    """The groups of equal records in a matrix of non-negative integers with a row per field.
-
-    Attributes:
-        keys: The distinct records, sorted.
-        sizes: How often each occurs.
-    """
-
-    def __init__(self, records: np.ndarray):
-        key, span = records[0], int(records[0].max(initial=0)) + 1
-        for field in records[1:]:
-            radix = int(field.max(initial=0)) + 1
-            if span * radix >= 2**63:
-                key, span = np.unique(key, return_inverse=True)[1], len(key)
-            key, span = key * radix + field, span * radix
-        self._order = sorting_order(key)
-        self._offsets = run_offsets(key[self._order])
-        self.keys = records.take(self._order[self._offsets[:-1]], axis=1)
-        self.sizes = np.diff(self._offsets)
-
-    def sums(self, values: np.ndarray) -> np.ndarray:
-        """Each group's sum of the records' ``values``."""
-        return run_sums(values[self._order], self._offsets)
-
-    def spread(self, values: np.ndarray) -> np.ndarray:
-        """For each record, the one of the ``values`` that belongs to its group."""
-        spread = np.empty(len(self._order), values.dtype)
-        spread[self._order] = np.repeat(values, self.sizes)
-        return spread

@@ -14,17 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ledgerloom.llm.arrays import Grouping, Words, slices
-from ledgerloom.llm.parcels import (
-    contents,
-    deliver,
-    for_each_row,
-    pack,
-    receivers_of,
-    reply,
-    send,
-    unpack,
-)
+from ledgerloom.functions.expressions import named
+from ledgerloom.llm.arrays import Words, slices
+from ledgerloom.operators.lookups import lookup
 from ledgerloom.operators.ranking import with_rank
 from ledgerloom.storage.scratch import Workspace
 
@@ -34,19 +26,19 @@ START, UNKNOWN = 0, 1
 _START_HASH, _END_HASH = 0, 1
 
 MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 2**23, 2**27
-BYTES_PER_TOKEN = 8
-_PARCEL_RECORDS = 32
+_GROWTH = 256
 
-_BLOCK = "training boolean, doc_ids array<bigint>, size bigint, words binary, tokens binary"
+_BLOCK = """training boolean, size bigint, doc_ids array<bigint>, words array<bigint>,
+    counts array<bigint>, tokens array<int>"""
 
 
 def block_bytes_for(corpus_bytes: int) -> int:
-    """The block size that keeps parcels worth sending, as far as a task's memory allows.
+    """The block size that keeps a frequent n-gram's rows few, as far as a task's memory allows.
 
-    Every block sends to every shard, and there are about as many shards as blocks. So the size must
-    grow with the square root of the corpus: it is 8 MB up to 270 GB, and 128 MB from 70 TB on.
+    Such an n-gram has a row in every block. So both the size and the number of blocks grow with the
+    square root of the corpus: the size is 8 MB up to 270 GB, and 128 MB from 70 TB on.
     """
-    wanted = math.isqrt(corpus_bytes * BYTES_PER_TOKEN * _PARCEL_RECORDS)
+    wanted = math.isqrt(corpus_bytes * _GROWTH)
     return min(max(wanted, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
 
 
@@ -69,43 +61,31 @@ def hashed_blocks(documents: DataFrame, training: str, block_bytes: int) -> Data
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``id`` of each ``word`` hash, and the number of hash ranges that it is searched in."""
+    """The ``id`` of each ``word`` hash."""
 
     words: DataFrame
-    shards: int
 
     @classmethod
-    def of(cls, blocks: DataFrame, shards: int, work: Workspace) -> "Vocabulary":
-        def send_words(block: dict) -> Iterator[dict]:
-            words = unpack([block["words"]], 2)
-            return send(words, receivers_of(words[0], shards))
-
-        def add_up(messages: pa.Table) -> pa.Table:
-            words, counts = contents(messages, 2)
-            words = Grouping(words[None])
-            return pa.table({"word": words.keys[0], "count": words.sums(counts)})
-
+    def of(cls, blocks: DataFrame, work: Workspace) -> "Vocabulary":
         counts = work.table(
-            for_each_row(blocks.select("words"), send_words)
-            .groupBy("receiver")
-            .applyInArrow(add_up, "word bigint, count bigint")
+            blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)")
             .where(f"word != {_START_HASH}")
+            .groupBy("word")
+            .agg(*named(count="sum(count)"))
         )
         ranked = with_rank(counts, [], ["-count", "word"])
-        return cls(ranked.selectExpr("word", f"rank + {UNKNOWN} AS id"), shards)
+        return cls(ranked.selectExpr("word", f"rank + {UNKNOWN} AS id"))
 
     def encode(self, blocks: DataFrame) -> DataFrame:
-        """The hashed ``blocks`` with ascending ids as their words."""
-        shards = self.shards
-
-        def ask(block: dict) -> Iterator[dict]:
-            hashes = unpack([block["words"]], 2)[:1]
-            return send(hashes, receivers_of(hashes[0], shards), block["block"])
-
-        shard = f"shiftright(shiftrightunsigned(word, 33) * {shards}, 31) AS shard"
-        questions = for_each_row(blocks.select("block", "words"), ask)
-        replies = deliver(questions, self.words.selectExpr("*", shard), "shard", _answer_with_ids)
-        return deliver(replies, blocks.drop("words"), "block", _with_ids, f"block bigint, {_BLOCK}")
+        """The hashed ``blocks`` with ids as their words."""
+        word_id = f"if(word = {_START_HASH}, {START}, coalesce(id, {UNKNOWN}))"
+        ids = (
+            blocks.selectExpr("block", "posexplode(words) AS (place, word)")
+            .transform(lookup, self.words, ["word"], id="id")
+            .groupBy("block")
+            .agg(*named(words=f"sort_array(collect_list(struct(place, {word_id} AS id))).id"))
+        )
+        return blocks.drop("words", "counts").join(ids, "block")
 
 
 class Block:
@@ -115,22 +95,26 @@ class Block:
         offsets: The offsets of the documents among the tokens. Each begins with ``START``.
     """
 
-    def __init__(self, row: dict):
-        (self._words,), (self._tokens,) = unpack([row["words"]], 1), unpack([row["tokens"]], 1)
-        # As the lowest id, START is also the first of the block's words.
+    def __init__(self, row: pa.RecordBatch | pa.Table):
+        self._words, self._tokens = (row[it][0].values.to_numpy() for it in ("words", "tokens"))
+        # As the first token, START is also the first of the block's words.
         self.offsets = np.append(np.flatnonzero(self._tokens == START), len(self._tokens))
 
-    def ngrams(self, order: int) -> tuple[np.ndarray, Grouping]:
-        """The distinct n-grams that end at the tokens, last word first, and the tokens' grouping.
+    def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams, last word first, and the place of the one that each token ends.
 
         Where a history would reach into the document before, it is filled with ``START``.
         """
-        fields = [self._tokens]
+        ngrams, places, earlier = self._words[None], self._tokens, self._tokens
+        radix = np.int64(len(self._words))
         for _ in range(order - 1):
-            fields.append(np.roll(fields[-1], 1))
-            fields[-1][self.offsets[:-1]] = START
-        grouping = Grouping(np.array(fields))
-        return self._words[grouping.keys], grouping
+            earlier = np.roll(earlier, 1)
+            earlier[self.offsets[:-1]] = START
+            encoded = pa.array(places * radix + earlier).dictionary_encode()
+            shorter, added = np.divmod(encoded.dictionary.to_numpy(), radix)
+            ngrams = np.vstack([ngrams.take(shorter, axis=1), self._words[added]])
+            places = encoded.indices.to_numpy()
+        return ngrams, places
 
 
 def _full_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -153,28 +137,13 @@ def _hashed_block(batch: pa.RecordBatch) -> pa.RecordBatch:
         marks = np.tile(np.array([_START_HASH, _END_HASH], np.uint64), len(part))
         streams.append(np.insert(words.hashes(), np.repeat(words.offsets, 2)[1:-1], marks))
     encoded = pa.array(np.concatenate(streams)).dictionary_encode()
-    hashes, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    tokens = places[encoded.indices.to_numpy()]
+    lists = {
+        "doc_ids": batch["doc_id"],
+        "words": encoded.dictionary.view(pa.int64()),
+        "counts": pa.array(np.bincount(encoded.indices.to_numpy())),
+        "tokens": encoded.indices,
+    }
     return pa.record_batch(
-        {
-            "training": batch["training"][:1],
-            "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-            "size": [len(tokens)],
-            "words": [pack([hashes.view(np.int64), np.bincount(tokens)], ascending=True)],
-            "tokens": [pack([tokens])],
-        }
+        {"training": batch["training"][:1], "size": [len(encoded)]}
+        | {name: pa.ListArray.from_arrays([0, len(it)], it) for name, it in lists.items()}
     )
-
-
-def _answer_with_ids(known: pa.Table, questions: pa.Table) -> Iterator[dict]:
-    (hashes,) = contents(questions, 1)
-    ids = known["id"].take(pc.index_in(hashes, known["word"])).fill_null(UNKNOWN).to_numpy()
-    return reply(questions, [np.where(hashes == _START_HASH, START, ids)])
-
-
-def _with_ids(blocks: pa.Table, replies: pa.Table) -> Iterator[dict]:
-    (block,) = blocks.to_pylist()
-    # A block's hashes are sorted and shards are hash ranges, so the replies line up by sender.
-    ids, places = np.unique(contents(replies.sort_by("sender"), 1)[0], return_inverse=True)
-    tokens = places[unpack([block["tokens"]], 1)]
-    yield block | {"words": pack([ids], ascending=True), "tokens": pack(tokens)}

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 # Counts above this are taken as reliable.
 MAX_DISCOUNTED = 5
@@ -14,10 +15,12 @@ PARTS = 2**12
 RESERVE = PARTS // 64
 
 
-def census_of(counts: np.ndarray) -> list[int]:
+def census_of(ngrams: DataFrame) -> list[int]:
     """How many counts are 0, 1, ... up to one above ``MAX_DISCOUNTED``, and how many are higher."""
     highest = MAX_DISCOUNTED + 2
-    return np.bincount(np.minimum(counts, highest), minlength=highest + 1).tolist()
+    capped = ngrams.selectExpr(f"least(count, {highest}) AS capped")
+    found = dict(capped.groupBy("capped").count().collect())
+    return [found.get(count, 0) for count in range(highest + 1)]
 
 
 @dataclass(frozen=True)
@@ -44,5 +47,9 @@ class Discounts:
     def freed(self, counts: np.ndarray) -> np.ndarray:
         return np.take(self.by_count, counts, mode="clip")
 
+    def freed_sql(self, count: str) -> str:
+        parts = ", ".join(f"{freed}L" for freed in self.by_count)
+        return f"array({parts})[int(least({count}, {len(self.by_count) - 1}))]"
+
     def kept(self, counts: np.ndarray) -> np.ndarray:
         return counts * PARTS - self.freed(counts)

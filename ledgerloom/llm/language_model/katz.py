@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,30 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgerloom.llm.arrays import run_sums
-from ledgerloom.llm.language_model.blocks import (
-    BYTES_PER_TOKEN,
-    Block,
-    Vocabulary,
-    block_bytes_for,
-    hashed_blocks,
-)
+from ledgerloom.llm.language_model.blocks import Block, Vocabulary, block_bytes_for, hashed_blocks
 from ledgerloom.llm.language_model.discounts import PARTS, Discounts
-from ledgerloom.llm.language_model.tables import (
-    COUNTS,
-    WEIGHTS,
-    NgramTable,
-    Shard,
-    ngram_table,
-    shards_of,
-)
-from ledgerloom.llm.language_model.training import store_counts, store_suffix_counts, store_weights
-from ledgerloom.llm.parcels import answers_in, contents, deliver, for_each_row, reply, send
+from ledgerloom.llm.language_model.tables import ngram_rows, with_stored
+from ledgerloom.llm.language_model.training import discounts_of, ngram_counts, with_weights
 from ledgerloom.storage.scratch import Workspace, materialize
 
 # What the plain unigram score adds to every count.
 ADDED_COUNT = 0.1
-# Blocks are scored in so many passes, so that only that share of the lookups is on disk at a time.
-SCORING_PASSES = 3
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
@@ -56,11 +40,13 @@ class KatzModel:
     ``doc_id``; ``n_tokens``, its words and one end mark; ``n_known``, those seen in training;
     ``score``, the log10 probability of the whole text; and ``unigram_score``, the same by additive
     smoothing of word counts alone, as a yardstick.
+
+    ``tables`` has each order's n-grams, with their ``count`` and their log ``weight`` as a context.
     """
 
     estimates: Estimates
     vocabulary: Vocabulary
-    table: NgramTable
+    tables: dict[int, DataFrame]
     corpus: DataFrame
     block_bytes: int
 
@@ -75,16 +61,15 @@ class KatzModel:
             return self._score_blocks(work.table(self.vocabulary.encode(blocks)))
 
     def _score_blocks(self, blocks: DataFrame) -> DataFrame:
-        orders, shards = list(self.estimates.discounts), self.table.shards
-        scores = []
-        for turn in range(SCORING_PASSES):
-            due = blocks.where(f"pmod(xxhash64(block), {SCORING_PASSES}) = {turn}")
-            questions = for_each_row(due.drop("doc_ids"), partial(_ask, orders, shards))
-            stored = self.table.read([COUNTS, WEIGHTS])
-            replies = deliver(questions, stored, "shard", _look_up)
-            evaluate = partial(_evaluate, self.estimates, shards)
-            scores.append(materialize(deliver(replies, due, "block", evaluate, _SCORES)))
-        return reduce(DataFrame.union, scores)
+        estimates = self.estimates
+        with Workspace(blocks.sparkSession) as work:
+            # Each order is a step of its own, so only its shuffle is on disk at a time.
+            found = [work.table(_look_up(blocks, table, n)) for n, table in self.tables.items()]
+            return materialize(
+                blocks.groupBy("block")
+                .cogroup(reduce(DataFrame.union, found).groupBy("block"))
+                .applyInArrow(lambda row, seen: _evaluate(estimates, row, seen), _SCORES)
+            )
 
 
 @contextmanager
@@ -95,9 +80,8 @@ def katz_model(
 
     Its tables are removed when the ``with`` block ends; scores stay readable. Tokens are a text's
     words, with A-Z lowered, and an end mark. Nothing is pruned or sampled. A task works on
-    ``block_bytes`` of text, or on an eighth as many n-grams, and needs some 30 times that in
-    memory. It doesn't change the model, and by default grows from 8 to 128 MB with the corpus. No
-    block is larger than an input partition.
+    ``block_bytes`` of text at a time, which doesn't change the model and by default grows from 8 to
+    128 MB with the corpus. No block is larger than an input partition.
 
     A null or empty text is the end mark alone. Repeated rows count each time, a row for which
     ``training`` is null is only scored, and ids and other columns play no part. All unseen words
@@ -113,60 +97,48 @@ def katz_model(
     with Workspace(spark) as work:
         with Workspace(spark) as preparation:
             hashed = preparation.table(hashed_blocks(documents, training, block_bytes))
-            totals = ("sum(size)", "sum(if(training, size - size(doc_ids), 0))")
-            all_tokens, train_tokens = (total or 0 for total in hashed.selectExpr(*totals).first())
-            shards = max(
-                math.ceil(all_tokens * BYTES_PER_TOKEN / block_bytes),
-                spark.sparkContext.defaultParallelism,
-            )
-            vocabulary = Vocabulary.of(hashed.where("training"), shards, preparation)
+            trained = hashed.where("training")
+            train_tokens = trained.selectExpr("sum(size - size(doc_ids))").first()[0] or 0
+            vocabulary = Vocabulary.of(trained, preparation)
             corpus = work.table(vocabulary.encode(hashed))
-        with ngram_table(spark, work.new_path(), shards) as table:
-            discounts = {}
-            for n in range(order, 0, -1):
-                discounts[n] = store_counts(table, corpus.where("training"), n)
-            for n in range(2, order + 1):
-                store_suffix_counts(table, n)
-                store_weights(table, n, discounts, train_tokens)
-            estimates = Estimates(train_tokens, discounts[1].ngrams, discounts)
-            yield KatzModel(estimates, vocabulary, table, corpus, block_bytes)
-
-
-def _ask(orders: list[int], shards: int, row: dict) -> Iterator[dict]:
-    block = Block(row)
-    for order in orders:
-        ngrams, _ = block.ngrams(order)
-        yield from send(ngrams, shards_of(ngrams, shards), row["block"], topic=order)
-
-
-def _look_up(rows: pa.Table, questions: pa.Table) -> Iterator[dict]:
-    """Answer with each n-gram's count and log weight; either is 0 if there is none."""
-    for order in questions["topic"].unique().to_pylist():
-        shard, asked = Shard(rows, order), questions.filter(pc.equal(questions["topic"], order))
-        values = np.zeros((2, len(shard.counts) + 1), np.int64)
-        for value, stored in zip(values, (shard.counts, shard.part(WEIGHTS)[0])):
-            value[: len(stored)] = stored
-        yield from reply(asked, values.take(shard.find(contents(asked, order)), axis=1))
-
-
-def _evaluate(
-    estimates: Estimates, shards: int, rows: pa.Table, replies: pa.Table
-) -> Iterator[dict]:
-    (row,) = rows.to_pylist()
+        with Workspace(spark) as counting:
+            trained = corpus.where("training")
+            counts = {n: counting.table(ngram_counts(trained, n)) for n in range(1, order)}
+            counts[order] = work.table(ngram_counts(trained, order))
+            discounts = {n: discounts_of(ngrams) for n, ngrams in counts.items()}
+            tables = {
+                n: work.table(with_weights(counts, n, discounts, train_tokens))
+                for n in range(1, order)
+            }
+        tables[order] = counts[order].selectExpr("*", "float(0) AS weight")
+        estimates = Estimates(train_tokens, discounts[1].ngrams, discounts)
+        yield KatzModel(estimates, vocabulary, tables, corpus, block_bytes)
+
+
+def _look_up(blocks: DataFrame, table: DataFrame, order: int) -> DataFrame:
+    """The count and log weight of those n-grams of each block that training saw."""
+    seen = with_stored(
+        ngram_rows(blocks, order).drop("count"), table, order, count="count", weight="weight"
+    )
+    return seen.selectExpr("block", f"{order} AS n", "int(place) AS place", "count", "weight")
+
+
+def _evaluate(estimates: Estimates, row: pa.Table, seen: pa.Table) -> pa.Table:
     block, counts, weights = Block(row), {}, {}
     for order in estimates.discounts:
         ngrams, tokens = block.ngrams(order)
-        answers = replies.filter(pc.equal(replies["topic"], order))
-        count, weight = answers_in(answers, shards_of(ngrams, shards), 2)
-        counts[order] = tokens.spread(count)
-        weights[order] = tokens.spread(weight.astype(np.uint32).view(np.float32))
+        found = seen.filter(pc.equal(seen["n"], order))
+        for by_order, name, kind in ((counts, "count", np.int64), (weights, "weight", np.float32)):
+            values = np.zeros(ngrams.shape[1], kind)
+            values[found["place"].to_numpy()] = found[name].to_numpy()
+            by_order[order] = values[tokens]
 
     places = np.delete(np.arange(block.offsets[-1]), block.offsets[:-1])
     offsets = block.offsets - np.arange(len(block.offsets))
     word_counts = counts[1][places]
     smoothed_total = estimates.train_tokens + ADDED_COUNT * (estimates.vocabulary_size + 1)
     scores = {
-        "doc_id": row["doc_ids"],
+        "doc_id": row["doc_ids"][0].values,
         "n_tokens": np.diff(offsets),
         "n_known": run_sums(np.sign(word_counts), offsets),
         "unigram_score": run_sums(np.log10((word_counts + ADDED_COUNT) / smoothed_total), offsets),
@@ -174,7 +146,7 @@ def _evaluate(
             _log_probabilities(estimates, counts, weights, len(counts), places), offsets
         ),
     }
-    yield from pa.table(scores).to_pylist()
+    return pa.table(scores)
 
 
 def _log_probabilities(

@@ -1,85 +1,52 @@
-"""The stored n-grams: a Parquet table, partitioned by order and bucketed by the n-gram's hash.
+"""N-grams as rows, with a column of word ids per place: ``w0`` is the last word.
 
-As whole n-grams are hashed, shards are even however frequent a word or a context is. As the table
-is bucketed, lookups are shuffled to it and it stays where it is.
+A block gives one row per distinct n-gram, so even the most frequent has only a row per block.
 """
 
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.functions.expressions import one_of
-from ledgerloom.llm.arrays import mix, places_among
-from ledgerloom.llm.parcels import contents, receivers_of
+from ledgerloom.llm.language_model.blocks import Block
 
-# A shard's n-grams of one order with their counts, and two parts that line up with them: the count
-# of each n-gram less its first word, and its backoff weight as a context.
-COUNTS, SUFFIX_COUNTS, WEIGHTS = "counts", "suffix_counts", "weights"
-SHARD_ROW = "shard bigint, census array<bigint>, parcel binary, part string, n int"
+_ROWS_AT_ONCE = 2**16
 
-_MAX_BUCKETS = 100_000
-# So many hashes stay in the processor's cache through all the steps of mixing.
-_HASHED_AT_ONCE = 2**15
 
+def word_columns(order: int) -> list[str]:
+    return [f"w{back}" for back in range(order)]
 
-@dataclass(frozen=True)
-class NgramTable:
-    spark: SparkSession
-    name: str
-    shards: int
 
-    def append(self, rows: DataFrame) -> None:
-        rows.write.insertInto(self.name)
+def ngram_rows(blocks: DataFrame, order: int) -> DataFrame:
+    """The distinct n-grams of each ``block``, with their ``place`` among them and ``count``."""
+    names = ["block", "place", *word_columns(order), "count"]
 
-    def read(self, parts: list[str], order: int | None = None) -> DataFrame:
-        rows = self.spark.table(self.name).where(one_of("part", parts))
-        return rows.where(f"n = {order}") if order else rows
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, block in enumerate(batch["block"].to_pylist()):
+                ngrams, places = Block(batch.slice(row, 1)).ngrams(order)
+                counts = np.bincount(places)
+                columns = [np.full(len(counts), block), np.arange(len(counts)), *ngrams, counts]
+                yield from pa.table(columns, names).to_batches(_ROWS_AT_ONCE)
 
+    schema = ", ".join(f"{name} bigint" for name in names)
+    return blocks.select("block", "words", "tokens").mapInArrow(unfold, schema)
 
-@contextmanager
-def ngram_table(spark: SparkSession, path: str, shards: int) -> Iterator[NgramTable]:
-    """An empty table at a new ``path``, which the catalog knows for the length of a block."""
-    table = NgramTable(spark, f"ngrams_{uuid.uuid4().hex}", shards)
-    spark.sql(
-        f"""CREATE TABLE {table.name} ({SHARD_ROW}) USING parquet PARTITIONED BY (part, n)
-        CLUSTERED BY (shard) INTO {min(shards, _MAX_BUCKETS)} BUCKETS LOCATION '{path}'"""
-    )
-    try:
-        yield table
-    finally:
-        spark.sql(f"DROP TABLE {table.name}")
-
-
-def shards_of(ngrams: np.ndarray, shards: int) -> np.ndarray:
-    return receivers_of(_hashes(ngrams), shards)
-
-
-class Shard:
-    """One shard's n-grams of one order, within a task."""
 
-    def __init__(self, rows: pa.Table, order: int):
-        self._rows = rows.filter(pc.equal(rows["n"], order))
-        records = self.part(COUNTS, order + 1)
-        self.ngrams, self.counts = records[:-1], records[-1]
+def with_stored(
+    rows: DataFrame, table: DataFrame, order: int, how: str = "inner", **columns: str
+) -> DataFrame:
+    """Add ``columns`` of the n-gram in ``table`` that has each row's last ``order`` words.
 
-    def part(self, name: str, fields: int = 1) -> np.ndarray:
-        return contents(self._rows.filter(pc.equal(self._rows["part"], name)), fields)
-
-    def find(self, ngrams: np.ndarray) -> np.ndarray:
-        """The places of ``ngrams``; for those that aren't here, the place after the last."""
-        return places_among(_hashes(self.ngrams), _hashes(ngrams))
-
-
-def _hashes(ngrams: np.ndarray) -> np.ndarray:
-    hashes = np.full(ngrams.shape[1], len(ngrams), np.uint64)
-    for start in range(0, len(hashes), _HASHED_AT_ONCE):
-        some = slice(start, start + _HASHED_AT_ONCE)
-        for words in ngrams[:, some]:
-            hashes[some] = mix(hashes[some] + words.view(np.uint64))
-    return hashes
+    The words' hash leads the join key, because Spark sorts fastest where the first key rarely ties.
+    """
+    ours = word_columns(order)
+    theirs = [f"stored_{word}" for word in ours]
+    stored = table.selectExpr(
+        *(f"{sql} AS {name}" for name, sql in [*zip(theirs, ours), *columns.items()])
+    )
+    keys = ([f"xxhash64({', '.join(words)})", *words] for words in (ours, theirs))
+    condition = " AND ".join(f"{left} = {right}" for left, right in zip(*keys))
+    return rows.join(stored, F.expr(condition), how).drop(*theirs)

@@ -10,125 +10,54 @@ with both sums over the words seen after h. N-grams are held last word first, so
 without its last field and h is the n-gram without its first.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerloom.llm.arrays import Grouping, run_offsets
-from ledgerloom.llm.language_model.blocks import START, Block
+from ledgerloom.functions.expressions import named
+from ledgerloom.llm.language_model.blocks import START
 from ledgerloom.llm.language_model.discounts import PARTS, Discounts, census_of
-from ledgerloom.llm.language_model.tables import (
-    COUNTS,
-    SHARD_ROW,
-    SUFFIX_COUNTS,
-    WEIGHTS,
-    NgramTable,
-    Shard,
-    shards_of,
-)
-from ledgerloom.llm.parcels import (
-    answers_in,
-    contents,
-    deliver,
-    for_each_group,
-    for_each_row,
-    pack,
-    reply,
-    send,
-    unpack,
-)
-
-
-def store_counts(table: NgramTable, blocks: DataFrame, order: int) -> Discounts:
-    """Store every n-gram of one order with its count, and estimate the order's discounts."""
-    shards = table.shards
-
-    def send_counts(block: dict) -> Iterator[dict]:
-        ngrams, tokens = Block(block).ngrams(order)
-        return send(np.vstack([ngrams, tokens.sizes]), shards_of(ngrams, shards))
-
-    def add_up(messages: pa.Table) -> Iterator[dict]:
-        records = contents(messages, order + 1)
-        ngrams = Grouping(records[:-1])
-        counts = ngrams.sums(records[-1])
-        yield {
-            "shard": messages["receiver"][0].as_py(),
-            "census": census_of(counts[ngrams.keys[0] != START]),
-            "parcel": pack([*ngrams.keys, counts], ascending=True),
-            "part": COUNTS,
-            "n": order,
-        }
-
-    messages = for_each_row(blocks.select("words", "tokens"), send_counts)
-    table.append(for_each_group(messages, ["receiver"], add_up, SHARD_ROW))
-    census = census_of(np.zeros(0, np.int64))
-    by_shard = table.read([COUNTS], order).selectExpr("posexplode(census) AS (count, ngrams)")
-    for count, ngrams in by_shard.groupBy("count").sum("ngrams").collect():
-        census[count] = ngrams
-    return Discounts.good_turing(census)
-
-
-def store_suffix_counts(table: NgramTable, order: int) -> None:
-    """Store beside each n-gram hw the count of h'w."""
-    shards = table.shards
-
-    def ask(row: dict) -> Iterator[dict]:
-        suffixes, _ = _suffixes(unpack([row["parcel"]], order + 1)[:-1])
-        return send(suffixes, shards_of(suffixes, shards), row["shard"])
-
-    def answer(rows: pa.Table, questions: pa.Table) -> Iterator[dict]:
-        shorter = Shard(rows, order - 1)
-        return reply(questions, [shorter.counts[shorter.find(contents(questions, order - 1))]])
-
-    def line_up(rows: pa.Table, replies: pa.Table) -> Iterator[dict]:
-        suffixes, sizes = _suffixes(Shard(rows, order).ngrams)
-        counts = np.repeat(answers_in(replies, shards_of(suffixes, shards), 1), sizes, axis=1)
-        shard = rows["shard"][0].as_py()
-        yield {"shard": shard, "parcel": pack(counts), "part": SUFFIX_COUNTS, "n": order}
-
-    questions = for_each_row(table.read([COUNTS], order), ask)
-    replies = deliver(questions, table.read([COUNTS], order - 1), "shard", answer)
-    table.append(deliver(replies, table.read([COUNTS], order), "shard", line_up, SHARD_ROW))
-
-
-def store_weights(
-    table: NgramTable, order: int, discounts: dict[int, Discounts], train_tokens: int
-) -> None:
-    """Store beside each context of the n-grams of ``order`` the log10 of its backoff weight."""
-    shards = table.shards
-
-    def send_masses(rows: pa.Table) -> Iterator[dict]:
-        shard = Shard(rows, order)
-        is_word = shard.ngrams[0] != START
-        freed = discounts[order].freed(shard.counts) * is_word
-        covered = discounts[order - 1].kept(shard.part(SUFFIX_COUNTS)[0]) * is_word
-        contexts = Grouping(shard.ngrams[1:])
-        masses = np.vstack([contexts.keys, contexts.sums(freed), contexts.sums(covered)])
-        return send(masses, shards_of(contexts.keys, shards))
-
-    def weigh(rows: pa.Table, messages: pa.Table) -> Iterator[dict]:
-        contexts, records = Shard(rows, order - 1), contents(messages, order + 1)
-        places = contexts.find(records[:-2])
-        freed, covered = np.zeros((2, len(contexts.counts)), np.int64)
-        np.add.at(freed, places, records[-2])
-        np.add.at(covered, places, records[-1])
-        below = PARTS * (contexts.part(SUFFIX_COUNTS)[0] if order > 2 else train_tokens)
-        weights = freed / (PARTS * contexts.counts) * (below / (below - covered))
+from ledgerloom.llm.language_model.tables import ngram_rows, with_stored, word_columns
+
+# The n-gram of start marks is counted only as a context.
+_ENDS_IN_WORD = f"w0 != {START}"
+
+
+def ngram_counts(blocks: DataFrame, order: int) -> DataFrame:
+    """Every n-gram of one order with its ``count``."""
+    return ngram_rows(blocks, order).groupBy(*word_columns(order)).agg(*named(count="sum(count)"))
+
+
+def discounts_of(ngrams: DataFrame) -> Discounts:
+    return Discounts.good_turing(census_of(ngrams.where(_ENDS_IN_WORD)))
+
+
+def with_suffix_counts(counts: dict[int, DataFrame], order: int, train_tokens: int) -> DataFrame:
+    """Each n-gram hw of one order with its ``suffix_count``, the count of h'w."""
+    if order == 1:
+        return counts[1].selectExpr("*", f"{train_tokens}L AS suffix_count")
+    return with_stored(counts[order], counts[order - 1], order - 1, suffix_count="count")
+
+
+def with_weights(
+    counts: dict[int, DataFrame], order: int, discounts: dict[int, Discounts], train_tokens: int
+) -> DataFrame:
+    """Each n-gram of one order with the log10 of its backoff ``weight`` as a context."""
+    words, below = word_columns(order), f"{PARTS} * suffix_count"
+    masses = (
+        with_suffix_counts(counts, order + 1, train_tokens)
+        .where(_ENDS_IN_WORD)
+        .groupBy(*word_columns(order + 1)[1:])
+        .agg(
+            *named(
+                freed=f"sum({discounts[order + 1].freed_sql('count')})",
+                covered=f"sum({below} - {discounts[order].freed_sql('suffix_count')})",
+            )
+        )
+        .toDF(*words, "freed", "covered")
+    )
+    weight = f"freed / ({PARTS} * count) * ({below} / ({below} - covered))"
+    return (
+        with_suffix_counts(counts, order, train_tokens)
+        .transform(with_stored, masses, order, "left", freed="freed", covered="covered")
         # An n-gram that ends a text is the context of nothing.
-        logs = np.log10(np.where(freed > 0, weights, 1)).astype(np.float32)
-        shard = rows["shard"][0].as_py()
-        yield {
-            "shard": shard, "parcel": pack([logs.view(np.uint32)]), "part": WEIGHTS, "n": order - 1
-        }
-
-    masses = for_each_group(table.read([COUNTS, SUFFIX_COUNTS], order), ["shard"], send_masses)
-    contexts = table.read([COUNTS, SUFFIX_COUNTS], order - 1)
-    table.append(deliver(masses, contexts, "shard", weigh, SHARD_ROW))
-
-
-def _suffixes(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct suffixes of sorted n-grams, and how many in a row have each."""
-    offsets = run_offsets(*ngrams[:-1])
-    return ngrams[:-1].take(offsets[:-1], axis=1), np.diff(offsets)
+        .selectExpr(*words, "count", f"float(log10(coalesce({weight}, 1))) AS weight")
+    )

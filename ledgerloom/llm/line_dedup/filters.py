@@ -5,24 +5,24 @@ meet, on a word of both prefixes, that bounds their sizes (length filter), how l
 word may come (positional filter) and the bits in which their bitmaps may differ.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import named
-from ledgerloom.llm.arrays import gathered, ranges, run_offsets
-from ledgerloom.llm.parcels import contents, send
+from ledgerloom.llm.arrays import ranges, run_offsets
 from ledgerloom.operators.lookups import lookup
 from ledgerloom.session import shuffle_tasks
 from ledgerloom.storage.scratch import Workspace
 
 # Prefix words are dealt to cells of half this many on average.
 CELL_SIZE = 2**17
+# Cells are screened in so many passes, so that only that share of the entries is on disk at a time.
+SCREENING_PASSES = 2
 
-_LINES_AT_ONCE = 50_000
 _PAIRS_AT_ONCE = 2**18
 
 
@@ -34,50 +34,43 @@ def suspect_entries(
     Gives the line's ``hash``, the ``word`` and its ``position`` in the prefix, and never pairs. A
     cell that a hot word overfills is split up and passed on whole, to be filtered with the texts.
     """
-    entries = lines.selectExpr("sum(size(prefix))").first()[0] or 0
-    cells = max(shuffle_tasks(lines.sparkSession), 2 * entries // cell_size)
+    total = lines.selectExpr("sum(size(prefix))").first()[0] or 0
+    cells = max(SCREENING_PASSES * shuffle_tasks(lines.sparkSession), 2 * total // cell_size)
+    entries = prefix_entries(lines)
+    fields = entries.columns
+    entries = entries.selectExpr("*", f"pmod(word, {cells}L) AS cell")
     overfull = work.table(
-        lines.selectExpr("explode(prefix) AS word")
-        .groupBy(*named(receiver=f"pmod(word, {cells}L)"))
+        entries.groupBy("cell")
         .agg(*named(parts=f"ceil(count(*) / {cell_size})"))
         .where("parts > 1")
     )
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in gathered(batches, _LINES_AT_ONCE):
-            records = _entries(some)
-            messages = send(records, (records[0] % cells).astype(np.min_scalar_type(cells)))
-            yield pa.RecordBatch.from_pylist(list(messages)).select(["receiver", "parcel"])
-
-    def screen(messages: pa.Table) -> pa.Table:
-        records = contents(messages, 7)
-        if not messages["part"][0].is_valid:
+    def screen(cell: pa.Table) -> pa.Table:
+        records = np.array([cell[name].to_numpy() for name in fields], np.int64)
+        if not cell["part"][0].is_valid:
             records = _with_partners(records, threshold)
         words, _, _, positions, _, _, hashes = records
         return pa.table({"hash": hashes, "word": words, "position": positions})
 
-    messages = lines.select("hash", "size", "bitmap.*", "prefix").mapInArrow(
-        deal, "receiver bigint, parcel binary"
-    )
-    return (
-        lookup(messages, overfull, ["receiver"], parts="parts")
-        .selectExpr("receiver", "pmod(xxhash64(parcel), parts) AS part", "parcel")
-        .groupBy("receiver", "part")
+    passes = (
+        entries.where(f"cell % {SCREENING_PASSES} = {turn}")
+        .transform(lookup, overfull, ["cell"], parts="parts")
+        .selectExpr("cell", "pmod(hash, parts) AS part", *fields)
+        .groupBy("cell", "part")
         .applyInArrow(screen, "hash bigint, word bigint, position bigint")
+        for turn in range(SCREENING_PASSES)
     )
+    return reduce(DataFrame.union, map(work.table, passes))
 
 
-def _entries(lines: pa.RecordBatch) -> np.ndarray:
-    """For each prefix word: itself, the line's size, the word before, its position, and the line's
-    bitmap and hash."""
-    lengths = lines["prefix"].value_lengths().to_numpy()
-    words = lines["prefix"].flatten().to_numpy()
-    positions = ranges(np.zeros_like(lengths), lengths)
-    previous = np.roll(words.view(np.uint32), 1) * (positions > 0)
-    sizes, *rest = (
-        np.repeat(lines[it].to_numpy(), lengths) for it in ("size", "low", "high", "hash")
+def prefix_entries(lines: DataFrame) -> DataFrame:
+    """For each prefix word: itself, the line's size, the word before (unsigned), its position, and
+    the line's bitmap and hash."""
+    previous = f"if(i > 0, prefix[i - 1] & {2**32 - 1}L, 0)"
+    words = f"transform(prefix, (it, i) -> struct(it AS word, {previous} AS previous))"
+    return lines.selectExpr("*", f"posexplode({words}) AS (position, entry)").select(
+        "entry.word", "size", "entry.previous", "position", "bitmap.*", "hash"
     )
-    return np.array([words, sizes, previous, positions, *rest], np.int64)
 
 
 def _with_partners(records: np.ndarray, threshold: Fraction) -> np.ndarray:

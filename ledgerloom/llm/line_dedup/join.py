@@ -45,7 +45,7 @@ def remove_repeated_lines(
         with Workspace(documents.sparkSession) as preparation:
             lines = with_prefixes(_lines(texts), frequency_levels(texts), similarity)
             originals, copies = _split_off_copies(preparation.table(lines), work)
-        entries = work.table(suspect_entries(originals, similarity, work, cell_size))
+        entries = suspect_entries(originals, similarity, work, cell_size)
         suspects = work.table(_with_words(entries, originals, texts))
         repeated = copies.union(_later_matches(suspects, similarity, part_size, work))
         removals = materialize(

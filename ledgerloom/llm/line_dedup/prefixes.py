@@ -13,13 +13,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from ledgerloom.functions.expressions import named
 from ledgerloom.llm.arrays import Words, offsets_of, ranges, run_offsets, slices
-from ledgerloom.llm.parcels import send, unpack
 
 # Words are counted in 2^22 hashed counters, so the broadcast order takes 4 MB for any corpus.
 COUNTER_BITS = 22
-# The counters are added up in 2^8 ranges.
-_RANGE_BITS = 8
 # A word's sort key holds its line in the batch, its frequency on a log scale and some of its hash.
 _LINE_BITS, _LEVEL_BITS, _HASH_BITS = 12, 8, 44
 _LEVELS_PER_DOUBLING = 5
@@ -28,14 +26,15 @@ _LEVELS_PER_DOUBLING = 5
 def frequency_levels(texts: DataFrame) -> np.ndarray:
     """For each counter, the logarithm of how often its words occur in all the texts."""
     levels = np.zeros(2**COUNTER_BITS, np.uint8)
-    ranges_of_levels = (
+    level = f"least({_LEVELS_PER_DOUBLING} * log2(sum(count) + 1), {2**_LEVEL_BITS - 1})"
+    used = (
         texts.select("text")
-        .mapInArrow(_count_words, "receiver bigint, parcel binary")
-        .repartition("receiver")
-        .mapInArrow(_add_up_counts, "receiver bigint, levels binary")
+        .mapInArrow(_count_words, "counter int, count bigint")
+        .groupBy("counter")
+        .agg(*named(level=f"smallint({level})"))
+        .toArrow()
     )
-    for receiver, some in ranges_of_levels.collect():
-        levels.reshape(2**_RANGE_BITS, -1)[receiver] = np.frombuffer(some, np.uint8)
+    levels[used["counter"].to_numpy()] = used["level"].to_numpy()
     return levels
 
 
@@ -61,23 +60,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         np.add.at(counts, _counters(Words(pc.ascii_lower(batch["text"])).hashes()), 1)
     used = np.flatnonzero(counts)
-    if messages := list(send(np.array([used, counts[used]]), used >> COUNTER_BITS - _RANGE_BITS)):
-        yield pa.RecordBatch.from_pylist(messages).select(["receiver", "parcel"])
-
-
-def _add_up_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    size, totals = 2 ** (COUNTER_BITS - _RANGE_BITS), {}
-    for batch in batches:
-        for message in batch.to_pylist():
-            counters, counts = unpack([message["parcel"]], 2)
-            if message["receiver"] not in totals:
-                totals[message["receiver"]] = np.zeros(size, np.int64)
-            totals[message["receiver"]][counters % size] += counts
-    for receiver, counts in totals.items():
-        levels = np.minimum(_LEVELS_PER_DOUBLING * np.log2(counts + 1), 2**_LEVEL_BITS - 1)
-        yield pa.record_batch(
-            {"receiver": [receiver], "levels": [levels.astype(np.uint8).tobytes()]}
-        )
+    yield pa.record_batch({"counter": used.astype(np.int32), "count": counts[used]})
 
 
 def _counters(hashes: np.ndarray) -> np.ndarray:

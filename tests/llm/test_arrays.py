@@ -1,32 +1,16 @@
-import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerloom.llm.arrays import mix, places_among, sorting_order
+from ledgerloom.llm.arrays import Words
+from tests.llm.texts import words_in
 
-# Small numbers bring ties, and hashes that all claim one slot.
-KEYS = st.integers(0, 5) | st.integers(0, 2**63 - 1) | st.integers(2**63 - 4, 2**63 - 1)
-HASHES = st.integers(0, 40) | st.integers(0, 2**64 - 1)
+PIECES = st.sampled_from(["abcdefgh", "12345678", *"aé\0 \n"])
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(KEYS))
-def test_keys_of_any_width_are_ordered_with_ties_in_place(keys):
-    expected = sorted(range(len(keys)), key=keys.__getitem__)
-    assert sorting_order(np.array(keys, np.int64)).tolist() == expected
-
-
-@settings(deadline=None, database=None)
-@given(st.lists(HASHES, unique=True), st.lists(HASHES))
-def test_known_hashes_are_found_and_no_others(known, others):
-    wanted = others + known[::-1] + known
-    expected = [known.index(it) if it in known else len(known) for it in wanted]
-    places = places_among(np.array(known, np.uint64), np.array(wanted, np.uint64))
-    assert places.tolist() == expected
-
-
-def test_no_hash_is_lost_in_a_crowded_table():
-    hashes = mix(np.arange(200_000))
-    for count in (255, 256, 65_535, 131_071):
-        expected = np.minimum(np.arange(len(hashes)), count)
-        assert np.array_equal(places_among(hashes[:count], hashes), expected)
+@settings(deadline=None, max_examples=60, database=None)
+@given(st.lists(st.lists(PIECES).map("".join), min_size=1))
+def test_words_have_equal_hashes_only_if_they_are_equal(texts):
+    words = [word for text in texts for word in words_in(text)]
+    hashes = Words(pa.array(texts)).hashes().tolist()
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))

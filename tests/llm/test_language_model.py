@@ -76,6 +76,14 @@ def test_scores_equal_the_textbook_model(documents, order):
     assert found == [pytest.approx(row, rel=1e-6) for row in expected]
 
 
+def test_ngrams_are_stored_as_rows_that_spark_can_query(documents):
+    with katz_model(documents([(1, "a b a b a"), (2, "a b")]), order=2) as model:
+        assert "binary" not in model.corpus.schema.simpleString()
+        bigrams = model.tables[2].where("w0 != 0").select("w1", "w0", "count").collect()
+    start, a, b, end = 0, 2, 3, 4
+    assert sorted(bigrams) == [(start, a, 2), (a, b, 3), (a, end, 1), (b, a, 2), (b, end, 1)]
+
+
 def test_the_words_after_any_context_sum_to_one():
     textbook = TextbookKatz([text for _, text in zipf_rows(200, vocabulary=60)], order=3)
     words = [*textbook.after[()], "unseen"]

@@ -6,6 +6,7 @@ import pytest
 import xxhash
 
 from ledgerloom.llm.line_dedup import remove_repeated_lines
+from ledgerloom.llm.line_dedup.filters import prefix_entries
 from tests.llm.texts import CLASHING, ODD_ROWS, lowered_words
 
 
@@ -58,6 +59,16 @@ def test_exactly_the_lines_with_an_earlier_match_go(documents, threshold, sizes)
     assert {row[name] for row in result for name in CLASHING} == {"mine"}
 
 
+def test_each_prefix_word_is_a_row_of_integers(spark):
+    lines = spark.sql(
+        "SELECT 9L hash, 6L size, struct(1L AS low, 2L AS high) bitmap, array(-1, 7) prefix"
+    )
+    assert prefix_entries(lines).collect() == [
+        (-1, 6, 0, 0, 1, 2, 9),
+        (7, 6, 2**32 - 1, 1, 1, 2, 9),
+    ]
+
+
 def test_no_documents(documents):
     assert remove_repeated_lines(documents([], "removed_lines")).collect() == []
 
