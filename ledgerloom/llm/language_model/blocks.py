@@ -6,7 +6,7 @@ the vocabulary is never broadcast. Words are told apart by 64-bit hashes and num
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import named
-from ledgerloom.llm.arrays import Words, slices
+from ledgerloom.llm.arrays import Words, run_offsets, slices
 from ledgerloom.operators.lookups import lookup
 from ledgerloom.operators.ranking import with_rank
 from ledgerloom.storage.scratch import Workspace
@@ -28,6 +28,17 @@ _START_HASH, _END_HASH = 0, 1
 MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 2**23, 2**27
 _GROWTH = 256
 
+# A row of arrays has megabytes. By default, Parquet would gather a hundred before it writes any.
+LARGE_ROWS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.size.statistics.enabled": "false",
+}
+
 _BLOCK = """training boolean, size bigint, doc_ids array<bigint>, words array<bigint>,
     counts array<bigint>, tokens array<int>"""
 
@@ -59,14 +70,36 @@ def hashed_blocks(documents: DataFrame, training: str, block_bytes: int) -> Data
     )
 
 
+@dataclass(frozen=True)
+class Frequencies:
+    """The distinct ``counts`` of words, highest first, and how many ``words`` have each.
+
+    As ids go by frequency, this gives the count of any id. N tokens have fewer than the square root
+    of 2N distinct counts, however large the vocabulary is.
+    """
+
+    counts: np.ndarray
+    words: np.ndarray
+    documents: int
+
+    def of(self, ids: np.ndarray) -> np.ndarray:
+        last_ids = np.concatenate([[START, UNKNOWN], UNKNOWN + np.cumsum(self.words)])
+        return np.concatenate([[self.documents, 0], self.counts])[np.searchsorted(last_ids, ids)]
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The ``id`` of each ``word`` hash."""
 
     words: DataFrame
+    frequencies: Frequencies
+
+    @property
+    def id_type(self) -> str:
+        return "int" if UNKNOWN + self.frequencies.words.sum() < 2**31 else "bigint"
 
     @classmethod
-    def of(cls, blocks: DataFrame, work: Workspace) -> "Vocabulary":
+    def of(cls, blocks: DataFrame, documents: int, work: Workspace) -> "Vocabulary":
         counts = work.table(
             blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)")
             .where(f"word != {_START_HASH}")
@@ -74,47 +107,86 @@ class Vocabulary:
             .agg(*named(count="sum(count)"))
         )
         ranked = with_rank(counts, [], ["-count", "word"])
-        return cls(ranked.selectExpr("word", f"rank + {UNKNOWN} AS id"))
+        spectrum = counts.groupBy("count").agg(*named(words="count(*)")).collect()
+        columns = np.array(sorted(spectrum, reverse=True), np.int64).reshape(-1, 2).T
+        words = ranked.selectExpr("word", f"rank + {UNKNOWN} AS id")
+        return cls(words, Frequencies(*columns, documents))
 
-    def encode(self, blocks: DataFrame) -> DataFrame:
+    def encode(self, blocks: DataFrame, work: Workspace) -> DataFrame:
         """The hashed ``blocks`` with ids as their words."""
-        word_id = f"if(word = {_START_HASH}, {START}, coalesce(id, {UNKNOWN}))"
+        word_id = f"{self.id_type}(if(word = {_START_HASH}, {START}, coalesce(id, {UNKNOWN})))"
         ids = (
             blocks.selectExpr("block", "posexplode(words) AS (place, word)")
             .transform(lookup, self.words, ["word"], id="id")
-            .groupBy("block")
-            .agg(*named(words=f"sort_array(collect_list(struct(place, {word_id} AS id))).id"))
+            .selectExpr("block", "place", f"{word_id} AS words")
+            .transform(per_block, "words")
         )
+        ids = work.table(ids, **LARGE_ROWS).hint("merge")
         return blocks.drop("words", "counts").join(ids, "block")
 
 
+def per_block(rows: DataFrame, name: str) -> DataFrame:
+    """For each ``block``, an array of the values of a column in the order of their ``place``."""
+
+    def gather(group: pa.Table) -> pa.Table:
+        values = group[name].to_numpy()
+        ordered = np.empty_like(values)
+        ordered[group["place"].to_numpy()] = values
+        return pa.table({"block": group["block"][:1], name: as_arrays(ordered)})
+
+    schema = f"block bigint, {name} array<{rows.schema[name].dataType.simpleString()}>"
+    return rows.groupBy("block").applyInArrow(gather, schema)
+
+
+def as_arrays(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.ListArray:
+    """A column of arrays: ``values`` cut at ``offsets``, or all of them in one row."""
+    bounds = [0, len(values)] if offsets is None else offsets
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
 class Block:
     """An encoded block within a task.
 
     Attributes:
+        words: The ids of its words, to which the ``tokens`` point.
         offsets: The offsets of the documents among the tokens. Each begins with ``START``.
     """
 
     def __init__(self, row: pa.RecordBatch | pa.Table):
-        self._words, self._tokens = (row[it][0].values.to_numpy() for it in ("words", "tokens"))
+        self.words, self.tokens = (row[it][0].values.to_numpy() for it in ("words", "tokens"))
         # As the first token, START is also the first of the block's words.
-        self.offsets = np.append(np.flatnonzero(self._tokens == START), len(self._tokens))
+        self.offsets = np.append(np.flatnonzero(self.tokens == START), len(self.tokens))
 
-    def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct n-grams, last word first, and the place of the one that each token ends.
+    def ngrams(self, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """The sorted distinct n-grams, last word first, and the place of the one each token ends.
 
         Where a history would reach into the document before, it is filled with ``START``.
         """
-        ngrams, places, earlier = self._words[None], self._tokens, self._tokens
-        radix = np.int64(len(self._words))
+        ids, ranks = np.unique(self.words, return_inverse=True)
+        columns = [ranks.astype(np.int32)[self.tokens]]
         for _ in range(order - 1):
-            earlier = np.roll(earlier, 1)
-            earlier[self.offsets[:-1]] = START
-            encoded = pa.array(places * radix + earlier).dictionary_encode()
-            shorter, added = np.divmod(encoded.dictionary.to_numpy(), radix)
-            ngrams = np.vstack([ngrams.take(shorter, axis=1), self._words[added]])
-            places = encoded.indices.to_numpy()
-        return ngrams, places
+            columns.append(np.roll(columns[-1], 1))
+            columns[-1][self.offsets[:-1]] = START
+        tokens, offsets = sorted_runs(columns)
+        places = np.empty(len(tokens), np.int32)
+        places[tokens] = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
+        firsts = tokens[offsets[:-1]]
+        return [ids[column[firsts]] for column in columns], places
+
+
+def sorted_runs(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The places of rows of ids in sorted order, and the offsets of equal rows among those."""
+    keys, span = np.zeros(len(columns[0]), np.int64), 1
+    for column in columns:
+        radix = int(column.max(initial=0)) + 1
+        if span * radix >= 2**63:
+            distinct, keys = np.unique(keys, return_inverse=True)
+            span = len(distinct)
+        keys *= radix
+        keys += column
+        span *= radix
+    places = np.argsort(keys)
+    return places, run_offsets(keys[places])
 
 
 def _full_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:

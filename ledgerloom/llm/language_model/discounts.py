@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
 
 # Counts above this are taken as reliable.
 MAX_DISCOUNTED = 5
@@ -13,14 +12,14 @@ MAX_DISCOUNTED = 5
 PARTS = 2**12
 # What even a reliable count gives up, so that no word is impossible after any context.
 RESERVE = PARTS // 64
+CENSUS_SIZE = MAX_DISCOUNTED + 3
 
 
-def census_of(ngrams: DataFrame) -> list[int]:
+def census_of(counts: np.ndarray, repeats: np.ndarray | int = 1) -> np.ndarray:
     """How many counts are 0, 1, ... up to one above ``MAX_DISCOUNTED``, and how many are higher."""
-    highest = MAX_DISCOUNTED + 2
-    capped = ngrams.selectExpr(f"least(count, {highest}) AS capped")
-    found = dict(capped.groupBy("capped").count().collect())
-    return [found.get(count, 0) for count in range(highest + 1)]
+    census = np.zeros(CENSUS_SIZE, np.int64)
+    np.add.at(census, np.minimum(counts, CENSUS_SIZE - 1), repeats)
+    return census
 
 
 @dataclass(frozen=True)
@@ -47,9 +46,5 @@ class Discounts:
     def freed(self, counts: np.ndarray) -> np.ndarray:
         return np.take(self.by_count, counts, mode="clip")
 
-    def freed_sql(self, count: str) -> str:
-        parts = ", ".join(f"{freed}L" for freed in self.by_count)
-        return f"array({parts})[int(least({count}, {len(self.by_count) - 1}))]"
-
     def kept(self, counts: np.ndarray) -> np.ndarray:
         return counts * PARTS - self.freed(counts)

@@ -5,17 +5,42 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ledgerloom.llm.arrays import run_sums
-from ledgerloom.llm.language_model.blocks import Block, Vocabulary, block_bytes_for, hashed_blocks
-from ledgerloom.llm.language_model.discounts import PARTS, Discounts
-from ledgerloom.llm.language_model.tables import ngram_rows, with_stored
-from ledgerloom.llm.language_model.training import discounts_of, ngram_counts, with_weights
+from ledgerloom.functions.expressions import named
+from ledgerloom.llm.arrays import offsets_of, run_sums
+from ledgerloom.llm.language_model.blocks import (
+    LARGE_ROWS,
+    Block,
+    Vocabulary,
+    as_arrays,
+    block_bytes_for,
+    hashed_blocks,
+    per_block,
+)
+from ledgerloom.llm.language_model.discounts import PARTS
+from ledgerloom.llm.language_model.tables import (
+    Shard,
+    Shards,
+    each_row,
+    flat,
+    word_columns,
+    words_in,
+)
+from ledgerloom.llm.language_model.training import (
+    Estimates,
+    estimates_of,
+    ngram_counts,
+    ngram_weights,
+    word_weights,
+)
+from ledgerloom.operators.lookups import lookup
+from ledgerloom.sources.tables import fixed_rows
 from ledgerloom.storage.scratch import Workspace, materialize
 
 # What the plain unigram score adds to every count.
@@ -23,14 +48,11 @@ ADDED_COUNT = 0.1
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
-
-@dataclass(frozen=True)
-class Estimates:
-    """The few numbers of a model that every task needs. ``discounts`` has an entry per order."""
-
-    train_tokens: int
-    vocabulary_size: int
-    discounts: dict[int, Discounts]
+# A shard gets a token for so many bytes of a block, which makes the two about equally large.
+_BYTES_PER_TOKEN = 8
+_MAX_BUCKETS = 2**16
+# Many blocks are scored in a few passes, so that only the shuffles of one are on disk at a time.
+_MAX_PASSES, _MIN_PASS_BLOCKS = 3, 8
 
 
 @dataclass(frozen=True)
@@ -41,15 +63,25 @@ class KatzModel:
     ``score``, the log10 probability of the whole text; and ``unigram_score``, the same by additive
     smoothing of word counts alone, as a yardstick.
 
-    ``tables`` has each order's n-grams, with their ``count`` and their log ``weight`` as a context.
+    ``ngrams`` has a row of counts and weights per shard. It is stored in buckets, so that scoring
+    brings the n-grams of the texts to the model and leaves the model where it is.
     """
 
     estimates: Estimates
     vocabulary: Vocabulary
-    tables: dict[int, DataFrame]
+    shards: Shards
+    ngrams: DataFrame
+    word_weights: DataFrame
     corpus: DataFrame
     block_bytes: int
 
+    @property
+    def tables(self) -> dict[int, DataFrame]:
+        """By order, a row for each n-gram with its ``count`` and log ``weight`` as a context."""
+        tables = {n: _ngram_rows(self.ngrams, n) for n in self.estimates.discounts}
+        words = tables[1].groupBy("w0").agg(*named(count="sum(count)"))
+        return tables | {1: words.join(self.word_weights, "w0", "left").fillna(0, "weight")}
+
     def score_corpus(self) -> DataFrame:
         """Score all the documents that the model was made from, trained on or not."""
         return self._score_blocks(self.corpus)
@@ -57,19 +89,57 @@ class KatzModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Score other documents."""
         with Workspace(documents.sparkSession) as work:
-            blocks = work.table(hashed_blocks(documents, "false", self.block_bytes))
-            return self._score_blocks(work.table(self.vocabulary.encode(blocks)))
+            blocks = work.table(hashed_blocks(documents, "false", self.block_bytes), **LARGE_ROWS)
+            blocks = work.table(self.vocabulary.encode(blocks, work), **LARGE_ROWS)
+            return self._score_blocks(blocks)
 
     def _score_blocks(self, blocks: DataFrame) -> DataFrame:
-        estimates = self.estimates
+        shares = ", ".join(str(n / _MAX_PASSES) for n in range(1, _MAX_PASSES))
+        count, tokens, cuts = blocks.selectExpr(
+            "count(*)", "coalesce(sum(size), 0)", f"percentile_approx(block, array({shares}))"
+        ).first()
+        bounds = [-1, *(cuts if count >= _MAX_PASSES * _MIN_PASS_BLOCKS else []), 2**63 - 1]
+        passes = [blocks.where(f"block > {a} AND block <= {b}") for a, b in pairwise(bounds)]
+        copies = _shards_for(tokens // len(passes), self.block_bytes) // self.shards.count
         with Workspace(blocks.sparkSession) as work:
-            # Each order is a step of its own, so only its shuffle is on disk at a time.
-            found = [work.table(_look_up(blocks, table, n)) for n, table in self.tables.items()]
-            return materialize(
-                blocks.groupBy("block")
-                .cogroup(reduce(DataFrame.union, found).groupBy("block"))
-                .applyInArrow(lambda row, seen: _evaluate(estimates, row, seen), _SCORES)
-            )
+            weights = work.table(self._block_weights(blocks), **LARGE_ROWS)
+            scores = [work.table(self._scores(part, weights, copies)) for part in passes]
+            return materialize(reduce(DataFrame.union, scores))
+
+    def _block_weights(self, blocks: DataFrame) -> DataFrame:
+        """The ``weights`` of the words of each block. Texts that were trained on never back off."""
+        return (
+            blocks.where("NOT training")
+            .selectExpr("block", "posexplode(words) AS (place, w0)")
+            .transform(lookup, self.word_weights, ["w0"], weight="weight")
+            .selectExpr("block", "place", "coalesce(weight, 0F) AS weights")
+            .transform(per_block, "weights")
+        )
+
+    def _scores(self, blocks: DataFrame, weights: DataFrame, copies: int) -> DataFrame:
+        """If the blocks far outgrow the model, they share so many ``copies`` of each shard."""
+        estimates, shards = self.estimates, self.shards
+        stored, asked, keys = self.ngrams, shards.of_blocks(blocks, counted=False), ["shard"]
+        if copies > 1:
+            stored = stored.selectExpr("*", f"explode(sequence(0L, {copies - 1}L)) AS copy")
+            asked = asked.selectExpr("*", f"pmod(xxhash64(block), {copies}) AS copy")
+            keys.append("copy")
+        columns = [
+            "block bigint, shard int",
+            *(f"count{n} array<bigint>" for n in range(2, shards.order + 1)),
+            *(f"weight{n} array<float>" for n in range(2, shards.order)),
+        ]
+        found = (
+            stored.groupBy(*keys)
+            .cogroup(asked.groupBy(*keys))
+            .applyInArrow(lambda row, rows: _look_up(shards.order, row, rows), ", ".join(columns))
+        )
+        return (
+            blocks.join(weights.hint("merge"), "block", "left")
+            .groupBy("block")
+            .cogroup(found.groupBy("block"))
+            .applyInArrow(lambda row, seen: _evaluate(estimates, shards, row, seen), _SCORES)
+        )
 
 
 @contextmanager
@@ -96,42 +166,70 @@ def katz_model(
         block_bytes = block_bytes_for(corpus_bytes or 0)
     with Workspace(spark) as work:
         with Workspace(spark) as preparation:
-            hashed = preparation.table(hashed_blocks(documents, training, block_bytes))
+            hashed = hashed_blocks(documents, training, block_bytes)
+            hashed = preparation.table(hashed, **LARGE_ROWS)
             trained = hashed.where("training")
-            train_tokens = trained.selectExpr("sum(size - size(doc_ids))").first()[0] or 0
-            vocabulary = Vocabulary.of(trained, preparation)
-            corpus = work.table(vocabulary.encode(hashed))
-        with Workspace(spark) as counting:
-            trained = corpus.where("training")
-            counts = {n: counting.table(ngram_counts(trained, n)) for n in range(1, order)}
-            counts[order] = work.table(ngram_counts(trained, order))
-            discounts = {n: discounts_of(ngrams) for n, ngrams in counts.items()}
-            tables = {
-                n: work.table(with_weights(counts, n, discounts, train_tokens))
-                for n in range(1, order)
-            }
-        tables[order] = counts[order].selectExpr("*", "float(0) AS weight")
-        estimates = Estimates(train_tokens, discounts[1].ngrams, discounts)
-        yield KatzModel(estimates, vocabulary, tables, corpus, block_bytes)
-
-
-def _look_up(blocks: DataFrame, table: DataFrame, order: int) -> DataFrame:
-    """The count and log weight of those n-grams of each block that training saw."""
-    seen = with_stored(
-        ngram_rows(blocks, order).drop("count"), table, order, count="count", weight="weight"
-    )
-    return seen.selectExpr("block", f"{order} AS n", "int(place) AS place", "count", "weight")
-
-
-def _evaluate(estimates: Estimates, row: pa.Table, seen: pa.Table) -> pa.Table:
-    block, counts, weights = Block(row), {}, {}
-    for order in estimates.discounts:
-        ngrams, tokens = block.ngrams(order)
-        found = seen.filter(pc.equal(seen["n"], order))
-        for by_order, name, kind in ((counts, "count", np.int64), (weights, "weight", np.float32)):
-            values = np.zeros(ngrams.shape[1], kind)
-            values[found["place"].to_numpy()] = found[name].to_numpy()
-            by_order[order] = values[tokens]
+            sums = trained.selectExpr("sum(size - size(doc_ids))", "sum(size(doc_ids))").first()
+            train_tokens, train_documents = (total or 0 for total in sums)
+            vocabulary = Vocabulary.of(trained, train_documents, preparation)
+            corpus = work.table(vocabulary.encode(hashed, preparation), **LARGE_ROWS)
+        shards = Shards(_shards_for(train_tokens, block_bytes), order, vocabulary.id_type)
+        buckets = min(shards.count, _MAX_BUCKETS)
+        counts = ngram_counts(corpus.where("training"), shards, buckets)
+        counts = work.bucketed_table(counts, buckets, "shard", **LARGE_ROWS)
+        estimates = estimates_of(counts, order, vocabulary.frequencies, train_tokens)
+        ngrams = counts.drop("census")
+        for n in range(2, order):
+            weights = ngram_weights(counts, n, shards, estimates)
+            weights = work.bucketed_table(weights, buckets, "shard", **LARGE_ROWS)
+            ngrams = ngrams.join(weights.hint("merge"), "shard")
+        if order > 1:
+            of_words = work.table(word_weights(counts, shards, estimates))
+        else:
+            of_words = fixed_rows(spark, f"w0 {shards.word_type}, weight float")
+        yield KatzModel(estimates, vocabulary, shards, ngrams, of_words, corpus, block_bytes)
+
+
+def _shards_for(tokens: int, block_bytes: int) -> int:
+    return max(1, math.ceil(tokens * _BYTES_PER_TOKEN / block_bytes))
+
+
+def _ngram_rows(ngrams: DataFrame, order: int) -> DataFrame:
+    """Each shard's n-grams of one order, a row for each."""
+    names, weight = [*word_columns(order), "count"], f"weight{order}"
+
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            words, counts = Shard(row, order).ngrams(order)
+            is_context = weight in row.column_names
+            weights = flat(row, weight) if is_context else np.zeros(len(counts), np.float32)
+            yield pa.record_batch([*np.int64(words), counts, weights], [*names, "weight"])
+
+    return ngrams.mapInArrow(unfold, ", ".join([*(f"{it} bigint" for it in names), "weight float"]))
+
+
+def _look_up(order: int, row: pa.Table, asked: pa.Table) -> pa.Table:
+    """The counts and log weights of the endings of each block's n-grams; zero for unseen ones."""
+    if not len(asked):
+        return pa.table({})
+    shard, found = Shard(row, order), {"block": asked["block"], "shard": asked["shard"]}
+    offsets = offsets_of(pc.list_value_length(asked["w0"]).to_numpy())
+    for n, places in enumerate(shard.find(words_in(asked, order)), start=1):
+        if n > 1:
+            found[f"count{n}"] = as_arrays(np.pad(shard.runs(n)[1], (0, 1))[places], offsets)
+        if 1 < n < order:
+            weights = np.pad(flat(row, f"weight{n}"), (0, 1))
+            found[f"weight{n}"] = as_arrays(weights[places], offsets)
+    return pa.table(found)
+
+
+def _evaluate(estimates: Estimates, shards: Shards, row: pa.Table, seen: pa.Table) -> pa.Table:
+    block = Block(row)
+    counts, weights = _token_statistics(estimates, shards, block, seen)
+    if row["weights"][0].is_valid:
+        weights[1] = flat(row, "weights")[block.tokens]
+    else:
+        weights[1] = np.empty(0, np.float32)
 
     places = np.delete(np.arange(block.offsets[-1]), block.offsets[:-1])
     offsets = block.offsets - np.arange(len(block.offsets))
@@ -149,6 +247,20 @@ def _evaluate(estimates: Estimates, row: pa.Table, seen: pa.Table) -> pa.Table:
     return pa.table(scores)
 
 
+def _token_statistics(
+    estimates: Estimates, shards: Shards, block: Block, seen: pa.Table
+) -> tuple[dict[int, np.ndarray], dict[int, np.ndarray]]:
+    """By order, the count and log weight of the n-gram that each token ends."""
+    ngrams, places = block.ngrams(shards.order)
+    by_shard, _ = shards.arrange(ngrams)
+    sent_as = np.empty_like(by_shard)
+    sent_as[by_shard] = np.arange(len(by_shard))
+    places, seen = sent_as[places], seen.sort_by("shard")
+    counts = {1: estimates.frequencies.of(block.words)[block.tokens]}
+    counts |= {n: flat(seen, f"count{n}")[places] for n in range(2, shards.order + 1)}
+    return counts, {n: flat(seen, f"weight{n}")[places] for n in range(2, shards.order)}
+
+
 def _log_probabilities(
     estimates: Estimates,
     counts: dict[int, np.ndarray],

@@ -1,52 +1,113 @@
-"""N-grams as rows, with a column of word ids per place: ``w0`` is the last word.
+"""N-grams in shards, with an array of word ids per place: ``w0`` is the last word.
 
-A block gives one row per distinct n-gram, so even the most frequent has only a row per block.
+Most n-grams occur once, and a row of its own would cost each several times its size. So a row holds
+all that a block has for one shard. A hash of the last two words picks the shard: that spreads a
+frequent word over all shards, and keeps an n-gram with its endings of two words or more. A block
+lists an n-gram once, so even the most frequent has only an entry per block.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerloom.llm.language_model.blocks import Block
+from ledgerloom.llm.arrays import mix, run_offsets, run_sums
+from ledgerloom.llm.language_model.blocks import Block, as_arrays
 
-_ROWS_AT_ONCE = 2**16
+Rows = pa.RecordBatch | pa.Table
 
 
 def word_columns(order: int) -> list[str]:
     return [f"w{back}" for back in range(order)]
 
 
-def ngram_rows(blocks: DataFrame, order: int) -> DataFrame:
-    """The distinct n-grams of each ``block``, with their ``place`` among them and ``count``."""
-    names = ["block", "place", *word_columns(order), "count"]
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
 
-    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, block in enumerate(batch["block"].to_pylist()):
-                ngrams, places = Block(batch.slice(row, 1)).ngrams(order)
-                counts = np.bincount(places)
-                columns = [np.full(len(counts), block), np.arange(len(counts)), *ngrams, counts]
-                yield from pa.table(columns, names).to_batches(_ROWS_AT_ONCE)
 
-    schema = ", ".join(f"{name} bigint" for name in names)
-    return blocks.select("block", "words", "tokens").mapInArrow(unfold, schema)
+def flat(rows: Rows, name: str) -> np.ndarray:
+    """The arrays of a column, one after the other."""
+    return pc.list_flatten(rows[name]).to_numpy()
 
 
-def with_stored(
-    rows: DataFrame, table: DataFrame, order: int, how: str = "inner", **columns: str
-) -> DataFrame:
-    """Add ``columns`` of the n-gram in ``table`` that has each row's last ``order`` words.
+def words_in(rows: Rows, order: int) -> list[np.ndarray]:
+    return [flat(rows, name) for name in word_columns(order)]
 
-    The words' hash leads the join key, because Spark sorts fastest where the first key rarely ties.
+
+@dataclass(frozen=True)
+class Shards:
+    """How the n-grams of a model of this ``order`` are divided."""
+
+    count: int
+    order: int
+    word_type: str
+
+    def schema(self, order: int, *others: str) -> str:
+        words = (f"{name} array<{self.word_type}>" for name in word_columns(order))
+        return ", ".join(["shard int", *words, *others])
+
+    def arrange(self, words: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the n-grams in the order of their shards, and those shards."""
+        ending = words[0] if len(words) == 1 else (words[0].astype(np.int64) << 32) ^ words[1]
+        shards = (mix(ending) % self.count).astype(np.min_scalar_type(self.count))
+        places = np.argsort(shards, kind="stable")
+        return places, shards[places]
+
+    def rows(self, words: Sequence[np.ndarray], **values: np.ndarray) -> pa.RecordBatch:
+        """A row for each shard that has any of these n-grams."""
+        places, shards = self.arrange(words)
+        offsets = run_offsets(shards)
+        columns = dict(zip(word_columns(len(words)), words)) | values
+        return pa.record_batch(
+            {"shard": shards[offsets[:-1]].astype(np.int32)}
+            | {name: as_arrays(column[places], offsets) for name, column in columns.items()}
+        )
+
+    def of_blocks(self, blocks: DataFrame, counted: bool) -> DataFrame:
+        """The distinct n-grams of each ``block`` by shard; if ``counted``, with their ``count``."""
+
+        def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in each_row(batches):
+                words, places = Block(row).ngrams(self.order)
+                values = {"count": np.bincount(places).astype(np.int32)} if counted else {}
+                rows = self.rows(words, **values)
+                yield rows.append_column("block", pa.repeat(row["block"][0], len(rows)))
+
+        schema = self.schema(self.order, *["count array<int>"] * counted, "block bigint")
+        return blocks.select("block", "words", "tokens").mapInArrow(unfold, schema)
+
+
+class Shard:
+    """A counted shard within a task: its longest n-grams, sorted by last word first.
+
+    The n-grams with the same ending form a run, whose counts add up to the count of that ending.
     """
-    ours = word_columns(order)
-    theirs = [f"stored_{word}" for word in ours]
-    stored = table.selectExpr(
-        *(f"{sql} AS {name}" for name, sql in [*zip(theirs, ours), *columns.items()])
-    )
-    keys = ([f"xxhash64({', '.join(words)})", *words] for words in (ours, theirs))
-    condition = " AND ".join(f"{left} = {right}" for left, right in zip(*keys))
-    return rows.join(stored, F.expr(condition), how).drop(*theirs)
+
+    def __init__(self, row: Rows, order: int):
+        self.words, self._counts = words_in(row, order), flat(row, "count")
+
+    def runs(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the run of each n-gram of one order starts, and its count."""
+        offsets = run_offsets(*self.words[:order])
+        return offsets[:-1], run_sums(self._counts, offsets)
+
+    def ngrams(self, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """The n-grams of one order, and their counts."""
+        starts, counts = self.runs(order)
+        return [column[starts] for column in self.words[:order]], counts
+
+    def find(self, words: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """For each order, the place of each ending among ``ngrams``: past the last if unseen."""
+        ours, theirs = np.int64(0), np.int64(0)
+        for stored, asked in zip(self.words, words):
+            radix = np.int64(max(stored.max(initial=0), asked.max(initial=0))) + 1
+            keys, wanted = ours * radix + stored, theirs * radix + asked
+            offsets = run_offsets(keys)
+            keys = keys[offsets[:-1]]
+            theirs = np.searchsorted(keys, wanted)
+            theirs[np.append(keys, -1)[theirs] != wanted] = len(keys)
+            yield theirs
+            ours = np.repeat(np.arange(len(keys)), np.diff(offsets))

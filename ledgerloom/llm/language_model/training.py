@@ -10,54 +10,142 @@ with both sums over the words seen after h. N-grams are held last word first, so
 without its last field and h is the n-gram without its first.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import named
-from ledgerloom.llm.language_model.blocks import START
-from ledgerloom.llm.language_model.discounts import PARTS, Discounts, census_of
-from ledgerloom.llm.language_model.tables import ngram_rows, with_stored, word_columns
-
-# The n-gram of start marks is counted only as a context.
-_ENDS_IN_WORD = f"w0 != {START}"
-
-
-def ngram_counts(blocks: DataFrame, order: int) -> DataFrame:
-    """Every n-gram of one order with its ``count``."""
-    return ngram_rows(blocks, order).groupBy(*word_columns(order)).agg(*named(count="sum(count)"))
-
-
-def discounts_of(ngrams: DataFrame) -> Discounts:
-    return Discounts.good_turing(census_of(ngrams.where(_ENDS_IN_WORD)))
-
-
-def with_suffix_counts(counts: dict[int, DataFrame], order: int, train_tokens: int) -> DataFrame:
-    """Each n-gram hw of one order with its ``suffix_count``, the count of h'w."""
-    if order == 1:
-        return counts[1].selectExpr("*", f"{train_tokens}L AS suffix_count")
-    return with_stored(counts[order], counts[order - 1], order - 1, suffix_count="count")
-
-
-def with_weights(
-    counts: dict[int, DataFrame], order: int, discounts: dict[int, Discounts], train_tokens: int
-) -> DataFrame:
-    """Each n-gram of one order with the log10 of its backoff ``weight`` as a context."""
-    words, below = word_columns(order), f"{PARTS} * suffix_count"
-    masses = (
-        with_suffix_counts(counts, order + 1, train_tokens)
-        .where(_ENDS_IN_WORD)
-        .groupBy(*word_columns(order + 1)[1:])
-        .agg(
-            *named(
-                freed=f"sum({discounts[order + 1].freed_sql('count')})",
-                covered=f"sum({below} - {discounts[order].freed_sql('suffix_count')})",
-            )
-        )
-        .toDF(*words, "freed", "covered")
-    )
-    weight = f"freed / ({PARTS} * count) * ({below} / ({below} - covered))"
-    return (
-        with_suffix_counts(counts, order, train_tokens)
-        .transform(with_stored, masses, order, "left", freed="freed", covered="covered")
+from ledgerloom.llm.arrays import run_offsets, run_sums
+from ledgerloom.llm.language_model.blocks import START, Frequencies, as_arrays, sorted_runs
+from ledgerloom.llm.language_model.discounts import CENSUS_SIZE, PARTS, Discounts, census_of
+from ledgerloom.llm.language_model.tables import (
+    Shard,
+    Shards,
+    each_row,
+    flat,
+    word_columns,
+    words_in,
+)
+
+
+@dataclass(frozen=True)
+class Estimates:
+    """The few numbers of a model that every task needs. ``discounts`` has an entry per order."""
+
+    train_tokens: int
+    vocabulary_size: int
+    discounts: dict[int, Discounts]
+    frequencies: Frequencies
+
+
+def ngram_counts(blocks: DataFrame, shards: Shards, tasks: int) -> DataFrame:
+    """A row per shard: its longest n-grams, their ``count``, and a ``census`` of orders from 2."""
+
+    def count(rows: pa.Table) -> pa.Table:
+        words, (counts,) = _summed(words_in(rows, shards.order), flat(rows, "count"))
+        columns = zip([*word_columns(shards.order), "count"], map(as_arrays, [*words, counts]))
+        row = pa.table({"shard": rows["shard"][:1], **dict(columns)})
+        shard = Shard(row, shards.order)
+        census = np.zeros((shards.order - 1, CENSUS_SIZE), np.int64)
+        for order in range(2, shards.order + 1):
+            starts, totals = shard.runs(order)
+            # The n-gram of start marks is counted only as a context.
+            census[order - 2] = census_of(totals[words[0][starts] != START])
+        return row.append_column("census", as_arrays(census.ravel()))
+
+    schema = shards.schema(shards.order, "count array<bigint>", "census array<bigint>")
+    rows = shards.of_blocks(blocks, counted=True).drop("block")
+    return rows.repartition(tasks, "shard").groupBy("shard").applyInArrow(count, schema)
+
+
+def estimates_of(
+    counts: DataFrame, order: int, frequencies: Frequencies, train_tokens: int
+) -> Estimates:
+    census = np.zeros((order, CENSUS_SIZE), np.int64)
+    census[0] = census_of(frequencies.counts, frequencies.words)
+    cells = counts.selectExpr("posexplode(census) AS (cell, ngrams)")
+    for cell, ngrams in cells.groupBy("cell").sum("ngrams").collect():
+        census.flat[CENSUS_SIZE + cell] = ngrams
+    discounts = dict(enumerate(map(Discounts.good_turing, census.tolist()), start=1))
+    return Estimates(train_tokens, discounts[1].ngrams, discounts, frequencies)
+
+
+def word_weights(counts: DataFrame, shards: Shards, estimates: Estimates) -> DataFrame:
+    """The log10 of the backoff ``weight`` of each word ``w0`` that is the context of another."""
+
+    def sum_masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            (words,), masses = _masses(Shard(row, 2), 1, estimates)
+            columns = [words, estimates.frequencies.of(words), *masses]
+            yield pa.record_batch(columns, ["w0", "count", "freed", "covered"])
+
+    schema = f"w0 {shards.word_type}, count bigint, freed bigint, covered bigint"
+    below = f"{PARTS * estimates.train_tokens}L"
+    weight = f"sum(freed) / ({PARTS} * max(count)) * ({below} / ({below} - sum(covered)))"
+    masses = counts.select("w0", "w1", "count").mapInArrow(sum_masses, schema)
+    return masses.groupBy("w0").agg(*named(weight=f"float(log10({weight}))"))
+
+
+def ngram_weights(counts: DataFrame, order: int, shards: Shards, estimates: Estimates) -> DataFrame:
+    """A row per shard with the log10 backoff weights of its n-grams of one order from 2."""
+
+    def sum_masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            contexts, (freed, covered) = _masses(Shard(row, order + 1), order, estimates)
+            yield shards.rows(contexts, freed=freed, covered=covered)
+
+    def weigh(row: pa.Table, masses: pa.Table) -> pa.Table:
+        shard = Shard(row, order)
+        words, totals = shard.ngrams(order)
+        *_, places = shard.find(words_in(masses, order))
+        freed, covered = np.zeros((2, len(totals)), np.int64)
+        np.add.at(freed, places, flat(masses, "freed"))
+        np.add.at(covered, places, flat(masses, "covered"))
+        below = PARTS * _suffix_counts(words, totals, estimates)
+        weights = freed / (PARTS * totals) * (below / (below - covered))
         # An n-gram that ends a text is the context of nothing.
-        .selectExpr(*words, "count", f"float(log10(coalesce({weight}, 1))) AS weight")
+        weights[freed == 0] = 1
+        logs = as_arrays(np.log10(weights).astype(np.float32))
+        return pa.table({"shard": row["shard"], f"weight{order}": logs})
+
+    schema = shards.schema(order, "freed array<bigint>", "covered array<bigint>")
+    masses = counts.select(*word_columns(order + 1), "count").mapInArrow(sum_masses, schema)
+    return (
+        counts.select("shard", *word_columns(order), "count")
+        .groupBy("shard")
+        .cogroup(masses.groupBy("shard"))
+        .applyInArrow(weigh, f"shard int, weight{order} array<float>")
     )
+
+
+def _masses(
+    shard: Shard, order: int, estimates: Estimates
+) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The contexts h of one order, with this shard's sums of freed(hw) and kept(h'w)."""
+    words, counts = shard.ngrams(order + 1)
+    first = np.searchsorted(words[0], START, "right")
+    words, counts = [column[first:] for column in words], counts[first:]
+    freed = estimates.discounts[order + 1].freed(counts)
+    covered = estimates.discounts[order].kept(_suffix_counts(words, counts, estimates))
+    return _summed(words[1:], freed, covered)
+
+
+def _suffix_counts(words: list[np.ndarray], counts: np.ndarray, estimates: Estimates) -> np.ndarray:
+    """The count of h'w for each of a shard's n-grams hw of one order."""
+    if len(words) == 2:
+        return estimates.frequencies.of(words[0])
+    offsets = run_offsets(*words[:-1])
+    return np.repeat(run_sums(counts, offsets), np.diff(offsets))
+
+
+def _summed(
+    words: list[np.ndarray], *values: np.ndarray
+) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The distinct n-grams in order, and the sums of their values."""
+    places, offsets = sorted_runs(words)
+    firsts = places[offsets[:-1]]
+    sums = [np.add.reduceat(column[places], offsets[:-1], dtype=np.int64) for column in values]
+    return [column[firsts] for column in words], sums

@@ -3,10 +3,11 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 
 from ledgerloom.llm.language_model import katz_model
-from ledgerloom.llm.language_model.blocks import block_bytes_for, hashed_blocks
+from ledgerloom.llm.language_model.blocks import block_bytes_for, hashed_blocks, sorted_runs
 from ledgerloom.llm.language_model.discounts import PARTS, Discounts
 from tests.llm.texts import CLASHING, ODD_ROWS, lowered_words
 
@@ -84,6 +85,28 @@ def test_ngrams_are_stored_as_rows_that_spark_can_query(documents):
     assert sorted(bigrams) == [(start, a, 2), (a, b, 3), (a, end, 1), (b, a, 2), (b, end, 1)]
 
 
+def test_a_frequent_word_is_spread_over_shards_of_one_row_each(spark, documents):
+    rows = [(n, text.replace(" ", " the ")) for n, text in zipf_rows(300, vocabulary=2000)]
+    others = [(n, f"{text} {text}") for n, text in zipf_rows(1500, vocabulary=3000)]
+    with katz_model(documents(rows), "doc_id % 5 = 0", block_bytes=2**11) as model:
+        sizes = [size for (size,) in model.ngrams.selectExpr("size(count)").collect()]
+        assert len(sizes) == model.shards.count > 5
+        assert sum(sizes) == model.tables[3].count() > 4 * max(sizes)
+        assert not [it for it in spark.catalog.listTables() if it.name.startswith("ledgerloom")]
+        scored = [(rows, model.score_corpus()), (others, model.score(documents(others)))]
+    textbook = TextbookKatz([text for _, text in rows[::5]], order=3)
+    for texts, scores in scored:
+        expected = [pytest.approx((n, *textbook.scores(text)), rel=1e-6) for n, text in texts]
+        assert sorted(map(tuple, scores.collect())) == expected
+
+
+def test_ngrams_are_sorted_even_if_their_ids_overflow_one_integer():
+    rows = [(2**31 - 1, 5, 2**30), (7, 2**31 - 1, 1), (2**31 - 1, 5, 2**30), (7, 0, 2**31 - 1)]
+    places, offsets = sorted_runs(np.array(rows, np.int32).T)
+    assert [rows[place] for place in places] == sorted(rows)
+    assert offsets.tolist() == [0, 1, 2, 4]
+
+
 def test_the_words_after_any_context_sum_to_one():
     textbook = TextbookKatz([text for _, text in zipf_rows(200, vocabulary=60)], order=3)
     words = [*textbook.after[()], "unseen"]
