@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.chains import ZERO_ADDRESS
 from ledgerloom.functions.amounts import WIDE, narrow, negate, scaled, wide_total, widen
 from ledgerloom.functions.expressions import exprs, literal, named, over
-from ledgerloom.functions.times import day_of, hour_of
-from ledgerloom.operators.calendars import expand_days, spread, with_last_day
+from ledgerloom.functions.times import day_of, hour_number, hour_of, numbered_hour
+from ledgerloom.operators.calendars import expand_along, expand_days, spread, with_last_day
 from ledgerloom.operators.lookups import not_in
 from ledgerloom.operators.reshape import unfold
 from ledgerloom.plans.prices.valuation import (
@@ -167,17 +167,23 @@ def priced_hourly_grid(
         changes = changes.groupBy(*ACCOUNT_KEY, *carried_in).agg(
             *named(change=wide_total("change"))
         )
-    return (
+    periods = (
         changes.where(f"block_hour <= {literal(last)}")
         .withColumns(exprs(until=f"least({next_change} - INTERVAL 1 HOUR, {literal(last)})"))
         .transform(_running_balances, tokens, "block_hour")
-        .transform(spread, ACCOUNT_KEY, "block_hour")
-        .selectExpr(
-            "*", "explode(sequence(0, int(CAST(until - block_hour AS INTERVAL HOUR)))) AS n"
-        )
-        .withColumns(exprs(block_hour="block_hour + n * INTERVAL 1 HOUR"))
-        .transform(with_price, openings, "token_address", at="block_hour")
-        .withColumns(exprs(balance_usd="balance * price_usd"))
+        .withColumns(exprs(first_step=hour_number("block_hour"), last_step=hour_number("until")))
+    )
+    grid = _priced_steps(periods, openings, hour_number("price_minute"))
+    return grid.withColumns(exprs(block_hour=numbered_hour("step")))
+
+
+def _priced_steps(periods: DataFrame, openings: DataFrame, step: str) -> DataFrame:
+    """Each balance at every step that it held for, valued at the opening price of that ``step``."""
+    series = openings.selectExpr(*ASSET_KEY, f"{step} AS step", "price AS value")
+    return (
+        periods.select(*ACCOUNT_KEY, "balance_raw", "balance", "first_step", "last_step")
+        .transform(expand_along, series, ASSET_KEY, "wallet_address")
+        .withColumns(exprs(balance_usd="balance * value"))
     )
 
 
