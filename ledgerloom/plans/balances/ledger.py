@@ -7,16 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.chains import ZERO_ADDRESS
 from ledgerloom.functions.amounts import WIDE, narrow, negate, scaled, wide_total, widen
 from ledgerloom.functions.expressions import exprs, literal, named, over
-from ledgerloom.functions.times import day_of, hour_number, hour_of, numbered_hour
-from ledgerloom.operators.calendars import expand_along, expand_days, spread, with_last_day
+from ledgerloom.functions.times import day_of, hour_number, hour_of, midnight, numbered_hour
+from ledgerloom.operators.calendars import expand_along, with_last_day
 from ledgerloom.operators.lookups import not_in
 from ledgerloom.operators.reshape import unfold
-from ledgerloom.plans.prices.valuation import (
-    ASSET_KEY,
-    load_prices,
-    with_midnight_price,
-    with_price,
-)
+from ledgerloom.plans.prices.valuation import ASSET_KEY, load_prices, with_price
 from ledgerloom.plans.registries.tokens import load_tokens, with_token
 from ledgerloom.run import Inputs, Run
 from ledgerloom.sources.records import BALANCE_EVENTS, erc20_moves, unusable_erc20_moves
@@ -53,6 +48,7 @@ BALANCE_GRID = Table(
     key=(*ACCOUNT_KEY, "block_date"),
     partition_by=BY_MONTH,
     time_column="block_date",
+    rebalance=False,
 )
 HOURLY_GRID = Table(
     "wallet_balance_grid_hourly",
@@ -61,6 +57,7 @@ HOURLY_GRID = Table(
     key=HOURLY_CHANGES.key,
     partition_by=BY_DAY,
     time_column="block_hour",
+    rebalance=False,
 )
 LATEST_BALANCES = Table(
     "wallet_balances_latest",
@@ -144,11 +141,11 @@ def compliant_only(day_ends: DataFrame) -> DataFrame:
 
 def priced_grid(day_ends: DataFrame, prices: DataFrame) -> DataFrame:
     """Each balance on every day that it held, at the price with which that day began."""
-    return (
-        expand_days(spread(day_ends, ACCOUNT_KEY), "block_date", "last_day")
-        .transform(with_midnight_price, prices, "token_address")
-        .withColumns(exprs(balance_usd="balance * price_usd"))
-    )
+    price_date = day_of("price_minute")
+    openings = prices.where(f"price_minute = {midnight(price_date)}")
+    steps = exprs(first_step="unix_date(block_date)", last_step="unix_date(last_day)")
+    grid = _priced_steps(day_ends.withColumns(steps), openings, f"unix_date({price_date})")
+    return grid.withColumns(exprs(block_date="date_from_unix_date(step)"))
 
 
 def priced_hourly_grid(
