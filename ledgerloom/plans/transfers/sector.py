@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.chains import TX_KEY
 from ledgerloom.functions.expressions import exprs, literal, named
 from ledgerloom.functions.times import day_of
-from ledgerloom.operators.lookups import not_in, only_in
+from ledgerloom.operators.lookups import lookup, only_in
 from ledgerloom.plans.balances.snapshots import SNAPSHOTS, load_snapshots
 from ledgerloom.plans.registries.tokens import TOKENS, load_tokens
 from ledgerloom.plans.transfers.movements import (
@@ -21,7 +21,7 @@ from ledgerloom.plans.transfers.movements import (
 )
 from ledgerloom.run import Inputs, Run
 from ledgerloom.storage.table import Table
-from ledgerloom.storage.validation import same_row_count, unique_key
+from ledgerloom.storage.validation import as_many_rows, unique_key
 
 SECTOR_LOG = Table(
     "token_sector_refresh",
@@ -76,7 +76,7 @@ def _days_of_newly_confirmed(run: Run) -> list[date]:
 
 def _note_awaited_transactions(run: Run, confirmed_days: Sequence[date]) -> None:
     inputs = run.recent_days(AWAITED_TRANSACTIONS, days=0, also=confirmed_days)
-    unconfirmed = not_in(_movements(inputs), load_base_transfers(inputs), TX_KEY)
+    unconfirmed = lookup(_movements(inputs), load_base_transfers(inputs), TX_KEY, "left_anti")
     awaited = AWAITED_TRANSACTIONS.conform(unconfirmed).distinct()
     run.stored(AWAITED_TRANSACTIONS).replace(awaited.union(inputs.stored_before_window()))
 
@@ -89,7 +89,8 @@ def _refresh(
         window = inputs.in_window(table.time_column)
         checks = [unique_key(table, window, _OPTIONAL_KEY_PARTS)]
         if table == TRANSFERS:
-            checks.append(same_row_count(table, load_base_transfers(inputs), window))
+            # The base transfers passed their own test of keys, so their rows can just be counted.
+            checks.append(as_many_rows(table, load_base_transfers(inputs), window))
         run.merge_changes(table, load(inputs), inputs.since, checks)
 
 

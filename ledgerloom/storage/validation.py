@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import named
+from ledgerloom.operators.lookups import lookup
 from ledgerloom.storage.stored import Check
 from ledgerloom.storage.table import Table
 
@@ -16,12 +17,24 @@ class ValidationError(RuntimeError):
 def unique_key(table: Table, within: str = "true", nullable: Sequence[str] = ()) -> Check:
     """No two rows share a key, and no part of a key is null unless it is ``nullable``.
 
-    A refresh passes its window as ``within``, so that it doesn't test the whole history again.
+    A refresh passes its window as ``within``, so that it doesn't test the whole history again. Only
+    hashes of the keys are shuffled; the keys themselves are compared where a hash is repeated.
     """
+    nulls = [f"{it} IS NULL" for it in table.key if it not in nullable]
+    # The hash skips nulls, so it is told where they are.
+    digest = f"xxhash64({', '.join(f'{it}, {it} IS NULL' for it in table.key)})"
 
     def check(rows: DataFrame) -> None:
-        faults = ["copies > 1", *(f"{it} IS NULL" for it in table.key if it not in nullable)]
-        counts = rows.where(within).groupBy(*table.key).agg(*named(copies="count(*)"))
+        tested, faults = rows.where(within), ["copies > 1", *nulls]
+        suspects = (
+            tested.groupBy(*named(digest=digest))
+            .agg(*named(copies="count(*)", has_null=f"bool_or({' OR '.join(nulls) or 'false'})"))
+            .where("copies > 1 OR has_null")
+        )
+        if suspects.isEmpty():
+            return
+        suspected = lookup(tested, suspects, [(digest, "digest")], "left_semi")
+        counts = suspected.groupBy(*table.key).agg(*named(copies="count(*)"))
         if offender := counts.where(" OR ".join(faults)).first():
             raise ValidationError(f"{table.name}: repeated or null key {offender.asDict()}")
 
@@ -30,10 +43,14 @@ def unique_key(table: Table, within: str = "true", nullable: Sequence[str] = ())
 
 def same_row_count(table: Table, origin: DataFrame, within: str = "true") -> Check:
     """The table has as many rows as ``origin`` has keys: no join has dropped or multiplied any."""
+    return as_many_rows(table, origin.select(*table.key).distinct(), within)
+
+
+def as_many_rows(table: Table, origin: DataFrame, within: str = "true") -> Check:
+    """The table has as many rows as ``origin``. Neither is shuffled for that."""
 
     def check(rows: DataFrame) -> None:
-        expected = origin.select(*table.key).distinct().selectExpr("-1")
-        signs = rows.where(within).selectExpr("1 AS sign").union(expected)
+        signs = rows.where(within).selectExpr("1 AS sign").union(origin.selectExpr("-1"))
         if surplus := signs.selectExpr("sum(sign)").first()[0]:
             raise ValidationError(f"{table.name}: {surplus:+d} rows compared with its origin")
 

@@ -131,6 +131,23 @@ def test_a_table_that_fails_its_test_is_not_published(spark, stored, batch):
     assert len(unused_folders(Files(spark, stored.path), stored.path)) == 4
 
 
+def test_sound_keys_are_tested_without_shuffling_them(frame, monkeypatch, capsys):
+    table = Table("moves", "tx_hash string, event int, trace int", ("tx_hash", "event", "trace"))
+    check = unique_key(table, nullable=("event", "trace"))
+    rows = frame(table.schema, [("a", 1, None), ("a", None, 1), ("b", 1, None)])
+    with pytest.raises(ValidationError, match="'tx_hash': 'b'"):
+        check(rows.union(rows.where("tx_hash = 'b'")))
+
+    def explained(action):
+        return lambda result: result.explain() or action(result)
+
+    for name in ("first", "isEmpty"):
+        monkeypatch.setattr(type(rows), name, explained(getattr(type(rows), name)))
+    check(rows)
+    (shuffle,) = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert "tx_hash" not in shuffle
+
+
 def test_a_reader_keeps_its_version_and_no_file_is_ever_removed(stored, batch):
     reader, before = stored.read(), set(Path(stored.path).rglob("*"))
     stored.replace(batch((9, "z", JANUARY, 90)))
