@@ -6,7 +6,7 @@ the vocabulary is never broadcast. Words are told apart by 64-bit hashes and num
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import named
-from ledgerloom.llm.arrays import Words, run_offsets, slices
-from ledgerloom.operators.lookups import lookup
+from ledgerloom.llm.arrays import Words, offsets_of, run_offsets, slices
 from ledgerloom.operators.ranking import with_rank
 from ledgerloom.storage.scratch import Workspace
 
@@ -27,6 +26,8 @@ _START_HASH, _END_HASH = 0, 1
 
 MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 2**23, 2**27
 _GROWTH = 256
+# A shard gets an entry for so many bytes of a block, which makes the two about equally large.
+_BYTES_PER_ENTRY = 8
 
 # A row of arrays has megabytes. By default, Parquet would gather a hundred before it writes any.
 LARGE_ROWS = {
@@ -42,6 +43,8 @@ LARGE_ROWS = {
 _BLOCK = """training boolean, size bigint, doc_ids array<bigint>, words array<bigint>,
     counts array<bigint>, tokens array<int>"""
 
+Rows = pa.RecordBatch | pa.Table
+
 
 def block_bytes_for(corpus_bytes: int) -> int:
     """The block size that keeps a frequent n-gram's rows few, as far as a task's memory allows.
@@ -53,6 +56,10 @@ def block_bytes_for(corpus_bytes: int) -> int:
     return min(max(wanted, MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
 
 
+def shards_for(entries: int, block_bytes: int) -> int:
+    return max(1, math.ceil(entries * _BYTES_PER_ENTRY / block_bytes))
+
+
 def hashed_blocks(documents: DataFrame, training: str, block_bytes: int) -> DataFrame:
     """Blocks whose words are hashes with counts. All or none of a block meet ``training``."""
 
@@ -94,17 +101,31 @@ class Vocabulary:
     words: DataFrame
     frequencies: Frequencies
 
+    @property
+    def size(self) -> int:
+        return int(self.frequencies.words.sum())
+
     @property
     def id_type(self) -> str:
-        return "int" if UNKNOWN + self.frequencies.words.sum() < 2**31 else "bigint"
+        return "int" if UNKNOWN + self.size < 2**31 else "bigint"
+
+    @property
+    def count_type(self) -> str:
+        """No n-gram is more frequent than the most frequent word."""
+        return "int" if self.frequencies.counts.max(initial=0) < 2**31 else "bigint"
 
     @classmethod
-    def of(cls, blocks: DataFrame, documents: int, work: Workspace) -> "Vocabulary":
+    def of(cls, blocks: DataFrame, documents: int, shards: int, work: Workspace) -> "Vocabulary":
+        def add_up(rows: pa.Table) -> pa.Table:
+            words = pa.table({"word": flat(rows, "words"), "count": flat(rows, "counts")})
+            sums = words.group_by("word", use_threads=False).aggregate([("count", "sum")])
+            return sums.rename_columns({"count_sum": "count"})
+
         counts = work.table(
-            blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)")
+            _words_by_shard(blocks, shards, counted=True)
+            .groupBy("shard")
+            .applyInArrow(add_up, "word bigint, count bigint")
             .where(f"word != {_START_HASH}")
-            .groupBy("word")
-            .agg(*named(count="sum(count)"))
         )
         ranked = with_rank(counts, [], ["-count", "word"])
         spectrum = counts.groupBy("count").agg(*named(words="count(*)")).collect()
@@ -112,33 +133,89 @@ class Vocabulary:
         words = ranked.selectExpr("word", f"rank + {UNKNOWN} AS id")
         return cls(words, Frequencies(*columns, documents))
 
-    def encode(self, blocks: DataFrame, work: Workspace) -> DataFrame:
+    def encode(self, blocks: DataFrame, block_bytes: int, work: Workspace) -> DataFrame:
         """The hashed ``blocks`` with ids as their words."""
-        word_id = f"{self.id_type}(if(word = {_START_HASH}, {START}, coalesce(id, {UNKNOWN})))"
-        ids = (
-            blocks.selectExpr("block", "posexplode(words) AS (place, word)")
-            .transform(lookup, self.words, ["word"], id="id")
-            .selectExpr("block", "place", f"{word_id} AS words")
-            .transform(per_block, "words")
-        )
+        start = blocks.sparkSession.sql(f"SELECT {_START_HASH}L AS word, {START} AS id")
+        known = self.words.union(start).selectExpr("word", f"{self.id_type}(id) AS value")
+        tokens = blocks.selectExpr("coalesce(sum(size), 0)").first()[0]
+        shards = shards_for(tokens + self.size, block_bytes)
+        ids = word_values(blocks, known, UNKNOWN, shards).toDF("block", "words")
         ids = work.table(ids, **LARGE_ROWS).hint("merge")
         return blocks.drop("words", "counts").join(ids, "block")
 
 
-def per_block(rows: DataFrame, name: str) -> DataFrame:
-    """For each ``block``, an array of the values of a column in the order of their ``place``."""
+def word_values(blocks: DataFrame, table: DataFrame, default: int, shards: int) -> DataFrame:
+    """For each ``block``, the ``values`` of its words in a table of ``word`` and ``value``."""
+
+    def match(asked: pa.Table, known: pa.Table) -> pa.Table:
+        if not len(asked):
+            return pa.table({})
+        found = pc.index_in(flat(asked, "words"), known["word"].combine_chunks())
+        values = known["value"].combine_chunks().take(found).fill_null(default)
+        values = as_arrays(values, array_offsets(asked, "words"))
+        return asked.select(["block", "places"]).append_column("values", values)
 
-    def gather(group: pa.Table) -> pa.Table:
-        values = group[name].to_numpy()
+    def gather(rows: pa.Table) -> pa.Table:
+        values = flat(rows, "values")
         ordered = np.empty_like(values)
-        ordered[group["place"].to_numpy()] = values
-        return pa.table({"block": group["block"][:1], name: as_arrays(ordered)})
+        ordered[flat(rows, "places")] = values
+        return pa.table({"block": rows["block"][:1], "values": as_arrays(ordered)})
 
-    schema = f"block bigint, {name} array<{rows.schema[name].dataType.simpleString()}>"
-    return rows.groupBy("block").applyInArrow(gather, schema)
+    result = f"values array<{table.schema['value'].dataType.simpleString()}>"
+    table = table.selectExpr(f"int(pmod(word, {shards})) AS shard", "bigint(word) AS word", "value")
+    return (
+        _words_by_shard(blocks, shards, counted=False)
+        .groupBy("shard")
+        .cogroup(table.groupBy("shard"))
+        .applyInArrow(match, f"block bigint, places array<int>, {result}")
+        .groupBy("block")
+        .applyInArrow(gather, f"block bigint, {result}")
+    )
 
 
-def as_arrays(values: np.ndarray, offsets: np.ndarray | None = None) -> pa.ListArray:
+def _words_by_shard(blocks: DataFrame, count: int, counted: bool) -> DataFrame:
+    """A row per block and shard: ``words``, with ``counts`` if ``counted`` and else ``places``.
+
+    Such arrays cost a fraction of what a row for each word of each block would.
+    """
+    name, kind = ("counts", "bigint") if counted else ("places", "int")
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            words = flat(row, "words").astype(np.int64)
+            values = flat(row, name) if counted else np.arange(len(words), dtype=np.int32)
+            shards, places, offsets = by_shard(words, count)
+            arrays = (as_arrays(column[places], offsets) for column in (words, values))
+            columns = [pa.repeat(row["block"][0], len(shards)), shards, *arrays]
+            yield pa.record_batch(columns, ["block", "shard", "words", name])
+
+    schema = f"block bigint, shard int, words array<bigint>, {name} array<{kind}>"
+    return blocks.select("block", "words", *["counts"] * counted).mapInArrow(divide, schema)
+
+
+def by_shard(keys: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shards that get any of the keys, the keys' places in that order, and their offsets."""
+    shards = (keys % count).astype(np.min_scalar_type(count))
+    places = np.argsort(shards, kind="stable")
+    offsets = run_offsets(shards[places])
+    return shards[places[offsets[:-1]]].astype(np.int32), places, offsets
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def flat(rows: Rows, name: str) -> np.ndarray:
+    """The arrays of a column, one after the other."""
+    return pc.list_flatten(rows[name]).to_numpy()
+
+
+def array_offsets(rows: Rows, name: str) -> np.ndarray:
+    """The offsets of a column's arrays among its ``flat`` values."""
+    return offsets_of(pc.list_value_length(rows[name]).to_numpy())
+
+
+def as_arrays(values: np.ndarray | pa.Array, offsets: np.ndarray | None = None) -> pa.ListArray:
     """A column of arrays: ``values`` cut at ``offsets``, or all of them in one row."""
     bounds = [0, len(values)] if offsets is None else offsets
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
@@ -152,7 +229,7 @@ class Block:
         offsets: The offsets of the documents among the tokens. Each begins with ``START``.
     """
 
-    def __init__(self, row: pa.RecordBatch | pa.Table):
+    def __init__(self, row: Rows):
         self.words, self.tokens = (row[it][0].values.to_numpy() for it in ("words", "tokens"))
         # As the first token, START is also the first of the block's words.
         self.offsets = np.append(np.flatnonzero(self.tokens == START), len(self.tokens))
@@ -163,15 +240,18 @@ class Block:
         Where a history would reach into the document before, it is filled with ``START``.
         """
         ids, ranks = np.unique(self.words, return_inverse=True)
-        columns = [ranks.astype(np.int32)[self.tokens]]
+        columns = [ranks.astype(np.int32).take(self.tokens)]
         for _ in range(order - 1):
             columns.append(np.roll(columns[-1], 1))
             columns[-1][self.offsets[:-1]] = START
         tokens, offsets = sorted_runs(columns)
-        places = np.empty(len(tokens), np.int32)
-        places[tokens] = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
         firsts = tokens[offsets[:-1]]
-        return [ids[column[firsts]] for column in columns], places
+        return [ids.take(column[firsts]) for column in columns], run_numbers(tokens, offsets)
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Each document's sum of a value per token, without that of its ``START``."""
+        bounds = self.offsets[:-1, None] + [0, 1]
+        return np.add.reduceat(values, bounds.ravel())[1::2]
 
 
 def sorted_runs(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -189,6 +269,13 @@ def sorted_runs(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return places, run_offsets(keys[places])
 
 
+def run_numbers(places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which of the ``sorted_runs`` each row is in."""
+    numbers = np.empty(len(places), np.int32)
+    numbers[places] = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
+    return numbers
+
+
 def _full_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """A partition's rows by ``training``, in blocks that are filled across Spark's batches."""
     held = {True: [], False: []}

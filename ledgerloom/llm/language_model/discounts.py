@@ -47,4 +47,8 @@ class Discounts:
         return np.take(self.by_count, counts, mode="clip")
 
     def kept(self, counts: np.ndarray) -> np.ndarray:
-        return counts * PARTS - self.freed(counts)
+        return counts * np.int64(PARTS) - self.freed(counts)
+
+    def log_share(self, counts: np.ndarray, totals: np.ndarray | int) -> np.ndarray:
+        """The log10 probability of seen n-grams whose contexts have these ``totals``."""
+        return np.log10(self.kept(counts) / (np.int64(PARTS) * totals))

@@ -9,37 +9,38 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import named
-from ledgerloom.llm.arrays import offsets_of, run_sums
 from ledgerloom.llm.language_model.blocks import (
     LARGE_ROWS,
+    START,
     Block,
     Vocabulary,
+    array_offsets,
     as_arrays,
     block_bytes_for,
+    each_row,
+    flat,
     hashed_blocks,
-    per_block,
+    shards_for,
+    word_values,
 )
 from ledgerloom.llm.language_model.discounts import PARTS
 from ledgerloom.llm.language_model.tables import (
     Shard,
     Shards,
-    each_row,
-    flat,
+    paired,
+    unpaired,
     word_columns,
     words_in,
 )
 from ledgerloom.llm.language_model.training import (
     Estimates,
+    backoff_weights,
     estimates_of,
     ngram_counts,
-    ngram_weights,
-    word_weights,
 )
-from ledgerloom.operators.lookups import lookup
 from ledgerloom.sources.tables import fixed_rows
 from ledgerloom.storage.scratch import Workspace, materialize
 
@@ -48,8 +49,6 @@ ADDED_COUNT = 0.1
 
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
-# A shard gets a token for so many bytes of a block, which makes the two about equally large.
-_BYTES_PER_TOKEN = 8
 _MAX_BUCKETS = 2**16
 # Many blocks are scored in a few passes, so that only the shuffles of one are on disk at a time.
 _MAX_PASSES, _MIN_PASS_BLOCKS = 3, 8
@@ -64,13 +63,15 @@ class KatzModel:
     smoothing of word counts alone, as a yardstick.
 
     ``ngrams`` has a row of counts and weights per shard. It is stored in buckets, so that scoring
-    brings the n-grams of the texts to the model and leaves the model where it is.
+    brings the n-grams of the texts to the model and leaves the model where it is. Texts that were
+    trained on need not even that: ``block_counts`` has what counting found for their n-grams.
     """
 
     estimates: Estimates
     vocabulary: Vocabulary
     shards: Shards
     ngrams: DataFrame
+    block_counts: DataFrame
     word_weights: DataFrame
     corpus: DataFrame
     block_bytes: int
@@ -78,7 +79,7 @@ class KatzModel:
     @property
     def tables(self) -> dict[int, DataFrame]:
         """By order, a row for each n-gram with its ``count`` and log ``weight`` as a context."""
-        tables = {n: _ngram_rows(self.ngrams, n) for n in self.estimates.discounts}
+        tables = {n: _ngram_rows(self.ngrams, self.shards, n) for n in self.estimates.discounts}
         words = tables[1].groupBy("w0").agg(*named(count="sum(count)"))
         return tables | {1: words.join(self.word_weights, "w0", "left").fillna(0, "weight")}
 
@@ -90,35 +91,47 @@ class KatzModel:
         """Score other documents."""
         with Workspace(documents.sparkSession) as work:
             blocks = work.table(hashed_blocks(documents, "false", self.block_bytes), **LARGE_ROWS)
-            blocks = work.table(self.vocabulary.encode(blocks, work), **LARGE_ROWS)
-            return self._score_blocks(blocks)
+            blocks = self.vocabulary.encode(blocks, self.block_bytes, work)
+            return self._score_blocks(work.table(blocks, **LARGE_ROWS))
 
     def _score_blocks(self, blocks: DataFrame) -> DataFrame:
-        shares = ", ".join(str(n / _MAX_PASSES) for n in range(1, _MAX_PASSES))
-        count, tokens, cuts = blocks.selectExpr(
-            "count(*)", "coalesce(sum(size), 0)", f"percentile_approx(block, array({shares}))"
-        ).first()
-        bounds = [-1, *(cuts if count >= _MAX_PASSES * _MIN_PASS_BLOCKS else []), 2**63 - 1]
-        passes = [blocks.where(f"block > {a} AND block <= {b}") for a, b in pairwise(bounds)]
-        copies = _shards_for(tokens // len(passes), self.block_bytes) // self.shards.count
-        with Workspace(blocks.sparkSession) as work:
-            weights = work.table(self._block_weights(blocks), **LARGE_ROWS)
-            scores = [work.table(self._scores(part, weights, copies)) for part in passes]
-            return materialize(reduce(DataFrame.union, scores))
-
-    def _block_weights(self, blocks: DataFrame) -> DataFrame:
-        """The ``weights`` of the words of each block. Texts that were trained on never back off."""
-        return (
-            blocks.where("NOT training")
-            .selectExpr("block", "posexplode(words) AS (place, w0)")
-            .transform(lookup, self.word_weights, ["w0"], weight="weight")
-            .selectExpr("block", "place", "coalesce(weight, 0F) AS weights")
-            .transform(per_block, "weights")
-        )
-
-    def _scores(self, blocks: DataFrame, weights: DataFrame, copies: int) -> DataFrame:
-        """If the blocks far outgrow the model, they share so many ``copies`` of each shard."""
-        estimates, shards = self.estimates, self.shards
+        spark, scores = blocks.sparkSession, []
+        trained, others = blocks.where("training"), blocks.where("NOT training")
+        with Workspace(spark) as work:
+            for part, _ in self._passes(trained):
+                found = self.block_counts.where(part)
+                scores.append(work.table(self._scores(trained.where(part), found)))
+            if passes := self._passes(others):
+                weights = self._block_weights(others, sum(tokens for _, tokens in passes))
+                weighted = others.join(work.table(weights, **LARGE_ROWS).hint("merge"), "block")
+                for part, tokens in passes:
+                    found = self._looked_up(others.where(part), tokens)
+                    scores.append(work.table(self._scores(weighted.where(part), found)))
+            return materialize(reduce(DataFrame.union, scores or [fixed_rows(spark, _SCORES)]))
+
+    def _passes(self, blocks: DataFrame) -> list[tuple[str, int]]:
+        """For each pass, the condition that its blocks meet and about how many tokens they have."""
+        count, tokens = blocks.selectExpr("count(*)", "sum(size)").first()
+        if not count:
+            return []
+        passes = math.ceil(_MAX_PASSES * tokens / max(tokens, self.estimates.train_tokens))
+        if passes == 1 or count < passes * _MIN_PASS_BLOCKS:
+            return [("true", tokens)]
+        shares = ", ".join(str(n / passes) for n in range(1, passes))
+        cuts = blocks.selectExpr(f"percentile_approx(block, array({shares}))").first()[0]
+        bounds = pairwise([-1, *cuts, 2**63 - 1])
+        return [(f"block > {a} AND block <= {b}", tokens // passes) for a, b in bounds]
+
+    def _block_weights(self, blocks: DataFrame, tokens: int) -> DataFrame:
+        """The ``weights`` of the words of each block."""
+        table = self.word_weights.selectExpr("w0 AS word", "weight AS value")
+        shards = shards_for(tokens + self.vocabulary.size, self.block_bytes)
+        return word_values(blocks, table, 0, shards).toDF("block", "weights")
+
+    def _looked_up(self, blocks: DataFrame, tokens: int) -> DataFrame:
+        """If the blocks' ``tokens`` far outgrow the model, they share copies of each shard."""
+        shards = self.shards
+        copies = shards_for(tokens, self.block_bytes) // shards.count
         stored, asked, keys = self.ngrams, shards.of_blocks(blocks, counted=False), ["shard"]
         if copies > 1:
             stored = stored.selectExpr("*", f"explode(sequence(0L, {copies - 1}L)) AS copy")
@@ -126,17 +139,19 @@ class KatzModel:
             keys.append("copy")
         columns = [
             "block bigint, shard int",
-            *(f"count{n} array<bigint>" for n in range(2, shards.order + 1)),
+            *map(" ".join, shards.ending_types.items()),
             *(f"weight{n} array<float>" for n in range(2, shards.order)),
         ]
-        found = (
+        return (
             stored.groupBy(*keys)
             .cogroup(asked.groupBy(*keys))
-            .applyInArrow(lambda row, rows: _look_up(shards.order, row, rows), ", ".join(columns))
+            .applyInArrow(lambda row, rows: _look_up(shards, row, rows), ", ".join(columns))
         )
+
+    def _scores(self, blocks: DataFrame, found: DataFrame) -> DataFrame:
+        estimates, shards = self.estimates, self.shards
         return (
-            blocks.join(weights.hint("merge"), "block", "left")
-            .groupBy("block")
+            blocks.groupBy("block")
             .cogroup(found.groupBy("block"))
             .applyInArrow(lambda row, seen: _evaluate(estimates, shards, row, seen), _SCORES)
         )
@@ -171,94 +186,95 @@ def katz_model(
             trained = hashed.where("training")
             sums = trained.selectExpr("sum(size - size(doc_ids))", "sum(size(doc_ids))").first()
             train_tokens, train_documents = (total or 0 for total in sums)
-            vocabulary = Vocabulary.of(trained, train_documents, preparation)
-            corpus = work.table(vocabulary.encode(hashed, preparation), **LARGE_ROWS)
-        shards = Shards(_shards_for(train_tokens, block_bytes), order, vocabulary.id_type)
+            shard_count = shards_for(train_tokens, block_bytes)
+            vocabulary = Vocabulary.of(trained, train_documents, shard_count, preparation)
+            corpus = work.table(vocabulary.encode(hashed, block_bytes, preparation), **LARGE_ROWS)
+        shards = Shards(shard_count, order, vocabulary.id_type, vocabulary.count_type)
         buckets = min(shards.count, _MAX_BUCKETS)
         counts = ngram_counts(corpus.where("training"), shards, buckets)
         counts = work.bucketed_table(counts, buckets, "shard", **LARGE_ROWS)
+        endings = list(shards.ending_types)
+        of_blocks = counts.where("block IS NOT NULL").select("block", "shard", *endings)
+        counts = counts.where("block IS NULL").drop("block", *endings)
         estimates = estimates_of(counts, order, vocabulary.frequencies, train_tokens)
         ngrams = counts.drop("census")
-        for n in range(2, order):
-            weights = ngram_weights(counts, n, shards, estimates)
-            weights = work.bucketed_table(weights, buckets, "shard", **LARGE_ROWS)
-            ngrams = ngrams.join(weights.hint("merge"), "shard")
         if order > 1:
-            of_words = work.table(word_weights(counts, shards, estimates))
+            weights = backoff_weights(counts, shards, estimates)
+            weights = work.bucketed_table(weights, buckets, "shard", **LARGE_ROWS)
+            ngrams = ngrams.join(weights.drop("words", "weight1").hint("merge"), "shard")
+            of_words = weights.selectExpr("inline(arrays_zip(words, weight1)) AS (w0, weight)")
         else:
             of_words = fixed_rows(spark, f"w0 {shards.word_type}, weight float")
-        yield KatzModel(estimates, vocabulary, shards, ngrams, of_words, corpus, block_bytes)
-
-
-def _shards_for(tokens: int, block_bytes: int) -> int:
-    return max(1, math.ceil(tokens * _BYTES_PER_TOKEN / block_bytes))
+        yield KatzModel(
+            estimates, vocabulary, shards, ngrams, of_blocks, of_words, corpus, block_bytes
+        )
 
 
-def _ngram_rows(ngrams: DataFrame, order: int) -> DataFrame:
+def _ngram_rows(ngrams: DataFrame, shards: Shards, order: int) -> DataFrame:
     """Each shard's n-grams of one order, a row for each."""
     names, weight = [*word_columns(order), "count"], f"weight{order}"
 
     def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
-            words, counts = Shard(row, order).ngrams(order)
+            words, counts = Shard(row, shards.order).ngrams(order)
             is_context = weight in row.column_names
             weights = flat(row, weight) if is_context else np.zeros(len(counts), np.float32)
-            yield pa.record_batch([*np.int64(words), counts, weights], [*names, "weight"])
+            yield pa.record_batch([*np.int64([*words, counts]), weights], [*names, "weight"])
 
     return ngrams.mapInArrow(unfold, ", ".join([*(f"{it} bigint" for it in names), "weight float"]))
 
 
-def _look_up(order: int, row: pa.Table, asked: pa.Table) -> pa.Table:
+def _look_up(shards: Shards, row: pa.Table, asked: pa.Table) -> pa.Table:
     """The counts and log weights of the endings of each block's n-grams; zero for unseen ones."""
     if not len(asked):
         return pa.table({})
-    shard, found = Shard(row, order), {"block": asked["block"], "shard": asked["shard"]}
-    offsets = offsets_of(pc.list_value_length(asked["w0"]).to_numpy())
-    for n, places in enumerate(shard.find(words_in(asked, order)), start=1):
-        if n > 1:
-            found[f"count{n}"] = as_arrays(np.pad(shard.runs(n)[1], (0, 1))[places], offsets)
-        if 1 < n < order:
-            weights = np.pad(flat(row, f"weight{n}"), (0, 1))
-            found[f"weight{n}"] = as_arrays(weights[places], offsets)
-    return pa.table(found)
+    shard, counts, weights = Shard(row, shards.order), [], {}
+    for n, places in enumerate(shard.find(words_in(asked, shards.order)), start=2):
+        counts.append(np.pad(shard.runs(n)[1], (0, 1))[places])
+        if n < shards.order:
+            weights[f"weight{n}"] = np.pad(flat(row, f"weight{n}"), (0, 1))[places]
+    found = asked.select(["block", "shard"])
+    offsets = array_offsets(asked, next(iter(shards.word_types(shards.order))))
+    for name, column in (paired(shards.ending_counts, counts) | weights).items():
+        found = found.append_column(name, as_arrays(column, offsets))
+    return found
 
 
 def _evaluate(estimates: Estimates, shards: Shards, row: pa.Table, seen: pa.Table) -> pa.Table:
-    block = Block(row)
-    counts, weights = _token_statistics(estimates, shards, block, seen)
-    if row["weights"][0].is_valid:
-        weights[1] = flat(row, "weights")[block.tokens]
+    block, order = Block(row), shards.order
+    entries, seen = _entries(shards, block), seen.sort_by("shard")
+    word_counts = estimates.frequencies.of(block.words)
+    counts = {1: word_counts.take(block.tokens)}
+    counts |= {n: it[entries] for n, it in enumerate(unpaired(seen, shards.ending_counts), start=2)}
+    if row["training"][0].as_py():
+        # Texts that were trained on never back off.
+        totals = np.roll(counts[order - 1], 1) if order > 1 else estimates.train_tokens
+        logs = estimates.discounts[order].log_share(counts[order], totals)
     else:
-        weights[1] = np.empty(0, np.float32)
+        weights = {1: flat(row, "weights").take(block.tokens)}
+        weights |= {n: flat(seen, f"weight{n}")[entries] for n in range(2, order)}
+        logs, places = np.zeros(len(entries)), np.flatnonzero(block.tokens != START)
+        logs[places] = _log_probabilities(estimates, counts, weights, order, places)
 
-    places = np.delete(np.arange(block.offsets[-1]), block.offsets[:-1])
-    offsets = block.offsets - np.arange(len(block.offsets))
-    word_counts = counts[1][places]
     smoothed_total = estimates.train_tokens + ADDED_COUNT * (estimates.vocabulary_size + 1)
+    unigram_logs = np.log10((word_counts + ADDED_COUNT) / smoothed_total)
     scores = {
         "doc_id": row["doc_ids"][0].values,
-        "n_tokens": np.diff(offsets),
-        "n_known": run_sums(np.sign(word_counts), offsets),
-        "unigram_score": run_sums(np.log10((word_counts + ADDED_COUNT) / smoothed_total), offsets),
-        "score": run_sums(
-            _log_probabilities(estimates, counts, weights, len(counts), places), offsets
-        ),
+        "n_tokens": np.diff(block.offsets) - 1,
+        "n_known": block.sums(np.sign(counts[1])),
+        "unigram_score": block.sums(unigram_logs.take(block.tokens)),
+        "score": block.sums(logs),
     }
     return pa.table(scores)
 
 
-def _token_statistics(
-    estimates: Estimates, shards: Shards, block: Block, seen: pa.Table
-) -> tuple[dict[int, np.ndarray], dict[int, np.ndarray]]:
-    """By order, the count and log weight of the n-gram that each token ends."""
+def _entries(shards: Shards, block: Block) -> np.ndarray:
+    """The place of the n-gram that each token ends, among the block's n-grams by shard."""
     ngrams, places = block.ngrams(shards.order)
-    by_shard, _ = shards.arrange(ngrams)
+    _, by_shard, _ = shards.arrange(ngrams)
     sent_as = np.empty_like(by_shard)
     sent_as[by_shard] = np.arange(len(by_shard))
-    places, seen = sent_as[places], seen.sort_by("shard")
-    counts = {1: estimates.frequencies.of(block.words)[block.tokens]}
-    counts |= {n: flat(seen, f"count{n}")[places] for n in range(2, shards.order + 1)}
-    return counts, {n: flat(seen, f"weight{n}")[places] for n in range(2, shards.order)}
+    return sent_as.take(places)
 
 
 def _log_probabilities(
@@ -279,6 +295,6 @@ def _log_probabilities(
         totals = estimates.train_tokens
         backed_off = math.log10(discounts.total / (PARTS * totals)) if totals else 0.0
     logs = np.empty(len(places))
-    logs[is_seen] = np.log10(discounts.kept(counts[order][seen]) / (PARTS * totals))
+    logs[is_seen] = discounts.log_share(counts[order][seen], totals)
     logs[~is_seen] = backed_off
     return logs

@@ -4,37 +4,54 @@ Most n-grams occur once, and a row of its own would cost each several times its
 all that a block has for one shard. A hash of the last two words picks the shard: that spreads a
 frequent word over all shards, and keeps an n-gram with its endings of two words or more. A block
 lists an n-gram once, so even the most frequent has only an entry per block.
+
+Spark's time for an array goes by its length, not by its bytes. So the last two words, if their ids
+have 32 bits, are the one key ``w0_w1``: w0 * 2**32 + w1. Two counts are paired likewise.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgerloom.llm.arrays import mix, run_offsets, run_sums
-from ledgerloom.llm.language_model.blocks import Block, as_arrays
-
-Rows = pa.RecordBatch | pa.Table
+from ledgerloom.llm.language_model.blocks import Block, Rows, as_arrays, by_shard, each_row, flat
 
 
 def word_columns(order: int) -> list[str]:
     return [f"w{back}" for back in range(order)]
 
 
-def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+def paired_types(names: Sequence[str], kind: str) -> dict[str, str]:
+    """The names and types that arrays of one ``kind`` of integer have once they are ``paired``."""
+    if len(names) > 1 and kind == "int":
+        return {"_".join(names[:2]): "array<bigint>"} | dict.fromkeys(names[2:], "array<int>")
+    return dict.fromkeys(names, f"array<{kind}>")
+
+
+def paired(names: Sequence[str], columns: Sequence[np.ndarray]) -> dict[str, np.ndarray]:
+    """Columns of ids or counts by name, with the first two as one if they have 32 bits."""
+    if len(names) > 1 and columns[0].dtype == np.int32:
+        return {"_".join(names[:2]): _pair(*columns[:2])} | dict(zip(names[2:], columns[2:]))
+    return dict(zip(names, columns))
+
+
+def unpaired(rows: Rows, names: Sequence[str]) -> list[np.ndarray]:
+    """The ``flat`` values of columns that were ``paired``."""
+    if not names or names[0] in rows.column_names:
+        return [flat(rows, name) for name in names]
+    pairs = flat(rows, "_".join(names[:2]))
+    return [(pairs >> 32).astype(np.int32), pairs.astype(np.int32), *unpaired(rows, names[2:])]
 
 
-def flat(rows: Rows, name: str) -> np.ndarray:
-    """The arrays of a column, one after the other."""
-    return pc.list_flatten(rows[name]).to_numpy()
+def _pair(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return (high.astype(np.int64) << 32) ^ low
 
 
 def words_in(rows: Rows, order: int) -> list[np.ndarray]:
-    return [flat(rows, name) for name in word_columns(order)]
+    return unpaired(rows, word_columns(order))
 
 
 @dataclass(frozen=True)
@@ -44,25 +61,34 @@ class Shards:
     count: int
     order: int
     word_type: str
+    count_type: str
+
+    def word_types(self, order: int) -> dict[str, str]:
+        return paired_types(word_columns(order), self.word_type)
 
     def schema(self, order: int, *others: str) -> str:
-        words = (f"{name} array<{self.word_type}>" for name in word_columns(order))
-        return ", ".join(["shard int", *words, *others])
+        return ", ".join(["shard int", *map(" ".join, self.word_types(order).items()), *others])
+
+    @property
+    def ending_counts(self) -> list[str]:
+        """What tells a block how often the endings of its n-grams occur, by order from 2."""
+        return [f"count{n}" for n in range(2, self.order + 1)]
+
+    @property
+    def ending_types(self) -> dict[str, str]:
+        return paired_types(self.ending_counts, self.count_type)
 
-    def arrange(self, words: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the n-grams in the order of their shards, and those shards."""
-        ending = words[0] if len(words) == 1 else (words[0].astype(np.int64) << 32) ^ words[1]
-        shards = (mix(ending) % self.count).astype(np.min_scalar_type(self.count))
-        places = np.argsort(shards, kind="stable")
-        return places, shards[places]
+    def arrange(self, words: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The shards of the n-grams, the n-grams' places in that order, and their offsets."""
+        ending = words[0] if len(words) == 1 else _pair(*words[:2])
+        return by_shard(mix(ending), self.count)
 
     def rows(self, words: Sequence[np.ndarray], **values: np.ndarray) -> pa.RecordBatch:
         """A row for each shard that has any of these n-grams."""
-        places, shards = self.arrange(words)
-        offsets = run_offsets(shards)
-        columns = dict(zip(word_columns(len(words)), words)) | values
+        shards, places, offsets = self.arrange(words)
+        columns = paired(word_columns(len(words)), words) | values
         return pa.record_batch(
-            {"shard": shards[offsets[:-1]].astype(np.int32)}
+            {"shard": shards}
             | {name: as_arrays(column[places], offsets) for name, column in columns.items()}
         )
 
@@ -89,9 +115,11 @@ class Shard:
     def __init__(self, row: Rows, order: int):
         self.words, self._counts = words_in(row, order), flat(row, "count")
 
-    def runs(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+    def runs(self, order: int) -> tuple[np.ndarray | slice, np.ndarray]:
         """Where the run of each n-gram of one order starts, and its count."""
         offsets = run_offsets(*self.words[:order])
+        if len(offsets) > len(self._counts):
+            return slice(None), self._counts
         return offsets[:-1], run_sums(self._counts, offsets)
 
     def ngrams(self, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -100,14 +128,21 @@ class Shard:
         return [column[starts] for column in self.words[:order]], counts
 
     def find(self, words: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
-        """For each order, the place of each ending among ``ngrams``: past the last if unseen."""
-        ours, theirs = np.int64(0), np.int64(0)
-        for stored, asked in zip(self.words, words):
+        """By order from 2, the place of each ending among ``ngrams``: past the last if unseen."""
+        ours, theirs = self.words[0], words[0]
+        if ours.dtype == np.int64:
+            # Two such ids might overflow one key.
+            ours, theirs = _numbered(ours, theirs)
+        for stored, asked in zip(self.words[1:], words[1:]):
             radix = np.int64(max(stored.max(initial=0), asked.max(initial=0))) + 1
-            keys, wanted = ours * radix + stored, theirs * radix + asked
-            offsets = run_offsets(keys)
-            keys = keys[offsets[:-1]]
-            theirs = np.searchsorted(keys, wanted)
-            theirs[np.append(keys, -1)[theirs] != wanted] = len(keys)
+            ours, theirs = _numbered(ours * radix + stored, theirs * radix + asked)
             yield theirs
-            ours = np.repeat(np.arange(len(keys)), np.diff(offsets))
+
+
+def _numbered(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of both among the distinct sorted ``keys``: past the last for a missing one."""
+    offsets = run_offsets(keys)
+    keys = keys[offsets[:-1]]
+    places = np.searchsorted(keys, wanted)
+    places[np.append(keys, -1)[places] != wanted] = len(keys)
+    return np.repeat(np.arange(len(keys)), np.diff(offsets)), places

@@ -15,20 +15,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ledgerloom.functions.expressions import named
 from ledgerloom.llm.arrays import run_offsets, run_sums
-from ledgerloom.llm.language_model.blocks import START, Frequencies, as_arrays, sorted_runs
-from ledgerloom.llm.language_model.discounts import CENSUS_SIZE, PARTS, Discounts, census_of
-from ledgerloom.llm.language_model.tables import (
-    Shard,
-    Shards,
+from ledgerloom.llm.language_model.blocks import (
+    START,
+    Frequencies,
+    array_offsets,
+    as_arrays,
     each_row,
     flat,
-    word_columns,
-    words_in,
+    run_numbers,
+    sorted_runs,
 )
+from ledgerloom.llm.language_model.discounts import CENSUS_SIZE, PARTS, Discounts, census_of
+from ledgerloom.llm.language_model.tables import Shard, Shards, paired, word_columns, words_in
 
 
 @dataclass(frozen=True)
@@ -42,22 +44,46 @@ class Estimates:
 
 
 def ngram_counts(blocks: DataFrame, shards: Shards, tasks: int) -> DataFrame:
-    """A row per shard: its longest n-grams, their ``count``, and a ``census`` of orders from 2."""
+    """The counts of the n-grams of ``blocks``, in two kinds of rows.
+
+    A shard's row without a ``block`` has its longest n-grams, their ``count``, and a ``census`` of
+    orders from 2. Its row for a block has the ``ending_counts`` of the n-grams that came from
+    there, in the order in which they came. So these never have to be looked up.
+    """
+    count_type = np.int32 if shards.count_type == "int" else np.int64
 
     def count(rows: pa.Table) -> pa.Table:
-        words, (counts,) = _summed(words_in(rows, shards.order), flat(rows, "count"))
-        columns = zip([*word_columns(shards.order), "count"], map(as_arrays, [*words, counts]))
-        row = pa.table({"shard": rows["shard"][:1], **dict(columns)})
-        shard = Shard(row, shards.order)
-        census = np.zeros((shards.order - 1, CENSUS_SIZE), np.int64)
+        words = words_in(rows, shards.order)
+        places, offsets = sorted_runs(words)
+        firsts, numbers = places[offsets[:-1]], run_numbers(places, offsets)
+        words = [column[firsts] for column in words]
+        counts = run_sums(flat(rows, "count")[places].astype(count_type), offsets)
+
+        census, endings = np.zeros((shards.order - 1, CENSUS_SIZE), np.int64), []
+        # The n-gram of start marks is counted only as a context.
+        first = int(words[0][0] == START)
         for order in range(2, shards.order + 1):
-            starts, totals = shard.runs(order)
-            # The n-gram of start marks is counted only as a context.
-            census[order - 2] = census_of(totals[words[0][starts] != START])
-        return row.append_column("census", as_arrays(census.ravel()))
-
-    schema = shards.schema(shards.order, "count array<bigint>", "census array<bigint>")
-    rows = shards.of_blocks(blocks, counted=True).drop("block")
+            offsets = run_offsets(*words[:order])
+            totals = run_sums(counts, offsets)
+            census[order - 2] = census_of(totals[first:])
+            endings.append(np.repeat(totals, np.diff(offsets)).take(numbers))
+
+        own = paired(word_columns(shards.order), words) | {"count": counts}
+        own["census"] = census.ravel()
+        of_shard = {"shard": rows["shard"][:1]} | {name: as_arrays(it) for name, it in own.items()}
+        of_blocks, bounds = rows.select(["shard", "block"]), array_offsets(rows, "count")
+        for name, column in paired(shards.ending_counts, endings).items():
+            of_blocks = of_blocks.append_column(name, as_arrays(column, bounds))
+        # In this order, a reader of some of the blocks can skip the row groups of the others.
+        tables = [pa.table(of_shard), of_blocks.sort_by("block")]
+        return pa.concat_tables(tables, promote_options="default")
+
+    schema = shards.schema(
+        shards.order,
+        f"count array<{shards.count_type}>, census array<bigint>, block bigint",
+        *map(" ".join, shards.ending_types.items()),
+    )
+    rows = shards.of_blocks(blocks, counted=True)
     return rows.repartition(tasks, "shard").groupBy("shard").applyInArrow(count, schema)
 
 
@@ -73,54 +99,65 @@ def estimates_of(
     return Estimates(train_tokens, discounts[1].ngrams, discounts, frequencies)
 
 
-def word_weights(counts: DataFrame, shards: Shards, estimates: Estimates) -> DataFrame:
-    """The log10 of the backoff ``weight`` of each word ``w0`` that is the context of another."""
-
-    def sum_masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in each_row(batches):
-            (words,), masses = _masses(Shard(row, 2), 1, estimates)
-            columns = [words, estimates.frequencies.of(words), *masses]
-            yield pa.record_batch(columns, ["w0", "count", "freed", "covered"])
-
-    schema = f"w0 {shards.word_type}, count bigint, freed bigint, covered bigint"
-    below = f"{PARTS * estimates.train_tokens}L"
-    weight = f"sum(freed) / ({PARTS} * max(count)) * ({below} / ({below} - sum(covered)))"
-    masses = counts.select("w0", "w1", "count").mapInArrow(sum_masses, schema)
-    return masses.groupBy("w0").agg(*named(weight=f"float(log10({weight}))"))
+def backoff_weights(counts: DataFrame, shards: Shards, estimates: Estimates) -> DataFrame:
+    """A row per shard with the log10 backoff weights of all orders, from one pass over the counts.
 
-
-def ngram_weights(counts: DataFrame, order: int, shards: Shards, estimates: Estimates) -> DataFrame:
-    """A row per shard with the log10 backoff weights of its n-grams of one order from 2."""
+    ``weight1`` has those of the ``words`` that fall to the shard and are the context of another.
+    ``weight2`` and so on have those of its n-grams of that order.
+    """
+    longest = shards.order - 1
 
     def sum_masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
-            contexts, (freed, covered) = _masses(Shard(row, order + 1), order, estimates)
-            yield shards.rows(contexts, freed=freed, covered=covered)
-
-    def weigh(row: pa.Table, masses: pa.Table) -> pa.Table:
-        shard = Shard(row, order)
-        words, totals = shard.ngrams(order)
-        *_, places = shard.find(words_in(masses, order))
-        freed, covered = np.zeros((2, len(totals)), np.int64)
-        np.add.at(freed, places, flat(masses, "freed"))
-        np.add.at(covered, places, flat(masses, "covered"))
-        below = PARTS * _suffix_counts(words, totals, estimates)
-        weights = freed / (PARTS * totals) * (below / (below - covered))
-        # An n-gram that ends a text is the context of nothing.
-        weights[freed == 0] = 1
-        logs = as_arrays(np.log10(weights).astype(np.float32))
-        return pa.table({"shard": row["shard"], f"weight{order}": logs})
-
-    schema = shards.schema(order, "freed array<bigint>", "covered array<bigint>")
-    masses = counts.select(*word_columns(order + 1), "count").mapInArrow(sum_masses, schema)
+            shard = Shard(row, shards.order)
+            for order in range(1, shards.order):
+                contexts, (freed, covered) = _masses(shard, order, estimates)
+                contexts += [np.zeros_like(contexts[0])] * (longest - order)
+                rows = shards.rows(contexts, freed=freed, covered=covered)
+                yield rows.append_column("length", pa.repeat(order, len(rows)))
+
+    def weigh(key: tuple[pa.Scalar, ...], row: pa.Table, masses: pa.Table) -> pa.Table:
+        shard, columns = Shard(row, max(longest, 2)), {}
+        for order in range(1, shards.order):
+            rows = masses.filter(pc.equal(masses["length"], order))
+            contexts = words_in(rows, longest)[:order]
+            parts = flat(rows, "freed"), flat(rows, "covered")
+            if order == 1:
+                (columns["words"],), sums = _summed(contexts, *parts)
+                totals, below = estimates.frequencies.of(columns["words"]), estimates.train_tokens
+            else:
+                words, totals = shard.ngrams(order)
+                below = _suffix_counts(words, totals, estimates)
+                *_, places = shard.find(contexts)
+                sums = np.zeros((2, len(totals)), np.int64)
+                for total, part in zip(sums, parts):
+                    np.add.at(total, places, part)
+            columns[f"weight{order}"] = _log_weights(*sums, totals, below)
+        arrays = {name: as_arrays(column) for name, column in columns.items()}
+        return pa.table({"shard": pa.repeat(key[0], 1)} | arrays)
+
+    schema = shards.schema(longest, "freed array<bigint>, covered array<bigint>, length bigint")
+    masses = counts.select(*shards.word_types(shards.order), "count").mapInArrow(sum_masses, schema)
+    weights = ", ".join(f"weight{order} array<float>" for order in range(1, shards.order))
     return (
-        counts.select("shard", *word_columns(order), "count")
+        counts.select("shard", *shards.word_types(max(longest, 2)), "count")
         .groupBy("shard")
         .cogroup(masses.groupBy("shard"))
-        .applyInArrow(weigh, f"shard int, weight{order} array<float>")
+        .applyInArrow(weigh, f"shard int, words array<{shards.word_type}>, {weights}")
     )
 
 
+def _log_weights(
+    freed: np.ndarray, covered: np.ndarray, totals: np.ndarray, suffix_totals: np.ndarray | int
+) -> np.ndarray:
+    """The log10 of weight(h), from its two sums, count(h) and count(h')."""
+    whole, below = np.int64(PARTS) * totals, np.int64(PARTS) * suffix_totals
+    weights = freed / whole * (below / (below - covered))
+    # An n-gram that ends a text is the context of nothing.
+    weights[freed == 0] = 1
+    return np.log10(weights).astype(np.float32)
+
+
 def _masses(
     shard: Shard, order: int, estimates: Estimates
 ) -> tuple[list[np.ndarray], list[np.ndarray]]:

@@ -1,14 +1,24 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerloom.llm.language_model import katz_model
-from ledgerloom.llm.language_model.blocks import block_bytes_for, hashed_blocks, sorted_runs
+from ledgerloom.llm.language_model.blocks import (
+    Vocabulary,
+    as_arrays,
+    block_bytes_for,
+    hashed_blocks,
+    sorted_runs,
+    word_values,
+)
 from ledgerloom.llm.language_model.discounts import PARTS, Discounts
+from ledgerloom.llm.language_model.tables import Shard, paired
 from tests.llm.texts import CLASHING, ODD_ROWS, lowered_words
 
 
@@ -100,6 +110,53 @@ def test_a_frequent_word_is_spread_over_shards_of_one_row_each(spark, documents)
         assert sorted(map(tuple, scores.collect())) == expected
 
 
+def test_texts_that_were_trained_on_are_scored_without_reading_the_ngrams(documents):
+    rows = zipf_rows(300, vocabulary=200)
+    with katz_model(documents(rows), block_bytes=2**9) as model:
+        unreadable = model.ngrams.where("assert_true(shard < 0, 'n-grams were read') IS NULL")
+        scores = replace(model, ngrams=unreadable).score_corpus()
+    textbook = TextbookKatz([text for _, text in rows], order=3)
+    expected = [pytest.approx((n, *textbook.scores(text)), rel=1e-9) for n, text in rows]
+    assert sorted(map(tuple, scores.collect())) == expected
+
+
+def test_64_bit_ids_and_counts_give_the_textbook_scores(documents, monkeypatch):
+    monkeypatch.setattr(Vocabulary, "id_type", "bigint")
+    monkeypatch.setattr(Vocabulary, "count_type", "bigint")
+    rows = zipf_rows(100, vocabulary=200)
+    with katz_model(documents(rows), "doc_id % 2 = 0", block_bytes=2**12) as model:
+        scores = model.score_corpus()
+    textbook = TextbookKatz([text for _, text in rows[::2]], order=3)
+    expected = [pytest.approx((n, *textbook.scores(text)), rel=1e-6) for n, text in rows]
+    assert sorted(map(tuple, scores.collect())) == expected
+
+
+def test_blocks_get_the_values_of_their_words_without_a_row_for_each(frame):
+    blocks = frame("block bigint, words array<bigint>", [(1, [7, -(2**63), 4, -3]), (2, [-3, 9])])
+    table = frame("word bigint, value int", [(-(2**63), 20), (-3, 30), (7, 40), (8, 50)])
+    values = word_values(blocks, table, default=1, shards=5)
+    assert sorted(values.collect()) == [(1, [40, 20, 1, 30]), (2, [30, 1])]
+    assert "Generate" not in values._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("id_type", [np.int32, np.int64])
+def test_ngrams_of_the_largest_ids_are_found(id_type):
+    top = min(np.iinfo(id_type).max, 2**40)
+    stored = np.array([(2, top, 1), (top, 2, 1), (top, top, 1)], id_type).T
+    columns = paired(["w0", "w1"], stored[:2]) | {"count": stored[2]}
+    shard = Shard(pa.table({name: as_arrays(it) for name, it in columns.items()}), order=2)
+    (places,) = shard.find(np.array([(top, top), (3, 2), (2, top), (2, 2)], id_type).T)
+    assert places.tolist() == [2, 3, 0, 3]
+
+
+def test_the_mass_of_a_32_bit_count_does_not_overflow():
+    discounts = Discounts.good_turing([0, 10_000, 2_500, 1_100, 620, 400, 280, 1])
+    count = 2**31 - 1
+    kept = discounts.kept(np.array([count], np.int32))
+    assert kept.tolist() == [count * PARTS - discounts.by_count[-1]]
+    assert discounts.log_share(*np.full((2, 1), count, np.int32)) == pytest.approx([0], abs=1e-9)
+
+
 def test_ngrams_are_sorted_even_if_their_ids_overflow_one_integer():
     rows = [(2**31 - 1, 5, 2**30), (7, 2**31 - 1, 1), (2**31 - 1, 5, 2**30), (7, 0, 2**31 - 1)]
     places, offsets = sorted_runs(np.array(rows, np.int32).T)
