@@ -24,6 +24,15 @@ CELL_SIZE = 2**17
 SCREENING_PASSES = 2
 
 _PAIRS_AT_ONCE = 2**18
+_LOW_HALF = 2**32 - 1
+# An entry as it is shuffled. Every column takes 64 bits there, so 32-bit fields go in twos.
+_RECORD = {
+    "key": "shiftleft(bigint(word), 32) | size",
+    "step": "shiftleft(bigint(position), 32) | previous",
+    "low": "low",
+    "high": "high",
+    "hash": "hash",
+}
 
 
 def suspect_entries(
@@ -36,9 +45,7 @@ def suspect_entries(
     """
     total = lines.selectExpr("sum(size(prefix))").first()[0] or 0
     cells = max(SCREENING_PASSES * shuffle_tasks(lines.sparkSession), 2 * total // cell_size)
-    entries = prefix_entries(lines)
-    fields = entries.columns
-    entries = entries.selectExpr("*", f"pmod(word, {cells}L) AS cell")
+    entries = prefix_entries(lines).selectExpr("*", f"pmod(word, {cells}L) AS cell")
     overfull = work.table(
         entries.groupBy("cell")
         .agg(*named(parts=f"ceil(count(*) / {cell_size})"))
@@ -46,17 +53,19 @@ def suspect_entries(
     )
 
     def screen(cell: pa.Table) -> pa.Table:
-        records = np.array([cell[name].to_numpy() for name in fields], np.int64)
-        if not cell["part"][0].is_valid:
+        records = np.array([cell[name].to_numpy() for name in _RECORD])
+        if cell["cell"][0].as_py() < cells:
             records = _with_partners(records, threshold)
-        words, _, _, positions, _, _, hashes = records
-        return pa.table({"hash": hashes, "word": words, "position": positions})
+        keys, steps, _, _, hashes = records
+        return pa.table({"hash": hashes, "word": keys >> 32, "position": steps >> 32})
 
+    # Parts are numbered after the whole cells, as Spark sorts faster by one integer than by two.
+    cell_or_part = f"cell + {cells}L * coalesce(pmod(hash, parts) + 1, 0)"
     passes = (
         entries.where(f"cell % {SCREENING_PASSES} = {turn}")
         .transform(lookup, overfull, ["cell"], parts="parts")
-        .selectExpr("cell", "pmod(hash, parts) AS part", *fields)
-        .groupBy("cell", "part")
+        .select(*named(cell=cell_or_part, **_RECORD))
+        .groupBy("cell")
         .applyInArrow(screen, "hash bigint, word bigint, position bigint")
         for turn in range(SCREENING_PASSES)
     )
@@ -66,10 +75,9 @@ def suspect_entries(
 def prefix_entries(lines: DataFrame) -> DataFrame:
     """For each prefix word: itself, the line's size, the word before (unsigned), its position, and
     the line's bitmap and hash."""
-    previous = f"if(i > 0, prefix[i - 1] & {2**32 - 1}L, 0)"
-    words = f"transform(prefix, (it, i) -> struct(it AS word, {previous} AS previous))"
-    return lines.selectExpr("*", f"posexplode({words}) AS (position, entry)").select(
-        "entry.word", "size", "entry.previous", "position", "bitmap.*", "hash"
+    previous = f"if(position > 0, prefix[position - 1] & {_LOW_HALF}L, 0)"
+    return lines.selectExpr("*", "posexplode(prefix) AS (position, word)").selectExpr(
+        "word", "size", f"{previous} AS previous", "position", "bitmap.*", "hash"
     )
 
 
@@ -79,16 +87,17 @@ def _with_partners(records: np.ndarray, threshold: Fraction) -> np.ndarray:
     Two lines whose previous words are equal too have met there already. So near copies are
     suspected on few of their words, and skip each other in bulk on the rest.
     """
-    records = records.take(np.lexsort([records[2], records[0] << 32 | records[1]]), axis=1)
-    words, sizes, previous, positions, low, high, _ = records
+    records = records.take(np.lexsort([records[1] & _LOW_HALF, records[0]]), axis=1)
+    keys, steps, low, high, _ = records
+    words, sizes, positions, previous = keys >> 32, keys & _LOW_HALF, steps >> 32, steps & _LOW_HALF
     share, whole = threshold.numerator, threshold.numerator + threshold.denominator
-    rests, keys = sizes - positions, words << 32 | sizes
+    rests = sizes - positions
     previous = np.where(positions > 0, previous, ~np.arange(len(words)))
     families = run_offsets(keys, previous)
     family_ends = np.repeat(families[1:], np.diff(families))
 
     smallest = -(-sizes * threshold.numerator // threshold.denominator)
-    largest = np.minimum(rests * whole // share - sizes, 2**32 - 1)
+    largest = np.minimum(rests * whole // share - sizes, _LOW_HALF)
     cursors = keys.searchsorted((words << 32) + smallest)
     ends = keys.searchsorted((words << 32) + largest, "right")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.expressions import named
 from ledgerloom.llm.corpus import bind, keyed_texts, unwrapped, words_of, wrapped
 from ledgerloom.llm.line_dedup.filters import CELL_SIZE, suspect_entries
-from ledgerloom.llm.line_dedup.prefixes import frequency_levels, with_prefixes
+from ledgerloom.llm.line_dedup.prefixes import described_lines, frequency_levels
 from ledgerloom.operators.lookups import lookup, not_in
 from ledgerloom.storage.scratch import Workspace, materialize
 
@@ -17,6 +17,8 @@ from ledgerloom.storage.scratch import Workspace, materialize
 PART_SIZE = 512
 
 _LINES = r"split(text, '\n')"
+# Hashes and whole lines hardly repeat, so Parquet would build its dictionaries only to drop them.
+_PLAIN = {"parquet.enable.dictionary": "false"}
 
 
 def remove_repeated_lines(
@@ -43,10 +45,10 @@ def remove_repeated_lines(
     texts = keyed_texts(documents)
     with Workspace(documents.sparkSession) as work:
         with Workspace(documents.sparkSession) as preparation:
-            lines = with_prefixes(_lines(texts), frequency_levels(texts), similarity)
-            originals, copies = _split_off_copies(preparation.table(lines), work)
+            lines = described_lines(texts, frequency_levels(texts), similarity)
+            originals, copies = _split_off_copies(preparation.table(lines, **_PLAIN), work)
         entries = suspect_entries(originals, similarity, work, cell_size)
-        suspects = work.table(_with_words(entries, originals, texts))
+        suspects = work.table(_with_words(entries, originals, texts), **_PLAIN)
         repeated = copies.union(_later_matches(suspects, similarity, part_size, work))
         removals = materialize(
             repeated.groupBy("place.document").agg(
@@ -61,44 +63,50 @@ def remove_repeated_lines(
     return unwrapped(lookup(wrapped(documents), removals, ["document"], removed="lines"), **columns)
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    """Each line's ``place`` in the corpus, and 128 bits that identify its ``text``."""
-    return texts.selectExpr("document", f"posexplode({_LINES}) AS (line, text)").selectExpr(
-        "named_struct('no_id', document.doc_id IS NULL, 'document', document, 'line', line) place",
-        "xxhash64(text) AS hash",
-        "xxhash64(0, text) AS second_hash",
-        "text",
-    )
-
-
 def _split_off_copies(lines: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """The first line with each text, and the places of the others, which need no search."""
     key = ["hash", "second_hash"]
-    originals = work.table(
-        lines.groupBy(*key)
-        .agg(*named(first="min(struct(place, size, bitmap, prefix))", copies="count(*)"))
-        .select(*key, "first.*", "copies")
-    )
+    # Equal texts have equal sets, which cost less as part of the key than within the minimum.
+    by_text = lines.groupBy(*key, "size", "bitmap", "prefix")
+    originals = work.table(by_text.agg(*named(place="min(place)", copies="count(*)")), **_PLAIN)
     copied = lookup(lines, originals.where("copies > 1"), key, "inner", first="place")
     return originals, work.table(copied.where("place != first").select("place"))
 
 
 def _with_words(entries: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """The entries with their line's ``place``, ``bitmap`` and distinct ``words``."""
+    """The entries with their line's ``place``, ``bitmap`` and distinct ``words``.
+
+    A line's words are found once for all its entries. They are joined by spaces, as one string is
+    far cheaper to store and shuffle than many.
+    """
     by_document = (
-        entries.join(lines, "hash")
+        entries.groupBy("hash")
+        .agg(*named(entries="collect_list(struct(word, position))"))
+        .join(lines, "hash")
         .groupBy("place.document")
-        .agg(*named(entries="collect_list(struct(word, position, place, bitmap))"))
+        .agg(*named(suspects="collect_list(struct(place, bitmap, entries))"))
     )
-    alphabets = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
-    words = words_of(f"translate(lines[it.place.line], {alphabets})")
-    worded = f"transform(entries, it -> struct(it AS entry, array_distinct({words}) AS words))"
+    with_text = "transform(suspects, it -> struct(it AS suspect, lines[it.place.line] AS text))"
+    words = f"concat_ws(' ', array_distinct({words_of(_lowered('text'))}))"
     return (
         texts.join(by_document, "document")
-        .selectExpr(f"inline({bind('lines', _LINES, worded)})")
-        .selectExpr(
-            "entry.word", "struct(entry.place, entry.position, entry.bitmap, words) AS line"
-        )
+        .selectExpr(f"inline({bind('lines', _LINES, with_text)})")
+        .selectExpr("suspect.*", f"{words} AS words")
+        .selectExpr("*", "inline(entries)")
+        .selectExpr("word", "struct(place, position, bitmap, words) AS line")
+    )
+
+
+def _lowered(text: str) -> str:
+    """The text with A-Z lowered. ``lower`` is much faster, but does only that on ASCII alone."""
+    translated = f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return f"if(length({text}) = octet_length({text}), lower({text}), {translated})"
+
+
+def _with_word_arrays(rows: DataFrame, *lines: str) -> DataFrame:
+    """Split the ``words`` of these columns, once for a row however many others it then meets."""
+    return rows.withColumns(
+        {line: F.col(line).withField("words", F.split(f"{line}.words", " ")) for line in lines}
     )
 
 
@@ -113,15 +121,17 @@ def _later_matches(
     firsts = suspects.groupBy("word").agg(
         *named(first="min(line)", parts=f"ceil(count(*) / {part_size})")
     )
+    paired = lookup(suspects, firsts, ["word"], first="first", parts="parts")
     tried = work.table(
-        lookup(suspects, firsts, ["word"], first="first", parts="parts").selectExpr(
+        _with_word_arrays(paired.selectExpr("*", "line AS stored"), "line", "first").selectExpr(
             "word",
-            "line",
+            "stored AS line",
             "parts",
             "line.place = first.place AS is_first",
             f"{_follows_and_matches('line', 'first', threshold)} AS is_matched",
-        )
-    )
+        ),
+        **_PLAIN,
+    ).transform(_with_word_arrays, "line")
     matched = tried.where("is_matched").select("line.place")
     searching = not_in(
         tried.where("NOT (is_first OR is_matched)"), matched, [("line.place", "place")]

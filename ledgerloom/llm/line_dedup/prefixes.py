@@ -11,13 +11,17 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 
 from ledgerloom.functions.expressions import named
 from ledgerloom.llm.arrays import Words, offsets_of, ranges, run_offsets, slices
+from ledgerloom.llm.corpus import DOCUMENT_KEY_TYPE
 
 # Words are counted in 2^22 hashed counters, so the broadcast order takes 4 MB for any corpus.
 COUNTER_BITS = 22
+# A task sends its counts as arrays, in one row for each block of 2^12 counters.
+_BLOCK_BITS = 12
 # A word's sort key holds its line in the batch, its frequency on a log scale and some of its hash.
 _LINE_BITS, _LEVEL_BITS, _HASH_BITS = 12, 8, 44
 _LEVELS_PER_DOUBLING = 5
@@ -26,33 +30,45 @@ _LEVELS_PER_DOUBLING = 5
 def frequency_levels(texts: DataFrame) -> np.ndarray:
     """For each counter, the logarithm of how often its words occur in all the texts."""
     levels = np.zeros(2**COUNTER_BITS, np.uint8)
-    level = f"least({_LEVELS_PER_DOUBLING} * log2(sum(count) + 1), {2**_LEVEL_BITS - 1})"
+    level = f"least({_LEVELS_PER_DOUBLING} * log2(sum(counts[i]) + 1), {2**_LEVEL_BITS - 1})"
     used = (
         texts.select("text")
-        .mapInArrow(_count_words, "counter int, count bigint")
-        .groupBy("counter")
+        .mapInArrow(_count_words, "block int, counters array<int>, counts array<bigint>")
+        .repartition("block")
+        .selectExpr("*", "posexplode(counters) AS (i, counter)")
+        .groupBy("block", "counter")
         .agg(*named(level=f"smallint({level})"))
+        .drop("block")
         .toArrow()
     )
     levels[used["counter"].to_numpy()] = used["level"].to_numpy()
     return levels
 
 
-def with_prefixes(lines: DataFrame, levels: np.ndarray, threshold: Fraction) -> DataFrame:
-    """Replace the ``text`` of lines that have words by what the filters need to know of their sets.
+def described_lines(texts: DataFrame, levels: np.ndarray, threshold: Fraction) -> DataFrame:
+    """Each line with words: its ``place``, 128 bits that identify it, and what the filters need.
 
-    That is the set's ``size``, its ``prefix`` as 32-bit hashes, and a ``bitmap`` of 128 bits in
+    That is its set's ``size``, its ``prefix`` as 32-bit hashes, and a ``bitmap`` of 128 bits in
     which each word flips one, so that two bitmaps differ in no more bits than their sets do in
     words.
     """
-    shared = lines.sparkSession.sparkContext.broadcast(levels)
+    shared = texts.sparkSession.sparkContext.broadcast(levels)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, rows=2**_LINE_BITS):
+        for batch in slices(map(_lines, slices(batches)), rows=2**_LINE_BITS):
             yield _described(batch, shared.value, threshold)
 
-    added = "size bigint, bitmap struct<low bigint, high bigint>, prefix array<int>"
-    return lines.mapInArrow(describe, f"{lines.drop('text').schema.toDDL()}, {added}")
+    schema = (
+        f"document {DOCUMENT_KEY_TYPE}, line int, hash bigint, second_hash bigint, "
+        "size bigint, bitmap struct<low bigint, high bigint>, prefix array<int>"
+    )
+    # The words must be those that Spark finds later, and it replaces broken bytes when it splits.
+    return (
+        texts.selectExpr("document", "make_valid_utf8(text) AS text")
+        .mapInArrow(describe, schema)
+        .selectExpr("struct(document.doc_id IS NULL AS no_id, document, line) AS place", "*")
+        .drop("document", "line")
+    )
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,13 +76,30 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         np.add.at(counts, _counters(Words(pc.ascii_lower(batch["text"])).hashes()), 1)
     used = np.flatnonzero(counts)
-    yield pa.record_batch({"counter": used.astype(np.int32), "count": counts[used]})
+    counters = used.astype(np.int32)
+    offsets = run_offsets(counters >> _BLOCK_BITS)
+    yield pa.record_batch(
+        {
+            "block": counters[offsets[:-1]] >> _BLOCK_BITS,
+            "counters": pa.ListArray.from_arrays(offsets, counters),
+            "counts": pa.ListArray.from_arrays(offsets, counts[used]),
+        }
+    )
 
 
 def _counters(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> 64 - COUNTER_BITS).view(np.int64)
 
 
+def _lines(texts: pa.RecordBatch) -> pa.RecordBatch:
+    split = pc.split_pattern(texts["text"], "\n")
+    owners = split.value_parent_indices().to_numpy()
+    numbers = (np.arange(len(owners)) - split.offsets.to_numpy()[owners]).astype(np.int32)
+    return pa.record_batch(
+        {"document": texts["document"].take(owners), "line": numbers, "text": split.flatten()}
+    )
+
+
 def _described(batch: pa.RecordBatch, levels: np.ndarray, threshold: Fraction) -> pa.RecordBatch:
     words = Words(pc.ascii_lower(batch["text"]))
     hashes, word_counts = words.hashes(), np.diff(words.offsets)
@@ -81,11 +114,15 @@ def _described(batch: pa.RecordBatch, levels: np.ndarray, threshold: Fraction) -
     halves = [np.bitwise_xor.reduceat(bits * half, starts) for half in (1 - is_high, is_high)]
     prefix_sizes = sizes * (1 - threshold).numerator // threshold.denominator + 1
     prefixes = keys[ranges(starts, prefix_sizes)].astype(np.uint32).view(np.int32)
-    described = batch.drop_columns("text").filter(word_counts > 0)
+    described = batch.filter(word_counts > 0)
+    texts = described["text"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, texts)), np.int64)
     for name, column in {
+        "hash": pa.array(digests[::2]),
+        "second_hash": pa.array(digests[1::2]),
         "size": pa.array(sizes),
         "bitmap": pa.StructArray.from_arrays([it.view(np.int64) for it in halves], ["low", "high"]),
         "prefix": pa.ListArray.from_arrays(offsets_of(prefix_sizes), prefixes),
     }.items():
         described = described.append_column(name, column)
-    return described
+    return described.drop_columns("text")

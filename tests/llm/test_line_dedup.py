@@ -2,11 +2,13 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 import xxhash
 
 from ledgerloom.llm.line_dedup import remove_repeated_lines
 from ledgerloom.llm.line_dedup.filters import prefix_entries
+from ledgerloom.llm.line_dedup.prefixes import frequency_levels
 from tests.llm.texts import CLASHING, ODD_ROWS, lowered_words
 
 
@@ -69,6 +71,48 @@ def test_each_prefix_word_is_a_row_of_integers(spark):
     ]
 
 
+def test_prefix_entries_are_made_without_an_interpreted_lambda(frame):
+    lines = frame("hash bigint, size bigint, word int", [(9, 6, 7)]).coalesce(1)
+    lines = lines.selectExpr("hash", "size", "struct(1L low, 2L high) bitmap", "array(word) prefix")
+    assert "lambda" not in prefix_entries(lines)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_word_counts_are_summed_over_tasks_from_few_rows(documents, monkeypatch):
+    text = " ".join(f"w{n}" for n in range(20_000))
+    texts, sent = documents([(doc_id, text) for doc_id in range(3)]).repartition(3), []
+    in_one_task = frequency_levels(documents([(0, "\n".join([text] * 3))]))
+    map_in_arrow = type(texts).mapInArrow
+
+    def recorded(*arguments):
+        sent.append(map_in_arrow(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(type(texts), "mapInArrow", recorded)
+    levels = frequency_levels(texts)
+    assert np.array_equal(levels, in_one_task)
+    assert np.count_nonzero(levels == 5 * np.log2(3 + 1)) > 19_800
+    assert sent[0].count() <= 3 * 1024
+
+
+def test_only_a_to_z_are_lowered_in_any_line(documents):
+    lines = ["A B C D", "a b c d É", "d c B a", "É Ö x", "é ö X", "Ö É X", "\u212a", "k"]
+    (row,) = remove_repeated_lines(documents([(1, "\n".join(lines))])).collect()
+    assert row.removed_lines == [1, 2, 5]
+
+
+def test_broken_bytes_count_as_the_replacement_character(frame):
+    # The corrupted texts are made up for the test.
+    rows = [(1, b"one \xff"), (2, b"\xfe one"), (3, "one \ufffd".encode()), (4, b"two \xff")]
+    broken = frame("doc_id bigint, raw binary", rows).selectExpr("doc_id", "string(raw) AS text")
+    result = remove_repeated_lines(broken).select("doc_id", "removed_lines")
+    assert dict(result.collect()) == {1: [], 2: [0], 3: [0], 4: []}
+
+
+def test_texts_without_any_word_stay(documents):
+    rows = [(1, None), (2, ""), (3, " \n \n")]
+    assert sorted(remove_repeated_lines(documents(rows), removed_column=None).collect()) == rows
+
+
 def test_no_documents(documents):
     assert remove_repeated_lines(documents([], "removed_lines")).collect() == []
 
